@@ -19,17 +19,17 @@ CATEGORY_SLOTS = 256
 SHRINKAGE_EXAMPLES = 25
 
 
-def category_encoder(columns: Sequence[str]) -> Transformer:
-    """A stage that one-hot encodes the text `columns` into the vector `categories`."""
-    return FeatureHasher(inputCols=list(columns), outputCol="categories", numFeatures=CATEGORY_SLOTS)
+def category_encoder(columns: Sequence[str], output: str = "categories") -> Transformer:
+    """A stage that one-hot encodes the text `columns` into the vector `output`."""
+    return FeatureHasher(inputCols=list(columns), outputCol=output, numFeatures=CATEGORY_SLOTS)
 
 
 def fit_classifier(
-    examples: DataFrame, label: str, *, numeric: Sequence[str], encoders: Sequence[Transformer]
+    examples: DataFrame, label: str, *, numeric: Sequence[str], vectors: Sequence[str], encoders: Sequence[Transformer]
 ) -> PipelineModel:
     """Fit a model that adds `score`, the probability of the boolean `label`.
 
-    Its inputs are the never-null `numeric` columns and the output of each of `encoders`. Iteratively
+    Its inputs are the never-null `numeric` columns and the `vectors` that `encoders` build. Iteratively
     reweighted least squares gets by with a handful of passes over the examples.
     """
     # One featureless example of each class keeps the fit finite when the data has one class or none.
@@ -37,8 +37,7 @@ def fit_classifier(
         (F.col("id") == 1).alias(label), *[F.lit(0.0).alias(name) for name in numeric]
     )
     training = union_all([examples, prior]).withColumn("target", F.col(label).cast("double"))
-    inputs = [*numeric, *[encoder.getOutputCol() for encoder in encoders]]
-    assembler = VectorAssembler(inputCols=inputs, outputCol="features")
+    assembler = VectorAssembler(inputCols=[*numeric, *vectors], outputCol="features")
     regression = GeneralizedLinearRegression(
         family="binomial",
         labelCol="target",

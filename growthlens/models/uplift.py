@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Interaction
+from pyspark.ml.feature import ElementwiseProduct
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from growthlens.models.classifier import category_encoder, fit_classifier, save_and_reload
+from growthlens.models.classifier import CATEGORY_SLOTS, category_encoder, fit_classifier, save_and_reload
 from growthlens.operators.experiments import ACTIVATION, Experiment
 from growthlens.sources.publishing import materialize, publishing
 from growthlens.sources.warehouse import table_path
@@ -18,7 +18,7 @@ PRE_TREATMENT_ATTRIBUTES = ("product", "plan_type", "country", "platform", "sign
 
 # The ridge penalty bears harder on a smaller input. This scale makes a subgroup depart from the
 # average effect only on the evidence of some hundreds of users.
-SUBGROUP_SCALE = 0.3
+SUBGROUP_SCALE = 0.25
 
 
 def ab_uplift_model(
@@ -36,15 +36,16 @@ def ab_uplift_model(
     """
 
     def in_arm(rows: DataFrame, is_treated: Column) -> DataFrame:
-        arm = is_treated.cast("double") - 0.5
-        return rows.withColumns({"arm": arm, "subgroup_arm": arm * SUBGROUP_SCALE})
+        within_arm = {f"{name}_in_arm": F.concat(is_treated.cast("string"), name) for name in attributes}
+        return rows.withColumns({"arm": is_treated.cast("double") - 0.5, **within_arm})
 
     encoders = [
         category_encoder(attributes),
-        Interaction(inputCols=["subgroup_arm", "categories"], outputCol="subgroup_effects"),
+        category_encoder([f"{name}_in_arm" for name in attributes], "subgroups"),
+        ElementwiseProduct(scalingVec=[SUBGROUP_SCALE] * CATEGORY_SLOTS, inputCol="subgroups", outputCol="effects"),
     ]
     training = in_arm(experiment.enrolled(users), F.col("is_treated"))
-    fitted = fit_classifier(training, "converted", numeric=["arm", "subgroup_arm"], encoders=encoders)
+    fitted = fit_classifier(training, "converted", numeric=["arm"], vectors=["categories", "effects"], encoders=encoders)
 
     with publishing(users.sparkSession, target) as folder:
         model = save_and_reload(fitted, folder)

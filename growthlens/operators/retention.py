@@ -21,7 +21,6 @@ from growthlens.functions.numeric import (
 )
 from growthlens.operators.activity import active_sessions, activity_calendar, churn_label, daily_usage, started_by
 from growthlens.operators.medians import describe_days
-from growthlens.operators.reshape import spread_rows
 
 # For each retention day, the first and last day on which a return counts.
 RETURN_WINDOWS = {1: (1, 2), 3: (2, 4), 7: (6, 8), 14: (13, 15), 21: (20, 22), 30: (28, 31)}

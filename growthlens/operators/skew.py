@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from growthlens.runtime import estimated_bytes
+
 # Keys above this share of the rows are spread out, so there are never more than 1,000 of them.
 HOT_SHARE = 0.001
 
@@ -50,4 +52,4 @@ def lookup(
 
 def _fits_broadcast(rows: DataFrame) -> bool:
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    return estimated_bytes(rows) <= threshold

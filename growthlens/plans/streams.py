@@ -16,7 +16,7 @@ from growthlens.plans.sql_fragments import (
 from growthlens.runtime import scratch_folder
 from growthlens.sources.warehouse import Warehouse
 from growthlens.streaming import activity, events, onboarding, sessions
-from growthlens.streaming.plumbing import replay
+from growthlens.streaming.backfill import replay
 
 
 def stream_event_ingest(spark: SparkSession, source: str) -> DataFrame:

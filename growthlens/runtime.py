@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -27,6 +29,10 @@ SESSION_SETTINGS = {
 
 MAX_CONCURRENT_JOBS = 6
 
+# How many open `session_default` blocks rely on each session's setting.
+_borrowers: Counter[tuple[SparkSession, str]] = Counter()
+_borrowing = threading.Lock()
+
 
 def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the recommended settings, overridden by `settings`."""
@@ -52,6 +58,41 @@ def _local_scratch() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="growthlens-", ignore_cleanup_errors=True)
 
 
+@contextmanager
+def session_default(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Within the block, give a setting this value unless the session has its own. Blocks may overlap in threads."""
+    with _borrowing:
+        is_borrowed = _borrowers[spark, name] > 0 or spark.conf.get(name, None) is None
+        if is_borrowed:
+            _borrowers[spark, name] += 1
+            spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if is_borrowed:
+            with _borrowing:
+                _borrowers[spark, name] -= 1
+                if not _borrowers[spark, name]:
+                    del _borrowers[spark, name]
+                    spark.conf.unset(name)
+
+
+@contextmanager
+def session_override(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Within the block, give a setting this value whatever the session says."""
+    previous = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, previous)
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of the size of `rows`, from file sizes. It runs no job."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for several actions. Lost blocks are recomputed from lineage."""

@@ -14,8 +14,9 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from growthlens.runtime import run_side_by_side
+from growthlens.runtime import run_side_by_side, session_default
 from growthlens.sources.folders import Folder
 from growthlens.sources.warehouse import table_path
 
@@ -62,18 +63,26 @@ def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -
     """Write `rows` to a new folder.
 
     A partitioned write is rebalanced first: each value gets few files, and one that outgrows a
-    task is split over several.
+    task is split over several. Its cost lies in the files as much as in the bytes, so even a small
+    one is spread over the cores.
     """
-    if partition_by:
-        rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(path)
-    else:
+    if not partition_by:
         rows.write.parquet(path)
+        return
+    with session_default(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1KB"):
+        rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(path)
+
+
+def read_parquet(spark: SparkSession, schema: StructType, *paths: str, **options: str) -> DataFrame:
+    """Scan Parquet folders of a known schema. A year of daily folders is listed directly, without a job."""
+    with session_default(spark, "spark.sql.sources.parallelPartitionDiscovery.threshold", "366"):
+        return spark.read.schema(schema.toNullable()).options(**options).parquet(*paths)
 
 
 def materialize(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write `rows` to a new folder and return them from there, which also cuts their lineage."""
     write_parquet(rows, path, partition_by)
-    return rows.sparkSession.read.schema(rows.schema.toNullable()).parquet(path).select(*rows.columns)
+    return read_parquet(rows.sparkSession, rows.schema, path).select(*rows.columns)
 
 
 def publish_tables(

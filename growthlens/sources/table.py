@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from growthlens.sources.publishing import WRITE_COLUMN, CommitLog, write_parquet
+from growthlens.sources.publishing import WRITE_COLUMN, CommitLog, read_parquet, write_parquet
 
 # The only partition of a table without a partition column.
 _WHOLE = ""
@@ -102,8 +102,8 @@ class Table:
             raise FileNotFoundError(f"There is no table at {root}.")
         schema = StructType.fromJson(self._log.latest["schema"])
         paths = [f"{root}/{write}/{self.partition_by}={name}" if name else f"{root}/{write}" for write, name in pieces]
-        reader = self._spark.read.schema(StructType(list(schema)).add(WRITE_COLUMN, "string")).option("basePath", root)
-        return reader.parquet(*paths).select(*schema.names, *extra)
+        with_write = StructType(list(schema)).add(WRITE_COLUMN, "string")
+        return read_parquet(self._spark, with_write, *paths, basePath=root).select(*schema.names, *extra)
 
 
 def upsert(table: Table, rows: DataFrame, key: Sequence[str], *, changed: DataFrame | None = None) -> None:

@@ -14,9 +14,8 @@ from growthlens.functions.dates import week_start
 from growthlens.functions.numeric import is_true, total
 from growthlens.operators.activity import active_sessions
 from growthlens.operators.reshape import spread_rows
-from growthlens.runtime import cached
 from growthlens.sources.table import Table, append_unseen, upsert
-from growthlens.streaming.plumbing import for_each_batch
+from growthlens.streaming.plumbing import for_each_batch, for_each_result
 
 # Each alert, and the idle days after which it falls due.
 ALERTS = {"at_risk": AT_RISK_DAYS, "churned": CHURNED_DAYS}
@@ -73,19 +72,18 @@ def track_inactivity(sessions: DataFrame, target: str, *, alerts: Mapping[str, i
         {"alert": alert, "alert_date": F.date_add("last_active_date", days)} for alert, days in alerts.items()
     )
 
-    def revise(changed: DataFrame, label: str) -> None:
-        with cached(changed):
-            undisputed = (
-                changed.select("*", F.posexplode("active_on").alias("position", "last_active_date"))
-                .where(F.datediff("last_active_date", "span") < span_days)
-                .select("user_id", "span", "last_active_date", F.get("active_on", F.col("position") + 1).alias("back_on"), candidates)
-                .where(~is_true(F.col("back_on") <= F.col("alert_date")))
-                .drop("back_on")
-            )
-            table = Table(changed.sparkSession, f"{target}/alerts", partition_by="span")
-            upsert(table, undisputed, ["user_id", "span"], changed=changed)
+    def revise(changed: DataFrame) -> None:
+        undisputed = (
+            changed.select("*", F.posexplode("active_on").alias("position", "last_active_date"))
+            .where(F.datediff("last_active_date", "span") < span_days)
+            .select("*", F.get("active_on", F.col("position") + 1).alias("back_on"), candidates)
+            .where(~is_true(F.col("back_on") <= F.col("alert_date")))
+            .select("user_id", "last_active_date", "alert", "alert_date", "span")
+        )
+        table = Table(changed.sparkSession, f"{target}/alerts", partition_by="span")
+        upsert(table, undisputed, ["user_id", "span"], changed=changed)
 
-    return for_each_batch(calendars, target, revise, "update")
+    return for_each_result(calendars, target, revise)
 
 
 def standing_alerts(spark: SparkSession, target: str, *, as_of: date = REPORT_DATE) -> DataFrame:

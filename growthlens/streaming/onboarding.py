@@ -13,7 +13,7 @@ from growthlens.operators.experiments import ACTIVATION, Experiment
 from growthlens.operators.funnels import onboarding_step
 from growthlens.operators.reshape import running_total, union_all, with_column_once
 from growthlens.sources.table import Table
-from growthlens.streaming.plumbing import first_seen, for_each_batch, upsert_changes
+from growthlens.streaming.plumbing import aggregate_per_key, for_each_result, upsert_changes
 
 # The milestones in the order of the journey: each stage, and the column that holds when it was first reached.
 MILESTONES = {
@@ -33,14 +33,11 @@ def track_onboarding(events: DataFrame, target: str) -> DataStreamWriter:
         .when(name == SESSION_STARTED, "first_session")
         .when(step.isin(PROFILE_SETUP, FIRST_MESSAGE), step)
     )
-    milestones = (
-        with_column_once(events.where(name.isin(ACCOUNT_CREATED, ONBOARDING_STEP, SESSION_STARTED)), "step", onboarding_step())
-        .where(F.col("user_id").isNotNull() & stage.isNotNull())
-        .groupBy("user_id")
-        .agg(
-            *[F.min(F.when(stage == reached, F.col("event_timestamp"))).alias(at) for reached, at in MILESTONES.items()],
-            first_seen(),
-        )
+    relevant = events.where(name.isin(ACCOUNT_CREATED, ONBOARDING_STEP, SESSION_STARTED) & F.col("user_id").isNotNull())
+    milestones = aggregate_per_key(
+        with_column_once(relevant, "step", onboarding_step()).where(stage.isNotNull()),
+        "user_id",
+        *[F.min(F.when(stage == reached, F.col("event_timestamp"))).alias(at) for reached, at in MILESTONES.items()],
     )
     created_at = F.col("created_at")
     progress = milestones.withColumns(
@@ -49,7 +46,7 @@ def track_onboarding(events: DataFrame, target: str) -> DataStreamWriter:
             "activated_24h": is_true(F.col("first_message_at").between(created_at, created_at + seconds(24 * 3_600))),
         }
     )
-    return upsert_changes(progress, target, "progress", ["user_id"])
+    return upsert_changes(progress, "user_id", target, "progress")
 
 
 def onboarding_progress(spark: SparkSession, target: str) -> DataFrame:
@@ -78,7 +75,7 @@ def monitor_experiment(
     )
     signups = enrolled.groupBy(arm, "signup_date").agg(F.count("*").alias("signups"))
 
-    def publish(conversions_so_far: DataFrame, label: str) -> None:
+    def publish(conversions_so_far: DataFrame) -> None:
         readout = (
             union_all([conversions_so_far, signups])
             .groupBy(arm, "signup_date")
@@ -88,9 +85,9 @@ def monitor_experiment(
             )
             .withColumn("cumulative_rate_pct", percent("cumulative_conversions", "cumulative_signups"))
         )
-        Table(readout.sparkSession, f"{target}/readout").replace(readout, label=label)
+        Table(readout.sparkSession, f"{target}/readout").replace(readout)
 
-    return for_each_batch(conversions, target, publish, "complete")
+    return for_each_result(conversions, target, publish, "complete")
 
 
 def experiment_readout(spark: SparkSession, target: str) -> DataFrame:

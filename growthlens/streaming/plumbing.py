@@ -1,23 +1,18 @@
-"""Reading an inbox as a stream, running a stream, and replaying a stored table through one."""
+"""Reading an inbox as a stream, writing micro-batches to tables, and running the result."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from growthlens.runtime import cached, scratch_folder
-from growthlens.sources.folders import Folder
+from growthlens.runtime import cached, session_default, session_override
 from growthlens.sources.table import Table, upsert
 
-# Keeps state off the heap, and uploads only what a batch changed.
-STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def read_inbox(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame:
@@ -25,79 +20,56 @@ def read_inbox(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame
     return spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d").parquet(inbox)
 
 
-def for_each_batch(rows: DataFrame, target: str, apply: Callable[[DataFrame, str], None], mode: str = "append") -> DataStreamWriter:
+def for_each_batch(rows: DataFrame, target: str, apply: Callable[[DataFrame, str], None]) -> DataStreamWriter:
     """A writer that calls `apply` with each micro-batch and a label that a retry of it repeats."""
-    return (
-        rows.writeStream.outputMode(mode)
-        .option("checkpointLocation", f"{target}/checkpoint")
-        .foreachBatch(lambda batch, batch_id: apply(batch, f"batch {batch_id}"))
-    )
+    writer = rows.writeStream.option("checkpointLocation", f"{target}/checkpoint")
+    return writer.foreachBatch(lambda batch, batch_id: apply(batch, f"batch {batch_id}"))
 
 
-def first_seen() -> Column:
-    """Streaming aggregate: the processing date on which a key first appeared, which never changes afterwards."""
-    return F.min(F.current_date()).alias("first_seen")
+def for_each_result(
+    aggregate: DataFrame, target: str, apply: Callable[[DataFrame], None], mode: str = "update"
+) -> DataStreamWriter:
+    """A writer that calls `apply` with each output of a streaming aggregate, which it may read more than once."""
 
+    def apply_once_computed(batch: DataFrame, label: str) -> None:
+        spark = batch.sparkSession
+        # This merges no partitions. It drops the batch's sort order, with which Spark 4.1 cannot cache it.
+        unordered = batch.coalesce(int(spark.conf.get("spark.sql.shuffle.partitions")))
+        # Stateful streams turn adaptive execution off. The state is planned by now, and the writes need it.
+        with session_override(spark, "spark.sql.adaptive.enabled", "true"), cached(unordered):
+            apply(unordered)
 
-def upsert_changes(aggregate: DataFrame, target: str, name: str, key: Sequence[str]) -> DataStreamWriter:
-    """A writer that upserts the changed rows of a streaming `aggregate` into the table `<target>/<name>`.
+    return for_each_batch(aggregate, target, apply_once_computed).outputMode(mode)
+
+
+def aggregate_per_key(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """A streaming aggregate with `first_seen`, the processing date on which the key appeared, which never changes."""
+    dated = rows.withColumn("processed_on", F.current_date())
+    return dated.groupBy(key).agg(*aggregates, F.min("processed_on").alias("first_seen"))
+
+
+def upsert_changes(aggregate: DataFrame, key: str, target: str, name: str) -> DataStreamWriter:
+    """A writer that upserts the changed rows of an `aggregate_per_key` into the table `<target>/<name>`.
 
     The table is partitioned by `first_seen`. Keys mostly change while they are young, so a batch
     rewrites a few recent partitions and never has to search the others.
     """
 
-    def apply(changed: DataFrame, label: str) -> None:
-        with cached(changed):
-            upsert(Table(changed.sparkSession, f"{target}/{name}", partition_by="first_seen"), changed, key)
+    def apply(changed: DataFrame) -> None:
+        upsert(Table(changed.sparkSession, f"{target}/{name}", partition_by="first_seen"), changed, [key])
 
-    return for_each_batch(aggregate, target, apply, "update")
+    return for_each_result(aggregate, target, apply)
 
 
 def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-    """Start a stream with its state on disk, unless the session chooses otherwise."""
-    unset = {name: value for name, value in STATE_ON_DISK.items() if spark.conf.get(name, None) is None}
-    # A query copies the session's settings as it starts, so they can be taken back right away.
-    for name, value in unset.items():
-        spark.conf.set(name, value)
-    try:
+    """Start a stream. Unless the session says otherwise, its state stays on disk and only changes are uploaded."""
+    with (
+        session_default(spark, "spark.sql.streaming.stateStore.providerClass", ROCKSDB),
+        session_default(spark, "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true"),
+    ):
         return writer.start()
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
 
 
 def catch_up(spark: SparkSession, writer: DataStreamWriter) -> None:
     """Process everything that has arrived since the last run, then stop."""
     start(spark, writer.trigger(availableNow=True)).awaitTermination()
-
-
-def replay(
-    rows: DataFrame, job: Callable[[DataFrame], DataStreamWriter], *, arrival: str | None = None, deliveries: int = 3
-) -> None:
-    """Backfill a streaming `job` from a stored table, in `deliveries` of about equal size.
-
-    The job is stopped after each delivery and restarted from its checkpoint for the next, as it is
-    when a scheduler runs it. Deliveries follow the dates of the column `arrival`, if there is one.
-    """
-    spark = rows.sparkSession
-    if arrival:
-        day = F.unix_date(F.to_date(arrival))
-        shares = [index / deliveries for index in range(1, deliveries)]
-        cuts = rows.groupBy(day.alias("day")).count().agg(F.percentile("day", shares, F.col("count"))).first()[0]
-        delivery = sum(((day > cut).cast("int") for cut in cuts or []), F.lit(0))
-    else:
-        delivery = F.pmod(F.hash(F.col("*")), F.lit(deliveries))
-
-    staging = Folder(spark, scratch_folder(spark, "replay"))
-    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(f"{staging.path}/waiting")
-    staging.make("inbox")
-    stream = read_inbox(spark, f"{staging.path}/inbox", rows.schema)
-    waiting = staging.names("waiting/delivery=*")
-    if not waiting:
-        # An empty file still makes a batch, so the job creates its tables.
-        rows.limit(0).write.parquet(f"{staging.path}/waiting/empty")
-        waiting = ["empty"]
-    writer = job(stream)
-    for name in waiting:
-        staging.move(f"waiting/{name}", f"inbox/{name}")
-        catch_up(spark, writer)

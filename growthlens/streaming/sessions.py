@@ -10,30 +10,22 @@ from growthlens.domain import MESSAGE_SENT, SESSION_ENDED, SESSION_STARTED
 from growthlens.functions.dates import seconds, week_start, whole_seconds_between
 from growthlens.operators.visits import IDLE_SECONDS, merge_visits, visit_fragments
 from growthlens.sources.table import Table, append_unseen
-from growthlens.streaming.plumbing import first_seen, for_each_batch, upsert_changes
+from growthlens.streaming.plumbing import aggregate_per_key, for_each_batch, upsert_changes
 
 
 def pair_sessions(events: DataFrame, target: str) -> DataStreamWriter:
     """Keep one row per session with its first start and last end, in whichever order they arrive."""
     name, moment = F.col("event_name"), F.col("event_timestamp")
     started_at, ended_at = F.col("started_at"), F.col("ended_at")
-    pairs = (
-        events.where(name.isin(SESSION_STARTED, SESSION_ENDED) & F.col("session_id").isNotNull())
-        .groupBy("session_id")
-        .agg(
-            F.min("user_id").alias("user_id"),
-            F.min(F.when(name == SESSION_STARTED, moment)).alias("started_at"),
-            F.max(F.when(name == SESSION_ENDED, moment)).alias("ended_at"),
-            first_seen(),
-        )
-        .withColumns(
-            {
-                "status": F.when(started_at.isNull(), "no_start").when(ended_at.isNull(), "no_end").otherwise("complete"),
-                "elapsed_seconds": whole_seconds_between(started_at, ended_at),
-            }
-        )
-    )
-    return upsert_changes(pairs, target, "sessions", ["session_id"])
+    status = F.when(started_at.isNull(), "no_start").when(ended_at.isNull(), "no_end").otherwise("complete")
+    pairs = aggregate_per_key(
+        events.where(name.isin(SESSION_STARTED, SESSION_ENDED) & F.col("session_id").isNotNull()),
+        "session_id",
+        F.min("user_id").alias("user_id"),
+        F.min(F.when(name == SESSION_STARTED, moment)).alias("started_at"),
+        F.max(F.when(name == SESSION_ENDED, moment)).alias("ended_at"),
+    ).withColumns({"status": status, "elapsed_seconds": whole_seconds_between(started_at, ended_at)})
+    return upsert_changes(pairs, "session_id", target, "sessions")
 
 
 def paired_sessions(spark: SparkSession, target: str) -> DataFrame:
