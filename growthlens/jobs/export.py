@@ -130,15 +130,15 @@ class Upload:
 
 
 def export_events(
-    spark: SparkSession, source: str, state: str, *, token: str, receiver: Receiver, multi_line: bool = True
+    spark: SparkSession, source: str, state: str, *, token: str, receiver: Receiver, **csv_options: str | bool
 ) -> DataFrame:
     """Upload the wide CSV export in `source` through `receiver`, and return the ledger.
 
     Every column of the header beyond the four key columns is a property. Calling this again with
-    the same `state` sends only what an interrupted run left over.
+    the same `state` sends only what an interrupted run left over. `csv_options` go to `read_csv`.
     """
     upload = Upload(spark, state)
     if not upload.is_prepared:
-        upload.prepare(read_csv(spark, source, multi_line=multi_line), token=token)
+        upload.prepare(read_csv(spark, source, **csv_options), token=token)
     upload.send(receiver)
     return upload.ledger()
