@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from growthlens.functions.dates import epoch_date
-from growthlens.functions.numeric import whole_quotient
-from growthlens.operators.batching import BATCH_SIZE, SENT, Receiver, batch_events, deliver_batches
+from growthlens.functions.numeric import or_zero, whole_quotient
+from growthlens.operators.batching import BATCH_SIZE, BATCHES_PER_BUNDLE, SENT, Receiver, batch_events, deliver_batches
 from growthlens.operators.export import event_envelopes, flatten_events
 from growthlens.operators.reshape import running_total
 from growthlens.sources.csv_files import read_csv, write_csv
@@ -16,14 +16,8 @@ from growthlens.sources.publishing import CommitLog, published, publishing
 from growthlens.sources.receivers import read_batches
 from growthlens.sources.table import Table
 
-# A payload is about a megabyte, so files and Parquet read buffers are kept to a few of them.
-BATCHES_PER_FILE = 64
-
-# The ledger is committed after each wave of this many tasks' batches, which bounds what a crash can repeat.
-TASKS_PER_WAVE = 2_000
-
-# Running totals over the ledger are taken within blocks of this many batches, then across blocks.
-BATCHES_PER_BLOCK = 100_000
+# The ledger is committed after each wave of this many batches, which bounds what a crash can repeat.
+BATCHES_PER_WAVE = 128_000
 
 
 def prepare_export_file(events: DataFrame, users: DataFrame, target: str) -> DataFrame:
@@ -34,19 +28,23 @@ def prepare_export_file(events: DataFrame, users: DataFrame, target: str) -> Dat
     return read_csv(spark, folder, wide.schema.toNullable())
 
 
-def write_event_batches(wide_events: DataFrame, target: str, *, token: str, size: int = BATCH_SIZE) -> DataFrame:
-    """Publish envelopes as time-ordered JSON arrays, one per line, in a folder `shard=<yyyy-MM>` per month.
+def write_event_batches(
+    wide_events: DataFrame, target: str, *, token: str, size: int = BATCH_SIZE, bundle: int = BATCHES_PER_BUNDLE
+) -> DataFrame:
+    """Publish envelopes as time-ordered JSON arrays in a folder `shard=<yyyy-MM>` per month.
 
-    The result describes each array as it reads back.
+    Within it, the file under `first_batch=<n>` holds `bundle` consecutive batches, one array per
+    line. The result describes each array as it reads back.
     """
     spark = wide_events.sparkSession
     month = F.substring_index(epoch_date(F.col("epoch_seconds")).cast("string"), "-", 2)
     envelopes = event_envelopes(wide_events, constants={"token": token}).withColumn("shard", month)
-    batches = batch_events(envelopes, size=size, shard=["shard"], order_by=["epoch_seconds"])
+    batches = batch_events(envelopes, size=size, shard=["shard"], order_by=["epoch_seconds"], bundle=bundle)
     with publishing(spark, target) as folder:
-        batches.select("shard", "batch_no", "payload").write.partitionBy("shard", "batch_no").text(folder)
+        lines = batches.sortWithinPartitions("shard", "first_batch", "batch_no").drop("batch_no", "event_count")
+        lines.write.partitionBy("shard", "first_batch").option("maxRecordsPerFile", 0).text(folder, lineSep="\n")
     return (
-        read_batches(spark, folder, partition_columns="shard string, batch_no long")
+        read_batches(spark, folder)
         .select("shard", "batch_no", F.col("envelopes.properties.time").alias("times"))
         .select(
             "shard",
@@ -76,15 +74,16 @@ class Upload:
         return bool(CommitLog(self._spark, self._batches_target).latest)
 
     def prepare(
-        self, wide_events: DataFrame, *, token: str, size: int = BATCH_SIZE, tasks_per_wave: int = TASKS_PER_WAVE
+        self, wide_events: DataFrame, *, token: str, size: int = BATCH_SIZE, wave_size: int = BATCHES_PER_WAVE
     ) -> None:
         """Cut `wide_events` into batches, unless an earlier run already has."""
         if self.is_prepared:
             return
         batches = batch_events(event_envelopes(wide_events, constants={"token": token}), size=size)
-        in_waves = batches.withColumn("wave", whole_quotient(F.spark_partition_id(), tasks_per_wave))
+        in_waves = batches.withColumn("wave", whole_quotient(F.col("batch_no") - 1, wave_size))
         with publishing(self._spark, self._batches_target) as folder:
-            in_waves.write.option("maxRecordsPerFile", BATCHES_PER_FILE).partitionBy("wave").parquet(folder)
+            # Small files also keep the Parquet reader from buffering thousands of payloads at once.
+            in_waves.write.option("maxRecordsPerFile", BATCHES_PER_BUNDLE).partitionBy("wave").parquet(folder)
 
     def batches(self) -> DataFrame:
         """The stored batches."""
@@ -99,33 +98,31 @@ class Upload:
         batches = self.batches()
         if up_to_batch is not None:
             batches = batches.where(F.col("batch_no") <= up_to_batch)
-        folders = Folder(self._spark, published(self._spark, self._batches_target)).names("wave=*")
-        for wave in [name.removeprefix("wave=") for name in folders] or ["0"]:
-            pending = batches.where(F.col("wave") == int(wave))
-            if wave in self._ledger.partitions:
-                pending = pending.join(self._ledger.read([wave]).select("batch_no"), "batch_no", "left_anti")
-            self._ledger.append(deliver_batches(pending, receiver).withColumn("wave", F.lit(int(wave))))
+        waves = Folder(self._spark, published(self._spark, self._batches_target)).names("wave=*")
+        for wave in range(max(len(waves), 1)):
+            pending = batches.where(F.col("wave") == wave)
+            if str(wave) in self._ledger.partitions:
+                pending = pending.join(self._ledger.read([str(wave)]).select("batch_no"), "batch_no", "left_anti")
+            self._ledger.append(deliver_batches(pending, receiver).withColumn("wave", F.lit(wave)))
 
     def ledger(self) -> DataFrame:
         """The outcome of every batch tried so far, with running totals of events. Reading it sends nothing."""
         is_sent = F.col("status") == SENT
         tallies = {"sent_so_far": is_sent, "failed_so_far": ~is_sent}
         entries = self._ledger.read().withColumns(
-            {
-                "block": whole_quotient(F.col("batch_no"), BATCHES_PER_BLOCK),
-                **{name: F.when(counts, F.col("event_count")).otherwise(0) for name, counts in tallies.items()},
-            }
+            {name: F.when(counts, F.col("event_count")).otherwise(0) for name, counts in tallies.items()}
         )
-        earlier_blocks = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-        carried = entries.groupBy("block").agg(
-            *[F.coalesce(F.sum(F.sum(name)).over(earlier_blocks), F.lit(0)).alias(f"carried_{name}") for name in tallies]
+        # Totals run within each wave; only one row per wave goes through the global window.
+        earlier_waves = Window.orderBy("wave").rowsBetween(Window.unboundedPreceding, -1)
+        carried = entries.groupBy("wave").agg(
+            *[or_zero(F.sum(F.sum(name)).over(earlier_waves)).alias(f"carried_{name}") for name in tallies]
         )
-        return entries.join(carried, "block").select(
+        return entries.join(carried, "wave").select(
             "batch_no",
             "event_count",
             "status",
             "message",
-            *[(F.col(f"carried_{name}") + running_total(name, ["block"], "batch_no")).alias(name) for name in tallies],
+            *[(F.col(f"carried_{name}") + running_total(name, ["wave"], "batch_no")).alias(name) for name in tallies],
         )
 
 

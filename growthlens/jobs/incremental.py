@@ -6,18 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthlens.functions.dates import midnight
+from growthlens.operators.reshape import small_table
 from growthlens.sources.folders import Folder
 from growthlens.sources.table import Table, append_unseen, upsert
 
+_HISTORY = "product string, event_date date, new_events long, total_events long, total_users long, delivery string"
+
 
 class EventLoader:
     """Keeps a date-partitioned event table and its daily totals current as deliveries come in.
 
-    `restatements` records, per delivery, the totals of every product and date that it touched.
     Each step is labelled with its delivery, so a load that was cut short resumes where it stopped.
     """
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self.events = Table(spark, f"{path}/events", partition_by="event_date")
         self.daily_totals = Table(spark, f"{path}/daily_totals")
         self.restatements = Table(spark, f"{path}/restatements")
@@ -31,7 +34,8 @@ class EventLoader:
         """Add the events of a delivery that are new, and restate their dates. No event is too late."""
         if self.is_finished(delivery):
             return
-        append_unseen(self.events, events.withColumn("event_date", F.to_date("event_timestamp")), "event_id", label=delivery)
+        dated = events.withColumn("event_date", F.to_date("event_timestamp"))
+        append_unseen(self.events, dated, "event_id", label=delivery)
         if self.restatements.label != delivery:
             self.restatements.append(self._restated_totals().withColumn("delivery", F.lit(delivery)), label=delivery)
 
@@ -47,6 +51,12 @@ class EventLoader:
             start, end = midnight(F.lit(month)), midnight(F.add_months(F.lit(month), 1))
             self.load(month, events.where((arrival >= start) & (arrival < end)))
 
+    def history(self) -> DataFrame:
+        """Per delivery, the new events and the totals so far of every product and date that it touched."""
+        if not self.restatements.exists:
+            return small_table(self._spark, [], _HISTORY)
+        return self.restatements.read()
+
     def _restated_totals(self) -> DataFrame:
         """Totals per product and date that the latest append touched, from one pass over those dates."""
         return (

@@ -17,6 +17,9 @@ from growthlens.sources.publishing import materialize
 BATCH_SIZE = 2_000
 REJECTION_CHARS = 200
 
+# A batch is under a megabyte as a rule, so this many make a file of a sensible size.
+BATCHES_PER_BUNDLE = 32
+
 SENT, REJECTED, ERROR = "sent", "rejected", "error"
 
 # Takes a batch number and its JSON array. Returns None to accept the batch, or the reason for rejecting it.
@@ -58,17 +61,26 @@ def number_rows(rows: DataFrame, *, within: Sequence[str] = (), order_by: Sequen
 
 
 def batch_events(
-    envelopes: DataFrame, *, size: int = BATCH_SIZE, shard: Sequence[str] = (), order_by: Sequence[str] = ()
+    envelopes: DataFrame,
+    *,
+    size: int = BATCH_SIZE,
+    shard: Sequence[str] = (),
+    order_by: Sequence[str] = (),
+    bundle: int = BATCHES_PER_BUNDLE,
 ) -> DataFrame:
     """Cut each shard's `envelope`s into batches of `size`: `batch_no` from 1, `event_count` and a JSON `payload`.
 
     Only the last batch of a shard can be short. Shards are coarse folders such as months, of which
-    there are thousands at most.
+    there are thousands at most. Every `bundle` consecutive batches share a task and a
+    `first_batch`, so they can be written to one file without another shuffle.
     """
-    in_order = F.sort_array(F.collect_list(F.struct("position", "envelope")))["envelope"]
+    position = F.col("position")
+    in_order = F.sort_array(F.collect_list(F.struct(position, "envelope")))["envelope"]
     return (
         number_rows(envelopes.select(*shard, *order_by, "envelope"), within=shard, order_by=order_by)
-        .groupBy(*shard, (whole_quotient(F.col("position"), size) + 1).alias("batch_no"))
+        .withColumn("first_batch", whole_quotient(position, size * bundle) * bundle + 1)
+        .repartition(*shard, "first_batch")
+        .groupBy(*shard, "first_batch", (whole_quotient(position, size) + 1).alias("batch_no"))
         .agg(
             F.count("*").alias("event_count"),
             F.concat(F.lit("["), F.array_join(in_order, ","), F.lit("]")).alias("payload"),

@@ -37,6 +37,7 @@ def unpack_delivery(lines: DataFrame, folder: str, *, lines_per_part: int = LINE
         .sortWithinPartitions(*location, "line_no")
         .select(*location, "line_text")
         .write.partitionBy(*location)
+        .option("maxRecordsPerFile", 0)
         .text(folder, lineSep="\n")
     )
 

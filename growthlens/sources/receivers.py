@@ -14,13 +14,11 @@ import uuid
 from collections.abc import Callable
 
 import pyarrow.fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthlens.sources.folders import Folder
 
-_ENVELOPE_KEYS = "array<struct<event: string, properties: struct<distinct_id: string, time: long, `$insert_id`: string>>>"
-
 
 def http_receiver(
     url: str, secret: str, *, timeout_seconds: float = 30, pause_seconds: float = 0.2
@@ -63,21 +61,31 @@ def folder_receiver(spark: SparkSession, folder: str) -> Callable[[int, str], No
     return send
 
 
-def read_batches(spark: SparkSession, folder: str, *, partition_columns: str = "") -> DataFrame:
-    """One row per JSON array under `folder`, with the key fields of its `envelopes` in order.
-
-    `partition_columns` declares the subfolders, as in `shard string`.
-    """
-    schema = ", ".join(filter(None, ["value string", partition_columns]))
-    lines = spark.read.schema(schema).text(folder, lineSep="\n")
-    return lines.withColumn("envelopes", F.from_json("value", _ENVELOPE_KEYS, {"mode": "FAILFAST"})).drop("value")
+def read_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """`shard`, `batch_no` and the key fields of the `envelopes` of each array under `shard=*/first_batch=*/`."""
+    place = r"/shard=([^/]+)/first_batch=([0-9]+)/[^/]+\z"
+    return (
+        spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+        .select(
+            F.regexp_extract("_metadata.file_path", place, 1).alias("shard"),
+            F.regexp_extract("_metadata.file_path", place, 2).cast("long").alias("first_batch"),
+            F.posexplode(F.split("value", "\n")).alias("line_no", "line"),
+        )
+        .where(F.col("line") != "")
+        .select("shard", (F.col("first_batch") + F.col("line_no")).alias("batch_no"), _parsed("line").alias("envelopes"))
+    )
 
 
 def read_envelopes(spark: SparkSession, folder: str) -> DataFrame:
-    """`event_type`, `distinct_id`, `time` and `insert_id` of every envelope in the JSON arrays under `folder`."""
+    """`event_type`, `distinct_id`, `time` and `insert_id` of every envelope in the JSON arrays in `folder`."""
     return (
-        read_batches(spark, folder)
-        .select(F.inline_outer("envelopes"))
+        spark.read.text(folder, lineSep="\n")
+        .select(F.inline(_parsed("value")))
         .select(F.col("event").alias("event_type"), "properties.*")
         .withColumnRenamed("$insert_id", "insert_id")
     )
+
+
+def _parsed(payload: str) -> Column:
+    keys = "struct<event: string, properties: struct<distinct_id: string, time: long, `$insert_id`: string>>"
+    return F.from_json(payload, f"array<{keys}>", {"mode": "FAILFAST"})

@@ -80,6 +80,12 @@ class Table:
         if scattered:
             self.replace(self.read(scattered), partitions=scattered)
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that hold no current rows. A retention job may remove those that no run still reads or writes."""
+        current = {write for writes in self.partitions.values() for write in writes}
+        folder = self._log.folder
+        return [f"{folder.path}/{name}" for name in folder.names(f"{WRITE_COLUMN}=*") if name not in current]
+
     def _commit(self, rows: DataFrame, kept: dict[str, list[str]], label: str | None) -> None:
         write = self._log.new_write()
         write_parquet(rows, f"{self._log.folder.path}/{write}", self.partition_by)
