@@ -13,6 +13,7 @@ from growthlens.functions.properties import property_value
 from growthlens.functions.text import null_if_empty
 from growthlens.operators.activity import USAGE_MEASURES, active_sessions, usage_per_user
 from growthlens.operators.medians import exact_medians
+from growthlens.operators.reshape import spread_rows
 
 # Features that go by a shorter name in column headings.
 _HEADINGS: Mapping[str, str] = {"code_generation": "code_gen"}
@@ -120,10 +121,8 @@ def segment_profile(users: DataFrame, sessions: DataFrame, *, by: Sequence[str]
 
 def segment_medians(users: DataFrame, sessions: DataFrame, *, by: Sequence[str] = ("product", "segment")) -> DataFrame:
     """Exact medians of the measures in `segment_profile`, which a few heavy accounts cannot distort."""
-    values = (
-        users.join(usage_per_user(sessions, count_copies=False), "user_id")
-        .select(*by, *[F.col(measure).cast("double") for measure in USAGE_MEASURES])
-        .unpivot(list(by), list(USAGE_MEASURES), "measure", "value")
+    values = users.join(usage_per_user(sessions, count_copies=False), "user_id").select(
+        *by, spread_rows({"measure": measure, "value": F.col(measure).cast("double")} for measure in USAGE_MEASURES)
     )
 
     def of(measure: str, statistic: str) -> Column:

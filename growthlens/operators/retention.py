@@ -21,6 +21,7 @@ from growthlens.functions.numeric import (
 )
 from growthlens.operators.activity import active_sessions, activity_calendar, churn_label, daily_usage, started_by
 from growthlens.operators.medians import describe_days
+from growthlens.operators.reshape import spread_rows
 
 # For each retention day, the first and last day on which a return counts.
 RETURN_WINDOWS = {1: (1, 2), 3: (2, 4), 7: (6, 8), 14: (13, 15), 21: (20, 22), 30: (28, 31)}
@@ -223,7 +224,7 @@ def first_week_signals(
     both_vary = (F.min(signal) < F.max(signal)) & (F.min(outcome) < F.max(outcome))
     correlation = ratio(F.covar_pop(signal, outcome), F.stddev_pop(signal) * F.stddev_pop(outcome))
     return (
-        per_user.unpivot([*by, "retained"], list(signals), "signal_name", "signal")
+        per_user.select(*by, retained, spread_rows({"signal_name": name, "signal": F.col(name)} for name in signals))
         .groupBy(*by, "signal_name")
         .agg(
             F.count_if(retained).alias("retained_users"),

@@ -12,6 +12,9 @@ from growthlens.runtime import estimated_bytes
 # Keys above this share of the rows are spread out, so there are never more than 1,000 of them.
 HOT_SHARE = 0.001
 
+# Salts are hashed to partitions, so a small number of them would land unevenly.
+MIN_SALTS = 256
+
 
 def lookup(
     facts: DataFrame,
@@ -39,7 +42,7 @@ def lookup(
     key_hash = F.xxhash64(*on)
     keys = (facts if hot_keys_from is None else hot_keys_from).select(key_hash.alias("key_hash"))
     is_hot = key_hash.isin(keys.stat.freqItems(["key_hash"], HOT_SHARE).first()[0])
-    slices = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = max(int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")), MIN_SALTS)
 
     fact_salt = F.when(is_hot, F.pmod(F.hash(spread_by), F.lit(slices))).otherwise(0)
     dimension_salts = F.sequence(F.lit(0), F.when(is_hot, slices - 1).otherwise(0))
