@@ -101,7 +101,9 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     else:
         receiver = folder_receiver(spark, options.folder)
     source = published(spark, options.source)
-    return export.export_events(spark, source, options.target, token=token, receiver=receiver, line_end=options.line_end)
+    return export.export_events(
+        spark, source, options.target, token=token, receiver=receiver, line_end=options.line_end
+    )
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,8 +31,13 @@ def json_object(*members: Column | str) -> Column:
     return F.to_json(F.struct(*members), {"ignoreNullFields": "true"})
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)`, with `value` computed once however often `body` refers to it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def _parse(bag: Column | str, shape: DataType) -> Column:
     # `from_json` ignores whatever follows the first closing brace. Parsing the bag as the first of
     # exactly two array elements makes such leftovers an error.
     elements = F.from_json(F.concat(F.lit("["), bag, F.lit(",{}]")), ArrayType(shape), _PARSER_OPTIONS)
-    return F.transform(F.array(elements), lambda parsed: F.when(F.size(parsed) == 2, F.get(parsed, 0)))[0]
+    return let(elements, lambda parsed: F.when(F.size(parsed) == 2, F.get(parsed, 0)))

@@ -23,7 +23,9 @@ ANALYSES: dict[str, Callable[[Warehouse], DataFrame]] = {
     "churn_status": lambda data: retention.churn_status(data.users, data.sessions),
     "dau_mau_ratio": lambda data: engagement.dau_mau_ratio(data.sessions),
     "ab_z_test": lambda data: experiments.ab_z_test(data.users),
-    "ab_secondary_metrics": lambda data: experiments.ab_secondary_metrics(data.users, data.sessions, data.subscriptions),
+    "ab_secondary_metrics": lambda data: experiments.ab_secondary_metrics(
+        data.users, data.sessions, data.subscriptions
+    ),
     "ab_sample_size_check": lambda data: experiments.ab_sample_size_check(data.users),
     "feature_adoption": lambda data: features.feature_adoption(data.sessions),
     "feature_retention": lambda data: features.feature_retention(data.users, data.sessions),

@@ -22,7 +22,9 @@ def refresh_executive_dashboard(users: DataFrame, target: str) -> DataFrame:
         "users_by_country": kpis.users_by_country(users),
     }
     return union_all(
-        table.select(F.lit(chart).alias("chart"), table[0].cast("string").alias("label"), table[1].cast("double").alias("value"))
+        table.toDF("label", "value").select(
+            F.lit(chart).alias("chart"), F.col("label").cast("string"), F.col("value").cast("double")
+        )
         for chart, table in publish_tables(users.sparkSession, target, charts).items()
     )
 

@@ -48,22 +48,7 @@ def ingest_tables(spark: SparkSession, source: str, target: str, *, line_end: st
     with publishing(spark, target) as folder:
 
         def load(name: str) -> DataFrame:
-            table = DELIVERED_TABLES[name]
-            lines = read_records(spark, table_files(spark, source, name), line_end=line_end)
-            with cached(parse_records(lines, table.schema)) as parsed:
-                records = accepted_records(parsed)
-                if table.partition_by:
-                    records = records.withColumn(table.partition_by, F.to_date(table.dated_by))
-                loaded = materialize(records, table_path(folder, table.stored_as), table.partition_by)
-                rejected = materialize(rejected_lines(parsed), f"{table_path(folder, 'rejected_lines')}/table_name={name}")
-            identities = loaded.select(
-                F.lit("loaded").alias("status"),
-                F.to_date(table.dated_by).alias("record_date"),
-                F.col(table.schema.names[0]).alias("record_id"),
-                "user_id",
-            )
-            outcomes = union_all([identities, rejected.select(F.lit("rejected").alias("status"))])
-            return outcomes.withColumn("table_name", F.lit(name))
+            return _load_table(read_records(spark, table_files(spark, source, name), line_end=line_end), name, folder)
 
         outcomes = run_side_by_side(spark, load, DELIVERED_TABLES)
 
@@ -78,6 +63,25 @@ def ingest_tables(spark: SparkSession, source: str, target: str, *, line_end: st
     )
 
 
+def _load_table(lines: DataFrame, name: str, folder: str) -> DataFrame:
+    """Store one table's records and rejected lines, and return the status, date and ids of each as stored."""
+    table = DELIVERED_TABLES[name]
+    with cached(parse_records(lines, table.schema)) as parsed:
+        records = accepted_records(parsed)
+        if table.partition_by:
+            records = records.withColumn(table.partition_by, F.to_date(table.dated_by))
+        loaded = materialize(records, table_path(folder, table.stored_as), table.partition_by)
+        rejected = materialize(rejected_lines(parsed), f"{table_path(folder, 'rejected_lines')}/table_name={name}")
+    identities = loaded.select(
+        F.lit("loaded").alias("status"),
+        F.to_date(table.dated_by).alias("record_date"),
+        F.col(table.schema.names[0]).alias("record_id"),
+        "user_id",
+    )
+    outcomes = union_all([identities, rejected.select(F.lit("rejected").alias("status"))])
+    return outcomes.withColumn("table_name", F.lit(name))
+
+
 def read_event_files(spark: SparkSession, paths: Sequence[str], quarantine: str, *, line_end: str = "\n") -> DataFrame:
     """The good records of the event CSV files under `paths`; the bad ones are published to `quarantine`."""
     parsed = parse_records(read_records(spark, paths, line_end=line_end), schemas.LOGGED_EVENTS)

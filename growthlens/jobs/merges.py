@@ -41,17 +41,20 @@ def merge_changes(
     A new row takes the columns in `inherit` from the row that it replaces.
     """
     place = table.partition_by
-    stored_versions = table.read().select(
-        key, *inherit, F.struct(*version).alias("stored_version"), F.col(place).alias("stored_in")
+    # The semi-join lets a small delivery be broadcast over the table instead of shuffling all its keys.
+    contested = (
+        table.read()
+        .join(changes.select(key).distinct(), key, "left_semi")
+        .select(key, *inherit, F.struct(*version).alias("stored_version"), F.col(place).alias("stored_in"))
     )
     winners = (
         latest_per_key(changes, key, version)
-        .join(stored_versions, key, "left")
+        .join(contested, key, "left")
         .where(F.col("stored_version").isNull() | (F.struct(*version) > F.col("stored_version")))
     )
     with cached(winners):
-        touched = table.partitions_of(winners.select(F.explode(F.array_compact(F.array(place, "stored_in"))).alias(place)))
-        if touched:
+        places = F.explode(F.array_compact(F.array(place, "stored_in")))
+        if touched := table.partitions_of(winners.select(places.alias(place))):
             stored = table.read(touched)
             kept = stored.join(winners.select(key), key, "left_anti")
             table.replace(union_all([kept, winners]).select(*stored.columns), partitions=touched)
@@ -139,5 +142,6 @@ class SubscriptionStore:
 
     def read(self) -> DataFrame:
         """The subscriptions, each `kept`, `updated` or `inserted` since the snapshot."""
-        outcome = F.when(F.col("change_id").isNull(), "kept").when(F.col("in_snapshot"), "updated").otherwise("inserted")
+        is_untouched, was_there = F.col("change_id").isNull(), F.col("in_snapshot")
+        outcome = F.when(is_untouched, "kept").when(was_there, "updated").otherwise("inserted")
         return self.table.read().select(*schemas.SUBSCRIPTIONS.names, outcome.alias("outcome"))

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from growthlens.functions.numeric import total
-from growthlens.operators.quality import integrity_audits, summarize_findings, tracking_findings
+from growthlens.operators.quality import integrity_audits
 from growthlens.operators.reshape import union_all
+from growthlens.operators.tracking import summarize_findings, tracking_findings
 from growthlens.sources.publishing import publish_table, publishing
 from growthlens.sources.warehouse import table_path
 

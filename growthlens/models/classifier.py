@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline, PipelineModel, Transformer
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from growthlens.operators.reshape import union_all
+from growthlens.runtime import cached
 
 # Categories are hashed into this many slots, so new or missing values need no vocabulary.
 CATEGORY_SLOTS = 256
@@ -25,27 +26,35 @@ def category_encoder(columns: Sequence[str], output: str = "categories") -> Tran
 
 
 def fit_classifier(
-    examples: DataFrame, label: str, *, numeric: Sequence[str], vectors: Sequence[str], encoders: Sequence[Transformer]
+    examples: DataFrame,
+    label: str,
+    *,
+    numeric: Sequence[str],
+    vectors: Sequence[str],
+    encoders: Sequence[Transformer],
+    weight: Column | float = 1.0,
 ) -> PipelineModel:
     """Fit a model that adds `score`, the probability of the boolean `label`.
 
-    Its inputs are the never-null `numeric` columns and the `vectors` that `encoders` build. Iteratively
-    reweighted least squares gets by with a handful of passes over the examples.
+    Its inputs are the never-null `numeric` columns and the `vectors` that `encoders` build. A row
+    counts as `weight` examples. Iteratively reweighted least squares gets by with a handful of
+    passes over them.
     """
     # One featureless example of each class keeps the fit finite when the data has one class or none.
     prior = examples.sparkSession.range(0, 2, 1, 1).select(
-        (F.col("id") == 1).alias(label), *[F.lit(0.0).alias(name) for name in numeric]
+        (F.col("id") == 1).alias(label), F.lit(1.0).alias("weight"), *[F.lit(0.0).alias(name) for name in numeric]
     )
-    training = union_all([examples, prior]).withColumn("target", F.col(label).cast("double"))
-    assembler = VectorAssembler(inputCols=[*numeric, *vectors], outputCol="features")
-    regression = GeneralizedLinearRegression(
-        family="binomial",
-        labelCol="target",
-        predictionCol="score",
-        regParam=SHRINKAGE_EXAMPLES / training.count(),
-        tol=0.01,
-    )
-    return Pipeline(stages=[*encoders, assembler, regression]).fit(training)
+    stages = [*encoders, VectorAssembler(inputCols=[*numeric, *vectors], outputCol="features")]
+    encoded = PipelineModel(stages).transform(union_all([examples.withColumn("weight", F.lit(weight)), prior]))
+    with cached(encoded.select("features", F.col(label).cast("double").alias("label"), "weight")) as training:
+        regression = GeneralizedLinearRegression(
+            family="binomial",
+            weightCol="weight",
+            predictionCol="score",
+            regParam=SHRINKAGE_EXAMPLES / training.agg(F.sum("weight")).first()[0],
+            tol=0.01,
+        )
+        return PipelineModel([*stages, regression.fit(training)])
 
 
 def save_and_reload(model: PipelineModel, folder: str) -> PipelineModel:

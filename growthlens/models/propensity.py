@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from growthlens.domain import ACTIVE_SESSION, CHURNED_DAYS, FREE_PLAN, POWER_USER, REPORT_DATE
-from growthlens.functions.numeric import is_true, ratio
+from growthlens.functions.numeric import count_distinct_small, is_true, ratio
 from growthlens.models.classifier import category_encoder, fit_classifier, save_and_reload
-from growthlens.operators.activity import active_sessions, started_by
+from growthlens.operators.activity import distinct_active_sessions, sessions_near_signup, started_by
 from growthlens.runtime import cached
 from growthlens.sources.publishing import materialize, publishing
 from growthlens.sources.warehouse import table_path
@@ -43,7 +43,8 @@ def power_user_early_model(
     observed = users.where(F.col("signup_date") <= as_of - timedelta(days=EARLY_DAY)).withColumns(
         {"is_power_user": F.col("segment") == POWER_USER, "is_scored": F.col("signup_date") >= scored_from}
     )
-    return _learn_and_score(_with_early_usage(observed, sessions), "is_power_user", SIGNUP_ATTRIBUTES, target)
+    examples = observed.join(_early_usage(observed, sessions), "user_id", "left")
+    return _learn_and_score(examples, "is_power_user", SIGNUP_ATTRIBUTES, target)
 
 
 def upgrade_propensity_model(
@@ -58,14 +59,15 @@ def upgrade_propensity_model(
     """Score users who are still free after `EARLY_DAY` on paying by `UPGRADE_DAY`, for signups since `scored_from`."""
     first_payments = subscriptions.groupBy("user_id").agg(F.min("change_date").alias("first_paid_on"))
     signup_date, paid_on_day = F.col("signup_date"), F.datediff("first_paid_on", "signup_date")
+    observed = users.where((F.col("plan_type") == FREE_PLAN) & (signup_date <= as_of - timedelta(days=UPGRADE_DAY)))
     candidates = (
-        users.where((F.col("plan_type") == FREE_PLAN) & (signup_date <= as_of - timedelta(days=UPGRADE_DAY)))
-        .join(first_payments, "user_id", "left")
+        observed.join(first_payments, "user_id", "left")
+        .join(_early_usage(observed, sessions), "user_id", "left")
         .where(~is_true(paid_on_day <= EARLY_DAY))
         .withColumns({"upgraded": is_true(paid_on_day <= UPGRADE_DAY), "is_scored": signup_date >= scored_from})
     )
     attributes = [name for name in SIGNUP_ATTRIBUTES if name != "plan_type"]
-    return _learn_and_score(_with_early_usage(candidates, sessions), "upgraded", attributes, target)
+    return _learn_and_score(candidates, "upgraded", attributes, target)
 
 
 def churn_risk_model(
@@ -89,73 +91,60 @@ def churn_risk_model(
 
     measures = {
         "idle_days": F.min(so_far(days_ago)),
-        "account_age": F.datediff("cutoff", "signup_date"),
         "active_days": F.count(so_far(days_ago)),
         **{f"active_days_of_{span}": F.count_if(days_ago.between(0, span - 1)) for span in (7, 14, RECENT_DAYS)},
         "recent_sessions": F.sum(F.when(days_ago.between(0, RECENT_DAYS - 1), F.col("sessions"))),
         "messages_per_session": per_session(F.col("messages")),
         "feature_share": per_session(F.col("feature_sessions")),
     }
-    days = _usage_by_day(active_sessions(started_by(sessions, scoring_cutoff + timedelta(days=CHURNED_DAYS))))
     candidates = (
-        users.join(days, "user_id")
+        _usage_by_day(started_by(sessions, scoring_cutoff + timedelta(days=CHURNED_DAYS)))
         .withColumn("cutoff", F.explode(F.lit([training_cutoff, scoring_cutoff])))
-        .groupBy("user_id", "signup_date", *SIGNUP_ATTRIBUTES, "cutoff")
+        .groupBy("user_id", "cutoff")
         .agg(
             F.bool_or(days_ago.between(0, RECENT_DAYS - 1)).alias("is_candidate"),
             (~F.bool_or(days_ago.between(-CHURNED_DAYS, -1))).alias("churned"),
             *_as_inputs(measures),
         )
         .where("is_candidate")
+        .join(users, "user_id")
+        .select("*", *_as_inputs({"account_age": F.datediff("cutoff", "signup_date")}))
         .withColumn("is_scored", F.col("cutoff") == scoring_cutoff)
     )
     return _learn_and_score(candidates, "churned", SIGNUP_ATTRIBUTES, target)
 
 
 def _usage_by_day(sessions: DataFrame) -> DataFrame:
-    """Totals of distinct sessions per user and `activity_date`; a bounce counts in `bounces` only."""
-    is_active = F.col("is_active")
+    """Totals of distinct active sessions per user and `activity_date`."""
     return (
-        sessions.select(
-            "session_id",
-            "user_id",
-            F.to_date("session_start").alias("activity_date"),
-            (F.col("session_type") == ACTIVE_SESSION).alias("is_active"),
-            (F.col("features_used") != "").alias("has_feature"),
-            "message_count",
-            "duration_seconds",
-        )
-        .distinct()
+        distinct_active_sessions(sessions, "user_id", "activity_date", "feature_name", "message_count")
         .groupBy("user_id", "activity_date")
         .agg(
-            F.count_if(is_active).alias("sessions"),
-            F.count_if(~is_active).alias("bounces"),
-            F.count_if(is_active & F.col("has_feature")).alias("feature_sessions"),
-            F.sum(F.when(is_active, F.col("message_count"))).alias("messages"),
-            F.sum(F.when(is_active, F.col("duration_seconds"))).alias("seconds"),
+            F.count("*").alias("sessions"),
+            F.count("feature_name").alias("feature_sessions"),
+            F.sum("message_count").alias("messages"),
         )
     )
 
 
-def _with_early_usage(users: DataFrame, sessions: DataFrame) -> DataFrame:
-    """`users` with model inputs about their sessions from signup to `EARLY_DAY`."""
-    day = F.datediff("activity_date", "signup_date")
-
-    def early(value: Column) -> Column:
-        return F.when(day.between(0, EARLY_DAY), value)
-
-    totals = {name: F.sum(early(F.col(name))) for name in ("sessions", "bounces", "feature_sessions", "messages")}
-    minutes = F.sum(early(F.col("seconds"))) / 60
-    active_day = early(F.when(F.col("sessions") > 0, day))
+def _early_usage(users: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Model inputs about the sessions of `users` from signup to `EARLY_DAY`; a bounce counts as nothing else."""
+    day, is_active = F.col("day"), F.col("session_type") == ACTIVE_SESSION
+    messages, minutes = F.when(is_active, F.col("message_count")), F.when(is_active, F.col("duration_seconds") / 60)
     measures = {
-        **totals,
-        "minutes": minutes,
-        "messages_per_session": ratio(totals["messages"], totals["sessions"]),
-        "minutes_per_session": ratio(minutes, totals["sessions"]),
-        "active_days": F.count(active_day),
-        "last_active_day": F.max(active_day),
+        "sessions": F.count_if(is_active),
+        "bounces": F.count_if(~is_active),
+        "feature_sessions": F.count_if(is_active & (F.col("features_used") != "")),
+        "messages": F.sum(messages),
+        "minutes": F.sum(minutes),
+        "messages_per_session": F.avg(messages),
+        "minutes_per_session": F.avg(minutes),
+        "active_days": count_distinct_small(F.when(is_active, day)),
+        "last_active_day": F.max(F.when(is_active, day)),
     }
-    return users.join(_usage_by_day(sessions), "user_id", "left").groupBy(*users.columns).agg(*_as_inputs(measures))
+    usage = ("session_type", "features_used", "message_count", "duration_seconds")
+    early = sessions_near_signup(users, sessions, day.between(0, EARLY_DAY), *usage)
+    return early.groupBy("user_id").agg(*_as_inputs(measures))
 
 
 def _as_inputs(measures: Mapping[str, Column]) -> list[Column]:
@@ -166,7 +155,7 @@ def _as_inputs(measures: Mapping[str, Column]) -> list[Column]:
 def _learn_and_score(examples: DataFrame, label: str, attributes: Sequence[str], target: str) -> DataFrame:
     """Learn from labelled examples that are not `is_scored`; publish the model and scores for those that are."""
     numeric = [name for name in examples.columns if name.startswith("log_")]
-    examples = examples.select("user_id", "is_scored", label, *attributes, *numeric)
+    examples = examples.select("user_id", "is_scored", label, *attributes, *numeric).fillna(0.0, numeric)
     with cached(examples), publishing(examples.sparkSession, target) as folder:
         training = examples.where(~F.col("is_scored") & F.col(label).isNotNull())
         encoder = category_encoder(attributes)

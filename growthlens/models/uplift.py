@@ -44,8 +44,16 @@ def ab_uplift_model(
         category_encoder([f"{name}_in_arm" for name in attributes], "subgroups"),
         ElementwiseProduct(scalingVec=[SUBGROUP_SCALE] * CATEGORY_SLOTS, inputCol="subgroups", outputCol="effects"),
     ]
-    training = in_arm(experiment.enrolled(users), F.col("is_treated"))
-    fitted = fit_classifier(training, "converted", numeric=["arm"], vectors=["categories", "effects"], encoders=encoders)
+    # All inputs are categories, so the fit needs only the number of users with each combination.
+    cells = experiment.enrolled(users).groupBy(*attributes, "is_treated", "converted").count()
+    fitted = fit_classifier(
+        in_arm(cells, F.col("is_treated")),
+        "converted",
+        numeric=["arm"],
+        vectors=["categories", "effects"],
+        encoders=encoders,
+        weight=F.col("count"),
+    )
 
     with publishing(users.sparkSession, target) as folder:
         model = save_and_reload(fitted, folder)

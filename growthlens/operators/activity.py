@@ -1,8 +1,7 @@
 """Per-user rollups of the session table, on which most reports build.
 
-Reports reduce sessions with these before they join anything. Each rollup aggregates ahead of its
-shuffle and is bounded per user by the calendar, so an account that owns a third of all sessions
-costs a join no more than one that shows up once a day.
+A rollup aggregates ahead of its shuffle and is bounded per user by the calendar, so an account that
+owns a third of all sessions costs the join that follows no more than one that shows up once a day.
 """
 
 from __future__ import annotations
@@ -17,6 +16,7 @@ from growthlens.domain import ACTIVE_SESSION, AT_RISK_DAYS, CHURNED_DAYS
 from growthlens.functions.dates import days_between, period_start
 from growthlens.functions.numeric import ratio, total
 from growthlens.functions.text import null_if_empty
+from growthlens.operators.skew import lookup
 
 
 def active_sessions(sessions: DataFrame) -> DataFrame:
@@ -60,17 +60,17 @@ def active_periods(sessions: DataFrame, *, by: Sequence[str] = (), grain: str =
     )
 
 
-def daily_usage(sessions: DataFrame) -> DataFrame:
-    """Distinct active `sessions`, `messages` and `seconds` per user, `activity_date` and `feature_name`."""
-    grain = ("user_id", "activity_date", "feature_name")
+def sessions_near_signup(users: DataFrame, sessions: DataFrame, wanted: Column, *columns: str) -> DataFrame:
+    """`user_id`, `day` since signup and `columns` of those distinct `sessions` of `users` whose `day` is `wanted`.
+
+    Most sessions fall outside such a window, so only the lookup sees them all.
+    """
+    facts = sessions.select("session_id", "user_id", F.to_date("session_start").alias("started_on"), *columns)
     return (
-        distinct_active_sessions(sessions, *grain, "message_count", "duration_seconds")
-        .groupBy(*grain)
-        .agg(
-            F.count("*").alias("sessions"),
-            F.sum("message_count").alias("messages"),
-            F.sum("duration_seconds").alias("seconds"),
-        )
+        lookup(facts, users.select("user_id", "signup_date"), ["user_id"], spread_by="session_id", how="inner")
+        .select("session_id", "user_id", F.datediff("started_on", "signup_date").alias("day"), *columns)
+        .where(wanted)
+        .distinct()
     )
 
 
@@ -95,7 +95,14 @@ def mean_messages(weight: Column | int = 1) -> Column:
     return ratio(F.sum(F.col("messages") * weight), F.sum(F.col("counted_sessions") * weight))
 
 
-USAGE_MEASURES = ("sessions", "total_messages", "msgs_per_session", "session_minutes", "active_days", "feature_sessions")
+USAGE_MEASURES = (
+    "sessions",
+    "total_messages",
+    "msgs_per_session",
+    "session_minutes",
+    "active_days",
+    "feature_sessions",
+)
 
 
 def usage_per_user(sessions: DataFrame, *, count_copies: bool) -> DataFrame:

@@ -2,42 +2,36 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from growthlens.domain import REPORT_DATE, TASK_TRIAGER
-from growthlens.functions.dates import days_between
-from growthlens.functions.numeric import is_true, total
-from growthlens.operators.activity import distinct_active_sessions, started_by
+from growthlens.functions.numeric import is_true, or_zero
+from growthlens.operators.activity import active_sessions, sessions_near_signup
 
 
 def feature_nudge_audience(
     users: DataFrame, sessions: DataFrame, *, feature: str = "code_generation", day: int = 2, as_of: date = REPORT_DATE
 ) -> DataFrame:
     """Users who were active before `day` after signup without trying `feature`, and what they used most."""
-    due = users.select("user_id", "product", F.date_add("signup_date", day).alias("nudge_date"))
-    daily = (
-        distinct_active_sessions(started_by(sessions, as_of), "user_id", "activity_date", "feature_name")
-        .groupBy("user_id", "activity_date", "feature_name")
+    due = users.where(F.col("signup_date") <= as_of - timedelta(days=day))
+    most_used_first = F.when(F.col("feature_name").isNotNull(), F.struct(-F.col("count"), "feature_name"))
+    untried = (
+        sessions_near_signup(due, active_sessions(sessions), F.col("day") < day, "feature_name")
+        .groupBy("user_id", "feature_name")
         .count()
-    )
-    most_used_first = F.when(F.col("feature_name").isNotNull(), F.struct(-F.col("sessions"), "feature_name"))
-    return (
-        due.where(F.col("nudge_date") <= as_of)
-        .join(daily, "user_id")
-        .where(F.col("activity_date") < F.col("nudge_date"))
-        .groupBy(*due.columns, "feature_name")
-        .agg(F.sum("count").alias("sessions"))
-        .groupBy(*due.columns)
+        .groupBy("user_id")
         .agg(
-            F.sum("sessions").alias("early_sessions"),
+            F.sum("count").alias("early_sessions"),
             F.min(most_used_first)["feature_name"].alias("top_feature"),
             is_true(F.bool_or(F.col("feature_name") == feature)).alias("has_tried"),
         )
         .where(~F.col("has_tried"))
-        .drop("has_tried")
+    )
+    return due.join(untried, "user_id").select(
+        "user_id", "product", F.date_add("signup_date", day).alias("nudge_date"), "early_sessions", "top_feature"
     )
 
 
@@ -45,21 +39,17 @@ def reengagement_audience(
     users: DataFrame, sessions: DataFrame, *, segment: str = TASK_TRIAGER, day: int = 5, as_of: date = REPORT_DATE
 ) -> DataFrame:
     """Users of `segment` to contact on `day` after signup, with how long each has been idle by then."""
-    daily = (
-        distinct_active_sessions(started_by(sessions, as_of), "user_id", "activity_date")
-        .groupBy("user_id", "activity_date")
-        .count()
+    due = users.where((F.col("segment") == segment) & (F.col("signup_date") <= as_of - timedelta(days=day)))
+    activity = (
+        sessions_near_signup(due, active_sessions(sessions), F.col("day") < day)
+        .groupBy("user_id")
+        .agg(F.count("*").alias("sessions"), F.max("day").alias("last_day"))
     )
-    before_contact = F.col("activity_date") < F.col("contact_date")
-    return (
-        users.withColumn("contact_date", F.date_add("signup_date", day))
-        .where((F.col("segment") == segment) & (F.col("contact_date") <= as_of))
-        .join(daily, "user_id", "left")
-        .groupBy("user_id", "product", "signup_date", "contact_date")
-        .agg(
-            total(F.when(before_contact, F.col("count"))).alias("session_count"),
-            F.max(F.when(before_contact, F.col("activity_date"))).alias("last_active_date"),
-        )
-        .withColumn("idle_days", days_between(F.coalesce("last_active_date", "signup_date"), "contact_date"))
-        .drop("signup_date")
+    return due.join(activity, "user_id", "left").select(
+        "user_id",
+        "product",
+        F.date_add("signup_date", day).alias("contact_date"),
+        or_zero("sessions").alias("session_count"),
+        F.date_add("signup_date", "last_day").alias("last_active_date"),
+        (day - or_zero("last_day")).cast("long").alias("idle_days"),
     )

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from growthlens.domain import ACCOUNT_CREATED, FEATURE_USED, ONBOARDING_STEP, SESSION_STARTED
-from growthlens.functions.dates import parse_epoch_seconds, timestamp_text
+from growthlens.functions.dates import parse_epoch_seconds, period_start, timestamp_text
 from growthlens.functions.properties import json_object, property_values
 from growthlens.functions.text import column_named, null_if_blank, null_if_empty
-from growthlens.operators.reshape import with_column_once
+from growthlens.operators.reshape import running_total, with_column_once
 from growthlens.operators.skew import lookup
 from growthlens.sources.schemas import EXPORT_KEY_COLUMNS, LOGGED_EVENTS
 
@@ -20,6 +20,10 @@ EXPORTED_EVENTS = (ACCOUNT_CREATED, ONBOARDING_STEP, SESSION_STARTED, FEATURE_US
 EXPORTED_ATTRIBUTES = ("ab_variant", "segment", "country", "plan_type")
 EXPORTED_PROPERTIES = ("step_name", "feature_name", "platform", "signup_source", "days_since_signup", "note")
 
+# The distinct users per month that a service's free tier tracks, and how finely a quota plan can cut.
+MONTHLY_USER_QUOTA = 10_000
+FRACTION_STEPS = 2**20
+
 # The time given to rows without a readable one: midnight of the default report date. Unlike the
 # wall clock, it is the same when a task is retried.
 FALLBACK_EPOCH_SECONDS = 1_777_507_200
@@ -29,6 +33,11 @@ def _exportable(events: DataFrame, event_types: Sequence[str]) -> DataFrame:
     return events.where(F.col("user_id").isNotNull() & F.col("event_name").isin(*event_types))
 
 
+def _user_position() -> Column:
+    """A number from 0 up to 1 that depends on the `user_id` alone and is evenly spread over ids."""
+    return F.shiftrightunsigned(F.xxhash64("user_id"), 11) / 2**53
+
+
 def trim_events(
     events: DataFrame, *, event_types: Sequence[str] = EXPORTED_EVENTS, user_fraction: float = 1.0
 ) -> DataFrame:
@@ -39,8 +48,34 @@ def trim_events(
     """
     if not 0 <= user_fraction <= 1:
         raise ValueError("user_fraction must lie between 0 and 1.")
-    position = F.shiftrightunsigned(F.xxhash64("user_id"), 11) / 2**53
-    return _exportable(events, event_types).where(position < user_fraction).select(*LOGGED_EVENTS.names).distinct()
+    kept = _exportable(events, event_types).where(_user_position() < user_fraction)
+    return kept.select(*LOGGED_EVENTS.names).distinct()
+
+
+def export_quota_plan(
+    events: DataFrame, *, event_types: Sequence[str] = EXPORTED_EVENTS, monthly_users: int = MONTHLY_USER_QUOTA
+) -> DataFrame:
+    """Per month: the users an export would track, the largest `user_fraction` that fits the quota, and whom it keeps.
+
+    Passing the smallest of the fractions to `trim_events` fits every month. They are exact rather
+    than expected values, because they come from the same user positions, in `FRACTION_STEPS` steps.
+    """
+    step, users_so_far = F.col("step"), F.col("users_so_far")
+    return (
+        _exportable(events, event_types)
+        .groupBy(
+            period_start(F.to_date("event_timestamp"), "month").alias("month_start"),
+            F.floor(_user_position() * FRACTION_STEPS).alias("step"),
+        )
+        .agg(F.count_distinct("user_id").alias("users"))
+        .withColumn("users_so_far", running_total("users", ["month_start"], "step"))
+        .groupBy("month_start")
+        .agg(
+            F.sum("users").alias("tracked_users"),
+            F.min(F.when(users_so_far > monthly_users, step / FRACTION_STEPS).otherwise(1.0)).alias("user_fraction"),
+            F.max(F.when(users_so_far <= monthly_users, users_so_far).otherwise(0)).alias("kept_users"),
+        )
+    )
 
 
 def flatten_events(
@@ -80,13 +115,14 @@ def event_envelopes(
     key columns is a text property unless it is blank, and overrides a standard one of its name.
     """
     names = sorted(set(wide_events.columns) - set(EXPORT_KEY_COLUMNS))
-    kept = {name: F.col(f"property_{index}") for index, name in enumerate(names)}
+    aliases = {name: f"property_{index}" for index, name in enumerate(names)}
+    kept = {name: F.col(alias) for name, alias in aliases.items()}
     rows = wide_events.select(
         F.col("insert_id").cast("string"),
         F.col("user_id").cast("string").alias("distinct_id"),
         F.col("event_type").cast("string").alias("event"),
         F.coalesce(parse_epoch_seconds(F.col("time").cast("string")), F.lit(fallback_time)).alias("epoch_seconds"),
-        *[null_if_blank(column_named(name).cast("string")).alias(f"property_{index}") for index, name in enumerate(names)],
+        *[null_if_blank(column_named(name).cast("string")).alias(alias) for name, alias in aliases.items()],
     )
     members = {
         "distinct_id": F.col("distinct_id"),

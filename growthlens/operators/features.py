@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from growthlens.domain import FEATURE_USED, FEATURES
-from growthlens.functions.numeric import percent, percent_of_rows
+from growthlens.functions.numeric import is_true, percent, percent_of_rows, ratio
 from growthlens.functions.properties import property_value
 from growthlens.functions.text import null_if_empty
 from growthlens.operators.activity import USAGE_MEASURES, active_sessions, usage_per_user
@@ -92,15 +92,52 @@ def feature_retention(
     )
 
 
+def feature_opportunities(
+    users: DataFrame, sessions: DataFrame, *, by: Sequence[str] = ("product",), features: Sequence[str] = FEATURES
+) -> DataFrame:
+    """Each feature's reach and the day-30 retention of its users, among active users whose retention is known.
+
+    `retention_ratio` sets them against the group's other active users. A feature with at least the
+    group's mean reach is `table_stakes`; below that, it is a `hidden_gem` if its users retain
+    better than those of the mean feature, and otherwise `niche`.
+    """
+    usage = (
+        active_sessions(sessions)
+        .groupBy("user_id")
+        .agg(*[F.bool_or(F.col("feature_name") == name).alias(f"used_{name}") for name in features])
+    )
+    used, retained, group = F.col("used"), F.col("d30_retained"), Window.partitionBy(*by)
+    per_feature = spread_rows({"feature_name": name, "used": is_true(f"used_{name}")} for name in features)
+    verdict = (
+        F.when(F.col("feature_users") >= F.avg("feature_users").over(group), "table_stakes")
+        .when(F.round(F.col("d30_retention_pct") - F.avg("d30_retention_pct").over(group), 9) > 0, "hidden_gem")
+        .otherwise("niche")
+    )
+    return (
+        users.where(retained.isNotNull())
+        .join(usage, "user_id")
+        .select(*by, retained, per_feature)
+        .groupBy(*by, "feature_name")
+        .agg(
+            F.count_if(used).alias("feature_users"),
+            percent_of_rows(used).alias("adoption_pct"),
+            percent(F.count_if(used & retained), F.count_if(used)).alias("d30_retention_pct"),
+            percent(F.count_if(~used & retained), F.count_if(~used)).alias("others_retention_pct"),
+        )
+        .withColumns({"retention_ratio": ratio("d30_retention_pct", "others_retention_pct"), "verdict": verdict})
+    )
+
+
 def feature_breakdown(events: DataFrame, *, by: Sequence[str] = ("product",)) -> DataFrame:
     """Distinct feature events and their users per feature; events that name none form a null feature."""
+    outer_total = F.sum("event_count").over(Window.partitionBy(by[0]))
     return (
         events.where(F.col("event_name") == FEATURE_USED)
         .select("event_id", "user_id", *by, property_value("feature_name").alias("feature_name"))
         .distinct()
         .groupBy(*by, null_if_empty("feature_name").alias("feature_name"))
         .agg(F.count("*").alias("event_count"), F.count_distinct("user_id").alias("user_count"))
-        .withColumn(f"pct_of_{by[0]}_events", percent("event_count", F.sum("event_count").over(Window.partitionBy(by[0]))))
+        .withColumn(f"pct_of_{by[0]}_events", percent("event_count", outer_total))
     )
 
 

@@ -18,9 +18,9 @@ from growthlens.domain import (
     SESSION_STARTED,
 )
 from growthlens.functions.dates import midnight, whole_seconds_between
-from growthlens.functions.numeric import percent, total, whole_quotient
+from growthlens.functions.numeric import is_true, percent, total, whole_quotient
 from growthlens.functions.properties import property_value
-from growthlens.operators.reshape import running_total, spread_rows, union_all
+from growthlens.operators.reshape import running_total, spread_rows
 from growthlens.operators.skew import lookup
 
 # The onboarding steps in order, with the column that counts each in `onboarding_funnel`.
@@ -194,7 +194,9 @@ def activation_gap(
     progress = (
         events.where(name.isin(ONBOARDING_STEP, SESSION_STARTED))
         .groupBy("user_id")
-        .agg(F.bool_or(name == ONBOARDING_STEP).alias("has_step"), F.bool_or(name == SESSION_STARTED).alias("has_start"))
+        .agg(
+            F.bool_or(name == ONBOARDING_STEP).alias("has_step"), F.bool_or(name == SESSION_STARTED).alias("has_start")
+        )
     )
     return (
         users.join(progress, "user_id", "left")
@@ -220,23 +222,40 @@ def feature_adoption_funnel(
     """Users who log the events named in `steps` in that order of time.
 
     A user reaches a step at its earliest event at or after the moment they reached the step
-    before. Each step is one lookup and one aggregate, so nobody's events are sorted or gathered.
+    before. One aggregate settles the first and the last step, and each step between them takes a
+    lookup and an aggregate, so nobody's events are sorted or gathered.
     """
-    walker = [*by, "user_id"]
-
-    def events_of(step: str) -> DataFrame:
-        wanted = (F.col("event_name") == step) & F.col("user_id").isNotNull()
-        return events.where(wanted).select(F.struct(*walker).alias("walker"), "event_timestamp")
+    name, moment, reached_at = F.col("event_name"), F.col("event_timestamp"), F.col("reached_at")
+    walks = events.where(F.col("user_id").isNotNull()).withColumn("walker", F.struct(*by, "user_id"))
+    progress = (
+        walks.where(name.isin(steps[0], steps[-1]))
+        .groupBy("walker")
+        .agg(
+            F.min(F.when(name == steps[0], moment)).alias("reached_at"),
+            F.max(F.when(name == steps[-1], moment)).alias("last_finish"),
+            F.lit(1).alias("depth"),
+        )
+        .where(reached_at.isNotNull())
+    )
+    for step in steps[1:-1]:
+        # Events of the first step come along, so that those who get no further keep their row.
+        candidates = walks.where(name.isin(steps[0], step)).select("walker", name, moment)
+        progress = (
+            lookup(candidates, progress, ["walker"], spread_by="event_timestamp", how="inner")
+            .groupBy("walker", "last_finish", "depth")
+            .agg(F.min(F.when((name == step) & (moment >= reached_at), moment)).alias("reached_at"))
+            .withColumn("depth", F.col("depth") + reached_at.isNotNull().cast("int"))
+        )
 
-    def earliest(candidates: DataFrame) -> DataFrame:
-        return candidates.groupBy("walker").agg(F.min("event_timestamp").alias("reached_at"))
+    depth = F.col("depth") + is_true(F.col("last_finish") >= reached_at).cast("int")
+    counts = F.array(*[F.count_if(F.col("depth") > index) for index in range(len(steps))])
+    funnel = progress.select("walker.*", depth.alias("depth")).groupBy(*by).agg(counts.alias("counts"))
+    return _step_rows(funnel, steps, by)
 
-    reached = [earliest(events_of(steps[0]))]
-    for step in steps[1:]:
-        candidates = lookup(events_of(step), reached[-1], ["walker"], spread_by="event_timestamp", how="inner")
-        reached.append(earliest(candidates.where(F.col("event_timestamp") >= F.col("reached_at"))))
 
-    counts = [F.col(f"reached_{index}") for index in range(len(steps))]
+def _step_rows(funnel: DataFrame, steps: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """One row per step, with its conversion, from an array of `counts` per group."""
+    counts = F.col("counts")
     rows = spread_rows(
         {
             "step_no": index + 1,
@@ -247,9 +266,4 @@ def feature_adoption_funnel(
         }
         for index, step in enumerate(steps)
     )
-    return (
-        union_all(walkers.select("walker.*", F.lit(index).alias("step")) for index, walkers in enumerate(reached))
-        .groupBy(*by)
-        .agg(*[F.count_if(F.col("step") == index).alias(f"reached_{index}") for index in range(len(steps))])
-        .select(*by, rows)
-    )
+    return funnel.select(*by, rows)

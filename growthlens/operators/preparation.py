@@ -17,13 +17,14 @@ from growthlens.domain import (
     SESSION_STARTED,
 )
 from growthlens.functions.dates import days_between, midnight, seconds
-from growthlens.functions.numeric import is_true
+from growthlens.functions.numeric import is_true, or_zero
 from growthlens.functions.properties import json_object
 from growthlens.operators.activity import activity_calendar, distinct_active_sessions
 from growthlens.operators.funnels import onboarding_times
 from growthlens.operators.reshape import union_all
 from growthlens.operators.retention import RETURN_WINDOWS, returned_within
 from growthlens.operators.skew import lookup
+from growthlens.sources.schemas import SESSIONS, SUBSCRIPTIONS
 
 # The user attributes that a signup event carries.
 SIGNUP_PROPERTIES = ("signup_source", "plan_type", "country", "platform", "ab_variant")
@@ -33,7 +34,7 @@ SECONDS_PER_TURN = 30
 SECONDS_TO_FEATURE = 60
 FEATURE_TURN = 2
 
-# Messages are generated this many at a time, so that no session's length is limited by memory.
+# A longer session is cut into stretches of this many events, which different tasks generate.
 TURNS_PER_STRETCH = 10_000
 
 
@@ -67,7 +68,8 @@ def user_lifecycle_flags(
             F.struct(*[flag.alias(name) for name, flag in observed.items()]).alias("observed"),
             F.struct(*[is_true(name).alias(name) for name in observed]).alias("stored"),
         )
-        .select("user_id", f"{step}_at", "observed.*", (F.col("observed") != F.col("stored")).alias("differs_from_stored"))
+        .withColumn("differs_from_stored", F.col("observed") != F.col("stored"))
+        .select("user_id", f"{step}_at", "observed.*", "differs_from_stored")
     )
 
 
@@ -77,9 +79,8 @@ def with_account(reports: DataFrame, users: DataFrame) -> DataFrame:
     return (
         lookup(reports.distinct(), accounts, ["user_id"], spread_by="report_id", hot_keys_from=reports)
         .withColumn("session_date", F.to_date("session_start"))
-        .withColumns(
-            {"is_weekday": F.weekday("session_date") < 5, "days_since_signup": days_between("signup_date", "session_date")}
-        )
+        .withColumn("is_weekday", F.weekday("session_date") < 5)
+        .withColumn("days_since_signup", days_between("signup_date", "session_date"))
         .drop("signup_date")
     )
 
@@ -95,9 +96,8 @@ def enrich_sessions(reports: DataFrame, users: DataFrame) -> DataFrame:
 def with_price(changes: DataFrame, prices: DataFrame) -> DataFrame:
     """Distinct billing messages with the `revenue_usd` of their plan, null when the price list lacks it."""
     price_list = prices.select(F.col("plan_type").alias("to_plan"), F.col("price_usd").alias("revenue_usd"))
-    return lookup(changes.distinct(), price_list, ["to_plan"], spread_by="change_id", hot_keys_from=changes).select(
-        "change_id", "subscription_id", "user_id", "product", "from_plan", "to_plan", "change_date", "revenue_usd", "churn_date"
-    )
+    priced = lookup(changes.distinct(), price_list, ["to_plan"], spread_by="change_id", hot_keys_from=changes)
+    return priced.select("change_id", *SUBSCRIPTIONS.names)
 
 
 def price_subscriptions(changes: DataFrame, prices: DataFrame, *, as_of: date = REPORT_DATE) -> DataFrame:
@@ -127,34 +127,30 @@ def session_events(sessions: DataFrame, users: DataFrame) -> DataFrame:
     turns, and the three below them are the events that occur at most once.
     """
     start_slot, feature_slot, end_slot = -2, -1, 0
-    columns = ("user_id", "product", "session_start", "duration_seconds", "message_count", "features_used")
-    with_platform = lookup(
-        distinct_active_sessions(sessions, *columns, "days_since_signup"),
-        users.select("user_id", "platform"),
-        ["user_id"],
-        spread_by="session_id",
-        hot_keys_from=sessions,
-    )
-
     slot, feature = F.col("slot"), F.col("features_used")
     last_slot = F.greatest("message_count", F.lit(end_slot))
     stretch_end = F.least(F.col("stretch") + (TURNS_PER_STRETCH - 1), last_slot)
+    facts = active_sessions(sessions).select(*SESSIONS.names).drop("session_date", "session_type")
     slots = (
-        with_platform.withColumn("stretch", F.explode(F.sequence(F.lit(start_slot), last_slot, F.lit(TURNS_PER_STRETCH))))
+        lookup(facts, users.select("user_id", "platform"), ["user_id"], spread_by="session_id")
+        .withColumn("stretch", F.explode(F.sequence(F.lit(start_slot), last_slot, F.lit(TURNS_PER_STRETCH))))
+        .distinct()
         .withColumn("slot", F.explode(F.sequence("stretch", stretch_end)))
         .where((slot != feature_slot) | (feature != ""))
         .where((slot != end_slot) | F.col("duration_seconds").isNotNull())
     )
 
     def by_slot(start: object, feature_use: object, end: object, message: object) -> Column:
-        return F.when(slot == start_slot, start).when(slot == feature_slot, feature_use).when(slot == end_slot, end).otherwise(message)
+        special = F.when(slot == start_slot, start).when(slot == feature_slot, feature_use).when(slot == end_slot, end)
+        return special.otherwise(message)
 
     offset = by_slot(0, SECONDS_TO_FEATURE, F.col("duration_seconds"), (slot - 1) * SECONDS_PER_TURN)
+    named_feature = F.when(slot == FEATURE_TURN, feature).otherwise("")
     properties = by_slot(
         json_object("days_since_signup", "platform"),
         json_object(feature.alias("feature_name")),
         json_object("duration_seconds", F.col("message_count").alias("messages_in_session")),
-        json_object(slot.alias("turn_number"), F.when(slot == FEATURE_TURN, feature).otherwise("").alias("feature_used")),
+        json_object(slot.alias("turn_number"), named_feature.alias("feature_used")),
     )
     return slots.select(
         "user_id",
@@ -173,5 +169,5 @@ def event_log(*event_frames: DataFrame) -> DataFrame:
     The id spells out the event's natural key, so it is unique without a counter or a hash, and the
     same on every run.
     """
-    natural_key = F.concat_ws(":", "event_name", F.coalesce("turn_number", F.lit(0)), F.coalesce("session_id", "user_id"))
+    natural_key = F.concat_ws(":", "event_name", or_zero("turn_number"), F.coalesce("session_id", "user_id"))
     return union_all(event_frames).select(natural_key.alias("event_id"), "*")

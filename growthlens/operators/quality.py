@@ -3,80 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from growthlens.domain import MESSAGE_SENT, SESSION_ENDED, SESSION_STARTED
 from growthlens.functions.numeric import is_true, or_zero
-from growthlens.functions.properties import typed_properties
 from growthlens.operators.activity import active_sessions
-from growthlens.operators.reshape import spread_rows, with_column_once
+from growthlens.operators.reshape import spread_rows
 from growthlens.operators.skew import lookup
 
 
-def tracking_findings(events: DataFrame, tracking_plan: DataFrame) -> DataFrame:
-    """Distinct events with `findings`: an array of what each violates in the plan, empty when all is well.
-
-    An element has a `finding` and, where it concerns one, a `property_key`. An `unplanned_event`
-    or `malformed` bag is the only finding of its event. Otherwise each key may be `missing`, of
-    the `wrong_type`, or an `unplanned_key`.
-    """
-    rules = (
-        tracking_plan.distinct()
-        .groupBy("event_name")
-        .agg(F.collect_list(F.struct("property_key", "value_type", "is_required")).alias("rules"))
-    )
-    with_rules = lookup(events.distinct(), rules, ["event_name"], spread_by="event_id", hot_keys_from=events)
-    kinds = F.col("kinds")
-
-    def finding(name: str, key: Column | None = None) -> Column:
-        return F.struct(F.lit(name).alias("finding"), F.lit(key).cast("string").alias("property_key"))
-
-    def check(rule: Column) -> Column:
-        key, kind = rule["property_key"], kinds[rule["property_key"]]
-        return F.when(kind.isNull() & rule["is_required"], finding("missing", key)).when(
-            kind != rule["value_type"], finding("wrong_type", key)
-        )
-
-    unplanned_keys = F.array_except(F.map_keys(kinds), "rules.property_key")
-    per_key = F.concat(
-        F.array_compact(F.transform("rules", check)),
-        F.transform(unplanned_keys, lambda key: finding("unplanned_key", key)),
-    )
-    findings = (
-        F.when(F.col("rules").isNull(), F.array(finding("unplanned_event")))
-        .when(kinds.isNull(), F.array(finding("malformed")))
-        .otherwise(per_key)
-    )
-    value_kinds = F.transform_values(typed_properties(), lambda _, value: _value_kind(value))
-    return with_column_once(with_rules, "kinds", value_kinds).select(*events.columns, findings.alias("findings"))
-
-
-def _value_kind(value: Column) -> Column:
-    """`text`, `integer` or `other` for a JSON value; null for JSON null and for empty text."""
-
-    def kind(json_type: Column) -> Column:
-        return (
-            F.when(json_type == "BIGINT", "integer")
-            .when(json_type == "STRING", F.when(value.cast("string") != "", "text"))
-            .when(json_type.rlike(r"\ADECIMAL\((?:19|[23][0-9]),0\)"), "integer")
-            .when(json_type != "VOID", "other")
-        )
-
-    return F.transform(F.array(F.schema_of_variant(value)), kind)[0]
-
-
-def summarize_findings(checked: DataFrame) -> DataFrame:
-    """Events per name and finding of `tracking_findings`, `ok` included, with the first id as an example."""
-    return (
-        checked.select("event_name", "event_id", F.inline_outer("findings"))
-        .groupBy("event_name", F.coalesce("finding", F.lit("ok")).alias("finding"), "property_key")
-        .agg(F.count("*").alias("event_count"), F.min("event_id").alias("first_event_id"))
-    )
-
-
 @dataclass(frozen=True)
 class TableAudit:
     """The integrity checks of one table. Each check is the number of failing rows that a row of `rows` stands for."""
@@ -84,7 +22,7 @@ class TableAudit:
     table: DataFrame
     rows: DataFrame
     id_column: str
-    checks: Mapping[str, Column] = field(default_factory=dict)
+    checks: Mapping[str, Column]
 
     def failures(self) -> DataFrame:
         """`row_id`, `check_name` and `failed_rows` of every check that an id fails."""
@@ -158,6 +96,7 @@ def reconcile_sessions(sessions: DataFrame, events: DataFrame) -> DataFrame:
     )
     return (
         stored.join(logged, "session_id", "full")
-        .select("session_id", problem.alias("problem"), "stored_messages", or_zero("logged_messages").alias("logged_messages"))
+        .select("session_id", problem.alias("problem"), "stored_messages", "logged_messages")
+        .withColumn("logged_messages", or_zero("logged_messages"))
         .where(F.col("problem").isNotNull())
     )

@@ -17,8 +17,8 @@ KINDS = {**{name: name.removesuffix("_ntz") for name in VALUE_PATTERNS}, "string
 def parse_records(lines: DataFrame, schema: StructType) -> DataFrame:
     """Check each `line_text` against `schema`, whose first column is the id.
 
-    Returns `file_name`, the typed columns, and the first `reason` to reject the line. Only rejected
-    lines keep their `line_text`.
+    Returns the typed columns and the first `reason` to reject the line. Only rejected lines keep
+    their `file_name` and `line_text`.
     """
     line, fields = F.col("line_text"), F.col("fields")
     texts = {field.name: F.col(f"text_of_{field.name}") for field in schema}
@@ -35,9 +35,8 @@ def parse_records(lines: DataFrame, schema: StructType) -> DataFrame:
         .withColumns({field.name: strict_cast(texts[field.name], field.dataType.simpleString()) for field in schema})
     )
     reason = F.coalesce(*[F.when(failed, name) for failed, name in checks])
-    return with_column_once(typed, "reason", reason).select(
-        "file_name", *schema.names, "reason", F.when(F.col("reason").isNotNull(), line).alias("line_text")
-    )
+    evidence = [F.when(F.col("reason").isNotNull(), F.col(name)).alias(name) for name in ("file_name", "line_text")]
+    return with_column_once(typed, "reason", reason).select(*schema.names, "reason", *evidence)
 
 
 def accepted_records(parsed: DataFrame) -> DataFrame:

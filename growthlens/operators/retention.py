@@ -13,13 +13,19 @@ from growthlens.functions.dates import days_between, week_start
 from growthlens.functions.numeric import (
     count_distinct_small,
     is_true,
+    or_zero,
     percent,
     percent_of_rows,
     ratio,
-    total,
     whole_quotient,
 )
-from growthlens.operators.activity import active_sessions, activity_calendar, churn_label, daily_usage, started_by
+from growthlens.operators.activity import (
+    active_sessions,
+    activity_calendar,
+    churn_label,
+    sessions_near_signup,
+    started_by,
+)
 from growthlens.operators.medians import describe_days
 from growthlens.operators.reshape import spread_rows
 
@@ -44,8 +50,9 @@ def n_day_retention(
     The cohort is all activated users, even those without sessions or too recent to reach a window.
     Groups are ranked by day 7, or by the first window when there is none for that day.
     """
+    day_zero = F.col("active_on")[0]
     returns = activity_calendar(sessions).select(
-        "user_id", *[returned_within(F.col("active_on")[0], span).alias(f"back_d{day}") for day, span in windows.items()]
+        "user_id", *[returned_within(day_zero, span).alias(f"back_d{day}") for day, span in windows.items()]
     )
     headline_day = 7 if 7 in windows else min(windows)
     return (
@@ -61,6 +68,38 @@ def n_day_retention(
     )
 
 
+def retention_cliff(
+    users: DataFrame,
+    sessions: DataFrame,
+    *,
+    by: Sequence[str] = ("product",),
+    days: int = 30,
+    as_of: date = REPORT_DATE,
+) -> DataFrame:
+    """The return rate on each of the `days` after a first active session, and the day on which it falls most.
+
+    A user counts for a day only once it has come by `as_of`, so recent starters do not drag the
+    curve down. The fall from day 0, when everybody is active, is not a candidate.
+    """
+    day_zero = F.col("active_on")[0]
+    observed = F.least(F.datediff(F.lit(as_of), day_zero), F.lit(days))
+    curve = Window.partitionBy(*by).orderBy("day_no")
+    steepest_first = Window.partitionBy(*by).orderBy(F.desc_nulls_last("drop_pp"), "day_no")
+    return (
+        users.join(activity_calendar(started_by(sessions, as_of)), "user_id")
+        .where(observed >= 1)
+        .withColumn("day_no", F.explode(F.sequence(F.lit(1), observed)))
+        .groupBy(*by, F.col("day_no").cast("long").alias("day_no"))
+        .agg(
+            F.count("*").alias("eligible_users"),
+            F.count_if(F.array_contains("active_on", F.date_add(day_zero, "day_no"))).alias("returned_users"),
+        )
+        .withColumn("retention_pct", percent("returned_users", "eligible_users"))
+        .withColumn("drop_pp", F.lag("retention_pct").over(curve) - F.col("retention_pct"))
+        .withColumn("is_cliff", (F.row_number().over(steepest_first) == 1) & is_true(F.col("drop_pp") > 0))
+    )
+
+
 def _signup_cohorts(users: DataFrame, by: Sequence[str]) -> DataFrame:
     return users.where("activated").select("user_id", *by, week_start("signup_date").alias("cohort_week"))
 
@@ -111,6 +150,45 @@ def cohort_retention_heatmap(
     )
 
 
+def cohort_retention_trend(
+    users: DataFrame,
+    sessions: DataFrame,
+    *,
+    by: Sequence[str] = ("product",),
+    max_weeks: int = 12,
+    as_of: date = REPORT_DATE,
+) -> DataFrame:
+    """Whether newer signup weeks retain better than older ones, at each age in weeks.
+
+    `slope_pp` is the change in retention from one signup week to the next, fitted over activated
+    users whose week of that age ended by `as_of`. `trend_z` is the Cochran-Armitage test of it:
+    beyond 1.96 either way, the trend is more than noise.
+    """
+    week = F.date_add("cohort_week", 7 * F.col("age"))
+    cohort_no, retained = F.col("cohort_no"), F.col("retained")
+    covariance = F.covar_pop(cohort_no, retained)
+    correlation = ratio(covariance, F.stddev_pop(cohort_no) * F.stddev_pop(retained))
+    return (
+        _signup_cohorts(users, by)
+        .join(activity_calendar(started_by(sessions, as_of), grain="week"), "user_id", "left")
+        .withColumn("age", F.explode(F.lit(list(range(1, max_weeks + 1)))))
+        .where(F.date_add(week, 6) <= as_of)
+        .select(
+            *by,
+            F.col("age").cast("long").alias("weeks_since_signup"),
+            F.floor(F.unix_date("cohort_week") / 7).alias("cohort_no"),
+            is_true(F.array_contains("active_on", week)).cast("int").alias("retained"),
+        )
+        .groupBy(*by, "weeks_since_signup")
+        .agg(
+            F.count("*").alias("user_count"),
+            (100 * F.avg(retained)).alias("retention_pct"),
+            percent(covariance, F.var_pop(cohort_no)).alias("slope_pp"),
+            (correlation * F.sqrt(F.count("*"))).alias("trend_z"),
+        )
+    )
+
+
 def weekly_retention_curve(
     events: DataFrame, *, start: str = ACCOUNT_CREATED, returned: str = SESSION_STARTED, max_weeks: int = 12
 ) -> DataFrame:
@@ -199,32 +277,30 @@ def first_week_signals(
     Only users whose window has closed by `as_of` are compared. The correlation is an association
     and says nothing about cause.
     """
-    day = F.datediff("activity_date", "signup_date")
-
-    def first_week(value: Column) -> Column:
-        return F.when(day.between(0, 6), value)
-
+    day = F.col("day")
+    is_early, is_late = day.between(0, 6), day.between(*retained_window)
     signals = {
-        "sessions": total(first_week(F.col("sessions"))),
-        "active_days": count_distinct_small(first_week(day)),
-        "messages": total(first_week(F.col("messages"))),
-        "minutes": total(first_week(F.col("seconds"))) / 60,
-        "features": F.count_distinct(first_week(F.col("feature_name"))),
+        "sessions": F.count_if(is_early),
+        "active_days": count_distinct_small(F.when(is_early, day)),
+        "messages": F.sum(F.when(is_early, F.col("message_count"))),
+        "minutes": F.sum(F.when(is_early, F.col("duration_seconds"))) / 60,
+        "features": F.count_distinct(F.when(is_early, F.col("feature_name"))),
     }
-    per_user = (
-        users.where(F.col("signup_date") <= F.date_sub(F.lit(as_of), retained_window[1]))
-        .join(daily_usage(started_by(sessions, as_of)), "user_id", "left")
-        .groupBy("user_id", *by)
-        .agg(
-            is_true(F.bool_or(day.between(*retained_window))).alias("retained"),
-            *[signal.cast("double").alias(name) for name, signal in signals.items()],
-        )
+    observed = users.where(F.col("signup_date") <= F.date_sub(F.lit(as_of), retained_window[1]))
+    usage = ("message_count", "duration_seconds", "feature_name")
+    behaviour = (
+        sessions_near_signup(observed, active_sessions(sessions), is_early | is_late, *usage)
+        .groupBy("user_id")
+        .agg(F.bool_or(is_late).alias("retained"), *[signal.alias(name) for name, signal in signals.items()])
     )
+    per_signal = spread_rows({"signal_name": name, "signal": or_zero(name).cast("double")} for name in signals)
+
     retained, signal, outcome = F.col("retained"), F.col("signal"), F.col("retained").cast("double")
     both_vary = (F.min(signal) < F.max(signal)) & (F.min(outcome) < F.max(outcome))
     correlation = ratio(F.covar_pop(signal, outcome), F.stddev_pop(signal) * F.stddev_pop(outcome))
     return (
-        per_user.select(*by, retained, spread_rows({"signal_name": name, "signal": F.col(name)} for name in signals))
+        observed.join(behaviour, "user_id", "left")
+        .select(*by, is_true(retained).alias("retained"), per_signal)
         .groupBy(*by, "signal_name")
         .agg(
             F.count_if(retained).alias("retained_users"),

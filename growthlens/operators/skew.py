@@ -29,7 +29,8 @@ def lookup(
 
     A dimension within the session's broadcast threshold is joined as it is, and the facts do not
     move. Otherwise one pass over the key column finds the hot keys; their facts are salted over
-    all shuffle partitions by `spread_by`, and only their dimension rows are replicated.
+    all shuffle partitions, and only their dimension rows are replicated. The salt comes from
+    `spread_by` and from the input partition, so it parts exact copies too and survives a retry.
 
     `hot_keys_from` names a cheaper frame to take that pass over, such as the scan beneath a
     deduplicated `facts`. `how` is `left` or `inner`.
@@ -44,7 +45,7 @@ def lookup(
     is_hot = key_hash.isin(keys.stat.freqItems(["key_hash"], HOT_SHARE).first()[0])
     slices = max(int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")), MIN_SALTS)
 
-    fact_salt = F.when(is_hot, F.pmod(F.hash(spread_by), F.lit(slices))).otherwise(0)
+    fact_salt = F.when(is_hot, F.pmod(F.hash(spread_by, F.spark_partition_id()), F.lit(slices))).otherwise(0)
     dimension_salts = F.sequence(F.lit(0), F.when(is_hot, slices - 1).otherwise(0))
     return (
         facts.withColumn("salt", fact_salt)

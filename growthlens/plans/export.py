@@ -22,6 +22,11 @@ def trim_events(spark: SparkSession, source: str) -> DataFrame:
     return export.trim_events(Warehouse(spark, source).events, user_fraction=0.25)
 
 
+def export_quota_plan(spark: SparkSession, source: str) -> DataFrame:
+    """Each month's tracked users, and the share of them that fits a quota of 10,000."""
+    return export.export_quota_plan(Warehouse(spark, source).events)
+
+
 def flatten_events(spark: SparkSession, source: str) -> DataFrame:
     """Four event types as wide rows, with user attributes and event properties as columns."""
     data = Warehouse(spark, source)

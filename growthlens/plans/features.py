@@ -47,8 +47,8 @@ def feature_retention(spark: SparkSession, source: str) -> DataFrame:
     return features.feature_retention(data.users, data.sessions)
 
 
-def _retained(day: str, group: str) -> str:
-    return percent(f"count(*) FILTER ({group} AND {day}_retained)", f"count(*) FILTER ({group})", 1)
+def _retained(day: str, group: str, decimals: int | None = 1) -> str:
+    return percent(f"count(*) FILTER ({group} AND {day}_retained)", f"count(*) FILTER ({group})", decimals)
 
 
 FEATURE_RETENTION_SQL = f"""
@@ -65,6 +65,32 @@ GROUP BY product
 """
 
 
+def feature_opportunities(spark: SparkSession, source: str) -> DataFrame:
+    """Each product's features by reach and retention: table stakes, hidden gems and niches."""
+    data = Warehouse(spark, source)
+    return features.feature_opportunities(data.users, data.sessions)
+
+
+FEATURE_OPPORTUNITIES_SQL = f"""
+WITH usage AS (
+    SELECT user_id, list(coalesce(feature_name, '')) AS tried,
+           unnest(['code_generation', 'image_input', 'memory', 'plugins', 'file_upload']) AS feature
+    FROM {ACTIVE} GROUP BY user_id
+), rates AS (
+    SELECT product, feature AS feature_name, count(*) FILTER (feature IN tried) AS feature_users,
+           {percent_of_rows("feature IN tried")} AS adoption_pct,
+           {_retained("d30", "feature IN tried", None)} AS d30_retention_pct,
+           {_retained("d30", "feature NOT IN tried", None)} AS others_retention_pct
+    FROM app_users JOIN usage USING (user_id) WHERE d30_retained IS NOT NULL GROUP BY 1, 2
+)
+SELECT *, d30_retention_pct / nullif(others_retention_pct, 0) AS retention_ratio,
+       CASE WHEN feature_users >= avg(feature_users) OVER peers THEN 'table_stakes'
+            WHEN d30_retention_pct > avg(d30_retention_pct) OVER peers + 1e-9 THEN 'hidden_gem'
+            ELSE 'niche' END AS verdict
+FROM rates WINDOW peers AS (PARTITION BY product)
+"""
+
+
 def feature_breakdown(spark: SparkSession, source: str) -> DataFrame:
     """Feature events and their distinct users by product and feature."""
     return features.feature_breakdown(Warehouse(spark, source).events)

@@ -39,6 +39,32 @@ FROM app_users LEFT JOIN visits USING (user_id) WHERE activated GROUP BY product
 """
 
 
+def retention_cliff(spark: SparkSession, source: str) -> DataFrame:
+    """Each product's daily return rates for 30 days, and the day on which they fall most."""
+    data = Warehouse(spark, source)
+    return retention.retention_cliff(data.users, data.sessions)
+
+
+RETENTION_CLIFF_SQL = f"""
+WITH chances AS (
+    SELECT user_id, min(activity_date) AS day_zero, unnest(range(1, 31)) AS day_no FROM {ACTIVE} GROUP BY user_id
+), outcomes AS (
+    SELECT *, EXISTS (FROM {ACTIVE} WHERE user_id = c.user_id AND activity_date - day_zero = day_no) AS came_back
+    FROM chances c
+), curve AS (
+    SELECT product, day_no, count(*) AS eligible_users, count(*) FILTER (came_back) AS returned_users,
+           {percent_of_rows("came_back")} AS retention_pct
+    FROM outcomes JOIN app_users USING (user_id) WHERE {REPORT_DATE} - day_zero >= day_no GROUP BY 1, 2
+), drops AS (
+    SELECT *, lag(retention_pct) OVER (PARTITION BY product ORDER BY day_no) - retention_pct AS drop_pp FROM curve
+)
+SELECT *, day_no IN (
+    SELECT day_no FROM drops WHERE product = d.product AND drop_pp > 0 ORDER BY drop_pp DESC, day_no LIMIT 1
+) AS is_cliff
+FROM drops d
+"""
+
+
 def weekly_cohort_activity(spark: SparkSession, source: str) -> DataFrame:
     """Active users by signup week, product and weeks since signup."""
     data = Warehouse(spark, source)
@@ -80,6 +106,28 @@ FROM members GROUP BY product, cohort_week
 """
 
 
+def cohort_retention_trend(spark: SparkSession, source: str) -> DataFrame:
+    """Whether each product's newer signup weeks retain better than its older ones."""
+    data = Warehouse(spark, source)
+    return retention.cohort_retention_trend(data.users, data.sessions)
+
+
+COHORT_RETENTION_TREND_SQL = f"""
+WITH ages AS (
+    SELECT *, {sunday("signup_date")} AS cohort_week, unnest(range(1, 13)) AS age FROM app_users WHERE activated
+), points AS (
+    SELECT product, age, (cohort_week - DATE '2026-01-04') / 7 AS x, EXISTS (
+        FROM {ACTIVE} WHERE user_id = a.user_id AND activity_date - cohort_week BETWEEN 7 * age AND 7 * age + 6
+    )::INT AS y
+    FROM ages a WHERE {REPORT_DATE} - cohort_week >= 7 * age + 6
+)
+SELECT product, age AS weeks_since_signup, count(*) AS user_count, 100 * avg(y) AS retention_pct,
+       CASE WHEN min(x) < max(x) THEN 100 * regr_slope(y, x) END AS slope_pp,
+       CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(y, x) * sqrt(count(*)) END AS trend_z
+FROM points GROUP BY 1, 2
+"""
+
+
 def weekly_retention_curve(spark: SparkSession, source: str) -> DataFrame:
     """The share of new accounts that start a session in each seven-day period after signing up."""
     return retention.weekly_retention_curve(Warehouse(spark, source).events)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from growthlens.plans.export import PLACEHOLDER_TOKEN
 from growthlens.plans.sql_fragments import (
@@ -19,6 +22,12 @@ from growthlens.streaming import activity, events, onboarding, sessions
 from growthlens.streaming.backfill import replay
 
 
+def _replay_events(data: Warehouse, columns: Sequence[str], job: Callable[[DataFrame], DataStreamWriter]) -> None:
+    """Replay every event, staging only what identifies it in time and the further `columns` that `job` reads."""
+    rows = data.events.select("user_id", "event_name", "event_timestamp", "received_at", *columns)
+    replay(rows, job, arrival="received_at")
+
+
 def stream_event_ingest(spark: SparkSession, source: str) -> DataFrame:
     """Stream events into a date-partitioned table exactly once, and count what it holds."""
     target = scratch_folder(spark, "ingest")
@@ -83,7 +92,7 @@ SELECT * FROM candidates c WHERE alert_date <= {REPORT_DATE} AND NOT EXISTS (
 def stream_onboarding_progress(spark: SparkSession, source: str) -> DataFrame:
     """Keep each user's onboarding milestones and furthest stage current from the event stream."""
     data, target = Warehouse(spark, source), scratch_folder(spark, "onboarding")
-    replay(data.events, lambda rows: onboarding.track_onboarding(rows, target), arrival="received_at")
+    _replay_events(data, ["properties"], lambda rows: onboarding.track_onboarding(rows, target))
     return onboarding.onboarding_progress(spark, target)
 
 
@@ -107,7 +116,7 @@ FROM milestones WHERE user_id IS NOT NULL AND n IS NOT NULL GROUP BY user_id
 def stream_experiment_monitor(spark: SparkSession, source: str) -> DataFrame:
     """Follow first-message conversion per experiment arm and signup date as onboarding events stream in."""
     data, target = Warehouse(spark, source), scratch_folder(spark, "experiment")
-    replay(data.events, lambda rows: onboarding.monitor_experiment(rows, data.users, target), arrival="received_at")
+    _replay_events(data, ["properties"], lambda rows: onboarding.monitor_experiment(rows, data.users, target))
     return onboarding.experiment_readout(spark, target)
 
 
@@ -126,7 +135,7 @@ FROM days WINDOW so_far AS (PARTITION BY ab_variant ORDER BY signup_date)
 def stream_session_pairs(spark: SparkSession, source: str) -> DataFrame:
     """Pair session starts and ends as they stream in, exposing sessions that lack either."""
     data, target = Warehouse(spark, source), scratch_folder(spark, "session_pairs")
-    replay(data.events, lambda rows: sessions.pair_sessions(rows, target), arrival="received_at")
+    _replay_events(data, ["session_id"], lambda rows: sessions.pair_sessions(rows, target))
     return sessions.paired_sessions(spark, target)
 
 
@@ -142,7 +151,7 @@ FROM app_events WHERE event_name IN ('session_started', 'session_ended') AND ses
 def stream_activity_sessions(spark: SparkSession, source: str) -> DataFrame:
     """Group each user's streamed events into visits separated by 30 idle minutes."""
     data, target = Warehouse(spark, source), scratch_folder(spark, "visits")
-    replay(data.events, lambda rows: sessions.track_visits(rows, target), arrival="received_at")
+    _replay_events(data, ["event_id"], lambda rows: sessions.track_visits(rows, target))
     return sessions.visits(spark, target)
 
 

@@ -98,7 +98,8 @@ def estimated_bytes(rows: DataFrame) -> int:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for several actions. Lost blocks are recomputed from lineage."""
-    rows.persist()
+    with session_default(rows.sparkSession, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true"):
+        rows.persist()
     try:
         yield rows
     finally:

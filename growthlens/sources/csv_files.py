@@ -15,8 +15,6 @@ _DIALECT = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "dateFormat": "yyyy-MM-dd",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
 
 # A file whose fields may span lines is read by one task, so written files are kept to this many rows.
@@ -31,7 +29,10 @@ def write_csv(rows: DataFrame, path: str) -> None:
         else column_named(field.name)
         for field in rows.schema
     ]
-    rows.select(*columns).write.options(**_DIALECT, lineSep="\n", emptyValue="", maxRecordsPerFile=ROWS_PER_FILE).csv(path)
+    writer = rows.select(*columns).write.options(
+        **_DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss", maxRecordsPerFile=ROWS_PER_FILE
+    )
+    writer.csv(path, dateFormat="yyyy-MM-dd", lineSep="\n", emptyValue="")
 
 
 def read_csv(

@@ -7,6 +7,7 @@ installed there beyond PySpark's own requirements.
 from __future__ import annotations
 
 import base64
+import hashlib
 import time
 import urllib.error
 import urllib.request
@@ -39,24 +40,29 @@ def http_receiver(
         finally:
             time.sleep(pause_seconds)
         with response:
-            return None if response.status == 200 else f"HTTP {response.status}: {response.read().decode(errors='replace')}"
+            answer = response.read().decode(errors="replace")
+            return None if response.status == 200 else f"HTTP {response.status}: {answer}"
 
     return send
 
 
 def folder_receiver(spark: SparkSession, folder: str) -> Callable[[int, str], None]:
-    """Store each batch in a shared `folder` as `batch-<number>.json`.
+    """Store each batch in a shared `folder` as `batch-<number>-<digest>.json`.
 
-    A file appears whole, and a batch that a retried task sends again takes the place of its twin.
+    A file appears whole. Its name tells a batch that a retried task sends again, which is skipped,
+    from another upload's batch of the same number, which is kept.
     """
-    address = Folder(spark, folder).make()
+    address = Folder(spark, folder).make().replace("s3a://", "s3://", 1)
 
     def send(batch_no: int, payload: str) -> None:
-        files, root = pyarrow.fs.FileSystem.from_uri(address.replace("s3a://", "s3://", 1))
-        draft = f"{root}/_draft-{uuid.uuid4().hex}"
-        with files.open_output_stream(draft) as stream:
-            stream.write(payload.encode())
-        files.move(draft, f"{root}/batch-{batch_no:09d}.json")
+        files, root = pyarrow.fs.FileSystem.from_uri(address)
+        content = payload.encode()
+        path = f"{root}/batch-{batch_no:09d}-{hashlib.sha256(content).hexdigest()[:16]}.json"
+        if not files.get_file_info(path).is_file:
+            draft = f"{root}/_draft-{uuid.uuid4().hex}"
+            with files.open_output_stream(draft) as stream:
+                stream.write(content)
+            files.move(draft, path)
 
     return send
 
@@ -72,7 +78,8 @@ def read_batches(spark: SparkSession, folder: str) -> DataFrame:
             F.posexplode(F.split("value", "\n")).alias("line_no", "line"),
         )
         .where(F.col("line") != "")
-        .select("shard", (F.col("first_batch") + F.col("line_no")).alias("batch_no"), _parsed("line").alias("envelopes"))
+        .withColumns({"batch_no": F.col("first_batch") + F.col("line_no"), "envelopes": _parsed("line")})
+        .select("shard", "batch_no", "envelopes")
     )
 
 

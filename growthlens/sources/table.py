@@ -132,11 +132,12 @@ def append_unseen(table: Table, rows: DataFrame, id_column: str, *, label: str)
     """Store each of `rows` whose id the table lacks, once; `table.last_written()` then returns them.
 
     Copies of a row fall in the same partition, so only the ids of the touched partitions are read,
-    however far apart the copies arrive. Repeating the latest `label` does nothing.
+    however far apart the copies arrive; one shuffle by id serves both checks. Repeating the latest
+    `label` does nothing.
     """
     if table.label == label:
         return
-    unseen = rows.distinct()
+    unseen = rows.dropDuplicates([id_column])
     if table.exists:
         table.compact()
         unseen = unseen.join(table.read(table.partitions_of(rows)).select(id_column), id_column, "left_anti")

@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from growthlens.runtime import estimated_bytes, scratch_folder, session_override
+from growthlens.functions.dates import midnight
+from growthlens.functions.text import column_named
+from growthlens.runtime import estimated_bytes, run_side_by_side, scratch_folder, session_override
 from growthlens.sources.folders import Folder
 from growthlens.streaming.plumbing import catch_up, read_inbox
 
 # A stream cannot adapt its number of state stores, and each commits files in every batch. A replay
 # knows its input, so it takes one store for this much of it, up to the session's shuffle partitions.
-BYTES_PER_STATE_STORE = 8 * 2**20
+BYTES_PER_STATE_STORE = 2 * 2**20
 
 
 def replay(
@@ -23,28 +26,36 @@ def replay(
     """Backfill a streaming `job` with the `rows` of a stored table, unchanged, in `deliveries` of similar size.
 
     The job is stopped after each delivery and restarted from its checkpoint for the next, as it is
-    when a scheduler runs it. Deliveries follow the dates of the column `arrival`, if there is one.
+    when a scheduler runs it. Deliveries follow the never-null timestamp `arrival`, if there is one.
     """
     spark = rows.sparkSession
     staging = Folder(spark, scratch_folder(spark, "replay"))
-    numbered = rows.withColumn("delivery", _delivery_number(rows, arrival, deliveries))
-    numbered.write.partitionBy("delivery").parquet(f"{staging.path}/waiting")
-    if not staging.names("waiting/delivery=*"):
-        # An empty file still makes a batch, so the job creates its tables.
-        rows.write.parquet(f"{staging.path}/waiting/delivery=0")
+    members = _by_arrival(rows, arrival, deliveries) if arrival else _by_content(rows, deliveries)
 
+    def stage(number: int) -> None:
+        rows.where(members[number]).write.parquet(f"{staging.path}/waiting/{number}")
+
+    run_side_by_side(spark, stage, range(deliveries))
     staging.make("inbox")
     writer = job(read_inbox(spark, f"{staging.path}/inbox", rows.schema))
-    stores = min(2 + estimated_bytes(rows) // BYTES_PER_STATE_STORE, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    for name in staging.names("waiting/delivery=*"):
-        staging.move(f"waiting/{name}", f"inbox/{name}")
+    most_stores = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    stores = min(2 + estimated_bytes(rows) // BYTES_PER_STATE_STORE, most_stores)
+    for number in range(deliveries):
+        staging.move(f"waiting/{number}", f"inbox/{number}")
         with session_override(spark, "spark.sql.shuffle.partitions", str(stores)):
             catch_up(spark, writer)
 
 
-def _delivery_number(rows: DataFrame, arrival: str | None, deliveries: int) -> Column:
-    if not arrival:
-        return F.pmod(F.hash(F.col("*")), F.lit(deliveries))
+def _by_arrival(rows: DataFrame, arrival: str, deliveries: int) -> list[Column]:
+    """One condition per delivery: consecutive ranges of whole days, open at both ends, that cover every row."""
     day, shares = F.unix_date(F.to_date(arrival)), [index / deliveries for index in range(1, deliveries)]
-    cuts = rows.groupBy(day.alias("day")).count().agg(F.percentile("day", shares, F.col("count"))).first()[0]
-    return sum(((day > cut).cast("int") for cut in cuts or []), F.lit(0))
+    days = rows.groupBy(day.alias("day")).count().agg(F.percentile("day", shares, F.col("count"))).first()[0]
+    cuts = [midnight(F.date_from_unix_date(F.lit(int(cut)))) for cut in days or [0] * len(shares)]
+    has_arrived = [F.lit(False), *[F.col(arrival) < cut for cut in cuts], F.lit(True)]
+    return [by_now & ~before for before, by_now in pairwise(has_arrived)]
+
+
+def _by_content(rows: DataFrame, deliveries: int) -> list[Column]:
+    """One condition per delivery, for rows without a time of arrival; each row meets exactly one."""
+    delivery = F.pmod(F.hash(*map(column_named, rows.columns)), F.lit(deliveries))
+    return [delivery == number for number in range(deliveries)]

@@ -25,7 +25,7 @@ MILESTONES = {
 
 
 def track_onboarding(events: DataFrame, target: str) -> DataStreamWriter:
-    """Keep each user's `MILESTONES`, furthest stage and 24-hour activation current. The state is four times per user."""
+    """Keep each user's `MILESTONES`, furthest stage and 24-hour activation current, from one small state row each."""
     name = F.col("event_name")
     step = F.col("step")
     stage = (
@@ -40,12 +40,9 @@ def track_onboarding(events: DataFrame, target: str) -> DataStreamWriter:
         *[F.min(F.when(stage == reached, F.col("event_timestamp"))).alias(at) for reached, at in MILESTONES.items()],
     )
     created_at = F.col("created_at")
-    progress = milestones.withColumns(
-        {
-            "stage": F.coalesce(*[F.when(F.col(at).isNotNull(), reached) for reached, at in reversed(MILESTONES.items())]),
-            "activated_24h": is_true(F.col("first_message_at").between(created_at, created_at + seconds(24 * 3_600))),
-        }
-    )
+    furthest = F.coalesce(*[F.when(F.col(at).isNotNull(), reached) for reached, at in reversed(MILESTONES.items())])
+    in_time = is_true(F.col("first_message_at").between(created_at, created_at + seconds(24 * 3_600)))
+    progress = milestones.withColumns({"stage": furthest, "activated_24h": in_time})
     return upsert_changes(progress, "user_id", target, "progress")
 
 
@@ -80,9 +77,8 @@ def monitor_experiment(
             union_all([conversions_so_far, signups])
             .groupBy(arm, "signup_date")
             .agg(total("signups").alias("signups"), total("conversions").alias("conversions"))
-            .withColumns(
-                {f"cumulative_{count}": running_total(count, [arm], "signup_date") for count in ("signups", "conversions")}
-            )
+            .withColumn("cumulative_signups", running_total("signups", [arm], "signup_date"))
+            .withColumn("cumulative_conversions", running_total("conversions", [arm], "signup_date"))
             .withColumn("cumulative_rate_pct", percent("cumulative_conversions", "cumulative_signups"))
         )
         Table(readout.sparkSession, f"{target}/readout").replace(readout)

@@ -67,7 +67,8 @@ GOOD_LINES = {
 }
 ODD_FIELDS = [
     *["", '""', " ", '"a,""b""\\"', '"open', 'in"side', '"closed"late', "a,b", "é🜁", "x\ry", "#", "true", "1.5"],
-    *["+7", "-0", " 7", "9223372036854775808", "2026-02-30", '"2026-01-05"', "2026-01-05 23:59:60", "2026-01-05 00:00:00"],
+    *["+7", "-0", " 7", "9223372036854775808"],
+    *["2026-02-30", '"2026-01-05"', "2026-01-05 23:59:60", "2026-01-05 00:00:00"],
 ]
 
 
@@ -112,7 +113,8 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         )
 
     def logged() -> dict:
-        details = {"product": pick(PRODUCTS), "received_at": moment(), "session_id": pick([None, f"s{pick(range(40))}"])}
+        session_id = pick([None, f"s{pick(range(40))}"])
+        details = {"product": pick(PRODUCTS), "received_at": moment(), "session_id": session_id}
         return event(pick([*ANY_USER, None]), pick(EVENT_NAMES.split()), moment(), pick(BAGS), **details)
 
     def billing(number: int) -> dict:
@@ -137,6 +139,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         properties = {name: pick(texts) for name in EXPORT_PROPERTIES}
         return export_row(f"i{pick(range(90))}", user_id=pick(ANY_USER), time=pick(TIMES), **properties)
 
+    reports = [visit(pick(range(30))) | {"report_id": number, "received_at": at()} for number in range(60)]
     messages = [billing(pick(range(40, 80))) | {"change_id": number} for number in range(60)]
     rules = [
         ("onboarding_step_completed", "step_name", "text", True),
@@ -150,7 +153,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         "app_events": with_copies([logged() for _ in range(1_200)]),
         "subscriptions": [billing(number) for number in range(60)],
         "user_updates": with_copies([update(number) for number in range(60)]),
-        "session_feed": with_copies([visit(pick(range(30))) | {"report_id": n, "received_at": at()} for n in range(60)]),
+        "session_feed": with_copies(reports),
         "plan_changes": with_copies([*messages, billing(41) | {"change_id": 99, "to_plan": None}]),
         "plan_prices": [{"plan_type": "pro", "price_usd": 20}, {"plan_type": "team", "price_usd": 35}],
         "tracking_plan": [dict(zip(SCHEMAS["tracking_plan"].names, rule)) for rule in rules],
@@ -162,7 +165,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
 def _delivery(random: Random) -> list[dict]:
     rows = []
     for table, good_line in GOOD_LINES.items():
-        for file_name, size in {f"{table} é+1%.csv": 80, f"_{table}/2~*.csv": 20, f"{table}_header_only.csv": 0}.items():
+        for file_name, size in {f"{table} é+1%.csv": 80, f"_{table}/2~*.csv": 20, f"{table}_bare.csv": 0}.items():
             # The header is a header by its place alone, even though it would pass as a record.
             lines = [good_line]
             for _ in range(size):

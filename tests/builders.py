@@ -50,7 +50,7 @@ def at(number: int = 0, **offset: float) -> datetime:
 
 
 def user(user_id: str, **values) -> dict:
-    defaults = {"product": "p", "signup_date": DAY_ZERO, "plan_type": "free", "ab_variant": "control", "activated": True}
+    defaults = {"product": "p", "signup_date": day(0), "plan_type": "free", "ab_variant": "control", "activated": True}
     return {"user_id": user_id, **defaults, **values}
 
 

@@ -47,7 +47,7 @@ def test_the_strict_parser_reads_what_a_standard_writer_wrote(spark):
 
     lines = small_table(spark, [(text, line_of(text)) for text in TRICKY_TEXTS], "file_name string, line_text string")
     parsed = parse_records(lines, schemas.LOGGED_EVENTS[:2])
-    assert_same_rows(parsed.collect(), [(text, text, text, None, None) for text in TRICKY_TEXTS])
+    assert_same_rows(parsed.collect(), [(text, text, None, None, None) for text in TRICKY_TEXTS])
 
 
 def test_an_extract_spells_values_plainly_and_a_rerun_replaces_it(spark, frames, tmp_path):

@@ -162,7 +162,8 @@ def test_the_forecast_agrees_with_stepping_through_every_week(spark, source):
         counts = moves[product] + np.diag(moves[product].sum(axis=1) == 0)
         for week in range(13):
             outlook = users @ np.linalg.matrix_power(counts / counts.sum(axis=1, keepdims=True), week)
-            expected += [(product, week, *pair) for pair in zip(("idle", "light", "regular", "habit"), outlook.tolist())]
+            states = zip(("idle", "light", "regular", "habit"), outlook.tolist(), strict=True)
+            expected += [(product, week, *state) for state in states]
     assert_same_rows(estimates.engagement_state_forecast(spark, source).collect(), expected)
 
 

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from growthlens.jobs.export import Upload, export_events, write_event_batches
 from growthlens.operators.batching import batch_events, pack_envelopes
-from growthlens.operators.export import event_envelopes, trim_events
+from growthlens.operators.export import event_envelopes, export_quota_plan, trim_events
 from growthlens.sources.publishing import published
 from growthlens.sources.receivers import folder_receiver, http_receiver
-from tests.builders import event, export_row, values
+from tests.builders import at, event, export_row, values
 
 
 def numbered_envelopes(spark, count: int):
@@ -24,7 +24,8 @@ def numbered_envelopes(spark, count: int):
 
 
 def test_trimming_keeps_whole_users_and_larger_fractions_only_add(frames):
-    rows = [event(f"u_{number:08d}", name) for number in range(2_000) for name in ("account_created", "feature_used", "x")]
+    names = ("account_created", "feature_used", "x")
+    rows = [event(f"u_{number:08d}", name) for number in range(2_000) for name in names]
     events = frames.events(*rows, *rows[:50], event(None, "feature_used"))
     kept = {
         fraction: dict(trim_events(events, user_fraction=fraction).groupBy("user_id").count().collect())
@@ -38,13 +39,23 @@ def test_trimming_keeps_whole_users_and_larger_fractions_only_add(frames):
     assert set(values(alone, "user_id")) == {name for name in kept[0.25] if name < "u_00000100"}
 
 
+def test_a_planned_fraction_fills_the_quota_exactly(frames):
+    busy = [event(str(number), "feature_used") for number in range(300)]
+    others = [event(None, "feature_used"), event("x", "x"), event("a", "feature_used", at(40))]
+    events = frames.events(*busy, *busy, *others)
+    january, february = export_quota_plan(events, monthly_users=100).orderBy("month_start").collect()
+    assert (january.tracked_users, january.kept_users, february[1:]) == (300, 100, (1, 1.0, 1))
+    assert trim_events(frames.events(*busy), user_fraction=january.user_fraction).count() == 100
+
+
 def test_an_envelope_keeps_real_values_untrimmed_and_falls_back_on_junk_times(frames):
     row = export_row("i", time="soon", product="", segment=" \t", country=" nan", plan_type="NaN", note=" x ")
     result = event_envelopes(frames.table("export_rows", row), constants={"token": "t"}, fallback_time=7).first()
     assert result.property_names == "note,plan_type"
+    standard = {"distinct_id": "a", "time": 7, "$insert_id": "i", "token": "t"}
     assert json.loads(result.envelope) == {
         "event": "feature_used",
-        "properties": {"distinct_id": "a", "time": 7, "$insert_id": "i", "token": "t", "note": " x ", "plan_type": "NaN"},
+        "properties": {**standard, "note": " x ", "plan_type": "NaN"},
     }
 
 
@@ -61,7 +72,8 @@ def test_batches_are_full_but_for_the_last_and_hold_every_envelope_once(spark):
 
 
 def test_packing_respects_the_size(spark):
-    arrays = [json.loads(payload) for payload in values(pack_envelopes(numbered_envelopes(spark, 53), size=4), "payload")]
+    packed = pack_envelopes(numbered_envelopes(spark, 53), size=4)
+    arrays = [json.loads(payload) for payload in values(packed, "payload")]
     assert all(1 <= len(array) <= 4 for array in arrays)
     assert sorted(sum(arrays, [])) == list(range(53))
 
@@ -96,7 +108,8 @@ def calls(folder: Path) -> list[int]:
 
 def prepared_upload(spark, frames, state: Path, rows: int, **options) -> Upload:
     upload = Upload(spark, str(state))
-    upload.prepare(frames.table("export_rows", *[export_row(str(n)) for n in range(rows)]), token="t", size=2, **options)
+    wide_events = frames.table("export_rows", *[export_row(str(number)) for number in range(rows)])
+    upload.prepare(wide_events, token="t", size=2, **options)
     return upload
 
 
@@ -137,7 +150,8 @@ def test_a_csv_file_with_its_own_columns_arrives_in_the_drop_folder(spark, tmp_p
     receiver = folder_receiver(spark, str(tmp_path / "drop box"))
     ledger = export_events(spark, str(tmp_path / "wide.csv"), str(tmp_path / "state"), token="t", receiver=receiver)
     assert values(ledger, "status") == ["sent"]
-    assert json.loads((tmp_path / "drop box" / "batch-000000001.json").read_text()) == [
+    (stored,) = (tmp_path / "drop box").iterdir()
+    assert json.loads(stored.read_text()) == [
         {
             "event": "x",
             "properties": {"distinct_id": "a", "time": 86_400, "$insert_id": "007", "token": "t", "mood": 'so\n"so"'},
@@ -145,12 +159,20 @@ def test_a_csv_file_with_its_own_columns_arrives_in_the_drop_folder(spark, tmp_p
     ]
 
 
+def test_the_drop_folder_stores_a_retry_once_and_never_overwrites_another_upload(spark, tmp_path):
+    send = folder_receiver(spark, str(tmp_path))
+    for payload in ("[1]", "[1]", "[2]"):
+        send(1, payload)
+    assert sorted(file.read_text() for file in tmp_path.iterdir()) == ["[1]", "[2]"]
+
+
 def test_the_http_receiver_posts_with_basic_authentication_and_reports_refusals(monkeypatch):
     requests = []
 
     def answer(request, timeout):
         requests.append((request.get_method(), request.data, request.get_header("Authorization"), timeout))
-        response = urllib.error.HTTPError(request.full_url, 200 if len(requests) == 1 else 400, "", {}, io.BytesIO(b"no"))
+        status = 200 if len(requests) == 1 else 400
+        response = urllib.error.HTTPError(request.full_url, status, "", {}, io.BytesIO(b"no"))
         if response.status != 200:
             raise response
         return response

@@ -40,7 +40,8 @@ def test_booked_revenue_keeps_cancellations_and_running_revenue_does_not(frames)
     users = frames.users(*[user(str(number)) for number in range(100)], user("x", product="unpaid"))
     billing = frames.subscriptions(subscription("0"), subscription("1", revenue_usd=35, churn_date=day(9)))
     impact = revenue.mrr_impact(users, billing)
-    assert values(impact, "product", "mrr_usd", "arpu_usd", "incremental_mrr_from_5pp_d7_lift") == [("p", 55, 27.5, 41.0)]
+    assert values(impact, "mrr_usd", "arpu_usd", "incremental_mrr_from_5pp_d7_lift") == [(55, 27.5, 41.0)]
+    assert values(impact, "product") == ["p"]
     assert [revenue.active_mrr(billing, as_of=day(on)).first().active_mrr_usd for on in (4, 5, 8, 9)] == [0, 55, 55, 20]
     headline = kpis.executive_kpis(users, frames.sessions(), billing)
     assert values(headline, "product", "mrr_usd", "avg_session_mins") == [("p", 55, None), ("unpaid", 0, None)]

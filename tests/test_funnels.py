@@ -15,14 +15,15 @@ def test_a_user_counts_once_per_step_and_needs_no_events_for_the_first(frames):
 
 
 def test_steps_are_independent_and_an_empty_step_gives_a_null_rate(frames):
-    users = frames.users(user("a", d7_retained=True, d30_retained=True), user("b", segment="power_user", activated=False))
+    never_activated = user("b", segment="power_user", activated=False)
+    users = frames.users(user("a", d7_retained=True, d30_retained=True), never_activated)
     funnel = funnels.onboarding_funnel(users, frames.events()).first()
     assert (funnel.step2_to_3_pct, funnel.step4_to_5_pct) == (None, 200.0)
 
 
 def test_both_quoting_styles_match_and_damaged_properties_do_not(frames):
     # The last three are damaged on purpose.
-    bags = ["{'step_name': 'x'}", '{"step_name": "x"}', "{'step_name': 'x', 'n", "{'step_name': 'x'} {}", "step_name: x"]
+    bags = ["{'step_name': 'x'}", '{"step_name": "x"}', "{'step_name': 'x', 'n", "{'step_name': 'x'}{}", "step_name: x"]
     users = frames.users(*[user(bag, product=str(number)) for number, bag in enumerate(bags)])
     events = frames.events(*[event(bag, "onboarding_step_completed", properties=bag) for bag in bags])
     funnel = funnels.funnel_by_variant(users, events, by=["product"], steps=("x", "y"))
@@ -77,4 +78,5 @@ def test_the_ordered_funnel_agrees_with_walking_each_history(frames, steps):
 def test_equal_times_count_but_other_products_do_not(frames):
     events = frames.events(event("a", "A"), event("a", "B"), event("a", "C", product="other"))
     funnel = funnels.feature_adoption_funnel(events, steps=list("ABC")).orderBy("step_no")
-    assert values(funnel, "product", "user_count", "pct_of_previous") == [("p", 1, None), ("p", 1, 100.0), ("p", 0, 0.0)]
+    assert values(funnel, "product") == ["p"] * 3
+    assert values(funnel, "user_count", "pct_of_previous") == [(1, None), (1, 100.0), (0, 0.0)]

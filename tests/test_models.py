@@ -77,7 +77,8 @@ def test_power_user_scores_ignore_later_sessions_flags_and_own_labels(spark, awk
 def test_upgrade_scores_ignore_later_sessions_and_own_labels(spark, awkward_source, tmp_path):
     data, target = Warehouse(spark, awkward_source), str(tmp_path)
     original = propensity.upgrade_propensity_model(data.users, data.sessions, data.subscriptions, target)
-    users, billing = without_outcomes(data.users, since=date(2000, 1, 1)), data.subscriptions.join(original, "user_id", "anti")
+    users = without_outcomes(data.users, since=date(2000, 1, 1))
+    billing = data.subscriptions.join(original, "user_id", "anti")
     altered = propensity.upgrade_propensity_model(users, first_days_only(data), billing, target)
     assert_same_scores("upgrade_propensity_model", awkward_source, original, altered)
 

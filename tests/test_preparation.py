@@ -3,7 +3,7 @@
 import json
 
 from growthlens.jobs import quality as quality_jobs
-from growthlens.operators import preparation, quality
+from growthlens.operators import preparation, tracking
 from growthlens.sources.publishing import read_published
 from tests.builders import at, event, session, step, user, values
 
@@ -71,10 +71,27 @@ def test_findings_depend_on_the_json_type_of_each_value(frames):
         "{'n': 1}}": [("malformed", None)],
     }
     events = frames.events(*[event("a", "x", properties=bag) for bag in expected])
-    checked = quality.tracking_findings(events, plan(frames)).collect()
+    checked = tracking.tracking_findings(events, plan(frames)).collect()
     assert {row.properties: sorted(row.findings) for row in checked} == expected
 
 
+def test_the_pattern_for_clean_bags_never_changes_a_finding(frames, monkeypatch):
+    # Clean bags, damaged on purpose by every single deletion and insertion.
+    originals = ["{'n': 10, 'text': 'n'}", '{"text":"","n":-1}', "{'text': \"'n': 1\"}"]
+    bags = {
+        bag[:place] + inserted + bag[place + dropped :]
+        for bag in originals
+        for place in range(len(bag) + 1)
+        for dropped in (0, 1)
+        for inserted in ["", *"'\"\\,:{} \n0-.x", ", "]
+    }
+    events = frames.events(*[event("a", "x", properties=bag) for bag in bags])
+    rules = plan(frames).replace("a.b", "text")
+    with_pattern = dict(values(tracking.tracking_findings(events, rules), "properties", "findings"))
+    monkeypatch.setattr(tracking, "MAX_PATTERN_RULES", 0)
+    assert dict(values(tracking.tracking_findings(events, rules), "properties", "findings")) == with_pattern
+
+
 def test_validation_stores_clean_and_quarantined_events_apart(spark, frames, tmp_path):
     good = event("a", "x", properties="{'n': 1}")
     quality_jobs.validate_tracking_plan(frames.events(good, good, event("b", "y")), plan(frames), str(tmp_path))
@@ -84,7 +101,8 @@ def test_validation_stores_clean_and_quarantined_events_apart(spark, frames, tmp
 
 def test_the_audit_stores_the_failing_ids(spark, frames, tmp_path):
     stray = session("unknown", session_id="stray")
-    tables = frames.users(user("a")), frames.sessions(session("a"), stray, stray), frames.events(), frames.subscriptions()
+    sessions = frames.sessions(session("a"), stray, stray)
+    tables = frames.users(user("a")), sessions, frames.events(), frames.subscriptions()
     assert quality_jobs.audit_table_integrity(*tables, str(tmp_path)).count() == 14
     stored = read_published(spark, str(tmp_path), "failed_rows").orderBy("check_name")
     assert values(stored, "row_id", "check_name", "failed_rows") == [

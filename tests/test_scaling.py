@@ -94,7 +94,8 @@ def test_banded_medians_equal_sorting(spark):
         lambda: random.choice([-1e18, 0.0, 1e-30, 1e18, None]),
     ]
     groups = {number or None: [draws[number % 4]() for _ in range(1 + number // 4)] for number in range(160)}
-    rows = small_table(spark, [(key, value) for key, group in groups.items() for value in group], "key int, value double")
+    pairs = [(key, value) for key, group in groups.items() for value in group]
+    rows = small_table(spark, pairs, "key int, value double")
     known = {key: [value for value in group if value is not None] for key, group in groups.items()}
     expected = {key: (len(group), statistics.median(group)) for key, group in known.items() if group}
     assert {row.key: row[1:] for row in exact_medians(rows, ["key"], "value").collect()} == expected

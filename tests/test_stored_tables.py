@@ -42,8 +42,9 @@ def test_a_failed_refresh_leaves_every_chart_and_a_good_one_replaces_them(spark,
 
     refresh_executive_dashboard(frames.users(user("a", product="old")), str(tmp_path))
     newer = frames.users(user("a", product="new"))
+    damaged = newer.withColumn("country", F.raise_error("unreadable").cast("string"))
     with pytest.raises(Exception, match="unreadable"):
-        refresh_executive_dashboard(newer.withColumn("country", F.raise_error("unreadable").cast("string")), str(tmp_path))
+        refresh_executive_dashboard(damaged, str(tmp_path))
     assert products() == ["old"]
     refresh_executive_dashboard(newer, str(tmp_path))
     assert products() == ["new"]
@@ -120,7 +121,8 @@ def test_a_merge_that_crashes_changes_nothing_and_can_be_repeated(spark, frames,
         return SubscriptionStore(spark, str(tmp_path))
 
     def merge(*rows: dict) -> None:
-        store().merge(frames.table("plan_changes", *rows), frames.table("plan_prices", {"plan_type": "pro", "price_usd": 9}))
+        prices = frames.table("plan_prices", {"plan_type": "pro", "price_usd": 9})
+        store().merge(frames.table("plan_changes", *rows), prices)
 
     store().create(frames.subscriptions(subscription("a", subscription_id="old")))
     messages = [

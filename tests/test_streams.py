@@ -41,7 +41,8 @@ def test_ingest_stores_each_event_once(spark, tmp_path):
     feed.deliver(old, very_late, crashing_at=("events",))
     feed.deliver(recent)
     stored = events.event_table(spark, feed.target).read().drop("event_date").orderBy("event_id")
-    assert [row.asDict() for row in stored.collect()] == [{"session_id": None, **row} for row in (old, recent, very_late)]
+    expected = [{"session_id": None, **row} for row in (old, recent, very_late)]
+    assert [row.asDict() for row in stored.collect()] == expected
 
 
 def test_forwarding_keeps_copies_and_doubles_nothing_on_restart(spark, tmp_path):
