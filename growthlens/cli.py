@@ -10,6 +10,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from growthlens.domain import REPORT_DATE
 from growthlens.jobs import analyses, export, loading, merges
 from growthlens.plans.catalog import QUERIES
 from growthlens.runtime import start_session
@@ -53,12 +54,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run a ready-made query."""
-    query, source = QUERIES[options.name], published(spark, options.source)
-    if not options.target:
-        return query(spark, source)
-    if "target" not in inspect.signature(query).parameters:
-        raise SystemExit(f"{options.name} takes no --target; use --csv to keep its rows.")
-    return query(spark, source, options.target)
+    query = QUERIES[options.name]
+    given = {name: value for name in ("target", "as_of") if (value := getattr(options, name))}
+    if unknown := sorted(given.keys() - inspect.signature(query).parameters.keys()):
+        raise SystemExit(f"{options.name} takes no --{unknown[0].replace('_', '-')}.")
+    return query(spark, published(spark, options.source), **given)
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -75,7 +75,9 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _analyse(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Save some or all of the eighteen standard analyses."""
     source = published(spark, options.source)
-    return analyses.run_analyses(spark, source, options.target, options.names, run_id=options.run_id)
+    return analyses.run_analyses(
+        spark, source, options.target, options.names, run_id=options.run_id, as_of=options.as_of
+    )
 
 
 def _merge(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -157,13 +159,17 @@ def _parser() -> argparse.ArgumentParser:
             "--crlf", dest="line_end", action="store_const", const="\r\n", default="\n", help="lines end in CR LF"
         )
 
-    command("query", _query, needs_target=False).add_argument("name", choices=QUERIES, metavar="name")
+    query = command("query", _query, needs_target=False)
+    query.add_argument("name", choices=QUERIES, metavar="name")
+    query.add_argument("--as-of", type=date.fromisoformat, help="the report date, for queries that have one")
+
     command("sql", _sql, needs_target=False).add_argument("statement")
     accept_crlf(command("load", _load))
     command("merge", _merge).add_argument("table", choices=["users", "sessions", "subscriptions"])
 
     analyse = command("analyse", _analyse)
     analyse.add_argument("names", nargs="*", help="by default all")
+    analyse.add_argument("--as-of", type=date.fromisoformat, default=REPORT_DATE, help="the report date")
     analyse.add_argument("--run-id", default=date.today().isoformat(), help="repeat it to resume; by default today")
 
     upload = command("export", _export)

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from growthlens.domain import REPORT_DATE
 from growthlens.operators import engagement, experiments, features, funnels, kpis, retention, revenue
 from growthlens.operators.reshape import union_all
 from growthlens.runtime import run_side_by_side
@@ -20,7 +22,7 @@ ANALYSES: dict[str, Callable[[Warehouse], DataFrame]] = {
     "time_to_activate": lambda data: funnels.time_to_activate(data.users, data.events),
     "n_day_retention": lambda data: retention.n_day_retention(data.users, data.sessions),
     "weekly_cohort_activity": lambda data: retention.weekly_cohort_activity(data.users, data.sessions),
-    "churn_status": lambda data: retention.churn_status(data.users, data.sessions),
+    "churn_status": lambda data: retention.churn_status(data.users, data.sessions, as_of=data.as_of),
     "dau_mau_ratio": lambda data: engagement.dau_mau_ratio(data.sessions),
     "ab_z_test": lambda data: experiments.ab_z_test(data.users),
     "ab_secondary_metrics": lambda data: experiments.ab_secondary_metrics(
@@ -39,7 +41,13 @@ ANALYSES: dict[str, Callable[[Warehouse], DataFrame]] = {
 
 
 def run_analyses(
-    spark: SparkSession, source: str, target: str, names: Sequence[str] | None = None, *, run_id: str
+    spark: SparkSession,
+    source: str,
+    target: str,
+    names: Sequence[str] | None = None,
+    *,
+    run_id: str,
+    as_of: date = REPORT_DATE,
 ) -> DataFrame:
     """Save the named analyses, by default all, as tables `<target>/<name>`, and list what is stored.
 
@@ -50,7 +58,7 @@ def run_analyses(
     unknown = [name for name in names if name not in ANALYSES]
     if unknown:
         raise ValueError(f"Unknown analysis {', '.join(unknown)}; choose from {', '.join(ANALYSES)}.")
-    data = Warehouse(spark, source)
+    data = Warehouse(spark, source, as_of)
     data.check()
 
     def save(name: str) -> DataFrame:

@@ -32,24 +32,21 @@ class EventLoader:
 
     def load(self, delivery: str, events: DataFrame) -> None:
         """Add the events of a delivery that are new, and restate their dates. No event is too late."""
-        if self.is_finished(delivery):
-            return
-        dated = events.withColumn("event_date", F.to_date("event_timestamp"))
-        append_unseen(self.events, dated, "event_id", label=delivery)
-        if self.restatements.label != delivery:
-            self.restatements.append(self._restated_totals().withColumn("delivery", F.lit(delivery)), label=delivery)
-
-        totals = self.restatements.last_written().select("product", "event_date", "total_events", "total_users")
-        upsert(self.daily_totals, totals, ["product", "event_date"])
-        self._receipts.create_text(delivery, "")
+        self._finish_latest()
+        if not self.is_finished(delivery):
+            dated = events.withColumn("event_date", F.to_date("event_timestamp"))
+            append_unseen(self.events, dated, "event_id", label=delivery)
+            self._finish_latest()
 
     def load_by_month(self, events: DataFrame) -> None:
-        """Load `events` as one delivery per calendar month of `received_at`, oldest first."""
+        """Load `events` as one delivery per calendar month of `received_at`, oldest first; undated ones come last."""
         arrival = F.col("received_at")
-        months = events.select(F.trunc(F.to_date(arrival), "month").cast("string")).distinct().collect()
-        for (month,) in sorted(months):
+        months = {row[0] for row in events.select(F.trunc(F.to_date(arrival), "month")).distinct().collect()}
+        for month in sorted(months - {None}):
             start, end = midnight(F.lit(month)), midnight(F.add_months(F.lit(month), 1))
-            self.load(month, events.where((arrival >= start) & (arrival < end)))
+            self.load(month.isoformat(), events.where((arrival >= start) & (arrival < end)))
+        if None in months:
+            self.load("undated", events.where(arrival.isNull()))
 
     def history(self) -> DataFrame:
         """Per delivery, the new events and the totals so far of every product and date that it touched."""
@@ -57,6 +54,17 @@ class EventLoader:
             return small_table(self._spark, [], _HISTORY)
         return self.restatements.read()
 
+    def _finish_latest(self) -> None:
+        """Take whatever steps remain for the delivery whose events were appended last."""
+        delivery = self.events.label
+        if delivery is None or self.is_finished(delivery):
+            return
+        if self.restatements.label != delivery:
+            self.restatements.append(self._restated_totals().withColumn("delivery", F.lit(delivery)), label=delivery)
+        totals = self.restatements.last_written().select("product", "event_date", "total_events", "total_users")
+        upsert(self.daily_totals, totals, ["product", "event_date"])
+        self._receipts.create_text(delivery, "")
+
     def _restated_totals(self) -> DataFrame:
         """Totals per product and date that the latest append touched, from one pass over those dates."""
         return (

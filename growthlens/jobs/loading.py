@@ -14,7 +14,7 @@ from growthlens.operators.records import accepted_records, parse_records, reject
 from growthlens.operators.reshape import union_all
 from growthlens.runtime import cached, run_side_by_side
 from growthlens.sources import schemas
-from growthlens.sources.csv_files import read_csv, write_csv
+from growthlens.sources.csv_files import read_csv, verify_round_trip, write_csv
 from growthlens.sources.deliveries import read_records, table_files
 from growthlens.sources.publishing import materialize, publish_table, publishing
 from growthlens.sources.warehouse import table_path
@@ -90,12 +90,13 @@ def read_event_files(spark: SparkSession, paths: Sequence[str], quarantine: str,
 
 
 def publish_csv_extract(spark: SparkSession, tables: Mapping[str, DataFrame], target: str) -> DataFrame:
-    """Publish one folder of headed CSV files per table, and profile each column as it reads back."""
+    """Publish one folder of headed CSV files per table once all read back unchanged, and profile their columns."""
     with publishing(spark, target) as folder:
 
         def extract(name: str) -> DataFrame:
             write_csv(tables[name], f"{folder}/{name}")
             read_back = read_csv(spark, f"{folder}/{name}", tables[name].schema)
+            verify_round_trip(tables[name], read_back)
             return column_profile(read_back).select(F.lit(name).alias("table_name"), "*")
 
         return union_all(run_side_by_side(spark, extract, tables))

@@ -17,9 +17,6 @@ from growthlens.runtime import cached
 from growthlens.sources import schemas
 from growthlens.sources.table import Table
 
-# Tables without a useful date are partitioned into this many hash buckets of their key.
-BUCKETS = 8
-
 
 def latest_per_key(rows: DataFrame, key: str, version: Sequence[str]) -> DataFrame:
     """The row with the highest `version` for each `key`; null is the lowest.
@@ -40,12 +37,11 @@ def merge_changes(
     partitions that a winning change enters or leaves, which is nothing for a replayed delivery.
     A new row takes the columns in `inherit` from the row that it replaces.
     """
-    place = table.partition_by
     # The semi-join lets a small delivery be broadcast over the table instead of shuffling all its keys.
     contested = (
         table.read()
         .join(changes.select(key).distinct(), key, "left_semi")
-        .select(key, *inherit, F.struct(*version).alias("stored_version"), F.col(place).alias("stored_in"))
+        .select(key, *inherit, F.struct(*version).alias("stored_version"), table.partition_name().alias("stored_in"))
     )
     winners = (
         latest_per_key(changes, key, version)
@@ -53,8 +49,8 @@ def merge_changes(
         .where(F.col("stored_version").isNull() | (F.struct(*version) > F.col("stored_version")))
     )
     with cached(winners):
-        places = F.explode(F.array_compact(F.array(place, "stored_in")))
-        if touched := table.partitions_of(winners.select(places.alias(place))):
+        places = winners.select(F.explode(F.array_compact(F.array(table.partition_name(), "stored_in"))))
+        if touched := {row[0] for row in places.distinct().collect()}:
             stored = table.read(touched)
             kept = stored.join(winners.select(key), key, "left_anti")
             table.replace(union_all([kept, winners]).select(*stored.columns), partitions=touched)
@@ -65,10 +61,6 @@ def quarantine(table: Table, rows: DataFrame, id_column: str) -> None:
     table.append(rows.join(table.read().select(id_column), id_column, "left_anti") if table.exists else rows)
 
 
-def _in_buckets(rows: DataFrame, key: str) -> DataFrame:
-    return rows.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(BUCKETS)))
-
-
 class UserStore:
     """The account table under a feed of inserts, changes and deletions.
 
@@ -76,7 +68,7 @@ class UserStore:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(spark, path, partition_by="bucket")
+        self.table = Table(spark, path)
 
     def create(self, users: DataFrame) -> None:
         """Start from a snapshot of the accounts, which any update outranks."""
@@ -85,11 +77,11 @@ class UserStore:
             "update_id": F.lit(None).cast("long"),
             "is_deleted": F.lit(False),
         }
-        self.table.replace(_in_buckets(users.withColumns(unversioned), "user_id"))
+        self.table.replace(users.withColumns(unversioned))
 
     def merge(self, updates: DataFrame) -> None:
         """Apply a delivery: per user the latest `changed_at` wins, then the greatest `update_id`."""
-        merge_changes(self.table, _in_buckets(updates, "user_id"), "user_id", ["changed_at", "update_id"])
+        merge_changes(self.table, updates, "user_id", ["changed_at", "update_id"])
 
     def read(self) -> DataFrame:
         """The remaining users, with the time of the change that last wrote each."""
@@ -124,20 +116,20 @@ class SubscriptionStore:
     """The subscription table under a feed of unpriced billing messages."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(spark, f"{path}/subscriptions", partition_by="bucket")
+        self.table = Table(spark, f"{path}/subscriptions")
         self.quarantine = Table(spark, f"{path}/unpriced_messages")
 
     def create(self, subscriptions: DataFrame) -> None:
         """Start from a snapshot of the subscriptions."""
         unversioned = {"change_id": F.lit(None).cast("long"), "in_snapshot": F.lit(True)}
-        self.table.replace(_in_buckets(subscriptions.withColumns(unversioned), "subscription_id"))
+        self.table.replace(subscriptions.withColumns(unversioned))
 
     def merge(self, messages: DataFrame, prices: DataFrame) -> None:
         """Apply a delivery: per subscription the greatest `change_id` wins. Plans without a price are set aside."""
         is_priced = F.col("revenue_usd").isNotNull()
         with cached(with_price(messages, prices)) as priced:
             quarantine(self.quarantine, priced.where(~is_priced).select(*messages.columns), "change_id")
-            changes = _in_buckets(priced.where(is_priced), "subscription_id")
+            changes = priced.where(is_priced)
             merge_changes(self.table, changes, "subscription_id", ["change_id"], inherit=["in_snapshot"])
 
     def read(self) -> DataFrame:

@@ -19,7 +19,7 @@ from growthlens.domain import (
 from growthlens.functions.dates import days_between, midnight, seconds
 from growthlens.functions.numeric import is_true, or_zero
 from growthlens.functions.properties import json_object
-from growthlens.operators.activity import activity_calendar, distinct_active_sessions
+from growthlens.operators.activity import active_sessions, activity_calendar
 from growthlens.operators.funnels import onboarding_times
 from growthlens.operators.reshape import union_all
 from growthlens.operators.retention import RETURN_WINDOWS, returned_within

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from growthlens.domain import FEATURES
@@ -16,6 +16,9 @@ from growthlens.operators.skew import lookup
 # Sketches of 2^14 slots estimate a distinct count with a standard error of about 0.8%.
 SKETCH_BITS = 14
 
+# The sketches of all scan tasks are merged in this many groups first, so that no one task receives them all.
+MERGE_GROUPS = 256
+
 # The trailing spans of `approx_active_users` in days, and the percentiles of `approx_session_quantiles`.
 ACTIVE_SPANS = {"dau": 1, "wau_7d": 7, "mau_28d": 28}
 PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -89,14 +92,19 @@ def approx_heavy_users(events: DataFrame, *, by: Sequence[str] = ("product",), s
     Every account above `share` is listed, and none below half of it. The sketch is sized so that
     it errs by under a quarter of `share`, and the cut is made midway between the two bounds.
     """
-    cut = 0.75 * share
-    candidates = F.call_function("approx_top_k", F.col("user_id"), F.lit(int(2 / share)), F.lit(int(15 / share)))
+    capacity = F.lit(int(15 / share))
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), capacity)
+    candidates = F.call_function("approx_top_k_estimate", merged, F.lit(int(2 / share)))
     return (
-        events.where(F.col("user_id").isNotNull())
+        _in_merge_groups(events.where(F.col("user_id").isNotNull()), by)
+        .agg(
+            F.count("*").alias("events"),
+            F.call_function("approx_top_k_accumulate", F.col("user_id"), capacity).alias("sketch"),
+        )
         .groupBy(*by)
-        .agg(F.count("*").alias("group_events"), candidates.alias("candidates"))
+        .agg(F.sum("events").alias("group_events"), candidates.alias("candidates"))
         .select(*by, F.inline("candidates").alias("user_id", "estimated_events"), "group_events")
-        .where(F.col("estimated_events") > cut * F.col("group_events"))
+        .where(F.col("estimated_events") > 0.75 * share * F.col("group_events"))
         .withColumnRenamed("group_events", f"{by[0]}_events")
     )
 
@@ -119,9 +127,14 @@ def approx_feature_overlap(
         for first, second in combinations(sorted(features), 2)
     )
     return (
-        active_sessions(sessions)
-        .groupBy(*by)
+        _in_merge_groups(active_sessions(sessions), by)
         .agg(*audiences)
+        .groupBy(*by)
+        .agg(*[F.theta_union_agg(feature, SKETCH_BITS).alias(feature) for feature in features])
         .select(*by, pairs)
         .withColumn("users_both", F.least("users_both", "users_either"))
     )
+
+
+def _in_merge_groups(rows: DataFrame, by: Sequence[str]) -> GroupedData:
+    return rows.withColumn("merge_group", F.pmod(F.spark_partition_id(), MERGE_GROUPS)).groupBy(*by, "merge_group")

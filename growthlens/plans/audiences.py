@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from growthlens import domain
 from growthlens.operators import audiences
 from growthlens.plans.sql_fragments import ACTIVE_ONCE, REPORT_DATE
 from growthlens.runtime import scratch_folder
@@ -11,10 +14,12 @@ from growthlens.sources.publishing import publish_table
 from growthlens.sources.warehouse import Warehouse
 
 
-def feature_nudge_audience(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def feature_nudge_audience(
+    spark: SparkSession, source: str, target: str | None = None, *, as_of: date = domain.REPORT_DATE
+) -> DataFrame:
     """Publish, by campaign date, the users due a day-2 nudge toward code generation."""
     data = Warehouse(spark, source)
-    audience = audiences.feature_nudge_audience(data.users, data.sessions)
+    audience = audiences.feature_nudge_audience(data.users, data.sessions, as_of=as_of)
     return publish_table(audience, target or scratch_folder(spark, "feature_nudge"), "audience", "nudge_date")
 
 
@@ -30,10 +35,12 @@ FROM early GROUP BY 1, 2, 3 HAVING count(*) FILTER (feature_name = 'code_generat
 """
 
 
-def reengagement_audience(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def reengagement_audience(
+    spark: SparkSession, source: str, target: str | None = None, *, as_of: date = domain.REPORT_DATE
+) -> DataFrame:
     """Publish, by campaign date, the task triagers due a day-5 reminder, with how long each was idle."""
     data = Warehouse(spark, source)
-    audience = audiences.reengagement_audience(data.users, data.sessions)
+    audience = audiences.reengagement_audience(data.users, data.sessions, as_of=as_of)
     return publish_table(audience, target or scratch_folder(spark, "reengagement"), "audience", "contact_date")
 
 

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from growthlens import domain
 from growthlens.jobs import analyses, dashboards
 from growthlens.operators import kpis
 from growthlens.plans import engagement, experiments, features, funnels, retention, revenue
@@ -128,10 +131,12 @@ FROM periods GROUP BY 1, 2, 3
 """
 
 
-def user_summary(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def user_summary(
+    spark: SparkSession, source: str, target: str | None = None, *, as_of: date = domain.REPORT_DATE
+) -> DataFrame:
     """Publish one row per user with usage, churn status and running revenue."""
     data = Warehouse(spark, source)
-    summary = kpis.user_summary(data.users, data.sessions, data.events, data.subscriptions)
+    summary = kpis.user_summary(data.users, data.sessions, data.events, data.subscriptions, as_of=as_of)
     return publish_table(summary, target or scratch_folder(spark, "user_summary"), "user_summary")
 
 

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from growthlens import domain
 from growthlens.models import bootstrap, clusters, forecast, propensity, recommendation, retention_odds, uplift
 from growthlens.operators import sketches
 from growthlens.runtime import scratch_folder
@@ -40,10 +43,10 @@ def ab_bootstrap_interval(spark: SparkSession, source: str) -> DataFrame:
     return bootstrap.ab_bootstrap_interval(data.users, data.sessions, data.subscriptions)
 
 
-def engagement_state_forecast(spark: SparkSession, source: str) -> DataFrame:
+def engagement_state_forecast(spark: SparkSession, source: str, *, as_of: date = domain.REPORT_DATE) -> DataFrame:
     """How many existing users will be idle, light, regular or habitual in each of the next twelve weeks."""
     data = Warehouse(spark, source)
-    return forecast.engagement_state_forecast(data.users, data.sessions)
+    return forecast.engagement_state_forecast(data.users, data.sessions, as_of=as_of)
 
 
 def retention_driver_model(spark: SparkSession, source: str) -> DataFrame:

@@ -80,9 +80,7 @@ def incremental_event_load(spark: SparkSession, source: str, target: str | None
     """Load events month by month as they arrived, restating the totals of the dates that each month touches."""
     loader = EventLoader(spark, target or scratch_folder(spark, "event_load"))
     loader.load_by_month(Warehouse(spark, source).events)
-    return loader.history().select(
-        F.to_date("delivery").alias("load_month"), "product", "event_date", "new_events", "total_events", "total_users"
-    )
+    return loader.history().select(F.col("delivery").try_cast("date").alias("load_month"), "*").drop("delivery")
 
 
 INCREMENTAL_EVENT_LOAD_SQL = """

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from growthlens import domain
 from growthlens.operators import preparation
 from growthlens.plans.sql_fragments import ACTIVE, ACTIVE_ONCE, ONBOARDING_STEPS, REPORT_DATE
 from growthlens.runtime import scratch_folder
@@ -48,10 +51,10 @@ FROM session_feed LEFT JOIN app_users USING (user_id)
 """
 
 
-def price_subscriptions(spark: SparkSession, source: str) -> DataFrame:
+def price_subscriptions(spark: SparkSession, source: str, *, as_of: date = domain.REPORT_DATE) -> DataFrame:
     """Plan changes priced from the price list, as they stood on the report date."""
     data = Warehouse(spark, source)
-    return preparation.price_subscriptions(data.table("plan_changes"), data.table("plan_prices"))
+    return preparation.price_subscriptions(data.table("plan_changes"), data.table("plan_prices"), as_of=as_of)
 
 
 PRICE_SUBSCRIPTIONS_SQL = f"""

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from growthlens import domain
 from growthlens.operators import retention
 from growthlens.plans.sql_fragments import (
     ACTIVE,
@@ -39,10 +42,10 @@ FROM app_users LEFT JOIN visits USING (user_id) WHERE activated GROUP BY product
 """
 
 
-def retention_cliff(spark: SparkSession, source: str) -> DataFrame:
+def retention_cliff(spark: SparkSession, source: str, *, as_of: date = domain.REPORT_DATE) -> DataFrame:
     """Each product's daily return rates for 30 days, and the day on which they fall most."""
     data = Warehouse(spark, source)
-    return retention.retention_cliff(data.users, data.sessions)
+    return retention.retention_cliff(data.users, data.sessions, as_of=as_of)
 
 
 RETENTION_CLIFF_SQL = f"""
@@ -80,10 +83,10 @@ WHERE activated AND weeks_since_signup BETWEEN 0 AND 12 GROUP BY 1, 2, 3
 """
 
 
-def cohort_retention_heatmap(spark: SparkSession, source: str) -> DataFrame:
+def cohort_retention_heatmap(spark: SparkSession, source: str, *, as_of: date = domain.REPORT_DATE) -> DataFrame:
     """True weekly retention: signup weeks as rows, weeks since signup as columns."""
     data = Warehouse(spark, source)
-    return retention.cohort_retention_heatmap(data.users, data.sessions)
+    return retention.cohort_retention_heatmap(data.users, data.sessions, as_of=as_of)
 
 
 _HEATMAP_CELLS = [
@@ -106,10 +109,10 @@ FROM members GROUP BY product, cohort_week
 """
 
 
-def cohort_retention_trend(spark: SparkSession, source: str) -> DataFrame:
+def cohort_retention_trend(spark: SparkSession, source: str, *, as_of: date = domain.REPORT_DATE) -> DataFrame:
     """Whether each product's newer signup weeks retain better than its older ones."""
     data = Warehouse(spark, source)
-    return retention.cohort_retention_trend(data.users, data.sessions)
+    return retention.cohort_retention_trend(data.users, data.sessions, as_of=as_of)
 
 
 COHORT_RETENTION_TREND_SQL = f"""
@@ -148,10 +151,10 @@ SELECT *, {percent("returned_users", "starters")} AS retention_pct FROM weeks
 """
 
 
-def churn_status(spark: SparkSession, source: str) -> DataFrame:
+def churn_status(spark: SparkSession, source: str, *, as_of: date = domain.REPORT_DATE) -> DataFrame:
     """Active, at-risk, churned and never-activated users per product and segment."""
     data = Warehouse(spark, source)
-    return retention.churn_status(data.users, data.sessions)
+    return retention.churn_status(data.users, data.sessions, as_of=as_of)
 
 
 _LAST_SEEN = f"""(
@@ -170,10 +173,10 @@ FROM statuses
 """
 
 
-def days_to_churn(spark: SparkSession, source: str) -> DataFrame:
+def days_to_churn(spark: SparkSession, source: str, *, as_of: date = domain.REPORT_DATE) -> DataFrame:
     """How long churned users stayed after signup, per product and segment."""
     data = Warehouse(spark, source)
-    return retention.days_to_churn(data.users, data.sessions)
+    return retention.days_to_churn(data.users, data.sessions, as_of=as_of)
 
 
 DAYS_TO_CHURN_SQL = f"""
@@ -183,10 +186,10 @@ FROM app_users JOIN {_LAST_SEEN} USING (user_id) WHERE {REPORT_DATE} - seen >= 3
 """
 
 
-def first_week_signals(spark: SparkSession, source: str) -> DataFrame:
+def first_week_signals(spark: SparkSession, source: str, *, as_of: date = domain.REPORT_DATE) -> DataFrame:
     """Which first-week behaviours separate users who are still active after a month from the rest."""
     data = Warehouse(spark, source)
-    return retention.first_week_signals(data.users, data.sessions)
+    return retention.first_week_signals(data.users, data.sessions, as_of=as_of)
 
 
 FIRST_WEEK_SIGNALS_SQL = f"""

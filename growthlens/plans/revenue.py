@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from growthlens import domain
 from growthlens.operators import revenue
 from growthlens.plans.sql_fragments import ACTIVE_ONCE, REPORT_DATE, percent, rounded, running_on
 from growthlens.sources.warehouse import Warehouse
@@ -56,9 +59,9 @@ FROM accounts JOIN subscriptions USING (product) GROUP BY product, total_users,
 """
 
 
-def active_mrr(spark: SparkSession, source: str) -> DataFrame:
+def active_mrr(spark: SparkSession, source: str, *, as_of: date = domain.REPORT_DATE) -> DataFrame:
     """The monthly recurring revenue that is running on the report date, per product."""
-    return revenue.active_mrr(Warehouse(spark, source).subscriptions)
+    return revenue.active_mrr(Warehouse(spark, source).subscriptions, as_of=as_of)
 
 
 ACTIVE_MRR_SQL = f"""
@@ -109,10 +112,10 @@ FROM payers
 """
 
 
-def monthly_churn_ltv(spark: SparkSession, source: str) -> DataFrame:
+def monthly_churn_ltv(spark: SparkSession, source: str, *, as_of: date = domain.REPORT_DATE) -> DataFrame:
     """Lifetime value per product and segment from cancellations per 30 paid days."""
     data = Warehouse(spark, source)
-    return revenue.monthly_churn_ltv(data.users, data.subscriptions)
+    return revenue.monthly_churn_ltv(data.users, data.subscriptions, as_of=as_of)
 
 
 MONTHLY_CHURN_LTV_SQL = f"""
@@ -124,9 +127,9 @@ FROM app_users u JOIN {_TENURES} USING (user_id) GROUP BY 1, 2
 """
 
 
-def subscription_survival(spark: SparkSession, source: str) -> DataFrame:
+def subscription_survival(spark: SparkSession, source: str, *, as_of: date = domain.REPORT_DATE) -> DataFrame:
     """The share of subscriptions still running at each age, per product and plan."""
-    return revenue.subscription_survival(Warehouse(spark, source).subscriptions)
+    return revenue.subscription_survival(Warehouse(spark, source).subscriptions, as_of=as_of)
 
 
 SUBSCRIPTION_SURVIVAL_SQL = f"""

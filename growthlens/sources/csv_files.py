@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType, TimestampNTZType
 
-from growthlens.functions.text import column_named
+from growthlens.functions.dates import midnight, whole_seconds_between
+from growthlens.functions.text import column_named, null_if_empty
 
 # Left to its defaults, Spark would escape quotes with a backslash and trim values as it writes.
 _DIALECT = {
@@ -35,6 +36,25 @@ def write_csv(rows: DataFrame, path: str) -> None:
     writer.csv(path, dateFormat="yyyy-MM-dd", lineSep="\n", emptyValue="")
 
 
+def verify_round_trip(written: DataFrame, read_back: DataFrame) -> None:
+    """Raise `ValueError` unless both hold the same rows, by count and by a checksum that ignores row order.
+
+    Allowed for is what CSV cannot hold: empty text becomes null, and times lose their fractions.
+    """
+
+    def as_stored(field: StructField) -> Column:
+        value = column_named(field.name)
+        if field.dataType == TimestampNTZType():
+            return F.struct(F.to_date(value), whole_seconds_between(midnight(value), value))
+        return null_if_empty(value) if field.dataType == StringType() else value
+
+    # Twenty bits of each row's hash add up without overflow for trillions of rows.
+    digest = F.shiftrightunsigned(F.xxhash64(*map(as_stored, written.schema)), 44).alias("digest")
+    signed = written.select(F.lit(1).alias("sign"), digest).union(read_back.select(F.lit(-1), digest))
+    if any(signed.agg(F.sum("sign"), F.sum(F.col("sign") * F.col("digest"))).first()):
+        raise ValueError("The CSV files do not read back as the rows that were written.")
+
+
 def read_csv(
     spark: SparkSession,
     path: str,

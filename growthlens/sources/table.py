@@ -18,7 +18,7 @@ class Table:
     """A table whose latest commit lists, per partition, the folders that hold its rows.
 
     Changes write new files and leave all others alone, so untouched partitions cost nothing and a
-    failed change is invisible. The partition column is a date or a bucket number and never null;
+    failed change is invisible. The partition column is a date or a whole number and never null;
     partitions are named by its text. A commit may carry a `label`, by which a restarted job sees
     that its last step already took effect.
     """
@@ -43,11 +43,15 @@ class Table:
         """The folders that hold each partition."""
         return self._log.latest.get("partitions", {})
 
+    def partition_name(self) -> Column:
+        """The name of the partition into which a row falls."""
+        return F.col(self.partition_by).cast("string") if self.partition_by else F.lit(_WHOLE)
+
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions into which `rows` fall. Only their names are collected."""
         if not self.partition_by:
             return {_WHOLE}
-        return {row[0] for row in rows.select(F.col(self.partition_by).cast("string")).distinct().collect()}
+        return {row[0] for row in rows.select(self.partition_name()).distinct().collect()}
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, optionally of some `partitions` only."""

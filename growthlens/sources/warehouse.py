@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from growthlens.domain import REPORT_DATE
 from growthlens.sources import schemas
 
 # What the analyses need from the four core tables.
@@ -46,10 +48,11 @@ def load_table(spark: SparkSession, name: str, source: str) -> DataFrame:
 
 @dataclass
 class Warehouse:
-    """The tables under `source`, each opened on first use."""
+    """The tables under `source`, each opened on first use, and the date up to which they are complete."""
 
     spark: SparkSession
     source: str
+    as_of: date = REPORT_DATE
 
     def table(self, name: str) -> DataFrame:
         """The table `name`, without any partition column that its layout adds."""

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from growthlens.functions.dates import midnight
 from growthlens.functions.text import column_named
-from growthlens.runtime import estimated_bytes, run_side_by_side, scratch_folder, session_override
+from growthlens.runtime import estimated_bytes, run_side_by_side, scratch_folder
 from growthlens.sources.folders import Folder
 from growthlens.streaming.plumbing import catch_up, read_inbox
 
@@ -26,7 +26,7 @@ def replay(
     """Backfill a streaming `job` with the `rows` of a stored table, unchanged, in `deliveries` of similar size.
 
     The job is stopped after each delivery and restarted from its checkpoint for the next, as it is
-    when a scheduler runs it. Deliveries follow the never-null timestamp `arrival`, if there is one.
+    when a scheduler runs it. Deliveries follow the timestamp `arrival`, if there is one.
     """
     spark = rows.sparkSession
     staging = Folder(spark, scratch_folder(spark, "replay"))
@@ -42,8 +42,7 @@ def replay(
     stores = min(2 + estimated_bytes(rows) // BYTES_PER_STATE_STORE, most_stores)
     for number in range(deliveries):
         staging.move(f"waiting/{number}", f"inbox/{number}")
-        with session_override(spark, "spark.sql.shuffle.partitions", str(stores)):
-            catch_up(spark, writer)
+        catch_up(spark, writer, state_stores=stores)
 
 
 def _by_arrival(rows: DataFrame, arrival: str, deliveries: int) -> list[Column]:
@@ -51,7 +50,7 @@ def _by_arrival(rows: DataFrame, arrival: str, deliveries: int) -> list[Column]:
     day, shares = F.unix_date(F.to_date(arrival)), [index / deliveries for index in range(1, deliveries)]
     days = rows.groupBy(day.alias("day")).count().agg(F.percentile("day", shares, F.col("count"))).first()[0]
     cuts = [midnight(F.date_from_unix_date(F.lit(int(cut)))) for cut in days or [0] * len(shares)]
-    has_arrived = [F.lit(False), *[F.col(arrival) < cut for cut in cuts], F.lit(True)]
+    has_arrived = [F.lit(False), *[F.col(arrival).isNotNull() & (F.col(arrival) < cut) for cut in cuts], F.lit(True)]
     return [by_now & ~before for before, by_now in pairwise(has_arrived)]
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +15,8 @@ from growthlens.sources.table import Table, upsert
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+_starting = threading.Lock()
+
 
 def read_inbox(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame:
     """A stream of the Parquet files that appear anywhere under `inbox`, however old their timestamps are."""
@@ -22,8 +25,13 @@ def read_inbox(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame
 
 def for_each_batch(rows: DataFrame, target: str, apply: Callable[[DataFrame, str], None]) -> DataStreamWriter:
     """A writer that calls `apply` with each micro-batch and a label that a retry of it repeats."""
-    writer = rows.writeStream.option("checkpointLocation", f"{target}/checkpoint")
-    return writer.foreachBatch(lambda batch, batch_id: apply(batch, f"batch {batch_id}"))
+
+    def apply_with_label(batch: DataFrame, batch_id: int) -> None:
+        # Batch numbers start over with a new checkpoint; the query id tells the two series apart.
+        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        apply(batch, f"query {query_id} batch {batch_id}")
+
+    return rows.writeStream.option("checkpointLocation", f"{target}/checkpoint").foreachBatch(apply_with_label)
 
 
 def for_each_result(
@@ -61,15 +69,22 @@ def upsert_changes(aggregate: DataFrame, key: str, target: str, name: str) -> Da
     return for_each_result(aggregate, target, apply)
 
 
-def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-    """Start a stream. Unless the session says otherwise, its state stays on disk and only changes are uploaded."""
+def start(spark: SparkSession, writer: DataStreamWriter, *, state_stores: int | None = None) -> StreamingQuery:
+    """Start a stream. Unless the session says otherwise, its state stays on disk and only changes are uploaded.
+
+    The first start fixes the number of `state_stores` for good; by default there is one per shuffle partition.
+    """
+    partitions = "spark.sql.shuffle.partitions"
+    # A query copies the session's settings as it starts, so they are changed for that moment only.
     with (
+        _starting,
+        session_override(spark, partitions, str(state_stores or spark.conf.get(partitions))),
         session_default(spark, "spark.sql.streaming.stateStore.providerClass", ROCKSDB),
         session_default(spark, "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true"),
     ):
         return writer.start()
 
 
-def catch_up(spark: SparkSession, writer: DataStreamWriter) -> None:
+def catch_up(spark: SparkSession, writer: DataStreamWriter, *, state_stores: int | None = None) -> None:
     """Process everything that has arrived since the last run, then stop."""
-    start(spark, writer.trigger(availableNow=True)).awaitTermination()
+    start(spark, writer.trigger(availableNow=True), state_stores=state_stores).awaitTermination()

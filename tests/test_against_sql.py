@@ -1,6 +1,9 @@
 """Every query that has a plain SQL statement returns what DuckDB makes of that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
+from pyspark.sql import SparkSession
 
 from growthlens.plans.catalog import QUERIES, plain_sql
 from tests.comparison import assert_matches_sql
@@ -25,18 +28,35 @@ SENSITIVE_TO_EMPTY_INPUT = [
     "stream_session_pairs",
 ]
 
+CASES = [
+    *[(name, "small_source") for name in STATED],
+    *[(name, "awkward_source") for name in STATED],
+    *[(name, "empty_source") for name in SENSITIVE_TO_EMPTY_INPUT],
+]
+
+
+def compare(spark: SparkSession, name: str, source: str, may_broadcast: bool) -> None:
+    session = spark.newSession()
+    if not may_broadcast:
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert_matches_sql(QUERIES[name](session, source), plain_sql(name), source)
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_the_sample_tables(spark, small_source, name):
-    assert_matches_sql(QUERIES[name](spark, small_source), plain_sql(name), small_source)
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """Runs the selected cases several at a time, since one small query leaves most cores idle.
 
-@pytest.mark.usefixtures("no_broadcast")
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_rows_with_shuffle_joins(spark, awkward_source, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_source), plain_sql(name), awkward_source)
+    The awkward tables are joined by shuffling, as large ones would be.
+    """
+    selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(5)
+    yield {
+        (name, tables): pool.submit(compare, spark, name, request.getfixturevalue(tables), tables != "awkward_source")
+        for name, tables in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", SENSITIVE_TO_EMPTY_INPUT)
-def test_on_empty_tables(spark, empty_source, name):
-    assert_matches_sql(QUERIES[name](spark, empty_source), plain_sql(name), empty_source)
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_the_query_matches_its_sql(comparisons, case):
+    comparisons[case].result()

@@ -15,7 +15,7 @@ from growthlens.operators.records import parse_records
 from growthlens.operators.reshape import small_table
 from growthlens.runtime import session_override
 from growthlens.sources import schemas
-from growthlens.sources.csv_files import read_csv, write_csv
+from growthlens.sources.csv_files import read_csv, verify_round_trip, write_csv
 from growthlens.sources.deliveries import read_records, unpack_delivery
 from growthlens.sources.publishing import published, read_published
 from growthlens.sources.warehouse import Warehouse
@@ -62,6 +62,12 @@ def test_an_extract_spells_values_plainly_and_a_rerun_replaces_it(spark, frames,
     assert records_in(extract / "events") == [["2026-01-04 00:00:01"]]
 
 
+@pytest.mark.parametrize("read_back", [[user("a")], [user("a"), user("a ")], [user("a")] * 3])
+def test_a_lost_changed_or_added_row_fails_the_round_trip(frames, read_back):
+    with pytest.raises(ValueError, match="read back"):
+        verify_round_trip(frames.users(user("a"), user("a")), frames.users(*read_back))
+
+
 def test_types_are_inferred_only_on_request(spark, tmp_path):
     (tmp_path / "a.csv").write_text("n,flag\n1,True\n")
     assert read_csv(spark, str(tmp_path)).first() == ("1", "True")

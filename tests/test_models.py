@@ -13,7 +13,7 @@ from growthlens.plans import estimates
 from growthlens.plans.sql_fragments import ACTIVE, ACTIVE_ONCE
 from growthlens.sources.publishing import published, read_published
 from growthlens.sources.warehouse import Warehouse
-from tests.builders import day, session, user, values
+from tests.builders import day, session, user, values, write_tables
 from tests.comparison import assert_matches_sql, assert_same_rows, connect
 
 # Each scoring job, the users and labels that it must return, and the area under the curve that it must reach.
@@ -150,15 +150,15 @@ def test_suggestions_come_from_earlier_users_and_not_from_the_future(frames, tmp
     assert values(suggestions, "suggested_feature") == ["plugins"] * 3
 
 
-def test_uplift_is_recovered_for_users_outside_the_experiment(frames, tmp_path):
+def test_uplift_is_recovered_for_users_outside_the_experiment(spark, tmp_path):
     random, true_uplift = np.random.default_rng(0), {"ios": 0.2, "web": 0.0, "android": -0.1}
     rows = []
     for number in range(30_000):
         platform, arm = list(true_uplift)[number % 3], ["control", "treatment", None][number // 3 % 3]
         activated = bool(random.random() < 0.5 + true_uplift[platform] * (arm == "treatment"))
         rows.append(user(str(number), platform=platform, ab_variant=arm, activated=activated, country=str(number % 7)))
-    users = frames.users(*rows)
-    scores = uplift.ab_uplift_model(users, str(tmp_path))
+    users = Warehouse(spark, write_tables(tmp_path, {"app_users": rows})).users
+    scores = uplift.ab_uplift_model(users, str(tmp_path / "uplift"))
     assert scores.count() == len(rows)
     held_out = scores.where("ab_variant IS NULL").join(users, "user_id").groupBy("platform").avg("uplift")
     assert dict(held_out.collect()) == pytest.approx(true_uplift, abs=0.035)

@@ -153,3 +153,11 @@ def test_an_event_load_resumes_after_a_crash_at_any_step(spark, frames, tmp_path
     assert loader.events.read().count() == 3
     assert loader.daily_totals.read().collect() == [("p", day(0), 3, 2)]
     assert sorted(values(loader.history(), "delivery", "new_events")) == [("2026-01-01", 1), ("2026-02-01", 2)]
+
+
+def test_an_interrupted_delivery_is_finished_before_another_one_starts(spark, frames, tmp_path):
+    with pytest.raises(Crash), crash_at_commit("restatements"):
+        EventLoader(spark, str(tmp_path)).load("first", frames.events(event("a", "x")))
+    loader = EventLoader(spark, str(tmp_path))
+    loader.load_by_month(frames.events(event("a", "x", at(1), received_at=None)))
+    assert sorted(values(loader.daily_totals.read(), "event_date", "total_events")) == [(day(0), 1), (day(1), 1)]

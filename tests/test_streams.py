@@ -9,7 +9,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from growthlens.streaming import activity, events, onboarding, sessions
-from growthlens.streaming.plumbing import catch_up, read_inbox
+from growthlens.streaming.backfill import replay
+from growthlens.streaming.plumbing import catch_up, for_each_batch, read_inbox
 from tests.builders import SCHEMAS, arrow_table, at, day, event, export_row, session, step, user, values
 from tests.faults import crash_at_commit
 
@@ -45,6 +46,28 @@ def test_ingest_stores_each_event_once(spark, tmp_path):
     assert [row.asDict() for row in stored.collect()] == expected
 
 
+def test_ingest_survives_the_loss_of_its_checkpoint(spark, tmp_path):
+    def with_new_checkpoint(rows, target):
+        return events.ingest_events(rows, target).option("checkpointLocation", str(tmp_path / uuid.uuid4().hex))
+
+    feed = Feed(spark, tmp_path, "app_events", with_new_checkpoint)
+    feed.deliver(event("a", "x"))
+    feed.deliver(event("b", "x"))
+    assert sorted(values(events.event_table(spark, feed.target).read(), "user_id")) == ["a", "b"]
+
+
+def test_a_replay_delivers_every_row_once_even_without_an_arrival_time(frames, tmp_path):
+    rows = frames.events(*[event("a", "x", at(number)) for number in range(9)], event("a", "x", received_at=None))
+    batches = []
+
+    def collecting(stream):
+        return for_each_batch(stream, str(tmp_path), lambda batch, _: batches.append(values(batch, "event_id")))
+
+    replay(rows, collecting, arrival="received_at")
+    assert len(batches) == 3 and all(batches)
+    assert [event_id for batch in batches for event_id in sorted(batch)] == values(rows, "event_id")
+
+
 def test_forwarding_keeps_copies_and_doubles_nothing_on_restart(spark, tmp_path):
     feed = Feed(spark, tmp_path, "export_rows", partial(events.forward_events, token="made-up", size=2))
     feed.deliver(*map(export_row, "aab"))
