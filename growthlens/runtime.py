@@ -82,12 +82,15 @@ def session_default(spark: SparkSession, name: str, value: str) -> Iterator[None
 @contextmanager
 def session_override(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Within the block, give a setting this value whatever the session says."""
-    previous = spark.conf.get(name)
+    previous = spark.conf.get(name, None)
     spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(name, previous)
+        if previous is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, previous)
 
 
 def estimated_bytes(rows: DataFrame) -> int:
