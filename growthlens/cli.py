@@ -58,12 +58,12 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     given = {name: value for name in ("target", "as_of") if (value := getattr(options, name))}
     if unknown := sorted(given.keys() - inspect.signature(query).parameters.keys()):
         raise SystemExit(f"{options.name} takes no --{unknown[0].replace('_', '-')}.")
-    return query(spark, published(spark, options.source), **given)
+    return query(spark, options.source, **given)
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run Spark SQL over the views users, sessions, events and subscriptions."""
-    _warehouse(spark, options).register_views()
+    Warehouse(spark, options.source).register_views()
     return spark.sql(options.statement)
 
 
@@ -74,24 +74,24 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _analyse(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Save some or all of the eighteen standard analyses."""
-    source = published(spark, options.source)
     return analyses.run_analyses(
-        spark, source, options.target, options.names, run_id=options.run_id, as_of=options.as_of
+        spark, options.source, options.target, options.names, run_id=options.run_id, as_of=options.as_of
     )
 
 
 def _merge(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Apply the change feed in the source to a stored table, creating that from the source the first time."""
-    data = _warehouse(spark, options)
-    store_class, snapshot, inputs = {
-        "users": (merges.UserStore, "app_users", ["user_updates"]),
-        "sessions": (merges.SessionStore, "app_sessions", ["session_feed", "app_users"]),
-        "subscriptions": (merges.SubscriptionStore, "subscriptions", ["plan_changes", "plan_prices"]),
-    }[options.table]
-    store = store_class(spark, options.target)
+    """Apply the change feed in the source to a table of the warehouse in the target."""
+    feed, warehouse = Warehouse(spark, options.source), Warehouse(spark, options.target)
+    if options.table == "users":
+        store, inputs = merges.UserStore(spark, options.target), [feed.table("user_updates")]
+    elif options.table == "sessions":
+        store, inputs = merges.SessionStore(spark, options.target), [feed.table("session_feed"), warehouse.users]
+    else:
+        store = merges.SubscriptionStore(spark, options.target)
+        inputs = [feed.table("plan_changes"), feed.table("plan_prices")]
     if not store.table.exists:
-        store.create(data.table(snapshot))
-    store.merge(*map(data.table, inputs))
+        store.create(getattr(warehouse, options.table))
+    store.merge(*inputs)
     return store.read()
 
 
@@ -117,7 +117,7 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     elif options.job == "experiment":
         if not options.warehouse:
             raise SystemExit("The experiment stream needs --warehouse for the user table.")
-        users = Warehouse(spark, published(spark, options.warehouse)).users
+        users = Warehouse(spark, options.warehouse).users
         rows = plumbing.read_inbox(spark, options.source, schemas.EVENTS)
         writer = onboarding.monitor_experiment(rows, users, options.target)
     else:
@@ -130,10 +130,6 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
         plumbing.catch_up(spark, writer)
 
 
-def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
-    return Warehouse(spark, published(spark, options.source))
-
-
 def _credential(variable: str) -> str:
     if not os.environ.get(variable):
         raise SystemExit(f"Set {variable} in the environment.")

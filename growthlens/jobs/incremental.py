@@ -21,7 +21,7 @@ class EventLoader:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self.events = Table(spark, f"{path}/events", partition_by="event_date")
+        self.events = Table(spark, f"{path}/app_events", partition_by="event_date")
         self.daily_totals = Table(spark, f"{path}/daily_totals")
         self.restatements = Table(spark, f"{path}/restatements")
         self._receipts = Folder(spark, f"{path}/finished")

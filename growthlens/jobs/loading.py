@@ -16,8 +16,7 @@ from growthlens.runtime import cached, run_side_by_side
 from growthlens.sources import schemas
 from growthlens.sources.csv_files import read_csv, verify_round_trip, write_csv
 from growthlens.sources.deliveries import read_records, table_files
-from growthlens.sources.publishing import materialize, publish_table, publishing
-from growthlens.sources.warehouse import table_path
+from growthlens.sources.publishing import materialize, publish_table, publishing, table_path
 
 
 @dataclass(frozen=True)

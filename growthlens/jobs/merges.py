@@ -1,7 +1,8 @@
 """Applying change feeds to stored tables.
 
 Every merge is one commit, so a failure leaves the table as it was. Stored rows remember which
-change wrote them, so deliveries may come in any order and any number of times.
+change wrote them, so deliveries may come in any order and any number of times. A store whose
+`path` is a warehouse keeps that warehouse's table current for every report.
 """
 
 from __future__ import annotations
@@ -68,7 +69,7 @@ class UserStore:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(spark, path)
+        self.table = Table(spark, f"{path}/app_users")
 
     def create(self, users: DataFrame) -> None:
         """Start from a snapshot of the accounts, which any update outranks."""
@@ -92,7 +93,7 @@ class SessionStore:
     """The date-partitioned session table under a feed of late and corrected reports."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(spark, f"{path}/sessions", partition_by="session_date")
+        self.table = Table(spark, f"{path}/app_sessions", partition_by="session_date")
         self.quarantine = Table(spark, f"{path}/unknown_user_reports")
 
     def create(self, sessions: DataFrame) -> None:

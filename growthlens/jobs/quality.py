@@ -9,8 +9,7 @@ from growthlens.functions.numeric import total
 from growthlens.operators.quality import integrity_audits
 from growthlens.operators.reshape import union_all
 from growthlens.operators.tracking import summarize_findings, tracking_findings
-from growthlens.sources.publishing import publish_table, publishing
-from growthlens.sources.warehouse import table_path
+from growthlens.sources.publishing import publish_table, publishing, table_path
 
 
 def validate_tracking_plan(events: DataFrame, tracking_plan: DataFrame, target: str) -> DataFrame:

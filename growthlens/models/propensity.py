@@ -17,8 +17,7 @@ from growthlens.functions.numeric import count_distinct_small, is_true, ratio
 from growthlens.models.classifier import category_encoder, fit_classifier, save_and_reload
 from growthlens.operators.activity import distinct_active_sessions, sessions_near_signup, started_by
 from growthlens.runtime import cached
-from growthlens.sources.publishing import materialize, publishing
-from growthlens.sources.warehouse import table_path
+from growthlens.sources.publishing import materialize, publishing, table_path
 
 # What is known about an account at signup.
 SIGNUP_ATTRIBUTES = ("product", "plan_type", "country", "platform", "signup_source", "ab_variant")

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from growthlens.models.classifier import CATEGORY_SLOTS, category_encoder, fit_classifier, save_and_reload
 from growthlens.operators.experiments import ACTIVATION, Experiment
-from growthlens.sources.publishing import materialize, publishing
-from growthlens.sources.warehouse import table_path
+from growthlens.sources.publishing import materialize, publishing, table_path
 
 # What is fixed before the treatment can act. Segments and retention flags are outcomes, not inputs.
 PRE_TREATMENT_ATTRIBUTES = ("product", "plan_type", "country", "platform", "signup_source")

@@ -50,7 +50,7 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
 
 
 def detect_csv_schema(lines: DataFrame) -> DataFrame:
-    """The most frequent type in each column of each delivered table, judged on all of its values.
+    """The most frequent type in each column of each delivered table, going by all of its values.
 
     `lines` has `table_name`, `file_name`, `line_no` and `line_text`. Column names come from the
     header of a table's first file. Values are tallied per record width first, and only then is the

@@ -12,8 +12,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._jvm = spark._jvm
-        self._path_class = self._jvm.org.apache.hadoop.fs.Path
+        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
         hadoop_settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._path_class(self.path).getFileSystem(hadoop_settings)
 

@@ -18,20 +18,21 @@ from pyspark.sql.types import StructType
 
 from growthlens.runtime import run_side_by_side, session_default
 from growthlens.sources.folders import Folder
-from growthlens.sources.warehouse import table_path
 
 # Folders are named like partitions so that one scan can span several of them.
 WRITE_COLUMN = "write"
 
+COMMITS = "_commits"
+
 
 class CommitLog:
     """The numbered commit files of a target. It has one writer at a time; a stale one fails to commit."""
 
     def __init__(self, spark: SparkSession, target: str):
         self.folder = Folder(spark, target)
-        name = self.folder.last_name("_commits/*.json")
+        name = self.folder.last_name(f"{COMMITS}/*.json")
         self._version = int(name.removesuffix(".json")) if name else 0
-        self.latest: dict = json.loads(self.folder.read_text(f"_commits/{name}")) if name else {}
+        self.latest: dict = json.loads(self.folder.read_text(f"{COMMITS}/{name}")) if name else {}
 
     def new_write(self) -> str:
         """The name of an unused subfolder for the next version's files."""
@@ -39,7 +40,7 @@ class CommitLog:
 
     def commit(self, record: dict) -> None:
         """Make `record` the latest one."""
-        self.folder.create_text(f"_commits/{self._version + 1:012d}.json", json.dumps(record))
+        self.folder.create_text(f"{COMMITS}/{self._version + 1:012d}.json", json.dumps(record))
         self._version += 1
         self.latest = record
 
@@ -59,6 +60,11 @@ def published(spark: SparkSession, target: str) -> str:
     return f"{log.folder.path}/{log.latest['folder']}" if log.latest else target
 
 
+def table_path(folder: str, name: str) -> str:
+    """Where the table `name` lies within `folder`."""
+    return f"{folder}/{name}.parquet"
+
+
 def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Write `rows` to a new folder.
 

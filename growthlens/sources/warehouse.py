@@ -1,4 +1,8 @@
-"""The input tables, opened by name from a folder that holds one `<name>.parquet` each."""
+"""The input tables, opened by name.
+
+A source is a folder with one `<name>.parquet` per table, or the target of a load. A table that
+merges or streams keep current in `<source>/<name>` takes precedence over either.
+"""
 
 from __future__ import annotations
 
@@ -7,9 +11,14 @@ from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from growthlens.domain import REPORT_DATE
 from growthlens.sources import schemas
+from growthlens.sources.folders import Folder
+from growthlens.sources.publishing import COMMITS, published, table_path
+from growthlens.sources.table import Table
 
 # What the analyses need from the four core tables.
 CORE_TABLES = {
@@ -35,15 +44,9 @@ class SchemaMismatch(ValueError):
     """A stored table lacks a declared column or holds it with another type."""
 
 
-def table_path(folder: str, name: str) -> str:
-    """Where the table `name` lies within `folder`."""
-    return f"{folder}/{name}.parquet"
-
-
 def load_table(spark: SparkSession, name: str, source: str) -> DataFrame:
-    """Scan a table. A declared schema spares the job that would infer one; other tables bring their own."""
-    reader = spark.read.schema(_DECLARED[name]) if name in _DECLARED else spark.read
-    return reader.parquet(table_path(source, name))
+    """Scan one table of `source`."""
+    return Warehouse(spark, source).table(name)
 
 
 @dataclass
@@ -55,9 +58,10 @@ class Warehouse:
     as_of: date = REPORT_DATE
 
     def table(self, name: str) -> DataFrame:
-        """The table `name`, without any partition column that its layout adds."""
-        rows = load_table(self.spark, name, self.source)
-        return rows.select(*_DECLARED[name].names) if name in _DECLARED else rows
+        """The declared columns of the table `name`, or all columns of one that has no declared schema."""
+        declared = _DECLARED.get(name)
+        rows = self._open(name, declared)
+        return rows.select(*declared.names) if declared and rows.columns != declared.names else rows
 
     @cached_property
     def users(self) -> DataFrame:
@@ -83,7 +87,7 @@ class Warehouse:
         """Raise `SchemaMismatch` unless the files of the core tables have the declared columns and types."""
         problems = []
         for name, declared in CORE_TABLES.items():
-            stored = dict(self.spark.read.parquet(table_path(self.source, name)).dtypes)
+            stored = dict(self._open(name).dtypes)
             for field in declared:
                 expected, found = field.dataType.simpleString(), stored.get(field.name, "missing")
                 if found != expected:
@@ -95,3 +99,20 @@ class Warehouse:
         """Make the core tables available to `spark.sql` as users, sessions, events and subscriptions."""
         for view in ("users", "sessions", "events", "subscriptions"):
             getattr(self, view).createOrReplaceTempView(view)
+
+    def _open(self, name: str, schema: StructType | None = None) -> DataFrame:
+        """The stored rows. A `schema` spares the job that would infer one."""
+        if self._folder.exists(f"{name}/{COMMITS}"):
+            rows = Table(self.spark, f"{self.source}/{name}").read()
+            return rows.where(~F.col("is_deleted")) if "is_deleted" in rows.columns else rows
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        return reader.parquet(table_path(self._snapshot, name))
+
+    @cached_property
+    def _folder(self) -> Folder:
+        return Folder(self.spark, self.source)
+
+    @cached_property
+    def _snapshot(self) -> str:
+        """The folder of the plain tables, looked up once so that all of them come from the same load."""
+        return published(self.spark, self.source) if self._folder.exists(COMMITS) else self.source

@@ -18,7 +18,7 @@ LATE_AFTER_SECONDS = 3_600
 
 def event_table(spark: SparkSession, target: str) -> Table:
     """The table that `ingest_events` fills."""
-    return Table(spark, f"{target}/events", partition_by="event_date")
+    return Table(spark, f"{target}/app_events", partition_by="event_date")
 
 
 def ingest_events(events: DataFrame, target: str) -> DataStreamWriter:

@@ -43,7 +43,7 @@ def small_source() -> str:
 
 @pytest.fixture(scope="session")
 def large_source() -> str:
-    """Sample tables with enough users to judge estimates and models by."""
+    """Sample tables with enough users to measure estimates and models on."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 

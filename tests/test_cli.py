@@ -6,9 +6,10 @@ from pathlib import Path
 import pytest
 
 from growthlens import cli
+from growthlens.plans.dashboards import executive_kpis
 from growthlens.sources.table import Table
 from tests.awkward_tables import GOOD_LINES
-from tests.builders import values
+from tests.builders import at, day, session, subscription, user, values, write_tables
 
 
 @pytest.fixture
@@ -52,9 +53,25 @@ def test_an_upload_takes_its_token_from_the_environment(run, awkward_source, tmp
     assert {envelope["properties"]["token"] for envelope in json.loads(batch.read_text())} == {"made-up"}
 
 
-def test_merges_and_streams_keep_their_tables_in_the_target(spark, run, awkward_source, tmp_path):
-    assert "inserted" in run("merge", "subscriptions", "--source", awkward_source, "--target", tmp_path / "billing")
-
+def test_reports_see_what_was_merged_into_their_warehouse(spark, run, tmp_path):
+    tables = {
+        "app_users": [user("stays"), user("leaves")],
+        "user_updates": [user("leaves", update_id=1, changed_at=at(), is_deleted=True)],
+        "session_feed": [session("stays", report_id=1, message_count=7), session("leaves", report_id=2)],
+        "plan_changes": [subscription("stays", change_id=1)],
+        "plan_prices": [{"plan_type": "pro", "price_usd": 9}],
+    }
+    warehouse = write_tables(tmp_path, tables)
+    for table in ("users", "sessions", "subscriptions"):
+        run("merge", table, "--source", warehouse, "--target", warehouse)
+    headline = executive_kpis(spark, warehouse)
+    assert values(headline, "total_users", "avg_msgs_per_session", "mrr_usd") == [(1, 7.0, 9)]
+    assert "at_risk" in run("query", "churn_status", "--source", warehouse, "--as-of", day(14))
+    with pytest.raises(SystemExit, match="takes no --as-of"):
+        run("query", "ab_z_test", "--source", warehouse, "--as-of", day(14))
+
+
+def test_a_stream_catches_up_with_its_inbox(spark, run, awkward_source, tmp_path):
     (tmp_path / "inbox").mkdir()
     (tmp_path / "inbox" / "first.parquet").write_bytes(Path(awkward_source, "app_sessions.parquet").read_bytes())
     run("stream", "daily-activity", "--source", tmp_path / "inbox", "--target", tmp_path / "live")

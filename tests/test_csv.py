@@ -132,9 +132,9 @@ def test_a_load_is_repeatable_explains_its_rejections_and_feeds_the_reports(spar
         "invalid_event_timestamp": "e4,,,,2026-02-30 00:00:00,,",
     }
 
-    data = Warehouse(spark, published(spark, target))
+    data, folder = Warehouse(spark, target), published(spark, target)
     data.check()
     assert data.events.count() == 2
-    assert Path(data.source, "app_events.parquet/event_date=2026-01-04").is_dir()
-    assert Path(data.source, "app_sessions.parquet/session_date=2026-01-04").is_dir()
+    assert Path(folder, "app_events.parquet/event_date=2026-01-04").is_dir()
+    assert Path(folder, "app_sessions.parquet/session_date=2026-01-04").is_dir()
     assert values(executive_kpis(data.users, data.sessions, data.subscriptions), "avg_session_mins") == [1.0]

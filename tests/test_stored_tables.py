@@ -139,7 +139,7 @@ def test_a_merge_that_crashes_changes_nothing_and_can_be_repeated(spark, frames,
     assert values(store().quarantine.read(), "change_id") == [3]
 
 
-@pytest.mark.parametrize("failing_table", ["events", "restatements", "daily_totals"])
+@pytest.mark.parametrize("failing_table", ["app_events", "restatements", "daily_totals"])
 def test_an_event_load_resumes_after_a_crash_at_any_step(spark, frames, tmp_path, failing_table):
     early, late = event("a", "x"), [event(name, "x", received_at=at(30)) for name in "ab"]
     EventLoader(spark, str(tmp_path)).load_by_month(frames.events(early))

@@ -39,7 +39,7 @@ def test_ingest_stores_each_event_once(spark, tmp_path):
     feed = Feed(spark, tmp_path, "app_events", events.ingest_events)
     old, recent, very_late = event("a", "x"), event(None, "x", at(100)), event("a", "x", at(-400))
     feed.deliver(old, old, recent)
-    feed.deliver(old, very_late, crashing_at=("events",))
+    feed.deliver(old, very_late, crashing_at=("app_events",))
     feed.deliver(recent)
     stored = events.event_table(spark, feed.target).read().drop("event_date").orderBy("event_id")
     expected = [{"session_id": None, **row} for row in (old, recent, very_late)]
