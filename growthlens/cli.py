@@ -69,7 +69,9 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Load a folder of CSV files into typed tables."""
-    return loading.ingest_tables(spark, options.source, options.target, line_end=options.line_end)
+    return loading.ingest_tables(
+        spark, options.source, options.target, line_end=options.line_end, allow_missing=options.allow_missing
+    )
 
 
 def _analyse(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -160,11 +162,14 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--as-of", type=date.fromisoformat, help="the report date, for queries that have one")
 
     command("sql", _sql, needs_target=False).add_argument("statement")
-    accept_crlf(command("load", _load))
     command("merge", _merge).add_argument("table", choices=["users", "sessions", "subscriptions"])
 
+    load = command("load", _load)
+    accept_crlf(load)
+    load.add_argument("--allow-missing", action="store_true", help="load a table that has no files as empty")
+
     analyse = command("analyse", _analyse)
-    analyse.add_argument("names", nargs="*", help="by default all")
+    analyse.add_argument("names", nargs="*", choices=analyses.ANALYSES, metavar="name", help="by default all")
     analyse.add_argument("--as-of", type=date.fromisoformat, default=REPORT_DATE, help="the report date")
     analyse.add_argument("--run-id", default=date.today().isoformat(), help="repeat it to resume; by default today")
 

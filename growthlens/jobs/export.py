@@ -25,7 +25,7 @@ def prepare_export_file(events: DataFrame, users: DataFrame, target: str) -> Dat
     spark, wide = events.sparkSession, flatten_events(events, users)
     with publishing(spark, target) as folder:
         write_csv(wide, folder)
-    return read_csv(spark, folder, wide.schema.toNullable())
+    return read_csv(spark, folder, wide.schema.toNullable(), multi_line=True)
 
 
 def write_event_batches(
@@ -103,6 +103,8 @@ class Upload:
             pending = batches.where(F.col("wave") == wave)
             if str(wave) in self._ledger.partitions:
                 pending = pending.join(self._ledger.read([str(wave)]).select("batch_no"), "batch_no", "left_anti")
+                if pending.isEmpty():
+                    continue
             self._ledger.append(deliver_batches(pending, receiver).withColumn("wave", F.lit(wave)))
 
     def ledger(self) -> DataFrame:

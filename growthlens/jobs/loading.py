@@ -37,17 +37,25 @@ DELIVERED_TABLES = {
 }
 
 
-def ingest_tables(spark: SparkSession, source: str, target: str, *, line_end: str = "\n") -> DataFrame:
+def ingest_tables(
+    spark: SparkSession, source: str, target: str, *, line_end: str = "\n", allow_missing: bool = False
+) -> DataFrame:
     """Load the CSV delivery in `source` as the four core tables of `target`, and account for every record.
 
     Bad lines go to the table `rejected_lines` with their file, text and reason. A delivery is a
     full snapshot: all five tables are published together in place of the previous ones, so loading
-    it again leaves the same rows. The result counts the stored rows per table, status and date.
+    it again leaves the same rows. A table without files would thus be emptied, which is refused
+    without `allow_missing`. The result counts the stored rows per table, status and date.
     """
+    files = {name: table_files(spark, source, name) for name in DELIVERED_TABLES}
+    missing = [name for name, paths in files.items() if not paths]
+    if missing and not allow_missing:
+        raise FileNotFoundError(f"{source} has no files for {', '.join(missing)}.")
+
     with publishing(spark, target) as folder:
 
         def load(name: str) -> DataFrame:
-            return _load_table(read_records(spark, table_files(spark, source, name), line_end=line_end), name, folder)
+            return _load_table(read_records(spark, files[name], line_end=line_end), name, folder)
 
         outcomes = run_side_by_side(spark, load, DELIVERED_TABLES)
 
@@ -94,7 +102,7 @@ def publish_csv_extract(spark: SparkSession, tables: Mapping[str, DataFrame], ta
 
         def extract(name: str) -> DataFrame:
             write_csv(tables[name], f"{folder}/{name}")
-            read_back = read_csv(spark, f"{folder}/{name}", tables[name].schema)
+            read_back = read_csv(spark, f"{folder}/{name}", tables[name].schema, multi_line=True)
             verify_round_trip(tables[name], read_back)
             return column_profile(read_back).select(F.lit(name).alias("table_name"), "*")
 

@@ -13,6 +13,7 @@ from growthlens.functions.dates import days_between
 from growthlens.functions.numeric import is_true, percent, percent_of_rows, ratio, total
 from growthlens.operators.activity import distinct_active_sessions, mean_messages, mean_minutes, session_totals
 from growthlens.operators.reshape import join_groups, spread_rows
+from growthlens.operators.skew import lookup
 
 DAYS_PER_MONTH = 30
 
@@ -244,34 +245,50 @@ def subscription_survival(
     )
 
 
+def plan_timelines(subscriptions: DataFrame) -> DataFrame:
+    """Per payer, a `timeline` of the `plan` held `since` each date on which one of their subscriptions starts or ends.
+
+    The plan is that of the running subscription with the latest start, then the greatest id, and
+    null while none runs. A timeline has at most one entry per date, however many subscriptions overlap.
+    """
+    spans = subscriptions.groupBy("user_id", "change_date", "churn_date").agg(
+        F.max(F.struct("change_date", "subscription_id", "to_plan")).alias("subscription")
+    )
+    turning_points = subscriptions.groupBy("user_id").agg(
+        F.array_union(F.collect_set("change_date"), F.collect_set("churn_date")).alias("turning_points")
+    )
+    affected = F.filter("turning_points", lambda day: running_on(day) | (day == F.col("churn_date")))
+    return (
+        lookup(spans, turning_points, ["user_id"], spread_by="subscription", hot_keys_from=subscriptions)
+        .withColumn("since", F.explode(affected))
+        .groupBy("user_id", "since")
+        .agg(F.max(F.when(running_on(F.col("since")), F.col("subscription")))["to_plan"].alias("plan"))
+        .groupBy("user_id")
+        .agg(F.collect_list(F.struct("since", "plan")).alias("timeline"))
+    )
+
+
 def usage_by_plan_held(
     users: DataFrame, sessions: DataFrame, subscriptions: DataFrame, *, by: Sequence[str] = ("product",)
 ) -> DataFrame:
     """Engagement by the plan that the user held on the day of each session.
 
-    That is the plan of the latest subscription running on the day, else the plan at signup. `by`
-    names session columns. Sessions are reduced to days and subscriptions to distinct date spans
-    before they meet, so the calendar bounds what any one user contributes to the range join.
+    That is the plan on their timeline, else the plan at signup. `by` names session columns.
     """
     day = ["user_id", *by, "activity_date"]
-    days = (
+    paid_plan = F.array_max(F.filter("timeline", lambda entry: entry["since"] <= F.col("activity_date")))["plan"]
+    return (
         distinct_active_sessions(sessions, *day, "feature_name", "duration_seconds", "message_count")
         .groupBy(*day)
         .agg(*session_totals(), F.count("feature_name").alias("feature_sessions"))
-    )
-    spans = subscriptions.groupBy(F.col("user_id").alias("payer_id"), "change_date", "churn_date").agg(
-        F.max(F.struct("change_date", "subscription_id", "to_plan")).alias("subscription")
-    )
-    days_with_plan = (
-        days.join(spans, (F.col("user_id") == F.col("payer_id")) & running_on(F.col("activity_date")), "left")
-        .groupBy(*days.columns)
-        .agg(F.max("subscription")["to_plan"].alias("paid_plan"))
+        .join(plan_timelines(subscriptions), "user_id", "left")
         .join(users.select("user_id", "plan_type"), "user_id", "left")
-    )
-    return days_with_plan.groupBy(*by, F.coalesce("paid_plan", "plan_type").alias("plan_held")).agg(
-        F.sum("sessions").alias("session_count"),
-        F.count_distinct("user_id").alias("user_count"),
-        F.sum("feature_sessions").alias("feature_sessions"),
-        mean_messages().alias("avg_messages"),
-        mean_minutes().alias("avg_minutes"),
+        .groupBy(*by, F.coalesce(paid_plan, "plan_type").alias("plan_held"))
+        .agg(
+            F.sum("sessions").alias("session_count"),
+            F.count_distinct("user_id").alias("user_count"),
+            F.sum("feature_sessions").alias("feature_sessions"),
+            mean_messages().alias("avg_messages"),
+            mean_minutes().alias("avg_minutes"),
+        )
     )

@@ -28,7 +28,9 @@ def _is_good(width: int, **types: list[int]) -> str:
 def load_warehouse(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Load the delivery in `upload_lines` into typed tables, setting bad lines aside."""
     delivery = _as_files(Warehouse(spark, source).table("upload_lines"))
-    return loading.ingest_tables(spark, delivery, target or scratch_folder(spark, "warehouse"))
+    if target:
+        return loading.ingest_tables(spark, delivery, target)
+    return loading.ingest_tables(spark, delivery, scratch_folder(spark, "warehouse"), allow_missing=True)
 
 
 LOAD_WAREHOUSE_SQL = f"""

@@ -61,14 +61,19 @@ def read_csv(
     schema: StructType | None = None,
     *,
     infer_types: bool = False,
-    multi_line: bool = True,
+    multi_line: bool | None = None,
     line_end: str = "\n",
 ) -> DataFrame:
     """Read well-formed headed CSV files; a damaged record fails the job rather than vanishing.
 
     Without a `schema` the columns are those of the header, all text unless `infer_types` is set.
-    Turn `multi_line` off for large files without line breaks in fields, so that they can be split.
+    Files whose fields span lines cannot be split over tasks, so unless `multi_line` says whether
+    any do, a scan finds out first.
+
     Files that may be damaged are the business of `growthlens.sources.deliveries`.
     """
+    if multi_line is None:
+        has_open_quote = F.regexp_count("value", F.lit('"')).bitwiseAND(1) == 1
+        multi_line = not spark.read.text(path, lineSep=line_end).where(has_open_quote).isEmpty()
     reader = spark.read.options(**_DIALECT, lineSep=line_end, multiLine=multi_line, mode="FAILFAST")
     return reader.csv(path, schema=schema, inferSchema=infer_types)

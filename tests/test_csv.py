@@ -7,6 +7,7 @@ from itertools import product
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from growthlens.jobs.loading import ingest_tables, publish_csv_extract
 from growthlens.operators.kpis import executive_kpis
@@ -68,6 +69,17 @@ def test_a_lost_changed_or_added_row_fails_the_round_trip(frames, read_back):
         verify_round_trip(frames.users(user("a"), user("a")), frames.users(*read_back))
 
 
+def test_one_large_file_is_split_over_tasks_unless_a_field_spans_lines(spark, tmp_path):
+    texts = [text for text in TRICKY_TEXTS if "\n" not in text]
+    for name, rows in {"split": texts, "whole": [*texts, 'a"\n"b']}.items():
+        written = small_table(spark, [(text, text) for text in rows], "first string, last string")
+        write_csv(written.coalesce(1), str(tmp_path / name))
+        with session_override(spark, "spark.sql.files.maxPartitionBytes", "3000"):
+            read_back = read_csv(spark, str(tmp_path / name))
+            assert (read_back.select(F.spark_partition_id()).distinct().count() > 1) == (name == "split")
+            assert_same_rows(read_back.collect(), written.collect())
+
+
 def test_types_are_inferred_only_on_request(spark, tmp_path):
     (tmp_path / "a.csv").write_text("n,flag\n1,True\n")
     assert read_csv(spark, str(tmp_path)).first() == ("1", "True")
@@ -119,8 +131,10 @@ def delivery(tmp_path) -> str:
 
 def test_a_load_is_repeatable_explains_its_rejections_and_feeds_the_reports(spark, delivery, tmp_path):
     target = str(tmp_path / "warehouse")
-    first, second = (ingest_tables(spark, delivery, target, line_end="\r\n").collect() for _ in range(2))
-    assert_same_rows(first, second)
+    first, second = (ingest_tables(spark, delivery, target, line_end="\r\n", allow_missing=True) for _ in range(2))
+    assert_same_rows(first.collect(), second.collect())
+    with pytest.raises(FileNotFoundError, match="no files for events, sessions, users, subscriptions"):
+        ingest_tables(spark, f"{delivery}-mistyped", target)
 
     rejected = read_published(spark, target, "rejected_lines")
     assert set(values(rejected, "table_name", "file_name")) == {("events", "a.csv")}
