@@ -6,11 +6,11 @@ from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from growthlens.operators.reshape import union_all
 from growthlens.runtime import cached
 
 # Categories are hashed into this many slots, so new or missing values need no vocabulary.
@@ -40,13 +40,13 @@ def fit_classifier(
     counts as `weight` examples. Iteratively reweighted least squares gets by with a handful of
     passes over them.
     """
-    # One featureless example of each class keeps the fit finite when the data has one class or none.
-    prior = examples.sparkSession.range(0, 2, 1, 1).select(
-        (F.col("id") == 1).alias(label), F.lit(1.0).alias("weight"), *[F.lit(0.0).alias(name) for name in numeric]
-    )
     stages = [*encoders, VectorAssembler(inputCols=[*numeric, *vectors], outputCol="features")]
-    encoded = PipelineModel(stages).transform(union_all([examples.withColumn("weight", F.lit(weight)), prior]))
-    with cached(encoded.select("features", F.col(label).cast("double").alias("label"), "weight")) as training:
+    encoded = (
+        PipelineModel(stages)
+        .transform(examples)
+        .select("features", F.col(label).cast("double").alias("label"), F.lit(weight).alias("weight"))
+    )
+    with cached(encoded.union(_prior_examples(encoded))) as training:
         regression = GeneralizedLinearRegression(
             family="binomial",
             weightCol="weight",
@@ -57,6 +57,17 @@ def fit_classifier(
         return PipelineModel([*stages, regression.fit(training)])
 
 
+def _prior_examples(encoded: DataFrame) -> DataFrame:
+    """One example of each class, with a trace of every input.
+
+    They keep the fit finite when the data has one class or none. The trace makes unused inputs
+    vary, without which MLlib does not penalise them and its equations become singular.
+    """
+    width = encoded.schema["features"].metadata["ml_attr"]["num_attrs"]
+    trace = array_to_vector(F.array_repeat(F.lit(0.001), width))
+    return encoded.sparkSession.range(0, 2, 1, 1).select(trace, F.col("id").cast("double"), F.lit(1.0))
+
+
 def save_and_reload(model: PipelineModel, folder: str) -> PipelineModel:
     """Save `model` as `<folder>/model` and load it again, so that scores come from exactly what was stored."""
     model.save(f"{folder}/model")
