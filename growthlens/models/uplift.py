@@ -2,23 +2,30 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import ElementwiseProduct
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from growthlens.models.classifier import CATEGORY_SLOTS, category_encoder, fit_classifier, save_and_reload
+from growthlens.functions.numeric import ratio, total
+from growthlens.models.classifier import (
+    CATEGORY_SLOTS,
+    SHRINKAGE_EXAMPLES,
+    category_encoder,
+    fit_classifier,
+    save_and_reload,
+)
 from growthlens.operators.experiments import ACTIVATION, Experiment
+from growthlens.operators.reshape import spread_rows
+from growthlens.runtime import cached
 from growthlens.sources.publishing import materialize, publishing, table_path
 
 # What is fixed before the treatment can act. Segments and retention flags are outcomes, not inputs.
 PRE_TREATMENT_ATTRIBUTES = ("product", "plan_type", "country", "platform", "signup_source")
 
-# The ridge penalty bears harder on a smaller input. This scale makes a subgroup depart from the
-# average effect only on the evidence of some hundreds of users.
-SUBGROUP_SCALE = 0.25
-
 
 def ab_uplift_model(
     users: DataFrame,
@@ -30,23 +37,40 @@ def ab_uplift_model(
     """Every user's chance of converting without and with the treatment, and the `uplift` between the two.
 
     One logistic model of the enrolled users has a term for each attribute, one for the treatment,
-    and one for the treatment within each attribute. Users outside the experiment are scored too,
-    since they are the ones a rollout reaches.
+    and one for the treatment within each attribute. The latter are shrunk toward the average effect
+    as far as the subgroups' differences look like noise. Users outside the experiment are scored
+    too, since they are the ones a rollout reaches.
     """
+    # All inputs are categories, so the fit needs only the number of users with each combination.
+    with cached(experiment.enrolled(users).groupBy(*attributes, "is_treated", "converted").count()) as cells:
+        fitted = _fit(cells, attributes)
+
+    with publishing(users.sparkSession, target) as folder:
+        model = save_and_reload(fitted, folder)
+        scores = users.select("user_id", experiment.variant, *attributes)
+        for name, is_treated in {"control_chance": False, "treatment_chance": True}.items():
+            predicted = model.transform(_in_arm(scores, F.lit(is_treated), attributes))
+            scores = predicted.select(*scores.columns, F.col("score").alias(name))
+        scores = scores.drop(*attributes).withColumn("uplift", F.col("treatment_chance") - F.col("control_chance"))
+        return materialize(scores, table_path(folder, "scores"))
 
-    def in_arm(rows: DataFrame, is_treated: Column) -> DataFrame:
-        within_arm = {f"{name}_in_arm": F.concat(is_treated.cast("string"), name) for name in attributes}
-        return rows.withColumns({"arm": is_treated.cast("double") - 0.5, **within_arm})
 
+def _in_arm(rows: DataFrame, is_treated: Column, attributes: Sequence[str]) -> DataFrame:
+    within_arm = {f"{name}_in_arm": F.concat(is_treated.cast("string"), name) for name in attributes}
+    return rows.withColumns({"arm": is_treated.cast("double") - 0.5, **within_arm})
+
+
+def _fit(cells: DataFrame, attributes: Sequence[str]) -> PipelineModel:
+    # The ridge penalty amounts to a prior variance of about 4 / SHRINKAGE_EXAMPLES per coefficient, and
+    # an effect is the difference of two. Inputs of this size give it the variance seen in the data.
+    scale = math.sqrt(_effect_variance(cells, attributes) * SHRINKAGE_EXAMPLES / 8)
     encoders = [
         category_encoder(attributes),
         category_encoder([f"{name}_in_arm" for name in attributes], "subgroups"),
-        ElementwiseProduct(scalingVec=[SUBGROUP_SCALE] * CATEGORY_SLOTS, inputCol="subgroups", outputCol="effects"),
+        ElementwiseProduct(scalingVec=[scale] * CATEGORY_SLOTS, inputCol="subgroups", outputCol="effects"),
     ]
-    # All inputs are categories, so the fit needs only the number of users with each combination.
-    cells = experiment.enrolled(users).groupBy(*attributes, "is_treated", "converted").count()
-    fitted = fit_classifier(
-        in_arm(cells, F.col("is_treated")),
+    return fit_classifier(
+        _in_arm(cells, F.col("is_treated"), attributes),
         "converted",
         numeric=["arm"],
         vectors=["categories", "effects"],
@@ -54,11 +78,32 @@ def ab_uplift_model(
         weight=F.col("count"),
     )
 
-    with publishing(users.sparkSession, target) as folder:
-        model = save_and_reload(fitted, folder)
-        scores = users.select("user_id", experiment.variant, *attributes)
-        for name, is_treated in {"control_chance": False, "treatment_chance": True}.items():
-            predicted = model.transform(in_arm(scores, F.lit(is_treated)))
-            scores = predicted.select(*scores.columns, F.col("score").alias(name))
-        scores = scores.drop(*attributes).withColumn("uplift", F.col("treatment_chance") - F.col("control_chance"))
-        return materialize(scores, table_path(folder, "scores"))
+
+def _effect_variance(cells: DataFrame, attributes: Sequence[str]) -> float:
+    """How much the log odds ratio varies between subgroups beyond chance, pooled over `attributes`.
+
+    This is the moment estimator of DerSimonian and Laird (1986).
+    """
+    is_treated, converted = F.col("is_treated"), F.col("converted")
+    won_treated, lost_treated, won_control, lost_control = counts = [
+        total(F.when(arm & outcome, F.col("count"))) + 0.5
+        for arm in (is_treated, ~is_treated)
+        for outcome in (converted, ~converted)
+    ]
+    effect, precision = F.col("effect"), F.col("precision")
+    scatter = F.sum(precision * effect * effect) - F.pow(F.sum(precision * effect), 2) / F.sum(precision)
+    variance = (
+        cells.select("*", spread_rows({"attribute": name, "subgroup": F.col(name)} for name in attributes))
+        .groupBy("attribute", "subgroup")
+        .agg(
+            F.ln(won_treated * lost_control / (lost_treated * won_control)).alias("effect"),
+            (1 / sum(1 / count for count in counts)).alias("precision"),
+        )
+        .groupBy("attribute")
+        .agg(
+            (scatter - (F.count("*") - 1)).alias("excess"),
+            (F.sum(precision) - F.sum(precision * precision) / F.sum(precision)).alias("evidence"),
+        )
+        .agg(F.greatest(ratio(F.sum("excess"), F.sum("evidence") + 1), F.lit(0.0)))
+    )
+    return variance.first()[0]

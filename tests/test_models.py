@@ -162,3 +162,14 @@ def test_uplift_is_recovered_for_users_outside_the_experiment(spark, tmp_path):
     assert scores.count() == len(rows)
     held_out = scores.where("ab_variant IS NULL").join(users, "user_id").groupBy("platform").avg("uplift")
     assert dict(held_out.collect()) == pytest.approx(true_uplift, abs=0.035)
+
+
+def test_differences_that_look_like_noise_give_everyone_the_average_uplift(frames, tmp_path):
+    rows = [
+        user(f"{country}{arm}{number}", country=str(country), ab_variant=arm, activated=number < converted)
+        for country in range(10)
+        for arm, converted in (("control", 23 - country % 2), ("treatment", 27 + country % 2))
+        for number in range(50)
+    ]
+    uplifts = values(uplift.ab_uplift_model(frames.users(*rows), str(tmp_path)), "uplift")
+    assert max(uplifts) - min(uplifts) < 0.001 and uplifts[0] == pytest.approx(0.1, abs=0.015)
