@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from growthlens.domain import REPORT_DATE
 from growthlens.operators import engagement, experiments, features, funnels, kpis, retention, revenue
-from growthlens.operators.reshape import union_all
+from growthlens.operators.reshape import small_table, union_all
 from growthlens.runtime import run_side_by_side
 from growthlens.sources.table import Table
 from growthlens.sources.warehouse import Warehouse
@@ -65,12 +65,23 @@ def run_analyses(
         table = Table(spark, f"{target}/{name}")
         if table.label != run_id:
             table.replace(ANALYSES[name](data), label=run_id)
-        saved = table.read()
-        return saved.agg(
-            F.lit(list(ANALYSES).index(name) + 1).cast("long").alias("query_no"),
-            F.lit(name).alias("analysis"),
-            F.count("*").alias("row_count"),
-            F.lit(len(saved.columns)).cast("long").alias("column_count"),
-        )
+        return table.read()
+
+    return _listing(spark, dict(zip(names, run_side_by_side(spark, save, names), strict=True)))
 
-    return union_all(run_side_by_side(spark, save, names))
+
+def _listing(spark: SparkSession, saved: Mapping[str, DataFrame]) -> DataFrame:
+    """The number, rows and columns of each saved result, empty ones included."""
+    headings = [(name, list(ANALYSES).index(name) + 1, len(result.columns)) for name, result in saved.items()]
+    rows = [result.select(F.lit(name).alias("analysis"), F.lit(True).alias("is_row")) for name, result in saved.items()]
+    return (
+        union_all([*rows, small_table(spark, headings, "analysis string, query_no long, column_count long")])
+        .groupBy("analysis")
+        .agg(
+            F.max("query_no").alias("query_no"),
+            F.count("is_row").alias("row_count"),
+            F.max("column_count").alias("column_count"),
+        )
+        .select("query_no", "analysis", "row_count", "column_count")
+        .orderBy("query_no")
+    )

@@ -1,6 +1,6 @@
 """DataFrame-to-DataFrame operators.
 
-They rely on three facts only: `users` has one row per `user_id`, `subscriptions` one per
-`subscription_id`, and rows of other tables that share an id are exact copies. `by` always names
-the grouping columns of a report.
+They rely on `users` having one row per `user_id` and `subscriptions` one per `subscription_id`,
+and on rows of other tables that share an id being exact copies. `by` always names the grouping
+columns of a report, in which null is a group like any other.
 """

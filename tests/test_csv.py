@@ -19,7 +19,7 @@ from growthlens.sources import schemas
 from growthlens.sources.csv_files import read_csv, verify_round_trip, write_csv
 from growthlens.sources.deliveries import read_records, unpack_delivery
 from growthlens.sources.publishing import published, read_published
-from growthlens.sources.warehouse import Warehouse
+from growthlens.sources.warehouse import Warehouse, load_table
 from tests.awkward_tables import GOOD_LINES
 from tests.builders import at, event, user, values
 from tests.comparison import assert_same_rows
@@ -148,7 +148,7 @@ def test_a_load_is_repeatable_explains_its_rejections_and_feeds_the_reports(spar
 
     data, folder = Warehouse(spark, target), published(spark, target)
     data.check()
-    assert data.events.count() == 2
+    assert load_table(spark, "app_events", target).count() == 2
     assert Path(folder, "app_events.parquet/event_date=2026-01-04").is_dir()
     assert Path(folder, "app_sessions.parquet/session_date=2026-01-04").is_dir()
     assert values(executive_kpis(data.users, data.sessions, data.subscriptions), "avg_session_mins") == [1.0]
