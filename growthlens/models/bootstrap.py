@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +43,11 @@ def ab_bootstrap_interval(
         .count()
         .withColumn("seed", F.shiftrightunsigned(F.xxhash64(F.lit(seed), "is_treated", "figures"), 1))
     )
+    return _intervals(_resampled_totals(cells, resamples), list(metrics), confidence)
+
+
+def _intervals(totals: DataFrame, metrics: Sequence[str], confidence: float) -> DataFrame:
+    """Per metric, the observed means and the central interval of their difference over the resamples."""
 
     def arm_means(member: Column) -> Column:
         size = F.sum(F.when(member, F.col("size")))
@@ -61,8 +66,7 @@ def ab_bootstrap_interval(
         )
 
     return (
-        _resampled_totals(cells, resamples)
-        .groupBy("resample")
+        totals.groupBy("resample")
         .agg(arm_means(~F.col("is_treated")).alias("control"), arm_means(F.col("is_treated")).alias("treatment"))
         .agg(F.array(*[readout(metric, index) for index, metric in enumerate(metrics)]).alias("readouts"))
         .select(F.inline("readouts"))

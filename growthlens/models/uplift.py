@@ -20,6 +20,7 @@ from growthlens.models.classifier import (
 )
 from growthlens.operators.experiments import ACTIVATION, Experiment
 from growthlens.operators.reshape import spread_rows
+from growthlens.operators.skew import lookup
 from growthlens.runtime import cached
 from growthlens.sources.publishing import materialize, publishing, table_path
 
@@ -39,22 +40,31 @@ def ab_uplift_model(
     One logistic model of the enrolled users has a term for each attribute, one for the treatment,
     and one for the treatment within each attribute. The latter are shrunk toward the average effect
     as far as the subgroups' differences look like noise. Users outside the experiment are scored
-    too, since they are the ones a rollout reaches.
+    too, since they are the ones a rollout reaches. Publishes the model, the `scores`, and the
+    `profiles` from which they are looked up.
     """
     # All inputs are categories, so the fit needs only the number of users with each combination.
     with cached(experiment.enrolled(users).groupBy(*attributes, "is_treated", "converted").count()) as cells:
         fitted = _fit(cells, attributes)
 
     with publishing(users.sparkSession, target) as folder:
-        model = save_and_reload(fitted, folder)
-        scores = users.select("user_id", experiment.variant, *attributes)
-        for name, is_treated in {"control_chance": False, "treatment_chance": True}.items():
-            predicted = model.transform(_in_arm(scores, F.lit(is_treated), attributes))
-            scores = predicted.select(*scores.columns, F.col("score").alias(name))
-        scores = scores.drop(*attributes).withColumn("uplift", F.col("treatment_chance") - F.col("control_chance"))
+        profiles = _score(save_and_reload(fitted, folder), users.select(*attributes).distinct())
+        stored = materialize(profiles, table_path(folder, "profiles"))
+        members = users.select("user_id", experiment.variant, F.struct(*attributes).alias("profile"))
+        scores = lookup(members, stored, ["profile"], spread_by="user_id").drop("profile")
         return materialize(scores, table_path(folder, "scores"))
 
 
+def _score(model: PipelineModel, combinations: DataFrame) -> DataFrame:
+    """Each combination of attributes as a `profile`, with its two chances and its uplift."""
+    attributes, scored = combinations.columns, combinations
+    for name, is_treated in {"control_chance": False, "treatment_chance": True}.items():
+        predicted = model.transform(_in_arm(scored, F.lit(is_treated), attributes))
+        scored = predicted.select(*scored.columns, F.col("score").alias(name))
+    uplift = F.col("treatment_chance") - F.col("control_chance")
+    return scored.withColumns({"uplift": uplift, "profile": F.struct(*attributes)}).drop(*attributes)
+
+
 def _in_arm(rows: DataFrame, is_treated: Column, attributes: Sequence[str]) -> DataFrame:
     within_arm = {f"{name}_in_arm": F.concat(is_treated.cast("string"), name) for name in attributes}
     return rows.withColumns({"arm": is_treated.cast("double") - 0.5, **within_arm})

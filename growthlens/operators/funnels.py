@@ -160,17 +160,9 @@ def time_to_activate(
         .join(completed, "user_id")
         .select(*by, whole_quotient(whole_seconds_between(origin, F.col("completed_at")), 60).alias("minutes"))
     )
+    delays, (median, upper_quartile) = _with_quantiles(delays, by, (0.5, 0.75), exact)
     minutes, user_count = F.col("minutes"), F.col("count")
     timed_users = F.when(minutes.isNotNull(), user_count)
-    if exact:
-        share = running_total(timed_users, by, "minutes") / F.sum(timed_users).over(Window.partitionBy(*by))
-        delays = delays.groupBy(*by, "minutes").count().withColumn("share", share)
-        median, upper_quartile = (F.min(F.when(F.col("share") >= point, minutes)) for point in (0.5, 0.75))
-    else:
-        delays = delays.withColumn("count", F.lit(1))
-        quantiles = F.percentile_approx(minutes, [0.5, 0.75])
-        median, upper_quartile = quantiles[0], quantiles[1]
-
     *fast, slow = thresholds
     return (
         delays.groupBy(*by)
@@ -186,6 +178,20 @@ def time_to_activate(
     )
 
 
+def _with_quantiles(
+    delays: DataFrame, by: Sequence[str], points: Sequence[float], exact: bool
+) -> tuple[DataFrame, list[Column]]:
+    """`delays` with the `count` of users behind each row, and aggregates for nearest-rank quantiles of `minutes`."""
+    minutes = F.col("minutes")
+    if not exact:
+        sketch = F.percentile_approx(minutes, list(points))
+        return delays.withColumn("count", F.lit(1)), [sketch[index] for index in range(len(points))]
+    timed_users = F.when(minutes.isNotNull(), F.col("count"))
+    share = running_total(timed_users, by, "minutes") / F.sum(timed_users).over(Window.partitionBy(*by))
+    histogram = delays.groupBy(*by, minutes).count().withColumn("share", share)
+    return histogram, [F.min(F.when(F.col("share") >= point, minutes)) for point in points]
+
+
 def activation_gap(
     users: DataFrame, events: DataFrame, *, by: Sequence[str] = ("product", "signup_source")
 ) -> DataFrame:

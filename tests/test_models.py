@@ -159,7 +159,7 @@ def test_uplift_is_recovered_for_users_outside_the_experiment(spark, tmp_path):
         rows.append(user(str(number), platform=platform, ab_variant=arm, activated=activated, country=str(number % 7)))
     users = Warehouse(spark, write_tables(tmp_path, {"app_users": rows})).users
     scores = uplift.ab_uplift_model(users, str(tmp_path / "uplift"))
-    assert scores.count() == len(rows)
+    assert scores.where("uplift IS NOT NULL").count() == len(rows)
     held_out = scores.where("ab_variant IS NULL").join(users, "user_id").groupBy("platform").avg("uplift")
     assert dict(held_out.collect()) == pytest.approx(true_uplift, abs=0.035)
 
