@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import threading
 import uuid
@@ -10,6 +11,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import cache
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -57,6 +59,20 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Create a new shared folder for the intermediate tables of a job, and release it after the block."""
+    folder = scratch_folder(spark, purpose)
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    if files.exists(path) or not files.mkdirs(path):
+        raise OSError(f"Could not create {folder} as a new folder.")
+    try:
+        yield folder
+    finally:
+        files.delete(path, True)
+
+
 @cache
 def _local_scratch() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="growthlens-", ignore_cleanup_errors=True)
@@ -95,6 +111,15 @@ def session_override(spark: SparkSession, name: str, value: str) -> Iterator[Non
             spark.conf.set(name, previous)
 
 
+def share_library(spark: SparkSession) -> None:
+    """Let the Python workers of a local session import this package. A cluster gets it through `--py-files`."""
+    context = spark.sparkContext
+    paths = [path for path in context.environment.get("PYTHONPATH", "").split(os.pathsep) if path]
+    home = str(Path(__file__).resolve().parents[1])
+    if context.master.startswith("local") and home not in paths:
+        context.environment["PYTHONPATH"] = os.pathsep.join([*paths, home])
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate of the size of `rows`, from file sizes. It runs no job."""
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
