@@ -50,6 +50,10 @@ class Folder:
     def make(self, name: str = "") -> str:
         """Create a subfolder, or this folder itself, and return its full URI."""
         self._files.mkdirs(self._at(name))
+        return self.uri(name)
+
+    def uri(self, name: str = "") -> str:
+        """The full URI of a file or subfolder, or of this folder itself."""
         return self._files.makeQualified(self._at(name)).toUri().toASCIIString()
 
     def move(self, name: str, new_name: str) -> None:
