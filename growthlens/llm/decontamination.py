@@ -20,10 +20,9 @@ from pyspark.sql import functions as F
 from growthlens.llm.frames import KEY, document_key, spare_name, stored, with_findings, without_documents
 from growthlens.runtime import scratch_folder
 
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
-_WORD = f"[^{_SEPARATORS}]++"
-_WORD_AND_GAP = f"{_WORD}[{_SEPARATORS}]*+"
-_LEADING_GAP = f"^[{_SEPARATORS}]*+"
+_WORD_CHARACTERS = r"\p{Alnum}\P{ASCII}"
+_WORD = f"[{_WORD_CHARACTERS}]++"
+_GAP = f"[^{_WORD_CHARACTERS}]*+"
 
 # Up to this many window hashes, 8 bytes each, are broadcast. A larger benchmark is joined by a shuffle.
 MAX_BROADCAST_WINDOWS = 10_000_000
@@ -54,8 +53,8 @@ def remove_contaminated_spans(docs: DataFrame, benchmark: DataFrame, **settings:
         return F.array_join(F.transform(kept, lambda at: parts[at]), "")
 
     # Wrapped in an array, the parts are extracted once per document and not once per word.
-    rest = F.transform(F.array(F.regexp_extract_all("text", F.lit(_WORD_AND_GAP), 0)), without_hits)[0]
-    cleaned = F.concat(F.regexp_extract("text", _LEADING_GAP, 0), rest)
+    rest = F.transform(F.array(F.regexp_extract_all("text", F.lit(_WORD + _GAP), 0)), without_hits)[0]
+    cleaned = F.concat(F.regexp_extract("text", f"^{_GAP}", 0), rest)
     return found.withColumn("text", F.when(F.col(hit).isNull(), F.col("text")).otherwise(cleaned)).drop(hit)
 
 
