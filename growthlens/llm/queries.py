@@ -118,6 +118,25 @@ def archived_pages(spark: SparkSession, source: str) -> DataFrame:
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+URL_VERDICTS_SQL = """
+WITH rules(rule_verdict, rule_host, rule_path) AS (
+    VALUES ('allow', 'org', '/'), ('block', 'example.org', '/es/'), ('block', 'example.org', '/en/1'),
+           ('allow', 'com', '/fr/'), ('block', 'com', '/de/')
+), parts AS (
+    SELECT row_number() OVER () AS row_no, page_id,
+           regexp_extract(coalesce(url, ''), '://([^/?#]*)([^?#]*)', ['host', 'path']) AS part
+    FROM pages
+), urls AS (
+    SELECT row_no, page_id, part.path AS path,
+           translate(part.host, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host
+    FROM parts
+)
+SELECT page_id, host, path, rule_host || rule_path AS rule, coalesce(rule_verdict, 'allow') AS verdict
+FROM urls LEFT JOIN rules ON ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)
+QUALIFY row_number() OVER (PARTITION BY row_no ORDER BY length(rule_host || rule_path) DESC) = 1
+"""
+
+
 def url_verdicts(spark: SparkSession, source: str) -> DataFrame:
     """Whether the `URL_RULES` allow each page. Pages that no rule fits are allowed."""
     judged = judge_urls(read_table(spark, source, "pages"), URL_RULES)

@@ -28,11 +28,6 @@ _STATE_WORDS = 1 << 16
 _SWEEP_INTERVAL = 16
 
 
-def literal(text: str) -> str:
-    """The pattern that matches just `text`."""
-    return re.sub(r"[*?\\]", r"\\\g<0>", text)
-
-
 class WildcardAutomaton:
     """Finds the first of its `patterns` that matches a text. It takes 64 bytes per byte of the patterns."""
 
