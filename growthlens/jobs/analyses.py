@@ -51,8 +51,8 @@ def run_analyses(
 ) -> DataFrame:
     """Save the named analyses, by default all, as tables `<target>/<name>`, and list what is stored.
 
-    An analysis that was already saved under this `run_id` is not computed again, so a stopped run
-    resumes by repeating the call. A new `run_id` refreshes every result.
+    An analysis that was already saved by the same call over the same files is not computed again,
+    so a stopped run resumes by repeating it. A new `run_id`, date, source or data refreshes every result.
     """
     names = list(dict.fromkeys(names or ANALYSES))
     unknown = [name for name in names if name not in ANALYSES]
@@ -60,11 +60,12 @@ def run_analyses(
         raise ValueError(f"Unknown analysis {', '.join(unknown)}; choose from {', '.join(ANALYSES)}.")
     data = Warehouse(spark, source, as_of)
     data.check()
+    label = f"{run_id}, as of {as_of}, from {source} at version {data.version()}"
 
     def save(name: str) -> DataFrame:
         table = Table(spark, f"{target}/{name}")
-        if table.label != run_id:
-            table.replace(ANALYSES[name](data), label=run_id)
+        if table.label != label:
+            table.replace(ANALYSES[name](data), label=label)
         return table.read()
 
     return _listing(spark, dict(zip(names, run_side_by_side(spark, save, names), strict=True)))

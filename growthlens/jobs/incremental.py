@@ -2,73 +2,90 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from growthlens.functions.dates import midnight
+from growthlens.functions.numeric import total
 from growthlens.operators.reshape import small_table
+from growthlens.runtime import temporary_folder
+from growthlens.sources.event_store import EventStore
 from growthlens.sources.folders import Folder
-from growthlens.sources.table import Table, append_unseen, upsert
+from growthlens.sources.publishing import read_parquet
+from growthlens.sources.table import Table, upsert
+from growthlens.sources.warehouse import maintained_path
 
 _HISTORY = "product string, event_date date, new_events long, total_events long, total_users long, delivery string"
 
 
 class EventLoader:
-    """Keeps a date-partitioned event table and its daily totals current as deliveries come in.
+    """Keeps a warehouse's date-partitioned events and their daily totals current as deliveries come in.
 
-    Each step is labelled with its delivery, so a load that was cut short resumes where it stopped.
+    Each step is labelled with a receipt: the name of its delivery and a fingerprint of the content.
+    A load that was cut short resumes where it stopped, an identical replay does nothing, and a
+    delivery that has grown since, such as an open month, adds its new events.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, warehouse: str):
         self._spark = spark
-        self.events = Table(spark, f"{path}/app_events", partition_by="event_date")
-        self.daily_totals = Table(spark, f"{path}/daily_totals")
-        self.restatements = Table(spark, f"{path}/restatements")
-        self._receipts = Folder(spark, f"{path}/finished")
-
-    def is_finished(self, delivery: str) -> bool:
-        """Whether the delivery of this name has been loaded completely."""
-        return self._receipts.exists(delivery)
+        self._store = EventStore(spark, warehouse)
+        self.events = self._store.added
+        self.daily_totals = Table(spark, maintained_path(spark, warehouse, "daily_totals"))
+        self.restatements = Table(spark, maintained_path(spark, warehouse, "restatements"))
+        self._receipts = Folder(spark, maintained_path(spark, warehouse, "finished"))
 
     def load(self, delivery: str, events: DataFrame) -> None:
         """Add the events of a delivery that are new, and restate their dates. No event is too late."""
         self._finish_latest()
-        if not self.is_finished(delivery):
-            dated = events.withColumn("event_date", F.to_date("event_timestamp"))
-            append_unseen(self.events, dated, "event_id", label=delivery)
-            self._finish_latest()
+        self._load(f"{delivery}@{events.agg(_fingerprint()).first()[0]}", events)
 
     def load_by_month(self, events: DataFrame) -> None:
-        """Load `events` as one delivery per calendar month of `received_at`, oldest first; undated ones come last."""
-        arrival = F.col("received_at")
-        months = {row[0] for row in events.select(F.trunc(F.to_date(arrival), "month")).distinct().collect()}
-        for month in sorted(months - {None}):
-            start, end = midnight(F.lit(month)), midnight(F.add_months(F.lit(month), 1))
-            self.load(month.isoformat(), events.where((arrival >= start) & (arrival < end)))
-        if None in months:
-            self.load("undated", events.where(arrival.isNull()))
+        """Load `events` as one delivery per calendar month of `received_at`, oldest first; undated ones come last.
+
+        A pass over ids and arrival times finds the months that changed. Only those are then read in
+        full, once, however many there are.
+        """
+        self._finish_latest()
+        month = F.coalesce(F.trunc(F.to_date("received_at"), "month").cast("string"), F.lit("undated"))
+        receipts = {name: f"{name}@{content}" for name, content in events.groupBy(month).agg(_fingerprint()).collect()}
+        pending = sorted(name for name, receipt in receipts.items() if not self._receipts.exists(receipt))
+        if not pending:
+            return
+        with temporary_folder(self._spark, "arrivals") as scratch:
+            changed = events.withColumn("month", month).where(F.col("month").isin(pending))
+            changed.write.partitionBy("month").parquet(f"{scratch}/events")
+            for name in pending:
+                self._load(receipts[name], read_parquet(self._spark, events.schema, f"{scratch}/events/month={name}"))
 
     def history(self) -> DataFrame:
         """Per delivery, the new events and the totals so far of every product and date that it touched."""
         if not self.restatements.exists:
             return small_table(self._spark, [], _HISTORY)
-        return self.restatements.read()
+        instalments = self.restatements.read()
+        latest = [F.max(name).alias(name) for name in ("total_events", "total_users")]
+        deliveries = instalments.groupBy("delivery", "product", "event_date")
+        return deliveries.agg(F.sum("new_events").alias("new_events"), *latest).select(*instalments.columns)
+
+    def _load(self, receipt: str, events: DataFrame) -> None:
+        if not self._receipts.exists(receipt):
+            self._store.add(events, label=receipt)
+            self._finish_latest()
 
     def _finish_latest(self) -> None:
         """Take whatever steps remain for the delivery whose events were appended last."""
-        delivery = self.events.label
-        if delivery is None or self.is_finished(delivery):
+        receipt = self.events.label
+        if receipt is None or self._receipts.exists(receipt):
             return
-        if self.restatements.label != delivery:
-            self.restatements.append(self._restated_totals().withColumn("delivery", F.lit(delivery)), label=delivery)
+        if self.restatements.label != receipt:
+            delivery = F.lit(receipt.rsplit("@", 1)[0])
+            self.restatements.append(self._restated_totals().withColumn("delivery", delivery), label=receipt)
         totals = self.restatements.last_written().select("product", "event_date", "total_events", "total_users")
         upsert(self.daily_totals, totals, ["product", "event_date"])
-        self._receipts.create_text(delivery, "")
+        self._receipts.create_text(receipt, "")
 
     def _restated_totals(self) -> DataFrame:
         """Totals per product and date that the latest append touched, from one pass over those dates."""
         return (
-            self.events.around_last_write()
+            self._store.around_last_addition()
             .groupBy("product", "event_date")
             .agg(
                 F.count_if("is_new").alias("new_events"),
@@ -77,3 +94,8 @@ class EventLoader:
             )
             .where(F.col("new_events") > 0)
         )
+
+
+def _fingerprint() -> Column:
+    """Aggregate: the number of events and a checksum of their ids that ignores their order."""
+    return F.concat_ws("_", F.count("*"), total(F.xxhash64("event_id").cast("decimal(28,0)")))

@@ -2,7 +2,7 @@
 
 Every merge is one commit, so a failure leaves the table as it was. Stored rows remember which
 change wrote them, so deliveries may come in any order and any number of times. A store whose
-`path` is a warehouse keeps that warehouse's table current for every report.
+`path` is a warehouse keeps that warehouse's table current for every report, until its next full load.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from growthlens.operators.reshape import union_all
 from growthlens.runtime import cached
 from growthlens.sources import schemas
 from growthlens.sources.table import Table
+from growthlens.sources.warehouse import Warehouse, maintained_path
 
 
 def latest_per_key(rows: DataFrame, key: str, version: Sequence[str]) -> DataFrame:
@@ -34,8 +35,9 @@ def merge_changes(
 ) -> None:
     """Let the latest of `changes` for each `key` replace or add its row, unless the stored one is as recent.
 
-    Only the key and version columns of the whole table are read. What is rewritten is just the
-    partitions that a winning change enters or leaves, which is nothing for a replayed delivery.
+    Only the key and version columns of the whole table are read. A keyed table gets just the
+    winning changes; of any other, the partitions that they enter or leave are rewritten. Either is
+    nothing for a replayed delivery.
     A new row takes the columns in `inherit` from the row that it replaces.
     """
     # The semi-join lets a small delivery be broadcast over the table instead of shuffling all its keys.
@@ -51,8 +53,11 @@ def merge_changes(
     )
     with cached(winners):
         places = winners.select(F.explode(F.array_compact(F.array(table.partition_name(), "stored_in"))))
-        if touched := {row[0] for row in places.distinct().collect()}:
-            stored = table.read(touched)
+        touched = {row[0] for row in places.distinct().collect()}
+        stored = table.read(touched)
+        if touched and table.key:
+            table.append(winners.select(*stored.columns))
+        elif touched:
             kept = stored.join(winners.select(key), key, "left_anti")
             table.replace(union_all([kept, winners]).select(*stored.columns), partitions=touched)
 
@@ -69,7 +74,7 @@ class UserStore:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(spark, f"{path}/app_users")
+        self.table = Table(spark, maintained_path(spark, path, "app_users"), key=["user_id"])
 
     def create(self, users: DataFrame) -> None:
         """Start from a snapshot of the accounts, which any update outranks."""
@@ -93,7 +98,7 @@ class SessionStore:
     """The date-partitioned session table under a feed of late and corrected reports."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(spark, f"{path}/app_sessions", partition_by="session_date")
+        self.table = Table(spark, maintained_path(spark, path, "app_sessions"), partition_by="session_date")
         self.quarantine = Table(spark, f"{path}/unknown_user_reports")
 
     def create(self, sessions: DataFrame) -> None:
@@ -117,7 +122,7 @@ class SubscriptionStore:
     """The subscription table under a feed of unpriced billing messages."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(spark, f"{path}/subscriptions")
+        self.table = Table(spark, maintained_path(spark, path, "subscriptions"), key=["subscription_id"])
         self.quarantine = Table(spark, f"{path}/unpriced_messages")
 
     def create(self, subscriptions: DataFrame) -> None:
@@ -138,3 +143,20 @@ class SubscriptionStore:
         is_untouched, was_there = F.col("change_id").isNull(), F.col("in_snapshot")
         outcome = F.when(is_untouched, "kept").when(was_there, "updated").otherwise("inserted")
         return self.table.read().select(*schemas.SUBSCRIPTIONS.names, outcome.alias("outcome"))
+
+
+def merge_feed(spark: SparkSession, table: str, feeds: str, warehouse: str) -> DataFrame:
+    """Apply the feed in the folder `feeds` to a warehouse's `users`, `sessions` or `subscriptions`, and return it."""
+    feed, data = Warehouse(spark, feeds), Warehouse(spark, warehouse)
+    if table == "users":
+        store, inputs = UserStore(spark, warehouse), [feed.table("user_updates")]
+    elif table == "sessions":
+        store, inputs = SessionStore(spark, warehouse), [feed.table("session_feed"), data.users]
+    elif table == "subscriptions":
+        store, inputs = SubscriptionStore(spark, warehouse), [feed.table("plan_changes"), feed.table("plan_prices")]
+    else:
+        raise ValueError(f"There is no change feed for {table!r}.")
+    if not store.table.exists:
+        store.create(getattr(data, table))
+    store.merge(*inputs)
+    return store.read()

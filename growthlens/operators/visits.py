@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from growthlens.functions.dates import midnight, seconds, whole_seconds_between
-from growthlens.functions.numeric import is_true, whole_quotient
+from growthlens.functions.numeric import is_true, total, whole_quotient
+from growthlens.operators.reshape import union_all
 
 IDLE_SECONDS = 1_800
 
@@ -48,3 +49,26 @@ def merge_visits(pieces: DataFrame, *, idle_seconds: int = IDLE_SECONDS) -> Data
         )
         .drop("visit_no")
     )
+
+
+def visit_changes(visits: DataFrame, fragments: DataFrame, *, idle_seconds: int = IDLE_SECONDS) -> DataFrame:
+    """The rows, by user and `visit_end`, that new `fragments` add to or change among `visits`.
+
+    A visit that has become part of a later-ending one is left with an `event_count` of 0. Only the
+    visits of the fragments' users, from around their first fragment to their last, are merged again.
+    """
+    idle = seconds(idle_seconds)
+    reach = fragments.groupBy("user_id").agg(
+        (F.min("visit_start") - idle).alias("reach_start"), (F.max("visit_end") + idle).alias("reach_end")
+    )
+    is_in_reach = (F.col("visit_end") >= F.col("reach_start")) & (F.col("visit_start") <= F.col("reach_end"))
+    before = visits.join(reach, "user_id").where(is_in_reach).select(*fragments.columns)
+    after = merge_visits(fragments.union(before), idle_seconds=idle_seconds)
+    counts = [total(name).alias(name) for name in ("event_count", "message_count", "events_before")]
+    return (
+        union_all([after, before.select("user_id", "visit_end", F.col("event_count").alias("events_before"))])
+        .groupBy("user_id", "visit_end")
+        .agg(F.min("visit_start").alias("visit_start"), *counts)
+        .where(F.col("event_count") != F.col("events_before"))
+        .select(*after.columns)
+    )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -25,7 +26,12 @@ from growthlens.streaming.backfill import replay
 def _replay_events(data: Warehouse, columns: Sequence[str], job: Callable[[DataFrame], DataStreamWriter]) -> None:
     """Replay every event, staging only what identifies it in time and the further `columns` that `job` reads."""
     rows = data.events.select("user_id", "event_name", "event_timestamp", "received_at", *columns)
-    replay(rows, job, arrival="received_at")
+    replay(rows, job, arrival="received_at", state_stores=_one_store_per_core(data.spark))
+
+
+def _one_store_per_core(spark: SparkSession) -> int:
+    """These replays end with their table, so their state need not suit a larger stream later."""
+    return spark.sparkContext.defaultParallelism
 
 
 def stream_event_ingest(spark: SparkSession, source: str) -> DataFrame:
@@ -73,7 +79,8 @@ FROM {ACTIVE_ONCE} GROUP BY 1, 2
 def stream_inactivity_alerts(spark: SparkSession, source: str) -> DataFrame:
     """Keep the alerts for users idle for 14 and for 30 days, withdrawing those that a late session disproves."""
     data, target = Warehouse(spark, source), scratch_folder(spark, "alerts")
-    replay(data.sessions, lambda rows: activity.track_inactivity(rows, target), arrival="session_start")
+    job, stores = partial(activity.track_inactivity, target=target), _one_store_per_core(spark)
+    replay(data.sessions, job, arrival="session_start", state_stores=stores)
     return activity.standing_alerts(spark, target)
 
 

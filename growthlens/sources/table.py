@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from growthlens.runtime import estimated_bytes
 from growthlens.sources.publishing import WRITE_COLUMN, CommitLog, read_parquet, write_parquet
 
 # The only partition of a table without a partition column.
 _WHOLE = ""
 
+# A keyed table is rewritten only once its appended changes have this share of its size.
+_REWRITE_SHARE = 0.25
+
 
 class Table:
     """A table whose latest commit lists, per partition, the folders that hold its rows.
@@ -21,12 +25,16 @@ class Table:
     failed change is invisible. The partition column is a date or a whole number and never null;
     partitions are named by its text. A commit may carry a `label`, by which a restarted job sees
     that its last step already took effect.
+
+    In a table with a `key`, an appended row takes the place of any earlier one with that key, which
+    must lie in the same partition. An update then writes only the rows that change.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None, *, key: Sequence[str] = ()):
         self._spark = spark
         self._log = CommitLog(spark, path)
         self.partition_by = self._log.latest.get("partition_by", partition_by)
+        self.key = list(self._log.latest.get("key") or key)
 
     @property
     def exists(self) -> bool:
@@ -43,6 +51,11 @@ class Table:
         """The folders that hold each partition."""
         return self._log.latest.get("partitions", {})
 
+    @property
+    def last_partitions(self) -> list[str]:
+        """The partitions that the latest commit wrote to."""
+        return [name for name, writes in self.partitions.items() if self._log.latest["folder"] in writes]
+
     def partition_name(self) -> Column:
         """The name of the partition into which a row falls."""
         return F.col(self.partition_by).cast("string") if self.partition_by else F.lit(_WHOLE)
@@ -56,21 +69,23 @@ class Table:
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, optionally of some `partitions` only."""
         wanted = self.partitions if partitions is None else partitions
-        return self._scan([(write, name) for name in wanted for write in self.partitions.get(name, [])])
+        if not self.key or not self._pieces(wanted, slice(1, None)):
+            return self._scan(self._pieces(wanted))
+        base, changes = self._scan(self._pieces(wanted, slice(1))), self._latest_changes(wanted)
+        return base.join(changes, self.key, "left_anti").unionByName(changes).select(*base.columns)
 
     def last_written(self) -> DataFrame:
         """The rows that the latest commit wrote."""
-        write = self._log.latest["folder"]
-        return self._scan([(write, name) for name, writes in self.partitions.items() if write in writes])
+        return self._scan(self._pieces(self.last_partitions, slice(-1, None)))
 
     def around_last_write(self) -> DataFrame:
         """All rows of the partitions that the latest commit wrote to, with `is_new` on those it wrote."""
-        latest = self._log.latest["folder"]
-        pieces = [(write, name) for name, writes in self.partitions.items() if latest in writes for write in writes]
-        return self._scan(pieces, (F.col(WRITE_COLUMN) == latest.partition("=")[2]).alias("is_new"))
+        is_new = F.col(WRITE_COLUMN) == self._log.latest["folder"].partition("=")[2]
+        return self._scan(self._pieces(self.last_partitions), is_new.alias("is_new"))
 
     def append(self, rows: DataFrame, *, label: str | None = None) -> None:
-        """Add `rows`."""
+        """Add `rows`, after gathering what earlier appends have scattered."""
+        self.compact()
         self._commit(rows, self.partitions, label)
 
     def replace(self, rows: DataFrame, *, partitions: Collection[str] | None = None, label: str | None = None) -> None:
@@ -79,9 +94,18 @@ class Table:
         self._commit(rows, {name: writes for name, writes in self.partitions.items() if name not in replaced}, label)
 
     def compact(self, max_writes: int = 16) -> None:
-        """Rewrite the partitions that appends have scattered over more than `max_writes` folders."""
+        """Rewrite the partitions that appends have scattered over more than `max_writes` folders.
+
+        While the changes to a keyed table are small beside it, only they are gathered.
+        """
         scattered = [name for name, writes in self.partitions.items() if len(writes) > max_writes]
-        if scattered:
+        if not scattered:
+            return
+        base, appended = (self._scan(self._pieces(scattered, writes)) for writes in (slice(1), slice(1, None)))
+        if self.key and estimated_bytes(appended) < _REWRITE_SHARE * estimated_bytes(base):
+            kept = self.partitions | {name: self.partitions[name][:1] for name in scattered}
+            self._commit(self._latest_changes(scattered), kept, None)
+        else:
             self.replace(self.read(scattered), partitions=scattered)
 
     def superseded_folders(self) -> list[str]:
@@ -102,10 +126,20 @@ class Table:
                 "label": label,
                 "schema": rows.schema.toNullable().jsonValue(),
                 "partition_by": self.partition_by,
+                "key": self.key,
                 "partitions": kept | {name: [*kept.get(name, []), write] for name in written},
             }
         )
 
+    def _pieces(self, partitions: Collection[str], writes: slice = slice(None)) -> list[tuple[str, str]]:
+        return [(write, name) for name in partitions for write in self.partitions.get(name, [])[writes]]
+
+    def _latest_changes(self, partitions: Collection[str]) -> DataFrame:
+        """The last appended row of each key. The names of writes sort in the order of their commits."""
+        changes = self._scan(self._pieces(partitions, slice(1, None)), F.col(WRITE_COLUMN))
+        row = F.struct(*changes.drop(WRITE_COLUMN).columns)
+        return changes.groupBy(*self.key).agg(F.max_by(row, WRITE_COLUMN).alias("latest")).select("latest.*")
+
     def _scan(self, pieces: Sequence[tuple[str, str]], *extra: Column) -> DataFrame:
         root = self._log.folder.path
         if not self.exists:
@@ -132,17 +166,24 @@ def upsert(table: Table, rows: DataFrame, key: Sequence[str], *, changed: DataFr
         table.replace(rows.unionByName(kept), partitions=touched)
 
 
-def append_unseen(table: Table, rows: DataFrame, id_column: str, *, label: str) -> None:
-    """Store each of `rows` whose id the table lacks, once; `table.last_written()` then returns them.
+def append_unseen(
+    table: Table,
+    rows: DataFrame,
+    key: Sequence[str],
+    *,
+    label: str,
+    also_in: Callable[[Collection[str]], DataFrame | None] = lambda partitions: None,
+) -> None:
+    """Store each of `rows` whose `key` the table lacks, once; `table.last_written()` then returns them.
 
-    Copies of a row fall in the same partition, so only the ids of the touched partitions are read,
-    however far apart the copies arrive; one shuffle by id serves both checks. Repeating the latest
-    `label` does nothing.
+    Copies of a row fall in the same partition, so only the keys of the touched partitions are read,
+    however far apart the copies arrive; one shuffle by key serves both checks. `also_in` gives rows
+    of those partitions that are stored elsewhere. Repeating the latest `label` does nothing.
     """
     if table.label == label:
         return
-    unseen = rows.dropDuplicates([id_column])
-    if table.exists:
-        table.compact()
-        unseen = unseen.join(table.read(table.partitions_of(rows)).select(id_column), id_column, "left_anti")
+    touched, unseen = table.partitions_of(rows), rows.dropDuplicates(list(key))
+    for known in (table.read(touched) if table.exists else None, also_in(touched)):
+        if known is not None:
+            unseen = unseen.join(known.select(*key), list(key), "left_anti")
     table.append(unseen.select(*rows.columns), label=label)

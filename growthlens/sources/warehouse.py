@@ -1,7 +1,7 @@
 """The input tables, opened by name.
 
-A source is a folder with one `<name>.parquet` per table, or the target of a load. A table that
-merges or streams keep current in `<source>/<name>` takes precedence over either.
+A source is a folder with one `<name>.parquet` per table, or the target of a load. Merges and event
+loads keep their tables beside the ones that they change, so the next full load supersedes both.
 """
 
 from __future__ import annotations
@@ -49,6 +49,11 @@ def load_table(spark: SparkSession, name: str, source: str) -> DataFrame:
     return Warehouse(spark, source).table(name)
 
 
+def maintained_path(spark: SparkSession, warehouse: str, name: str) -> str:
+    """Where changes to the table `name` are kept until the next full load of `warehouse`."""
+    return f"{published(spark, warehouse)}/{name}"
+
+
 @dataclass
 class Warehouse:
     """The tables under `source`, each opened on first use, and the date up to which they are complete."""
@@ -100,19 +105,32 @@ class Warehouse:
         for view in ("users", "sessions", "events", "subscriptions"):
             getattr(self, view).createOrReplaceTempView(view)
 
+    def version(self) -> str:
+        """A text that changes whenever a file of a core table is added, removed or rewritten."""
+        names = [name for table in CORE_TABLES for name in (f"{table}.parquet", table) if self._snapshot.exists(name)]
+        paths = [f"{self._snapshot.path}/{name}" for name in names]
+        files = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+        return str(files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
+
+    def loaded(self, name: str, schema: StructType | None = None) -> DataFrame | None:
+        """The rows of the table `name` as they were loaded, without later changes, if it was loaded at all."""
+        return self._scan(name, schema) if self._snapshot.exists(f"{name}.parquet") else None
+
     def _open(self, name: str, schema: StructType | None = None) -> DataFrame:
-        """The stored rows. A `schema` spares the job that would infer one."""
-        if self._folder.exists(f"{name}/{COMMITS}"):
-            rows = Table(self.spark, f"{self.source}/{name}").read()
-            return rows.where(~F.col("is_deleted")) if "is_deleted" in rows.columns else rows
+        """The current rows. A merged table holds all of its rows; added events lie beside the loaded ones."""
+        if not self._snapshot.exists(f"{name}/{COMMITS}"):
+            return self._scan(name, schema)
+        rows = Table(self.spark, f"{self._snapshot.path}/{name}").read()
+        if name == "app_events" and (loaded := self.loaded(name, schema)) is not None:
+            return loaded.unionByName(rows, allowMissingColumns=True)
+        return rows.where(~F.col("is_deleted")) if "is_deleted" in rows.columns else rows
+
+    def _scan(self, name: str, schema: StructType | None) -> DataFrame:
+        """A `schema` spares the job that would infer one."""
         reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.parquet(table_path(self._snapshot, name))
-
-    @cached_property
-    def _folder(self) -> Folder:
-        return Folder(self.spark, self.source)
+        return reader.parquet(table_path(self._snapshot.path, name))
 
     @cached_property
-    def _snapshot(self) -> str:
-        """The folder of the plain tables, looked up once so that all of them come from the same load."""
-        return published(self.spark, self.source) if self._folder.exists(COMMITS) else self.source
+    def _snapshot(self) -> Folder:
+        """The folder of the tables, looked up once so that all of them come from the same load."""
+        return Folder(self.spark, published(self.spark, self.source))

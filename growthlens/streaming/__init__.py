@@ -1,8 +1,8 @@
 """Structured Streaming jobs that keep stored tables current.
 
 None of them sets a watermark, because a row that is weeks late must still count. What they have to
-remember therefore stays on disk: in RocksDB where it is a small record per user or session, and in
-date-partitioned tables where it is every id ever seen.
+remember therefore stays on disk: in the tables that they keep, or in RocksDB where it is a small
+record per user.
 
 Each job takes a streaming DataFrame and a `target` folder, which also holds its checkpoint, and
 returns a `DataStreamWriter`. The caller picks the trigger and starts it.

@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from growthlens.domain import AT_RISK_DAYS, CHURNED_DAYS, REPORT_DATE
-from growthlens.functions.dates import week_start
 from growthlens.functions.numeric import is_true, total
 from growthlens.operators.activity import active_sessions
-from growthlens.operators.reshape import spread_rows
+from growthlens.operators.reshape import spread_rows, union_all
 from growthlens.sources.table import Table, append_unseen, upsert
 from growthlens.streaming.plumbing import for_each_batch, for_each_result
 
@@ -24,27 +23,31 @@ ALERTS = {"at_risk": AT_RISK_DAYS, "churned": CHURNED_DAYS}
 def track_daily_activity(sessions: DataFrame, target: str) -> DataStreamWriter:
     """Keep exact daily active users, sessions and messages per product current.
 
-    Distinct sessions are stored by week, and each batch recounts only the weeks that it adds to.
+    The sessions and the users seen so far are stored by day. A batch looks its own up in the days
+    that it touches, and adds to the counts only what is new.
     """
-    facts = active_sessions(sessions).select(
-        "session_id", "user_id", "product", "activity_date", "message_count", week_start("activity_date").alias("week")
-    )
-
-    def recount(batch: DataFrame, label: str) -> None:
-        seen = Table(batch.sparkSession, f"{target}/seen_sessions", partition_by="week")
-        append_unseen(seen, batch, "session_id", label=label)
-        days = (
-            seen.around_last_write()
-            .groupBy("product", "activity_date")
-            .agg(
-                F.count_distinct("user_id").alias("dau"),
-                F.count("*").alias("session_count"),
-                total("message_count").alias("total_messages"),
-            )
-        )
-        upsert(Table(batch.sparkSession, f"{target}/daily_activity"), days, ["product", "activity_date"])
-
-    return for_each_batch(facts, target, recount)
+    day = ["product", "activity_date"]
+    facts = active_sessions(sessions).select("session_id", "user_id", *day, "message_count")
+
+    def add_up(batch: DataFrame, label: str) -> None:
+        spark = batch.sparkSession
+        seen_sessions = Table(spark, f"{target}/seen_sessions", partition_by="activity_date")
+        seen_users = Table(spark, f"{target}/seen_users", partition_by="activity_date")
+        daily = Table(spark, f"{target}/daily_activity")
+        append_unseen(seen_sessions, batch, ["session_id"], label=label)
+        fresh = seen_sessions.last_written()
+        append_unseen(seen_users, fresh.select("user_id", *day), ["user_id", *day], label=label)
+        if daily.label == label:
+            return
+        increments = [
+            seen_users.last_written().withColumn("dau", F.lit(1)),
+            fresh.withColumns({"session_count": F.lit(1), "total_messages": F.col("message_count")}),
+            *([daily.read()] if daily.exists else []),
+        ]
+        sums = [total(name).alias(name) for name in ("dau", "session_count", "total_messages")]
+        daily.replace(union_all(increments).groupBy(*day).agg(*sums), label=label)
+
+    return for_each_batch(facts, target, add_up)
 
 
 def daily_activity(spark: SparkSession, target: str) -> DataFrame:

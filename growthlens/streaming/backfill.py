@@ -11,38 +11,39 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from growthlens.functions.dates import midnight
 from growthlens.functions.text import column_named
-from growthlens.runtime import estimated_bytes, run_side_by_side, scratch_folder
+from growthlens.runtime import run_side_by_side, temporary_folder
 from growthlens.sources.folders import Folder
 from growthlens.streaming.plumbing import catch_up, read_inbox
 
-# A stream cannot adapt its number of state stores, and each commits files in every batch. A replay
-# knows its input, so it takes one store for this much of it, up to the session's shuffle partitions.
-BYTES_PER_STATE_STORE = 2 * 2**20
-
 
 def replay(
-    rows: DataFrame, job: Callable[[DataFrame], DataStreamWriter], *, arrival: str | None = None, deliveries: int = 3
+    rows: DataFrame,
+    job: Callable[[DataFrame], DataStreamWriter],
+    *,
+    arrival: str | None = None,
+    deliveries: int = 3,
+    state_stores: int | None = None,
 ) -> None:
     """Backfill a streaming `job` with the `rows` of a stored table, unchanged, in `deliveries` of similar size.
 
     The job is stopped after each delivery and restarted from its checkpoint for the next, as it is
-    when a scheduler runs it. Deliveries follow the timestamp `arrival`, if there is one.
+    when a scheduler runs it. Deliveries follow the timestamp `arrival`, if there is one. The number
+    of `state_stores` holds for the life of the checkpoint, so choose it for the live stream.
     """
     spark = rows.sparkSession
-    staging = Folder(spark, scratch_folder(spark, "replay"))
     members = _by_arrival(rows, arrival, deliveries) if arrival else _by_content(rows, deliveries)
-
-    def stage(number: int) -> None:
-        rows.where(members[number]).write.parquet(f"{staging.path}/waiting/{number}")
-
-    run_side_by_side(spark, stage, range(deliveries))
-    staging.make("inbox")
-    writer = job(read_inbox(spark, f"{staging.path}/inbox", rows.schema))
-    most_stores = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    stores = min(2 + estimated_bytes(rows) // BYTES_PER_STATE_STORE, most_stores)
-    for number in range(deliveries):
-        staging.move(f"waiting/{number}", f"inbox/{number}")
-        catch_up(spark, writer, state_stores=stores)
+    with temporary_folder(spark, "replay") as scratch:
+        staging = Folder(spark, scratch)
+
+        def stage(number: int) -> None:
+            rows.where(members[number]).write.parquet(f"{scratch}/waiting/{number}")
+
+        run_side_by_side(spark, stage, range(deliveries))
+        staging.make("inbox")
+        writer = job(read_inbox(spark, f"{scratch}/inbox", rows.schema))
+        for number in range(deliveries):
+            staging.move(f"waiting/{number}", f"inbox/{number}")
+            catch_up(spark, writer, state_stores=state_stores)
 
 
 def _by_arrival(rows: DataFrame, arrival: str, deliveries: int) -> list[Column]:

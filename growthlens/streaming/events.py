@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -9,8 +11,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from growthlens.functions.dates import epoch_date, seconds
 from growthlens.operators.batching import BATCH_SIZE, pack_envelopes
 from growthlens.operators.export import event_envelopes
+from growthlens.sources.event_store import EventStore
+from growthlens.sources.folders import Folder
 from growthlens.sources.receivers import read_envelopes
-from growthlens.sources.table import Table, append_unseen
+from growthlens.sources.table import Table
 from growthlens.streaming.plumbing import for_each_batch
 
 LATE_AFTER_SECONDS = 3_600
@@ -18,16 +22,16 @@ LATE_AFTER_SECONDS = 3_600
 
 def event_table(spark: SparkSession, target: str) -> Table:
     """The table that `ingest_events` fills."""
-    return Table(spark, f"{target}/app_events", partition_by="event_date")
+    return EventStore(spark, target).added
 
 
 def ingest_events(events: DataFrame, target: str) -> DataStreamWriter:
-    """Store each `event_id` exactly once in a table partitioned by event date, however far apart its copies come."""
+    """Add each `event_id` exactly once, by event date, to the warehouse `target`, however far apart its copies come."""
 
     def store(batch: DataFrame, label: str) -> None:
-        append_unseen(event_table(batch.sparkSession, target), batch, "event_id", label=label)
+        EventStore(batch.sparkSession, target).add(batch, label=label)
 
-    return for_each_batch(events.withColumn("event_date", F.to_date("event_timestamp")), target, store)
+    return for_each_batch(events, target, store)
 
 
 def ingest_summary(spark: SparkSession, target: str) -> DataFrame:
@@ -48,13 +52,17 @@ def ingest_summary(spark: SparkSession, target: str) -> DataFrame:
 def forward_events(wide_events: DataFrame, target: str, *, token: str, size: int = BATCH_SIZE) -> DataStreamWriter:
     """Write every wide event row as an envelope to `<target>/outbox`, in JSON arrays of at most `size`, one per line.
 
-    The file sink logs the files of each finished batch, so Spark readers see every envelope once.
+    Each batch is written aside and then renamed to a folder of its own, so it appears whole and once.
     """
-    return (
-        pack_envelopes(event_envelopes(wide_events, constants={"token": token}), size=size)
-        .writeStream.format("text")
-        .options(path=f"{target}/outbox", checkpointLocation=f"{target}/checkpoint")
-    )
+
+    def publish(batch: DataFrame, label: str) -> None:
+        outbox, name = Folder(batch.sparkSession, f"{target}/outbox"), label.replace(" ", "-")
+        if not outbox.exists(name):
+            draft = f"_draft-{uuid.uuid4().hex}"
+            pack_envelopes(batch, size=size).write.text(f"{outbox.path}/{draft}", lineSep="\n")
+            outbox.move(draft, name)
+
+    return for_each_batch(event_envelopes(wide_events, constants={"token": token}).select("envelope"), target, publish)
 
 
 def outbox_summary(spark: SparkSession, target: str) -> DataFrame:

@@ -13,7 +13,7 @@ from growthlens.operators.experiments import ACTIVATION, Experiment
 from growthlens.operators.funnels import onboarding_step
 from growthlens.operators.reshape import running_total, union_all, with_column_once
 from growthlens.sources.table import Table
-from growthlens.streaming.plumbing import aggregate_per_key, for_each_result, upsert_changes
+from growthlens.streaming.plumbing import for_each_result, keep_extremes
 
 # The milestones in the order of the journey: each stage, and the column that holds when it was first reached.
 MILESTONES = {
@@ -25,7 +25,7 @@ MILESTONES = {
 
 
 def track_onboarding(events: DataFrame, target: str) -> DataStreamWriter:
-    """Keep each user's `MILESTONES`, furthest stage and 24-hour activation current, from one small state row each."""
+    """Keep each user's `MILESTONES`, furthest stage and 24-hour activation current, writing only what changes."""
     name = F.col("event_name")
     step = F.col("step")
     stage = (
@@ -34,21 +34,18 @@ def track_onboarding(events: DataFrame, target: str) -> DataStreamWriter:
         .when(step.isin(PROFILE_SETUP, FIRST_MESSAGE), step)
     )
     relevant = events.where(name.isin(ACCOUNT_CREATED, ONBOARDING_STEP, SESSION_STARTED) & F.col("user_id").isNotNull())
-    milestones = aggregate_per_key(
-        with_column_once(relevant, "step", onboarding_step()).where(stage.isNotNull()),
-        "user_id",
-        *[F.min(F.when(stage == reached, F.col("event_timestamp"))).alias(at) for reached, at in MILESTONES.items()],
-    )
+    times = [F.when(stage == reached, F.col("event_timestamp")).alias(at) for reached, at in MILESTONES.items()]
+    milestones = with_column_once(relevant, "step", onboarding_step()).where(stage.isNotNull())
     created_at = F.col("created_at")
     furthest = F.coalesce(*[F.when(F.col(at).isNotNull(), reached) for reached, at in reversed(MILESTONES.items())])
     in_time = is_true(F.col("first_message_at").between(created_at, created_at + seconds(24 * 3_600)))
-    progress = milestones.withColumns({"stage": furthest, "activated_24h": in_time})
-    return upsert_changes(progress, "user_id", target, "progress")
+    derived = {"stage": furthest, "activated_24h": in_time}
+    return keep_extremes(milestones.select("user_id", *times), "user_id", target, "progress", derived=derived)
 
 
 def onboarding_progress(spark: SparkSession, target: str) -> DataFrame:
     """The table that `track_onboarding` keeps."""
-    return Table(spark, f"{target}/progress").read().drop("first_seen")
+    return Table(spark, f"{target}/progress").read()
 
 
 def monitor_experiment(

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,16 +11,31 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from growthlens.runtime import cached, session_default, session_override
-from growthlens.sources.table import Table, upsert
+from growthlens.sources.table import Table
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# A backlog is worked off in batches of about this much input, each committed by itself.
+BYTES_PER_BATCH = 16 * 2**30
+
 _starting = threading.Lock()
 
 
-def read_inbox(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame:
-    """A stream of the Parquet files that appear anywhere under `inbox`, however old their timestamps are."""
-    return spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d").parquet(inbox)
+def read_inbox(
+    spark: SparkSession,
+    inbox: str,
+    schema: StructType,
+    *,
+    batch_bytes: int = BYTES_PER_BATCH,
+    max_age_days: int = 36_500,
+) -> DataFrame:
+    """A stream of the Parquet files that appear anywhere under `inbox`, in batches of about `batch_bytes`.
+
+    The stream remembers the name of every file within `max_age_days` of the newest, and ignores
+    older ones. By default none is too old; lower it where files are known to carry fresh timestamps.
+    """
+    limits = {"maxBytesPerTrigger": batch_bytes, "maxFileAge": f"{max_age_days}d"}
+    return spark.readStream.schema(schema).options(recursiveFileLookup=True, **limits).parquet(inbox)
 
 
 def for_each_batch(rows: DataFrame, target: str, apply: Callable[[DataFrame, str], None]) -> DataStreamWriter:
@@ -50,23 +65,31 @@ def for_each_result(
     return for_each_batch(aggregate, target, apply_once_computed).outputMode(mode)
 
 
-def aggregate_per_key(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
-    """A streaming aggregate with `first_seen`, the processing date on which the key appeared, which never changes."""
-    dated = rows.withColumn("processed_on", F.current_date())
-    return dated.groupBy(key).agg(*aggregates, F.min("processed_on").alias("first_seen"))
-
-
-def upsert_changes(aggregate: DataFrame, key: str, target: str, name: str) -> DataStreamWriter:
-    """A writer that upserts the changed rows of an `aggregate_per_key` into the table `<target>/<name>`.
+def keep_extremes(
+    rows: DataFrame, key: str, target: str, name: str, *, greatest: Collection[str] = (), derived: Mapping[str, Column]
+) -> DataStreamWriter:
+    """A writer that keeps, per `key`, the least (or `greatest`) value of each other column in `<target>/<name>`.
 
-    The table is partitioned by `first_seen`. Keys mostly change while they are young, so a batch
-    rewrites a few recent partitions and never has to search the others.
+    The table is the only state. A batch appends just the rows that it changes, with the columns
+    `derived` from them, so repeating a batch writes nothing.
     """
-
-    def apply(changed: DataFrame) -> None:
-        upsert(Table(changed.sparkSession, f"{target}/{name}", partition_by="first_seen"), changed, [key])
-
-    return for_each_result(aggregate, target, apply)
+    columns = rows.drop(key).columns
+
+    def apply(batch: DataFrame, label: str) -> None:
+        table = Table(batch.sparkSession, f"{target}/{name}", key=[key])
+        news = batch.groupBy(key).agg(*[(F.max if c in greatest else F.min)(c).alias(c) for c in columns])
+        if not table.exists:
+            table.append(news.withColumns(derived))
+            return
+        with cached(news):
+            # The semi-join lets a small batch be broadcast over the table instead of shuffling all its rows.
+            stored = table.read().join(news, key, "left_semi").select(key, F.struct(*columns).alias("stored"))
+            extremes = {c: (F.greatest if c in greatest else F.least)(c, f"stored.{c}") for c in columns}
+            merged = news.join(stored, key, "left").withColumns(extremes)
+            changed = merged.where(~F.struct(*columns).eqNullSafe(F.col("stored"))).drop("stored")
+            table.append(changed.withColumns(derived))
+
+    return for_each_batch(rows, target, apply)
 
 
 def start(spark: SparkSession, writer: DataStreamWriter, *, state_stores: int | None = None) -> StreamingQuery:

@@ -8,9 +8,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from growthlens.domain import MESSAGE_SENT, SESSION_ENDED, SESSION_STARTED
 from growthlens.functions.dates import seconds, week_start, whole_seconds_between
-from growthlens.operators.visits import IDLE_SECONDS, merge_visits, visit_fragments
+from growthlens.operators.visits import IDLE_SECONDS, merge_visits, visit_changes, visit_fragments
 from growthlens.sources.table import Table, append_unseen
-from growthlens.streaming.plumbing import aggregate_per_key, for_each_batch, upsert_changes
+from growthlens.streaming.plumbing import for_each_batch, keep_extremes
 
 
 def pair_sessions(events: DataFrame, target: str) -> DataStreamWriter:
@@ -18,27 +18,27 @@ def pair_sessions(events: DataFrame, target: str) -> DataStreamWriter:
     name, moment = F.col("event_name"), F.col("event_timestamp")
     started_at, ended_at = F.col("started_at"), F.col("ended_at")
     status = F.when(started_at.isNull(), "no_start").when(ended_at.isNull(), "no_end").otherwise("complete")
-    pairs = aggregate_per_key(
-        events.where(name.isin(SESSION_STARTED, SESSION_ENDED) & F.col("session_id").isNotNull()),
+    halves = events.where(name.isin(SESSION_STARTED, SESSION_ENDED) & F.col("session_id").isNotNull()).select(
         "session_id",
-        F.min("user_id").alias("user_id"),
-        F.min(F.when(name == SESSION_STARTED, moment)).alias("started_at"),
-        F.max(F.when(name == SESSION_ENDED, moment)).alias("ended_at"),
-    ).withColumns({"status": status, "elapsed_seconds": whole_seconds_between(started_at, ended_at)})
-    return upsert_changes(pairs, "session_id", target, "sessions")
+        "user_id",
+        F.when(name == SESSION_STARTED, moment).alias("started_at"),
+        F.when(name == SESSION_ENDED, moment).alias("ended_at"),
+    )
+    derived = {"status": status, "elapsed_seconds": whole_seconds_between(started_at, ended_at)}
+    return keep_extremes(halves, "session_id", target, "sessions", greatest=["ended_at"], derived=derived)
 
 
 def paired_sessions(spark: SparkSession, target: str) -> DataFrame:
     """The table that `pair_sessions` keeps."""
-    return Table(spark, f"{target}/sessions").read().drop("first_seen")
+    return Table(spark, f"{target}/sessions").read()
 
 
 def track_visits(events: DataFrame, target: str, *, idle_seconds: int = IDLE_SECONDS) -> DataStreamWriter:
     """Keep each user's visits current: runs of events with no pause longer than `idle_seconds`.
 
-    Every visit stays open, since a late event may extend it or join it to the next. Visits are
-    partitioned by the week in which they end; those that ended well before the oldest event of a
-    batch are out of its reach and are neither read nor rewritten.
+    Every visit stays open, since a late event may extend it or join it to the next. A batch writes
+    only the visits that it changes. They are partitioned by the week in which they end, so those that
+    ended well before its oldest event are not even read.
     """
     moments = events.where(F.col("user_id").isNotNull()).select(
         "event_id",
@@ -50,22 +50,27 @@ def track_visits(events: DataFrame, target: str, *, idle_seconds: int = IDLE_SEC
 
     def extend(batch: DataFrame, label: str) -> None:
         seen = Table(batch.sparkSession, f"{target}/seen_events", partition_by="week")
-        stored = Table(batch.sparkSession, f"{target}/visits", partition_by="week")
-        append_unseen(seen, batch, "event_id", label=label)
+        stored = Table(batch.sparkSession, f"{target}/visits", partition_by="week", key=["user_id", "visit_end"])
+        append_unseen(seen, batch, ["event_id"], label=label)
         if stored.label == label:
             return
         fresh = seen.last_written()
-        pieces, in_reach = visit_fragments(fresh, idle_seconds=idle_seconds), []
+        fragments = visit_fragments(fresh, idle_seconds=idle_seconds)
         if stored.exists:
             horizon = fresh.agg(week_start(F.to_date(F.min("event_timestamp") - seconds(idle_seconds)))).first()[0]
             in_reach = [week for week in stored.partitions if horizon and week >= horizon.isoformat()]
-            pieces = pieces.unionByName(stored.read(in_reach).drop("week"))
-        merged = merge_visits(pieces, idle_seconds=idle_seconds)
-        stored.replace(merged.withColumn("week", week_start(F.to_date("visit_end"))), partitions=in_reach, label=label)
+            changes = visit_changes(_standing(stored.read(in_reach)), fragments, idle_seconds=idle_seconds)
+        else:
+            changes = merge_visits(fragments, idle_seconds=idle_seconds)
+        stored.append(changes.withColumn("week", week_start(F.to_date("visit_end"))), label=label)
 
     return for_each_batch(moments, target, extend)
 
 
 def visits(spark: SparkSession, target: str) -> DataFrame:
     """The table that `track_visits` keeps."""
-    return Table(spark, f"{target}/visits").read().drop("week")
+    return _standing(Table(spark, f"{target}/visits").read())
+
+
+def _standing(stored: DataFrame) -> DataFrame:
+    return stored.where(F.col("event_count") > 0).drop("week")

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from growthlens.sources.table import Table
 from growthlens.streaming import activity, events, onboarding, sessions
 from growthlens.streaming.backfill import replay
 from growthlens.streaming.plumbing import catch_up, for_each_batch, read_inbox
@@ -73,7 +74,7 @@ def test_forwarding_keeps_copies_and_doubles_nothing_on_restart(spark, tmp_path)
     feed.deliver(*map(export_row, "aab"))
     feed.deliver(*map(export_row, "ac"))
     assert values(events.outbox_summary(spark, feed.target), "envelope_count", "distinct_events") == [(5, 3)]
-    lines = [line for file in (tmp_path / "target" / "outbox").glob("*.txt") for line in file.read_text().splitlines()]
+    lines = [line for file in (tmp_path / "target" / "outbox").rglob("*.txt") for line in file.read_text().splitlines()]
     assert sorted(len(json.loads(line)) for line in lines) == [1, 2, 2]
 
 
@@ -146,3 +147,28 @@ def test_a_late_event_joins_two_visits_across_a_week_boundary(spark, tmp_path):
         (at(-30), at(-30), 1, 0),
         (at(minutes=-10), at(minutes=50), 3, 1),
     ]
+
+
+@pytest.mark.parametrize(
+    ("job", "table_name"),
+    [
+        (onboarding.track_onboarding, "progress"),
+        (sessions.pair_sessions, "sessions"),
+        (sessions.track_visits, "visits"),
+    ],
+)
+def test_one_late_event_writes_one_row(spark, tmp_path, job, table_name):
+    feed = Feed(spark, tmp_path, "app_events", job)
+    history = [event(str(n % 20), "session_started", at(n), session_id=str(n)) for n in range(60)]
+    feed.deliver(*history)
+    feed.deliver(*history[:30], event("0", "session_started", at(minutes=-5), session_id="0"))
+    assert values(Table(spark, f"{feed.target}/{table_name}").last_written(), "user_id") == ["0"]
+
+
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    for name in "abc":
+        pq.write_table(arrow_table("app_events", [event(name, "x")]), tmp_path / "inbox" / f"{name}.parquet")
+    rows, sizes = read_inbox(spark, str(tmp_path / "inbox"), SCHEMAS["app_events"], batch_bytes=1), []
+    catch_up(spark, for_each_batch(rows, str(tmp_path), lambda batch, _: sizes.append(batch.count())))
+    assert sizes == [1, 1, 1]
