@@ -2,22 +2,30 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from growthlens.functions.dates import epoch_date
 from growthlens.functions.numeric import or_zero, whole_quotient
-from growthlens.operators.batching import BATCH_SIZE, BATCHES_PER_BUNDLE, SENT, Receiver, batch_events, deliver_batches
+from growthlens.operators.batching import BATCH_SIZE, REQUESTS_PER_SECOND, SENT, Sender, batch_events
 from growthlens.operators.export import event_envelopes, flatten_events
 from growthlens.operators.reshape import running_total
-from growthlens.sources.csv_files import read_csv, write_csv
+from growthlens.runtime import share_library, temporary_folder
+from growthlens.sources.csv_files import read_csv, read_written_csv, write_csv
 from growthlens.sources.folders import Folder
 from growthlens.sources.publishing import CommitLog, published, publishing
-from growthlens.sources.receivers import read_batches
+from growthlens.sources.receivers import Receiver, read_batches
 from growthlens.sources.table import Table
+from growthlens.sources.task_files import create_file, file_exists, open_file
+
+_MANIFEST = "batch_no long, event_count long"
 
-# The ledger is committed after each wave of this many batches, which bounds what a crash can repeat.
-BATCHES_PER_WAVE = 128_000
+# The running totals of a ledger are taken in pages of this many batches, side by side.
+_LEDGER_PAGE = 100_000
 
 
 def prepare_export_file(events: DataFrame, users: DataFrame, target: str) -> DataFrame:
@@ -25,24 +33,20 @@ def prepare_export_file(events: DataFrame, users: DataFrame, target: str) -> Dat
     spark, wide = events.sparkSession, flatten_events(events, users)
     with publishing(spark, target) as folder:
         write_csv(wide, folder)
-    return read_csv(spark, folder, wide.schema.toNullable(), multi_line=True)
+    return read_written_csv(spark, folder, wide.schema.toNullable())
 
 
-def write_event_batches(
-    wide_events: DataFrame, target: str, *, token: str, size: int = BATCH_SIZE, bundle: int = BATCHES_PER_BUNDLE
-) -> DataFrame:
-    """Publish envelopes as time-ordered JSON arrays in a folder `shard=<yyyy-MM>` per month.
+def write_event_batches(wide_events: DataFrame, target: str, *, token: str, size: int = BATCH_SIZE) -> DataFrame:
+    """Publish envelopes as time-ordered JSON arrays, one file `shard=<yyyy-MM>/batch-<number>.json` each.
 
-    Within it, the file under `first_batch=<n>` holds `bundle` consecutive batches, one array per
-    line. The result describes each array as it reads back.
+    The result describes each array as it reads back.
     """
     spark = wide_events.sparkSession
     month = F.substring_index(epoch_date(F.col("epoch_seconds")).cast("string"), "-", 2)
     envelopes = event_envelopes(wide_events, constants={"token": token}).withColumn("shard", month)
-    batches = batch_events(envelopes, size=size, shard=["shard"], order_by=["epoch_seconds"], bundle=bundle)
-    with publishing(spark, target) as folder:
-        lines = batches.sortWithinPartitions("shard", "first_batch", "batch_no").drop("batch_no", "event_count")
-        lines.write.partitionBy("shard", "first_batch").option("maxRecordsPerFile", 0).text(folder, lineSep="\n")
+    with publishing(spark, target) as folder, temporary_folder(spark, "batches") as scratch:
+        batches = batch_events(envelopes, size=size, shard=["shard"], order_by=["epoch_seconds"], scratch=scratch)
+        _write_batch_files(batches, folder).count()
     return (
         read_batches(spark, folder)
         .select("shard", "batch_no", F.col("envelopes.properties.time").alias("times"))
@@ -56,56 +60,90 @@ def write_event_batches(
     )
 
 
+def _batch_file(folder: str, batch_no: int) -> str:
+    return f"{folder}/batch-{batch_no:09d}.json"
+
+
+def _write_batch_files(batches: DataFrame, folder: str) -> DataFrame:
+    """The number and size of each batch. Computing them writes its file, in the folder of its `shard` if it has one.
+
+    A batch's content is fixed by stored row numbers, so a retried task writes the same files again.
+    """
+    root = Folder(batches.sparkSession, folder).make()
+
+    def write(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            for batch in chunk.to_pylist():
+                home = f"{root}/shard={batch['shard']}" if "shard" in batch else root
+                with create_file(_batch_file(home, batch["batch_no"])) as stream:
+                    stream.write(batch["payload"])
+            yield chunk.select(["batch_no", "event_count"])
+
+    share_library(batches.sparkSession)
+    return batches.withColumn("payload", F.col("payload").cast("binary")).mapInArrow(write, _MANIFEST)
+
+
 class Upload:
-    """One resumable upload, whose batches and ledger live in the folder `state`.
+    """One resumable upload, whose batches, receipts and ledger live in the folder `state`.
 
-    The batches are cut once and stored, so each keeps its number and content however often the
-    upload is stopped and resumed.
+    The batches are cut once and stored as files, so each keeps its number and content however often
+    the upload is stopped and resumed. A receipt is written straight after each answer, so a crash
+    or a lost executor repeats at most the one request that each task had in flight.
     """
 
     def __init__(self, spark: SparkSession, state: str):
         self._spark = spark
         self._batches_target = f"{state}/batches"
-        self._ledger = Table(spark, f"{state}/ledger", partition_by="wave")
+        self._receipts = Folder(spark, f"{state}/receipts")
+        self._ledger = Table(spark, f"{state}/ledger")
 
     @property
     def is_prepared(self) -> bool:
         """Whether the batches have been cut."""
         return bool(CommitLog(self._spark, self._batches_target).latest)
 
-    def prepare(
-        self, wide_events: DataFrame, *, token: str, size: int = BATCH_SIZE, wave_size: int = BATCHES_PER_WAVE
-    ) -> None:
+    def prepare(self, wide_events: DataFrame, *, token: str, size: int = BATCH_SIZE) -> None:
         """Cut `wide_events` into batches, unless an earlier run already has."""
         if self.is_prepared:
             return
-        batches = batch_events(event_envelopes(wide_events, constants={"token": token}), size=size)
-        in_waves = batches.withColumn("wave", whole_quotient(F.col("batch_no") - 1, wave_size))
-        with publishing(self._spark, self._batches_target) as folder:
-            # Small files also keep the Parquet reader from buffering thousands of payloads at once.
-            in_waves.write.option("maxRecordsPerFile", BATCHES_PER_BUNDLE).partitionBy("wave").parquet(folder)
+        spark, envelopes = self._spark, event_envelopes(wide_events, constants={"token": token})
+        with publishing(spark, self._batches_target) as folder, temporary_folder(spark, "batches") as scratch:
+            batches = batch_events(envelopes, size=size, scratch=scratch)
+            _write_batch_files(batches, folder).write.parquet(f"{folder}/manifest")
 
     def batches(self) -> DataFrame:
-        """The stored batches."""
-        reader = self._spark.read.schema("batch_no long, event_count long, payload string, wave long")
-        return reader.parquet(published(self._spark, self._batches_target))
+        """The `batch_no` and `event_count` of each stored batch."""
+        return self._spark.read.schema(_MANIFEST).parquet(f"{published(self._spark, self._batches_target)}/manifest")
 
-    def send(self, receiver: Receiver, *, up_to_batch: int | None = None) -> None:
-        """Hand the batches that the ledger does not list yet to `receiver`, wave by wave.
+    def send(
+        self, receiver: Receiver, *, requests_per_second: float = REQUESTS_PER_SECOND, up_to_batch: int | None = None
+    ) -> None:
+        """Hand the batches without a receipt to `receiver`, at no more than `requests_per_second` over all tasks.
 
-        `up_to_batch` stops early, for instance at a daily quota. Batches that failed stay failed.
+        `up_to_batch` stops early, for instance at a daily quota. Throttled batches go again until
+        they are answered; those that failed stay failed.
         """
-        batches = self.batches()
+        sender = Sender(receiver, requests_per_second, self._spark.sparkContext.defaultParallelism)
+        stored = Folder(self._spark, published(self._spark, self._batches_target)).uri()
+        receipts = self._receipts.make()
+
+        def send_once(batch_no: int, event_count: int) -> dict:
+            receipt = _batch_file(receipts, batch_no)
+            if file_exists(receipt):
+                with open_file(receipt) as file:
+                    return json.load(file)
+            with open_file(_batch_file(stored, batch_no)) as file:
+                outcome = sender.send(batch_no, event_count, file.read().decode())
+            with create_file(receipt) as stream:
+                stream.write(json.dumps(outcome).encode())
+            return outcome
+
+        pending = self.batches()
         if up_to_batch is not None:
-            batches = batches.where(F.col("batch_no") <= up_to_batch)
-        waves = Folder(self._spark, published(self._spark, self._batches_target)).names("wave=*")
-        for wave in range(max(len(waves), 1)):
-            pending = batches.where(F.col("wave") == wave)
-            if str(wave) in self._ledger.partitions:
-                pending = pending.join(self._ledger.read([str(wave)]).select("batch_no"), "batch_no", "left_anti")
-                if pending.isEmpty():
-                    continue
-            self._ledger.append(deliver_batches(pending, receiver).withColumn("wave", F.lit(wave)))
+            pending = pending.where(F.col("batch_no") <= up_to_batch)
+        if self._ledger.exists:
+            pending = pending.join(self._ledger.read(), "batch_no", "left_anti")
+        self._ledger.append(sender.for_each(pending, send_once))
 
     def ledger(self) -> DataFrame:
         """The outcome of every batch tried so far, with running totals of events. Reading it sends nothing."""
@@ -113,31 +151,38 @@ class Upload:
         tallies = {"sent_so_far": is_sent, "failed_so_far": ~is_sent}
         entries = self._ledger.read().withColumns(
             {name: F.when(counts, F.col("event_count")).otherwise(0) for name, counts in tallies.items()}
+            | {"page": whole_quotient(F.col("batch_no"), _LEDGER_PAGE)}
         )
-        # Totals run within each wave; only one row per wave goes through the global window.
-        earlier_waves = Window.orderBy("wave").rowsBetween(Window.unboundedPreceding, -1)
-        carried = entries.groupBy("wave").agg(
-            *[or_zero(F.sum(F.sum(name)).over(earlier_waves)).alias(f"carried_{name}") for name in tallies]
+        # Totals run within each page; only one row per page goes through the global window.
+        earlier_pages = Window.orderBy("page").rowsBetween(Window.unboundedPreceding, -1)
+        carried = entries.groupBy("page").agg(
+            *[or_zero(F.sum(F.sum(name)).over(earlier_pages)).alias(f"carried_{name}") for name in tallies]
         )
-        return entries.join(carried, "wave").select(
+        return entries.join(carried, "page").select(
             "batch_no",
             "event_count",
             "status",
             "message",
-            *[(F.col(f"carried_{name}") + running_total(name, ["wave"], "batch_no")).alias(name) for name in tallies],
+            *[(F.col(f"carried_{name}") + running_total(name, ["page"], "batch_no")).alias(name) for name in tallies],
         )
 
 
 def export_events(
-    spark: SparkSession, source: str, state: str, *, token: str, receiver: Receiver, **csv_options: str | bool
+    spark: SparkSession,
+    source: str,
+    state: str,
+    *,
+    token: str,
+    receiver: Receiver,
+    requests_per_second: float = REQUESTS_PER_SECOND,
 ) -> DataFrame:
     """Upload the wide CSV export in `source` through `receiver`, and return the ledger.
 
     Every column of the header beyond the four key columns is a property. Calling this again with
-    the same `state` sends only what an interrupted run left over. `csv_options` go to `read_csv`.
+    the same `state` sends only what an interrupted run left over.
     """
     upload = Upload(spark, state)
     if not upload.is_prepared:
-        upload.prepare(read_csv(spark, source, **csv_options), token=token)
-    upload.send(receiver)
+        upload.prepare(read_csv(spark, source), token=token)
+    upload.send(receiver, requests_per_second=requests_per_second)
     return upload.ledger()

@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from growthlens.operators.profiling import column_profile
+from growthlens.functions.numeric import total
+from growthlens.operators.profiling import column_profile, row_measures
 from growthlens.operators.records import accepted_records, parse_records, rejected_lines
-from growthlens.operators.reshape import union_all
+from growthlens.operators.reshape import small_table, union_all
 from growthlens.runtime import cached, run_side_by_side
 from growthlens.sources import schemas
-from growthlens.sources.csv_files import read_csv, verify_round_trip, write_csv
-from growthlens.sources.deliveries import read_records, table_files
-from growthlens.sources.publishing import materialize, publish_table, publishing, table_path
+from growthlens.sources.csv_files import read_written_csv, verify_round_trip, write_csv
+from growthlens.sources.deliveries import reading_deliveries, table_files
+from growthlens.sources.publishing import materialize, publishing, read_published, table_path
+from growthlens.sources.table import Table
+from growthlens.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
@@ -37,25 +40,41 @@ DELIVERED_TABLES = {
 }
 
 
+class RefusedDelivery(ValueError):
+    """A delivery has a file that cannot be trusted, so none of it was loaded. Its `files` are listed."""
+
+    def __init__(self, message: str, files: DataFrame):
+        super().__init__(message)
+        self.files = files
+
+
 def ingest_tables(
-    spark: SparkSession, source: str, target: str, *, line_end: str = "\n", allow_missing: bool = False
+    spark: SparkSession, source: str, target: str, *, allow_missing: bool = False, check_headers: bool = True
 ) -> DataFrame:
     """Load the CSV delivery in `source` as the four core tables of `target`, and account for every record.
 
-    Bad lines go to the table `rejected_lines` with their file, text and reason. A delivery is a
-    full snapshot: all five tables are published together in place of the previous ones, so loading
-    it again leaves the same rows. A table without files would thus be emptied, which is refused
-    without `allow_missing`. The result counts the stored rows per table, status and date.
+    Each file may end its lines in LF or CR LF. Bad lines go to the table `rejected_lines` with their
+    file, text and reason, and the table `files` lists what was read. A delivery is a full snapshot:
+    all tables are published together in place of the previous ones and of any changes to those, so
+    loading it again leaves the same rows. The result counts the stored rows per table, status and date.
+
+    A table without files would be emptied, which is refused without `allow_missing`. So is a header
+    that is not exactly its table's columns, unless `check_headers` is off; the table `refusals` of
+    `target` then says which and why, and nothing else changes.
     """
     files = {name: table_files(spark, source, name) for name in DELIVERED_TABLES}
     missing = [name for name, paths in files.items() if not paths]
     if missing and not allow_missing:
         raise FileNotFoundError(f"{source} has no files for {', '.join(missing)}.")
 
-    with publishing(spark, target) as folder:
+    with reading_deliveries(spark) as reader, publishing(spark, target) as folder:
+        found = union_all(reader.headers(paths).withColumn("table_name", F.lit(name)) for name, paths in files.items())
+        headers = materialize(found.hint("rebalance"), table_path(folder, "files"))
+        if check_headers:
+            _refuse_wrong_headers(headers, files.keys() - missing, source, target)
 
         def load(name: str) -> DataFrame:
-            return _load_table(read_records(spark, files[name], line_end=line_end), name, folder)
+            return _load_table(reader.records(files[name], headers), name, folder)
 
         outcomes = run_side_by_side(spark, load, DELIVERED_TABLES)
 
@@ -70,6 +89,24 @@ def ingest_tables(
     )
 
 
+def _refuse_wrong_headers(headers: DataFrame, tables: Collection[str], source: str, target: str) -> None:
+    """Record and raise if a header is wrong, or if all the files of one of the delivered `tables` are empty."""
+    spark = headers.sparkSession
+    declared = [(name, ",".join(DELIVERED_TABLES[name].schema.names)) for name in tables]
+    reason = F.when(F.col("header").isNull(), "no_header").otherwise("wrong_header")
+    wrong = (
+        small_table(spark, declared, "table_name string, expected_header string")
+        .join(headers, "table_name", "left")
+        .where(~F.col("header").eqNullSafe(F.col("expected_header")))
+        .withColumns({"delivery": F.lit(source), "reason": reason})
+        .select("delivery", "table_name", "file_name", "reason", "header", "expected_header")
+    )
+    if example := wrong.first():
+        Table(spark, f"{target}/refusals").append(wrong)
+        culprit, found, expected = example.file_name or example.table_name, example.header, example.expected_header
+        raise RefusedDelivery(f"{culprit} has the header {found!r}, expected {expected!r}.", headers)
+
+
 def _load_table(lines: DataFrame, name: str, folder: str) -> DataFrame:
     """Store one table's records and rejected lines, and return the status, date and ids of each as stored."""
     table = DELIVERED_TABLES[name]
@@ -89,11 +126,39 @@ def _load_table(lines: DataFrame, name: str, folder: str) -> DataFrame:
     return outcomes.withColumn("table_name", F.lit(name))
 
 
-def read_event_files(spark: SparkSession, paths: Sequence[str], quarantine: str, *, line_end: str = "\n") -> DataFrame:
-    """The good records of the event CSV files under `paths`; the bad ones are published to `quarantine`."""
-    parsed = parse_records(read_records(spark, paths, line_end=line_end), schemas.LOGGED_EVENTS)
-    publish_table(rejected_lines(parsed), quarantine, "rejected_lines")
-    return accepted_records(parsed)
+def screen_delivery(spark: SparkSession, source: str, target: str, *, allow_missing: bool = False) -> DataFrame:
+    """Offer a delivery to `ingest_tables`, and report per table instead of failing if a header is wrong.
+
+    A row says whether the delivery was `published` or `refused`, how many of the table's files in it
+    end their lines in CR LF, and how many rows, nulls and characters the stored table holds afterwards.
+    """
+    try:
+        ingest_tables(spark, source, target, allow_missing=allow_missing)
+        status, files = "published", read_published(spark, target, "files")
+    except RefusedDelivery as refusal:
+        status, files = "refused", refusal.files
+    stored = Warehouse(spark, target)
+    nothing = [(name, 0, 0, 0) for name in DELIVERED_TABLES]
+    parts = [small_table(spark, nothing, "table_name string, row_count long, null_values long, text_chars long")]
+    for name, table in DELIVERED_TABLES.items():
+        if stored.loaded(table.stored_as, table.schema) is not None:
+            rows = stored.table(table.stored_as).select(*table.schema.names)
+            parts.append(row_measures(rows).withColumn("table_name", F.lit(name)))
+    sums = [total(name).alias(name) for name in ("row_count", "null_values", "text_chars")]
+    tables = union_all([*parts, files.select("table_name", "is_crlf")]).groupBy("table_name")
+    return tables.agg(F.lit(status).alias("status"), F.count_if("is_crlf").alias("crlf_files"), *sums)
+
+
+def read_event_files(spark: SparkSession, paths: Sequence[str], target: str) -> DataFrame:
+    """Parse the event CSV files under `paths` once, publish `events` and `rejected_lines`, and return the former.
+
+    Columns are taken by position, whatever a header says.
+    """
+    with reading_deliveries(spark) as reader, publishing(spark, target) as folder:
+        headers = materialize(reader.headers(paths).hint("rebalance"), table_path(folder, "files"))
+        with cached(parse_records(reader.records(paths, headers), schemas.LOGGED_EVENTS)) as parsed:
+            materialize(rejected_lines(parsed), table_path(folder, "rejected_lines"))
+            return materialize(accepted_records(parsed), table_path(folder, "events"))
 
 
 def publish_csv_extract(spark: SparkSession, tables: Mapping[str, DataFrame], target: str) -> DataFrame:
@@ -102,7 +167,7 @@ def publish_csv_extract(spark: SparkSession, tables: Mapping[str, DataFrame], ta
 
         def extract(name: str) -> DataFrame:
             write_csv(tables[name], f"{folder}/{name}")
-            read_back = read_csv(spark, f"{folder}/{name}", tables[name].schema, multi_line=True)
+            read_back = read_written_csv(spark, f"{folder}/{name}", tables[name].schema)
             verify_round_trip(tables[name], read_back)
             return column_profile(read_back).select(F.lit(name).alias("table_name"), "*")
 

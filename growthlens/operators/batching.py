@@ -2,38 +2,43 @@
 
 from __future__ import annotations
 
+import math
+import time
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from growthlens.functions.numeric import whole_quotient
 from growthlens.operators.reshape import join_groups, running_total
-from growthlens.runtime import scratch_folder
+from growthlens.runtime import scratch_folder, share_library
 from growthlens.sources.publishing import materialize
+from growthlens.sources.receivers import Receiver, Throttled
 
-# The most events that the service takes in one request, and how much of its refusal is worth keeping.
+# The most events and requests that the service takes at once and per second, and how much of a refusal to keep.
 BATCH_SIZE = 2_000
+REQUESTS_PER_SECOND = 5
 REJECTION_CHARS = 200
 
-# A batch is under a megabyte as a rule, so this many make a file of a sensible size.
-BATCHES_PER_BUNDLE = 32
-
 SENT, REJECTED, ERROR = "sent", "rejected", "error"
 
-# Takes a batch number and its JSON array. Returns None to accept the batch, or the reason for rejecting it.
-Receiver = Callable[[int, str], str | None]
+OUTCOMES = "batch_no long, event_count long, status string, message string"
+_OUTCOME = pa.schema({"batch_no": pa.int64(), "event_count": pa.int64(), "status": pa.string(), "message": pa.string()})
 
 
-def number_rows(rows: DataFrame, *, within: Sequence[str] = (), order_by: Sequence[str] = ()) -> DataFrame:
+def number_rows(
+    rows: DataFrame, *, within: Sequence[str] = (), order_by: Sequence[str] = (), scratch: str | None = None
+) -> DataFrame:
     """Add `position`, which counts from 0 without gaps inside each group, in the given order or in any.
 
     Unlike a window, this never brings a group into one task. Rows are numbered where they lie,
     after a range sort if need be, and each piece is then shifted by the sizes of the pieces before
-    it. The local numbers are written to shared scratch space first, so a lost executor cannot
-    change them between the counting and the shifting.
+    it. The local numbers are written to the shared folder `scratch` first, so a lost executor
+    cannot change them between the counting and the shifting.
     """
+    scratch = scratch or scratch_folder(rows.sparkSession, "numbered")
     keys = [*within, *order_by]
     if keys:
         # Rows that tie on all keys may still be cut apart by the input partition they came from.
@@ -43,18 +48,17 @@ def number_rows(rows: DataFrame, *, within: Sequence[str] = (), order_by: Sequen
             .sortWithinPartitions(*keys)
             .drop("origin")
         )
-    stored = materialize(
-        rows.withColumns({"piece": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}),
-        scratch_folder(rows.sparkSession, "numbered"),
-    )
+    local_numbers = {"piece": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
+    stored = materialize(rows.withColumns(local_numbers), f"{scratch}/rows")
     # Sorted pieces share a group only at their edges, so this has a row per task plus at most one per group.
     shifts = (
         stored.groupBy(*within, "piece")
         .agg(F.count("*").alias("size"), F.max("serial").alias("last_serial"))
         .select(*within, "piece", (running_total("size", within, "piece") - 1 - F.col("last_serial")).alias("shift"))
     )
+    # Once stored, its size is known, so Spark broadcasts it if it is small without shuffling the rows first.
     return (
-        join_groups(stored, F.broadcast(shifts), [*within, "piece"])
+        join_groups(stored, materialize(shifts, f"{scratch}/shifts"), [*within, "piece"])
         .withColumn("position", F.col("serial") + F.col("shift"))
         .drop("piece", "serial", "shift")
     )
@@ -66,69 +70,99 @@ def batch_events(
     size: int = BATCH_SIZE,
     shard: Sequence[str] = (),
     order_by: Sequence[str] = (),
-    bundle: int = BATCHES_PER_BUNDLE,
+    scratch: str | None = None,
 ) -> DataFrame:
     """Cut each shard's `envelope`s into batches of `size`: `batch_no` from 1, `event_count` and a JSON `payload`.
 
     Only the last batch of a shard can be short. Shards are coarse folders such as months, of which
-    there are thousands at most. Every `bundle` consecutive batches share a task and a
-    `first_batch`, so they can be written to one file without another shuffle.
+    there are thousands at most. The result depends on tables in `scratch`, by default a new folder.
     """
     position = F.col("position")
     in_order = F.sort_array(F.collect_list(F.struct(position, "envelope")))["envelope"]
     return (
-        number_rows(envelopes.select(*shard, *order_by, "envelope"), within=shard, order_by=order_by)
-        .withColumn("first_batch", whole_quotient(position, size * bundle) * bundle + 1)
-        .repartition(*shard, "first_batch")
-        .groupBy(*shard, "first_batch", (whole_quotient(position, size) + 1).alias("batch_no"))
-        .agg(
-            F.count("*").alias("event_count"),
-            F.concat(F.lit("["), F.array_join(in_order, ","), F.lit("]")).alias("payload"),
-        )
+        number_rows(envelopes.select(*shard, *order_by, "envelope"), within=shard, order_by=order_by, scratch=scratch)
+        .groupBy(*shard, (whole_quotient(position, size) + 1).alias("batch_no"))
+        .agg(F.count("*").alias("event_count"), _json_array(in_order))
     )
 
 
 def pack_envelopes(envelopes: DataFrame, *, size: int = BATCH_SIZE) -> DataFrame:
-    """Unnumbered JSON arrays (`payload`) of 1 to `size` envelopes. It needs no shuffle, so it also serves streams."""
+    """Unnumbered JSON arrays (`payload`) of 1 to `size` envelopes, each from consecutive rows of one task."""
+    numbered = envelopes.select("envelope", whole_quotient(F.monotonically_increasing_id(), size).alias("array_no"))
+    return numbered.groupBy("array_no").agg(_json_array(F.collect_list("envelope"))).drop("array_no")
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from itertools import chain, islice
 
-        remaining = chain.from_iterable(batch["envelope"].to_pylist() for batch in batches)
-        while chunk := list(islice(remaining, size)):
-            yield pa.record_batch({"payload": ["[" + ",".join(chunk) + "]"]})
+def _json_array(envelopes: Column) -> Column:
+    return F.concat(F.lit("["), F.array_join(envelopes, ","), F.lit("]")).alias("payload")
 
-    return envelopes.select("envelope").mapInArrow(pack, "payload string")
 
+@dataclass(frozen=True)
+class Sender:
+    """Hands batches to a `receiver` from several tasks that together keep to `requests_per_second`.
 
-def deliver_batches(batches: DataFrame, send: Receiver) -> DataFrame:
-    """Pass every batch to `send` on the executors: one row of `status` and `message` per batch.
-
-    A batch succeeds or fails whole; a failure is recorded, not retried, and the rest go on. Every
-    action on the result sends again, so write it once and read that, as `jobs.export` does. A
-    retried task also repeats its batches, which receivers recognise by number or by `$insert_id`.
+    Each task has a fixed share of the limit and waits out its interval before every request, retries
+    and its first one too. So the tasks need no contact, and a restarted one cannot crowd the last.
+    A throttled batch goes again after ever longer waits; beyond `patience_seconds` the job fails.
     """
 
-    def deliver(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def outcome(batch_no: int, payload: str) -> tuple[str, str | None]:
+    receiver: Receiver
+    requests_per_second: float = REQUESTS_PER_SECOND
+    max_tasks: int = 1
+    patience_seconds: float = 3_600
+
+    def __post_init__(self) -> None:
+        if not self.requests_per_second > 0:
+            raise ValueError("requests_per_second must be positive.")
+
+    @property
+    def tasks(self) -> int:
+        """How many tasks may send at once."""
+        return int(max(1, min(self.max_tasks, self.requests_per_second)))
+
+    @property
+    def interval(self) -> float:
+        """The seconds between a task's requests. Whole shares keep to the limit in every single second."""
+        share = self.requests_per_second / self.tasks
+        return 0 if math.isinf(share) else 1 / (math.floor(share) or share)
+
+    def send(self, batch_no: int, event_count: int, payload: str) -> dict:
+        """The row of `OUTCOMES` of one batch, which succeeds or fails whole. Only throttling is retried."""
+        outcome = {"batch_no": batch_no, "event_count": event_count}
+        wait, deadline = self.interval, time.monotonic() + self.patience_seconds
+        while True:
+            time.sleep(wait)
             try:
-                rejection = send(batch_no, payload)
+                rejection = self.receiver(batch_no, payload)
+            except Throttled as throttled:
+                if time.monotonic() > deadline:
+                    raise
+                wait = max(self.interval, throttled.retry_after, min(1.5 * wait + 0.01, 60))
             except Exception as error:
-                return ERROR, str(error)
-            return (SENT, None) if rejection is None else (REJECTED, rejection[:REJECTION_CHARS])
-
-        for chunk in chunks:
-            pairs = zip(chunk["batch_no"], chunk["payload"], strict=True)
-            outcomes = [outcome(batch_no.as_py(), payload.as_py()) for batch_no, payload in pairs]
-            yield pa.record_batch(
-                {
-                    "batch_no": chunk["batch_no"],
-                    "event_count": chunk["event_count"],
-                    "status": pa.array([status for status, _ in outcomes], pa.string()),
-                    "message": pa.array([message for _, message in outcomes], pa.string()),
-                }
-            )
-
-    return batches.select("batch_no", "event_count", "payload").mapInArrow(
-        deliver, "batch_no long, event_count long, status string, message string"
-    )
+                return outcome | {"status": ERROR, "message": str(error)}
+            else:
+                status = SENT if rejection is None else REJECTED
+                return outcome | {"status": status, "message": rejection and rejection[:REJECTION_CHARS]}
+
+    def for_each(self, batches: DataFrame, deliver: Callable[..., dict]) -> DataFrame:
+        """The `OUTCOMES` of calling `deliver` with the columns of each batch, in no more than `tasks` tasks."""
+
+        def deliver_all(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for chunk in chunks:
+                rows = (chunk.slice(row, 1).to_pylist()[0] for row in range(len(chunk)))
+                yield pa.RecordBatch.from_pylist([deliver(**row) for row in rows], _OUTCOME)
+
+        share_library(batches.sparkSession)
+        dealt = batches.repartitionById(self.tasks, (F.col("batch_no") % self.tasks).cast("int"))
+        return dealt.sortWithinPartitions("batch_no").mapInArrow(deliver_all, OUTCOMES)
+
+
+def deliver_batches(
+    batches: DataFrame, send: Receiver, *, requests_per_second: float = REQUESTS_PER_SECOND
+) -> DataFrame:
+    """Pass every batch to `send` on the executors: one row of `status` and `message` per batch.
+
+    A failure is recorded and the rest go on. Every action on the result sends again, and so does a
+    retried task; `jobs.export.Upload` keeps receipts against both.
+    """
+    sender = Sender(send, requests_per_second, batches.sparkSession.sparkContext.defaultParallelism)
+    return sender.for_each(batches.select("batch_no", "event_count", "payload"), sender.send)

@@ -20,9 +20,11 @@ EXPORTED_EVENTS = (ACCOUNT_CREATED, ONBOARDING_STEP, SESSION_STARTED, FEATURE_US
 EXPORTED_ATTRIBUTES = ("ab_variant", "segment", "country", "plan_type")
 EXPORTED_PROPERTIES = ("step_name", "feature_name", "platform", "signup_source", "days_since_signup", "note")
 
-# The distinct users per month that a service's free tier tracks, and how finely a quota plan can cut.
+# The distinct users per month that a service's free tier tracks.
 MONTHLY_USER_QUOTA = 10_000
-FRACTION_STEPS = 2**20
+
+# A quota plan counts users in this many bands of positions, and ranks only those of one band.
+_POSITION_BANDS = 4_096
 
 # The time given to rows without a readable one: midnight of the default report date. Unlike the
 # wall clock, it is the same when a task is retried.
@@ -58,23 +60,24 @@ def export_quota_plan(
     """Per month: the users an export would track, the largest `user_fraction` that fits the quota, and whom it keeps.
 
     Passing the smallest of the fractions to `trim_events` fits every month. They are exact rather
-    than expected values, because they come from the same user positions, in `FRACTION_STEPS` steps.
+    than expected values: each is the position of the first user who no longer fits.
     """
-    step, users_so_far = F.col("step"), F.col("users_so_far")
-    return (
+    month, band, users = "month_start", F.floor(F.col("position") * _POSITION_BANDS).alias("band"), F.col("users")
+    positions = (
         _exportable(events, event_types)
-        .groupBy(
-            period_start(F.to_date("event_timestamp"), "month").alias("month_start"),
-            F.floor(_user_position() * FRACTION_STEPS).alias("step"),
-        )
-        .agg(F.count_distinct("user_id").alias("users"))
-        .withColumn("users_so_far", running_total("users", ["month_start"], "step"))
-        .groupBy("month_start")
-        .agg(
-            F.sum("users").alias("tracked_users"),
-            F.min(F.when(users_so_far > monthly_users, step / FRACTION_STEPS).otherwise(1.0)).alias("user_fraction"),
-            F.max(F.when(users_so_far <= monthly_users, users_so_far).otherwise(0)).alias("kept_users"),
-        )
+        .groupBy(period_start(F.to_date("event_timestamp"), "month").alias(month), _user_position().alias("position"))
+        .agg(F.size(F.collect_set("user_id")).alias("users"))
+    )
+    bands = positions.groupBy(month, band).agg(F.sum(users).alias("users"))
+    bands = bands.withColumn("users_before", running_total(users, [month], "band") - users)
+    first_beyond = F.when(F.col("users_before") + users > monthly_users, F.struct("band", "users_before"))
+    months = bands.groupBy(month).agg(F.sum(users).alias("tracked_users"), F.min(first_beyond).alias("boundary"))
+    contested = months.select("*", "boundary.*").join(positions.select("*", band), [month, "band"], "left")
+    ranked = contested.withColumn("users_so_far", F.col("users_before") + running_total(users, [month], "position"))
+    is_beyond = F.col("users_so_far") > monthly_users
+    return ranked.groupBy(month, "tracked_users").agg(
+        F.min(F.when(is_beyond, F.col("position")).otherwise(1.0)).alias("user_fraction"),
+        F.min(F.when(is_beyond, F.col("users_so_far") - users).otherwise(F.col("tracked_users"))).alias("kept_users"),
     )
 
 

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from growthlens.domain import ACTIVE_SESSION
 from growthlens.functions.numeric import or_zero, total
 from growthlens.functions.text import column_named
 from growthlens.operators.activity import active_sessions
@@ -90,6 +91,34 @@ def column_profile(rows: DataFrame) -> DataFrame:
     )
 
 
+def row_measures(rows: DataFrame) -> DataFrame:
+    """What each row adds to its table's `row_count`, `null_values` and `text_chars`."""
+    nulls = sum(column_named(name).isNull().cast("long") for name in rows.columns)
+    lengths = [or_zero(F.length(column_named(name))) for name, kind in rows.dtypes if kind == "string"]
+    characters = sum(lengths, F.lit(0).cast("long"))
+    return rows.select(F.lit(1).alias("row_count"), nulls.alias("null_values"), characters.alias("text_chars"))
+
+
+def warehouse_totals(users: DataFrame, sessions: DataFrame, events: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """Control totals of the four core tables, each by its own `product`. Copies count once."""
+    is_active = F.col("session_type") == ACTIVE_SESSION
+    figures = {
+        "total_users": F.count("is_user"),
+        "d7_users": F.count_if("d7_retained"),
+        "active_sessions": F.count_if(is_active),
+        "total_messages": total(F.when(is_active, F.col("message_count"))),
+        "event_count": F.count("event_id"),
+        "mrr_usd": total("revenue_usd"),
+    }
+    rows = [
+        users.select("product", "d7_retained", F.lit(True).alias("is_user")),
+        sessions.select("product", "session_id", "session_type", "message_count").distinct(),
+        events.select("product", "event_id").distinct(),
+        subscriptions.select("product", "revenue_usd"),
+    ]
+    return union_all(rows).groupBy("product").agg(*[value.alias(name) for name, value in figures.items()])
+
+
 def file_inventory(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Lines after the header and size of each headed text file under `paths`, measured on the files."""
     return (

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,9 +58,9 @@ def prepare_export_file(spark: SparkSession, source: str, target: str | None = N
 PREPARE_EXPORT_FILE_SQL = FLATTEN_EVENTS_SQL
 
 
-def event_envelopes(spark: SparkSession, source: str) -> DataFrame:
+def event_envelopes(spark: SparkSession, source: str, *, token: str = PLACEHOLDER_TOKEN) -> DataFrame:
     """Each row of the wide event file as the JSON envelope that an analytics service imports."""
-    return export.event_envelopes(Warehouse(spark, source).table("export_rows"), constants={"token": PLACEHOLDER_TOKEN})
+    return export.event_envelopes(Warehouse(spark, source).table("export_rows"), constants={"token": token})
 
 
 _PROPERTY_COLUMNS = "COLUMNS(* EXCLUDE (insert_id, user_id, event_type, time, epoch_seconds))"
@@ -83,15 +85,16 @@ FROM bags
 """
 
 
-def batch_events(spark: SparkSession, source: str) -> DataFrame:
+def batch_events(spark: SparkSession, source: str, *, token: str = PLACEHOLDER_TOKEN) -> DataFrame:
     """The envelopes of the wide event file as numbered JSON arrays of 2,000."""
-    return batching.batch_events(event_envelopes(spark, source))
+    return batching.batch_events(event_envelopes(spark, source, token=token))
 
 
 def deliver_batches(spark: SparkSession, source: str) -> DataFrame:
     """Hand every batch to a drop folder in a single attempt, and return the outcome of each."""
     target = scratch_folder(spark, "delivery")
-    outcomes = batching.deliver_batches(batch_events(spark, source), folder_receiver(spark, f"{target}/received"))
+    receiver = folder_receiver(spark, f"{target}/received")
+    outcomes = batching.deliver_batches(batch_events(spark, source), receiver, requests_per_second=math.inf)
     return materialize(outcomes, f"{target}/outcomes")
 
 
@@ -101,10 +104,12 @@ FROM (SELECT row_number() OVER () AS n FROM export_rows) GROUP BY 1
 """
 
 
-def write_event_batches(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def write_event_batches(
+    spark: SparkSession, source: str, target: str | None = None, *, token: str = PLACEHOLDER_TOKEN
+) -> DataFrame:
     """Publish envelopes as ready-to-send JSON arrays of at most 2,000, in a folder per month."""
     wide_events, target = Warehouse(spark, source).table("export_rows"), target or scratch_folder(spark, "batches")
-    return export_jobs.write_event_batches(wide_events, target, token=PLACEHOLDER_TOKEN)
+    return export_jobs.write_event_batches(wide_events, target, token=token)
 
 
 WRITE_EVENT_BATCHES_SQL = f"""
@@ -123,12 +128,12 @@ def export_resume(spark: SparkSession, source: str) -> DataFrame:
     """Upload to a drop folder in instalments (half, the rest, then nothing more) and count what arrived."""
     target = scratch_folder(spark, "upload")
     state, store = f"{target}/state", f"{target}/received"
-    receiver = folder_receiver(spark, store)
+    receiver = folder_receiver(spark, store, keep_repeats=True)
 
     upload = export_jobs.Upload(spark, state)
     upload.prepare(Warehouse(spark, source).table("export_rows"), token=PLACEHOLDER_TOKEN)
     for up_to_batch in (upload.batches().count() // 2, None, None):
-        export_jobs.Upload(spark, state).send(receiver, up_to_batch=up_to_batch)
+        export_jobs.Upload(spark, state).send(receiver, requests_per_second=math.inf, up_to_batch=up_to_batch)
     return (
         read_envelopes(spark, store)
         .groupBy("event_type")

@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthlens.jobs import loading
 from growthlens.operators import profiling, records
 from growthlens.plans.sql_fragments import DELIVERED_RECORDS, fits
-from growthlens.runtime import scratch_folder
+from growthlens.runtime import scratch_folder, temporary_folder
 from growthlens.sources import schemas
 from growthlens.sources.deliveries import unpack_delivery
+from growthlens.sources.publishing import materialize
 from growthlens.sources.warehouse import CORE_TABLES, Warehouse
 
 
-def _as_files(lines: DataFrame) -> str:
-    folder = scratch_folder(lines.sparkSession, "delivery")
-    unpack_delivery(lines, folder)
-    return folder
+@contextmanager
+def _as_files(lines: DataFrame) -> Iterator[str]:
+    with temporary_folder(lines.sparkSession, "delivery") as folder:
+        unpack_delivery(lines, folder)
+        yield folder
 
 
 def _is_good(width: int, **types: list[int]) -> str:
@@ -27,10 +32,12 @@ def _is_good(width: int, **types: list[int]) -> str:
 
 def load_warehouse(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Load the delivery in `upload_lines` into typed tables, setting bad lines aside."""
-    delivery = _as_files(Warehouse(spark, source).table("upload_lines"))
-    if target:
-        return loading.ingest_tables(spark, delivery, target)
-    return loading.ingest_tables(spark, delivery, scratch_folder(spark, "warehouse"), allow_missing=True)
+    with _as_files(Warehouse(spark, source).table("upload_lines")) as delivery:
+        if target:
+            return loading.ingest_tables(spark, delivery, target)
+        # A trial load into a new folder can replace nothing, so it refuses nothing.
+        trial = scratch_folder(spark, "warehouse")
+        return loading.ingest_tables(spark, delivery, trial, allow_missing=True, check_headers=False)
 
 
 LOAD_WAREHOUSE_SQL = f"""
@@ -53,8 +60,8 @@ FROM checked GROUP BY 1, 2, 3
 
 def read_event_files(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """The good records of the delivered event files, their property text intact; bad lines are set aside."""
-    delivery = _as_files(Warehouse(spark, source).table("upload_lines").where(F.col("table_name") == "events"))
-    return loading.read_event_files(spark, [delivery], target or scratch_folder(spark, "rejected_events"))
+    with _as_files(Warehouse(spark, source).table("upload_lines").where(F.col("table_name") == "events")) as delivery:
+        return loading.read_event_files(spark, [delivery], target or scratch_folder(spark, "event_files"))
 
 
 READ_EVENT_FILES_SQL = f"""
@@ -97,7 +104,8 @@ LEFT JOIN tallies USING (table_name, column_no) GROUP BY 1, 2, 3
 
 def file_inventory(spark: SparkSession, source: str) -> DataFrame:
     """The rows and size of every delivered file."""
-    return profiling.file_inventory(spark, [_as_files(Warehouse(spark, source).table("upload_lines"))])
+    with _as_files(Warehouse(spark, source).table("upload_lines").withColumn("table_name", F.lit("any"))) as delivery:
+        return materialize(profiling.file_inventory(spark, [delivery]), scratch_folder(spark, "inventory"))
 
 
 FILE_INVENTORY_SQL = """

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import re
+from functools import reduce
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType, TimestampNTZType
 
@@ -56,24 +60,41 @@ def verify_round_trip(written: DataFrame, read_back: DataFrame) -> None:
 
 
 def read_csv(
-    spark: SparkSession,
-    path: str,
-    schema: StructType | None = None,
-    *,
-    infer_types: bool = False,
-    multi_line: bool | None = None,
-    line_end: str = "\n",
+    spark: SparkSession, path: str, schema: StructType | None = None, *, infer_types: bool = False
 ) -> DataFrame:
-    """Read well-formed headed CSV files; a damaged record fails the job rather than vanishing.
+    """Read well-formed headed CSV files; a damaged record or a wrong header fails the job rather than vanishing.
 
     Without a `schema` the columns are those of the header, all text unless `infer_types` is set.
-    Files whose fields span lines cannot be split over tasks, so unless `multi_line` says whether
-    any do, a scan finds out first.
+    One scan first finds how the lines of each file end, and whether any field spans lines, in which
+    case a file cannot be split over tasks.
 
     Files that may be damaged are the business of `growthlens.sources.deliveries`.
     """
-    if multi_line is None:
-        has_open_quote = F.regexp_count("value", F.lit('"')).bitwiseAND(1) == 1
-        multi_line = not spark.read.text(path, lineSep=line_end).where(has_open_quote).isEmpty()
-    reader = spark.read.options(**_DIALECT, lineSep=line_end, multiLine=multi_line, mode="FAILFAST")
-    return reader.csv(path, schema=schema, inferSchema=infer_types)
+    line, is_first_block = F.col("value"), F.col("_metadata.file_block_start") == 0
+    places = {"path": F.col("_metadata.file_path"), "place": F.when(is_first_block, F.monotonically_increasing_id())}
+    lines = spark.read.text(path, lineSep="\n").withColumns(places)
+    files = lines.groupBy("path").agg(
+        F.min_by(line.endswith("\r"), "place").alias("is_crlf"),
+        F.bool_or(F.regexp_count(line, F.lit('"')).bitwiseAND(1) == 1).alias("spans_lines"),
+    )
+    kinds = files.groupBy("is_crlf").agg(F.bool_or("spans_lines"), F.collect_list("path")).collect()
+    parts = [
+        _reader(spark, "\r\n" if is_crlf else "\n", spans_lines).csv(
+            [_as_glob(uri) for uri in uris] if len(kinds) > 1 else path, schema=schema, inferSchema=infer_types
+        )
+        for is_crlf, spans_lines, uris in kinds or [(False, False, [])]
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read back what `write_csv` wrote. Its line ends and file sizes are known, so nothing is scanned first."""
+    return _reader(spark, "\n", True).csv(path, schema=schema)
+
+
+def _reader(spark: SparkSession, line_end: str, spans_lines: bool) -> DataFrameReader:
+    return spark.read.options(**_DIALECT, lineSep=line_end, multiLine=spans_lines, mode="FAILFAST", enforceSchema=False)
+
+
+def _as_glob(uri: str) -> str:
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", unquote(uri))

@@ -6,40 +6,62 @@ table. Files that arrive as rows of a table of lines are first laid out by `unpa
 
 from __future__ import annotations
 
+import shutil
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from growthlens.operators.skew import lookup
+from growthlens.runtime import session_override, share_library, temporary_folder
 from growthlens.sources.folders import Folder
+from growthlens.sources.task_files import create_file, open_file
 
-# A longer file is laid out in consecutive parts, so that no task has to write all of it.
+# Lines are sorted in parts of this many, so that no task has to sort all of a long file.
 LINES_PER_PART = 250_000
 
-_UNPACKED_FILE = r"/file=_([^/]*)/part=([0-9]+)/[^/]+\z"
+_UNPACKED_FILE = r"/file=_([^/]*)\.txt\z"
+
+# The low bits of `monotonically_increasing_id` count the rows of a task.
+_ROW_IN_TASK = 2**33 - 1
 
 
 def unpack_delivery(lines: DataFrame, folder: str, *, lines_per_part: int = LINES_PER_PART) -> None:
-    """Write rows of `table_name`, `file_name`, `line_no` and `line_text` to a new folder, as the files they are.
+    """Write rows of `table_name`, `file_name`, `line_no` and `line_text` to a folder, as the files they are.
 
-    Each file becomes `table=_<table>/file=_<name>/part=<n>/`, and its parts concatenate to exactly
-    its bytes.
+    Each becomes the one file `table=_<table>/file=_<name>.txt`, in the order of `line_no` and then
+    of `line_id`. Its parts are sorted side by side, and only their bytes pass through one task.
     """
+    spark = lines.sparkSession
+    root = Folder(spark, folder).make()
     location = {
         "table": _path_segment(F.col("table_name")),
         "file": _path_segment(F.col("file_name")),
-        "part": F.floor(F.greatest(F.col("line_no") - 1, F.lit(0)) / lines_per_part),
+        "part": F.floor(F.greatest("line_no", F.lit(0)) / lines_per_part),
     }
-    (
-        lines.withColumns(location)
-        .repartition(*location)
-        .sortWithinPartitions(*location, "line_no")
-        .select(*location, "line_text")
-        .write.partitionBy(*location)
-        .option("maxRecordsPerFile", 0)
-        .text(folder, lineSep="\n")
-    )
+
+    def concatenate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file in batch.to_pylist():
+                with create_file(f"{root}/{file['name']}.txt") as whole:
+                    for path in file["parts"]:
+                        with open_file(path) as part:
+                            shutil.copyfileobj(part, whole, 8 << 20)
+            yield batch.select(["name"])
+
+    share_library(spark)
+    with temporary_folder(spark, "parts") as scratch:
+        dealt = lines.withColumns(location).repartition(*location)
+        ordered = dealt.sortWithinPartitions(*location, "line_no", "line_id")
+        writer = ordered.select(*location, "line_text").write.partitionBy(*location).option("maxRecordsPerFile", 0)
+        writer.text(f"{scratch}/parts", lineSep="\n")
+        path = F.col("_metadata.file_path")
+        name, number = (F.regexp_extract(path, r"/(table=[^/]+/file=[^/]+)/part=(\d+)/[^/]+\z", n) for n in (1, 2))
+        parts = spark.read.load(f"{scratch}/parts", "binaryFile", recursiveFileLookup=True)
+        in_order = F.sort_array(F.collect_list(F.struct(number.cast("long"), path.alias("path"))))["path"]
+        parts.groupBy(name.alias("name")).agg(in_order.alias("parts")).mapInArrow(concatenate, "name string").count()
 
 
 def _path_segment(name: Column) -> Column:
@@ -60,38 +82,48 @@ def table_files(spark: SparkSession, delivery: str, table: str) -> list[str]:
     return [f"{delivery}/{name}" for name in Folder(spark, delivery).names(pattern)]
 
 
-def scan_lines(spark: SparkSession, paths: Sequence[str], line_end: str = "\n") -> DataFrame:
-    """Every line under `paths` as `value`, blank ones included."""
-    return spark.read.text(list(paths), lineSep=line_end, recursiveFileLookup=True)
+def scan_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """What lies between the line feeds under `paths` as `value`, blank lines included."""
+    return spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True)
+
+
+class DeliveryReader:
+    """Tells the headers of files from their records. Get one from `reading_deliveries`."""
 
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
 
-def read_records(spark: SparkSession, paths: Sequence[str], *, line_end: str = "\n") -> DataFrame:
-    """`file_name` and `line_text` of every line under `paths` but the first of each file.
+    def headers(self, paths: Sequence[str]) -> DataFrame:
+        """The `path`, `file_name` and `header` of each file under `paths`, and whether the header `is_crlf`."""
+        is_crlf = F.col("value").endswith("\r")
+        firsts = self._lines(paths).where("is_header").withColumn("file_name", delivered_name(F.col("path")))
+        return firsts.select("path", "file_name", _line_text(is_crlf).alias("header"), is_crlf.alias("is_crlf"))
 
-    The text source does not number lines. A task does see them in order, though, so it can drop
-    the first line of each file as the rows stream past, without a shuffle.
+    def records(self, paths: Sequence[str], headers: DataFrame) -> DataFrame:
+        """`file_name` and `line_text` of every later line. A file's lines end as its row of `headers` says."""
+        lines = self._lines(paths).where(~F.col("is_header"))
+        named = lookup(lines, headers.select("path", "file_name", "is_crlf"), ["path"], spread_by="value")
+        return named.select("file_name", _line_text(F.col("is_crlf")).alias("line_text"))
+
+    def _lines(self, paths: Sequence[str]) -> DataFrame:
+        row_in_task = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK)
+        is_header = row_in_task + F.col("_metadata.file_block_start") == 0
+        columns = {"path": F.col("_metadata.file_path"), "is_header": is_header}
+        return scan_lines(self._spark, paths).withColumns(columns)
+
+
+@contextmanager
+def reading_deliveries(spark: SparkSession) -> Iterator[DeliveryReader]:
+    """A reader whose DataFrames must be computed within the block.
+
+    The text source does not number lines. Within the block no task reads from two files, so a header
+    is simply the first row of a task that starts at byte 0.
     """
-    path = F.col("_metadata.file_path")
-    continues_a_file = (F.col("_metadata.file_block_start") > 0) | (
-        path.contains("/file=_") & ~path.contains("/part=0/")
-    )
-    lines = scan_lines(spark, paths, line_end).select("value", path.alias("path"), continues_a_file.alias("continues"))
+    with session_override(spark, "spark.sql.files.openCostInBytes", "1t"):
+        with session_override(spark, "spark.sql.files.maxPartitionNum", str(2**31 - 1)):
+            yield DeliveryReader(spark)
 
-    def without_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import pyarrow.compute as pc
 
-        opened = set()
-        for batch in batches:
-            opening = pc.if_else(batch["continues"], None, batch["path"])
-            start = 0
-            for file in opening.drop_null().unique().to_pylist():
-                if file not in opened:
-                    opened.add(file)
-                    header = opening.index(file, start).as_py()
-                    yield batch.slice(start, header - start)
-                    start = header + 1
-            yield batch.slice(start)
-
-    return lines.mapInArrow(without_headers, lines.schema).select(
-        delivered_name(F.col("path")).alias("file_name"), F.col("value").alias("line_text")
-    )
+def _line_text(is_crlf: Column) -> Column:
+    line = F.col("value")
+    return F.when(is_crlf & line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)

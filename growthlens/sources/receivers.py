@@ -1,32 +1,37 @@
-"""Destinations for event batches, and a reader for batches that were written to files.
-
-Receivers run on the executors. They are closures, so they travel with the task and need nothing
-installed there beyond PySpark's own requirements.
-"""
+"""Destinations for event batches, which run on the executors, and readers for batches that were written to files."""
 
 from __future__ import annotations
 
 import base64
 import hashlib
-import time
 import urllib.error
 import urllib.request
 import uuid
 from collections.abc import Callable
+from http import HTTPStatus
 
-import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthlens.sources.folders import Folder
+from growthlens.sources.task_files import create_file, file_exists
+
+# Takes a batch number and its JSON array. Returns None to accept the batch, or the reason for rejecting it.
+Receiver = Callable[[int, str], str | None]
+
+
+class Throttled(Exception):
+    """Raised by a receiver that wants the same batch again, no sooner than in `retry_after` seconds."""
 
+    def __init__(self, retry_after: float = 0):
+        super().__init__(retry_after)
+        self.retry_after = retry_after
 
-def http_receiver(
-    url: str, secret: str, *, timeout_seconds: float = 30, pause_seconds: float = 0.2
-) -> Callable[[int, str], str | None]:
+
+def http_receiver(url: str, secret: str, *, timeout_seconds: float = 30) -> Receiver:
     """Post each batch to an import endpoint, with `secret` as the user name of basic authentication.
 
-    Any answer but 200 rejects the batch. Each task pauses after a request to respect rate limits.
+    The answer 429 throttles the batch, and any other but 200 rejects it.
     """
     credentials = base64.b64encode(f"{secret}:".encode()).decode()
 
@@ -37,56 +42,47 @@ def http_receiver(
             response = urllib.request.urlopen(request, timeout=timeout_seconds)
         except urllib.error.HTTPError as refusal:
             response = refusal
-        finally:
-            time.sleep(pause_seconds)
         with response:
             answer = response.read().decode(errors="replace")
-            return None if response.status == 200 else f"HTTP {response.status}: {answer}"
+            if response.status == HTTPStatus.TOO_MANY_REQUESTS:
+                wait = response.headers.get("Retry-After", "")
+                raise Throttled(int(wait) if wait.isdecimal() else 0)
+            return None if response.status == HTTPStatus.OK else f"HTTP {response.status}: {answer}"
 
     return send
 
 
-def folder_receiver(spark: SparkSession, folder: str) -> Callable[[int, str], None]:
+def folder_receiver(spark: SparkSession, folder: str, *, keep_repeats: bool = False) -> Receiver:
     """Store each batch in a shared `folder` as `batch-<number>-<digest>.json`.
 
-    A file appears whole. Its name tells a batch that a retried task sends again, which is skipped,
-    from another upload's batch of the same number, which is kept.
+    A file appears whole. Its name tells a batch that is sent again, which is skipped unless the
+    folder is to `keep_repeats`, from another upload's batch of the same number, which is kept.
     """
-    address = Folder(spark, folder).make().replace("s3a://", "s3://", 1)
+    root = Folder(spark, folder).make()
 
     def send(batch_no: int, payload: str) -> None:
-        files, root = pyarrow.fs.FileSystem.from_uri(address)
         content = payload.encode()
-        path = f"{root}/batch-{batch_no:09d}-{hashlib.sha256(content).hexdigest()[:16]}.json"
-        if not files.get_file_info(path).is_file:
-            draft = f"{root}/_draft-{uuid.uuid4().hex}"
-            with files.open_output_stream(draft) as stream:
+        digest = uuid.uuid4().hex if keep_repeats else hashlib.sha256(content).hexdigest()
+        uri = f"{root}/batch-{batch_no:09d}-{digest[:16]}.json"
+        if not file_exists(uri):
+            with create_file(uri) as stream:
                 stream.write(content)
-            files.move(draft, path)
 
     return send
 
 
 def read_batches(spark: SparkSession, folder: str) -> DataFrame:
-    """`shard`, `batch_no` and the key fields of the `envelopes` of each array under `shard=*/first_batch=*/`."""
-    place = r"/shard=([^/]+)/first_batch=([0-9]+)/[^/]+\z"
-    return (
-        spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
-        .select(
-            F.regexp_extract("_metadata.file_path", place, 1).alias("shard"),
-            F.regexp_extract("_metadata.file_path", place, 2).cast("long").alias("first_batch"),
-            F.posexplode(F.split("value", "\n")).alias("line_no", "line"),
-        )
-        .where(F.col("line") != "")
-        .withColumns({"batch_no": F.col("first_batch") + F.col("line_no"), "envelopes": _parsed("line")})
-        .select("shard", "batch_no", "envelopes")
-    )
+    """`shard`, `batch_no` and the key fields of the `envelopes` of each file `shard=*/batch-*.json`."""
+    shard, number = (F.regexp_extract("_metadata.file_path", r"/shard=([^/]+)/batch-(\d+)\.json\z", n) for n in (1, 2))
+    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+    columns = {"shard": shard, "batch_no": number.cast("long"), "envelopes": _parsed("value")}
+    return files.withColumns(columns).drop("value")
 
 
 def read_envelopes(spark: SparkSession, folder: str) -> DataFrame:
-    """`event_type`, `distinct_id`, `time` and `insert_id` of every envelope in the JSON arrays in `folder`."""
+    """`event_type`, `distinct_id`, `time` and `insert_id` of every envelope in the JSON arrays under `folder`."""
     return (
-        spark.read.text(folder, lineSep="\n")
+        spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
         .select(F.inline(_parsed("value")))
         .select(F.col("event").alias("event_type"), "properties.*")
         .withColumnRenamed("$insert_id", "insert_id")

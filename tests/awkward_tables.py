@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from pathlib import Path
 from random import Random
 
+from growthlens.jobs.loading import DELIVERED_TABLES
 from growthlens.domain import FEATURES
 from tests.builders import EXPORT_PROPERTIES, SCHEMAS, at, day, event, export_row, session, subscription, user
 
@@ -65,6 +67,7 @@ GOOD_LINES = {
     "subscriptions": "b1,u1,p,free,pro,2026-01-09,20,",
     "notes": "n1,1.5",
 }
+HEADERS = {name: ",".join(table.schema.names) for name, table in DELIVERED_TABLES.items()}
 ODD_FIELDS = [
     *["", '""', " ", '"a,""b""\\"', '"open', 'in"side', '"closed"late', "a,b", "é🜁", "x\ry", "#", "true", "1.5"],
     *["+7", "-0", " 7", "9223372036854775808"],
@@ -72,6 +75,14 @@ ODD_FIELDS = [
 ]
 
 
+def write_delivery(folder: Path) -> str:
+    """Write a delivery with one good record of each core table."""
+    folder.mkdir(exist_ok=True)
+    for table, header in HEADERS.items():
+        (folder / f"{table}.csv").write_text(f"{header}\n{GOOD_LINES[table]}\n")
+    return str(folder)
+
+
 def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
     """The rows of every table."""
     random = Random(seed)

@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from growthlens.jobs.loading import ingest_tables, publish_csv_extract
+from growthlens.jobs.loading import RefusedDelivery, ingest_tables, publish_csv_extract
 from growthlens.operators.kpis import executive_kpis
 from growthlens.operators.profiling import file_inventory
 from growthlens.operators.records import parse_records
@@ -17,10 +17,11 @@ from growthlens.operators.reshape import small_table
 from growthlens.runtime import session_override
 from growthlens.sources import schemas
 from growthlens.sources.csv_files import read_csv, verify_round_trip, write_csv
-from growthlens.sources.deliveries import read_records, unpack_delivery
+from growthlens.sources.deliveries import reading_deliveries, unpack_delivery
 from growthlens.sources.publishing import published, read_published
+from growthlens.sources.table import Table
 from growthlens.sources.warehouse import Warehouse, load_table
-from tests.awkward_tables import GOOD_LINES
+from tests.awkward_tables import GOOD_LINES, HEADERS, write_delivery
 from tests.builders import at, event, user, values
 from tests.comparison import assert_same_rows
 
@@ -33,6 +34,11 @@ def records_in(folder: Path) -> list[list[str]]:
     return [record for text in texts for record in list(csv.reader(io.StringIO(text, newline=""), strict=True))[1:]]
 
 
+def read_records(spark, folder) -> list:
+    with reading_deliveries(spark) as reader:
+        return reader.records([str(folder)], reader.headers([str(folder)])).collect()
+
+
 def test_any_text_survives_writing_for_this_reader_and_for_others(spark, tmp_path):
     rows = small_table(spark, [(text, text) for text in TRICKY_TEXTS], "first string, last string")
     write_csv(rows, str(tmp_path / "out"))
@@ -95,9 +101,9 @@ def test_only_the_first_line_of_each_file_is_a_header_however_files_are_split(sp
         with (
             session_override(spark, "spark.sql.files.maxPartitionBytes", split_bytes),
             session_override(spark, "spark.sql.files.openCostInBytes", "1"),
-            session_override(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "7"),
+            session_override(spark, "spark.sql.files.maxPartitionNum", "1"),
         ):
-            assert_same_rows(read_records(spark, [str(tmp_path)]).collect(), expected)
+            assert_same_rows(read_records(spark, tmp_path), expected)
 
 
 def test_a_file_unpacked_in_parts_is_still_one_file(spark, tmp_path):
@@ -105,11 +111,11 @@ def test_a_file_unpacked_in_parts_is_still_one_file(spark, tmp_path):
     rows = [("t", "dir/ü.csv", number, text) for number, text in reversed(list(enumerate(texts, start=1)))]
     lines = small_table(spark, rows, "table_name string, file_name string, line_no long, line_text string")
     folder = str(tmp_path / "delivery")
-    unpack_delivery(lines, folder, lines_per_part=2)
-    parts = sorted(Path(folder).rglob("*.txt"))
-    assert len(parts) == 3 and b"".join(map(Path.read_bytes, parts)).decode() == "\n".join(texts) + "\n"
+    unpack_delivery(lines.withColumn("line_id", F.lit(0)), folder, lines_per_part=2)
+    (file,) = Path(folder).glob("*/*")
+    assert file.read_bytes().decode() == "\n".join(texts) + "\n"
     assert file_inventory(spark, [folder]).collect() == [("dir/ü.csv", 4, 2_559, 2)]
-    assert sorted(values(read_records(spark, [folder]), "line_text")) == sorted(texts[1:])
+    assert sorted(row.line_text for row in read_records(spark, folder)) == sorted(texts[1:])
 
 
 @pytest.fixture
@@ -117,21 +123,21 @@ def delivery(tmp_path) -> str:
     """Plain files with CR LF line ends and no subscriptions. The damaged lines are made up for the test."""
     bad_lines = ["", 'e2,"open', "e3,short", ",,,,,,", "e4,,,,2026-02-30 00:00:00,,"]
     files = {
-        "users.csv": [GOOD_LINES["users"]],
-        "sessions_1.csv.gz": [GOOD_LINES["sessions"]],
-        "events/a.csv": [GOOD_LINES["events"], *bad_lines, GOOD_LINES["events"]],
+        "users.csv": [HEADERS["users"], GOOD_LINES["users"]],
+        "sessions_1.csv.gz": [HEADERS["sessions"], GOOD_LINES["sessions"]],
+        "events/a.csv": [HEADERS["events"], GOOD_LINES["events"], *bad_lines, GOOD_LINES["events"]],
     }
     for name, lines in files.items():
         path = tmp_path / "delivery" / name
         path.parent.mkdir(exist_ok=True)
-        content = "\r\n".join(["header", *lines]).encode()
+        content = "\r\n".join(lines).encode()
         path.write_bytes(gzip.compress(content) if name.endswith(".gz") else content)
     return str(tmp_path / "delivery")
 
 
 def test_a_load_is_repeatable_explains_its_rejections_and_feeds_the_reports(spark, delivery, tmp_path):
     target = str(tmp_path / "warehouse")
-    first, second = (ingest_tables(spark, delivery, target, line_end="\r\n", allow_missing=True) for _ in range(2))
+    first, second = (ingest_tables(spark, delivery, target, allow_missing=True) for _ in range(2))
     assert_same_rows(first.collect(), second.collect())
     with pytest.raises(FileNotFoundError, match="no files for events, sessions, users, subscriptions"):
         ingest_tables(spark, f"{delivery}-mistyped", target)
@@ -152,3 +158,31 @@ def test_a_load_is_repeatable_explains_its_rejections_and_feeds_the_reports(spar
     assert Path(folder, "app_events.parquet/event_date=2026-01-04").is_dir()
     assert Path(folder, "app_sessions.parquet/session_date=2026-01-04").is_dir()
     assert values(executive_kpis(data.users, data.sessions, data.subscriptions), "avg_session_mins") == [1.0]
+
+
+def test_each_file_may_end_its_lines_either_way(spark, tmp_path):
+    (tmp_path / "windows 1.csv").write_bytes(b'id,plan\r\n1,pro\r\n2,"a\r\nb"\r\n')
+    (tmp_path / "unix.csv").write_bytes(b'id,plan\n3,team\n4,"c\r\nd"\n')
+    read_back = read_csv(spark, str(tmp_path))
+    assert read_back.columns == ["id", "plan"]
+    assert sorted(read_back.collect()) == [("1", "pro"), ("2", "a\nb"), ("3", "team"), ("4", "c\r\nd")]
+    lines = {row.line_text for row in read_records(spark, tmp_path)}
+    assert lines == {"1,pro", '2,"a', 'b"', "3,team", '4,"c\r', 'd"'}
+
+
+@pytest.mark.parametrize(
+    ("content", "refusal"),
+    [
+        (HEADERS["users"].replace("country,platform", "platform,country"), ("users.csv", "wrong_header")),
+        ("", (None, "no_header")),
+    ],
+)
+def test_a_wrong_header_publishes_nothing(spark, tmp_path, content, refusal):
+    source, target = write_delivery(tmp_path / "delivery"), str(tmp_path / "warehouse")
+    ingest_tables(spark, source, target)
+    good = published(spark, target)
+    Path(source, "users.csv").write_text(content)
+    with pytest.raises(RefusedDelivery, match="users"):
+        ingest_tables(spark, source, target)
+    assert published(spark, target) == good and Warehouse(spark, target).users.count() == 1
+    assert values(Table(spark, f"{target}/refusals").read(), "file_name", "reason") == [refusal]

@@ -3,6 +3,7 @@
 import io
 import json
 import math
+import time
 import urllib.error
 import urllib.request
 import uuid
@@ -12,10 +13,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from growthlens.jobs.export import Upload, export_events, write_event_batches
-from growthlens.operators.batching import batch_events, pack_envelopes
+from growthlens.operators.batching import Sender, batch_events, pack_envelopes
 from growthlens.operators.export import event_envelopes, export_quota_plan, trim_events
 from growthlens.sources.publishing import published
-from growthlens.sources.receivers import folder_receiver, http_receiver
+from growthlens.sources.receivers import Throttled, folder_receiver, http_receiver
 from tests.builders import at, event, export_row, values
 
 
@@ -48,6 +49,13 @@ def test_a_planned_fraction_fills_the_quota_exactly(frames):
     assert trim_events(frames.events(*busy), user_fraction=january.user_fraction).count() == 100
 
 
+def test_the_quota_is_filled_exactly_among_millions_of_users(spark):
+    users = spark.range(6_000_000).select(F.col("id").cast("string").alias("user_id"))
+    events = users.withColumns({"event_name": F.lit("feature_used"), "event_timestamp": F.lit(at())})
+    plan = export_quota_plan(events).first()
+    assert (plan.tracked_users, plan.kept_users) == (6_000_000, 10_000)
+
+
 def test_an_envelope_keeps_real_values_untrimmed_and_falls_back_on_junk_times(frames):
     row = export_row("i", time="soon", product="", segment=" \t", country=" nan", plan_type="NaN", note=" x ")
     result = event_envelopes(frames.table("export_rows", row), constants={"token": "t"}, fallback_time=7).first()
@@ -81,10 +89,11 @@ def test_packing_respects_the_size(spark):
 def test_batch_files_are_in_time_order_and_a_rerun_replaces_them(spark, frames, tmp_path):
     write_event_batches(frames.table("export_rows", export_row("old", time="2020-01-01")), str(tmp_path), token="t")
     rows = [export_row(str(date), time=f"2026-01-{date:02d}") for date in range(11, 0, -1)]
-    result = write_event_batches(frames.table("export_rows", *rows), str(tmp_path), token="t", size=2, bundle=4)
+    result = write_event_batches(frames.table("export_rows", *rows), str(tmp_path), token="t", size=2)
     assert values(result.orderBy("first_epoch"), "batch_no", "event_count") == [*[(n, 2) for n in range(1, 6)], (6, 1)]
     (shard,) = Path(published(spark, str(tmp_path))).glob("shard=*")
-    arrays = [json.loads(line) for file in sorted(shard.rglob("*.txt")) for line in file.read_text().splitlines()]
+    arrays = [json.loads(file.read_text()) for file in sorted(shard.iterdir())]
+    assert len(arrays) == 6
     assert [int(envelope["properties"]["$insert_id"]) for array in arrays for envelope in array] == list(range(1, 12))
 
 
@@ -106,15 +115,15 @@ def calls(folder: Path) -> list[int]:
     return sorted(int(file.name.split("-")[0]) for file in folder.iterdir())
 
 
-def prepared_upload(spark, frames, state: Path, rows: int, **options) -> Upload:
+def prepared_upload(spark, frames, state: Path, rows: int) -> Upload:
     upload = Upload(spark, str(state))
     wide_events = frames.table("export_rows", *[export_row(str(number)) for number in range(rows)])
-    upload.prepare(wide_events, token="t", size=2, **options)
+    upload.prepare(wide_events, token="t", size=2)
     return upload
 
 
 def test_failures_are_recorded_once_and_do_not_stop_the_run(spark, frames, tmp_path):
-    upload = prepared_upload(spark, frames, tmp_path / "state", 7, wave_size=3)
+    upload = prepared_upload(spark, frames, tmp_path / "state", 7)
     receiver = recording(tmp_path / "calls", {2: "n" * 300, 3: OSError("reset")})
     upload.send(receiver)
     upload.send(receiver)
@@ -137,12 +146,40 @@ def test_a_resumed_upload_ignores_new_input_and_sends_only_the_rest(spark, frame
     assert sorted(envelope["properties"]["$insert_id"] for envelope in received) == list("012345678")
 
 
-def test_a_crash_repeats_only_the_wave_that_it_hit(spark, frames, tmp_path):
-    upload = prepared_upload(spark, frames, tmp_path / "state", 6, wave_size=2)
+def test_a_crash_repeats_only_the_requests_in_flight(spark, frames, tmp_path):
+    upload = prepared_upload(spark, frames, tmp_path / "state", 46)
     with pytest.raises(Exception, match="killed"):
-        upload.send(recording(tmp_path / "calls", {3: SystemExit("killed")}))
+        upload.send(recording(tmp_path / "calls", {23: SystemExit("killed")}))
+    before = calls(tmp_path / "calls")
     Upload(spark, str(tmp_path / "state")).send(recording(tmp_path / "calls"))
-    assert calls(tmp_path / "calls") == [1, 2, 3, 3]
+    after = calls(tmp_path / "calls")
+    assert len(before) >= 15 and set(after) == set(range(1, 24)) and after.count(23) == 2
+    assert len(after) <= 23 + Sender(print, max_tasks=spark.sparkContext.defaultParallelism).tasks
+
+
+def test_one_limit_holds_over_all_tasks_and_throttled_batches_go_again(spark, frames, tmp_path):
+    log = tmp_path / "calls"
+    log.mkdir()
+
+    def send(batch_no: int, payload: str) -> None:
+        (log / f"{batch_no}-{time.time()}").touch()
+        if batch_no % 10 == 1 and len(list(log.glob(f"{batch_no}-*"))) < 3:
+            raise Throttled
+
+    upload = prepared_upload(spark, frames, tmp_path / "state", 60)
+    upload.send(send, requests_per_second=17)
+    assert calls(log) == sorted([*range(1, 31), 1, 1, 11, 11, 21, 21])
+    assert set(values(upload.ledger(), "status")) == {"sent"}
+    arrivals = sorted(float(file.name.split("-")[1]) for file in log.iterdir())
+    assert min(later - earlier for earlier, later in zip(arrivals, arrivals[17:])) >= 1
+
+
+def test_endless_throttling_fails_the_job_instead_of_the_batch():
+    def send(batch_no: int, payload: str) -> None:
+        raise Throttled
+
+    with pytest.raises(Throttled):
+        Sender(send, math.inf, patience_seconds=0.05).send(1, 1, "[]")
 
 
 def test_a_csv_file_with_its_own_columns_arrives_in_the_drop_folder(spark, tmp_path):
@@ -171,13 +208,15 @@ def test_the_http_receiver_posts_with_basic_authentication_and_reports_refusals(
 
     def answer(request, timeout):
         requests.append((request.get_method(), request.data, request.get_header("Authorization"), timeout))
-        status = 200 if len(requests) == 1 else 400
-        response = urllib.error.HTTPError(request.full_url, status, "", {}, io.BytesIO(b"no"))
+        status = (200, 400, 429)[len(requests) - 1]
+        response = urllib.error.HTTPError(request.full_url, status, "", {"Retry-After": "7"}, io.BytesIO(b"no"))
         if response.status != 200:
             raise response
         return response
 
     monkeypatch.setattr(urllib.request, "urlopen", answer)
-    send = http_receiver("https://collector.invalid/import", "made-up", pause_seconds=0)
+    send = http_receiver("https://collector.invalid/import", "made-up")
     assert [send(1, "[1]"), send(2, "[2]")] == [None, "HTTP 400: no"]
+    with pytest.raises(Throttled, match="7"):
+        send(3, "[3]")
     assert requests[0] == ("POST", b"[1]", "Basic bWFkZS11cDo=", 30)
