@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
@@ -10,10 +11,13 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructFi
 
 _PARSER_OPTIONS = {"allowSingleQuotes": "true", "allowNonNumericNumbers": "false"}
 
+# A key that no bag can know.
+_END_MARK = f"end_{uuid.uuid4().hex}"
+
 
 def property_values(keys: Sequence[str], bag: Column | str = "properties") -> Column:
     """A struct with the text of each of `keys`, parsed in one go; null when the bag is malformed."""
-    return _parse(bag, StructType([StructField(key, StringType()) for key in keys]))
+    return _parse(bag, StructType([StructField(key, StringType()) for key in (*keys, _END_MARK)]))
 
 
 def property_value(key: str, bag: Column | str = "properties") -> Column:
@@ -21,6 +25,11 @@ def property_value(key: str, bag: Column | str = "properties") -> Column:
     return property_values([key], bag)[key]
 
 
+def property_texts(bag: Column | str = "properties") -> Column:
+    """A map of all properties to their text; null when the bag is malformed."""
+    return _parse(bag, MapType(StringType(), StringType()))
+
+
 def typed_properties(bag: Column | str = "properties") -> Column:
     """A map of all properties whose values keep their JSON type; null when the bag is malformed."""
     return _parse(bag, MapType(StringType(), VariantType()))
@@ -38,6 +47,7 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def _parse(bag: Column | str, shape: DataType) -> Column:
     # `from_json` ignores whatever follows the first closing brace. Parsing the bag as the first of
-    # exactly two array elements makes such leftovers an error.
-    elements = F.from_json(F.concat(F.lit("["), bag, F.lit(",{}]")), ArrayType(shape), _PARSER_OPTIONS)
-    return let(elements, lambda parsed: F.when(F.size(parsed) == 2, F.get(parsed, 0)))
+    # two array elements, of which the second must be the mark, makes such leftovers an error.
+    marked = F.concat(F.lit("["), bag, F.lit(f',{{"{_END_MARK}":"end"}}]'))
+    elements = F.from_json(marked, ArrayType(shape), _PARSER_OPTIONS)
+    return let(elements, lambda parsed: F.when(F.get(parsed, 1)[_END_MARK].isNotNull(), F.get(parsed, 0)))

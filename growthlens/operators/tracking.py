@@ -2,21 +2,16 @@
 
 from __future__ import annotations
 
-import re
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from growthlens.functions.properties import let, typed_properties
+from growthlens.functions.properties import let, property_texts, typed_properties
 from growthlens.operators.skew import lookup
 
 # The plainest spellings of a non-empty value: a string without quotes or escapes, and a 64-bit integer.
 _PLAIN_CHARACTERS = r"""[^'"\\\x00-\x1f]++"""
 _PLAIN_VALUES = {"text": f"'{_PLAIN_CHARACTERS}'|\"{_PLAIN_CHARACTERS}\"", "integer": "0|-?[1-9][0-9]{0,17}"}
-
-# A longer plan is not turned into patterns; every bag is then parsed.
-MAX_PATTERN_RULES = 500
+_NEVER = "(?!)"
 
 
 def tracking_findings(events: DataFrame, tracking_plan: DataFrame) -> DataFrame:
@@ -30,15 +25,17 @@ def tracking_findings(events: DataFrame, tracking_plan: DataFrame) -> DataFrame:
     are clean in the plainest spelling, and only the others are parsed and examined key by key.
     """
     rules = tracking_plan.groupBy("event_name").agg(
-        F.collect_set(F.struct("property_key", "value_type", "is_required")).alias("rules")
+        F.collect_set(F.struct("property_key", "value_type", "is_required")).alias("rules"),
+        _clean_pattern().alias("clean_pattern"),
     )
     findings = (
         F.when(F.col("rules").isNull(), F.array(_finding("unplanned_event")))
-        .when(_is_plainly_clean(tracking_plan), F.array())
-        .otherwise(let(F.transform_values(typed_properties(), lambda _, value: _kind_of(value)), _findings_of))
+        .when(F.rlike("properties", "clean_pattern"), F.array())
+        .otherwise(let(F.transform_values(typed_properties(), _kind_of), _findings_of))
     )
     with_rules = lookup(events.distinct(), rules, ["event_name"], spread_by="event_id", hot_keys_from=events)
-    return with_rules.select(*events.columns, findings.alias("findings"))
+    # Spark compiles a pattern anew whenever it differs from the last row's.
+    return with_rules.sortWithinPartitions("event_name").select(*events.columns, findings.alias("findings"))
 
 
 def summarize_findings(checked: DataFrame) -> DataFrame:
@@ -71,40 +68,32 @@ def _findings_of(kinds: Column) -> Column:
     return F.when(kinds.isNull(), F.array(_finding("malformed"))).otherwise(per_key)
 
 
-def _kind_of(value: Column) -> Column:
+def _kind_of(key: Column, value: Column) -> Column:
     """`text`, `integer` or `other` for a JSON value; null for JSON null and for empty text."""
 
     def kind(json_type: Column) -> Column:
         is_beyond_64_bits = json_type.rlike(r"\ADECIMAL\((?:19|[23][0-9]),0\)")
+        is_beyond_decimals = (json_type == "DOUBLE") & property_texts()[key].rlike(r"\A-?[0-9]+\z")
         return (
             F.when(json_type == "STRING", F.when(value.cast("string") != "", "text"))
-            .when((json_type == "BIGINT") | is_beyond_64_bits, "integer")
+            .when((json_type == "BIGINT") | is_beyond_64_bits | is_beyond_decimals, "integer")
             .when(json_type != "VOID", "other")
         )
 
     return let(F.schema_of_variant(value), kind)
 
 
-def _is_plainly_clean(tracking_plan: DataFrame) -> Column:
-    """True only for bags without findings. Anything else, clean or not, is left to the parser."""
-    rules = tracking_plan.take(MAX_PATTERN_RULES + 1)
-    verdict = F.when(F.col("properties").isNull(), False)
-    if len(rules) <= MAX_PATTERN_RULES:
-        for name in sorted({rule.event_name for rule in rules}):
-            own_rules = [rule for rule in rules if rule.event_name == name]
-            if all(re.fullmatch(r"\w+", rule.property_key) for rule in own_rules):
-                matches = F.col("properties").rlike(_clean_pattern(own_rules))
-                verdict = verdict.when(F.col("event_name") == name, matches)
-    return verdict
-
-
-def _clean_pattern(rules: Sequence[Row]) -> str:
-    """A pattern for objects that have every required key, and only planned keys with plain values of their types."""
-    demands, members = [], []
-    for rule in rules:
-        key = f"""(?:'{rule.property_key}'|"{rule.property_key}"):"""
-        values = _PLAIN_VALUES.get(rule.value_type, "(?!)")
-        if rule.is_required:
-            demands.append(f"(?=.*?{key})")
-        members.append(f"{key} ?(?:{values})" if rule.is_required else f"""{key} ?(?:{values}|''|"")""")
-    return rf"\A{''.join(demands)}\{{(?:(?:{'|'.join(members)})(?:, ?+(?!\}})|(?=\}})))*+\}}\z"
+def _clean_pattern() -> Column:
+    """Aggregate over an event's rules: a pattern that matches only bags without findings.
+
+    They have every required key, and only planned keys with plain values of their types. Anything
+    else, clean or not, is left to the parser.
+    """
+    name = F.when(F.col("property_key").rlike(r"\A\w+\z"), F.col("property_key")).otherwise(_NEVER)
+    key = F.format_string("""(?:'%1$s'|"%1$s"):""", name)
+    plain = [F.when(F.col("value_type") == kind, pattern) for kind, pattern in _PLAIN_VALUES.items()]
+    or_empty = F.when(F.col("is_required"), "").otherwise("|''|\"\"")
+    member = F.format_string("%s ?(?:%s%s)", key, F.coalesce(*plain, F.lit(_NEVER)), or_empty)
+    demands = F.array_join(F.collect_set(F.when(F.col("is_required"), F.format_string("(?=.*?%s)", key))), "")
+    members = F.array_join(F.collect_set(member), "|")
+    return F.format_string(r"\A%s\{(?:(?:%s)(?:, ?+(?!\})|(?=\})))*+\}\z", demands, members)

@@ -2,6 +2,8 @@
 
 import json
 
+from pyspark.sql import functions as F
+
 from growthlens.jobs import quality as quality_jobs
 from growthlens.operators import preparation, tracking
 from growthlens.sources.publishing import read_published
@@ -69,6 +71,10 @@ def test_findings_depend_on_the_json_type_of_each_value(frames):
         "{'n': null, 'N': null, 'N': 1}": [("missing", "n"), ("unplanned_key", "N")],
         "{'n': 1": [("malformed", None)],
         "{'n': 1}}": [("malformed", None)],
+        "{'n': 1},{}] junk": [("malformed", None)],
+        "{'n': 1},{}": [("malformed", None)],
+        f"{{'n': {10**38}}}": [],
+        "{'n': 1e38}": [("wrong_type", "n")],
     }
     events = frames.events(*[event("a", "x", properties=bag) for bag in expected])
     checked = tracking.tracking_findings(events, plan(frames)).collect()
@@ -88,7 +94,7 @@ def test_the_pattern_for_clean_bags_never_changes_a_finding(frames, monkeypatch)
     events = frames.events(*[event("a", "x", properties=bag) for bag in bags])
     rules = plan(frames).replace("a.b", "text")
     with_pattern = dict(values(tracking.tracking_findings(events, rules), "properties", "findings"))
-    monkeypatch.setattr(tracking, "MAX_PATTERN_RULES", 0)
+    monkeypatch.setattr(tracking, "_clean_pattern", lambda: F.lit("(?!)"))
     assert dict(values(tracking.tracking_findings(events, rules), "properties", "findings")) == with_pattern
 
 
