@@ -131,10 +131,13 @@ def session_events(sessions: DataFrame, users: DataFrame) -> DataFrame:
     last_slot = F.greatest("message_count", F.lit(end_slot))
     stretch_end = F.least(F.col("stretch") + (TURNS_PER_STRETCH - 1), last_slot)
     facts = active_sessions(sessions).select(*SESSIONS.names).drop("session_date", "session_type")
+    # A stretch is one small row however many events it makes, so the number of tasks must not adapt to bytes.
+    tasks = int(sessions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slots = (
         lookup(facts, users.select("user_id", "platform"), ["user_id"], spread_by="session_id")
-        .withColumn("stretch", F.explode(F.sequence(F.lit(start_slot), last_slot, F.lit(TURNS_PER_STRETCH))))
         .distinct()
+        .withColumn("stretch", F.explode(F.sequence(F.lit(start_slot), last_slot, F.lit(TURNS_PER_STRETCH))))
+        .repartition(tasks, "session_id", "stretch")
         .withColumn("slot", F.explode(F.sequence("stretch", stretch_end)))
         .where((slot != feature_slot) | (feature != ""))
         .where((slot != end_slot) | F.col("duration_seconds").isNotNull())

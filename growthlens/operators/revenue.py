@@ -13,10 +13,12 @@ from growthlens.functions.dates import days_between
 from growthlens.functions.numeric import is_true, percent, percent_of_rows, ratio, total
 from growthlens.operators.activity import distinct_active_sessions, mean_messages, mean_minutes, session_totals
 from growthlens.operators.reshape import join_groups, spread_rows
-from growthlens.operators.skew import lookup
 
 DAYS_PER_MONTH = 30
 
+# The day number on which a subscription without a churn date ends.
+_NEVER = 2**31 - 1
+
 
 def running_on(day: Column | date) -> Column:
     """Whether a subscription is paid for on `day`: from its `change_date` up to, not on, its `churn_date`."""
@@ -246,27 +248,40 @@ def subscription_survival(
 
 
 def plan_timelines(subscriptions: DataFrame) -> DataFrame:
-    """Per payer, a `timeline` of the `plan` held `since` each date on which one of their subscriptions starts or ends.
+    """Per payer, a `timeline` of the `plan` held `since` each day (numbered from 1970) on which it may change.
 
     The plan is that of the running subscription with the latest start, then the greatest id, and
-    null while none runs. A timeline has at most one entry per date, however many subscriptions overlap.
+    null while none runs. Subscriptions with the same start are first cut down to the stretches that
+    no greater id hides. One sweep over the starts then lays each one's stretches over the timeline so
+    far, so no step has more rows than there are subscriptions.
     """
-    spans = subscriptions.groupBy("user_id", "change_date", "churn_date").agg(
-        F.max(F.struct("change_date", "subscription_id", "to_plan")).alias("subscription")
-    )
-    turning_points = subscriptions.groupBy("user_id").agg(
-        F.array_union(F.collect_set("change_date"), F.collect_set("churn_date")).alias("turning_points")
-    )
-    affected = F.filter("turning_points", lambda day: running_on(day) | (day == F.col("churn_date")))
-    return (
-        lookup(spans, turning_points, ["user_id"], spread_by="subscription", hot_keys_from=subscriptions)
-        .withColumn("since", F.explode(affected))
-        .groupBy("user_id", "since")
-        .agg(F.max(F.when(running_on(F.col("since")), F.col("subscription")))["to_plan"].alias("plan"))
-        .groupBy("user_id")
-        .agg(F.collect_list(F.struct("since", "plan")).alias("timeline"))
+    start, end = F.unix_date("change_date"), F.coalesce(F.unix_date("churn_date"), F.lit(_NEVER))
+    by_id = Window.partitionBy("user_id", "start").orderBy(F.desc("subscription"))
+    hidden_until = F.max("end").over(by_id.rowsBetween(Window.unboundedPreceding, -1))
+    entry = F.struct("since", F.col("subscription.to_plan").alias("plan"))
+    layers = (
+        subscriptions.where(end > start)
+        .groupBy("user_id", start.alias("start"), end.alias("end"))
+        .agg(F.max(F.struct("subscription_id", "to_plan")).alias("subscription"))
+        .withColumn("since", F.coalesce(hidden_until, "start"))
+        .where(F.col("since") < F.col("end"))
+        .groupBy("user_id", "start")
+        .agg(F.max("end").alias("end"), F.collect_list(entry).alias("entries"))
     )
 
+    def overlay(timeline: Column, layer: Column) -> Column:
+        outside = F.filter(timeline, lambda entry: ~entry["since"].between(layer["start"], layer["end"]))
+        resumed = F.struct(layer["end"].alias("since"), _plan_on(timeline, layer["end"]).alias("plan"))
+        return F.concat(outside, layer["entries"], F.array(resumed))
+
+    in_order = F.sort_array(F.collect_list(F.struct("start", "end", "entries")))
+    empty = F.from_json(F.lit("[]"), "array<struct<since: int, plan: string>>")
+    return layers.groupBy("user_id").agg(F.aggregate(in_order, empty, overlay).alias("timeline"))
+
+
+def _plan_on(timeline: Column, day: Column) -> Column:
+    return F.array_max(F.filter(timeline, lambda entry: entry["since"] <= day))["plan"]
+
 
 def usage_by_plan_held(
     users: DataFrame, sessions: DataFrame, subscriptions: DataFrame, *, by: Sequence[str] = ("product",)
@@ -276,7 +291,7 @@ def usage_by_plan_held(
     That is the plan on their timeline, else the plan at signup. `by` names session columns.
     """
     day = ["user_id", *by, "activity_date"]
-    paid_plan = F.array_max(F.filter("timeline", lambda entry: entry["since"] <= F.col("activity_date")))["plan"]
+    paid_plan = _plan_on(F.col("timeline"), F.unix_date("activity_date"))
     return (
         distinct_active_sessions(sessions, *day, "feature_name", "duration_seconds", "message_count")
         .groupBy(*day)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from growthlens.runtime import estimated_bytes
@@ -13,7 +14,8 @@ from growthlens.runtime import estimated_bytes
 HOT_SHARE = 0.001
 
 # Salts are hashed to partitions, so a small number of them would land unevenly.
-MIN_SALTS = 256
+MIN_SALTS = 1_024
+SALTS_PER_PARTITION = 4
 
 
 def lookup(
@@ -28,8 +30,8 @@ def lookup(
     """Add to each fact row the columns of its `dimension` row, of which each key has at most one.
 
     A dimension within the session's broadcast threshold is joined as it is, and the facts do not
-    move. Otherwise one pass over the key column finds the hot keys; their facts are salted over
-    all shuffle partitions, and only their dimension rows are replicated. The salt comes from
+    move. Otherwise one pass over the key column measures the hot keys. Each is salted over its share
+    of the shuffle partitions, and only its dimension row is replicated. The salt comes from
     `spread_by` and from the input partition, so it parts exact copies too and survives a retry.
 
     `hot_keys_from` names a cheaper frame to take that pass over, such as the scan beneath a
@@ -42,11 +44,9 @@ def lookup(
 
     key_hash = F.xxhash64(*on)
     keys = (facts if hot_keys_from is None else hot_keys_from).select(key_hash.alias("key_hash"))
-    is_hot = key_hash.isin(keys.stat.freqItems(["key_hash"], HOT_SHARE).first()[0])
-    slices = max(int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")), MIN_SALTS)
-
-    fact_salt = F.when(is_hot, F.pmod(F.hash(spread_by, F.spark_partition_id()), F.lit(slices))).otherwise(0)
-    dimension_salts = F.sequence(F.lit(0), F.when(is_hot, slices - 1).otherwise(0))
+    salts = F.coalesce(_salts_of_hot_keys(keys)[key_hash], F.lit(1))
+    fact_salt = F.pmod(F.hash(spread_by, F.spark_partition_id()), salts)
+    dimension_salts = F.sequence(F.lit(0), salts - 1)
     return (
         facts.withColumn("salt", fact_salt)
         .join(dimension.withColumn("salt", F.explode(dimension_salts)), [*on, "salt"], how)
@@ -54,6 +54,16 @@ def lookup(
     )
 
 
+def _salts_of_hot_keys(keys: DataFrame) -> Column:
+    """A map from each `key_hash` above `HOT_SHARE` to a number of salts in proportion to its rows."""
+    most = round(1 / HOT_SHARE)
+    frequent = F.call_function("approx_top_k", F.col("key_hash"), F.lit(most), F.lit(10 * most))
+    counts, n_rows = keys.agg(frequent, F.count("*")).first()
+    slices = max(SALTS_PER_PARTITION * int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions")), MIN_SALTS)
+    salts = {key: math.ceil(slices * count / n_rows) for key, count in counts if count > max(1, HOT_SHARE * n_rows)}
+    return F.map_from_arrays(F.lit(list(salts)).cast("array<long>"), F.lit(list(salts.values())).cast("array<int>"))
+
+
 def _fits_broadcast(rows: DataFrame) -> bool:
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return estimated_bytes(rows) <= threshold

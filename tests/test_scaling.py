@@ -2,7 +2,7 @@
 
 import re
 import statistics
-from collections import defaultdict
+from collections import Counter, defaultdict
 from random import Random
 
 import pytest
@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 from growthlens.jobs.analyses import ANALYSES
 from growthlens.operators.batching import number_rows
 from growthlens.operators.medians import exact_medians
+from growthlens.operators.preparation import session_events
 from growthlens.operators.reshape import small_table
+from growthlens.operators.revenue import usage_by_plan_held
 from growthlens.operators.skew import lookup
 from growthlens.plans.catalog import QUERIES
 from growthlens.runtime import session_override
 from growthlens.sources.publishing import write_parquet
-from tests.builders import values
+from tests.builders import day, session, subscription, user, values
 from tests.comparison import assert_same_rows
 
 REPORT_TOPICS = ("funnels", "retention", "engagement", "experiments", "features", "revenue")
@@ -99,3 +101,21 @@ def test_banded_medians_equal_sorting(spark):
     known = {key: [value for value in group if value is not None] for key, group in groups.items()}
     expected = {key: (len(group), statistics.median(group)) for key, group in known.items() if group}
     assert {row.key: row[1:] for row in exact_medians(rows, ["key"], "value").collect()} == expected
+
+
+def test_one_very_long_session_is_unrolled_by_many_tasks(frames):
+    events = session_events(frames.sessions(session("a", message_count=2_000_000)), frames.users(user("a")))
+    per_task = values(events.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(per_task) == 2_000_002 and max(per_task) < 2_000_000 / 4
+
+
+def test_the_plans_held_by_a_payer_with_thousands_of_overlapping_spans(frames):
+    random = Random(0)
+    spans = [(start, start + random.randint(-1, 9)) for start in random.choices(range(0, 400, 7), k=3_000)]
+    spans += [(start, start + random.randint(1, 60)) for start in random.sample(range(400), 12)]
+    rows = [subscription("a", start, churn_date=day(end), to_plan=str(n)) for n, (start, end) in enumerate(spans)]
+    held = [[(start, n) for n, (start, end) in enumerate(spans) if start <= today < end] for today in range(420)]
+    sessions = frames.sessions(*[session("a", today) for today in range(420)])
+    usage = usage_by_plan_held(frames.users(user("a")), sessions, frames.subscriptions(*rows))
+    expected = Counter(str(max(running)[1]) if running else "free" for running in held)
+    assert dict(values(usage, "plan_held", "session_count")) == expected
