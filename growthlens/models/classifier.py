@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
@@ -13,16 +13,25 @@ from pyspark.sql import functions as F
 
 from growthlens.runtime import cached
 
-# Categories are hashed into this many slots, so new or missing values need no vocabulary.
-CATEGORY_SLOTS = 256
+# The most inputs that the solver takes. Columns with more values are refused, never merged.
+MAX_CATEGORIES = 4_096
 
 # The ridge penalty, worth about this many examples; it fades as real ones accumulate.
 SHRINKAGE_EXAMPLES = 25
 
 
-def category_encoder(columns: Sequence[str], output: str = "categories") -> Transformer:
-    """A stage that one-hot encodes the text `columns` into the vector `output`."""
-    return FeatureHasher(inputCols=list(columns), outputCol=output, numFeatures=CATEGORY_SLOTS)
+def category_encoder(examples: DataFrame, columns: Sequence[str], output: str = "categories") -> PipelineModel:
+    """A stage that gives each value of the text `columns` in `examples` its own slot of the vector `output`.
+
+    Nulls and values that it has not seen set no slot.
+    """
+    tags = ", ".join(f"concat('{name}=', `{name}`)" for name in columns)
+    tagger = SQLTransformer(statement=f"SELECT *, array_compact(array({tags})) AS {output}_tags FROM __THIS__")
+    seen = tagger.transform(examples).select(F.explode(f"{output}_tags")).distinct().take(MAX_CATEGORIES + 1)
+    if len(seen) > MAX_CATEGORIES:
+        raise ValueError(f"{', '.join(columns)} have more than {MAX_CATEGORIES} values.")
+    vocabulary = sorted(row[0] for row in seen) or ["none"]
+    return PipelineModel([tagger, CountVectorizerModel.from_vocabulary(vocabulary, f"{output}_tags", output)])
 
 
 def fit_classifier(

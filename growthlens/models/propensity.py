@@ -157,7 +157,7 @@ def _learn_and_score(examples: DataFrame, label: str, attributes: Sequence[str],
     examples = examples.select("user_id", "is_scored", label, *attributes, *numeric).fillna(0.0, numeric)
     with cached(examples), publishing(examples.sparkSession, target) as folder:
         training = examples.where(~F.col("is_scored") & F.col(label).isNotNull())
-        encoder = category_encoder(attributes)
+        encoder = category_encoder(training, attributes)
         model = fit_classifier(training, label, numeric=numeric, vectors=["categories"], encoders=[encoder])
         scored = save_and_reload(model, folder).transform(examples.where("is_scored"))
         return materialize(scored.select("user_id", label, "score"), table_path(folder, "scores"))

@@ -11,13 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from growthlens.functions.numeric import ratio, total
-from growthlens.models.classifier import (
-    CATEGORY_SLOTS,
-    SHRINKAGE_EXAMPLES,
-    category_encoder,
-    fit_classifier,
-    save_and_reload,
-)
+from growthlens.models.classifier import SHRINKAGE_EXAMPLES, category_encoder, fit_classifier, save_and_reload
 from growthlens.operators.experiments import ACTIVATION, Experiment
 from growthlens.operators.reshape import spread_rows
 from growthlens.operators.skew import lookup
@@ -74,17 +68,16 @@ def _fit(cells: DataFrame, attributes: Sequence[str]) -> PipelineModel:
     # The ridge penalty amounts to a prior variance of about 4 / SHRINKAGE_EXAMPLES per coefficient, and
     # an effect is the difference of two. Inputs of this size give it the variance seen in the data.
     scale = math.sqrt(_effect_variance(cells, attributes) * SHRINKAGE_EXAMPLES / 8)
-    encoders = [
-        category_encoder(attributes),
-        category_encoder([f"{name}_in_arm" for name in attributes], "subgroups"),
-        ElementwiseProduct(scalingVec=[scale] * CATEGORY_SLOTS, inputCol="subgroups", outputCol="effects"),
-    ]
+    examples = _in_arm(cells, F.col("is_treated"), attributes)
+    subgroups = category_encoder(examples, [f"{name}_in_arm" for name in attributes], "subgroups")
+    scales = [scale] * len(subgroups.stages[-1].vocabulary)
+    effects = ElementwiseProduct(scalingVec=scales, inputCol="subgroups", outputCol="effects")
     return fit_classifier(
-        _in_arm(cells, F.col("is_treated"), attributes),
+        examples,
         "converted",
         numeric=["arm"],
         vectors=["categories", "effects"],
-        encoders=encoders,
+        encoders=[category_encoder(examples, attributes), subgroups, effects],
         weight=F.col("count"),
     )
 

@@ -55,22 +55,22 @@ def retention_driver_model(spark: SparkSession, source: str) -> DataFrame:
     return retention_odds.retention_driver_model(data.users, data.sessions)
 
 
-def power_user_early_model(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Learn to flag future power users by day 3, and score recent signups."""
-    data = Warehouse(spark, source)
-    return propensity.power_user_early_model(data.users, data.sessions, target or scratch_folder(spark, "power_users"))
+def power_user_early_model(spark: SparkSession, source: str, target: str | None = None, **dates: date) -> DataFrame:
+    """Learn to flag future power users by day 3, and score signups from `scored_from` to `as_of`."""
+    data, target = Warehouse(spark, source), target or scratch_folder(spark, "power_users")
+    return propensity.power_user_early_model(data.users, data.sessions, target, **dates)
 
 
-def churn_risk_model(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Learn which recently active users will go 30 days without a session, and score a later month's."""
-    data = Warehouse(spark, source)
-    return propensity.churn_risk_model(data.users, data.sessions, target or scratch_folder(spark, "churn_risk"))
+def churn_risk_model(spark: SparkSession, source: str, target: str | None = None, **dates: date) -> DataFrame:
+    """Learn at `training_cutoff` who will go 30 days without a session, and score those at `scoring_cutoff`."""
+    data, target = Warehouse(spark, source), target or scratch_folder(spark, "churn_risk")
+    return propensity.churn_risk_model(data.users, data.sessions, target, **dates)
 
 
-def upgrade_propensity_model(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Learn by day 3 which free users will pay within their first 30 days."""
+def upgrade_propensity_model(spark: SparkSession, source: str, target: str | None = None, **dates: date) -> DataFrame:
+    """Learn by day 3 which free users will pay within 30 days, and score signups from `scored_from` to `as_of`."""
     data, target = Warehouse(spark, source), target or scratch_folder(spark, "upgrades")
-    return propensity.upgrade_propensity_model(data.users, data.sessions, data.subscriptions, target)
+    return propensity.upgrade_propensity_model(data.users, data.sessions, data.subscriptions, target, **dates)
 
 
 def behaviour_clusters(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -78,10 +78,12 @@ def behaviour_clusters(spark: SparkSession, source: str, target: str | None = No
     return clusters.behaviour_clusters(Warehouse(spark, source).sessions, target or scratch_folder(spark, "clusters"))
 
 
-def next_feature_recommendation(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Learn from earlier users which untried feature to suggest to each new user after their first week."""
+def next_feature_recommendation(
+    spark: SparkSession, source: str, target: str | None = None, **dates: date
+) -> DataFrame:
+    """Learn from earlier users which untried feature to suggest to each signup since `suggested_from`."""
     data, target = Warehouse(spark, source), target or scratch_folder(spark, "suggestions")
-    return recommendation.next_feature_recommendation(data.users, data.sessions, target)
+    return recommendation.next_feature_recommendation(data.users, data.sessions, target, **dates)
 
 
 def ab_uplift_model(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from growthlens.domain import FEATURES
 from growthlens.models import clusters, propensity, recommendation, uplift
+from growthlens.models.classifier import category_encoder
 from growthlens.plans import estimates
 from growthlens.plans.sql_fragments import ACTIVE, ACTIVE_ONCE
 from growthlens.sources.publishing import published, read_published
@@ -173,3 +174,10 @@ def test_differences_that_look_like_noise_give_everyone_the_average_uplift(frame
     ]
     uplifts = values(uplift.ab_uplift_model(frames.users(*rows), str(tmp_path)), "uplift")
     assert max(uplifts) - min(uplifts) < 0.001 and uplifts[0] == pytest.approx(0.1, abs=0.015)
+
+
+def test_no_two_categories_share_a_slot(frames):
+    users = frames.users(*[user(str(n), country=str(n), platform=str(n)) for n in range(300)], user("blank"))
+    encoder = category_encoder(users, ["country", "platform"])
+    vectors = values(encoder.transform(users.union(frames.users(user("new", country="unseen")))), "categories")
+    assert sorted(slot for vector in vectors for slot in vector.indices) == list(range(600))
