@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from datetime import date
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -75,16 +76,22 @@ def retention_cliff(
     by: Sequence[str] = ("product",),
     days: int = 30,
     as_of: date = REPORT_DATE,
+    alpha: float = 0.05,
 ) -> DataFrame:
     """The return rate on each of the `days` after a first active session, and the day on which it falls most.
 
     A user counts for a day only once it has come by `as_of`, so recent starters do not drag the
-    curve down. The fall from day 0, when everybody is active, is not a candidate.
+    curve down. The fall from day 0, when everybody is active, is not a candidate. Nor is one
+    within the noise of its standard error `drop_se_pp`: a flat curve gets a cliff on any of its days
+    with a chance of about `alpha`.
     """
     day_zero = F.col("active_on")[0]
     observed = F.least(F.datediff(F.lit(as_of), day_zero), F.lit(days))
     curve = Window.partitionBy(*by).orderBy("day_no")
-    steepest_first = Window.partitionBy(*by).orderBy(F.desc_nulls_last("drop_pp"), "day_no")
+    steepest_first = Window.partitionBy(*by).orderBy(F.desc("is_real"), F.desc("drop_pp"), "day_no")
+    today, yesterday = F.col("eligible_users"), F.lag("eligible_users").over(curve)
+    pooled = (F.col("returned_users") + F.lag("returned_users").over(curve)) / (today + yesterday)
+    critical = NormalDist().inv_cdf(1 - alpha / max(days - 1, 1))
     return (
         users.join(activity_calendar(started_by(sessions, as_of)), "user_id")
         .where(observed >= 1)
@@ -96,7 +103,10 @@ def retention_cliff(
         )
         .withColumn("retention_pct", percent("returned_users", "eligible_users"))
         .withColumn("drop_pp", F.lag("retention_pct").over(curve) - F.col("retention_pct"))
-        .withColumn("is_cliff", (F.row_number().over(steepest_first) == 1) & is_true(F.col("drop_pp") > 0))
+        .withColumn("drop_se_pp", 100 * F.sqrt(pooled * (1 - pooled) * (1 / today + 1 / yesterday)))
+        .withColumn("is_real", is_true(F.col("drop_pp") > critical * F.col("drop_se_pp")))
+        .withColumn("is_cliff", (F.row_number().over(steepest_first) == 1) & F.col("is_real"))
+        .drop("is_real")
     )
 
 

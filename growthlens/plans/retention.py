@@ -43,7 +43,7 @@ FROM app_users LEFT JOIN visits USING (user_id) WHERE activated GROUP BY product
 
 
 def retention_cliff(spark: SparkSession, source: str, *, as_of: date = domain.REPORT_DATE) -> DataFrame:
-    """Each product's daily return rates for 30 days, and the day on which they fall most."""
+    """Each product's daily return rates for 30 days, and the day on which they fall most, if beyond chance."""
     data = Warehouse(spark, source)
     return retention.retention_cliff(data.users, data.sessions, as_of=as_of)
 
@@ -59,10 +59,14 @@ WITH chances AS (
            {percent_of_rows("came_back")} AS retention_pct
     FROM outcomes JOIN app_users USING (user_id) WHERE {REPORT_DATE} - day_zero >= day_no GROUP BY 1, 2
 ), drops AS (
-    SELECT *, lag(retention_pct) OVER (PARTITION BY product ORDER BY day_no) - retention_pct AS drop_pp FROM curve
+    SELECT *, lag(retention_pct) OVER pair - retention_pct AS drop_pp,
+           sum(returned_users) OVER pair / sum(eligible_users) OVER pair AS p,
+           100 * sqrt(p * (1 - p) * (1 / eligible_users + 1 / lag(eligible_users) OVER pair)) AS drop_se_pp
+    FROM curve WINDOW pair AS (PARTITION BY product ORDER BY day_no ROWS 1 PRECEDING)
 )
-SELECT *, day_no IN (
-    SELECT day_no FROM drops WHERE product = d.product AND drop_pp > 0 ORDER BY drop_pp DESC, day_no LIMIT 1
+SELECT * EXCLUDE (p), day_no IN (
+    SELECT day_no FROM drops WHERE product = d.product AND drop_pp > 2.924665 * drop_se_pp
+    ORDER BY drop_pp DESC, day_no LIMIT 1
 ) AS is_cliff
 FROM drops d
 """
