@@ -11,7 +11,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from growthlens.domain import REPORT_DATE
-from growthlens.jobs import analyses, export, loading, merges
+from growthlens.jobs import analyses, dashboards, export, loading, merges, refresh
+from growthlens.operators.batching import REQUESTS_PER_SECOND
 from growthlens.plans.catalog import QUERIES
 from growthlens.runtime import start_session
 from growthlens.sources import schemas
@@ -55,9 +56,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run a ready-made query."""
     query = QUERIES[options.name]
-    given = {name: value for name in ("target", "as_of") if (value := getattr(options, name))}
-    if unknown := sorted(given.keys() - inspect.signature(query).parameters.keys()):
+    parameters = inspect.signature(query).parameters
+    given = {name: value for name in ("target", "as_of") if (value := getattr(options, name))} | dict(options.date)
+    if "dates" not in parameters and (unknown := sorted(given.keys() - parameters.keys())):
         raise SystemExit(f"{options.name} takes no --{unknown[0].replace('_', '-')}.")
+    if "token" in parameters:
+        given["token"] = _credential(TOKEN_VARIABLE)
     return query(spark, options.source, **given)
 
 
@@ -69,9 +73,7 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Load a folder of CSV files into typed tables."""
-    return loading.ingest_tables(
-        spark, options.source, options.target, line_end=options.line_end, allow_missing=options.allow_missing
-    )
+    return loading.ingest_tables(spark, options.source, options.target, allow_missing=options.allow_missing)
 
 
 def _analyse(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -83,18 +85,17 @@ def _analyse(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _merge(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Apply the change feed in the source to a table of the warehouse in the target."""
-    feed, warehouse = Warehouse(spark, options.source), Warehouse(spark, options.target)
-    if options.table == "users":
-        store, inputs = merges.UserStore(spark, options.target), [feed.table("user_updates")]
-    elif options.table == "sessions":
-        store, inputs = merges.SessionStore(spark, options.target), [feed.table("session_feed"), warehouse.users]
-    else:
-        store = merges.SubscriptionStore(spark, options.target)
-        inputs = [feed.table("plan_changes"), feed.table("plan_prices")]
-    if not store.table.exists:
-        store.create(getattr(warehouse, options.table))
-    store.merge(*inputs)
-    return store.read()
+    return merges.merge_feed(spark, options.table, options.source, options.target)
+
+
+def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Load the source into the target, apply later events and the change feeds, reload it, and show the totals."""
+    return refresh.refresh_warehouse(spark, options.source, options.feeds, options.target, cutoff=options.cutoff)
+
+
+def _backfill(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Store the executive figures of every Monday of a period."""
+    return dashboards.backfill_weekly_kpis(spark, options.source, options.target, options.first, options.last)
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -104,10 +105,8 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         receiver = http_receiver(options.url, _credential(SECRET_VARIABLE))
     else:
         receiver = folder_receiver(spark, options.folder)
-    source = published(spark, options.source)
-    return export.export_events(
-        spark, source, options.target, token=token, receiver=receiver, line_end=options.line_end
-    )
+    source, rate = published(spark, options.source), options.requests_per_second
+    return export.export_events(spark, source, options.target, token=token, receiver=receiver, requests_per_second=rate)
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -127,9 +126,10 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
         writer = job(plumbing.read_inbox(spark, options.source, schema), options.target)
 
     if options.every:
-        plumbing.start(spark, writer.trigger(processingTime=options.every)).awaitTermination()
+        writer = writer.trigger(processingTime=options.every)
+        plumbing.start(spark, writer, state_stores=options.state_stores).awaitTermination()
     else:
-        plumbing.catch_up(spark, writer)
+        plumbing.catch_up(spark, writer, state_stores=options.state_stores)
 
 
 def _credential(variable: str) -> str:
@@ -138,6 +138,11 @@ def _credential(variable: str) -> str:
     return os.environ[variable]
 
 
+def _named_date(text: str) -> tuple[str, date]:
+    name, _, value = text.partition("=")
+    return name, date.fromisoformat(value)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="growthlens", description="Product-growth analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -152,29 +157,34 @@ def _parser() -> argparse.ArgumentParser:
         added.add_argument("--rows", type=int, default=50, help="how many result rows to show")
         return added
 
-    def accept_crlf(added: argparse.ArgumentParser) -> None:
-        added.add_argument(
-            "--crlf", dest="line_end", action="store_const", const="\r\n", default="\n", help="lines end in CR LF"
-        )
-
     query = command("query", _query, needs_target=False)
     query.add_argument("name", choices=QUERIES, metavar="name")
     query.add_argument("--as-of", type=date.fromisoformat, help="the report date, for queries that have one")
+    query.add_argument(
+        "--date", type=_named_date, action="append", default=[], metavar="NAME=DATE", help="any other date that it has"
+    )
 
     command("sql", _sql, needs_target=False).add_argument("statement")
     command("merge", _merge).add_argument("table", choices=["users", "sessions", "subscriptions"])
 
     load = command("load", _load)
-    accept_crlf(load)
     load.add_argument("--allow-missing", action="store_true", help="load a table that has no files as empty")
 
+    cycle = command("refresh", _refresh)
+    cycle.add_argument("--feeds", required=True, help="the folder with the change feeds")
+    cycle.add_argument("--cutoff", type=date.fromisoformat, required=True, help="events received since are added later")
+
+    backfill = command("backfill", _backfill)
+    backfill.add_argument("first", type=date.fromisoformat)
+    backfill.add_argument("last", type=date.fromisoformat)
+
     analyse = command("analyse", _analyse)
     analyse.add_argument("names", nargs="*", choices=analyses.ANALYSES, metavar="name", help="by default all")
     analyse.add_argument("--as-of", type=date.fromisoformat, default=REPORT_DATE, help="the report date")
     analyse.add_argument("--run-id", default=date.today().isoformat(), help="repeat it to resume; by default today")
 
     upload = command("export", _export)
-    accept_crlf(upload)
+    upload.add_argument("--requests-per-second", type=float, default=REQUESTS_PER_SECOND, help="over all tasks")
     destination = upload.add_mutually_exclusive_group(required=True)
     destination.add_argument("--url", help=f"the import endpoint; needs {SECRET_VARIABLE}")
     destination.add_argument("--folder", help="a shared folder to drop the batches in")
@@ -182,5 +192,6 @@ def _parser() -> argparse.ArgumentParser:
     stream = command("stream", _stream)
     stream.add_argument("job", choices=[*_PLAIN_STREAMS, "experiment", "forward"])
     stream.add_argument("--warehouse", help="the folder with the user table, for the experiment stream")
+    stream.add_argument("--state-stores", type=int, help="fixed by the first run; by default one per shuffle partition")
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'; by default catch up once")
     return parser

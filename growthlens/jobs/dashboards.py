@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from datetime import date, timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthlens.operators import features, funnels, kpis, retention
 from growthlens.operators.reshape import union_all
 from growthlens.sources.publishing import publish_tables
+from growthlens.sources.table import Table
+from growthlens.sources.warehouse import Warehouse
 
 
 def refresh_executive_dashboard(users: DataFrame, target: str) -> DataFrame:
@@ -53,3 +57,16 @@ def refresh_product_dashboard(events: DataFrame, target: str) -> DataFrame:
             points("feature_breakdown", F.col("product"), "feature_name", "user_count"),
         ]
     ).where(F.col("user_count") > 0)
+
+
+def backfill_weekly_kpis(spark: SparkSession, source: str, target: str, first_date: date, last_date: date) -> DataFrame:
+    """Store the executive figures of every Monday from `first_date` to `last_date`, and return all that are stored.
+
+    The period's snapshots are computed afresh and replaced in one commit; those of other dates stay.
+    """
+    days = (first_date + timedelta(days=offset) for offset in range((last_date - first_date).days + 1))
+    mondays = [day for day in days if day.isoweekday() == 1]
+    data, snapshots = Warehouse(spark, source), Table(spark, target, partition_by="report_date")
+    figures = kpis.kpi_snapshots(data.users, data.sessions, data.subscriptions, report_dates=mondays)
+    snapshots.replace(figures, partitions=[monday.isoformat() for monday in mondays])
+    return snapshots.read()

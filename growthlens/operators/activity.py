@@ -135,7 +135,7 @@ def usage_per_user(sessions: DataFrame, *, count_copies: bool) -> DataFrame:
 
 
 def churn_label(
-    last_active_date: Column, as_of: date, at_risk: int = AT_RISK_DAYS, churned: int = CHURNED_DAYS
+    last_active_date: Column, as_of: Column | date, at_risk: int = AT_RISK_DAYS, churned: int = CHURNED_DAYS
 ) -> Column:
     """`never_activated`, `churned`, `at_risk` or `active`, by the days idle on `as_of`."""
     idle_days = days_between(last_active_date, F.lit(as_of))

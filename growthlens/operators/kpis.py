@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from growthlens.domain import POWER_USER, REPORT_DATE
 from growthlens.functions.dates import period_start
 from growthlens.functions.numeric import or_zero, percent, percent_of_rows, ratio, total
-from growthlens.operators.activity import active_sessions, churn_label, distinct_active_sessions
+from growthlens.operators.activity import active_sessions, activity_calendar, churn_label, distinct_active_sessions
 from growthlens.operators.reshape import join_groups, running_total, spread_rows
 from growthlens.operators.revenue import running_on
 
@@ -163,3 +163,40 @@ def user_summary(
             or_zero("revenue").alias("active_mrr_usd"),
         )
     )
+
+
+def kpi_snapshots(
+    users: DataFrame,
+    sessions: DataFrame,
+    subscriptions: DataFrame,
+    *,
+    report_dates: Sequence[date],
+    by: Sequence[str] = ("product",),
+) -> DataFrame:
+    """Users by churn status, payers and running revenue, as they stood on each of the `report_dates`.
+
+    Each table is read and joined once, however many dates there are.
+    """
+    dates, today = F.lit(list(report_dates)).cast("array<date>"), F.col("report_date")
+    billing = (
+        subscriptions.withColumn("report_date", F.explode(F.filter(dates, running_on)))
+        .groupBy("user_id", "report_date")
+        .agg(total("revenue_usd").alias("mrr"))
+        .groupBy("user_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("report_date", "mrr"))).alias("mrr_on"))
+    )
+    statuses = ("active", "at_risk", "churned", "never_activated")
+    return (
+        users.join(activity_calendar(sessions), "user_id", "left")
+        .join(billing, "user_id", "left")
+        .withColumn("report_date", F.explode(F.filter(dates, lambda day: day >= F.col("signup_date"))))
+        .withColumn("last_active_date", F.array_max(F.filter("active_on", lambda day: day <= today)))
+        .withColumns({"status": churn_label(F.col("last_active_date"), today), "mrr": F.col("mrr_on")[today]})
+        .groupBy("report_date", *by)
+        .agg(
+            F.count("*").alias("total_users"),
+            *[F.count_if(F.col("status") == status).alias(f"{status}_users") for status in statuses],
+            F.count("mrr").alias("paying_users"),
+            total("mrr").alias("active_mrr_usd"),
+        )
+    )

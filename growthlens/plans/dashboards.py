@@ -186,6 +186,35 @@ SELECT * FROM (
 """
 
 
+def backfill_weekly_kpis(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Store the executive figures of every Monday of the reporting period, in two runs that overlap by a month."""
+    target = target or scratch_folder(spark, "weekly_kpis")
+    dashboards.backfill_weekly_kpis(spark, source, target, domain.PERIOD_START, date(2026, 2, 28))
+    return dashboards.backfill_weekly_kpis(spark, source, target, date(2026, 2, 1), domain.REPORT_DATE)
+
+
+BACKFILL_WEEKLY_KPIS_SQL = f"""
+WITH accounts AS (
+    SELECT monday::DATE AS report_date, user_id, product
+    FROM range(DATE '2025-11-03', {REPORT_DATE}, INTERVAL 7 DAY) mondays(monday)
+    JOIN app_users ON signup_date <= monday
+), standing AS (
+    SELECT *, report_date - (
+               SELECT max(activity_date) FROM {ACTIVE} WHERE user_id = a.user_id AND activity_date <= report_date
+           ) AS gap, (
+               SELECT sum(coalesce(revenue_usd, 0)) FROM subscriptions
+               WHERE user_id = a.user_id AND {running_on("report_date")}
+           ) AS mrr
+    FROM accounts a
+)
+SELECT report_date, product, count(*) AS total_users, count(*) FILTER (gap < 14) AS active_users,
+       count(*) FILTER (gap BETWEEN 14 AND 29) AS at_risk_users, count(*) FILTER (gap >= 30) AS churned_users,
+       count(*) FILTER (gap IS NULL) AS never_activated_users, count(mrr) AS paying_users,
+       coalesce(sum(mrr), 0)::BIGINT AS active_mrr_usd
+FROM standing GROUP BY 1, 2
+"""
+
+
 def run_analysis_library(spark: SparkSession, source: str) -> DataFrame:
     """Save the eighteen standard analyses in two sittings: the first nine, then whatever is left."""
     target, names = scratch_folder(spark, "analyses"), list(analyses.ANALYSES)

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from growthlens.domain import REPORT_DATE
+from growthlens.jobs import refresh
 from growthlens.jobs.incremental import EventLoader
 from growthlens.jobs.merges import SessionStore, SubscriptionStore, UserStore
 from growthlens.runtime import scratch_folder
@@ -94,3 +98,33 @@ SELECT load_month, product, event_date, count(*) FILTER (month = load_month) AS
 FROM (SELECT DISTINCT month AS load_month, product, event_date FROM arrivals) JOIN arrivals USING (product, event_date)
 WHERE month <= load_month GROUP BY 1, 2, 3
 """
+
+
+def refresh_warehouse(spark: SparkSession, source: str, *, cutoff: date = REPORT_DATE.replace(day=1)) -> DataFrame:
+    """The totals of a new warehouse after a load, after later events and change feeds, and after a full reload."""
+    return refresh.refresh_warehouse(spark, source, source, scratch_folder(spark, "warehouse"), cutoff=cutoff)
+
+
+def _totals(stage: str, users: str, sessions: str, events: str, subscriptions: str) -> str:
+    return f"""
+    SELECT '{stage}' AS stage, product, count(user_id) AS total_users, count(*) FILTER (d7_retained) AS d7_users,
+           count(*) FILTER (session_type = 'active') AS active_sessions,
+           coalesce(sum(message_count) FILTER (session_type = 'active'), 0)::BIGINT AS total_messages,
+           count(event_id) AS event_count, coalesce(sum(revenue_usd), 0)::BIGINT AS mrr_usd
+    FROM (
+        SELECT product, user_id, d7_retained FROM ({users})
+        UNION ALL BY NAME SELECT DISTINCT product, session_id, session_type, message_count FROM ({sessions})
+        UNION ALL BY NAME SELECT DISTINCT product, event_id FROM ({events})
+        UNION ALL BY NAME SELECT product, revenue_usd FROM ({subscriptions})
+    ) GROUP BY product"""
+
+
+_EARLY_EVENTS = "FROM app_events WHERE received_at < '2026-04-01'"
+
+REFRESH_WAREHOUSE_SQL = " UNION ALL ".join(
+    [
+        _totals("loaded", "FROM app_users", "FROM app_sessions", _EARLY_EVENTS, "FROM subscriptions"),
+        _totals("updated", UPSERT_USERS_SQL, MERGE_LATE_SESSIONS_SQL, "FROM app_events", MERGE_PLAN_CHANGES_SQL),
+        _totals("reloaded", "FROM app_users", "FROM app_sessions", "FROM app_events", "FROM subscriptions"),
+    ]
+)

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from growthlens import domain
-from growthlens.operators import revenue
+from growthlens.operators import acquisition, revenue
 from growthlens.plans.sql_fragments import ACTIVE_ONCE, REPORT_DATE, percent, rounded, running_on
 from growthlens.sources.warehouse import Warehouse
 
@@ -73,9 +73,11 @@ FROM (SELECT *, {running_on(REPORT_DATE)} AS running FROM subscriptions) GROUP B
 """
 
 
-def mrr_movements(spark: SparkSession, source: str) -> DataFrame:
+def mrr_movements(
+    spark: SparkSession, source: str, *, first_month: date = domain.PERIOD_START, as_of: date = domain.REPORT_DATE
+) -> DataFrame:
     """Each month's change in recurring revenue by new, expanded, contracted and lost payers, per product."""
-    return revenue.mrr_movements(Warehouse(spark, source).subscriptions)
+    return revenue.mrr_movements(Warehouse(spark, source).subscriptions, first_month=first_month, last_month=as_of)
 
 
 MRR_MOVEMENTS_SQL = f"""
@@ -163,3 +165,58 @@ SELECT product, plan_held, count(*) AS session_count, count(DISTINCT user_id) AS
        avg(duration_seconds) / 60 AS avg_minutes
 FROM planned GROUP BY 1, 2
 """
+
+
+def channel_revenue_payback(spark: SparkSession, source: str, *, as_of: date = domain.REPORT_DATE) -> DataFrame:
+    """The revenue billed to each signup channel's monthly cohorts, and the cost per signup that it repays threefold."""
+    data = Warehouse(spark, source)
+    return acquisition.channel_revenue_payback(data.users, data.subscriptions, as_of=as_of)
+
+
+CHANNEL_REVENUE_PAYBACK_SQL = f"""
+WITH members AS (
+    SELECT user_id, signup_source, date_trunc('month', signup_date)::DATE AS cohort_month
+    FROM app_users WHERE signup_date <= {REPORT_DATE}
+), cycles AS (
+    SELECT *, (change_date + to_months(unnest(range(date_diff('month', change_date, {REPORT_DATE}) + 1))))::DATE AS day
+    FROM subscriptions JOIN members USING (user_id)
+), bills AS (
+    SELECT user_id, greatest(date_diff('month', cohort_month, day), 0) AS month_no, sum(coalesce(revenue_usd, 0)) AS usd
+    FROM cycles WHERE day <= {REPORT_DATE} AND (churn_date IS NULL OR day < churn_date) GROUP BY 1, 2
+), cells AS (
+    SELECT signup_source, cohort_month, month_no, count(*) AS signups, count(usd) AS billed_users,
+           coalesce(sum(usd), 0)::BIGINT AS billed_usd
+    FROM (SELECT *, unnest(range(date_diff('month', cohort_month, {REPORT_DATE}) + 1)) AS month_no FROM members)
+    LEFT JOIN bills USING (user_id, month_no) GROUP BY 1, 2, 3
+)
+SELECT *, (sum(billed_usd) OVER (PARTITION BY signup_source, cohort_month ORDER BY month_no))::BIGINT AS cumulative_usd,
+       cumulative_usd / signups AS revenue_per_signup_usd, revenue_per_signup_usd / 3 AS cost_ceiling_usd
+FROM cells
+"""
+
+
+def upgrader_profiles(spark: SparkSession, source: str, *, as_of: date = domain.REPORT_DATE) -> DataFrame:
+    """How early, middle and late upgraders used each product before they first paid."""
+    data = Warehouse(spark, source)
+    return acquisition.upgrader_profiles(data.users, data.sessions, data.subscriptions, as_of=as_of)
+
+
+UPGRADER_PROFILES_SQL = f"""
+WITH upgraders AS (
+    SELECT user_id, u.product, signup_date, min(change_date) AS upgraded_on,
+           greatest(upgraded_on - signup_date, 0) AS days
+    FROM app_users u JOIN subscriptions USING (user_id) WHERE from_plan = 'free'
+    GROUP BY 1, 2, 3 HAVING upgraded_on <= {REPORT_DATE}
+), joined AS (
+    SELECT u.*, session_id, message_count, duration_seconds, feature_name,
+           row_number() OVER (PARTITION BY u.user_id) = 1 AS is_first
+    FROM upgraders u LEFT JOIN {ACTIVE_ONCE} s
+      ON s.user_id = u.user_id AND activity_date >= signup_date AND activity_date < upgraded_on
+)
+SELECT product, CASE WHEN days <= 7 THEN 'early' WHEN days <= 14 THEN 'middle' ELSE 'late' END AS timing,
+       count(DISTINCT user_id) AS upgraders, (sum(days) FILTER (is_first))::BIGINT AS free_days,
+       count(session_id) AS prior_sessions, prior_sessions / nullif(free_days, 0) AS sessions_per_day,
+       avg(message_count) AS avg_messages, avg(duration_seconds) / 60 AS avg_minutes,
+       100 * count(DISTINCT user_id) FILTER (feature_name IS NOT NULL) / count(DISTINCT user_id) AS feature_user_pct
+FROM joined GROUP BY 1, 2
+"""

@@ -1,6 +1,7 @@
 """The command line, from CSV files to saved reports and uploads."""
 
 import json
+import re
 from pathlib import Path
 
 import pytest
@@ -8,7 +9,7 @@ import pytest
 from growthlens import cli
 from growthlens.plans.dashboards import executive_kpis
 from growthlens.sources.table import Table
-from tests.awkward_tables import GOOD_LINES
+from tests.awkward_tables import write_delivery
 from tests.builders import at, day, session, subscription, user, values, write_tables
 
 
@@ -28,8 +29,7 @@ def test_every_listed_query_says_what_it_does(run):
 
 
 def test_a_loaded_delivery_can_be_analysed_and_queried(spark, run, tmp_path):
-    for table in ("users", "sessions", "events", "subscriptions"):
-        (tmp_path / f"{table}.csv").write_text(f"header\n{GOOD_LINES[table]}\n")
+    write_delivery(tmp_path)
     warehouse = tmp_path / "warehouse"
     assert "rejected" not in run("load", "--source", tmp_path, "--target", warehouse)
 
@@ -51,6 +51,19 @@ def test_an_upload_takes_its_token_from_the_environment(run, awkward_source, tmp
     run(*upload)
     (batch,) = (tmp_path / "drop").glob("*.json")
     assert {envelope["properties"]["token"] for envelope in json.loads(batch.read_text())} == {"made-up"}
+    run("query", "write_event_batches", "--source", awkward_source, "--target", tmp_path / "batches")
+    arrays = [json.loads(file.read_text()) for file in (tmp_path / "batches").rglob("batch-*.json")]
+    assert {envelope["properties"]["token"] for array in arrays for envelope in array} == {"made-up"}
+
+
+def test_periods_are_chosen_on_the_command_line(run, tmp_path):
+    tables = {"app_users": [user("january")], "subscriptions": [subscription("january")]}
+    source = write_tables(tmp_path, tables)
+    period = ["--date", "first_month=2026-06-01", "--as-of", "2026-07-31"]
+    shown = run("query", "mrr_movements", "--source", source, *period)
+    assert set(re.findall(r"\d{4}-\d\d", shown)) == {"2026-06", "2026-07"}
+    assert "january" in run("query", "power_user_early_model", "--source", source, "--date", "scored_from=2026-01-01")
+    assert "2026-01-05" in run("backfill", day(0), day(1), "--source", source, "--target", tmp_path / "kpis")
 
 
 def test_reports_see_what_was_merged_into_their_warehouse(spark, run, tmp_path):

@@ -6,13 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from growthlens.jobs import analyses
-from growthlens.jobs.dashboards import refresh_executive_dashboard
+from growthlens.jobs.dashboards import backfill_weekly_kpis, refresh_executive_dashboard
 from growthlens.jobs.incremental import EventLoader
+from growthlens.jobs.loading import ingest_tables
 from growthlens.jobs.merges import SessionStore, SubscriptionStore, UserStore
-from growthlens.runtime import scratch_folder, session_default
+from growthlens.runtime import scratch_folder, session_default, temporary_folder
 from growthlens.sources.publishing import read_published
 from growthlens.sources.table import Table
 from growthlens.sources.warehouse import SchemaMismatch, Warehouse
+from tests.awkward_tables import write_delivery
 from tests.builders import at, day, event, session, subscription, user, values, write_tables
 from tests.comparison import assert_same_rows
 from tests.faults import Crash, crash_at_commit
@@ -161,3 +163,80 @@ def test_an_interrupted_delivery_is_finished_before_another_one_starts(spark, fr
     loader = EventLoader(spark, str(tmp_path))
     loader.load_by_month(frames.events(event("a", "x", at(1), received_at=None)))
     assert sorted(values(loader.daily_totals.read(), "event_date", "total_events")) == [(day(0), 1), (day(1), 1)]
+
+
+def test_a_temporary_folder_is_released_even_after_a_failure(spark):
+    with pytest.raises(Crash), temporary_folder(spark, "x") as folder:
+        spark.range(1).write.parquet(f"{folder}/rows")
+        raise Crash
+    assert Path(folder).parent.is_dir() and not Path(folder).exists()
+
+
+def test_an_open_month_is_topped_up_by_the_next_run(spark, frames, tmp_path):
+    rows = [event("a", "x"), event("b", "x", received_at=at(20)), event("b", "x", received_at=at(40))]
+    for arrived in (rows[:1], rows, rows):
+        EventLoader(spark, f"{tmp_path}/twice").load_by_month(frames.events(*arrived))
+    EventLoader(spark, f"{tmp_path}/once").load_by_month(frames.events(*rows))
+    twice, once = (EventLoader(spark, f"{tmp_path}/{name}") for name in ("twice", "once"))
+    assert twice.events.read().count() == 3
+    assert_same_rows(twice.history().collect(), once.history().collect())
+
+
+def test_reports_see_loaded_and_added_rows_until_a_later_load_supersedes_them(spark, frames, tmp_path):
+    source, target = write_delivery(tmp_path / "delivery"), str(tmp_path / "warehouse")
+
+    def seen() -> tuple:
+        data = Warehouse(spark, target)
+        data.check()
+        return sorted(values(data.events, "event_id")), values(data.users, "user_id")
+
+    ingest_tables(spark, source, target)
+    loader = EventLoader(spark, target)
+    loader.load("new", frames.events(event("u1", "x", event_id="e1"), event("u2", "x", event_id="e2")))
+    UserStore(spark, target).create(frames.users(user("merged")))
+    assert seen() == (["e1", "e2"], ["merged"])
+    assert loader.daily_totals.read().collect() == [("p", day(0), 2, 2)]
+    ingest_tables(spark, source, target)
+    assert seen() == (["e1"], ["u1"])
+
+
+def test_an_update_writes_only_the_row_that_it_changes(spark, frames, tmp_path):
+    store = UserStore(spark, str(tmp_path))
+    store.create(frames.users(*[user(str(number)) for number in range(50)]))
+    store.merge(frames.table("user_updates", user("7", country="NO", update_id=1, changed_at=at(), is_deleted=False)))
+    assert store.table.last_written().count() == 1
+    assert dict(store.read().groupBy("country").count().collect()) == {None: 49, "NO": 1}
+
+
+def test_small_changes_are_gathered_without_rewriting_a_keyed_table(spark, tmp_path):
+    table = Table(spark, str(tmp_path), key=["id"])
+    table.append(spark.range(50_000).withColumn("value", F.lit(0)))
+    (base,) = table.partitions[""]
+    for value in (1, 2, 3):
+        table.append(spark.range(value, 5, 1, 1).withColumn("value", F.lit(value)))
+    table.compact(max_writes=2)
+    assert table.partitions[""][0] == base and len(table.partitions[""]) == 2
+    assert dict(table.read().groupBy("value").count().collect()) == {0: 49_996, 1: 1, 2: 1, 3: 2}
+
+
+def test_a_new_date_or_new_data_recomputes_saved_analyses(spark, tmp_path):
+    def statuses(today: int) -> list:
+        analyses.run_analyses(spark, source, f"{tmp_path}/out", ["churn_status"], run_id="same", as_of=day(today))
+        return values(Table(spark, f"{tmp_path}/out/churn_status").read(), "churn_status")
+
+    source = write_tables(tmp_path, {"app_users": [user("a")], "app_sessions": [session("a", 0)]})
+    assert [statuses(1), statuses(40)] == [["active"], ["churned"]]
+    write_tables(tmp_path, {"app_users": [user("a")], "app_sessions": [session("a", 39)]})
+    assert statuses(40) == ["active"]
+
+
+def test_a_backfill_replaces_its_own_mondays_and_keeps_the_others(spark, tmp_path):
+    def backfill(first: int, last: int, **tables: list) -> list:
+        stored = backfill_weekly_kpis(spark, write_tables(tmp_path, tables), f"{tmp_path}/out", day(first), day(last))
+        return [(row.report_date, *row[2:]) for row in stored.orderBy("report_date").collect()]
+
+    usage = {"app_sessions": [session("a", 1)], "subscriptions": [subscription("a", 8, churn_date=day(15))]}
+    first, second, third = backfill(1, 15, app_users=[user("a"), user("b", signup_date=day(2))], **usage)
+    assert (first, second) == ((day(1), 1, 1, 0, 0, 0, 0, 0), (day(8), 2, 1, 0, 0, 1, 1, 20))
+    assert third == (day(15), 2, 0, 1, 0, 1, 0, 0)
+    assert backfill(2, 21, app_users=[user("c", signup_date=day(9))]) == [first, (day(15), 1, 0, 0, 0, 1, 0, 0)]
