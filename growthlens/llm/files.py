@@ -1,4 +1,4 @@
-"""Reading and writing whole files from tasks, on any file system that Arrow knows (local, HDFS, S3, GCS)."""
+"""Sets of files that tasks write themselves, made safe against retries by a manifest."""
 
 from __future__ import annotations
 
@@ -7,10 +7,10 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import SparkSession
 
 from growthlens.sources.folders import Folder
+from growthlens.sources.task_files import create_file
 
 # The table, beside the files, that lists those of the task attempts that Spark committed.
 MANIFEST = "manifest"
@@ -24,16 +24,9 @@ def new_folder(spark: SparkSession, path: str) -> str:
     return folder.make()
 
 
-def open_file(uri: str) -> pa.NativeFile:
-    """Open a file for reads at any position."""
-    files, path = fs.FileSystem.from_uri(uri)
-    return files.open_input_file(path)
-
-
 @contextmanager
 def new_file(folder: str, stem: str, suffix: str) -> Iterator[tuple[str, pa.NativeFile]]:
     """The name and stream of a new file. No two attempts of a task share a name, so none harms another's file."""
     name = f"{stem}-{uuid.uuid4().hex[:12]}{suffix}"
-    files, path = fs.FileSystem.from_uri(f"{folder}/{name}")
-    with files.open_output_stream(path, compression=None, buffer_size=1 << 20) as stream:
+    with create_file(f"{folder}/{name}") as stream:
         yield name, stream

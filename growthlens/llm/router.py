@@ -97,7 +97,9 @@ def balanced_parts(units: np.ndarray, graph: np.ndarray, n_parts: int, random: n
     return parts
 
 
-def _bisect(points: np.ndarray, nodes: np.ndarray, names: range, parts: np.ndarray, random: np.random.Generator) -> None:
+def _bisect(
+    points: np.ndarray, nodes: np.ndarray, names: range, parts: np.ndarray, random: np.random.Generator
+) -> None:
     """Deal `nodes` evenly to the parts `names`, by halving them along their direction of greatest spread."""
     if len(names) == 1 or len(nodes) < 2:
         parts[nodes] = names[0]
@@ -126,7 +128,8 @@ def _train(units: np.ndarray, labels: np.ndarray, n_classes: int, random: np.ran
     for step in range(1, _TRAINING_STEPS + 1):
         rows = random.integers(len(units), size=_TRAINING_BATCH)
         rate = _LEARNING_RATE * min(1, 2 * (1 - step / _TRAINING_STEPS))
-        for parameter, mean, square, slope in zip(parameters, means, squares, _slopes(router, units[rows], labels[rows])):
+        slopes = _slopes(router, units[rows], labels[rows])
+        for parameter, mean, square, slope in zip(parameters, means, squares, slopes):
             mean += 0.1 * (slope - mean)
             square += 0.01 * (slope**2 - square)
             push = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)

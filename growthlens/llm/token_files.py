@@ -19,12 +19,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from growthlens.llm.arrays import balanced_batches, balanced_slices, binary_column, bounds_of, run_bounds
-from growthlens.llm.files import MANIFEST, new_file, new_folder, open_file
+from growthlens.llm.files import MANIFEST, new_file, new_folder
 from growthlens.llm.frames import map_batches
 from growthlens.llm.seekable import SeekableReader, SeekableWriter
 from growthlens.llm.segments import BATCH_BYTES
 from growthlens.llm.vocabulary import TOKEN_ID, Vocabulary
 from growthlens.sources.folders import Folder
+from growthlens.sources.task_files import open_file
 
 _INDEX_ENTRY = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("n_tokens", "<i8"), ("frame", "<u4")])
 _FILES = "file string, task int, number int, first_id long, last_id long, n_documents long, n_tokens long"

@@ -15,12 +15,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from growthlens.llm.arrays import balanced_batches
-from growthlens.llm.files import MANIFEST, new_file, new_folder, open_file
+from growthlens.llm.files import MANIFEST, new_file, new_folder
 from growthlens.llm.frames import map_batches, stored
 from growthlens.llm.gzip_members import members_starting_in
 from growthlens.llm.warc_records import is_record, parse_records, response_record, revisit_record
 from growthlens.runtime import temporary_folder
 from growthlens.sources.folders import Folder
+from growthlens.sources.task_files import open_file
 
 _SUFFIX = ".warc.gz"
 _BATCH_BYTES = 4 << 20

@@ -50,7 +50,7 @@ def test_each_stage_catches_its_own_cases(spark, source, tmp_path):
         assert docs.dtypes == first.dtypes
         assert {row.doc_id for row in before.collect()} - {row.doc_id for row in docs.collect()} == gone
     left = docs.orderBy("doc_id").collect()
-    assert [(row.doc_id, row.text, row.n_chars) for row in left] == [(n, text, len(text)) for n, text in SURVIVORS.items()]
+    assert [row[:2] for row in left] == list(SURVIVORS.items()) and all(row.n_chars == len(row.text) for row in left)
     assert {value for row in left for value in row[5:]} == {"mine"}
 
 

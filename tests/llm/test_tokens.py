@@ -146,7 +146,7 @@ def test_an_empty_table_gives_no_files_and_no_sequences(spark, tmp_path):
 
 def test_a_piece_goes_where_it_leaves_the_least_room():
     sequences = OpenSequences(Capacity(tokens=10))
-    assert [sequences.place(length) for length in (8, 6, 5, 4, 2, 1)] == [(0, 0), (1, 0), (2, 0), (1, 6), (0, 8), (2, 5)]
+    assert list(map(sequences.place, (8, 6, 5, 4, 2, 1))) == [(0, 0), (1, 0), (2, 0), (1, 6), (0, 8), (2, 5)]
 
 
 @pytest.mark.parametrize(("weights", "chosen"), [((1, 0, 0), 1), ((0, 0, 1), 0)])
@@ -191,7 +191,8 @@ def test_the_reports_on_the_sample(spark, small_source):
     counts = [(doc.doc_id, len(doc.text.encode()), len(pieces(doc.text))) for doc in docs]
     assert sorted(queries.token_counts(spark, small_source).collect()) == [(*row, row[2] > 4096) for row in counts]
     digests = [zlib.crc32(np.array([*words(doc.text), 1], TOKEN_ID)) for doc in docs]
-    assert [row.ids_crc32 for row in queries.token_file_contents(spark, small_source).sort("start").collect()] == digests
+    stored = queries.token_file_contents(spark, small_source).orderBy("start")
+    assert [row.ids_crc32 for row in stored.collect()] == digests
     packed = queries.packed_pieces(spark, small_source).collect()
     n_tokens = sum(len(plain(doc.text)) + 1 for doc in docs)
     assert sum(row.length for row in packed) == n_tokens
