@@ -20,7 +20,7 @@ from growthlens.domain import (
 from growthlens.functions.dates import midnight, whole_seconds_between
 from growthlens.functions.numeric import is_true, percent, total, whole_quotient
 from growthlens.functions.properties import property_value
-from growthlens.operators.reshape import running_total, spread_rows
+from growthlens.operators.reshape import running_total, spread_rows, union_all
 from growthlens.operators.skew import lookup
 
 # The onboarding steps in order, with the column that counts each in `onboarding_funnel`.
@@ -152,9 +152,10 @@ def time_to_activate(
     taken from a sketch unless `exact` is set.
     """
     origin = midnight("signup_date") if origin is None else origin
-    completed = events.groupBy("user_id").agg(
-        F.min(F.when(onboarding_step() == step, F.col("event_timestamp"))).alias("completed_at")
-    )
+    # Two narrow scans: only the ids of all events, and the properties of onboarding events alone.
+    steps = onboarding_times(events, [step]).toDF("user_id", "completed_at")
+    completed = union_all([events.select("user_id"), steps]).groupBy("user_id")
+    completed = completed.agg(F.min("completed_at").alias("completed_at"))
     delays = (
         users.where("activated")
         .join(completed, "user_id")

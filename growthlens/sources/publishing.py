@@ -24,6 +24,9 @@ WRITE_COLUMN = "write"
 
 COMMITS = "_commits"
 
+# The order within the partitions of a column, so that the usual filter skips most of each file.
+_ORDER_WITHIN = {"event_date": "event_name"}
+
 
 class CommitLog:
     """The numbered commit files of a target. It has one writer at a time; a stale one fails to commit."""
@@ -75,8 +78,9 @@ def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -
     if not partition_by:
         rows.write.parquet(path)
         return
+    order = [name for name in (partition_by, _ORDER_WITHIN.get(partition_by)) if name in rows.columns]
     with session_default(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1KB"):
-        rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(path)
+        rows.hint("rebalance", partition_by).sortWithinPartitions(*order).write.partitionBy(partition_by).parquet(path)
 
 
 def read_parquet(spark: SparkSession, schema: StructType, *paths: str, **options: str) -> DataFrame:
