@@ -99,12 +99,14 @@ def pack_pieces(pieces: DataFrame, capacity: Capacity = Capacity(), *, pieces_pe
     filled oldest first. Repeated rows are each placed, and null ids are like any other. Columns of
     the two names are replaced, and all others are kept. An empty table gives no sequence.
     """
-    spark = pieces.sparkSession
-    pieces = stored(pieces.drop("sequence_id", "offset"), scratch_folder(spark, "pieces"))
-    n_shards = max(1, math.ceil(pieces.count() / pieces_per_shard))
-    shard = spare_name("shard")
-    dealt = pieces.withColumn(shard, F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(n_shards)))
-    ordered = dealt.repartition(n_shards, shard).sortWithinPartitions(shard, F.desc("length"), "doc_id", "piece")
+    shard, unplaced = spare_name("shard"), pieces.drop("sequence_id", "offset")
+    # Lots are drawn by position and not by content, so that copies of one row are spread too.
+    drawn = unplaced.withColumn(shard, F.xxhash64(F.monotonically_increasing_id()))
+    drawn = stored(drawn, scratch_folder(pieces.sparkSession, "pieces"))
+    n_shards = max(1, math.ceil(drawn.count() / pieces_per_shard))
+    dealt = drawn.withColumn(shard, F.pmod(shard, F.lit(n_shards)))
+    n_tasks = min(n_shards, int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    ordered = dealt.repartition(n_tasks, shard).sortWithinPartitions(shard, F.desc("length"), "doc_id", "piece")
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, sequences = None, None
@@ -119,7 +121,7 @@ def pack_pieces(pieces: DataFrame, capacity: Capacity = Capacity(), *, pieces_pe
             yield batch.append_column("offset", pa.array(places[:, 1])).drop_columns(shard)
 
     added = [StructField(name, LongType()) for name in ("sequence_id", "offset")]
-    return map_batches(ordered, place, StructType([*pieces.schema, *added]))
+    return map_batches(ordered, place, StructType([*unplaced.schema.toNullable(), *added]))
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
