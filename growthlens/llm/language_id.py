@@ -30,6 +30,8 @@ UNDETERMINED = "und"
 # The `order` of a whole word among the features; an n-gram's is its length.
 _WORD = 0
 _FEATURE_BUCKETS = 32
+# A longer run of letters is always judged by its n-grams, which bounds the bytes of a model too.
+_LONGEST_KNOWN_WORD = 48
 _WORD_PATTERN = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 # Counts are gathered in a task up to this many entries before they are passed on.
 _PENDING_COUNTS = 1_500_000
@@ -58,7 +60,8 @@ def train_language_model(
     partial = map_batches(labelled, _count_words, "lang string, feature string, count long")
     with temporary_folder(docs.sparkSession, "language-model") as folder:
         words = stored(partial.groupBy("lang", "feature").agg(F.sum("count").alias("count")), f"{folder}/words")
-        counts = words.withColumn("order", F.lit(_WORD)).unionByName(_count_ngrams(words, max_order))
+        known = words.where(F.length("feature") <= _LONGEST_KNOWN_WORD).withColumn("order", F.lit(_WORD))
+        counts = known.unionByName(_count_ngrams(words, max_order))
         kept = stored(_most_frequent(counts, features_per_order), f"{folder}/features")
         if kept.count() > max_entries:
             raise ValueError(f"The model would have over {max_entries} entries; lower features_per_order.")
