@@ -7,6 +7,7 @@ table. Files that arrive as rows of a table of lines are first laid out by `unpa
 from __future__ import annotations
 
 import shutil
+import threading
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
@@ -27,6 +28,9 @@ _UNPACKED_FILE = r"/file=_([^/]*)\.txt\z"
 # The low bits of `monotonically_increasing_id` count the rows of a task.
 _ROW_IN_TASK = 2**33 - 1
 
+# One block at a time changes the session's settings, or the first to end would undo them for the other.
+_reading = threading.RLock()
+
 
 def unpack_delivery(lines: DataFrame, folder: str, *, lines_per_part: int = LINES_PER_PART) -> None:
     """Write rows of `table_name`, `file_name`, `line_no` and `line_text` to a folder, as the files they are.
@@ -119,9 +123,12 @@ def reading_deliveries(spark: SparkSession) -> Iterator[DeliveryReader]:
     The text source does not number lines. Within the block no task reads from two files, so a header
     is simply the first row of a task that starts at byte 0.
     """
-    with session_override(spark, "spark.sql.files.openCostInBytes", "1t"):
-        with session_override(spark, "spark.sql.files.maxPartitionNum", str(2**31 - 1)):
-            yield DeliveryReader(spark)
+    with (
+        _reading,
+        session_override(spark, "spark.sql.files.openCostInBytes", spark.conf.get("spark.sql.files.maxPartitionBytes")),
+        session_override(spark, "spark.sql.files.maxPartitionNum", str(2**31 - 1)),
+    ):
+        yield DeliveryReader(spark)
 
 
 def _line_text(is_crlf: Column) -> Column:
