@@ -60,7 +60,8 @@ def _salts_of_hot_keys(keys: DataFrame) -> Column:
     frequent = F.call_function("approx_top_k", F.col("key_hash"), F.lit(most), F.lit(10 * most))
     counts, n_rows = keys.agg(frequent, F.count("*")).first()
     slices = max(SALTS_PER_PARTITION * int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions")), MIN_SALTS)
-    salts = {key: math.ceil(slices * count / n_rows) for key, count in counts if count > max(1, HOT_SHARE * n_rows)}
+    threshold = max(1, HOT_SHARE * n_rows)
+    salts = {key: math.ceil(slices * count / n_rows) for key, count in counts or [] if count > threshold}
     return F.map_from_arrays(F.lit(list(salts)).cast("array<long>"), F.lit(list(salts.values())).cast("array<int>"))
 
 
