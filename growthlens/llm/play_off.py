@@ -1,0 +1,84 @@
+"""Deciding between windows that each came first in one of the several shards of a crowded owner.
+
+They are compared by 128-bit digests, which travel as packed records rather than as a row each.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from functools import partial
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from xxhash import xxh3_128_digest
+
+from growthlens.llm.arrays import balanced_batches, binary_column, changes, flat_bytes, ranges, run_bounds
+from growthlens.llm.frames import KEY, map_batches, stored
+
+_PLACE = (*KEY, "start")
+_RECORD = np.dtype([(name, "<i8") for name in ("digest", "more_digest", *_PLACE)])
+_WINDOWS_PER_HEAT = 500_000
+
+
+def play_off(undecided: DataFrame, window: int, folder: str) -> DataFrame:
+    """The spans of those windows in the `bytes` of the `undecided` stretches that their `owner` also has earlier.
+
+    An owner's windows are dealt by digest to heats of a bounded number of distinct windows. A heat
+    keeps only the earliest of each so far, so a window that every shard has cannot swell it.
+    The result depends on a table that is stored under `folder`.
+    """
+    n_windows = F.sum(F.length("bytes") - window + 1)
+    sizes = undecided.groupBy("owner").agg(F.ceil(n_windows / _WINDOWS_PER_HEAT).alias("n_heats"))
+    sized = undecided.join(stored(sizes, f"{folder}/heats"), "owner")
+    entries = map_batches(sized, partial(_enter, window=window), "owner long, heat long, records binary")
+    heats = entries.repartition("owner", "heat").sortWithinPartitions("owner", "heat")
+    return map_batches(heats, partial(_losers, window=window), "doc long, variant long, start long, end long")
+
+
+def _enter(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    for batch in balanced_batches(batches, "bytes", _WINDOWS_PER_HEAT):
+        stretches = batch["bytes"].to_pylist()
+        counts = np.array([len(data) - window + 1 for data in stretches])
+        rows = np.repeat(np.arange(len(batch)), counts)
+        windows = (data[at : at + window] for data, count in zip(stretches, counts) for at in range(count))
+        records = np.empty(len(rows), _RECORD)
+        records["digest"], records["more_digest"] = np.frombuffer(b"".join(map(xxh3_128_digest, windows)), "2<i8").T
+        for name in _PLACE:
+            records[name] = batch[name].to_numpy()[rows]
+        records["start"] += ranges(np.zeros_like(counts), counts)
+        owner, heat = batch["owner"].to_numpy()[rows], records["digest"] % batch["n_heats"].to_numpy()[rows]
+        order = np.lexsort((heat, owner))
+        bounds = run_bounds(owner[order], heat[order])
+        firsts = order[bounds[:-1]]
+        packed = binary_column(records[order].view(np.uint8), bounds * _RECORD.itemsize)
+        yield pa.record_batch({"owner": owner[firsts], "heat": heat[firsts], "records": packed})
+
+
+def _losers(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    current, leaders = None, np.empty(0, _RECORD)
+    for batch in balanced_batches(batches, "records", _WINDOWS_PER_HEAT * _RECORD.itemsize):
+        (data, bounds), owner, heat = flat_bytes(batch["records"]), batch["owner"].to_numpy(), batch["heat"].to_numpy()
+        for first, stop in pairwise(run_bounds(owner, heat)):
+            if current != (owner[first], heat[first]):
+                current, leaders = (owner[first], heat[first]), leaders[:0]
+            records = np.concatenate([leaders, data[bounds[first] : bounds[stop]].view(_RECORD)])
+            records = _sorted(records, _RECORD.names)
+            records = records[changes(*(records[name] for name in _RECORD.names))]
+            leads = changes(records["digest"], records["more_digest"])
+            leaders = records[leads]
+            yield _as_spans(_sorted(records[~leads], _PLACE), window)
+
+
+def _as_spans(records: np.ndarray, window: int) -> pa.RecordBatch:
+    """One span for each run of consecutive windows."""
+    doc, variant, start = (records[name] for name in _PLACE)
+    runs = run_bounds(doc, variant, start - np.arange(len(start)))
+    firsts, lasts = runs[:-1], runs[1:] - 1
+    return pa.record_batch([doc[firsts], variant[firsts], start[firsts], start[lasts] + window], [*_PLACE, "end"])
+
+
+def _sorted(records: np.ndarray, names: tuple[str, ...]) -> np.ndarray:
+    return records[np.lexsort([records[name] for name in reversed(names)])]

@@ -40,6 +40,7 @@ from growthlens.llm.arrays import (
     whole_groups,
 )
 from growthlens.llm.frames import KEY, document_key, map_batches, spare_name, stored, with_arrow_column, with_findings
+from growthlens.llm.play_off import play_off
 from growthlens.llm.suffix_array import permuted_common_prefixes, suffix_array
 from growthlens.runtime import scratch_folder, temporary_folder
 
@@ -47,7 +48,7 @@ _BATCH_BYTES = 4 << 20
 # An owner stands for a block of a document of this size, and no stretch holds windows of two blocks.
 _BLOCK_BITS = 15
 _STRETCHES = "doc long, variant long, start long, owner long, bytes binary"
-_FINDINGS = "doc long, variant long, start long, end long, undecided binary"
+_FINDINGS = "doc long, variant long, start long, end long, owner long, bytes binary"
 _CUT = "struct<kept: binary, spans: array<struct<start: long, end: long>>>"
 
 
@@ -70,8 +71,10 @@ def find_repeats(
         stretches = stored(map_batches(with_text, _fetch_stretches, _STRETCHES), f"{folder}/stretches")
         compare = partial(_compare_in_shards, window=min_bytes, shard_bytes=shard_bytes)
         findings = stored(map_batches(_deal(stretches, shard_bytes), compare, _FINDINGS), f"{folder}/findings")
-        decided = findings.where(F.col("undecided").isNull()).drop("undecided")
-        return stored(decided.unionByName(_play_off(findings, min_bytes)), scratch_folder(spark, "repeated-spans"))
+        is_decided = F.col("bytes").isNull()
+        beaten = play_off(findings.where(~is_decided), min_bytes, folder)
+        spans = findings.where(is_decided).select(*beaten.columns).union(beaten)
+        return stored(spans, scratch_folder(spark, "repeated-spans"))
 
 
 def cut_repeats(docs: DataFrame, *, whole_characters: bool = False, **settings: int) -> DataFrame:
@@ -153,7 +156,7 @@ def _deal(stretches: DataFrame, shard_bytes: int) -> DataFrame:
     sizes = stretches.groupBy("owner").agg(F.ceil(F.sum(F.length("bytes")) / shard_bytes).alias("n_lots"))
     sized = stretches.join(sizes.where(F.col("n_lots") > 1), "owner", "left")
     lot = F.xxhash64("owner", F.pmod(F.xxhash64(*KEY, "start"), "n_lots"))
-    lots = sized.select(*KEY, "start", "bytes", lot.alias("lot"), F.col("n_lots").isNotNull().alias("is_split"))
+    lots = sized.select(*stretches.columns, lot.alias("lot"), F.col("n_lots").isNotNull().alias("is_split"))
     # Sorting suffixes takes long for its bytes, so small partitions must not be merged.
     n_tasks = int(stretches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return lots.repartition(n_tasks, "lot").sortWithinPartitions("lot")
@@ -169,7 +172,7 @@ def _judge_shard(shard: pa.Table, window: int) -> Iterator[pa.RecordBatch]:
     """The spans of the shard's repeated windows, then those of a split owner's other windows with their bytes."""
     shard = shard.sort_by([(name, "ascending") for name in KEY])
     data, bounds = flat_bytes(shard["bytes"])
-    doc, variant, start, is_split = (shard[name].to_numpy() for name in (*KEY, "start", "is_split"))
+    doc, variant, start, owner, is_split = (shard[name].to_numpy() for name in (*KEY, "start", "owner", "is_split"))
     stretch, at = np.repeat(np.arange(len(shard)), np.diff(bounds)), np.arange(len(data))
     shift = start - bounds[:-1]
     is_window = at + window <= bounds[1:][stretch]
@@ -180,8 +183,8 @@ def _judge_shard(shard: pa.Table, window: int) -> Iterator[pa.RecordBatch]:
         firsts, stops = true_runs(marked, within=stretch)
         rows, ends = stretch[firsts], stops + window - 1
         undecided = _slices(data, firsts, ends) if is_open else pa.nulls(len(rows), pa.binary())
-        columns = [doc[rows], variant[rows], firsts + shift[rows], ends + shift[rows], undecided]
-        yield pa.record_batch(columns, [*KEY, "start", "end", "undecided"])
+        columns = [doc[rows], variant[rows], firsts + shift[rows], ends + shift[rows], owner[rows], undecided]
+        yield pa.record_batch(columns, [*KEY, "start", "end", "owner", "bytes"])
 
 
 def _starts_earlier_too(data: np.ndarray, age: np.ndarray, window: int) -> np.ndarray:
@@ -194,18 +197,6 @@ def _starts_earlier_too(data: np.ndarray, age: np.ndarray, window: int) -> np.nd
     return marked
 
 
-def _play_off(findings: DataFrame, window: int) -> DataFrame:
-    """The spans of the undecided windows that another shard has earlier. A window enters at most once per shard."""
-    undecided = findings.where(F.col("undecided").isNotNull())
-    undecided = undecided.withColumn("at", F.explode(F.sequence(F.lit(0), F.length("undecided") - window)))
-    digest = F.unhex(F.left(F.sha2(F.substring("undecided", F.col("at") + 1, window), 256), F.lit(32)))
-    place = F.struct(*KEY, (F.col("start") + F.col("at")).alias("start"))
-    windows = undecided.select(digest.alias("digest"), place.alias("place"))
-    earliest = windows.groupBy("digest").agg(F.min("place").alias("earliest"))
-    later = windows.join(earliest, "digest").where(F.col("place") > F.col("earliest"))
-    return later.select("place.*").withColumn("end", F.col("start") + window)
-
-
 def _slices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     return pa.array([data[start:end].tobytes() for start, end in zip(starts.tolist(), ends.tolist())], pa.binary())
 
