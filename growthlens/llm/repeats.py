@@ -66,11 +66,11 @@ def find_repeats(
     spark = docs.sparkSession
     texts = docs.where(F.octet_length("text") >= min_bytes).select(*document_key(), "text")
     with temporary_folder(spark, "repeats") as folder:
-        suspects = stored(_suspect_stretches(texts, min_bytes, anchor_bytes), f"{folder}/suspects")
+        suspects = stored(_suspect_stretches(texts, min_bytes, anchor_bytes, folder), f"{folder}/suspects")
         with_text = texts.dropDuplicates(list(KEY)).join(suspects, list(KEY))
         stretches = stored(map_batches(with_text, _fetch_stretches, _STRETCHES), f"{folder}/stretches")
         compare = partial(_compare_in_shards, window=min_bytes, shard_bytes=shard_bytes)
-        findings = stored(map_batches(_deal(stretches, shard_bytes), compare, _FINDINGS), f"{folder}/findings")
+        findings = stored(map_batches(_deal(stretches, shard_bytes, folder), compare, _FINDINGS), f"{folder}/findings")
         is_decided = F.col("bytes").isNull()
         beaten = play_off(findings.where(~is_decided), min_bytes, folder)
         spans = findings.where(is_decided).select(*beaten.columns).union(beaten)
@@ -107,7 +107,7 @@ def remove_repeats(docs: DataFrame, **settings: int) -> DataFrame:
     return cut.where(untouched | text.rlike(r"\S")).select(*(value.alias(name) for name, value in columns.items()))
 
 
-def _suspect_stretches(texts: DataFrame, window: int, gram: int) -> DataFrame:
+def _suspect_stretches(texts: DataFrame, window: int, gram: int, folder: str) -> DataFrame:
     """For each document, the `stretches` (start, end, owner) that hold its windows with an anchor that recurs."""
 
     def runs_of(batches: Iterator[pa.RecordBatch], columns: list[str]) -> Iterator[pa.RecordBatch]:
@@ -121,7 +121,8 @@ def _suspect_stretches(texts: DataFrame, window: int, gram: int) -> DataFrame:
 
     owner = F.xxhash64(F.min("doc"), F.min(F.shiftright("start", _BLOCK_BITS))).alias("owner")
     anchors = runs("anchor", "doc", "start").groupBy("anchor").agg(owner, F.count("*").alias("n_runs"))
-    owners = anchors.where(F.col("n_runs") > 1).drop("n_runs")
+    # Spark splits a hot key of a join only if neither side comes straight from an aggregate.
+    owners = stored(anchors.where(F.col("n_runs") > 1).drop("n_runs"), f"{folder}/owners")
     suspects = runs("anchor", *KEY, "start", "n_windows").join(owners.hint("shuffle_hash"), "anchor")
     by_document = suspects.groupBy(*KEY).agg(F.collect_set(F.struct("start", "n_windows", "owner")).alias("runs"))
     schema = "doc long, variant long, stretches array<struct<start: long, end: long, owner: long>>"
@@ -151,10 +152,10 @@ def _fetch_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield pa.record_batch({name: batch[name].take(rows) for name in KEY} | columns)
 
 
-def _deal(stretches: DataFrame, shard_bytes: int) -> DataFrame:
+def _deal(stretches: DataFrame, shard_bytes: int, folder: str) -> DataFrame:
     """Sort the stretches into lots of one owner and about `shard_bytes` at most. `is_split` owners have several."""
     sizes = stretches.groupBy("owner").agg(F.ceil(F.sum(F.length("bytes")) / shard_bytes).alias("n_lots"))
-    sized = stretches.join(sizes.where(F.col("n_lots") > 1), "owner", "left")
+    sized = stretches.join(stored(sizes.where(F.col("n_lots") > 1), f"{folder}/crowded"), "owner", "left")
     lot = F.xxhash64("owner", F.pmod(F.xxhash64(*KEY, "start"), "n_lots"))
     lots = sized.select(*stretches.columns, lot.alias("lot"), F.col("n_lots").isNotNull().alias("is_split"))
     # Sorting suffixes takes long for its bytes, so small partitions must not be merged.
