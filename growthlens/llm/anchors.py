@@ -19,21 +19,24 @@ _MULTIPLIERS = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9))
 
 
 class AnchorRuns(NamedTuple):
-    """The `n_windows` windows of text `row` that begin at `start` or just after it all have the same `anchor`."""
+    """The `n_windows` windows of text `row` that begin at `start` or just after it all have the same `anchor`.
+
+    Its gram occurs `n_grams` times among them, which is more than once only in periodic text.
+    """
 
     row: np.ndarray
     start: np.ndarray
     n_windows: np.ndarray
     anchor: np.ndarray
+    n_grams: np.ndarray
 
 
 def anchor_runs(data: np.ndarray, bounds: np.ndarray, window: int, gram: int) -> AnchorRuns:
     """Runs that cover every `window` of bytes within one of the texts exactly once.
 
-    A run ends when its gram leaves the window, even if an equal gram takes over. Two equal windows
-    are therefore always in two runs.
+    Two equal windows have their anchor's gram at two places, so its `n_grams` add up to more than 1.
     """
-    none = AnchorRuns(*[np.empty(0, np.int64)] * 4)
+    none = AnchorRuns(*[np.empty(0, np.int64)] * len(AnchorRuns._fields))
     return AnchorRuns(*map(np.concatenate, zip(none, *_runs_by_block(data, bounds, window, gram))))
 
 
@@ -44,11 +47,12 @@ def _runs_by_block(data: np.ndarray, bounds: np.ndarray, window: int, gram: int)
         hashes = _gram_hashes(data[first : first + _BLOCK_BYTES + window - 1], gram)
         anchors = _sliding_minimum(hashes, window - gram + 1)
         is_start = changes(anchors)
-        is_start[1:] |= hashes[: len(anchors) - 1] == anchors[:-1]
         is_start[edges[slice(*edges.searchsorted([first, first + len(anchors)]))] - first] = True
         starts = np.flatnonzero(is_start)
         rows = bounds.searchsorted(first + starts, "right") - 1
-        runs = rows, first + starts - bounds[rows], np.diff(starts, append=len(anchors)), anchors[starts]
+        takes_over = np.roll(hashes[: len(anchors)] == anchors, 1)
+        n_grams = np.add.reduceat(is_start | takes_over, starts, dtype=np.int64)
+        runs = rows, first + starts - bounds[rows], np.diff(starts, append=len(anchors)), anchors[starts], n_grams
         yield AnchorRuns(*(column[first + starts < stops[rows]] for column in runs))
 
 

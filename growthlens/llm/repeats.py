@@ -45,7 +45,7 @@ from growthlens.llm.suffix_array import permuted_common_prefixes, suffix_array
 from growthlens.runtime import scratch_folder, temporary_folder
 
 _BATCH_BYTES = 4 << 20
-# An owner stands for a block of a document of this size, and no stretch holds windows of two blocks.
+# An owner stands for a block of a document of this size, and runs that start in two blocks are never joined.
 _BLOCK_BITS = 15
 _STRETCHES = "doc long, variant long, start long, owner long, bytes binary"
 _FINDINGS = "doc long, variant long, start long, end long, owner long, bytes binary"
@@ -57,7 +57,7 @@ def find_repeats(
 ) -> DataFrame:
     """Spans `start`..`end` of the UTF-8 texts, by document `KEY`, whose union is all that repeats. They may overlap.
 
-    Longer `anchor_bytes` (by default a third of `min_bytes`) give more anchors and send less text
+    Longer `anchor_bytes` (by default about a third of `min_bytes`) give more anchors and send less text
     to the shards. Neither that nor `shard_bytes` changes the union.
     """
     anchor_bytes = anchor_bytes or max(1, min_bytes * 8 // 25)
@@ -100,7 +100,8 @@ def remove_repeats(docs: DataFrame, **settings: int) -> DataFrame:
     Texts without a repeat stay as they are, null and empty ones too. Other columns are kept.
     """
     row = spare_name("row")
-    cut = cut_repeats(docs.select("doc_id", "text", F.struct("*").alias(row)), whole_characters=True, **settings)
+    wrapped = docs.select("doc_id", "text", F.struct("*").dropFields("text").alias(row))
+    cut = cut_repeats(wrapped, whole_characters=True, **settings)
     untouched, text = F.size("removed_spans") == 0, F.col("kept").cast("string")
     others = {name: F.col(row).getField(name) for name in docs.columns}
     columns = {**others, "text": F.when(untouched, F.col("text")).otherwise(text)}
@@ -120,10 +121,10 @@ def _suspect_stretches(texts: DataFrame, window: int, gram: int, folder: str) ->
         return map_batches(texts, partial(runs_of, columns=list(columns)), ", ".join(f"{c} long" for c in columns))
 
     owner = F.xxhash64(F.min("doc"), F.min(F.shiftright("start", _BLOCK_BITS))).alias("owner")
-    anchors = runs("anchor", "doc", "start").groupBy("anchor").agg(owner, F.count("*").alias("n_runs"))
+    anchors = runs("anchor", "doc", "start", "n_grams").groupBy("anchor").agg(owner, F.sum("n_grams").alias("n_grams"))
     # Spark splits a hot key of a join only if neither side comes straight from an aggregate.
-    owners = stored(anchors.where(F.col("n_runs") > 1).drop("n_runs"), f"{folder}/owners")
-    suspects = runs("anchor", *KEY, "start", "n_windows").join(owners.hint("shuffle_hash"), "anchor")
+    owners = stored(anchors.where(F.col("n_grams") > 1).drop("n_grams"), f"{folder}/owners")
+    suspects = runs("anchor", *KEY, "start", "n_windows").join(owners, "anchor")
     by_document = suspects.groupBy(*KEY).agg(F.collect_set(F.struct("start", "n_windows", "owner")).alias("runs"))
     schema = "doc long, variant long, stretches array<struct<start: long, end: long, owner: long>>"
     return map_batches(by_document, partial(_join_runs, window=window), schema)

@@ -61,14 +61,15 @@ def test_suffixes_of_texts_that_recurse_deeply():
 
 
 @pytest.mark.parametrize(("window", "gram"), [(12, 3), (20, 9), (20, 20)])
-def test_equal_windows_have_equal_anchors_in_different_runs(window, gram):
+def test_equal_windows_have_an_anchor_that_recurs(window, gram):
     rng = random.Random(window)
     texts = [bytes(rng.choices(b"ab", k=size)) for size in (0, 5, window, 70_000, 300)] + [b"a" * 90, b"abc" * 40]
     data, bounds = np.frombuffer(b"".join(texts), np.uint8), bounds_of(list(map(len, texts)))
     anchors, covered = {}, []
-    for row, start, n_windows, anchor in zip(*anchor_runs(data, bounds, window, gram)):
+    for row, start, n_windows, anchor, n_grams in zip(*anchor_runs(data, bounds, window, gram)):
         windows = {texts[row][at : at + window] for at in range(start, start + n_windows)}
-        assert len(windows) == n_windows and all(anchors.setdefault(some, anchor) == anchor for some in windows)
+        assert len(windows) == n_windows or n_grams > 1
+        assert all(anchors.setdefault(some, anchor) == anchor for some in windows)
         covered += [(row, at) for at in range(start, start + n_windows)]
     assert covered == [(row, at) for row, text in enumerate(texts) for at in range(len(text) - window + 1)]
 
@@ -86,6 +87,11 @@ def test_repeats_match_brute_force(spark, shard_bytes):
     assert outcomes(cut) == brute_force(rows, 100)
 
 
+def test_megabytes_of_one_letter(spark):
+    cut = cut_repeats(documents(spark, [(1, "a" * 1_500_000), (2, "ab" * 300_000), (3, "b" + "a" * 100)]))
+    assert outcomes(cut) == {1: ([(1, 1_500_000)], b"a"), 2: ([(2, 600_000)], b"ab"), 3: ([(1, 101)], b"b")}
+
+
 def test_short_windows_over_two_letters(spark):
     rng = random.Random(2)
     rows = [(number, "".join(rng.choices("ab", k=rng.randint(0, 60)))) for number in range(80)]
