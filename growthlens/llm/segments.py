@@ -1,4 +1,4 @@
-"""Cutting texts before the spaces that end a word, and computing something once per distinct segment.
+"""Cutting texts where a space or line break ends a word, and computing something once per distinct segment.
 
 No tokenizer of the usual kinds joins characters across such a cut, and no word spans it. Texts of
 any length can therefore be worked on in batches of equal bytes. Since a few segments make up most
@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from growthlens.llm.arrays import balanced_slices, binary_column, flat_bytes, run_bounds
 
 BATCH_BYTES = 6 << 20
+WORD_ENDS = b" \n"
 
 # White space beyond ASCII, and the mark that stands for a space in SentencePiece vocabularies.
 _WIDE_SPACES = "\x85\xa0 ᠎    ▁　" + "".join(map(chr, range(0x2000, 0x200B)))
@@ -32,26 +33,30 @@ class SegmentBatch(NamedTuple):
     bounds: np.ndarray
 
 
-def segment_batches(texts: pa.Array, batch_bytes: int = BATCH_BYTES, *, cut: bool = True) -> Iterator[SegmentBatch]:
+def segment_batches(
+    texts: pa.Array, batch_bytes: int = BATCH_BYTES, cut_before: bytes = WORD_ENDS
+) -> Iterator[SegmentBatch]:
     """The segments of `texts` in order, in batches of about `batch_bytes`. Null and empty texts have none.
 
-    A long text continues over several batches. Without `cut`, each text is one segment.
+    A long text continues over several batches. With no bytes to `cut_before`, each text is one segment.
     """
     all_data, all_bounds = flat_bytes(texts)
     for rows in balanced_slices(all_bounds, batch_bytes):
         bounds = all_bounds[rows.start : rows.stop + 1]
         data, bounds = all_data[bounds[0] : bounds[-1]], bounds - bounds[0]
-        cuts = _segment_bounds(data, bounds) if cut else np.unique(bounds)
+        cuts = _segment_bounds(data, bounds, cut_before)
         owners = np.repeat(np.arange(rows.start, rows.stop, dtype=np.int32), np.diff(np.searchsorted(cuts, bounds)))
         for part in balanced_slices(cuts, batch_bytes):
             runs = run_bounds(owners[part])
             yield SegmentBatch(binary_column(data, cuts[part.start : part.stop + 1]), owners[part][runs[:-1]], runs)
 
 
-def _segment_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """Cut before each space that neither follows white space nor ends its text."""
+def _segment_bounds(data: np.ndarray, text_bounds: np.ndarray, cut_before: bytes) -> np.ndarray:
+    """Cut before each of the given bytes that neither follows white space nor ends its text."""
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = (data[1:] == ord(" ")) & (data[:-1] > ord(" "))
+    for byte in cut_before:
+        is_cut[1:-1] |= data[1:] == byte
+    is_cut[1:] &= data > ord(" ")
     doubtful = np.flatnonzero(is_cut[1:] & (data >= 0x80))
     is_cut[doubtful[_ENDS_A_SPACE[data[doubtful - 1], data[doubtful]]] + 1] = False
     is_cut[text_bounds[1:] - 1] = False

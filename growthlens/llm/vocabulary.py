@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+import re
+from abc import ABC, abstractmethod
 from dataclasses import dataclass, field
 from functools import lru_cache
+from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -15,24 +17,21 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from growthlens.llm.arrays import binary_column, bounds_of, flat_bytes
-from growthlens.llm.segments import BATCH_BYTES, SegmentMemo, segment_batches
+from growthlens.llm.segments import BATCH_BYTES, WORD_ENDS, SegmentMemo, segment_batches
 
 # Token ids travel in binary columns as little-endian unsigned 32-bit integers.
 TOKEN_ID = np.dtype("<u4")
 
-_SPACE_MARK = "▁"
-
 # A tokenizer's texts are cut only if cutting leaves its ids for these unchanged.
 _CUT_PROBES = (
     "One of the words, and in the end it's 12 345 !",
     "  a  b \n c\n\nd \t e  f . . . ",
     "é ́x 東京 の 空 <s> 'll ▁ y",
+    "end.\nNext;\n\n}\n  x\n",
     " a",
     "a ",
 )
 
-Encode = Callable[[list[str]], list[list[int]]]
-
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary in `folder`, by default the one that the variable TOKENIZER_DIR names."""
@@ -59,7 +58,7 @@ class Vocabulary:
         """The number of tokens of each text. No ids are kept."""
         encoder = _encoder(self)
         counts = np.zeros(len(texts), np.int64)
-        for batch in segment_batches(encoder.prepare(texts), batch_bytes, cut=encoder.may_cut):
+        for batch in segment_batches(encoder.prepare(texts), batch_bytes, encoder.cut_before):
             lengths, positions = encoder.lengths(batch.segments)
             counts[batch.rows] += np.add.reduceat(lengths.to_numpy()[positions], batch.bounds[:-1], dtype=np.int64)
         return counts
@@ -69,7 +68,7 @@ class Vocabulary:
         encoder = _encoder(self)
         counts = np.zeros(len(texts), np.int64)
         parts = [np.empty(0, TOKEN_ID)]
-        for batch in segment_batches(encoder.prepare(texts), batch_bytes, cut=encoder.may_cut):
+        for batch in segment_batches(encoder.prepare(texts), batch_bytes, encoder.cut_before):
             ids, positions = encoder.ids(batch.segments)
             data, bounds = flat_bytes(ids.take(positions))
             parts.append(data.view(TOKEN_ID))
@@ -77,64 +76,102 @@ class Vocabulary:
         return np.insert(np.concatenate(parts), np.cumsum(counts), end_id), bounds_of(counts + 1)
 
 
-class _Encoder:
-    """A loaded tokenizer and what it has made of the segments so far."""
+@lru_cache(maxsize=1)
+def _encoder(vocabulary: Vocabulary) -> _Encoder:
+    """One encoder per Python worker, kept from task to task."""
+    return (_SentencePiece if vocabulary.is_sentencepiece else _Tokenizers)(vocabulary.content)
+
+
+class _Encoder(ABC):
+    """A loaded tokenizer, the bytes before which it lets a text be cut, and what it has made of segments so far."""
 
-    def __init__(self, vocabulary: Vocabulary):
-        load = _load_sentencepiece if vocabulary.is_sentencepiece else _load_tokenizers
-        self._encode, has_phrases = load(vocabulary.content)
-        self._adds_space = vocabulary.is_sentencepiece
-        self.may_cut = not has_phrases and all(map(self._survives_cutting, _CUT_PROBES))
+    def __init__(self, has_phrases: bool):
+        choices = () if has_phrases else (WORD_ENDS, b" ")
+        self.cut_before = next(filter(self._survives_cutting, choices), b"")
         self.lengths = SegmentMemo(self._lengths)
         self.ids = SegmentMemo(self._ids)
 
+    @abstractmethod
+    def encode_texts(self, texts: list[str]) -> list[list[int]]:
+        """The ids of whole texts."""
+
     def prepare(self, texts: pa.Array) -> pa.Array:
-        """SentencePiece puts a space before each text. Written out, it makes first segments like all others."""
-        if not self._adds_space:
-            return texts
-        texts = texts.cast(pa.large_binary())
-        return pc.if_else(pc.greater(pc.binary_length(texts), 0), pc.binary_replace_slice(texts, 0, 0, " "), texts)
+        """The texts as they are cut into segments."""
+        return texts
 
-    def _encode_segments(self, segments: list[str]) -> list[list[int]]:
-        return self._encode([segment[1:] for segment in segments] if self._adds_space else segments)
+    def encode_segments(self, segments: list[str]) -> list[list[int]]:
+        """The ids that segments have within their texts."""
+        return self.encode_texts(segments)
 
     def _lengths(self, segments: list[str]) -> pa.Array:
-        return pa.array([len(ids) for ids in self._encode_segments(segments)], pa.int32())
+        return pa.array([len(ids) for ids in self.encode_segments(segments)], pa.int32())
 
     def _ids(self, segments: list[str]) -> pa.Array:
-        lists = pa.array(self._encode_segments(segments), pa.list_(pa.uint32()))
+        lists = pa.array(self.encode_segments(segments), pa.list_(pa.uint32()))
         return binary_column(lists.values.to_numpy().astype(TOKEN_ID), lists.offsets.to_numpy())
 
-    def _survives_cutting(self, text: str) -> bool:
-        (batch,) = segment_batches(self.prepare(pa.array([text])))
-        parts = self._encode_segments(batch.segments.cast(pa.string()).to_pylist())
-        return [token for part in parts for token in part] == self._encode([text])[0]
+    def _survives_cutting(self, cut_before: bytes) -> bool:
+        (batch,) = segment_batches(self.prepare(pa.array(_CUT_PROBES)), cut_before=cut_before)
+        parts = self.encode_segments(batch.segments.cast(pa.string()).to_pylist())
+        return sum(parts, []) == sum(self.encode_texts(list(_CUT_PROBES)), [])
 
 
-@lru_cache(maxsize=1)
-def _encoder(vocabulary: Vocabulary) -> _Encoder:
-    """One encoder per Python worker, kept from task to task."""
-    return _Encoder(vocabulary)
+class _Tokenizers(_Encoder):
+    # The library allocates much per text, and is fastest while that memory stays in the cache.
+    _TEXTS_PER_CALL = 16
+
+    def __init__(self, content: bytes):
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = Tokenizer.from_buffer(content)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        super().__init__(has_phrases=any(re.search(r"\s", token.content) or token.rstrip for token in added))
+
+    def encode_texts(self, texts: list[str]) -> list[list[int]]:
+        return [
+            encoding.ids
+            for some in batched(texts, self._TEXTS_PER_CALL)
+            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+        ]
 
 
-def _load_sentencepiece(content: bytes) -> tuple[Encode, bool]:
-    """The batch encoder, and whether any token spans the end of a word."""
-    processor = SentencePieceProcessor(model_proto=content)
-    pieces = processor.id_to_piece(list(range(len(processor))))
-    has_phrases = any(_SPACE_MARK in piece.lstrip(_SPACE_MARK) for piece in pieces)
-    return lambda texts: processor.encode(texts, num_threads=1) if texts else [], has_phrases
+class _SentencePiece(_Encoder):
+    """The library puts a space before whatever it is given, which a segment must either have or lose again."""
 
+    _LONG_SEGMENT = 1 << 14
 
-def _load_tokenizers(content: bytes) -> tuple[Encode, bool]:
-    """The batch encoder, and whether any added token holds a space or swallows the spaces after it."""
-    # Spark already runs one task per core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_buffer(content)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    has_phrases = any(" " in token.content or token.rstrip for token in tokenizer.get_added_tokens_decoder().values())
+    def __init__(self, content: bytes):
+        self._processor = SentencePieceProcessor(model_proto=content)
+        pieces = self._processor.id_to_piece(list(range(len(self._processor))))
+        self._joinable = {first + second for piece in pieces for first, second in pairwise(piece)}
+        super().__init__(has_phrases=any(re.fullmatch("[^▁]▁|[^\n]\n", pair) for pair in self._joinable))
 
-    def encode(texts: list[str]) -> list[list[int]]:
-        return [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def encode_texts(self, texts: list[str]) -> list[list[int]]:
+        return self._processor.encode(texts, num_threads=1) if texts else []
+
+    def prepare(self, texts: pa.Array) -> pa.Array:
+        texts = texts.cast(pa.large_binary())
+        return pc.if_else(pc.greater(pc.binary_length(texts), 0), pc.binary_replace_slice(texts, 0, 0, " "), texts)
 
-    return encode, has_phrases
+    def encode_segments(self, segments: list[str]) -> list[list[int]]:
+        parts = [self._cut_further(segment) for segment in segments]
+        heads = self.encode_texts([head.removeprefix(" ") for head, *_ in parts])
+        for ids, (head, *tails) in zip(heads, parts):
+            if not head.startswith(" "):
+                del ids[0]
+            for tail in tails:
+                # A line break keeps the added space from joining the tail. Both are one token.
+                ids += self._processor.encode(f"\n{tail}")[2:]
+        return heads
+
+    def _cut_further(self, segment: str) -> list[str]:
+        """Cut a long segment, as in a script without spaces, between characters that no token has side by side."""
+        if len(segment) <= self._LONG_SEGMENT or self.cut_before != WORD_ENDS:
+            return [segment]
+        marked, cuts = segment.replace(" ", "▁"), [0]
+        while cuts[-1] < len(segment):
+            places = range(cuts[-1] + self._LONG_SEGMENT, len(segment))
+            cuts.append(next((at for at in places if marked[at - 1 : at + 1] not in self._joinable), len(segment)))
+        return [segment[start:stop] for start, stop in pairwise(cuts)]

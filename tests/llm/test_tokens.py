@@ -6,7 +6,7 @@ import io
 import math
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import accumulate
 
 import numpy as np
@@ -60,6 +60,13 @@ def test_cutting_never_changes_the_ids(path):
     check()
 
 
+@pytest.mark.parametrize("letters", ["the1é.", "東京の空は青い", "a", "ab\u2581\t"])
+def test_a_long_text_without_spaces(letters):
+    text = "".join(random.Random(0).choices(letters, k=60_000))
+    ids, _ = Vocabulary.load(PIECES).encode(pa.array([text]), end_id=7)
+    assert ids.tolist() == [*library_encoder(PIECES)(text), 7]
+
+
 def test_a_tokenizer_that_cutting_would_change_gets_whole_texts():
     tokenizer = Tokenizer.from_file(BYTES)
     tokenizer.normalizer = normalizers.Prepend("> ")
@@ -185,6 +192,12 @@ def test_packing_keeps_every_capacity_and_every_token(spark, capacity):
     packed.unpersist()
 
 
+def test_copies_of_one_piece_are_spread_over_the_shards(spark):
+    pieces = spark.createDataFrame([(1, 0, 1_500)] * 1_000, "doc_id long, piece int, length long")
+    shards = Counter(row.sequence_id >> 36 for row in pack_pieces(pieces, pieces_per_shard=100).collect())
+    assert len(shards) == 10 and max(shards.values()) < 150
+
+
 def test_the_reports_on_the_sample(spark, small_source):
     docs = sample_table(spark, "documents").orderBy("doc_id").collect()
     pieces, words, plain = map(library_encoder, (PIECES, WORDS, BYTES))
