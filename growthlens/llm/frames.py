@@ -1,9 +1,13 @@
-"""DataFrame steps that the corpus operators share: Arrow stages, stored tables and per-document findings."""
+"""DataFrame steps that the corpus operators share: Arrow stages, stored tables and per-document findings.
+
+Python workers outlive their tasks, so an Arrow stage hands the memory that it has freed back to the system.
+"""
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Hashable, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -22,7 +26,12 @@ def map_batches(
 ) -> DataFrame:
     """Pass each partition of `rows` through `transform` as a stream of Arrow batches."""
     share_library(rows.sparkSession)
-    return rows.mapInArrow(transform, schema)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from transform(batches)
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(apply, schema)
 
 
 def with_arrow_column(
@@ -32,12 +41,20 @@ def with_arrow_column(
     share_library(rows.sparkSession)
 
     def apply(values: pa.Array) -> pa.Array:
-        return transform(values)
+        result = transform(values)
+        pa.default_memory_pool().release_unused()
+        return result
 
     # The mark keeps the optimizer from copying the call into every filter and column that uses its result.
     return rows.withColumn(name, F.arrow_udf(apply, result_type).asNondeterministic()(argument))
 
 
+@lru_cache(maxsize=1)
+def resident[Source: Hashable, Tool](build: Callable[[Source], Tool], source: Source) -> Tool:
+    """`build(source)`, which a Python worker keeps from task to task until it is asked for another."""
+    return build(source)
+
+
 def stored(rows: DataFrame, path: str) -> DataFrame:
     """Write `rows` to a new shared path and read them back: computed once, whichever executors are lost.
 

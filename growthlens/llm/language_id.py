@@ -11,7 +11,6 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from growthlens.llm.arrays import balanced_batches, bounds_of, ranges, run_bounds
-from growthlens.llm.frames import map_batches, spare_name, stored, with_arrow_column
+from growthlens.llm.frames import map_batches, resident, spare_name, stored, with_arrow_column
 from growthlens.llm.segments import BATCH_BYTES, SegmentMemo, segment_batches
 from growthlens.runtime import temporary_folder
 
@@ -78,7 +77,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     verdict = spare_name("verdict")
 
     def identify(texts: pa.Array) -> pa.Array:
-        return _scorer(model).identify(texts)
+        return resident(_Scorer, model).identify(texts)
 
     judged = with_arrow_column(docs, verdict, identify, "text", "struct<lang_pred: string, score: double>")
     return judged.withColumns({name: F.col(verdict)[name] for name in ("lang_pred", "score")}).drop(verdict)
@@ -94,7 +93,7 @@ def keep_identified(docs: DataFrame, model: LanguageModel, *, min_score: float =
     accepted = spare_name("accepted")
 
     def accept(texts: pa.Array) -> pa.Array:
-        scores = _scorer(model).identify(texts).field("score").to_numpy()
+        scores = resident(_Scorer, model).identify(texts).field("score").to_numpy()
         return pa.array((scores > 0) & (scores >= min_score))
 
     return with_arrow_column(docs, accepted, accept, "text", "boolean").where(F.col(accepted)).drop(accepted)
@@ -214,9 +213,3 @@ class _Scorer:
             if found := [known[gram] for gram in grams if gram in known]:
                 return found
         return []
-
-
-@lru_cache(maxsize=1)
-def _scorer(model: LanguageModel) -> _Scorer:
-    """One scorer per Python worker, kept from task to task."""
-    return _Scorer(model)

@@ -6,7 +6,6 @@ import os
 import re
 from abc import ABC, abstractmethod
 from dataclasses import dataclass, field
-from functools import lru_cache
 from itertools import batched, pairwise
 from pathlib import Path
 
@@ -17,6 +16,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from growthlens.llm.arrays import binary_column, bounds_of, flat_bytes
+from growthlens.llm.frames import resident
 from growthlens.llm.segments import BATCH_BYTES, WORD_ENDS, SegmentMemo, segment_batches
 
 # Token ids travel in binary columns as little-endian unsigned 32-bit integers.
@@ -76,10 +76,8 @@ class Vocabulary:
         return np.insert(np.concatenate(parts), np.cumsum(counts), end_id), bounds_of(counts + 1)
 
 
-@lru_cache(maxsize=1)
 def _encoder(vocabulary: Vocabulary) -> _Encoder:
-    """One encoder per Python worker, kept from task to task."""
-    return (_SentencePiece if vocabulary.is_sentencepiece else _Tokenizers)(vocabulary.content)
+    return resident(_SentencePiece if vocabulary.is_sentencepiece else _Tokenizers, vocabulary.content)
 
 
 class _Encoder(ABC):
