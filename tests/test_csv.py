@@ -165,7 +165,7 @@ def test_each_file_may_end_its_lines_either_way(spark, tmp_path):
     (tmp_path / "unix.csv").write_bytes(b'id,plan\n3,team\n4,"c\r\nd"\n')
     read_back = read_csv(spark, str(tmp_path))
     assert read_back.columns == ["id", "plan"]
-    assert sorted(read_back.collect()) == [("1", "pro"), ("2", "a\nb"), ("3", "team"), ("4", "c\r\nd")]
+    assert sorted(read_back.collect()) == [("1", "pro"), ("2", "a\r\nb"), ("3", "team"), ("4", "c\r\nd")]
     lines = {row.line_text for row in read_records(spark, tmp_path)}
     assert lines == {"1,pro", '2,"a', 'b"', "3,team", '4,"c\r', 'd"'}
 
