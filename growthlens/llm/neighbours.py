@@ -20,16 +20,15 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from growthlens.llm.arrays import bounds_of, ranges, run_bounds
-from growthlens.llm.frames import map_batches, stored, with_arrow_column
+from growthlens.llm.frames import stored, with_arrow_column
 from growthlens.llm.router import Router, fit_router
 from growthlens.runtime import scratch_folder
 
 _SAMPLE_ROWS_PER_PARTITION = 16
-_QUERIES_PER_TASK = 16_384
 # The most scores, or components, that a task holds in one array.
 _CELLS_AT_ONCE = 1 << 21
 # Matrix products only shortlist. This is far beyond their rounding error.
@@ -55,7 +54,7 @@ class VectorIndex:
 def build_index(vectors: DataFrame, *, sample_rows: int = 16_384, block_rows: int = 16_384) -> VectorIndex:
     """Fit a router on at most `sample_rows` rows, chosen by hash, and store every row with its partition.
 
-    A partition is searched in blocks of about `block_rows`, however many copies crowd into it.
+    A task compares about `block_rows` rows with as many queries, however many crowd into a partition.
     """
     usable = _usable(vectors)
     lengths = usable.groupBy(F.size("embedding").alias("length")).count()
@@ -70,10 +69,7 @@ def build_index(vectors: DataFrame, *, sample_rows: int = 16_384, block_rows: in
 
     assigned = with_arrow_column(usable.distinct(), "partition", assign, "embedding", "int")
     rows = stored(assigned, scratch_folder(vectors.sparkSession, "vector-index"))
-    sizes = np.zeros(router.n_partitions, np.int64)
-    for partition, size in rows.groupBy("partition").count().collect():
-        sizes[partition] = size
-    return VectorIndex(rows, router, sizes, block_rows)
+    return VectorIndex(rows, router, _count_by_partition(rows, router), block_rows)
 
 
 def nearest_neighbours(
@@ -125,34 +121,42 @@ def _sample(vectors: DataFrame, limit: int) -> pa.Table:
 
 def _search(index: VectorIndex, queries: DataFrame, k: int, probes: int) -> DataFrame:
     """Bring each block of rows together with each wave of the queries that visit it, and merge their best."""
-    n_blocks = -(-index.sizes // index.block_rows)
-    n_waves = max(1, math.ceil(queries.count() / _QUERIES_PER_TASK))
-    first_block, own_blocks = (F.lit(values)[F.col("partition")] for values in (bounds_of(n_blocks), n_blocks))
-    rows = index.rows.withColumn("block", first_block + F.pmod(F.xxhash64("vec_id"), own_blocks))
-    rows = rows.withColumn("wave", F.explode(F.sequence(F.lit(0), F.lit(n_waves - 1))))
-    queries = queries.withColumn("wave", F.pmod(F.hash("vec_id"), F.lit(n_waves)))
-    route = partial(_route, router=index.router, sizes=index.sizes, n_blocks=n_blocks, k=k, probes=probes)
-    visits = map_batches(queries, route, queries.withColumn("block", F.lit(0).cast("long")).schema.toNullable())
-    pairs = visits.groupBy("block", "wave").cogroup(rows.groupBy("block", "wave"))
+    route = partial(_route, router=index.router, sizes=index.sizes, k=k, probes=probes)
+    visits = with_arrow_column(queries, "partition", route, "embedding", "array<int>")
+    visits = visits.withColumn("partition", F.explode("partition"))
+    n_blocks, n_waves = (
+        F.ceil(F.lit(counts)[F.col("partition")] / index.block_rows)
+        for counts in (index.sizes, _count_by_partition(visits, index.router))
+    )
+    pairs = _tiles(visits, ("wave", n_waves), ("block", n_blocks)).cogroup(
+        _tiles(index.rows, ("block", n_blocks), ("wave", n_waves))
+    )
     found = pairs.applyInArrow(_reranker(k, index.dimensions), _FOUND)
     best = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"), F.min("partition").alias("partition"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return best.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
-def _route(
-    batches: Iterator[pa.RecordBatch], router: Router, sizes: np.ndarray, n_blocks: np.ndarray, k: int, probes: int
-) -> Iterator[pa.RecordBatch]:
-    """Each query once for every block of the partitions that it visits."""
-    dimensions = len(router.hidden_weights)
-    at_once = max(1, _CELLS_AT_ONCE // (dimensions * max(1, n_blocks.sum())))
-    for queries in (batch[first : first + at_once] for batch in batches for first in range(0, len(batch), at_once)):
-        ranking = router.ranking(_units(_matrix(queries["embedding"], dimensions)))
-        rows_before = np.cumsum(sizes[ranking], axis=1) - sizes[ranking]
-        query, turn = np.nonzero((np.arange(len(sizes)) < probes) | (rows_before <= k))
-        visited = ranking[query, turn]
-        blocks = ranges(bounds_of(n_blocks)[visited], n_blocks[visited])
-        yield queries.take(np.repeat(query, n_blocks[visited])).append_column("block", pa.array(blocks))
+def _count_by_partition(rows: DataFrame, router: Router) -> np.ndarray:
+    counts = np.zeros(router.n_partitions, np.int64)
+    for partition, count in rows.groupBy("partition").count().collect():
+        counts[partition] = count
+    return counts
+
+
+def _tiles(side: DataFrame, one_of: tuple[str, Column], each_of: tuple[str, Column]) -> GroupedData:
+    """Within its partition, put each row in one of its own side's slices, and repeat it for each of the other's."""
+    (own, n_own), (other, n_other) = one_of, each_of
+    repeated = side.withColumn(other, F.explode(F.when(n_other > 0, F.sequence(F.lit(0), n_other - 1))))
+    return repeated.withColumn(own, F.pmod(F.xxhash64("vec_id"), n_own)).groupBy("partition", "block", "wave")
+
+
+def _route(embeddings: pa.Array, router: Router, sizes: np.ndarray, k: int, probes: int) -> pa.Array:
+    """The partitions that each query visits."""
+    ranking = router.ranking(_units(_matrix(embeddings, len(router.hidden_weights))))
+    rows_before = np.cumsum(sizes[ranking], axis=1) - sizes[ranking]
+    is_visited = (np.arange(len(sizes)) < probes) | (rows_before <= k)
+    return pa.ListArray.from_arrays(bounds_of(is_visited.sum(axis=1)), ranking[is_visited].astype(np.int32))
 
 
 def _reranker(k: int, dimensions: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
