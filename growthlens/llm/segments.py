@@ -20,7 +20,7 @@ BATCH_BYTES = 6 << 20
 WORD_ENDS = b" \n"
 
 # White space beyond ASCII, and the mark that stands for a space in SentencePiece vocabularies.
-_WIDE_SPACES = "\x85\xa0 ᠎    ▁　" + "".join(map(chr, range(0x2000, 0x200B)))
+_WIDE_SPACES = "\x85\xa0\u1680\u180e\u2028\u2029\u202f\u205f▁\u3000" + "".join(map(chr, range(0x2000, 0x200B)))
 _ENDS_A_SPACE = np.zeros((256, 256), bool)
 _ENDS_A_SPACE[tuple(zip(*(space.encode()[-2:] for space in _WIDE_SPACES)))] = True
 

@@ -54,9 +54,11 @@ def write_token_files(
     ignored. An empty table gives an empty manifest.
     """
     folder = new_folder(docs.sparkSession, target)
-    order = F.col("doc_id").asc_nulls_last()
-    ordered = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("variant"))
-    ordered = ordered.repartitionByRange(order, "variant").sortWithinPartitions(order, "variant").drop("variant")
+    order = F.col("doc_id").asc_nulls_last(), "variant"
+    # Copies of one row are in order however they are cut, so the partition that they come from may part them.
+    tie_breakers = {"variant": F.xxhash64("text"), "origin": F.spark_partition_id()}
+    ranged = docs.select(F.col("doc_id").cast("long"), "text").withColumns(tie_breakers)
+    ordered = ranged.repartitionByRange(*order, "origin").sortWithinPartitions(*order).drop(*tie_breakers)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, frames = TaskContext.get().partitionId(), _frames(batches, vocabulary, end_id, frame_tokens)

@@ -25,8 +25,8 @@ TOKEN_ID = np.dtype("<u4")
 # A tokenizer's texts are cut only if cutting leaves its ids for these unchanged.
 _CUT_PROBES = (
     "One of the words, and in the end it's 12 345 !",
-    "  a  b \n c\n\nd \t e  f . . . ",
-    "é ́x 東京 の 空 <s> 'll ▁ y",
+    "  a  b \n c\n\nd \t e\u00a0 f . . . ",
+    "é \u0301x 東京 の 空 <s> 'll ▁ y",
     "end.\nNext;\n\n}\n  x\n",
     " a",
     "a ",
