@@ -28,7 +28,7 @@ UNDETERMINED = "und"
 
 # The `order` of a whole word among the features; an n-gram's is its length.
 _WORD = 0
-_FEATURE_BUCKETS = 32
+_FEATURE_BUCKETS = 256
 # A longer run of letters is always judged by its n-grams, which bounds the bytes of a model too.
 _LONGEST_KNOWN_WORD = 48
 _WORD_PATTERN = regex.compile(r"\p{L}[\p{L}\p{M}]*")
