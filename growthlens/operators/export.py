@@ -65,14 +65,16 @@ def export_quota_plan(
     month, band, users = "month_start", F.floor(F.col("position") * _POSITION_BANDS).alias("band"), F.col("users")
     positions = (
         _exportable(events, event_types)
-        .groupBy(period_start(F.to_date("event_timestamp"), "month").alias(month), _user_position().alias("position"))
-        .agg(F.size(F.collect_set("user_id")).alias("users"))
+        .select(period_start(F.to_date("event_timestamp"), "month").alias(month), "user_id")
+        .distinct()
+        .select(month, _user_position().alias("position"))
     )
-    bands = positions.groupBy(month, band).agg(F.sum(users).alias("users"))
+    bands = positions.groupBy(month, band).agg(F.count("*").alias("users"))
     bands = bands.withColumn("users_before", running_total(users, [month], "band") - users)
     first_beyond = F.when(F.col("users_before") + users > monthly_users, F.struct("band", "users_before"))
     months = bands.groupBy(month).agg(F.sum(users).alias("tracked_users"), F.min(first_beyond).alias("boundary"))
     contested = months.select("*", "boundary.*").join(positions.select("*", band), [month, "band"], "left")
+    contested = contested.groupBy(month, "tracked_users", "users_before", "position").agg(F.count("*").alias("users"))
     ranked = contested.withColumn("users_so_far", F.col("users_before") + running_total(users, [month], "position"))
     is_beyond = F.col("users_so_far") > monthly_users
     return ranked.groupBy(month, "tracked_users").agg(
