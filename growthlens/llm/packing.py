@@ -106,7 +106,8 @@ def pack_pieces(pieces: DataFrame, capacity: Capacity = Capacity(), *, pieces_pe
     n_shards = max(1, math.ceil(drawn.count() / pieces_per_shard))
     dealt = drawn.withColumn(shard, F.pmod(shard, F.lit(n_shards)))
     n_tasks = min(n_shards, int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    ordered = dealt.repartition(n_tasks, shard).sortWithinPartitions(shard, F.desc("length"), "doc_id", "piece")
+    evenly = dealt.repartitionById(n_tasks, (F.col(shard) % n_tasks).cast("int"))
+    ordered = evenly.sortWithinPartitions(shard, F.desc("length"), "doc_id", "piece")
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, sequences = None, None
