@@ -31,8 +31,7 @@ def connected_components(links: DataFrame, folder: str, *, links_per_task: int =
 
     for number in itertools.count():
         links = stored(links, f"{folder}/links-{number}")
-        uppers = links.groupBy(F.col("node").alias("parent"))
-        uppers = uppers.agg(F.min("parent").alias("grandparent"), F.max("parent").alias("rival"))
+        uppers = grandparents(links, f"{folder}/grandparents-{number}")
         jumped = links.join(uppers, "parent", "left")
         too_deep = jumped.where(F.col("grandparent").isNotNull()).select("parent")
         if not too_deep.union(uppers.where(F.col("rival") > F.col("grandparent")).select("parent")).count():
@@ -42,6 +41,15 @@ def connected_components(links: DataFrame, folder: str, *, links_per_task: int =
         links = map_batches(jumped.repartition(n_tasks, "node").sortWithinPartitions("node"), contract, LINKS)
 
 
+def grandparents(links: DataFrame, path: str) -> DataFrame:
+    """Each node as a `parent`, with the smallest (`grandparent`) and the largest (`rival`) of its own parents.
+
+    It is stored at `path`, because Spark cannot split a popular parent in a join with a live aggregate.
+    """
+    uppers = links.groupBy(F.col("node").alias("parent"))
+    return stored(uppers.agg(F.min("parent").alias("grandparent"), F.max("parent").alias("rival")), path)
+
+
 def contracted(pairs: Iterator[tuple[np.ndarray, np.ndarray]], at_once: int) -> Iterator[pa.RecordBatch]:
     """`LINKS` that connect just what the `pairs` connect, as stars. About `at_once` pairs are held at a time."""
     pending, n_pending = [], 0

@@ -9,11 +9,13 @@ import re
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from growthlens.llm import queries
-from growthlens.llm.components import LINKS, connected_components
+from growthlens.llm.components import LINKS, connected_components, grandparents
 from growthlens.llm.pigeonring import close_pairs, hamming_links, ring_chains
 from growthlens.llm.simhash import drop_near_duplicates, fingerprint, near_duplicate_groups
+from growthlens.runtime import session_override
 from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_table, with_clashes
 
 
@@ -87,6 +89,17 @@ def test_components_that_span_many_tasks(spark, tmp_path):
     assert sorted(found) == sorted((node, min(group)) for group in (*paths, star) for node in sorted(group)[1:])
 
 
+def test_the_links_of_one_giant_star_spread_over_tasks(spark, no_broadcast, tmp_path):
+    links = spark.range(1, 120_001, numPartitions=12).selectExpr("id AS node", "id * 0 AS parent")
+    jumped = links.join(grandparents(links, str(tmp_path / "grandparents")), "parent", "left")
+    with (
+        session_override(spark, "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1"),
+        session_override(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "1"),
+    ):
+        loads = [row["count"] for row in jumped.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == 120_000 and max(loads) <= 30_000
+
+
 def test_odd_rows_are_grouped_and_one_of_each_group_stays(spark):
     text = prose(random.Random(3), 3_000)
     rows = [(5, None), (6, ""), (7, " \n"), (8, text), (8, text), (9, f"{text} more"), (None, text), (None, "alone")]
