@@ -12,6 +12,7 @@ null id are each judged like any other. An empty benchmark hits nothing.
 
 from __future__ import annotations
 
+from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
@@ -24,8 +25,10 @@ _WORD_CHARACTERS = r"\p{Alnum}\P{ASCII}"
 _WORD = f"[{_WORD_CHARACTERS}]++"
 _GAP = f"[^{_WORD_CHARACTERS}]*+"
 
-# Up to this many window hashes, 8 bytes each, are broadcast. A larger benchmark is joined by a shuffle.
+# Up to this many window hashes are broadcast. More are folded into a Bloom filter of as many 64-bit words.
 MAX_BROADCAST_WINDOWS = 10_000_000
+# The six bits of a hash from each of these places choose one bit of its word in the filter.
+_FILTER_SHIFTS = (40, 46, 52, 58)
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, **settings: int) -> DataFrame:
@@ -65,10 +68,11 @@ def benchmark_hits(
     spark = docs.sparkSession
     windows = stored(_benchmark_windows(benchmark, window_words), scratch_folder(spark, "benchmark-windows"))
     by_length = dict(windows.groupBy("length").count().collect())
-    hashes = windows.select("hash")
+    scanned = _document_windows(docs, sorted(by_length) or [window_words])
     if sum(by_length.values()) <= max_broadcast_windows:
-        hashes = F.broadcast(hashes)
-    candidates = _document_windows(docs, sorted(by_length) or [window_words]).join(hashes, "hash", "left_semi")
+        candidates = scanned.join(F.broadcast(windows.select("hash")), "hash", "left_semi")
+    else:
+        candidates = bloom_filtered(scanned, windows, n_words=max(1, max_broadcast_windows))
     occurrences = candidates.groupBy(*KEY, "window").agg(F.collect_set("at").alias("starts"))
     verified = occurrences.join(windows, "window")
     covered = F.flatten(F.transform("starts", lambda at: F.sequence(at, at + F.col("length") - 1)))
@@ -76,6 +80,19 @@ def benchmark_hits(
     return stored(hits, scratch_folder(spark, "benchmark-hits"))
 
 
+def bloom_filtered(rows: DataFrame, wanted: DataFrame, *, n_words: int) -> DataFrame:
+    """All `rows` whose `hash` is among those of `wanted`, and a few others, without shuffling `rows`.
+
+    Each hash sets four bits in one of `n_words` 64-bit words, which are all that is broadcast. With
+    five hashes to a word, about one other row in a hundred gets through.
+    """
+    places = (F.shiftright("hash", shift).bitwiseAND(63).cast("int") for shift in _FILTER_SHIFTS)
+    single_bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    slot, bits = F.pmod("hash", F.lit(n_words)), reduce(lambda some, bit: some.bitwiseOR(bit), single_bits)
+    words = F.broadcast(wanted.groupBy(slot.alias("slot")).agg(F.bit_or(bits).alias("word")))
+    return rows.join(words, (slot == F.col("slot")) & (F.col("word").bitwiseAND(bits) == bits), "left_semi")
+
+
 def _benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     """Each distinct `window` with its `length`, its `hash` and the `items` that have it."""
     items = benchmark.select("item_id", _words().alias("words")).where(F.size("words") > 0)

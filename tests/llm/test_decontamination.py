@@ -8,9 +8,15 @@ import re
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from growthlens.llm import queries
-from growthlens.llm.decontamination import drop_contaminated, find_contamination, remove_contaminated_spans
+from growthlens.llm.decontamination import (
+    bloom_filtered,
+    drop_contaminated,
+    find_contamination,
+    remove_contaminated_spans,
+)
 from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_table, with_clashes
 
 ITEMS = "item_id long, text string"
@@ -39,7 +45,7 @@ def brute_force(rows, items, window: int) -> list[tuple]:
     return outcomes
 
 
-@pytest.mark.parametrize("max_broadcast_windows", [10_000, 0], ids=["broadcast", "shuffled"])
+@pytest.mark.parametrize("max_broadcast_windows", [10_000, 12, 0], ids=["hash set", "Bloom filter", "full filter"])
 def test_hits_match_brute_force(spark, no_broadcast, max_broadcast_windows):
     rng = random.Random(0)
 
@@ -57,6 +63,14 @@ def test_hits_match_brute_force(spark, no_broadcast, max_broadcast_windows):
     assert sorted(found, key=repr) == sorted(brute_force(rows, items, 4), key=repr)
 
 
+def test_the_bloom_filter_loses_no_wanted_row_and_lets_few_others_through(spark, no_broadcast):
+    rows = spark.range(200_000, numPartitions=5).select("id", F.xxhash64("id").alias("hash"))
+    passed = bloom_filtered(rows, rows.where(F.col("id") < 5_000), n_words=1_000)
+    places = passed.select("id", F.spark_partition_id().alias("task")).collect()
+    assert {row.id for row in places} >= set(range(5_000)) and len(places) < 5_000 + 0.02 * 200_000
+    assert all(row.task == row.id // 40_000 for row in places)
+
+
 def test_spans_or_documents_are_removed(spark):
     rows = [(1, "- Keep this. What IS, the answer? Keep that."), (2, "What is the question?"), (3, None)]
     docs = with_clashes(documents(spark, rows), "hit_words")
