@@ -3,15 +3,25 @@
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from growthlens.functions.dates import epoch_date
 from growthlens.functions.numeric import or_zero, whole_quotient
-from growthlens.operators.batching import BATCH_SIZE, REQUESTS_PER_SECOND, SENT, Sender, batch_events
+from growthlens.operators.batching import (
+    BATCH_SIZE,
+    REQUESTS_PER_SECOND,
+    SENT,
+    Sender,
+    batch_events,
+    gather_batches,
+    number_in_place,
+)
 from growthlens.operators.export import event_envelopes, flatten_events
 from growthlens.operators.reshape import running_total
 from growthlens.runtime import share_library, temporary_folder
@@ -22,7 +32,9 @@ from growthlens.sources.receivers import Receiver, read_batches
 from growthlens.sources.table import Table
 from growthlens.sources.task_files import create_file, file_exists, open_file
 
-_MANIFEST = "batch_no long, event_count long"
+_BATCH_SIZES = "batch_no long, event_count long"
+# A batch has a `file` if it was written before its number was known. Any other is named by its number.
+_MANIFEST = f"{_BATCH_SIZES}, file string"
 
 # The running totals of a ledger are taken in pages of this many batches, side by side.
 _LEDGER_PAGE = 100_000
@@ -80,7 +92,47 @@ def _write_batch_files(batches: DataFrame, folder: str) -> DataFrame:
             yield chunk.select(["batch_no", "event_count"])
 
     share_library(batches.sparkSession)
-    return batches.withColumn("payload", F.col("payload").cast("binary")).mapInArrow(write, _MANIFEST)
+    return batches.withColumn("payload", F.col("payload").cast("binary")).mapInArrow(write, _BATCH_SIZES)
+
+
+def _write_full_batches(envelopes: DataFrame, folder: str, size: int) -> DataFrame:
+    """The `file` of each full batch that a task writes as it reads, and then each `envelope` that it has left over.
+
+    No two attempts of a task share a file name, so only the files of the committed one count.
+    """
+    root = Folder(envelopes.sparkSession, folder).make()
+
+    def store(members: pa.StringScalar) -> str:
+        name = f"batch-{uuid.uuid4().hex}.json"
+        with create_file(f"{root}/{name}") as stream:
+            stream.writelines([b"[", members.as_buffer(), b"]"])
+        return name
+
+    def write(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pending = pa.array([], pa.string())
+        for chunk in chunks:
+            pending = pa.concat_arrays([pending, chunk["envelope"].cast(pa.string())])
+            cuts = range(0, len(pending) + 1, size)
+            arrays = pc.binary_join(pa.ListArray.from_arrays(list(cuts), pending), ",")
+            files, pending = pa.array(map(store, arrays), pa.string()), pending[cuts[-1] :]
+            yield pa.record_batch({"file": files, "envelope": pa.nulls(len(files), pa.string())})
+        yield pa.record_batch({"file": pa.nulls(len(pending), pa.string()), "envelope": pending})
+
+    share_library(envelopes.sparkSession)
+    return envelopes.select("envelope").mapInArrow(write, "file string, envelope string")
+
+
+def _store_batches(envelopes: DataFrame, folder: str, size: int) -> None:
+    """Write batches in any order, and their manifest. Only the leftovers, under one batch per task, are shuffled."""
+    cut = _write_full_batches(envelopes, folder, size).withColumn("is_written", F.col("file").isNotNull())
+    with temporary_folder(envelopes.sparkSession, "batches") as scratch:
+        numbered = number_in_place(cut, within=["is_written"], scratch=scratch)
+        full = numbered.where("is_written").select(
+            (F.col("position") + 1).alias("batch_no"), F.lit(size).cast("long").alias("event_count"), "file"
+        )
+        pooled = gather_batches(numbered.where(~F.col("is_written")), size=size)
+        rest = _write_batch_files(pooled.withColumn("batch_no", F.col("batch_no") + full.count()), folder)
+        full.unionByName(rest, allowMissingColumns=True).write.parquet(f"{folder}/manifest")
 
 
 class Upload:
@@ -106,13 +158,11 @@ class Upload:
         """Cut `wide_events` into batches, unless an earlier run already has."""
         if self.is_prepared:
             return
-        spark, envelopes = self._spark, event_envelopes(wide_events, constants={"token": token})
-        with publishing(spark, self._batches_target) as folder, temporary_folder(spark, "batches") as scratch:
-            batches = batch_events(envelopes, size=size, scratch=scratch)
-            _write_batch_files(batches, folder).write.parquet(f"{folder}/manifest")
+        with publishing(self._spark, self._batches_target) as folder:
+            _store_batches(event_envelopes(wide_events, constants={"token": token}), folder, size)
 
     def batches(self) -> DataFrame:
-        """The `batch_no` and `event_count` of each stored batch."""
+        """The `batch_no`, `event_count` and `file` of each stored batch."""
         return self._spark.read.schema(_MANIFEST).parquet(f"{published(self._spark, self._batches_target)}/manifest")
 
     def send(
@@ -127,13 +177,13 @@ class Upload:
         stored = Folder(self._spark, published(self._spark, self._batches_target)).uri()
         receipts = self._receipts.make()
 
-        def send_once(batch_no: int, event_count: int) -> dict:
+        def send_once(batch_no: int, event_count: int, file: str | None) -> dict:
             receipt = _batch_file(receipts, batch_no)
             if file_exists(receipt):
-                with open_file(receipt) as file:
-                    return json.load(file)
-            with open_file(_batch_file(stored, batch_no)) as file:
-                outcome = sender.send(batch_no, event_count, file.read().decode())
+                with open_file(receipt) as stream:
+                    return json.load(stream)
+            with open_file(f"{stored}/{file}" if file else _batch_file(stored, batch_no)) as stream:
+                outcome = sender.send(batch_no, event_count, stream.read().decode())
             with create_file(receipt) as stream:
                 stream.write(json.dumps(outcome).encode())
             return outcome

@@ -33,12 +33,9 @@ def number_rows(
 ) -> DataFrame:
     """Add `position`, which counts from 0 without gaps inside each group, in the given order or in any.
 
-    Unlike a window, this never brings a group into one task. Rows are numbered where they lie,
-    after a range sort if need be, and each piece is then shifted by the sizes of the pieces before
-    it. The local numbers are written to the shared folder `scratch` first, so a lost executor
-    cannot change them between the counting and the shifting.
+    Unlike a window, this never brings a group into one task: a range sort, if need be, is followed
+    by `number_in_place`. The result depends on tables in `scratch`, by default a new folder.
     """
-    scratch = scratch or scratch_folder(rows.sparkSession, "numbered")
     keys = [*within, *order_by]
     if keys:
         # Rows that tie on all keys may still be cut apart by the input partition they came from.
@@ -48,9 +45,19 @@ def number_rows(
             .sortWithinPartitions(*keys)
             .drop("origin")
         )
+    return number_in_place(rows, within=within, scratch=scratch or scratch_folder(rows.sparkSession, "numbered"))
+
+
+def number_in_place(rows: DataFrame, *, within: Sequence[str], scratch: str) -> DataFrame:
+    """Add each row's `position` in its group. Within a partition, the rows of a group must be consecutive.
+
+    Rows are numbered where they lie, and each piece is then shifted by the sizes of the pieces before
+    it. The local numbers are written to the shared folder `scratch` first, so a lost executor
+    cannot change them between the counting and the shifting.
+    """
     local_numbers = {"piece": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
     stored = materialize(rows.withColumns(local_numbers), f"{scratch}/rows")
-    # Sorted pieces share a group only at their edges, so this has a row per task plus at most one per group.
+    # This has one row for each group that a task holds.
     shifts = (
         stored.groupBy(*within, "piece")
         .agg(F.count("*").alias("size"), F.max("serial").alias("last_serial"))
@@ -77,13 +84,16 @@ def batch_events(
     Only the last batch of a shard can be short. Shards are coarse folders such as months, of which
     there are thousands at most. The result depends on tables in `scratch`, by default a new folder.
     """
+    rows = envelopes.select(*shard, *order_by, "envelope")
+    return gather_batches(number_rows(rows, within=shard, order_by=order_by, scratch=scratch), size=size, shard=shard)
+
+
+def gather_batches(numbered: DataFrame, *, size: int, shard: Sequence[str] = ()) -> DataFrame:
+    """The batches of `batch_events`, from envelopes that already have their `position`."""
     position = F.col("position")
     in_order = F.sort_array(F.collect_list(F.struct(position, "envelope")))["envelope"]
-    return (
-        number_rows(envelopes.select(*shard, *order_by, "envelope"), within=shard, order_by=order_by, scratch=scratch)
-        .groupBy(*shard, (whole_quotient(position, size) + 1).alias("batch_no"))
-        .agg(F.count("*").alias("event_count"), _json_array(in_order))
-    )
+    batches = numbered.groupBy(*shard, (whole_quotient(position, size) + 1).alias("batch_no"))
+    return batches.agg(F.count("*").alias("event_count"), _json_array(in_order))
 
 
 def pack_envelopes(envelopes: DataFrame, *, size: int = BATCH_SIZE) -> DataFrame:

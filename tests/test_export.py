@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from growthlens.jobs.export import Upload, export_events, write_event_batches
 from growthlens.operators.batching import Sender, batch_events, pack_envelopes
 from growthlens.operators.export import event_envelopes, export_quota_plan, trim_events
+from growthlens.runtime import session_override
 from growthlens.sources.publishing import published
 from growthlens.sources.receivers import Throttled, folder_receiver, http_receiver
 from tests.builders import at, event, export_row, values
@@ -122,6 +123,22 @@ def prepared_upload(spark, frames, state: Path, rows: int) -> Upload:
     return upload
 
 
+@pytest.mark.parametrize(("n_rows", "n_tasks", "n_direct"), [(0, 1, 0), (3, 2, 0), (20, 2, 4), (54, 3, 9)])
+def test_tasks_write_their_full_batches_and_pool_only_the_leftovers(spark, tmp_path, n_rows, n_tasks, n_direct):
+    columns = "string(id) AS insert_id", "'é' AS user_id", "'x' AS event_type", "'2026-01-01' AS time"
+    upload = Upload(spark, str(tmp_path / "state"))
+    with session_override(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "3"):
+        upload.prepare(spark.range(n_rows, numPartitions=n_tasks).selectExpr(*columns), token="t", size=5)
+    upload.send(recording(tmp_path / "calls"), requests_per_second=math.inf)
+    sizes = {number + 1: min(5, n_rows - 5 * number) for number in range(math.ceil(n_rows / 5))}
+    arrays = {int(file.name.split("-")[0]): json.loads(file.read_text()) for file in (tmp_path / "calls").iterdir()}
+    assert {number: len(array) for number, array in arrays.items()} == sizes
+    assert dict(values(upload.batches(), "batch_no", "event_count")) == sizes
+    sent = [int(envelope["properties"]["$insert_id"]) for array in arrays.values() for envelope in array]
+    assert sorted(sent) == list(range(n_rows))
+    assert upload.batches().where("file IS NOT NULL").count() == n_direct
+
+
 def test_failures_are_recorded_once_and_do_not_stop_the_run(spark, frames, tmp_path):
     upload = prepared_upload(spark, frames, tmp_path / "state", 7)
     receiver = recording(tmp_path / "calls", {2: "n" * 300, 3: OSError("reset")})
