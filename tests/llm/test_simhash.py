@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from growthlens.llm import queries
 from growthlens.llm.components import LINKS, connected_components, grandparents
+from growthlens.llm.frames import stored
 from growthlens.llm.pigeonring import close_pairs, hamming_links, ring_chains
 from growthlens.llm.simhash import drop_near_duplicates, fingerprint, near_duplicate_groups
 from growthlens.runtime import session_override
@@ -90,13 +91,15 @@ def test_components_that_span_many_tasks(spark, tmp_path):
 
 
 def test_the_links_of_one_giant_star_spread_over_tasks(spark, no_broadcast, tmp_path):
-    links = spark.range(1, 120_001, numPartitions=12).selectExpr("id AS node", "id * 0 AS parent")
+    star = spark.range(1, 120_001, numPartitions=12).selectExpr("id AS node", "0L AS parent")
+    links = stored(star, str(tmp_path / "links"))
     jumped = links.join(grandparents(links, str(tmp_path / "grandparents")), "parent", "left")
     with (
         session_override(spark, "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1"),
         session_override(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "1"),
     ):
-        loads = [row["count"] for row in jumped.groupBy(F.spark_partition_id()).count().collect()]
+        tasks = jumped.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("grandparent").isNull()))
+        loads = [n_links for _, n_links in tasks.collect()]
     assert sum(loads) == 120_000 and max(loads) <= 30_000
 
 
