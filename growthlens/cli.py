@@ -14,7 +14,7 @@ from growthlens.domain import REPORT_DATE
 from growthlens.jobs import analyses, dashboards, export, loading, merges, refresh
 from growthlens.operators.batching import REQUESTS_PER_SECOND
 from growthlens.plans.catalog import QUERIES
-from growthlens.runtime import start_session
+from growthlens.runtime import released_scratch, start_session
 from growthlens.sources import schemas
 from growthlens.sources.csv_files import write_csv
 from growthlens.sources.publishing import published
@@ -44,13 +44,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, query in QUERIES.items():
             print(f"{name:30}{inspect.getdoc(query)}")
         return
-    result = options.run(start_session(), options)
-    if result is None:
-        return
-    if options.csv:
-        write_csv(result, options.csv)
-    else:
-        result.show(options.rows, truncate=60)
+    spark = start_session()
+    with released_scratch(spark):
+        result = options.run(spark, options)
+        if result is None:
+            return
+        if options.csv:
+            write_csv(result, options.csv)
+        else:
+            result.show(options.rows, truncate=60)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

@@ -10,10 +10,12 @@ from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from pathlib import Path
 from typing import TypeVar
 
+from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,6 +41,9 @@ MAX_CONCURRENT_JOBS = 6
 _borrowers: Counter[tuple[SparkSession, str]] = Counter()
 _borrowing = threading.Lock()
 
+# The scratch folders that were made within the innermost open `released_scratch` block.
+_made_in_block: ContextVar[list[str]] = ContextVar("made_in_block")
+
 
 def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the recommended settings, overridden by `settings`."""
@@ -51,20 +56,33 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     The path lies under `spark.checkpoint.dir`. Only a local session may leave that unset; it then
     gets a temporary folder that lasts as long as the Python process.
     """
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        shared = _local_scratch().name
-    return f"{shared.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
+    folder = f"{_shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    _made_in_block.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def released_scratch(spark: SparkSession) -> Iterator[None]:
+    """Release, after the block, every `scratch_folder` that this thread makes in it.
+
+    A lazy result may read from such a folder, so it must be written or shown within the block.
+    """
+    made: list[str] = []
+    outer = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(outer)
+        for folder in made:
+            files, path = _locate(spark, folder)
+            files.delete(path, True)
 
 
 @contextmanager
 def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     """Create a new shared folder for the intermediate tables of a job, and release it after the block."""
     folder = scratch_folder(spark, purpose)
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    files = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    files, path = _locate(spark, folder)
     if files.exists(path) or not files.mkdirs(path):
         raise OSError(f"Could not create {folder} as a new folder.")
     try:
@@ -73,6 +91,19 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         files.delete(path, True)
 
 
+def _shared_folder(spark: SparkSession) -> str:
+    if shared := spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
+        return shared.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+    return _local_scratch().name
+
+
+def _locate(spark: SparkSession, folder: str) -> tuple[JavaObject, JavaObject]:
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
+
+
 @cache
 def _local_scratch() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="growthlens-", ignore_cleanup_errors=True)

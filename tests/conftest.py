@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
@@ -59,6 +60,14 @@ def empty_source(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture
+def scratch_home(tmp_path_factory: pytest.TempPathFactory, monkeypatch: pytest.MonkeyPatch) -> Path:
+    """A folder in which the scratch folders of this test appear, and no others."""
+    home = tmp_path_factory.mktemp("scratch")
+    monkeypatch.setattr("growthlens.runtime._shared_folder", lambda spark: str(home))
+    return home
+
+
 @pytest.fixture
 def no_broadcast(spark: SparkSession) -> Iterator[None]:
     """Plans joins as if no table were small enough to broadcast."""

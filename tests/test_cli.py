@@ -56,6 +56,13 @@ def test_an_upload_takes_its_token_from_the_environment(run, awkward_source, tmp
     assert {envelope["properties"]["token"] for array in arrays for envelope in array} == {"made-up"}
 
 
+def test_a_command_releases_its_scratch_and_keeps_its_output(run, awkward_source, scratch_home, tmp_path):
+    (scratch_home / "of another job").mkdir()
+    run("query", "sanity_report", "--source", awkward_source, "--csv", tmp_path / "report")
+    assert [folder.name for folder in scratch_home.iterdir()] == ["of another job"]
+    assert any(len(file.read_text().splitlines()) > 1 for file in (tmp_path / "report").glob("*.csv"))
+
+
 def test_periods_are_chosen_on_the_command_line(run, tmp_path):
     tables = {"app_users": [user("january")], "subscriptions": [subscription("january")]}
     source = write_tables(tmp_path, tables)
