@@ -9,6 +9,7 @@ more than a part of one stage. All but the last return the columns of the docume
 from __future__ import annotations
 
 import argparse
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from growthlens.llm.packing import assemble_sequences, pack_pieces
 from growthlens.llm.queries import SEQUENCE, corpus_language_model, read_table, training_pieces
 from growthlens.llm.repeats import remove_repeats
 from growthlens.llm.simhash import drop_near_duplicates
-from growthlens.runtime import scratch_folder, start_session, temporary_folder
+from growthlens.runtime import released_scratch, scratch_folder, start_session, temporary_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
@@ -61,13 +62,20 @@ STAGES = [
 
 
 def run(spark: SparkSession, source: str) -> DataFrame:
-    """Apply the `STAGES` to the documents of `source`. The tables between them are released at the end."""
+    """Apply the `STAGES` to the documents of `source`.
+
+    Once a stage is stored, its working tables and its predecessor's output are released. So two
+    outputs at most exist at a time, and only the last is left.
+    """
     docs = read_table(spark, source, "documents")
-    *filters, (last_name, last_stage) = STAGES
-    with temporary_folder(spark, "corpus") as folder:
-        for name, stage in filters:
-            docs = stored(stage(spark, docs, source), f"{folder}/{name}")
-        return stored(last_stage(spark, docs, source), scratch_folder(spark, last_name))
+    with ExitStack() as held:
+        for number, (name, stage) in enumerate(STAGES, 1):
+            with held.pop_all():
+                is_last = number == len(STAGES)
+                folder = scratch_folder(spark, name) if is_last else held.enter_context(temporary_folder(spark, name))
+                with released_scratch(spark):
+                    docs = stored(stage(spark, docs, source), f"{folder}/rows")
+    return docs
 
 
 def main() -> None:
@@ -76,7 +84,9 @@ def main() -> None:
     parser.add_argument("source", help="folder with documents.parquet and benchmark.parquet")
     parser.add_argument("target", help="new folder for the sequences")
     arguments = parser.parse_args()
-    assemble_sequences(run(start_session(), arguments.source)).write.parquet(arguments.target)
+    spark = start_session()
+    with released_scratch(spark):
+        assemble_sequences(run(spark, arguments.source)).write.parquet(arguments.target)
 
 
 if __name__ == "__main__":

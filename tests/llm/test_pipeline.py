@@ -54,11 +54,12 @@ def test_each_stage_catches_its_own_cases(spark, source, tmp_path):
     assert {value for row in left for value in row[5:]} == {"mine"}
 
 
-def test_the_sequences_hold_just_the_surviving_text(spark, source):
+def test_the_sequences_hold_just_the_surviving_text_and_no_other_table_is_left(spark, source, scratch_home):
     tokenizer, ids = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json")), {}
     for piece in corpus_pipeline.run(spark, source).orderBy("doc_id", "piece").collect():
         ids.setdefault(piece.doc_id, []).extend(np.frombuffer(piece.ids, TOKEN_ID).tolist())
     assert ids == {number: [*tokenizer.encode(text).ids, 0] for number, text in SURVIVORS.items()}
+    assert [folder.name.split("-")[0] for folder in scratch_home.iterdir()] == ["best_fit_packing"]
 
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
