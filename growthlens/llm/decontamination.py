@@ -104,7 +104,7 @@ def _benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
 
 def _document_windows(docs: DataFrame, lengths: list[int]) -> DataFrame:
     """The `window` of each of the `lengths` `at` each word. Generated code builds its text only after a hash hit."""
-    words = docs.select(*document_key(), _words().alias("words"))
+    words = docs.select(*document_key(docs), _words().alias("words"))
     places = words.withColumn("length", F.explode(F.lit(lengths)))
     last = F.size("words") - F.col("length")
     places = places.withColumn("at", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))

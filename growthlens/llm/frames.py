@@ -12,8 +12,9 @@ from functools import lru_cache
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, NullType
 
-from growthlens.runtime import session_default, share_library
+from growthlens.runtime import scratch_folder, session_default, share_library
 
 # What identifies a document. The hash of the text tells apart rows that share an id, or have none.
 KEY = ("doc", "variant")
@@ -55,14 +56,14 @@ def resident[Source: Hashable, Tool](build: Callable[[Source], Tool], source: So
     return build(source)
 
 
-def stored(rows: DataFrame, path: str) -> DataFrame:
+def stored(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write `rows` to a new shared path and read them back: computed once, whichever executors are lost.
 
     The shuffle files behind them are released at once, rather than at some later garbage collection.
     """
     spark = rows.sparkSession
     with session_default(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
-        rows.write.parquet(path, compression="zstd")
+        rows.write.parquet(path, partitionBy=partition_by, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -71,9 +72,17 @@ def spare_name(hint: str) -> str:
     return f"{hint}_{uuid.uuid4().int % 10**12}"
 
 
-def document_key() -> list[Column]:
+def whole_id(rows: DataFrame, name: str = "doc_id") -> Column:
+    """The id column as a long. Ids must be whole numbers; any other type is refused before a job starts."""
+    kind = rows.select(name).schema[0].dataType
+    if not isinstance(kind, IntegralType | NullType):
+        raise TypeError(f"{name} must be a whole number, not {kind.simpleString()}; number or hash other ids first.")
+    return F.col(name).cast("long")
+
+
+def document_key(docs: DataFrame) -> list[Column]:
     """The `KEY` columns of a document. They are never null, and a null id sorts after all others."""
-    doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID))
+    doc = F.coalesce(whole_id(docs), F.lit(_LAST_ID))
     return [doc.alias("doc"), F.xxhash64("text").alias("variant")]
 
 
@@ -87,10 +96,28 @@ def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
     return docs.drop(*added).join(findings, key, "left").drop(*key)
 
 
-def only_documents(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """One row of `docs` for each `KEY` in `wanted`."""
-    docs, wanted, key = _keyed(docs, wanted)
-    return docs.dropDuplicates(key).join(wanted, key, "left_semi").drop(*key)
+def only_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """One row of `docs` for each `KEY` that `is_wanted` in any of the `verdicts`, which has a row per row of `docs`.
+
+    Repeated keys are found in that narrow table, and only their texts are deduplicated. The others
+    are joined with whichever list is the shorter: the keys that stay, or those that do not.
+    """
+    keys = verdicts.groupBy(*KEY).agg(F.bool_or("is_wanted").alias("is_wanted"), F.count("*").alias("copies"))
+    keys = stored(keys, scratch_folder(docs.sparkSession, "verdicts"))
+    is_single, is_repeated = (F.col("is_wanted") & test for test in (F.col("copies") == 1, F.col("copies") > 1))
+    n_single, n_repeated, n_keys = keys.agg(F.count_if(is_single), F.count_if(is_repeated), F.count("*")).first()
+
+    def joined(listed: Column, how: str) -> tuple[DataFrame, list[str]]:
+        # Once it is stored, the list's size is known, and a short one spares the texts their shuffle.
+        some = stored(keys.where(listed).select(*KEY), scratch_folder(docs.sparkSession, "keys"))
+        rows, some, key = _keyed(docs, some)
+        return rows.join(some, key, how), key
+
+    singles, key = joined(is_single, "left_semi") if 2 * n_single < n_keys else joined(~is_single, "left_anti")
+    if not n_repeated:
+        return singles.drop(*key)
+    repeated, its_key = joined(is_repeated, "left_semi")
+    return singles.drop(*key).union(repeated.dropDuplicates(its_key).drop(*its_key))
 
 
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
@@ -101,4 +128,5 @@ def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
 
 def _keyed(docs: DataFrame, other: DataFrame) -> tuple[DataFrame, DataFrame, list[str]]:
     names = [spare_name(name) for name in KEY]
-    return docs.withColumns(dict(zip(names, document_key()))), other.withColumnsRenamed(dict(zip(KEY, names))), names
+    keyed = docs.withColumns(dict(zip(names, document_key(docs))))
+    return keyed, other.withColumnsRenamed(dict(zip(KEY, names))), names

@@ -64,7 +64,7 @@ def find_repeats(
     if not 1 <= anchor_bytes <= min_bytes:
         raise ValueError("anchor_bytes must lie between 1 and min_bytes.")
     spark = docs.sparkSession
-    texts = docs.where(F.octet_length("text") >= min_bytes).select(*document_key(), "text")
+    texts = docs.where(F.octet_length("text") >= min_bytes).select(*document_key(docs), "text")
     with temporary_folder(spark, "repeats") as folder:
         suspects = stored(_suspect_stretches(texts, min_bytes, anchor_bytes, folder), f"{folder}/suspects")
         with_text = texts.dropDuplicates(list(KEY)).join(suspects, list(KEY))

@@ -63,13 +63,16 @@ def drop_near_duplicates(
     Among rows that share the id, a hash of the text decides, and repeated rows stay once.
     """
     groups = _groups(docs, shingle_words, max_distance, max_bucket)
-    return only_documents(docs, groups.groupBy("group").agg(F.min(F.struct(*KEY)).alias("first")).select("first.*"))
+    firsts = groups.groupBy("group").agg(F.min(F.struct(*KEY)).alias("first"))
+    firsts = stored(firsts, scratch_folder(docs.sparkSession, "simhash-firsts"))
+    is_first = F.struct(*KEY) == F.col("first")
+    return only_documents(docs, groups.join(firsts, "group").select(*KEY, is_first.alias("is_wanted")))
 
 
 def _groups(docs: DataFrame, shingle_words: int, max_distance: int, max_bucket: int) -> DataFrame:
     """The id, `KEY` and `fingerprint` of each row, and its `group`, which is one fingerprint of the component."""
     spark = docs.sparkSession
-    keyed = docs.select("doc_id", *document_key(), F.col("text").cast("binary"))
+    keyed = docs.select("doc_id", *document_key(docs), F.col("text").cast("binary"))
     signed = with_arrow_column(keyed, "fingerprint", partial(_fingerprints, shingle_words), "text", "long")
     with temporary_folder(spark, "simhash") as folder:
         prints = stored(signed.drop("text"), f"{folder}/fingerprints")
