@@ -10,10 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthlens.llm.decontamination import find_contamination
+from growthlens.llm.hashed_ngrams import HashedNgrams
 from growthlens.llm.language_id import LanguageModel, identify_language, train_language_model
 from growthlens.llm.neighbours import build_index, nearest_neighbours
 from growthlens.llm.packing import Capacity, cut_pieces, pack_pieces
 from growthlens.llm.repeats import cut_repeats
+from growthlens.llm.resampling import draw_documents, fit_importance
+from growthlens.llm.sharding import write_shards
 from growthlens.llm.simhash import near_duplicate_groups
 from growthlens.llm.token_counts import count_tokens
 from growthlens.llm.token_files import read_token_files, write_token_files
@@ -149,5 +152,30 @@ def near_duplicates(spark: SparkSession, source: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def shuffled_shards(spark: SparkSession, source: str) -> DataFrame:
+    """Shuffle the documents into eight shards of equal row counts, and report what each slot then holds.
+
+    Such shards are balanced by the law `rows`. One more shard means a new shuffle, so no `grown_shard` is known.
+    """
+    docs, target = read_table(spark, source, "documents"), scratch_folder(spark, "shards")
+    return write_shards(docs, target, n_shards=8, is_scan=True).select(
+        "doc_id",
+        (_n_bytes() + 1).alias("size"),
+        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def benchmark_like_documents(spark: SparkSession, source: str) -> DataFrame:
+    """How much the words of each document resemble the benchmark's, and its rank in a draw of a tenth by that."""
+    docs, target = read_table(spark, source, "documents"), read_table(spark, source, "benchmark")
+    model = fit_importance(docs, target, HashedNgrams(max_words=1, n_buckets=10_000))
+    drawn = draw_documents(docs, model, percent=10, min_words=20, seed=2024)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
 def _n_bytes() -> Column:
     return F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")
