@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import shutil
 import threading
+from codecs import BOM_UTF8
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
@@ -16,13 +17,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthlens.operators.skew import lookup
-from growthlens.runtime import session_override, share_library, temporary_folder
+from growthlens.runtime import session_override, temporary_folder
+from growthlens.sources.file_sets import FileSet
 from growthlens.sources.folders import Folder
-from growthlens.sources.task_files import create_file, open_file
+from growthlens.sources.task_files import create_file, open_file, open_stream
 
 # Lines are sorted in parts of this many, so that no task has to sort all of a long file.
 LINES_PER_PART = 250_000
 
+# A header is looked for this many bytes at a time.
+_PROBE_BYTES = 4_096
+
 _UNPACKED_FILE = r"/file=_([^/]*)\.txt\z"
 
 # The low bits of `monotonically_increasing_id` count the rows of a task.
@@ -36,15 +41,29 @@ def unpack_delivery(lines: DataFrame, folder: str, *, lines_per_part: int = LINE
     """Write rows of `table_name`, `file_name`, `line_no` and `line_text` to a folder, as the files they are.
 
     Each becomes the one file `table=_<table>/file=_<name>.txt`, in the order of `line_no` and then
-    of `line_id`. Its parts are sorted side by side, and only their bytes pass through one task.
+    of `line_id`. Its parts are sorted side by side, and `assemble_files` then joins their bytes.
     """
     spark = lines.sparkSession
-    root = Folder(spark, folder).make()
     location = {
         "table": _path_segment(F.col("table_name")),
         "file": _path_segment(F.col("file_name")),
         "part": F.floor(F.greatest("line_no", F.lit(0)) / lines_per_part),
     }
+    with temporary_folder(spark, "parts") as scratch:
+        dealt = lines.withColumns(location).repartition(*location)
+        ordered = dealt.sortWithinPartitions(*location, "line_no", "line_id")
+        writer = ordered.select(*location, "line_text").write.partitionBy(*location).option("maxRecordsPerFile", 0)
+        writer.text(f"{scratch}/parts", lineSep="\n")
+        assemble_files(FileSet(spark, [f"{scratch}/parts"]), folder).count()
+
+
+def assemble_files(parts: FileSet, folder: str) -> DataFrame:
+    """The `name` and `size` of each file that has `parts`. Computing a row writes its file to `folder`.
+
+    The parts lie in `table=<table>/file=<name>/part=<number>`. Files are dealt to tasks by their
+    sizes, so a large one has a task to itself and small ones share.
+    """
+    root = Folder(parts.spark, folder).make()
 
     def concatenate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -53,19 +72,12 @@ def unpack_delivery(lines: DataFrame, folder: str, *, lines_per_part: int = LINE
                     for path in file["parts"]:
                         with open_file(path) as part:
                             shutil.copyfileobj(part, whole, 8 << 20)
-            yield batch.select(["name"])
+            yield batch.select(["name", "size"])
 
-    share_library(spark)
-    with temporary_folder(spark, "parts") as scratch:
-        dealt = lines.withColumns(location).repartition(*location)
-        ordered = dealt.sortWithinPartitions(*location, "line_no", "line_id")
-        writer = ordered.select(*location, "line_text").write.partitionBy(*location).option("maxRecordsPerFile", 0)
-        writer.text(f"{scratch}/parts", lineSep="\n")
-        path = F.col("_metadata.file_path")
-        name, number = (F.regexp_extract(path, r"/(table=[^/]+/file=[^/]+)/part=(\d+)/[^/]+\z", n) for n in (1, 2))
-        parts = spark.read.load(f"{scratch}/parts", "binaryFile", recursiveFileLookup=True)
-        in_order = F.sort_array(F.collect_list(F.struct(number.cast("long"), path.alias("path"))))["path"]
-        parts.groupBy(name.alias("name")).agg(in_order.alias("parts")).mapInArrow(concatenate, "name string").count()
+    name, number = (F.regexp_extract("path", r"/(table=[^/]+/file=[^/]+)/part=(\d+)/[^/]+\z", n) for n in (1, 2))
+    in_order = F.sort_array(F.collect_list(F.struct(number.cast("long"), "path")))["path"]
+    files = parts.rows.groupBy(name.alias("name")).agg(in_order.alias("parts"), F.sum("size").alias("size"))
+    return parts.deal(files, F.col("size"), ["name"]).mapInArrow(concatenate, "name string, size long")
 
 
 def _path_segment(name: Column) -> Column:
@@ -98,10 +110,14 @@ class DeliveryReader:
         self._spark = spark
 
     def headers(self, paths: Sequence[str]) -> DataFrame:
-        """The `path`, `file_name` and `header` of each file under `paths`, and whether the header `is_crlf`."""
-        is_crlf = F.col("value").endswith("\r")
-        firsts = self._lines(paths).where("is_header").withColumn("file_name", delivered_name(F.col("path")))
-        return firsts.select("path", "file_name", _line_text(is_crlf).alias("header"), is_crlf.alias("is_crlf"))
+        """The `path`, `file_name` and `header` of each file under `paths`, and whether the header `is_crlf`.
+
+        Only the first few kilobytes of each file are read.
+        """
+        files = FileSet(self._spark, paths).rows.select("path").coalesce(self._spark.sparkContext.defaultParallelism)
+        firsts = files.mapInArrow(_first_lines, "path string, value string").where(F.col("value").isNotNull())
+        is_crlf, name = F.col("value").endswith("\r"), delivered_name(F.col("path")).alias("file_name")
+        return firsts.select("path", name, _line_text(is_crlf).alias("header"), is_crlf.alias("is_crlf"))
 
     def records(self, paths: Sequence[str], headers: DataFrame) -> DataFrame:
         """`file_name` and `line_text` of every later line. A file's lines end as its row of `headers` says."""
@@ -131,6 +147,26 @@ def reading_deliveries(spark: SparkSession) -> Iterator[DeliveryReader]:
         yield DeliveryReader(spark)
 
 
+def first_line(stream: pa.NativeFile) -> str | None:
+    """What precedes the first line feed, without a byte order mark. An empty stream has no line."""
+    blocks = []
+    while block := stream.read(_PROBE_BYTES):
+        head, feed, _ = block.partition(b"\n")
+        blocks.append(head)
+        if feed:
+            break
+    return b"".join(blocks).removeprefix(BOM_UTF8).decode(errors="replace") if blocks else None
+
+
+def _first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def probe(path: str) -> str | None:
+        with open_stream(path) as stream:
+            return first_line(stream)
+
+    for batch in batches:
+        yield batch.append_column("value", pa.array(map(probe, batch["path"].to_pylist()), pa.string()))
+
+
 def _line_text(is_crlf: Column) -> Column:
     line = F.col("value")
     return F.when(is_crlf & line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)

@@ -6,13 +6,18 @@ Files are named by URIs, which `Folder.make` and `Folder.uri` give.
 from __future__ import annotations
 
 import posixpath
+import string
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
 
+# Arrow's codec for each extension of a compressed file.
+CODECS = {"gz": "gzip", "gzip": "gzip", "deflate": "gzip", "bz2": "bz2", "zst": "zstd", "zstd": "zstd"}
+
 
 def file_exists(uri: str) -> bool:
     """Whether there is a file at `uri`."""
@@ -26,6 +31,17 @@ def open_file(uri: str) -> pa.NativeFile:
     return files.open_input_file(path)
 
 
+def is_compressed(uri: str) -> bool:
+    """Whether the extension of a file names one of the `CODECS`."""
+    return uri.rpartition(".")[2] in CODECS
+
+
+def open_stream(uri: str) -> pa.NativeFile:
+    """Open a file to be read from its start, and decompressed if it `is_compressed`."""
+    files, path = _locate(uri)
+    return files.open_input_stream(path, compression=CODECS.get(uri.rpartition(".")[2]))
+
+
 @contextmanager
 def create_file(uri: str) -> Iterator[pa.NativeFile]:
     """A stream whose bytes appear at `uri` all at once when the block ends well, and never otherwise."""
@@ -38,4 +54,4 @@ def create_file(uri: str) -> Iterator[pa.NativeFile]:
 
 
 def _locate(uri: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+    return fs.FileSystem.from_uri(quote(uri, safe=string.punctuation).replace("s3a://", "s3://", 1))
