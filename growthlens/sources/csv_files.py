@@ -2,29 +2,47 @@
 
 from __future__ import annotations
 
-import re
-from functools import reduce
-from urllib.parse import unquote
+from collections import Counter
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import BooleanType, DataType, StringType, StructField, StructType, TimestampNTZType
 
-from growthlens.functions.dates import midnight, whole_seconds_between
+from growthlens.functions.dates import DATE_PATTERN, midnight, whole_seconds_between
+from growthlens.functions.numeric import or_zero
 from growthlens.functions.text import column_named, null_if_empty
+from growthlens.operators.checksums import checksum, with_checksum
+from growthlens.operators.reshape import running_total, small_table
+from growthlens.sources.csv_ranges import measure_quotes, read_header, read_range
+from growthlens.sources.file_sets import FileSet
+from growthlens.sources.task_files import CODECS
 
 # Left to its defaults, Spark would escape quotes with a backslash and trim values as it writes.
 _DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
+    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# A file whose fields may span lines is read by one task, so written files are kept to this many rows.
+# Most readers cannot split a file whose fields may span lines, so written files are kept to this many rows.
 ROWS_PER_FILE = 1_000_000
 
+# The types that inference tries, in order, and how a value of each must be spelled.
+_INFERRED_TYPES = {
+    "boolean": "(?i)true|false",
+    "bigint": "[+-]?[0-9]++",
+    "double": "[+-]?[0-9.]++([eE][+-]?[0-9]++)?",
+    "date": DATE_PATTERN,
+    "timestamp_ntz": f"{DATE_PATTERN}([ T][0-9:.]++)?",
+}
+
+_RANGE = ("path", "start", "stop")
+
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write `rows` to a new folder of headed CSV files, with booleans as `True` and `False`."""
@@ -37,26 +55,38 @@ def write_csv(rows: DataFrame, path: str) -> None:
     writer = rows.select(*columns).write.options(
         **_DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss", maxRecordsPerFile=ROWS_PER_FILE
     )
-    writer.csv(path, dateFormat="yyyy-MM-dd", lineSep="\n", emptyValue="")
+    writer.csv(path, dateFormat="yyyy-MM-dd", emptyValue="")
+
 
+def write_csv_with_checksum(rows: DataFrame, path: str) -> str:
+    """Like `write_csv`, and return a checksum for `verify_round_trip`, taken from the rows on their way out."""
+    observed, written_checksum = with_checksum(rows, _as_stored(rows.schema))
+    write_csv(observed, path)
+    return written_checksum()
 
-def verify_round_trip(written: DataFrame, read_back: DataFrame) -> None:
-    """Raise `ValueError` unless both hold the same rows, by count and by a checksum that ignores row order.
+
+def verify_round_trip(written_checksum: str, read_back: DataFrame) -> None:
+    """Raise `ValueError` unless `read_back` holds the rows that were written, in any order.
 
     Allowed for is what CSV cannot hold: empty text becomes null, and times lose their fractions.
     """
+    if checksum(read_back, _as_stored(read_back.schema)) != written_checksum:
+        raise ValueError("The CSV files do not read back as the rows that were written.")
 
+
+def _as_stored(schema: StructType) -> list[Column]:
     def as_stored(field: StructField) -> Column:
         value = column_named(field.name)
         if field.dataType == TimestampNTZType():
             return F.struct(F.to_date(value), whole_seconds_between(midnight(value), value))
         return null_if_empty(value) if field.dataType == StringType() else value
 
-    # Twenty bits of each row's hash add up without overflow for trillions of rows.
-    digest = F.shiftrightunsigned(F.xxhash64(*map(as_stored, written.schema)), 44).alias("digest")
-    signed = written.select(F.lit(1).alias("sign"), digest).union(read_back.select(F.lit(-1), digest))
-    if any(signed.agg(F.sum("sign"), F.sum(F.col("sign") * F.col("digest"))).first()):
-        raise ValueError("The CSV files do not read back as the rows that were written.")
+    return list(map(as_stored, schema))
+
+
+def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read back what `write_csv` wrote, through Spark's own parser. Those files are small, so each is read whole."""
+    return spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST", enforceSchema=False).csv(path, schema=schema)
 
 
 def read_csv(
@@ -64,37 +94,85 @@ def read_csv(
 ) -> DataFrame:
     """Read well-formed headed CSV files; a damaged record or a wrong header fails the job rather than vanishing.
 
-    Without a `schema` the columns are those of the header, all text unless `infer_types` is set.
-    One scan first finds how the lines of each file end, and whether any field spans lines, in which
-    case a file cannot be split over tasks.
+    Without a `schema` the columns are those of the header, all text unless `infer_types` is set,
+    which takes a pass over all values. Lines may end in LF or CR LF, and blank ones are skipped.
+
+    Every uncompressed file is split over tasks, even if its fields hold line breaks. Each byte range
+    first reports the parity of its quotes, and a running sum of those tells whether it starts within
+    a field. It then reads the records that start in it.
 
     Files that may be damaged are the business of `growthlens.sources.deliveries`.
     """
-    line, is_first_block = F.col("value"), F.col("_metadata.file_block_start") == 0
-    places = {"path": F.col("_metadata.file_path"), "place": F.when(is_first_block, F.monotonically_increasing_id())}
-    lines = spark.read.text(path, lineSep="\n").withColumns(places)
-    files = lines.groupBy("path").agg(
-        F.min_by(line.endswith("\r"), "place").alias("is_crlf"),
-        F.bool_or(F.regexp_count(line, F.lit('"')).bitwiseAND(1) == 1).alias("spans_lines"),
+    return read_csv_files(FileSet(spark, [path]), schema, infer_types=infer_types)
+
+
+def read_csv_files(files: FileSet, schema: StructType | None = None, *, infer_types: bool = False) -> DataFrame:
+    """`read_csv` for files that are already listed."""
+    if not files.summary.n_files and schema:
+        return small_table(files.spark, [], schema)
+    header = schema.names if schema else files.summary.n_files and read_header(files.summary.first)
+    if not header:
+        raise ValueError("There is no header to take the columns from.")
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for byte_range in batch.to_pylist():
+                yield from read_range(header, **byte_range)
+
+    records = _dealt(files, _ranges_with_states(files))
+    texts = records.mapInArrow(read, ", ".join(f"c{number} string" for number in range(len(header))))
+    types = [field.dataType for field in schema or texts.schema] if schema or not infer_types else _infer_types(texts)
+    return texts.select(*map(_typed, texts.columns, types, _column_names(header)))
+
+
+def _dealt(files: FileSet, ranges: DataFrame) -> DataFrame:
+    return files.deal(ranges, F.col("stop") - F.col("start"), ["path", "start"])
+
+
+def _ranges_with_states(files: FileSet) -> DataFrame:
+    """The `path`, `start` and `stop` of each byte range, and whether it `starts_quoted` and `ends_quoted`."""
+    size = F.col("size")
+    step = F.when(F.substring_index("path", ".", -1).isin(*CODECS), size).otherwise(files.task_bytes)
+    ranges = files.rows.withColumn("start", F.explode(F.sequence(F.lit(0), size - 1, step)))
+    ranges = ranges.withColumn("stop", F.least(F.col("start") + step, size)).select(*_RANGE)
+    if files.summary.largest <= files.task_bytes:
+        return ranges.withColumns({"starts_quoted": F.lit(False), "ends_quoted": F.lit(False)})
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_pylist([row | measure_quotes(**row) for row in batch.to_pylist()])
+
+    columns = "path string, start long, stop long, is_settled boolean, flips long"
+    measured = _dealt(files, ranges).mapInArrow(measure, columns)
+    in_file, flips_so_far = Window.partitionBy("path").orderBy("start"), F.col("flips_so_far")
+    void_flips = or_zero(F.max(F.when(F.col("is_settled"), flips_so_far - F.col("flips"))).over(in_file))
+    return (
+        measured.withColumn("flips_so_far", running_total("flips", ["path"], "start"))
+        .withColumn("ends_quoted", (flips_so_far - void_flips) % 2 == 1)
+        .select(*_RANGE, F.lag("ends_quoted", default=False).over(in_file).alias("starts_quoted"), "ends_quoted")
     )
-    kinds = files.groupBy("is_crlf").agg(F.bool_or("spans_lines"), F.collect_list("path")).collect()
-    parts = [
-        _reader(spark, "\r\n" if is_crlf else "\n", spans_lines).csv(
-            [_as_glob(uri) for uri in uris] if len(kinds) > 1 else path, schema=schema, inferSchema=infer_types
-        )
-        for is_crlf, spans_lines, uris in kinds or [(False, False, [])]
-    ]
-    return reduce(DataFrame.unionByName, parts)
 
 
-def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read back what `write_csv` wrote. Its line ends and file sizes are known, so nothing is scanned first."""
-    return _reader(spark, "\n", True).csv(path, schema=schema)
+def _column_names(header: Sequence[str]) -> list[str]:
+    """Blank and repeated names are told apart by their position."""
+    copies = Counter(map(str.lower, header))
+    return [name if name and copies[name.lower()] == 1 else f"{name or '_c'}{at}" for at, name in enumerate(header)]
+
+
+def _infer_types(texts: DataFrame) -> list[DataType]:
+    """For each column, the first of the `_INFERRED_TYPES` that all its values have; text if it has none."""
 
+    def all_fit(text: Column, kind: str) -> Column:
+        fits = text.rlike(rf"\A(?:{_INFERRED_TYPES[kind]})\z") & text.try_cast(kind).isNotNull()
+        return F.when(F.bool_and(F.when(text.isNotNull(), fits)), kind)
 
-def _reader(spark: SparkSession, line_end: str, spans_lines: bool) -> DataFrameReader:
-    return spark.read.options(**_DIALECT, lineSep=line_end, multiLine=spans_lines, mode="FAILFAST", enforceSchema=False)
+    kinds = [F.coalesce(*[all_fit(F.col(name), kind) for kind in _INFERRED_TYPES]) for name in texts.columns]
+    return [DataType.fromDDL(kind or "string") for kind in texts.agg(*kinds).first()]
 
 
-def _as_glob(uri: str) -> str:
-    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", unquote(uri))
+def _typed(column: str, kind: DataType, name: str) -> Column:
+    text = F.col(column)
+    if kind == StringType():
+        return text.alias(name)
+    failure = F.raise_error(F.concat(F.lit(f"The column {name} holds a value that is no {kind.simpleString()}: "), text))
+    return F.when(text.isNotNull(), F.coalesce(text.try_cast(kind), failure)).alias(name)
