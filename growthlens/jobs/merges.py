@@ -35,14 +35,14 @@ def merge_changes(
 ) -> None:
     """Let the latest of `changes` for each `key` replace or add its row, unless the stored one is as recent.
 
-    Only the key and version columns of the whole table are read. A keyed table gets just the
-    winning changes; of any other, the partitions that they enter or leave are rewritten. Either is
-    nothing for a replayed delivery.
+    Only the key and version columns are read, and of a bucketed table only in the buckets of the
+    changes. A keyed table gets just the winning changes; of any other, the partitions that they enter
+    or leave are rewritten. Either is nothing for a replayed delivery.
     A new row takes the columns in `inherit` from the row that it replaces.
     """
     # The semi-join lets a small delivery be broadcast over the table instead of shuffling all its keys.
     contested = (
-        table.read()
+        table.read_around(changes)
         .join(changes.select(key).distinct(), key, "left_semi")
         .select(key, *inherit, F.struct(*version).alias("stored_version"), table.partition_name().alias("stored_in"))
     )
@@ -74,7 +74,7 @@ class UserStore:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(spark, maintained_path(spark, path, "app_users"), key=["user_id"])
+        self.table = Table(spark, maintained_path(spark, path, "app_users"), key=["user_id"], bucketed=True)
 
     def create(self, users: DataFrame) -> None:
         """Start from a snapshot of the accounts, which any update outranks."""
@@ -103,7 +103,8 @@ class SessionStore:
 
     def create(self, sessions: DataFrame) -> None:
         """Start from the sessions known so far, without their copies."""
-        self.table.replace(sessions.distinct().withColumn("report_id", F.lit(None).cast("long")))
+        distinct = sessions.select(*schemas.SESSIONS.names).distinct()
+        self.table.replace(distinct.withColumn("report_id", F.lit(None).cast("long")))
 
     def merge(self, reports: DataFrame, users: DataFrame) -> None:
         """Apply a delivery: per session the greatest `report_id` wins. Reports of unknown users are set aside."""
@@ -122,7 +123,7 @@ class SubscriptionStore:
     """The subscription table under a feed of unpriced billing messages."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(spark, maintained_path(spark, path, "subscriptions"), key=["subscription_id"])
+        self.table = Table(spark, maintained_path(spark, path, "subscriptions"), key=["subscription_id"], bucketed=True)
         self.quarantine = Table(spark, f"{path}/unpriced_messages")
 
     def create(self, subscriptions: DataFrame) -> None:

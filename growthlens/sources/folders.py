@@ -56,6 +56,10 @@ class Folder:
         """The full URI of a file or subfolder, or of this folder itself."""
         return self._files.makeQualified(self._at(name)).toUri().toASCIIString()
 
+    def full_path(self) -> str:
+        """The path with its file system and from the root. Unlike in a URI, no character is escaped."""
+        return self._files.makeQualified(self._at("")).toString()
+
     def move(self, name: str, new_name: str) -> None:
         """Rename a file or folder. Nothing is ever replaced."""
         if self.exists(new_name):

@@ -11,9 +11,10 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from growthlens.runtime import run_side_by_side, session_default
@@ -24,6 +25,13 @@ WRITE_COLUMN = "write"
 
 COMMITS = "_commits"
 
+# Every so many commits leave a milestone, from which the latest is found without listing them all.
+_MILESTONES = "_milestones"
+COMMITS_PER_MILESTONE = 1_000
+
+# With this setting, a year of daily folders is listed directly and not by a job.
+DIRECT_LISTING = ("spark.sql.sources.parallelPartitionDiscovery.threshold", "366")
+
 # The order within the partitions of a column, so that the usual filter skips most of each file.
 _ORDER_WITHIN = {"event_date": "event_name"}
 
@@ -33,19 +41,40 @@ class CommitLog:
 
     def __init__(self, spark: SparkSession, target: str):
         self.folder = Folder(spark, target)
-        name = self.folder.last_name(f"{COMMITS}/*.json")
-        self._version = int(name.removesuffix(".json")) if name else 0
-        self.latest: dict = json.loads(self.folder.read_text(f"{COMMITS}/{name}")) if name else {}
+        self.version = self._latest_version()
+        self.latest: dict = json.loads(self.folder.read_text(_numbered(COMMITS, self.version))) if self.version else {}
 
     def new_write(self) -> str:
         """The name of an unused subfolder for the next version's files."""
-        return f"{WRITE_COLUMN}=v{self._version + 1:06d}-{uuid.uuid4().hex[:8]}"
+        return f"{WRITE_COLUMN}=v{self.version + 1:06d}-{uuid.uuid4().hex[:8]}"
 
     def commit(self, record: dict) -> None:
         """Make `record` the latest one."""
-        self.folder.create_text(f"{COMMITS}/{self._version + 1:012d}.json", json.dumps(record))
-        self._version += 1
+        self.folder.create_text(_numbered(COMMITS, self.version + 1), json.dumps(record))
+        self.version += 1
         self.latest = record
+        if self.version % COMMITS_PER_MILESTONE == 0:
+            self.folder.create_text(_numbered(_MILESTONES, self.version), "{}")
+
+    def _latest_version(self) -> int:
+        """Versions have no gaps, so beyond a milestone the last is found by doubling steps and then halving them."""
+        if not (milestone := self.folder.last_name(f"{_MILESTONES}/*.json")):
+            return int((self.folder.last_name(f"{COMMITS}/*.json") or "0").removesuffix(".json"))
+        version, step = int(milestone.removesuffix(".json")), 1
+        while self.folder.exists(_numbered(COMMITS, version + step)):
+            version, step = version + step, 2 * step
+        while step := step // 2:
+            version += step * self.folder.exists(_numbered(COMMITS, version + step))
+        return version
+
+
+def _numbered(folder: str, version: int) -> str:
+    return f"{folder}/{version:012d}.json"
+
+
+def write_version() -> Column:
+    """The number of the commit that wrote a row, in a scan that has the `WRITE_COLUMN`."""
+    return F.substring_index(F.substr(WRITE_COLUMN, F.lit(2)), "-", 1).cast("long")
 
 
 @contextmanager
@@ -57,6 +86,11 @@ def publishing(spark: SparkSession, target: str) -> Iterator[str]:
     log.commit({"folder": write})
 
 
+def is_published(spark: SparkSession, target: str) -> bool:
+    """Whether `target` has any output yet."""
+    return bool(CommitLog(spark, target).latest)
+
+
 def published(spark: SparkSession, target: str) -> str:
     """The folder with the current output of `target`; a plain folder stands for itself."""
     log = CommitLog(spark, target)
@@ -68,24 +102,28 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
+def spreading_writes(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block even a small write is spread over the cores, as its cost lies in files as much as in bytes."""
+    return session_default(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1KB")
+
+
 def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Write `rows` to a new folder.
 
     A partitioned write is rebalanced first: each value gets few files, and one that outgrows a
-    task is split over several. Its cost lies in the files as much as in the bytes, so even a small
-    one is spread over the cores.
+    task is split over several.
     """
     if not partition_by:
         rows.write.parquet(path)
         return
     order = [name for name in (partition_by, _ORDER_WITHIN.get(partition_by)) if name in rows.columns]
-    with session_default(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1KB"):
+    with spreading_writes(rows.sparkSession):
         rows.hint("rebalance", partition_by).sortWithinPartitions(*order).write.partitionBy(partition_by).parquet(path)
 
 
 def read_parquet(spark: SparkSession, schema: StructType, *paths: str, **options: str) -> DataFrame:
-    """Scan Parquet folders of a known schema. A year of daily folders is listed directly, without a job."""
-    with session_default(spark, "spark.sql.sources.parallelPartitionDiscovery.threshold", "366"):
+    """Scan Parquet folders of a known schema."""
+    with session_default(spark, *DIRECT_LISTING):
         return spark.read.schema(schema.toNullable()).options(**options).parquet(*paths)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from growthlens.runtime import estimated_bytes
-from growthlens.sources.publishing import WRITE_COLUMN, CommitLog, read_parquet, write_parquet
+from growthlens.sources.publishing import WRITE_COLUMN, CommitLog, read_parquet, write_parquet, write_version
 
 # The only partition of a table without a partition column.
 _WHOLE = ""
@@ -17,6 +18,11 @@ _WHOLE = ""
 # A keyed table is rewritten only once its appended changes have this share of its size.
 _REWRITE_SHARE = 0.25
 
+# The partition column of a bucketed table, its first number of buckets, and the size at which they are split.
+_BUCKET = "key_bucket"
+FIRST_BUCKETS = 16
+BUCKET_BYTES = 128 << 20
+
 
 class Table:
     """A table whose latest commit lists, per partition, the folders that hold its rows.
@@ -27,14 +33,32 @@ class Table:
     that its last step already took effect.
 
     In a table with a `key`, an appended row takes the place of any earlier one with that key, which
-    must lie in the same partition. An update then writes only the rows that change.
+    must lie in the same partition. An update then writes only the rows that change. If the table is
+    `bucketed`, its partitions are hash buckets of the key, so an update also reads only the buckets
+    of its own keys. Their number grows with the table.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None, *, key: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: str | None = None,
+        *,
+        key: Sequence[str] = (),
+        bucketed: bool = False,
+    ):
+        if bucketed and (partition_by or not key):
+            raise ValueError("A bucketed table has a key and no partition column.")
         self._spark = spark
         self._log = CommitLog(spark, path)
-        self.partition_by = self._log.latest.get("partition_by", partition_by)
+        self.partition_by = self._log.latest.get("partition_by", _BUCKET if bucketed else partition_by)
         self.key = list(self._log.latest.get("key") or key)
+        self.buckets = self._log.latest.get("buckets", FIRST_BUCKETS) if self.partition_by == _BUCKET else 0
+
+    @property
+    def version(self) -> int:
+        """The number of commits so far."""
+        return self._log.version
 
     @property
     def exists(self) -> bool:
@@ -58,6 +82,8 @@ class Table:
 
     def partition_name(self) -> Column:
         """The name of the partition into which a row falls."""
+        if self.buckets:
+            return F.pmod(F.xxhash64(*self.key), F.lit(self.buckets)).cast("string")
         return F.col(self.partition_by).cast("string") if self.partition_by else F.lit(_WHOLE)
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
@@ -74,6 +100,10 @@ class Table:
         base, changes = self._scan(self._pieces(wanted, slice(1))), self._latest_changes(wanted)
         return base.join(changes, self.key, "left_anti").unionByName(changes).select(*base.columns)
 
+    def read_around(self, keys: DataFrame) -> DataFrame:
+        """Current rows among which are all with one of the `keys`: of a bucketed table, only those keys' buckets."""
+        return self.read(self.partitions_of(keys) if self.buckets else None)
+
     def last_written(self) -> DataFrame:
         """The rows that the latest commit wrote."""
         return self._scan(self._pieces(self.last_partitions, slice(-1, None)))
@@ -85,6 +115,7 @@ class Table:
 
     def append(self, rows: DataFrame, *, label: str | None = None) -> None:
         """Add `rows`, after gathering what earlier appends have scattered."""
+        self._split_buckets()
         self.compact()
         self._commit(rows, self.partitions, label)
 
@@ -114,9 +145,25 @@ class Table:
         folder = self._log.folder
         return [f"{folder.path}/{name}" for name in folder.names(f"{WRITE_COLUMN}=*") if name not in current]
 
+    def _split_buckets(self) -> None:
+        """Once a bucket has outgrown `BUCKET_BYTES`, rewrite all into buckets of a quarter of that.
+
+        Keys are hashed, so any one bucket tells the size of all.
+        """
+        if not self.buckets or not self.partitions:
+            return
+        before, size = self.buckets, estimated_bytes(self._scan(self._pieces([min(self.partitions)], slice(1))))
+        if size > BUCKET_BYTES:
+            rows, self.buckets = self.read(), math.ceil(4 * before * size / BUCKET_BYTES)
+            try:
+                self.replace(rows)
+            finally:
+                self.buckets = self._log.latest["buckets"]
+
     def _commit(self, rows: DataFrame, kept: dict[str, list[str]], label: str | None) -> None:
         write = self._log.new_write()
-        write_parquet(rows, f"{self._log.folder.path}/{write}", self.partition_by)
+        placed = rows.withColumn(_BUCKET, self.partition_name()) if self.buckets else rows
+        write_parquet(placed, f"{self._log.folder.path}/{write}", self.partition_by)
         written = [_WHOLE]
         if self.partition_by:
             written = [name.partition("=")[2] for name in self._log.folder.names(f"{write}/{self.partition_by}=*")]
@@ -127,6 +174,7 @@ class Table:
                 "schema": rows.schema.toNullable().jsonValue(),
                 "partition_by": self.partition_by,
                 "key": self.key,
+                "buckets": self.buckets,
                 "partitions": kept | {name: [*kept.get(name, []), write] for name in written},
             }
         )
@@ -135,10 +183,10 @@ class Table:
         return [(write, name) for name in partitions for write in self.partitions.get(name, [])[writes]]
 
     def _latest_changes(self, partitions: Collection[str]) -> DataFrame:
-        """The last appended row of each key. The names of writes sort in the order of their commits."""
+        """The last appended row of each key."""
         changes = self._scan(self._pieces(partitions, slice(1, None)), F.col(WRITE_COLUMN))
         row = F.struct(*changes.drop(WRITE_COLUMN).columns)
-        return changes.groupBy(*self.key).agg(F.max_by(row, WRITE_COLUMN).alias("latest")).select("latest.*")
+        return changes.groupBy(*self.key).agg(F.max_by(row, write_version()).alias("latest")).select("latest.*")
 
     def _scan(self, pieces: Sequence[tuple[str, str]], *extra: Column) -> DataFrame:
         root = self._log.folder.path
