@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from growthlens.functions.dates import midnight, seconds, whole_seconds_between
@@ -51,11 +51,14 @@ def merge_visits(pieces: DataFrame, *, idle_seconds: int = IDLE_SECONDS) -> Data
     )
 
 
-def visit_changes(visits: DataFrame, fragments: DataFrame, *, idle_seconds: int = IDLE_SECONDS) -> DataFrame:
-    """The rows, by user and `visit_end`, that new `fragments` add to or change among `visits`.
+def visit_changes(
+    visits: DataFrame, fragments: DataFrame, shelf: Column, *, idle_seconds: int = IDLE_SECONDS
+) -> DataFrame:
+    """The rows, by user, `visit_end` and `shelf`, that new `fragments` add to or change among `visits`.
 
-    A visit that has become part of a later-ending one is left with an `event_count` of 0. Only the
-    visits of the fragments' users, from around their first fragment to their last, are merged again.
+    `shelf` says where a visit is kept. One that has become part of a later-ending one, or has moved
+    to another shelf, is left with an `event_count` of 0. Only the visits of the fragments' users,
+    from around their first fragment to their last, are merged again.
     """
     idle = seconds(idle_seconds)
     reach = fragments.groupBy("user_id").agg(
@@ -63,11 +66,12 @@ def visit_changes(visits: DataFrame, fragments: DataFrame, *, idle_seconds: int
     )
     is_in_reach = (F.col("visit_end") >= F.col("reach_start")) & (F.col("visit_start") <= F.col("reach_end"))
     before = visits.join(reach, "user_id").where(is_in_reach).select(*fragments.columns)
-    after = merge_visits(fragments.union(before), idle_seconds=idle_seconds)
+    after = merge_visits(fragments.union(before), idle_seconds=idle_seconds).withColumn("shelf", shelf)
+    before = before.select("user_id", "visit_end", shelf.alias("shelf"), F.col("event_count").alias("events_before"))
     counts = [total(name).alias(name) for name in ("event_count", "message_count", "events_before")]
     return (
-        union_all([after, before.select("user_id", "visit_end", F.col("event_count").alias("events_before"))])
-        .groupBy("user_id", "visit_end")
+        union_all([after, before])
+        .groupBy("user_id", "visit_end", "shelf")
         .agg(F.min("visit_start").alias("visit_start"), *counts)
         .where(F.col("event_count") != F.col("events_before"))
         .select(*after.columns)

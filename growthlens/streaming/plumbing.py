@@ -70,20 +70,21 @@ def keep_extremes(
 ) -> DataStreamWriter:
     """A writer that keeps, per `key`, the least (or `greatest`) value of each other column in `<target>/<name>`.
 
-    The table is the only state. A batch appends just the rows that it changes, with the columns
-    `derived` from them, so repeating a batch writes nothing.
+    The table is the only state. A batch reads the hash buckets of its own keys, and appends just the
+    rows that it changes, with the columns `derived` from them. So repeating a batch writes nothing.
     """
     columns = rows.drop(key).columns
 
     def apply(batch: DataFrame, label: str) -> None:
-        table = Table(batch.sparkSession, f"{target}/{name}", key=[key])
+        table = Table(batch.sparkSession, f"{target}/{name}", key=[key], bucketed=True)
         news = batch.groupBy(key).agg(*[(F.max if c in greatest else F.min)(c).alias(c) for c in columns])
         if not table.exists:
             table.append(news.withColumns(derived))
             return
         with cached(news):
             # The semi-join lets a small batch be broadcast over the table instead of shuffling all its rows.
-            stored = table.read().join(news, key, "left_semi").select(key, F.struct(*columns).alias("stored"))
+            known = table.read_around(news).join(news, key, "left_semi")
+            stored = known.select(key, F.struct(*columns).alias("stored"))
             extremes = {c: (F.greatest if c in greatest else F.least)(c, f"stored.{c}") for c in columns}
             merged = news.join(stored, key, "left").withColumns(extremes)
             changed = merged.where(~F.struct(*columns).eqNullSafe(F.col("stored"))).drop("stored")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -12,6 +14,10 @@ from growthlens.operators.visits import IDLE_SECONDS, merge_visits, visit_change
 from growthlens.sources.table import Table, append_unseen
 from growthlens.streaming.plumbing import for_each_batch, keep_extremes
 
+# A visit of up to this length is kept on the shelf of the week in which it ends. All longer ones share one.
+_SHORT_VISIT_SECONDS = 86_400
+_LONG_VISITS = date.max
+
 
 def pair_sessions(events: DataFrame, target: str) -> DataStreamWriter:
     """Keep one row per session with its first start and last end, in whichever order they arrive."""
@@ -37,8 +43,8 @@ def track_visits(events: DataFrame, target: str, *, idle_seconds: int = IDLE_SEC
     """Keep each user's visits current: runs of events with no pause longer than `idle_seconds`.
 
     Every visit stays open, since a late event may extend it or join it to the next. A batch writes
-    only the visits that it changes. They are partitioned by the week in which they end, so those that
-    ended well before its oldest event are not even read.
+    only the visits that it changes. It reads only the weeks around its own events, however late they
+    are, and the few visits that last longer than a day.
     """
     moments = events.where(F.col("user_id").isNotNull()).select(
         "event_id",
@@ -50,19 +56,18 @@ def track_visits(events: DataFrame, target: str, *, idle_seconds: int = IDLE_SEC
 
     def extend(batch: DataFrame, label: str) -> None:
         seen = Table(batch.sparkSession, f"{target}/seen_events", partition_by="week")
-        stored = Table(batch.sparkSession, f"{target}/visits", partition_by="week", key=["user_id", "visit_end"])
+        stored = Table(batch.sparkSession, f"{target}/visits", "shelf", key=["user_id", "visit_end", "shelf"])
         append_unseen(seen, batch, ["event_id"], label=label)
         if stored.label == label:
             return
         fresh = seen.last_written()
         fragments = visit_fragments(fresh, idle_seconds=idle_seconds)
         if stored.exists:
-            horizon = fresh.agg(week_start(F.to_date(F.min("event_timestamp") - seconds(idle_seconds)))).first()[0]
-            in_reach = [week for week in stored.partitions if horizon and week >= horizon.isoformat()]
-            changes = visit_changes(_standing(stored.read(in_reach)), fragments, idle_seconds=idle_seconds)
+            in_reach = _standing(stored.read(stored.partitions_of(_shelves_in_reach(fresh, idle_seconds))))
+            changes = visit_changes(in_reach, fragments, _shelf(), idle_seconds=idle_seconds)
         else:
-            changes = merge_visits(fragments, idle_seconds=idle_seconds)
-        stored.append(changes.withColumn("week", week_start(F.to_date("visit_end"))), label=label)
+            changes = merge_visits(fragments, idle_seconds=idle_seconds).withColumn("shelf", _shelf())
+        stored.append(changes, label=label)
 
     return for_each_batch(moments, target, extend)
 
@@ -73,4 +78,17 @@ def visits(spark: SparkSession, target: str) -> DataFrame:
 
 
 def _standing(stored: DataFrame) -> DataFrame:
-    return stored.where(F.col("event_count") > 0).drop("week")
+    return stored.where(F.col("event_count") > 0).drop("shelf")
+
+
+def _shelf() -> Column:
+    is_short = F.col("visit_end") <= F.col("visit_start") + seconds(_SHORT_VISIT_SECONDS)
+    return F.when(is_short, week_start(F.to_date("visit_end"))).otherwise(F.lit(_LONG_VISITS))
+
+
+def _shelves_in_reach(events: DataFrame, idle_seconds: int) -> DataFrame:
+    """Every `shelf` that can hold a visit which one of `events` falls into or extends."""
+    moment = F.col("event_timestamp")
+    earliest_end, latest_end = moment - seconds(idle_seconds), moment + seconds(idle_seconds + _SHORT_VISIT_SECONDS)
+    weeks = F.sequence(week_start(F.to_date(earliest_end)), F.to_date(latest_end), F.expr("INTERVAL 7 DAYS"))
+    return events.select(F.explode(F.array_append(weeks, F.lit(_LONG_VISITS))).alias("shelf"))

@@ -14,6 +14,7 @@ from growthlens.streaming.backfill import replay
 from growthlens.streaming.plumbing import catch_up, for_each_batch, read_inbox
 from tests.builders import SCHEMAS, arrow_table, at, day, event, export_row, session, step, user, values
 from tests.faults import crash_at_commit
+from tests.measures import table_rows_read
 
 
 class Feed:
@@ -157,12 +158,27 @@ def test_a_late_event_joins_two_visits_across_a_week_boundary(spark, tmp_path):
         (sessions.track_visits, "visits"),
     ],
 )
-def test_one_late_event_writes_one_row(spark, tmp_path, job, table_name):
+def test_one_late_event_writes_one_row_and_reads_a_small_part(spark, tmp_path, job, table_name):
     feed = Feed(spark, tmp_path, "app_events", job)
-    history = [event(str(n % 20), "session_started", at(n), session_id=str(n)) for n in range(60)]
+    history = [event(str(n % 400), "session_started", at(n // 4), session_id=str(n)) for n in range(800)]
     feed.deliver(*history)
     feed.deliver(*history[:30], event("0", "session_started", at(minutes=-5), session_id="0"))
-    assert values(Table(spark, f"{feed.target}/{table_name}").last_written(), "user_id") == ["0"]
+    stored = Table(spark, f"{feed.target}/{table_name}")
+    assert values(stored.last_written(), "user_id") == ["0"]
+    with table_rows_read(table_name) as n_read:
+        feed.deliver(event("9", "session_started", at(2, minutes=-5), session_id="9"))
+    assert 0 < n_read() < stored.read().count() / 6
+
+
+def test_late_events_reach_a_visit_that_lasts_weeks_and_make_a_short_one_long(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "app_events", sessions.track_visits)
+    around_the_clock = [event("bot", "x", at(minutes=30 * n)) for n in range(48 * 30 + 1)]
+    feed.deliver(*around_the_clock, *[event("a", "x", at(6, minutes=30 * n)) for n in range(49)])
+    feed.deliver(event("bot", "message_sent", at(1, minutes=1)), event("a", "x", at(6, minutes=-1)))
+    assert sorted(sessions.visits(spark, feed.target).collect()) == [
+        ("a", at(6, minutes=-1), at(7), 50, 0),
+        ("bot", at(0), at(30), 48 * 30 + 2, 1),
+    ]
 
 
 def test_a_backlog_is_worked_off_in_bounded_batches(spark, tmp_path):
