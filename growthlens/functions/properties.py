@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType, VariantType
 
+# The column in which a load keeps each event's `parsed_properties`.
+PARSED_PROPERTIES = "parsed_properties"
+
 _PARSER_OPTIONS = {"allowSingleQuotes": "true", "allowNonNumericNumbers": "false"}
 
 # A key that no bag can know.
@@ -35,6 +39,49 @@ def typed_properties(bag: Column | str = "properties") -> Column:
     return _parse(bag, MapType(StringType(), VariantType()))
 
 
+def parsed_properties(bag: Column | str = "properties") -> Column:
+    """A variant object of the `property_texts`, to be stored; null when the bag is malformed.
+
+    Of a repeated key the last value counts, as it does for `property_value`.
+    """
+
+    def without_repeats(texts: Column) -> Column:
+        keys, values = F.reverse(F.map_keys(texts)), F.reverse(F.map_values(texts))
+        distinct = F.array_distinct(keys)
+        latest = F.transform(distinct, lambda key: F.element_at(values, F.array_position(keys, key).cast("int")))
+        return F.when(F.size(distinct) < F.size(texts), F.map_from_arrays(distinct, latest)).otherwise(texts)
+
+    return F.to_variant_object(let(property_texts(bag), without_repeats))
+
+
+def event_property(events: DataFrame, key: str) -> Column:
+    """The `property_value` of `events`. If they were loaded with their properties parsed, only that key is read."""
+    if not _is_parsed(events, [key]):
+        return property_value(key)
+    return F.try_variant_get(PARSED_PROPERTIES, f'$["{key}"]', "string")
+
+
+def property_source(events: DataFrame, keys: Sequence[str]) -> tuple[Column, Callable[[str], Column]]:
+    """The least of `events` that holds the `keys`, and how a column of that later gives their `property_values`.
+
+    Rows can be filtered and deduplicated in between, so that no more bags are parsed than are needed.
+    """
+    if not _is_parsed(events, keys):
+        return F.col("properties"), lambda bag: property_values(keys, bag)
+    return F.struct(*[event_property(events, key).alias(key) for key in keys]), F.col
+
+
+def all_properties(events: DataFrame) -> Column:
+    """A map of each distinct property of `events` to its text; null when the bag is malformed."""
+    parsed = F.col(PARSED_PROPERTIES) if _is_parsed(events, []) else parsed_properties()
+    return parsed.cast("map<string, string>")
+
+
+def _is_parsed(events: DataFrame, keys: Sequence[str]) -> bool:
+    """A variant path cannot spell every key."""
+    return PARSED_PROPERTIES in events.columns and all(re.fullmatch('[^"?]+', key) for key in keys)
+
+
 def json_object(*members: Column | str) -> Column:
     """A strict JSON object of the named columns, without the null ones."""
     return F.to_json(F.struct(*members), {"ignoreNullFields": "true"})

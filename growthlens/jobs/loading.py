@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,33 +11,51 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from growthlens.functions.numeric import total
+from growthlens.functions.properties import json_object
+from growthlens.operators.checksums import checksum
 from growthlens.operators.profiling import column_profile, row_measures
-from growthlens.operators.records import accepted_records, parse_records, rejected_lines
+from growthlens.operators.records import (
+    accepted_records,
+    contested_ids,
+    distinct_records,
+    parse_records,
+    rejected_lines,
+    with_conflicts,
+)
 from growthlens.operators.reshape import small_table, union_all
-from growthlens.runtime import cached, run_side_by_side
+from growthlens.runtime import cached, run_side_by_side, scratch_folder, temporary_folder
 from growthlens.sources import schemas
-from growthlens.sources.csv_files import read_written_csv, verify_round_trip, write_csv
+from growthlens.sources.csv_files import read_written_csv, verify_round_trip, write_csv_with_checksum
 from growthlens.sources.deliveries import reading_deliveries, table_files
-from growthlens.sources.publishing import materialize, publishing, read_published, table_path
+from growthlens.sources.folders import Folder
+from growthlens.sources.layout import write_core_tables
+from growthlens.sources.publishing import materialize, published, publishing, read_parquet, read_published, table_path
 from growthlens.sources.table import Table
 from growthlens.sources.warehouse import Warehouse
 
+# The file, beside the loaded tables, by which a delivery is recognised when it comes again.
+_FINGERPRINT = "_delivery.txt"
+
 
 @dataclass(frozen=True)
 class DeliveredTable:
-    """How one kind of delivered file is loaded: its columns, where it goes, and what dates a record."""
+    """One kind of delivered file: its columns, where it goes, what dates a record, and what else reports need."""
 
     schema: StructType
     stored_as: str
     dated_by: str
-    partition_by: str | None = None
+    never_null: Sequence[str]
 
 
 DELIVERED_TABLES = {
-    "events": DeliveredTable(schemas.LOGGED_EVENTS, "app_events", "event_timestamp", partition_by="event_date"),
-    "sessions": DeliveredTable(schemas.SESSIONS, "app_sessions", "session_date", partition_by="session_date"),
-    "users": DeliveredTable(schemas.USERS, "app_users", "signup_date"),
-    "subscriptions": DeliveredTable(schemas.SUBSCRIPTIONS, "subscriptions", "change_date"),
+    "events": DeliveredTable(schemas.LOGGED_EVENTS, "app_events", "event_timestamp", ["product", "event_name"]),
+    "sessions": DeliveredTable(
+        schemas.SESSIONS, "app_sessions", "session_date", ["user_id", "product", "session_start", "session_type"]
+    ),
+    "users": DeliveredTable(schemas.USERS, "app_users", "signup_date", ["product", "plan_type"]),
+    "subscriptions": DeliveredTable(
+        schemas.SUBSCRIPTIONS, "subscriptions", "change_date", ["user_id", "product", "from_plan", "to_plan"]
+    ),
 }
 
 
@@ -49,7 +68,14 @@ class RefusedDelivery(ValueError):
 
 
 def ingest_tables(
-    spark: SparkSession, source: str, target: str, *, allow_missing: bool = False, check_headers: bool = True
+    spark: SparkSession,
+    source: str,
+    target: str,
+    *,
+    allow_missing: bool = False,
+    check_headers: bool = True,
+    enforce_keys: bool = False,
+    skip_if_loaded: bool = False,
 ) -> DataFrame:
     """Load the CSV delivery in `source` as the four core tables of `target`, and account for every record.
 
@@ -61,25 +87,37 @@ def ingest_tables(
     A table without files would be emptied, which is refused without `allow_missing`. So is a header
     that is not exactly its table's columns, unless `check_headers` is off; the table `refusals` of
     `target` then says which and why, and nothing else changes.
+
+    With `enforce_keys`, equal records are stored once. Those that lack a value which reports need,
+    and differing ones that share an id, go to the table `set_aside_records` with their reason.
+    With `skip_if_loaded`, a delivery with the same records as the last one loaded in this way writes nothing.
+
+    Beyond the start of each file for its header, the delivery is read once.
     """
     files = {name: table_files(spark, source, name) for name in DELIVERED_TABLES}
     missing = [name for name, paths in files.items() if not paths]
     if missing and not allow_missing:
         raise FileNotFoundError(f"{source} has no files for {', '.join(missing)}.")
 
-    with reading_deliveries(spark) as reader, publishing(spark, target) as folder:
+    with reading_deliveries(spark) as reader, ExitStack() as held:
         found = union_all(reader.headers(paths).withColumn("table_name", F.lit(name)) for name, paths in files.items())
-        headers = materialize(found.hint("rebalance"), table_path(folder, "files"))
+        headers = materialize(found.hint("rebalance"), scratch_folder(spark, "headers"))
         if check_headers:
             _refuse_wrong_headers(headers, files.keys() - missing, source, target)
-
-        def load(name: str) -> DataFrame:
-            return _load_table(reader.records(files[name], headers), name, folder)
-
-        outcomes = run_side_by_side(spark, load, DELIVERED_TABLES)
+        parsed = {
+            name: held.enter_context(cached(parse_records(reader.records(files[name], headers), table.schema)))
+            for name, table in DELIVERED_TABLES.items()
+        }
+        fingerprint = f"{enforce_keys} {run_side_by_side(spark, checksum, parsed.values())}" if skip_if_loaded else ""
+        current = Folder(spark, published(spark, target))
+        if not (fingerprint and current.exists(_FINGERPRINT) and current.read_text(_FINGERPRINT) == fingerprint):
+            with publishing(spark, target) as folder:
+                _store_delivery(parsed, headers, folder, enforce_keys)
+                current = Folder(spark, folder)
+                current.create_text(_FINGERPRINT, fingerprint)
 
     return (
-        union_all(outcomes)
+        union_all(_stored_outcomes(spark, name, current.path) for name in DELIVERED_TABLES)
         .groupBy("table_name", "status", "record_date")
         .agg(
             F.count("*").alias("row_count"),
@@ -107,23 +145,51 @@ def _refuse_wrong_headers(headers: DataFrame, tables: Collection[str], source: s
         raise RefusedDelivery(f"{culprit} has the header {found!r}, expected {expected!r}.", headers)
 
 
-def _load_table(lines: DataFrame, name: str, folder: str) -> DataFrame:
-    """Store one table's records and rejected lines, and return the status, date and ids of each as stored."""
+def _store_delivery(parsed: Mapping[str, DataFrame], headers: DataFrame, folder: str, enforce_keys: bool) -> None:
+    spark = headers.sparkSession
+    headers.write.parquet(table_path(folder, "files"))
+    with temporary_folder(spark, "records") as scratch:
+
+        def sort_out(name: str) -> DataFrame:
+            rejected_lines(parsed[name]).write.parquet(_quarantine(folder, "rejected_lines", name))
+            records = accepted_records(parsed[name])
+            return _reliable_records(records, name, folder, f"{scratch}/{name}") if enforce_keys else records
+
+        stored_names = [DELIVERED_TABLES[name].stored_as for name in parsed]
+        write_core_tables(dict(zip(stored_names, run_side_by_side(spark, sort_out, parsed))), folder)
+
+
+def _reliable_records(records: DataFrame, name: str, folder: str, scratch: str) -> DataFrame:
+    """The distinct records that are complete and have their id to themselves. The others are set aside in `folder`."""
     table = DELIVERED_TABLES[name]
-    with cached(parse_records(lines, table.schema)) as parsed:
-        records = accepted_records(parsed)
-        if table.partition_by:
-            records = records.withColumn(table.partition_by, F.to_date(table.dated_by))
-        loaded = materialize(records, table_path(folder, table.stored_as), table.partition_by)
-        rejected = materialize(rejected_lines(parsed), f"{table_path(folder, 'rejected_lines')}/table_name={name}")
-    identities = loaded.select(
+    columns = table.schema.names
+    # Both sides are stored, since Spark splits a hot id of a join only if neither comes straight from an aggregate.
+    distinct = materialize(distinct_records(records, [table.dated_by, *table.never_null]), f"{scratch}/distinct")
+    judged = with_conflicts(distinct, materialize(contested_ids(distinct, columns[0]), f"{scratch}/contested"))
+    set_aside = judged.where(F.col("reason").isNotNull()).select(json_object(*columns).alias("record"), "copies", "reason")
+    set_aside.write.parquet(_quarantine(folder, "set_aside_records", name))
+    return judged.where(F.col("reason").isNull()).select(*columns)
+
+
+def _quarantine(folder: str, kind: str, name: str) -> str:
+    return f"{table_path(folder, kind)}/table_name={name}"
+
+
+def _stored_outcomes(spark: SparkSession, name: str, folder: str) -> DataFrame:
+    """The status, date and ids of each stored record and rejected line of one table."""
+    table, reasons = DELIVERED_TABLES[name], StructType.fromDDL("reason string")
+    loaded = read_parquet(spark, table.schema, table_path(folder, table.stored_as)).select(
         F.lit("loaded").alias("status"),
         F.to_date(table.dated_by).alias("record_date"),
         F.col(table.schema.names[0]).alias("record_id"),
         "user_id",
     )
-    outcomes = union_all([identities, rejected.select(F.lit("rejected").alias("status"))])
-    return outcomes.withColumn("table_name", F.lit(name))
+    others = [
+        read_parquet(spark, reasons, _quarantine(folder, kind, name)).select(F.lit(status).alias("status"))
+        for status, kind in {"rejected": "rejected_lines", "set_aside": "set_aside_records"}.items()
+        if Folder(spark, folder).exists(f"{kind}.parquet")
+    ]
+    return union_all([loaded, *others]).withColumn("table_name", F.lit(name))
 
 
 def screen_delivery(spark: SparkSession, source: str, target: str, *, allow_missing: bool = False) -> DataFrame:
@@ -141,7 +207,7 @@ def screen_delivery(spark: SparkSession, source: str, target: str, *, allow_miss
     nothing = [(name, 0, 0, 0) for name in DELIVERED_TABLES]
     parts = [small_table(spark, nothing, "table_name string, row_count long, null_values long, text_chars long")]
     for name, table in DELIVERED_TABLES.items():
-        if stored.loaded(table.stored_as, table.schema) is not None:
+        if stored.loaded(table.stored_as) is not None:
             rows = stored.table(table.stored_as).select(*table.schema.names)
             parts.append(row_measures(rows).withColumn("table_name", F.lit(name)))
     sums = [total(name).alias(name) for name in ("row_count", "null_values", "text_chars")]
@@ -162,13 +228,16 @@ def read_event_files(spark: SparkSession, paths: Sequence[str], target: str) ->
 
 
 def publish_csv_extract(spark: SparkSession, tables: Mapping[str, DataFrame], target: str) -> DataFrame:
-    """Publish one folder of headed CSV files per table once all read back unchanged, and profile their columns."""
+    """Publish one folder of headed CSV files per table once all read back unchanged, and profile their columns.
+
+    Each table is scanned once: its checksum is taken as it is written.
+    """
     with publishing(spark, target) as folder:
 
         def extract(name: str) -> DataFrame:
-            write_csv(tables[name], f"{folder}/{name}")
+            written = write_csv_with_checksum(tables[name], f"{folder}/{name}")
             read_back = read_written_csv(spark, f"{folder}/{name}", tables[name].schema)
-            verify_round_trip(tables[name], read_back)
+            verify_round_trip(written, read_back)
             return column_profile(read_back).select(F.lit(name).alias("table_name"), "*")
 
         return union_all(run_side_by_side(spark, extract, tables))

@@ -14,17 +14,18 @@ from growthlens.jobs.merges import merge_feed
 from growthlens.operators.profiling import warehouse_totals
 from growthlens.runtime import run_side_by_side
 from growthlens.sources.event_store import EventStore
-from growthlens.sources.publishing import publish_tables
+from growthlens.sources.layout import write_core_tables
+from growthlens.sources.publishing import publishing
 from growthlens.sources.table import Table
 from growthlens.sources.warehouse import CORE_TABLES, Warehouse
 
-_PARTITION_COLUMNS = {"app_sessions": "session_date", "app_events": "event_date"}
 
-
-def load_snapshot(spark: SparkSession, tables: Mapping[str, DataFrame], warehouse: str) -> None:
+def load_snapshot(
+    spark: SparkSession, tables: Mapping[str, DataFrame], warehouse: str, *, bucket_rows: int | None = None
+) -> None:
     """Publish the four core `tables` together. They supersede all that was loaded, merged or added before."""
-    events = tables["app_events"].withColumn("event_date", F.to_date("event_timestamp"))
-    publish_tables(spark, warehouse, {**tables, "app_events": events}, _PARTITION_COLUMNS)
+    with publishing(spark, warehouse) as folder:
+        write_core_tables(tables, folder, bucket_rows=bucket_rows)
 
 
 def apply_changes(spark: SparkSession, events: DataFrame, feeds: str, warehouse: str, *, label: str) -> None:
@@ -60,9 +61,9 @@ def refresh_warehouse(spark: SparkSession, source: str, feeds: str, warehouse: s
         figures = warehouse_totals(seen.users, seen.sessions, seen.events, seen.subscriptions)
         return figures.select(F.lit(stage).alias("stage"), "*")
 
-    load_snapshot(spark, tables | {"app_events": data.events.where(is_early)}, warehouse)
+    load_snapshot(spark, tables | {"app_events": tables["app_events"].where(is_early)}, warehouse)
     totals.replace(measured("loaded"))
-    apply_changes(spark, data.events.where(~is_early), feeds, warehouse, label=f"since {cutoff}")
+    apply_changes(spark, tables["app_events"].where(~is_early), feeds, warehouse, label=f"since {cutoff}")
     totals.append(measured("updated"))
     load_snapshot(spark, tables, warehouse)
     totals.append(measured("reloaded"))

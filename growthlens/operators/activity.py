@@ -16,7 +16,7 @@ from growthlens.domain import ACTIVE_SESSION, AT_RISK_DAYS, CHURNED_DAYS
 from growthlens.functions.dates import days_between, period_start
 from growthlens.functions.numeric import ratio, total
 from growthlens.functions.text import null_if_empty
-from growthlens.operators.skew import lookup
+from growthlens.operators.skew import lookup, per_account
 
 
 def active_sessions(sessions: DataFrame) -> DataFrame:
@@ -38,11 +38,8 @@ def started_by(sessions: DataFrame, last_date: date) -> DataFrame:
 
 def activity_calendar(sessions: DataFrame, *, by: Sequence[str] = (), grain: str = "day") -> DataFrame:
     """Per user, the sorted array `active_on` of the days or weeks that have an active session."""
-    return (
-        active_sessions(sessions)
-        .groupBy("user_id", *by)
-        .agg(F.sort_array(F.collect_set(period_start(F.col("activity_date"), grain))).alias("active_on"))
-    )
+    periods = F.sort_array(F.collect_set(period_start(F.col("activity_date"), grain))).alias("active_on")
+    return per_account(active_sessions(sessions), lambda some: some.groupBy("user_id", *by).agg(periods))
 
 
 def active_periods(sessions: DataFrame, *, by: Sequence[str] = (), grain: str = "day") -> DataFrame:
@@ -111,11 +108,6 @@ def usage_per_user(sessions: DataFrame, *, count_copies: bool) -> DataFrame:
     `sessions` and `active_days` are always distinct counts, the latter of the reported
     `session_date`. With `count_copies`, a repeated row weighs again in the other four.
     """
-    copies = (
-        active_sessions(sessions)
-        .groupBy("session_id", "user_id", "session_date", "message_count", "duration_seconds", "feature_name")
-        .count()
-    )
     weight = F.col("count") if count_copies else F.lit(1)
 
     def weight_with(column: str) -> Column:
@@ -124,13 +116,17 @@ def usage_per_user(sessions: DataFrame, *, count_copies: bool) -> DataFrame:
     def mean(column: str) -> Column:
         return ratio(F.sum(F.col(column) * weight), weight_with(column))
 
-    return copies.groupBy("user_id").agg(
+    identity = ["session_id", "user_id", "session_date", "message_count", "duration_seconds", "feature_name"]
+    measures = [
         F.count("*").alias("sessions"),
         F.sum(F.col("message_count") * weight).alias("total_messages"),
         mean("message_count").alias("msgs_per_session"),
         (mean("duration_seconds") / 60).alias("session_minutes"),
         F.size(F.collect_set("session_date")).cast("long").alias("active_days"),
         weight_with("feature_name").alias("feature_sessions"),
+    ]
+    return per_account(
+        active_sessions(sessions), lambda some: some.groupBy(*identity).count().groupBy("user_id").agg(*measures)
     )
 
 

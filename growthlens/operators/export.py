@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from growthlens.domain import ACCOUNT_CREATED, FEATURE_USED, ONBOARDING_STEP, SESSION_STARTED
 from growthlens.functions.dates import parse_epoch_seconds, period_start, timestamp_text
-from growthlens.functions.properties import json_object, property_values
+from growthlens.functions.properties import json_object, property_source
 from growthlens.functions.text import column_named, null_if_blank, null_if_empty
 from growthlens.operators.reshape import running_total, with_column_once
 from growthlens.operators.skew import lookup
@@ -92,8 +92,9 @@ def flatten_events(
     keys: Sequence[str] = EXPORTED_PROPERTIES,
 ) -> DataFrame:
     """The wide export: one all-text row per distinct event, with user `attributes` and property `keys` as columns."""
+    source, as_values = property_source(events, keys)
     wanted = _exportable(events, event_types).select(
-        "event_id", "user_id", "event_name", "event_timestamp", "product", "properties"
+        "event_id", "user_id", "event_name", "event_timestamp", "product", source.alias("properties")
     )
     with_user = lookup(
         wanted.distinct(), users.select("user_id", *attributes), ["user_id"], spread_by="event_id", hot_keys_from=wanted
@@ -106,7 +107,7 @@ def flatten_events(
         **{name: F.col(name) for name in ("product", *attributes)},
         **{key: F.col("bag")[key] for key in keys},
     }
-    return with_column_once(with_user, "bag", property_values(keys)).select(
+    return with_column_once(with_user, "bag", as_values("properties")).select(
         *[null_if_empty(value.cast("string")).alias(name) for name, value in columns.items()]
     )
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from growthlens.domain import FEATURE_USED, FEATURES
 from growthlens.functions.numeric import is_true, percent, percent_of_rows, ratio
-from growthlens.functions.properties import property_value
+from growthlens.functions.properties import event_property
 from growthlens.functions.text import null_if_empty
 from growthlens.operators.activity import USAGE_MEASURES, active_sessions, usage_per_user
 from growthlens.operators.medians import exact_medians
@@ -133,7 +133,7 @@ def feature_breakdown(events: DataFrame, *, by: Sequence[str] = ("product",)) ->
     outer_total = F.sum("event_count").over(Window.partitionBy(by[0]))
     return (
         events.where(F.col("event_name") == FEATURE_USED)
-        .select("event_id", "user_id", *by, property_value("feature_name").alias("feature_name"))
+        .select("event_id", "user_id", *by, event_property(events, "feature_name").alias("feature_name"))
         .distinct()
         .groupBy(*by, null_if_empty("feature_name").alias("feature_name"))
         .agg(F.count("*").alias("event_count"), F.count_distinct("user_id").alias("user_count"))

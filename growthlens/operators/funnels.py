@@ -19,7 +19,7 @@ from growthlens.domain import (
 )
 from growthlens.functions.dates import midnight, whole_seconds_between
 from growthlens.functions.numeric import is_true, percent, total, whole_quotient
-from growthlens.functions.properties import property_value
+from growthlens.functions.properties import event_property, property_value
 from growthlens.operators.reshape import running_total, spread_rows, union_all
 from growthlens.operators.skew import lookup
 
@@ -44,7 +44,7 @@ def onboarding_times(events: DataFrame, steps: Sequence[str] = (PROFILE_SETUP, F
     """Per user with an onboarding event, `<step>_at`: when they first completed each of `steps`."""
     return (
         events.where(F.col("event_name") == ONBOARDING_STEP)
-        .select("user_id", "event_timestamp", property_value("step_name").alias("step"))
+        .select("user_id", "event_timestamp", event_property(events, "step_name").alias("step"))
         .groupBy("user_id")
         .agg(*[F.min(F.when(F.col("step") == step, F.col("event_timestamp"))).alias(f"{step}_at") for step in steps])
     )

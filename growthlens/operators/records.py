@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -49,6 +51,24 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select("file_name", "line_text", "reason")
 
 
+def distinct_records(records: DataFrame, required: Sequence[str]) -> DataFrame:
+    """Each distinct record with its number of `copies`, and a `reason` to set it aside if it lacks a `required` value."""
+    reason = F.coalesce(*[F.when(F.col(name).isNull(), f"missing_{name}") for name in required])
+    return records.groupBy(*records.columns).agg(F.count("*").alias("copies")).withColumn("reason", reason)
+
+
+def contested_ids(distinct: DataFrame, id_column: str) -> DataFrame:
+    """The ids that differing records share, among the `distinct_records` that are not set aside already."""
+    versions = distinct.where(F.col("reason").isNull()).groupBy(id_column).count()
+    return versions.where(F.col("count") > 1).select(id_column, F.lit(f"conflicting_{id_column}").alias("conflict"))
+
+
+def with_conflicts(distinct: DataFrame, contested: DataFrame) -> DataFrame:
+    """Give every record of the `contested_ids` a `reason`, since nothing says which of them is right."""
+    judged = distinct.join(contested, contested.columns[0], "left")
+    return judged.withColumn("reason", F.coalesce("reason", "conflict")).drop("conflict")
+
+
 def detect_csv_schema(lines: DataFrame) -> DataFrame:
     """The most frequent type in each column of each delivered table, going by all of its values.
 

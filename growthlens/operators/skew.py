@@ -1,9 +1,9 @@
-"""Row-level joins that stay balanced when one key owns a large share of the rows."""
+"""Joins and rollups that stay balanced when one key owns a large share of the rows."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,9 @@ HOT_SHARE = 0.001
 MIN_SALTS = 1_024
 SALTS_PER_PARTITION = 4
 
+# Marks, in loaded sessions, those of the accounts that have too many to lie in a bucket.
+IS_CROWDED = "is_crowded"
+
 
 def lookup(
     facts: DataFrame,
@@ -42,9 +45,8 @@ def lookup(
     if _fits_broadcast(dimension):
         return facts.join(dimension, list(on), how)
 
-    key_hash = F.xxhash64(*on)
-    keys = (facts if hot_keys_from is None else hot_keys_from).select(key_hash.alias("key_hash"))
-    salts = F.coalesce(_salts_of_hot_keys(keys)[key_hash], F.lit(1))
+    hot_salts = _salts_of_hot_keys(facts if hot_keys_from is None else hot_keys_from, on)
+    salts = F.coalesce(hot_salts[F.xxhash64(*on)], F.lit(1))
     fact_salt = F.pmod(F.hash(spread_by, F.spark_partition_id()), salts)
     dimension_salts = F.sequence(F.lit(0), salts - 1)
     return (
@@ -54,14 +56,31 @@ def lookup(
     )
 
 
-def _salts_of_hot_keys(keys: DataFrame) -> Column:
-    """A map from each `key_hash` above `HOT_SHARE` to a number of salts in proportion to its rows."""
+def per_account(sessions: DataFrame, rollup: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """`rollup(sessions)`, for a rollup that never mixes accounts.
+
+    Where a load has set crowded accounts apart, the others are rolled up within their buckets, and
+    only the crowded ones through a shuffle.
+    """
+    if IS_CROWDED not in sessions.columns:
+        return rollup(sessions)
+    return rollup(sessions.where(~F.col(IS_CROWDED))).union(rollup(sessions.where(IS_CROWDED)))
+
+
+def frequent_keys(rows: DataFrame, key: Sequence[str]) -> tuple[dict[int, int], int]:
+    """The estimated rows of each of the 1,000 most frequent keys, by its `xxhash64`, and the number of all rows."""
     most = round(1 / HOT_SHARE)
-    frequent = F.call_function("approx_top_k", F.col("key_hash"), F.lit(most), F.lit(10 * most))
-    counts, n_rows = keys.agg(frequent, F.count("*")).first()
-    slices = max(SALTS_PER_PARTITION * int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions")), MIN_SALTS)
+    frequent = F.call_function("approx_top_k", F.xxhash64(*key), F.lit(most), F.lit(10 * most))
+    counts, n_rows = rows.agg(frequent, F.count("*")).first()
+    return dict(counts or []), n_rows
+
+
+def _salts_of_hot_keys(rows: DataFrame, on: Sequence[str]) -> Column:
+    """A map from the hash of each key above `HOT_SHARE` to a number of salts in proportion to its rows."""
+    counts, n_rows = frequent_keys(rows, on)
+    slices = max(SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MIN_SALTS)
     threshold = max(1, HOT_SHARE * n_rows)
-    salts = {key: math.ceil(slices * count / n_rows) for key, count in counts or [] if count > threshold}
+    salts = {key: math.ceil(slices * count / n_rows) for key, count in counts.items() if count > threshold}
     return F.map_from_arrays(F.lit(list(salts)).cast("array<long>"), F.lit(list(salts.values())).cast("array<int>"))
 
 

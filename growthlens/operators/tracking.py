@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from growthlens.functions.properties import let, property_texts, typed_properties
+from growthlens.functions.properties import PARSED_PROPERTIES, let, property_texts, typed_properties
 from growthlens.operators.skew import lookup
 
 # The plainest spellings of a non-empty value: a string without quotes or escapes, and a 64-bit integer.
@@ -33,7 +33,8 @@ def tracking_findings(events: DataFrame, tracking_plan: DataFrame) -> DataFrame:
         .when(F.rlike("properties", "clean_pattern"), F.array())
         .otherwise(let(F.transform_values(typed_properties(), _kind_of), _findings_of))
     )
-    with_rules = lookup(events.distinct(), rules, ["event_name"], spread_by="event_id", hot_keys_from=events)
+    distinct = events.drop(PARSED_PROPERTIES).distinct()
+    with_rules = lookup(distinct, rules, ["event_name"], spread_by="event_id", hot_keys_from=events)
     # Spark compiles a pattern anew whenever it differs from the last row's.
     return with_rules.sortWithinPartitions("event_name").select(*events.columns, findings.alias("findings"))
 

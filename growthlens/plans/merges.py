@@ -83,7 +83,7 @@ FROM winners
 def incremental_event_load(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Load events month by month as they arrived, restating the totals of the dates that each month touches."""
     loader = EventLoader(spark, target or scratch_folder(spark, "event_load"))
-    loader.load_by_month(Warehouse(spark, source).events)
+    loader.load_by_month(Warehouse(spark, source).table("app_events"))
     return loader.history().select(F.col("delivery").try_cast("date").alias("load_month"), "*").drop("delivery")
 
 

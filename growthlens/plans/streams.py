@@ -37,7 +37,8 @@ def _one_store_per_core(spark: SparkSession) -> int:
 def stream_event_ingest(spark: SparkSession, source: str) -> DataFrame:
     """Stream events into a date-partitioned table exactly once, and count what it holds."""
     target = scratch_folder(spark, "ingest")
-    replay(Warehouse(spark, source).events, lambda rows: events.ingest_events(rows, target), arrival="received_at")
+    log = Warehouse(spark, source).table("app_events")
+    replay(log, lambda rows: events.ingest_events(rows, target), arrival="received_at")
     return events.ingest_summary(spark, target)
 
 
@@ -65,7 +66,8 @@ FROM {TIMED_EXPORT_ROWS} GROUP BY 1, 2
 def stream_daily_active_users(spark: SparkSession, source: str) -> DataFrame:
     """Keep daily active users, sessions and messages per product current from the session stream."""
     data, target = Warehouse(spark, source), scratch_folder(spark, "daily_activity")
-    replay(data.sessions, lambda rows: activity.track_daily_activity(rows, target), arrival="session_start")
+    history = data.table("app_sessions")
+    replay(history, lambda rows: activity.track_daily_activity(rows, target), arrival="session_start")
     return activity.daily_activity(spark, target)
 
 
@@ -80,7 +82,7 @@ def stream_inactivity_alerts(spark: SparkSession, source: str) -> DataFrame:
     """Keep the alerts for users idle for 14 and for 30 days, withdrawing those that a late session disproves."""
     data, target = Warehouse(spark, source), scratch_folder(spark, "alerts")
     job, stores = partial(activity.track_inactivity, target=target), _one_store_per_core(spark)
-    replay(data.sessions, job, arrival="session_start", state_stores=stores)
+    replay(data.table("app_sessions"), job, arrival="session_start", state_stores=stores)
     return activity.standing_alerts(spark, target)
 
 

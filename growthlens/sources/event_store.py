@@ -7,6 +7,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from growthlens.functions.properties import PARSED_PROPERTIES
 from growthlens.sources.table import Table, append_unseen
 from growthlens.sources.warehouse import Warehouse, maintained_path
 
@@ -20,7 +21,7 @@ class EventStore:
 
     def add(self, events: DataFrame, *, label: str) -> None:
         """Store once each of `events` that is neither loaded nor added. Repeating the latest `label` does nothing."""
-        dated = events.withColumn("event_date", F.to_date("event_timestamp"))
+        dated = events.drop(PARSED_PROPERTIES).withColumn("event_date", F.to_date("event_timestamp"))
         append_unseen(self.added, dated, ["event_id"], label=label, also_in=self._loaded_on)
 
     def around_last_addition(self) -> DataFrame:

@@ -6,6 +6,7 @@ loads keep their tables beside the ones that they change, so the next full load
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
@@ -15,8 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from growthlens.domain import REPORT_DATE
+from growthlens.functions.properties import PARSED_PROPERTIES, parsed_properties
+from growthlens.operators.reshape import small_table
+from growthlens.operators.skew import IS_CROWDED
 from growthlens.sources import schemas
+from growthlens.sources.file_sets import FileSet
 from growthlens.sources.folders import Folder
+from growthlens.sources.layout import Layout
 from growthlens.sources.publishing import COMMITS, published, table_path
 from growthlens.sources.table import Table
 
@@ -44,9 +50,12 @@ class SchemaMismatch(ValueError):
     """A stored table lacks a declared column or holds it with another type."""
 
 
-def load_table(spark: SparkSession, name: str, source: str) -> DataFrame:
-    """Scan one table of `source`."""
-    return Warehouse(spark, source).table(name)
+def load_table(spark: SparkSession, name: str, source: str, *, ids: Collection[str] | None = None) -> DataFrame:
+    """Scan one table of `source`, or look up the rows of a core table whose first column is one of `ids`.
+
+    Loaded accounts, and merged accounts and subscriptions, are read only in the buckets of those ids.
+    """
+    return Warehouse(spark, source).table(name, ids)
 
 
 def maintained_path(spark: SparkSession, warehouse: str, name: str) -> str:
@@ -62,11 +71,12 @@ class Warehouse:
     source: str
     as_of: date = REPORT_DATE
 
-    def table(self, name: str) -> DataFrame:
-        """The declared columns of the table `name`, or all columns of one that has no declared schema."""
+    def table(self, name: str, ids: Collection[str] | None = None) -> DataFrame:
+        """The declared columns of the table `name`, or all if none are declared. For `ids`, see `load_table`."""
         declared = _DECLARED.get(name)
-        rows = self._open(name, declared)
-        return rows.select(*declared.names) if declared and rows.columns != declared.names else rows
+        rows = self._open(name, declared, ids)
+        rows = rows.select(*declared.names) if declared and rows.columns != declared.names else rows
+        return rows if ids is None else rows.where(F.col(rows.columns[0]).isin(list(ids)))
 
     @cached_property
     def users(self) -> DataFrame:
@@ -75,13 +85,13 @@ class Warehouse:
 
     @cached_property
     def sessions(self) -> DataFrame:
-        """One row per session; rows with the same `session_id` are copies."""
-        return self.table("app_sessions")
+        """One row per session; rows with the same `session_id` are copies. A load may have marked crowded accounts."""
+        return self._for_reports("app_sessions", IS_CROWDED)
 
     @cached_property
     def events(self) -> DataFrame:
-        """The event log; rows with the same `event_id` are copies."""
-        return self.table("app_events")
+        """The event log; rows with the same `event_id` are copies. A load also brings their properties parsed."""
+        return self._for_reports("app_events", PARSED_PROPERTIES)
 
     @cached_property
     def subscriptions(self) -> DataFrame:
@@ -102,33 +112,48 @@ class Warehouse:
 
     def register_views(self) -> None:
         """Make the core tables available to `spark.sql` as users, sessions, events and subscriptions."""
-        for view in ("users", "sessions", "events", "subscriptions"):
-            getattr(self, view).createOrReplaceTempView(view)
+        for name in CORE_TABLES:
+            self.table(name).createOrReplaceTempView(name.removeprefix("app_"))
 
     def version(self) -> str:
         """A text that changes whenever a file of a core table is added, removed or rewritten."""
         names = [name for table in CORE_TABLES for name in (f"{table}.parquet", table) if self._snapshot.exists(name)]
-        paths = [f"{self._snapshot.path}/{name}" for name in names]
-        files = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
-        return str(files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
+        return str(FileSet(self.spark, [f"{self._snapshot.path}/{name}" for name in names]).summary.version)
 
-    def loaded(self, name: str, schema: StructType | None = None) -> DataFrame | None:
+    def loaded(self, name: str) -> DataFrame | None:
         """The rows of the table `name` as they were loaded, without later changes, if it was loaded at all."""
-        return self._scan(name, schema) if self._snapshot.exists(f"{name}.parquet") else None
+        return self._scan(name, _DECLARED.get(name)) if self._snapshot.exists(f"{name}.parquet") else None
+
+    def _for_reports(self, name: str, aid: str) -> DataFrame:
+        """The declared columns, and one by which reports save work if the layout of the load has it."""
+        rows = self._open(name, _DECLARED[name])
+        columns = [*_DECLARED[name].names, *({aid} & set(rows.columns))]
+        return rows if rows.columns == columns else rows.select(*columns)
 
-    def _open(self, name: str, schema: StructType | None = None) -> DataFrame:
+    def _open(self, name: str, schema: StructType | None = None, ids: Collection[str] | None = None) -> DataFrame:
         """The current rows. A merged table holds all of its rows; added events lie beside the loaded ones."""
         if not self._snapshot.exists(f"{name}/{COMMITS}"):
             return self._scan(name, schema)
-        rows = Table(self.spark, f"{self._snapshot.path}/{name}").read()
-        if name == "app_events" and (loaded := self.loaded(name, schema)) is not None:
-            return loaded.unionByName(rows, allowMissingColumns=True)
+        table = Table(self.spark, f"{self._snapshot.path}/{name}")
+        if table.buckets and ids is not None:
+            rows = table.read_around(small_table(self.spark, [(id_,) for id_ in ids], schema[:1]))
+        else:
+            rows = table.read()
+        if name == "app_events" and self._snapshot.exists(f"{name}.parquet"):
+            added = rows.withColumn(PARSED_PROPERTIES, parsed_properties()) if self._layout else rows
+            return self._scan(name, schema).unionByName(added, allowMissingColumns=True)
         return rows.where(~F.col("is_deleted")) if "is_deleted" in rows.columns else rows
 
     def _scan(self, name: str, schema: StructType | None) -> DataFrame:
-        """A `schema` spares the job that would infer one."""
-        reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.parquet(table_path(self._snapshot.path, name))
+        """A `schema` spares the job that would infer one. A loaded table may have no file to infer it from."""
+        path = table_path(self._snapshot.path, name)
+        if name in CORE_TABLES and self._layout:
+            return self._layout.read(self.spark, name, path, _DECLARED[name])
+        return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(path)
+
+    @cached_property
+    def _layout(self) -> Layout | None:
+        return Layout.of(self._snapshot)
 
     @cached_property
     def _snapshot(self) -> Folder:

@@ -9,21 +9,24 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from growthlens.jobs.loading import RefusedDelivery, ingest_tables, publish_csv_extract
+from growthlens.jobs import loading
+from growthlens.jobs.loading import RefusedDelivery, ingest_tables, publish_csv_extract, screen_delivery
 from growthlens.operators.kpis import executive_kpis
 from growthlens.operators.profiling import file_inventory
 from growthlens.operators.records import parse_records
 from growthlens.operators.reshape import small_table
 from growthlens.runtime import session_override
 from growthlens.sources import schemas
-from growthlens.sources.csv_files import read_csv, verify_round_trip, write_csv
-from growthlens.sources.deliveries import reading_deliveries, unpack_delivery
+from growthlens.sources.csv_files import read_csv, verify_round_trip, write_csv, write_csv_with_checksum
+from growthlens.sources.deliveries import assemble_files, first_line, reading_deliveries, unpack_delivery
+from growthlens.sources.file_sets import FileSet
 from growthlens.sources.publishing import published, read_published
 from growthlens.sources.table import Table
 from growthlens.sources.warehouse import Warehouse, load_table
 from tests.awkward_tables import GOOD_LINES, HEADERS, write_delivery
 from tests.builders import at, event, user, values
 from tests.comparison import assert_same_rows
+from tests.measures import bytes_read_by
 
 # Every text of up to three of the characters that CSV writers and readers stumble over.
 TRICKY_TEXTS = ["".join(letters) for size in (1, 2, 3) for letters in product('a," \\\n\r\t#🜁', repeat=size)]
@@ -70,20 +73,30 @@ def test_an_extract_spells_values_plainly_and_a_rerun_replaces_it(spark, frames,
 
 
 @pytest.mark.parametrize("read_back", [[user("a")], [user("a"), user("a ")], [user("a")] * 3])
-def test_a_lost_changed_or_added_row_fails_the_round_trip(frames, read_back):
+def test_a_lost_changed_or_added_row_fails_the_round_trip(frames, tmp_path, read_back):
+    written = write_csv_with_checksum(frames.users(user("a"), user("a")), str(tmp_path / "out"))
     with pytest.raises(ValueError, match="read back"):
-        verify_round_trip(frames.users(user("a"), user("a")), frames.users(*read_back))
+        verify_round_trip(written, frames.users(*read_back))
 
 
-def test_one_large_file_is_split_over_tasks_unless_a_field_spans_lines(spark, tmp_path):
-    texts = [text for text in TRICKY_TEXTS if "\n" not in text]
-    for name, rows in {"split": texts, "whole": [*texts, 'a"\n"b']}.items():
-        written = small_table(spark, [(text, text) for text in rows], "first string, last string")
-        write_csv(written.coalesce(1), str(tmp_path / name))
-        with session_override(spark, "spark.sql.files.maxPartitionBytes", "3000"):
-            read_back = read_csv(spark, str(tmp_path / name))
-            assert (read_back.select(F.spark_partition_id()).distinct().count() > 1) == (name == "split")
-            assert_same_rows(read_back.collect(), written.collect())
+def test_an_extract_scans_its_source_once(spark, tmp_path):
+    scanned = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    profile = publish_csv_extract(spark, {"ids": spark.range(900).mapInArrow(counting, "id long")}, str(tmp_path))
+    assert values(profile, "row_count") == [900] and scanned.value == 900
+
+
+def test_an_extract_in_which_a_value_changed_its_column_is_not_published(spark, tmp_path, monkeypatch):
+    rows, read_back = small_table(spark, [("x", None)], "a string, b string"), loading.read_written_csv
+    monkeypatch.setattr(loading, "read_written_csv", lambda *where: read_back(*where).selectExpr("b AS a", "a AS b"))
+    with pytest.raises(ValueError, match="read back"):
+        publish_csv_extract(spark, {"pairs": rows}, str(tmp_path))
+    assert published(spark, str(tmp_path)) == str(tmp_path)
 
 
 def test_types_are_inferred_only_on_request(spark, tmp_path):
@@ -118,6 +131,37 @@ def test_a_file_unpacked_in_parts_is_still_one_file(spark, tmp_path):
     assert sorted(row.line_text for row in read_records(spark, folder)) == sorted(texts[1:])
 
 
+def test_files_are_assembled_by_many_tasks_and_a_large_one_has_its_own(spark, tmp_path):
+    sizes = {f"f{number}": [200_000] for number in range(63)} | {"large": [2_000_000] * 3}
+    for name, part_sizes in sizes.items():
+        for number, size in enumerate(part_sizes):
+            folder = tmp_path / f"parts/table=_t/file=_{name}/part={number}"
+            folder.mkdir(parents=True)
+            (folder / "lines.txt").write_text(str(number) * size)
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+    with session_override(spark, "spark.sql.files.maxPartitionBytes", "6000000"):
+        files = assemble_files(FileSet(spark, [str(tmp_path / "parts")]), str(tmp_path / "whole"))
+        loads = files.groupBy(F.spark_partition_id()).agg(F.sum("size"), F.count("*")).collect()
+    assert len(loads) >= 8 and sum(load[2] for load in loads) == 64 and max(load[1:] for load in loads) == (6e6, 1)
+    assert (tmp_path / "whole/table=_t/file=_large.txt").read_text() == "".join(digit * 2_000_000 for digit in "012")
+
+
+@pytest.mark.parametrize("header", ["a,b", "", "a,b\r", "wide," * 3_000], ids=["short", "blank", "CR LF", "long"])
+def test_a_header_is_found_in_the_first_kilobytes(header):
+    stream = io.BytesIO(f"\ufeff{header}\n".encode() + b"line\n" * 1_000_000)
+    assert first_line(stream) == header and stream.tell() < len(header) + 5_000
+    assert first_line(io.BytesIO(b"")) is None and first_line(io.BytesIO(b"no end")) == "no end"
+
+
+def test_a_load_reads_its_delivery_about_once(spark, tmp_path):
+    source = write_delivery(tmp_path / "delivery")
+    for number in range(4):
+        line = GOOD_LINES["events"].replace("{}", "x" * 5_000)
+        Path(source, f"events_{number}.csv").write_text("\n".join([HEADERS["events"], *[line] * 500]))
+    one_scan = bytes_read_by(spark, lambda: spark.read.text(source).count())
+    assert one_scan < bytes_read_by(spark, lambda: ingest_tables(spark, source, f"{tmp_path}/out")) < 1.1 * one_scan
+
+
 @pytest.fixture
 def delivery(tmp_path) -> str:
     """Plain files with CR LF line ends and no subscriptions. The damaged lines are made up for the test."""
@@ -186,3 +230,14 @@ def test_a_wrong_header_publishes_nothing(spark, tmp_path, content, refusal):
         ingest_tables(spark, source, target)
     assert published(spark, target) == good and Warehouse(spark, target).users.count() == 1
     assert values(Table(spark, f"{target}/refusals").read(), "file_name", "reason") == [refusal]
+
+
+def test_screening_reports_line_ends_and_what_is_stored_after_a_refusal(spark, delivery, tmp_path):
+    def screen() -> dict:
+        report = screen_delivery(spark, delivery, str(tmp_path / "warehouse"), allow_missing=True)
+        return {row.table_name: row[1:] for row in report.collect()}
+
+    stored = {"users": (1, 1, 35), "sessions": (1, 1, 11), "events": (2, 0, 42), "subscriptions": (0, 0, 0)}
+    assert screen() == {name: ("published", name != "subscriptions", *sizes) for name, sizes in stored.items()}
+    Path(delivery, "users.csv").write_text("not,the,header\n")
+    assert screen() == {name: ("refused", name in ("sessions", "events"), *sizes) for name, sizes in stored.items()}

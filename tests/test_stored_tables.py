@@ -1,5 +1,6 @@
 """Publishing, merging and incremental loading: what is stored after reruns, replays and failures."""
 
+import shutil
 from pathlib import Path
 
 import pytest
@@ -10,14 +11,17 @@ from growthlens.jobs.dashboards import backfill_weekly_kpis, refresh_executive_d
 from growthlens.jobs.incremental import EventLoader
 from growthlens.jobs.loading import ingest_tables
 from growthlens.jobs.merges import SessionStore, SubscriptionStore, UserStore
+from growthlens.jobs.refresh import refresh_warehouse
 from growthlens.runtime import scratch_folder, session_default, temporary_folder
-from growthlens.sources.publishing import read_published
+from growthlens.sources.folders import Folder
+from growthlens.sources.publishing import CommitLog, read_published
 from growthlens.sources.table import Table
-from growthlens.sources.warehouse import SchemaMismatch, Warehouse
+from growthlens.sources.warehouse import SchemaMismatch, Warehouse, load_table
 from tests.awkward_tables import write_delivery
 from tests.builders import at, day, event, session, subscription, user, values, write_tables
 from tests.comparison import assert_same_rows
 from tests.faults import Crash, crash_at_commit
+from tests.measures import table_rows_read
 
 
 def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark, tmp_path):
@@ -240,3 +244,71 @@ def test_a_backfill_replaces_its_own_mondays_and_keeps_the_others(spark, tmp_pat
     assert (first, second) == ((day(1), 1, 1, 0, 0, 0, 0, 0), (day(8), 2, 1, 0, 0, 1, 1, 20))
     assert third == (day(15), 2, 0, 1, 0, 1, 0, 0)
     assert backfill(2, 21, app_users=[user("c", signup_date=day(9))]) == [first, (day(15), 1, 0, 0, 0, 1, 0, 0)]
+
+
+def test_a_change_or_a_lookup_of_one_key_reads_one_bucket(spark, frames, tmp_path):
+    store = UserStore(spark, str(tmp_path))
+    store.create(frames.users(*[user(str(number)) for number in range(1_600)]))
+    update = frames.table("user_updates", user("7", country="NO", update_id=1, changed_at=at(), is_deleted=False))
+    in_bucket = store.table.read(store.table.partitions_of(update)).count()
+    with table_rows_read("app_users") as n_read:
+        store.merge(update)
+    assert n_read() == in_bucket < 150
+    with table_rows_read("app_users") as n_read:
+        assert values(load_table(spark, "app_users", str(tmp_path), ids=["7"]), "user_id", "country") == [("7", "NO")]
+    assert n_read() == in_bucket + 1
+
+
+def test_buckets_are_split_as_a_table_grows_and_every_key_is_still_found(spark, tmp_path, monkeypatch):
+    def rows(count: int, value: int):
+        return spark.range(count).withColumn("value", F.lit(value))
+
+    table = Table(spark, str(tmp_path), key=["id"], bucketed=True)
+    table.append(rows(16_000, 0))
+    table.append(rows(50, 1))
+    monkeypatch.setattr("growthlens.sources.table.BUCKET_BYTES", 1_000)
+    table.append(rows(5, 2))
+    reopened = Table(spark, str(tmp_path))
+    assert reopened.buckets >= 64
+    assert dict(reopened.read().groupBy("value").count().collect()) == {0: 15_950, 1: 45, 2: 5}
+    around = dict(reopened.read_around(spark.range(4, 6)).collect())
+    assert (around[4], around[5]) == (2, 1) and len(around) < 700
+
+
+def test_the_newest_row_wins_across_the_millionth_commit(spark, tmp_path):
+    Table(spark, str(tmp_path), key=["id"]).append(spark.range(1).withColumn("value", F.lit("first")))
+    shutil.copy(tmp_path / "_commits/000000000001.json", tmp_path / "_commits/000000999998.json")
+    for value in ("older", "newer"):
+        Table(spark, str(tmp_path)).append(spark.range(1).withColumn("value", F.lit(value)))
+    table = Table(spark, str(tmp_path))
+    assert table.version == 1_000_000 and values(table.read(), "value") == ["newer"]
+
+
+def test_the_latest_of_many_commits_is_found_without_listing_them(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("growthlens.sources.publishing.COMMITS_PER_MILESTONE", 20)
+    listed, last_name, log = [], Folder.last_name, CommitLog(spark, str(tmp_path))
+    monkeypatch.setattr(Folder, "last_name", lambda folder, glob: listed.append(glob) or last_name(folder, glob))
+    for number in range(1, 45):
+        log.commit({"number": number})
+        assert CommitLog(spark, str(tmp_path)).latest == {"number": number}
+    assert listed.count("_commits/*.json") == 19
+
+
+def test_a_refresh_by_hand_in_which_every_event_is_late(spark, tmp_path):
+    late = event("a", "x", at(9))
+    tables = {
+        "app_users": [user("a", d7_retained=True), user("b")],
+        "app_sessions": [session("a", session_id="s", message_count=2), session("b", session_type="bounce")],
+        "app_events": [late, late, event("b", "x", at(8))],
+        "subscriptions": [subscription("a", subscription_id="old")],
+        "user_updates": [user("a", update_id=1, changed_at=at(), is_deleted=True)],
+        "session_feed": [session("a", session_id="s", report_id=1, message_count=5), session("b", report_id=2)],
+        "plan_changes": [subscription("a", subscription_id="old", change_id=1), subscription("b", change_id=2)],
+        "plan_prices": [{"plan_type": "pro", "price_usd": 9}],
+    }
+    source = write_tables(tmp_path, tables)
+    assert sorted(refresh_warehouse(spark, source, source, f"{tmp_path}/warehouse", cutoff=day(5)).collect()) == [
+        ("loaded", "p", 2, 1, 1, 2, 0, 20),
+        ("reloaded", "p", 2, 1, 1, 2, 2, 20),
+        ("updated", "p", 1, 0, 2, 6, 2, 18),
+    ]
