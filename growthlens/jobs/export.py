@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -13,21 +15,15 @@ from pyspark.sql import functions as F
 
 from growthlens.functions.dates import epoch_date
 from growthlens.functions.numeric import or_zero, whole_quotient
-from growthlens.operators.batching import (
-    BATCH_SIZE,
-    REQUESTS_PER_SECOND,
-    SENT,
-    Sender,
-    batch_events,
-    gather_batches,
-    number_in_place,
-)
+from growthlens.operators.batching import BATCH_SIZE, REQUESTS_PER_SECOND, SENT, Sender, batch_events, gather_batches
+from growthlens.operators.checksums import checksum, with_checksum
 from growthlens.operators.export import event_envelopes, flatten_events
 from growthlens.operators.reshape import running_total
 from growthlens.runtime import share_library, temporary_folder
-from growthlens.sources.csv_files import read_csv, read_written_csv, write_csv
+from growthlens.sources.csv_files import read_csv_files, read_written_csv, write_csv
+from growthlens.sources.file_sets import FileSet
 from growthlens.sources.folders import Folder
-from growthlens.sources.publishing import CommitLog, published, publishing
+from growthlens.sources.publishing import is_published, materialize, published, publishing
 from growthlens.sources.receivers import Receiver, read_batches
 from growthlens.sources.table import Table
 from growthlens.sources.task_files import create_file, file_exists, open_file
@@ -36,6 +32,9 @@ _BATCH_SIZES = "batch_no long, event_count long"
 # A batch has a `file` if it was written before its number was known. Any other is named by its number.
 _MANIFEST = f"{_BATCH_SIZES}, file string"
 
+# The file, beside an upload's batches, that says what they were cut from.
+_ORIGIN = "_origin.json"
+
 # The running totals of a ledger are taken in pages of this many batches, side by side.
 _LEDGER_PAGE = 100_000
 
@@ -123,83 +122,118 @@ def _write_full_batches(envelopes: DataFrame, folder: str, size: int) -> DataFra
 
 
 def _store_batches(envelopes: DataFrame, folder: str, size: int) -> None:
-    """Write batches in any order, and their manifest. Only the leftovers, under one batch per task, are shuffled."""
-    cut = _write_full_batches(envelopes, folder, size).withColumn("is_written", F.col("file").isNotNull())
-    with temporary_folder(envelopes.sparkSession, "batches") as scratch:
-        numbered = number_in_place(cut, within=["is_written"], scratch=scratch)
-        full = numbered.where("is_written").select(
-            (F.col("position") + 1).alias("batch_no"), F.lit(size).cast("long").alias("event_count"), "file"
+    """Write batches in any order, and their manifest. Only the leftovers, under one batch per task, are shuffled.
+
+    Files and leftovers are numbered from three counts per task, which are all that is collected.
+    """
+    spark, serial = envelopes.sparkSession, F.col("serial")
+    local_numbers = {"task": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
+    with temporary_folder(spark, "batches") as scratch:
+        cut = materialize(_write_full_batches(envelopes, folder, size).withColumns(local_numbers), f"{scratch}/rows")
+        counts = cut.groupBy("task").agg(F.min(serial), F.count("file"), F.count("envelope")).toArrow()
+        task, first, n_files, n_left = (column.to_numpy() for column in counts.columns)
+        shifts = {"file_shift": np.cumsum(n_files) - n_files, "rest_shift": np.cumsum(n_left) - n_left - n_files}
+        shifts = pa.table({"task": task} | {name: shift - first for name, shift in shifts.items()})
+        numbered = cut.join(spark.createDataFrame(shifts), "task")
+        full = numbered.where(F.col("file").isNotNull()).select(
+            (serial + F.col("file_shift") + 1).alias("batch_no"), F.lit(size).cast("long").alias("event_count"), "file"
         )
-        pooled = gather_batches(numbered.where(~F.col("is_written")), size=size)
-        rest = _write_batch_files(pooled.withColumn("batch_no", F.col("batch_no") + full.count()), folder)
-        full.unionByName(rest, allowMissingColumns=True).write.parquet(f"{folder}/manifest")
+        left_over = numbered.where(F.col("file").isNull()).withColumn("position", serial + F.col("rest_shift"))
+        pooled = gather_batches(left_over, size=size).withColumn("batch_no", F.col("batch_no") + int(n_files.sum()))
+        manifest = full.unionByName(_write_batch_files(pooled, folder), allowMissingColumns=True)
+        manifest.write.parquet(f"{folder}/manifest")
 
 
 class Upload:
-    """One resumable upload, whose batches, receipts and ledger live in the folder `state`.
+    """The current upload of the folder `state`: its batches, its receipts and its ledger.
 
     The batches are cut once and stored as files, so each keeps its number and content however often
-    the upload is stopped and resumed. A receipt is written straight after each answer, so a crash
-    or a lost executor repeats at most the one request that each task had in flight.
+    the upload is stopped, resumed or retried. A receipt is written straight after each answer, so a
+    crash or a lost executor repeats at most the one request that each task had in flight.
+
+    An upload belongs to its events and its token. Other events, or another token, start a new one
+    with a ledger of its own, in a new folder beside the earlier ones.
     """
 
     def __init__(self, spark: SparkSession, state: str):
         self._spark = spark
-        self._batches_target = f"{state}/batches"
-        self._receipts = Folder(spark, f"{state}/receipts")
-        self._ledger = Table(spark, f"{state}/ledger")
-
-    @property
-    def is_prepared(self) -> bool:
-        """Whether the batches have been cut."""
-        return bool(CommitLog(self._spark, self._batches_target).latest)
-
-    def prepare(self, wide_events: DataFrame, *, token: str, size: int = BATCH_SIZE) -> None:
-        """Cut `wide_events` into batches, unless an earlier run already has."""
-        if self.is_prepared:
-            return
-        with publishing(self._spark, self._batches_target) as folder:
-            _store_batches(event_envelopes(wide_events, constants={"token": token}), folder, size)
+        self._state = state
+
+    def prepare(
+        self, wide_events: DataFrame, *, token: str, size: int = BATCH_SIZE, files_version: str | None = None
+    ) -> None:
+        """Cut `wide_events` into the batches of a new upload, unless the current one has these events and token.
+
+        Events are compared by a checksum, in any order. That takes a pass over them, which is spared
+        if the `files_version` that they were read from is the same as before.
+        """
+        settings = hashlib.sha256(json.dumps([token, size, wide_events.columns]).encode()).hexdigest()
+        origin = json.loads(self._folder().read_text(_ORIGIN)) if is_published(self._spark, self._state) else {}
+        if origin.get("settings") == settings:
+            if (files_version and files_version == origin["files"]) or checksum(wide_events) == origin["events"]:
+                return
+        with publishing(self._spark, self._state) as folder:
+            observed, events_checksum = with_checksum(wide_events)
+            _store_batches(event_envelopes(observed, constants={"token": token}), folder, size)
+            origin = {"settings": settings, "files": files_version, "events": events_checksum()}
+            Folder(self._spark, folder).create_text(_ORIGIN, json.dumps(origin))
 
     def batches(self) -> DataFrame:
         """The `batch_no`, `event_count` and `file` of each stored batch."""
-        return self._spark.read.schema(_MANIFEST).parquet(f"{published(self._spark, self._batches_target)}/manifest")
+        return self._spark.read.schema(_MANIFEST).parquet(f"{self._folder().path}/manifest")
 
     def send(
-        self, receiver: Receiver, *, requests_per_second: float = REQUESTS_PER_SECOND, up_to_batch: int | None = None
+        self,
+        receiver: Receiver,
+        *,
+        requests_per_second: float = REQUESTS_PER_SECOND,
+        up_to_batch: int | None = None,
+        resend_failed: bool = False,
     ) -> None:
         """Hand the batches without a receipt to `receiver`, at no more than `requests_per_second` over all tasks.
 
         `up_to_batch` stops early, for instance at a daily quota. Throttled batches go again until
-        they are answered; those that failed stay failed.
+        they are answered. Those that failed stay failed, unless `resend_failed` gives each one more try.
         """
-        sender = Sender(receiver, requests_per_second, self._spark.sparkContext.defaultParallelism)
-        stored = Folder(self._spark, published(self._spark, self._batches_target)).uri()
-        receipts = self._receipts.make()
-
-        def send_once(batch_no: int, event_count: int, file: str | None) -> dict:
-            receipt = _batch_file(receipts, batch_no)
-            if file_exists(receipt):
-                with open_file(receipt) as stream:
-                    return json.load(stream)
+        sender = Sender.for_job(receiver, requests_per_second, self._spark, self._state)
+        stored, ledger = self._folder().uri(), self._ledger()
+        ledger_version = ledger.version
+
+        def send_once(batch_no: int, event_count: int, file: str | None, status: str | None = None) -> dict:
+            uri = _batch_file(f"{stored}/receipts", batch_no)
+            if file_exists(uri):
+                with open_file(uri) as stream:
+                    receipt = json.load(stream)
+                # Only a failure that the ledger already knows is tried again, and once however often a task is.
+                if not status or receipt["status"] == SENT or receipt["ledger_version"] == ledger_version:
+                    return receipt
             with open_file(f"{stored}/{file}" if file else _batch_file(stored, batch_no)) as stream:
                 outcome = sender.send(batch_no, event_count, stream.read().decode())
-            with create_file(receipt) as stream:
-                stream.write(json.dumps(outcome).encode())
+            with create_file(uri) as stream:
+                stream.write(json.dumps(outcome | {"ledger_version": ledger_version}).encode())
             return outcome
 
         pending = self.batches()
         if up_to_batch is not None:
             pending = pending.where(F.col("batch_no") <= up_to_batch)
-        if self._ledger.exists:
-            pending = pending.join(self._ledger.read(), "batch_no", "left_anti")
-        self._ledger.append(sender.for_each(pending, send_once))
+        if ledger.exists:
+            is_due = F.col("status").isNull() | ((F.col("status") != SENT) & resend_failed)
+            pending = pending.join(ledger.read().select("batch_no", "status"), "batch_no", "left").where(is_due)
+            if pending.isEmpty():
+                return
+        ledger.append(sender.for_each(pending, send_once))
+
+    def _folder(self) -> Folder:
+        return Folder(self._spark, published(self._spark, self._state))
+
+    def _ledger(self) -> Table:
+        return Table(self._spark, f"{self._folder().path}/ledger", key=["batch_no"])
 
     def ledger(self) -> DataFrame:
-        """The outcome of every batch tried so far, with running totals of events. Reading it sends nothing."""
+        """The latest outcome of every batch tried so far, with running totals of events. Reading it sends nothing."""
         is_sent = F.col("status") == SENT
         tallies = {"sent_so_far": is_sent, "failed_so_far": ~is_sent}
-        entries = self._ledger.read().withColumns(
+        entries = self._ledger().read().withColumns(
             {name: F.when(counts, F.col("event_count")).otherwise(0) for name, counts in tallies.items()}
             | {"page": whole_quotient(F.col("batch_no"), _LEDGER_PAGE)}
         )
@@ -225,14 +259,15 @@ def export_events(
     token: str,
     receiver: Receiver,
     requests_per_second: float = REQUESTS_PER_SECOND,
+    resend_failed: bool = False,
 ) -> DataFrame:
     """Upload the wide CSV export in `source` through `receiver`, and return the ledger.
 
     Every column of the header beyond the four key columns is a property. Calling this again with
-    the same `state` sends only what an interrupted run left over.
+    the same `state` sends only what an interrupted run left over, and with `resend_failed` the batches
+    that failed. If the events in `source` or the token have changed since, all is sent as a new upload.
     """
-    upload = Upload(spark, state)
-    if not upload.is_prepared:
-        upload.prepare(read_csv(spark, source), token=token)
-    upload.send(receiver, requests_per_second=requests_per_second)
+    files, upload = FileSet(spark, [published(spark, source)]), Upload(spark, state)
+    upload.prepare(read_csv_files(files), token=token, files_version=files.summary.version)
+    upload.send(receiver, requests_per_second=requests_per_second, resend_failed=resend_failed)
     return upload.ledger()

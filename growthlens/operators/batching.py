@@ -8,12 +8,14 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthlens.functions.numeric import whole_quotient
 from growthlens.operators.reshape import join_groups, running_total
 from growthlens.runtime import scratch_folder, share_library
+from growthlens.sources.folders import Folder
+from growthlens.sources.pauses import SharedPause
 from growthlens.sources.publishing import materialize
 from growthlens.sources.receivers import Receiver, Throttled
 
@@ -111,14 +113,24 @@ class Sender:
     """Hands batches to a `receiver` from several tasks that together keep to `requests_per_second`.
 
     Each task has a fixed share of the limit and waits out its interval before every request, retries
-    and its first one too. So the tasks need no contact, and a restarted one cannot crowd the last.
+    and its first one too. So the limit needs no contact, and a restarted task cannot crowd the last.
     A throttled batch goes again after ever longer waits; beyond `patience_seconds` the job fails.
+
+    A wait that the service itself names holds for the whole job. It is posted as the `pause`, which
+    every task looks at before every request.
     """
 
     receiver: Receiver
     requests_per_second: float = REQUESTS_PER_SECOND
     max_tasks: int = 1
     patience_seconds: float = 3_600
+    pause: SharedPause | None = None
+
+    @classmethod
+    def for_job(cls, receiver: Receiver, requests_per_second: float, spark: SparkSession, folder: str) -> Sender:
+        """A sender with up to a task per core, which share their pause through `folder`."""
+        pause = SharedPause(f"{Folder(spark, folder).make()}/paused_until")
+        return cls(receiver, requests_per_second, spark.sparkContext.defaultParallelism, pause=pause)
 
     def __post_init__(self) -> None:
         if not self.requests_per_second > 0:
@@ -138,15 +150,18 @@ class Sender:
     def send(self, batch_no: int, event_count: int, payload: str) -> dict:
         """The row of `OUTCOMES` of one batch, which succeeds or fails whole. Only throttling is retried."""
         outcome = {"batch_no": batch_no, "event_count": event_count}
-        wait, deadline = self.interval, time.monotonic() + self.patience_seconds
+        hold = self.pause.wait if self.pause else time.sleep
+        wait, waited, deadline = self.interval, 0, time.monotonic() + self.patience_seconds
         while True:
-            time.sleep(wait)
+            time.sleep(max(0, wait - waited))
+            hold(0)
             try:
                 rejection = self.receiver(batch_no, payload)
             except Throttled as throttled:
-                if time.monotonic() > deadline:
+                if time.monotonic() + throttled.retry_after > deadline:
                     raise
-                wait = max(self.interval, throttled.retry_after, min(1.5 * wait + 0.01, 60))
+                hold(waited := throttled.retry_after)
+                wait = max(self.interval, min(1.5 * wait + 0.01, 60))
             except Exception as error:
                 return outcome | {"status": ERROR, "message": str(error)}
             else:
@@ -174,5 +189,6 @@ def deliver_batches(
     A failure is recorded and the rest go on. Every action on the result sends again, and so does a
     retried task; `jobs.export.Upload` keeps receipts against both.
     """
-    sender = Sender(send, requests_per_second, batches.sparkSession.sparkContext.defaultParallelism)
+    spark = batches.sparkSession
+    sender = Sender.for_job(send, requests_per_second, spark, scratch_folder(spark, "senders"))
     return sender.for_each(batches.select("batch_no", "event_count", "payload"), sender.send)

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import time
 import urllib.error
 import urllib.request
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from email.utils import mktime_tz, parsedate_tz
 from http import HTTPStatus
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -45,13 +47,19 @@ def http_receiver(url: str, secret: str, *, timeout_seconds: float = 30) -> Rece
         with response:
             answer = response.read().decode(errors="replace")
             if response.status == HTTPStatus.TOO_MANY_REQUESTS:
-                wait = response.headers.get("Retry-After", "")
-                raise Throttled(int(wait) if wait.isdecimal() else 0)
+                raise Throttled(_seconds_to_wait(response.headers.get("Retry-After", "")))
             return None if response.status == HTTPStatus.OK else f"HTTP {response.status}: {answer}"
 
     return send
 
 
+def _seconds_to_wait(retry_after: str) -> float:
+    """The header holds either a number of seconds or a date."""
+    if moment := parsedate_tz(retry_after):
+        return max(0, mktime_tz(moment) - time.time())
+    return int(retry_after) if retry_after.isdecimal() else 0
+
+
 def folder_receiver(spark: SparkSession, folder: str, *, keep_repeats: bool = False) -> Receiver:
     """Store each batch in a shared `folder` as `batch-<number>-<digest>.json`.
 
@@ -79,16 +87,17 @@ def read_batches(spark: SparkSession, folder: str) -> DataFrame:
     return files.withColumns(columns).drop("value")
 
 
-def read_envelopes(spark: SparkSession, folder: str) -> DataFrame:
-    """`event_type`, `distinct_id`, `time` and `insert_id` of every envelope in the JSON arrays under `folder`."""
+def read_envelopes(spark: SparkSession, folder: str, *, properties: Sequence[str] = ()) -> DataFrame:
+    """`event_type`, `distinct_id`, `time`, `insert_id` and `properties` of each envelope in the arrays in `folder`."""
     return (
         spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
-        .select(F.inline(_parsed("value")))
+        .select(F.inline(_parsed("value", properties)))
         .select(F.col("event").alias("event_type"), "properties.*")
         .withColumnRenamed("$insert_id", "insert_id")
     )
 
 
-def _parsed(payload: str) -> Column:
-    keys = "struct<event: string, properties: struct<distinct_id: string, time: long, `$insert_id`: string>>"
+def _parsed(payload: str, properties: Sequence[str] = ()) -> Column:
+    texts = ", ".join(f"`{name}`: string" for name in ("$insert_id", *properties))
+    keys = f"struct<event: string, properties: struct<distinct_id: string, time: long, {texts}>>"
     return F.from_json(payload, f"array<{keys}>", {"mode": "FAILFAST"})

@@ -3,6 +3,7 @@
 import io
 import json
 import math
+import threading
 import time
 import urllib.error
 import urllib.request
@@ -16,6 +17,7 @@ from growthlens.jobs.export import Upload, export_events, write_event_batches
 from growthlens.operators.batching import Sender, batch_events, pack_envelopes
 from growthlens.operators.export import event_envelopes, export_quota_plan, trim_events
 from growthlens.runtime import session_override
+from growthlens.sources.pauses import SharedPause
 from growthlens.sources.publishing import published
 from growthlens.sources.receivers import Throttled, folder_receiver, http_receiver
 from tests.builders import at, event, export_row, values
@@ -153,16 +155,44 @@ def test_failures_are_recorded_once_and_do_not_stop_the_run(spark, frames, tmp_p
     assert calls(tmp_path / "calls") == [1, 2, 3, 4]
 
 
-def test_a_resumed_upload_ignores_new_input_and_sends_only_the_rest(spark, frames, tmp_path):
+def test_a_resumed_upload_sends_only_the_rest(spark, frames, tmp_path):
     receiver = recording(tmp_path / "calls")
     prepared_upload(spark, frames, tmp_path / "state", 9).send(receiver, up_to_batch=2)
     assert calls(tmp_path / "calls") == [1, 2]
-    prepared_upload(spark, frames, tmp_path / "state", 30).send(receiver)
+    prepared_upload(spark, frames, tmp_path / "state", 9).send(receiver)
     assert calls(tmp_path / "calls") == [1, 2, 3, 4, 5]
     received = [envelope for file in (tmp_path / "calls").iterdir() for envelope in json.loads(file.read_text())]
     assert sorted(envelope["properties"]["$insert_id"] for envelope in received) == list("012345678")
 
 
+def test_a_changed_file_or_token_is_a_new_upload_and_a_rewritten_file_is_not(spark, tmp_path):
+    def upload(ids: str, token: str) -> list:
+        source, log = tmp_path / "wide.csv", tmp_path / uuid.uuid4().hex
+        source.write_text("insert_id,user_id,event_type,time\n" + "".join(f"{id_},a,x,\n" for id_ in ids))
+        settings = {"token": token, "receiver": recording(log), "requests_per_second": math.inf}
+        assert values(export_events(spark, str(source), f"{tmp_path}/state", **settings), "sent_so_far") == [len(ids)]
+        sent = [envelope["properties"] for file in log.iterdir() for envelope in json.loads(file.read_text())]
+        return sorted(properties["$insert_id"] + properties["token"] for properties in sent)
+
+    assert upload("12", "t") == ["1t", "2t"]
+    assert upload("21", "t") == []
+    assert upload("13", "t") == ["1t", "3t"]
+    assert upload("13", "u") == ["1u", "3u"]
+
+
+def test_failed_batches_go_again_unchanged_on_request_and_once_each_despite_a_crash(spark, frames, tmp_path):
+    upload, log = prepared_upload(spark, frames, tmp_path / "state", 8), tmp_path / "calls"
+    upload.send(recording(log, {1: "no", 2: OSError("timeout"), 4: "no"}), requests_per_second=math.inf)
+    with pytest.raises(Exception, match="killed"):
+        upload.send(recording(log, {2: "later", 4: SystemExit("killed")}), requests_per_second=1.9, resend_failed=True)
+    upload.send(recording(log), requests_per_second=math.inf, resend_failed=True)
+    assert calls(log) == [1, 1, 2, 2, 3, 4, 4, 4]
+    assert values(upload.ledger().orderBy("batch_no"), "message") == [None, "later", None, None]
+    upload.send(recording(log), requests_per_second=math.inf, resend_failed=True)
+    assert upload.ledger().orderBy("batch_no").collect()[-1] == (4, 2, "sent", None, 8, 0)
+    assert len({file.read_text() for file in log.iterdir()}) == 4
+
+
 def test_a_crash_repeats_only_the_requests_in_flight(spark, frames, tmp_path):
     upload = prepared_upload(spark, frames, tmp_path / "state", 46)
     with pytest.raises(Exception, match="killed"):
@@ -191,6 +221,33 @@ def test_one_limit_holds_over_all_tasks_and_throttled_batches_go_again(spark, fr
     assert min(later - earlier for earlier, later in zip(arrivals, arrivals[17:])) >= 1
 
 
+def test_one_answer_with_a_wait_pauses_every_sender(spark, frames, tmp_path):
+    log = tmp_path / "calls"
+    log.mkdir()
+
+    def send(batch_no: int, payload: str) -> None:
+        (log / f"{batch_no}-{time.time()}").touch()
+        if batch_no == 17 and len(list(log.glob("17-*"))) == 1:
+            raise Throttled(retry_after=3)
+
+    prepared_upload(spark, frames, tmp_path / "state", 240).send(send, requests_per_second=40)
+    throttled_at = min(float(file.name.split("-")[1]) for file in log.glob("17-*"))
+    delays = [float(file.name.split("-")[1]) - throttled_at for file in log.iterdir()]
+    assert calls(log) == sorted([*range(1, 121), 17])
+    assert not [delay for delay in delays if 0.5 < delay < 3] and sum(delay >= 3 for delay in delays) > 20
+
+
+def test_a_longer_pause_is_posted_again_if_a_shorter_one_replaces_it(tmp_path):
+    notice = tmp_path / "paused_until"
+    started, longer = time.time(), threading.Thread(target=SharedPause(notice.as_uri()).wait, args=[1.5])
+    longer.start()
+    while not notice.exists():
+        time.sleep(0.01)
+    notice.write_text("0")
+    longer.join()
+    assert float(notice.read_text()) >= started + 1.5
+
+
 def test_endless_throttling_fails_the_job_instead_of_the_batch():
     def send(batch_no: int, payload: str) -> None:
         raise Throttled
