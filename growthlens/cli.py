@@ -11,15 +11,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from growthlens.domain import REPORT_DATE
-from growthlens.jobs import analyses, dashboards, export, loading, merges, refresh
+from growthlens.jobs import analyses, dashboards, delivery, export, loading, merges, refresh
 from growthlens.operators.batching import REQUESTS_PER_SECOND
 from growthlens.plans.catalog import QUERIES
 from growthlens.runtime import released_scratch, start_session
 from growthlens.sources import schemas
 from growthlens.sources.csv_files import write_csv
-from growthlens.sources.publishing import published
 from growthlens.sources.receivers import folder_receiver, http_receiver
-from growthlens.sources.warehouse import Warehouse
+from growthlens.sources.warehouse import CORE_TABLES, Warehouse, load_table
 from growthlens.streaming import activity, events, onboarding, plumbing, sessions
 
 # Credentials come from the environment, so that they show up in neither code nor process listings.
@@ -75,7 +74,13 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Load a folder of CSV files into typed tables."""
-    return loading.ingest_tables(spark, options.source, options.target, allow_missing=options.allow_missing)
+    checks = {"allow_missing": options.allow_missing, "enforce_keys": options.enforce_keys}
+    return loading.ingest_tables(spark, options.source, options.target, **checks)
+
+
+def _lookup(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Show the current rows of some ids in a core table."""
+    return load_table(spark, options.table, options.source, ids=options.ids)
 
 
 def _analyse(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -101,14 +106,24 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Upload a wide CSV export in batches, or resume the upload whose state is in the target."""
+    """Upload a wide CSV export in batches, or resume the upload of the same file whose state is in the target."""
+    return export.export_events(spark, options.source, options.target, **_upload_settings(spark, options))
+
+
+def _process(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Load a folder of CSV files, save the standard analyses of its tables, and upload its events."""
+    settings = _upload_settings(spark, options) | {"as_of": options.as_of, "allow_missing": options.allow_missing}
+    return delivery.process_delivery(spark, options.source, options.target, **settings)
+
+
+def _upload_settings(spark: SparkSession, options: argparse.Namespace) -> dict:
     token = _credential(TOKEN_VARIABLE)
     if options.url:
         receiver = http_receiver(options.url, _credential(SECRET_VARIABLE))
     else:
         receiver = folder_receiver(spark, options.folder)
-    source, rate = published(spark, options.source), options.requests_per_second
-    return export.export_events(spark, source, options.target, token=token, receiver=receiver, requests_per_second=rate)
+    pace = {"requests_per_second": options.requests_per_second, "resend_failed": options.resend_failed}
+    return {"token": token, "receiver": receiver, **pace}
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -169,8 +184,15 @@ def _parser() -> argparse.ArgumentParser:
     command("sql", _sql, needs_target=False).add_argument("statement")
     command("merge", _merge).add_argument("table", choices=["users", "sessions", "subscriptions"])
 
-    load = command("load", _load)
-    load.add_argument("--allow-missing", action="store_true", help="load a table that has no files as empty")
+    lookup = command("lookup", _lookup, needs_target=False)
+    lookup.add_argument("table", choices=CORE_TABLES)
+    lookup.add_argument("ids", nargs="+", metavar="id")
+
+    load, process = command("load", _load), command("process", _process)
+    load.add_argument("--enforce-keys", action="store_true", help="set incomplete and conflicting records aside")
+    process.add_argument("--as-of", type=date.fromisoformat, default=REPORT_DATE, help="the report date")
+    for loader in (load, process):
+        loader.add_argument("--allow-missing", action="store_true", help="load a table that has no files as empty")
 
     cycle = command("refresh", _refresh)
     cycle.add_argument("--feeds", required=True, help="the folder with the change feeds")
@@ -185,11 +207,12 @@ def _parser() -> argparse.ArgumentParser:
     analyse.add_argument("--as-of", type=date.fromisoformat, default=REPORT_DATE, help="the report date")
     analyse.add_argument("--run-id", default=date.today().isoformat(), help="repeat it to resume; by default today")
 
-    upload = command("export", _export)
-    upload.add_argument("--requests-per-second", type=float, default=REQUESTS_PER_SECOND, help="over all tasks")
-    destination = upload.add_mutually_exclusive_group(required=True)
-    destination.add_argument("--url", help=f"the import endpoint; needs {SECRET_VARIABLE}")
-    destination.add_argument("--folder", help="a shared folder to drop the batches in")
+    for upload in (command("export", _export), process):
+        upload.add_argument("--requests-per-second", type=float, default=REQUESTS_PER_SECOND, help="over all tasks")
+        upload.add_argument("--resend-failed", action="store_true", help="try the batches that failed once more")
+        destination = upload.add_mutually_exclusive_group(required=True)
+        destination.add_argument("--url", help=f"the import endpoint; needs {SECRET_VARIABLE}")
+        destination.add_argument("--folder", help="a shared folder to drop the batches in")
 
     stream = command("stream", _stream)
     stream.add_argument("job", choices=[*_PLAIN_STREAMS, "experiment", "forward"])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -9,12 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthlens.jobs import loading
+from growthlens.jobs.delivery import delivery_summary, process_delivery
 from growthlens.operators import profiling, records
+from growthlens.plans.dashboards import EXECUTIVE_KPIS_SQL
+from growthlens.plans.export import FLATTEN_EVENTS_SQL, PLACEHOLDER_TOKEN
+from growthlens.plans.funnels import ONBOARDING_FUNNEL_SQL
+from growthlens.plans.retention import N_DAY_RETENTION_SQL
 from growthlens.plans.sql_fragments import DELIVERED_RECORDS, fits
 from growthlens.runtime import scratch_folder, temporary_folder
 from growthlens.sources import schemas
 from growthlens.sources.deliveries import unpack_delivery
 from growthlens.sources.publishing import materialize
+from growthlens.sources.receivers import folder_receiver
 from growthlens.sources.warehouse import CORE_TABLES, Warehouse
 
 
@@ -58,6 +65,47 @@ FROM checked GROUP BY 1, 2, 3
 """
 
 
+def delivery_to_reports(
+    spark: SparkSession, source: str, target: str | None = None, *, token: str = PLACEHOLDER_TOKEN
+) -> DataFrame:
+    """Load the delivery in `upload_lines`, save the standard analyses, and upload its events to a drop folder."""
+    target = target or scratch_folder(spark, "processed_delivery")
+    received = f"{target}/received"
+    upload = {"receiver": folder_receiver(spark, received, keep_repeats=True), "requests_per_second": math.inf}
+    with _as_files(Warehouse(spark, source).table("upload_lines")) as delivery:
+        process_delivery(spark, delivery, target, token=token, allow_missing=True, check_headers=False, **upload)
+    return delivery_summary(spark, target, received)
+
+
+def _reliable_records(name: str) -> str:
+    """A named query for the distinct, complete records of a delivered table that have their id to themselves."""
+    table = loading.DELIVERED_TABLES[name]
+    kinds = {n: field.dataType.simpleString().removesuffix("_ntz").upper() for n, field in enumerate(table.schema, 1)}
+    places = {kind: [n for n in kinds if kinds[n] == kind] for kind in kinds.values() if kind != "STRING"}
+    columns = [f"try_cast(fields[{n}] AS {kinds[n]}) AS {column}" for n, column in enumerate(table.schema.names, 1)]
+    return f"""{table.stored_as} AS MATERIALIZED (
+    SELECT * FROM (
+        SELECT DISTINCT {", ".join(columns)}
+        FROM {DELIVERED_RECORDS} WHERE table_name = '{name}' AND {_is_good(len(columns), **places)}
+    ) WHERE {" AND ".join(f"{column} IS NOT NULL" for column in (table.dated_by, *table.never_null))}
+    QUALIFY count(*) OVER (PARTITION BY {table.schema.names[0]}) = 1
+)"""
+
+
+DELIVERY_TO_REPORTS_SQL = f"""
+WITH {", ".join(map(_reliable_records, loading.DELIVERED_TABLES))}
+SELECT product, total_users, mrr_usd, step_3_first_message, coalesce(returned_d7, 0) AS returned_d7,
+       coalesce(sent_events, 0) AS sent_events, coalesce(sent_users, 0) AS sent_users
+FROM ({EXECUTIVE_KPIS_SQL})
+LEFT JOIN ({ONBOARDING_FUNNEL_SQL}) USING (product)
+LEFT JOIN ({N_DAY_RETENTION_SQL}) USING (product)
+LEFT JOIN (
+    SELECT product, count(*) AS sent_events, count(DISTINCT user_id) AS sent_users
+    FROM ({FLATTEN_EVENTS_SQL}) GROUP BY product
+) USING (product)
+"""
+
+
 def read_event_files(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """The good records of the delivered event files, their property text intact; bad lines are set aside."""
     with _as_files(Warehouse(spark, source).table("upload_lines").where(F.col("table_name") == "events")) as delivery:

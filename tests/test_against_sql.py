@@ -19,7 +19,10 @@ SENSITIVE_TO_EMPTY_INPUT = [
     "executive_dashboard_refresh",
     "audit_table_integrity",
     "load_warehouse",
+    "delivery_to_reports",
     "publish_csv_extract",
+    "upsert_users",
+    "refresh_warehouse",
     "merge_late_sessions",
     "incremental_event_load",
     "export_resume",

@@ -36,6 +36,7 @@ def test_a_loaded_delivery_can_be_analysed_and_queried(spark, run, tmp_path):
     run("analyse", "executive_kpis", "--source", warehouse, "--target", tmp_path / "reports")
     assert values(Table(spark, f"{tmp_path}/reports/executive_kpis").read(), "mrr_usd") == [20]
     assert "power_user" in run("sql", "SELECT segment FROM users JOIN events USING (user_id)", "--source", warehouse)
+    assert "power_user" in run("lookup", "app_users", "u1", "unknown", "--source", warehouse)
     run("query", "users_by_country", "--source", warehouse, "--csv", tmp_path / "countries")
     assert [file.read_text() for file in (tmp_path / "countries").glob("*.csv")] == ["country,user_count\nNA,1\n"]
 
