@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from growthlens.domain import ACTIVE_SESSION
 from growthlens.functions.numeric import or_zero, total
+from growthlens.functions.properties import all_properties
 from growthlens.functions.text import column_named
 from growthlens.operators.activity import active_sessions
 from growthlens.operators.reshape import spread_rows, union_all
@@ -119,6 +120,25 @@ def warehouse_totals(users: DataFrame, sessions: DataFrame, events: DataFrame, s
     return union_all(rows).groupBy("product").agg(*[value.alias(name) for name, value in figures.items()])
 
 
+def property_catalog(events: DataFrame, plan: DataFrame) -> DataFrame:
+    """Every property that events of each name really carry: how often, since and until when, and whether by `plan`.
+
+    It shows what a tracking plan has yet to list, and when a client began or stopped sending a key.
+    Copies count once, a null value does not count, and a malformed bag has no keys.
+    """
+    entries = F.explode(all_properties(events)).alias("property_key", "value")
+    carried = events.select("event_id", "event_name", F.to_date("event_timestamp").alias("day"), entries)
+    present = carried.where(F.col("value").isNotNull()).withColumn("is_empty", F.col("value") == "").drop("value")
+    catalog = present.distinct().groupBy("event_name", "property_key").agg(
+        F.count("*").alias("event_count"),
+        F.min("day").alias("first_seen"),
+        F.max("day").alias("last_seen"),
+        F.count_if("is_empty").alias("empty_values"),
+    )
+    planned = plan.select("event_name", "property_key", F.lit(True).alias("is_planned")).distinct()
+    return catalog.join(planned, ["event_name", "property_key"], "left").fillna(False, "is_planned")
+
+
 def file_inventory(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Lines after the header and size of each headed text file under `paths`, measured on the files."""
     return (

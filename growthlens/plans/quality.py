@@ -69,6 +69,24 @@ SELECT 'top_event_types', * FROM ({TOP_EVENT_TYPES_SQL})
 """
 
 
+def property_catalog(spark: SparkSession, source: str) -> DataFrame:
+    """The properties that events of each name really carry, when they were seen, and whether they are planned."""
+    data = Warehouse(spark, source)
+    return profiling.property_catalog(data.events, data.table("tracking_plan"))
+
+
+PROPERTY_CATALOG_SQL = f"""
+WITH carried AS (
+    SELECT event_name, event_timestamp::DATE AS day, bag, unnest(json_keys(bag)) AS property_key
+    FROM (SELECT DISTINCT * FROM {PARSED_EVENTS})
+)
+SELECT event_name, property_key, count(*) AS event_count, min(day) AS first_seen, max(day) AS last_seen,
+       count(*) FILTER ((bag ->> property_key) = '') AS empty_values, bool_or(value_type IS NOT NULL) AS is_planned
+FROM carried LEFT JOIN tracking_plan USING (event_name, property_key)
+WHERE (bag ->> property_key) IS NOT NULL GROUP BY 1, 2
+"""
+
+
 def validate_tracking_plan(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Check every event's properties against the tracking plan, quarantine offenders and count the findings."""
     data, target = Warehouse(spark, source), target or scratch_folder(spark, "tracking_plan")
