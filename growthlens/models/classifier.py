@@ -5,16 +5,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, VectorAssembler
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from growthlens.runtime import cached
 
-# The most inputs that the solver takes. Columns with more values are refused, never merged.
-MAX_CATEGORIES = 4_096
+# Every executor holds a name and a coefficient per category. Columns with more values are refused, never merged.
+MAX_CATEGORIES = 1_000_000
 
 # The ridge penalty, worth about this many examples; it fades as real ones accumulate.
 SHRINKAGE_EXAMPLES = 25
@@ -43,11 +43,10 @@ def fit_classifier(
     encoders: Sequence[Transformer],
     weight: Column | float = 1.0,
 ) -> PipelineModel:
-    """Fit a model that adds `score`, the probability of the boolean `label`.
+    """Fit a model of the boolean `label`, for use by `with_score`.
 
     Its inputs are the never-null `numeric` columns and the `vectors` that `encoders` build. A row
-    counts as `weight` examples. Iteratively reweighted least squares gets by with a handful of
-    passes over them.
+    counts as `weight` examples. Each pass of the solver costs only what the sparse inputs hold.
     """
     stages = [*encoders, VectorAssembler(inputCols=[*numeric, *vectors], outputCol="features")]
     encoded = (
@@ -56,25 +55,21 @@ def fit_classifier(
         .select("features", F.col(label).cast("double").alias("label"), F.lit(weight).alias("weight"))
     )
     with cached(encoded.union(_prior_examples(encoded))) as training:
-        regression = GeneralizedLinearRegression(
-            family="binomial",
-            weightCol="weight",
-            predictionCol="score",
-            regParam=SHRINKAGE_EXAMPLES / training.agg(F.sum("weight")).first()[0],
-            tol=0.01,
-        )
+        penalty = SHRINKAGE_EXAMPLES / training.agg(F.sum("weight")).first()[0]
+        regression = LogisticRegression(weightCol="weight", regParam=penalty, standardization=False, tol=1e-5)
         return PipelineModel([*stages, regression.fit(training)])
 
 
-def _prior_examples(encoded: DataFrame) -> DataFrame:
-    """One example of each class, with a trace of every input.
+def with_score(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """Add `score`, the probability that a `model` from `fit_classifier` gives the label of each row."""
+    return model.transform(rows).withColumn("score", vector_to_array(F.col("probability"))[1])
 
-    They keep the fit finite when the data has one class or none. The trace makes unused inputs
-    vary, without which MLlib does not penalise them and its equations become singular.
-    """
+
+def _prior_examples(encoded: DataFrame) -> DataFrame:
+    """One blank example of each class. They keep the fit finite when the data has one class or none."""
     width = encoded.schema["features"].metadata["ml_attr"]["num_attrs"]
-    trace = array_to_vector(F.array_repeat(F.lit(0.001), width))
-    return encoded.sparkSession.range(0, 2, 1, 1).select(trace, F.col("id").cast("double"), F.lit(1.0))
+    blank = array_to_vector(F.array_repeat(F.lit(0.0), width))
+    return encoded.sparkSession.range(0, 2, 1, 1).select(blank, F.col("id").cast("double"), F.lit(1.0))
 
 
 def save_and_reload(model: PipelineModel, folder: str) -> PipelineModel:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from growthlens.domain import ACTIVE_SESSION, CHURNED_DAYS, FREE_PLAN, POWER_USER, REPORT_DATE
 from growthlens.functions.numeric import count_distinct_small, is_true, ratio
-from growthlens.models.classifier import category_encoder, fit_classifier, save_and_reload
+from growthlens.models.classifier import category_encoder, fit_classifier, save_and_reload, with_score
 from growthlens.operators.activity import distinct_active_sessions, sessions_near_signup, started_by
 from growthlens.runtime import cached
 from growthlens.sources.publishing import materialize, publishing, table_path
@@ -159,5 +159,5 @@ def _learn_and_score(examples: DataFrame, label: str, attributes: Sequence[str],
         training = examples.where(~F.col("is_scored") & F.col(label).isNotNull())
         encoder = category_encoder(training, attributes)
         model = fit_classifier(training, label, numeric=numeric, vectors=["categories"], encoders=[encoder])
-        scored = save_and_reload(model, folder).transform(examples.where("is_scored"))
+        scored = with_score(save_and_reload(model, folder), examples.where("is_scored"))
         return materialize(scored.select("user_id", label, "score"), table_path(folder, "scores"))

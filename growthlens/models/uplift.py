@@ -11,7 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from growthlens.functions.numeric import ratio, total
-from growthlens.models.classifier import SHRINKAGE_EXAMPLES, category_encoder, fit_classifier, save_and_reload
+from growthlens.models.classifier import (
+    SHRINKAGE_EXAMPLES,
+    category_encoder,
+    fit_classifier,
+    save_and_reload,
+    with_score,
+)
 from growthlens.operators.experiments import ACTIVATION, Experiment
 from growthlens.operators.reshape import spread_rows
 from growthlens.operators.skew import lookup
@@ -53,7 +59,7 @@ def _score(model: PipelineModel, combinations: DataFrame) -> DataFrame:
     """Each combination of attributes as a `profile`, with its two chances and its uplift."""
     attributes, scored = combinations.columns, combinations
     for name, is_treated in {"control_chance": False, "treatment_chance": True}.items():
-        predicted = model.transform(_in_arm(scored, F.lit(is_treated), attributes))
+        predicted = with_score(model, _in_arm(scored, F.lit(is_treated), attributes))
         scored = predicted.select(*scored.columns, F.col("score").alias(name))
     uplift = F.col("treatment_chance") - F.col("control_chance")
     return scored.withColumns({"uplift": uplift, "profile": F.struct(*attributes)}).drop(*attributes)

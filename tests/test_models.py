@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from growthlens.domain import FEATURES
 from growthlens.models import clusters, propensity, recommendation, uplift
-from growthlens.models.classifier import category_encoder
+from growthlens.models.classifier import category_encoder, fit_classifier, with_score
 from growthlens.plans import estimates
 from growthlens.plans.sql_fragments import ACTIVE, ACTIVE_ONCE
 from growthlens.sources.publishing import published, read_published
@@ -181,3 +181,10 @@ def test_no_two_categories_share_a_slot(frames):
     encoder = category_encoder(users, ["country", "platform"])
     vectors = values(encoder.transform(users.union(frames.users(user("new", country="unseen")))), "categories")
     assert sorted(slot for vector in vectors for slot in vector.indices) == list(range(600))
+
+
+def test_five_thousand_categories_each_get_their_own_effect(spark):
+    examples = spark.range(20_000).selectExpr("string(id % 5000) AS town", "id % 2 = 0 AS stays")
+    encoders = [category_encoder(examples, ["town"])]
+    model = fit_classifier(examples, "stays", numeric=[], vectors=["categories"], encoders=encoders)
+    assert with_score(model, examples).where("(score > 0.5) != stays").isEmpty()
