@@ -31,20 +31,20 @@ class AnchorRuns(NamedTuple):
     n_grams: np.ndarray
 
 
-def anchor_runs(data: np.ndarray, bounds: np.ndarray, window: int, gram: int) -> AnchorRuns:
+def anchor_runs(data: np.ndarray, bounds: np.ndarray, window: int, gram: int, seed: int = 0) -> AnchorRuns:
     """Runs that cover every `window` of bytes within one of the texts exactly once.
 
     Two equal windows have their anchor's gram at two places, so its `n_grams` add up to more than 1.
     """
     none = AnchorRuns(*[np.empty(0, np.int64)] * len(AnchorRuns._fields))
-    return AnchorRuns(*map(np.concatenate, zip(none, *_runs_by_block(data, bounds, window, gram))))
+    return AnchorRuns(*map(np.concatenate, zip(none, *_runs_by_block(data, bounds, window, gram, seed))))
 
 
-def _runs_by_block(data: np.ndarray, bounds: np.ndarray, window: int, gram: int) -> Iterator[AnchorRuns]:
+def _runs_by_block(data: np.ndarray, bounds: np.ndarray, window: int, gram: int, seed: int) -> Iterator[AnchorRuns]:
     stops = np.maximum(bounds[:-1], bounds[1:] - window + 1)
     edges = np.union1d(bounds, stops)
     for first in range(0, len(data) - window + 1, _BLOCK_BYTES):
-        hashes = _gram_hashes(data[first : first + _BLOCK_BYTES + window - 1], gram)
+        hashes = _gram_hashes(data[first : first + _BLOCK_BYTES + window - 1], gram, seed)
         anchors = _sliding_minimum(hashes, window - gram + 1)
         is_start = changes(anchors)
         is_start[edges[slice(*edges.searchsorted([first, first + len(anchors)]))] - first] = True
@@ -56,11 +56,11 @@ def _runs_by_block(data: np.ndarray, bounds: np.ndarray, window: int, gram: int)
         yield AnchorRuns(*(column[first + starts < stops[rows]] for column in runs))
 
 
-def _gram_hashes(data: np.ndarray, gram: int) -> np.ndarray:
+def _gram_hashes(data: np.ndarray, gram: int, seed: int) -> np.ndarray:
     """A 64-bit hash of the `gram` bytes at each position, built by joining the hashes of ever longer halves."""
     width = 8 if gram >= 8 else 1
     hashes = np.ndarray(len(data) - width + 1, f"<u{width}", data, strides=(1,)).astype(np.uint64)
-    hashes *= _MULTIPLIERS[0]
+    hashes *= _MULTIPLIERS[0] + np.uint64(2 * seed)
     while width < gram:
         step = min(width, gram - width)
         joined = hashes[:-step] >> np.uint64(29)

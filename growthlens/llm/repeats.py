@@ -6,13 +6,14 @@ so the shards are cut in such a way that equal windows always meet:
 
 1. Every window has an anchor that depends on its bytes alone. One whose anchor occurs only once in
    the corpus is unique, and is not looked at again.
-2. Any other anchor belongs to an owner, which stands for the place where it first occurs. The
-   stretches of text whose anchors have the same owner travel together, so a copied passage reaches
-   the shard of its original in one piece.
+2. Any other anchor belongs to an owner: of the blocks of text in which it occurs, that with the least
+   hash. The stretches whose anchors have the same owner travel together, so the copies of a passage
+   reach one shard, each in one piece.
 3. Each shard is sorted by induction. Suffixes whose common prefixes reach `min_bytes` begin equal
    windows, and all but the earliest of them are repeats.
 4. An owner with more text than one shard takes, such as a passage with a million copies, is dealt
-   over several. The few windows that come first in their shards then meet in a play-off.
+   over several. The windows that come first in their shards go through all steps again, now with the
+   whole window as the anchor. Each such round leaves at most half of an owner's windows undecided.
 
 Anchors only route text. A collision among them costs time, and never changes the result.
 """
@@ -20,8 +21,9 @@ Anchors only route text. A collision among them costs time, and never changes th
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -40,18 +42,33 @@ from growthlens.llm.arrays import (
     whole_groups,
 )
 from growthlens.llm.frames import KEY, document_key, map_batches, spare_name, stored, with_arrow_column, with_findings
-from growthlens.llm.play_off import play_off
 from growthlens.llm.suffix_array import permuted_common_prefixes, suffix_array
-from growthlens.runtime import scratch_folder, temporary_folder
+from growthlens.operators.reshape import union_all
+from growthlens.runtime import estimated_bytes, scratch_folder, temporary_folder
 
 _BATCH_BYTES = 4 << 20
-# An owner stands for a block of a document of this size, and runs that start in two blocks are never joined.
-_BLOCK_BITS = 15
+# A round works on pieces: whole texts at first, and then what the round before left undecided.
+_PIECE = (*KEY, "piece")
 _STRETCHES = "doc long, variant long, start long, owner long, bytes binary"
-_FINDINGS = "doc long, variant long, start long, end long, owner long, bytes binary"
+_FINDINGS = "doc long, variant long, start long, end long, bytes binary"
 _CUT = "struct<kept: binary, spans: array<struct<start: long, end: long>>>"
 
 
+@dataclass(frozen=True)
+class _Round:
+    """The `number` of a round from 0, the bytes of its windows and of their anchors' grams, and those of a shard."""
+
+    number: int
+    window: int
+    gram: int
+    shard_bytes: int
+
+    @property
+    def block(self) -> int:
+        """The bytes of the block that an owner stands for. Runs that start in two blocks are never joined."""
+        return max(1, self.shard_bytes // 32)
+
+
 def find_repeats(
     docs: DataFrame, *, min_bytes: int = 100, anchor_bytes: int | None = None, shard_bytes: int = 1 << 20
 ) -> DataFrame:
@@ -64,17 +81,18 @@ def find_repeats(
     if not 1 <= anchor_bytes <= min_bytes:
         raise ValueError("anchor_bytes must lie between 1 and min_bytes.")
     spark = docs.sparkSession
-    texts = docs.where(F.octet_length("text") >= min_bytes).select(*document_key(docs), "text")
+    whole = {"piece": F.lit(0).cast("long"), "start": F.lit(0).cast("long"), "bytes": F.col("text").cast("binary")}
+    long_enough = docs.where(F.octet_length("text") >= min_bytes)
+    pieces = long_enough.select(*document_key(docs), *(value.alias(name) for name, value in whole.items()))
+    spans, is_decided = [], F.col("bytes").isNull()
     with temporary_folder(spark, "repeats") as folder:
-        suspects = stored(_suspect_stretches(texts, min_bytes, anchor_bytes, folder), f"{folder}/suspects")
-        with_text = texts.dropDuplicates(list(KEY)).join(suspects, list(KEY))
-        stretches = stored(map_batches(with_text, _fetch_stretches, _STRETCHES), f"{folder}/stretches")
-        compare = partial(_compare_in_shards, window=min_bytes, shard_bytes=shard_bytes)
-        findings = stored(map_batches(_deal(stretches, shard_bytes, folder), compare, _FINDINGS), f"{folder}/findings")
-        is_decided = F.col("bytes").isNull()
-        beaten = play_off(findings.where(~is_decided), min_bytes, folder)
-        spans = findings.where(is_decided).select(*beaten.columns).union(beaten)
-        return stored(spans, scratch_folder(spark, "repeated-spans"))
+        for number in count():
+            this_round = _Round(number, min_bytes, min_bytes if number else anchor_bytes, shard_bytes)
+            findings = _compare_pieces(pieces, this_round, f"{folder}/{number}")
+            spans.append(findings.where(is_decided).select(*KEY, "start", "end"))
+            pieces = findings.where(~is_decided).drop("end")
+            if pieces.isEmpty():
+                return stored(union_all(spans), scratch_folder(spark, "repeated-spans"))
 
 
 def cut_repeats(docs: DataFrame, *, whole_characters: bool = False, **settings: int) -> DataFrame:
@@ -86,9 +104,10 @@ def cut_repeats(docs: DataFrame, *, whole_characters: bool = False, **settings:
     Null and empty texts keep nothing and have no span. Rows with the same id and text are one
     document, and each gets its result. Other rows that share an id are ordered by a hash of their
     text, and null ids come last. Columns of the two names are replaced, and all others are kept.
+    An empty table gives no rows.
     """
     spans, outcome = spare_name("spans"), spare_name("outcome")
-    found = find_repeats(docs, **settings).groupBy(*KEY).agg(F.collect_list(F.array("start", "end")).alias(spans))
+    found = find_repeats(docs, **settings).groupBy(*KEY).agg(F.collect_set(F.array("start", "end")).alias(spans))
     argument = F.struct(F.col("text").cast("binary").alias("text"), F.flatten(spans).alias("edges"))
     cut = with_arrow_column(with_findings(docs, found), outcome, partial(_cut, whole=whole_characters), argument, _CUT)
     return cut.withColumns({"removed_spans": F.col(outcome).spans, "kept": F.col(outcome).kept}).drop(spans, outcome)
@@ -108,59 +127,86 @@ def remove_repeats(docs: DataFrame, **settings: int) -> DataFrame:
     return cut.where(untouched | text.rlike(r"\S")).select(*(value.alias(name) for name, value in columns.items()))
 
 
-def _suspect_stretches(texts: DataFrame, window: int, gram: int, folder: str) -> DataFrame:
-    """For each document, the `stretches` (start, end, owner) that hold its windows with an anchor that recurs."""
+def _compare_pieces(pieces: DataFrame, this_round: _Round, folder: str) -> DataFrame:
+    """The stored findings of one round: repeated spans, and undecided pieces with their `bytes`."""
+    suspects = stored(_suspect_stretches(pieces, this_round, folder), f"{folder}/suspects")
+    stretches = map_batches(pieces.join(suspects, list(_PIECE)), _fetch_stretches, _STRETCHES)
+    stretches = stored(stretches.withColumn("serial", F.monotonically_increasing_id()), f"{folder}/stretches")
+    compare = partial(_compare_in_shards, window=this_round.window, shard_bytes=this_round.shard_bytes)
+    findings = map_batches(_deal(stretches, this_round, folder), compare, _FINDINGS)
+    return stored(findings.withColumn("piece", F.monotonically_increasing_id()), f"{folder}/findings")
+
+
+def _suspect_stretches(pieces: DataFrame, this_round: _Round, folder: str) -> DataFrame:
+    """For each piece, the `stretches` (start, end, owner) that hold its windows with an anchor that recurs."""
 
     def runs_of(batches: Iterator[pa.RecordBatch], columns: list[str]) -> Iterator[pa.RecordBatch]:
-        for batch in balanced_batches(batches, "text", _BATCH_BYTES):
-            runs = anchor_runs(*flat_bytes(batch["text"]), window, gram)
-            yield pa.record_batch({name: batch[name].take(runs.row) for name in KEY} | runs._asdict()).select(columns)
+        for batch in balanced_batches(batches, "bytes", _BATCH_BYTES):
+            runs = anchor_runs(*flat_bytes(batch["bytes"]), this_round.window, this_round.gram, this_round.number)
+            keys = {name: batch[name].take(runs.row) for name in _PIECE}
+            yield pa.record_batch(keys | runs._asdict()).select(columns)
 
-    def runs(*columns: str) -> DataFrame:
+    def runs(measure: str) -> DataFrame:
         """Finding the runs again is cheaper than storing them."""
-        return map_batches(texts, partial(runs_of, columns=list(columns)), ", ".join(f"{c} long" for c in columns))
+        columns = ["anchor", *_PIECE, "start", measure]
+        return map_batches(pieces, partial(runs_of, columns=columns), ", ".join(f"{name} long" for name in columns))
 
-    owner = F.xxhash64(F.min("doc"), F.min(F.shiftright("start", _BLOCK_BITS))).alias("owner")
-    anchors = runs("anchor", "doc", "start", "n_grams").groupBy("anchor").agg(owner, F.sum("n_grams").alias("n_grams"))
+    owner = F.min(F.xxhash64(*_PIECE, F.floor(F.col("start") / this_round.block))).alias("owner")
+    anchors = runs("n_grams").groupBy("anchor").agg(owner, F.sum("n_grams").alias("n_grams"))
     # Spark splits a hot key of a join only if neither side comes straight from an aggregate.
     owners = stored(anchors.where(F.col("n_grams") > 1).drop("n_grams"), f"{folder}/owners")
-    suspects = runs("anchor", *KEY, "start", "n_windows").join(owners, "anchor")
-    by_document = suspects.groupBy(*KEY).agg(F.collect_set(F.struct("start", "n_windows", "owner")).alias("runs"))
-    schema = "doc long, variant long, stretches array<struct<start: long, end: long, owner: long>>"
-    return map_batches(by_document, partial(_join_runs, window=window), schema)
+    suspects = runs("n_windows").join(owners, "anchor")
+    by_piece = suspects.groupBy(*_PIECE).agg(F.collect_set(F.struct("start", "n_windows", "owner")).alias("runs"))
+    schema = "doc long, variant long, piece long, stretches array<struct<start: long, end: long, owner: long>>"
+    return map_batches(by_piece, partial(_join_runs, this_round=this_round), schema)
+
 
+def _join_runs(batches: Iterator[pa.RecordBatch], this_round: _Round) -> Iterator[pa.RecordBatch]:
+    """Join the runs of a piece that have the same owner wherever their bytes touch.
 
-def _join_runs(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """Join the runs of a document that have the same owner wherever their bytes touch."""
+    That takes in the windows between them. Later rounds must shrink, so they join only adjacent runs.
+    """
+    overlap = this_round.window - 1
+    least_overlap = overlap if this_round.number else 0
     for batch in batches:
         rows = batch["runs"].value_parent_indices().to_numpy()
         start, n_windows, owner = (field.to_numpy() for field in batch["runs"].flatten().flatten())
         order = np.lexsort((start, owner, rows))
-        rows, start, end, owner = rows[order], start[order], (start + n_windows + window - 1)[order], owner[order]
-        firsts = np.flatnonzero(changes(rows, owner, start >> _BLOCK_BITS) | (start > np.roll(end, 1)))
+        rows, start, end, owner = rows[order], start[order], (start + n_windows + overlap)[order], owner[order]
+        is_apart = np.roll(end, 1) - start < least_overlap
+        firsts = np.flatnonzero(changes(rows, owner, start // this_round.block) | is_apart)
         fields = [start[firsts], np.maximum.reduceat(end, firsts), owner[firsts]]
         stretches = pa.StructArray.from_arrays(fields, ["start", "end", "owner"])
         lists = pa.ListArray.from_arrays(run_bounds(rows[firsts]), stretches)
-        yield batch.select(KEY).append_column("stretches", lists)
+        yield batch.select(_PIECE).append_column("stretches", lists)
 
 
 def _fetch_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in balanced_batches(batches, "text", _BATCH_BYTES):
-        data, bounds = flat_bytes(batch["text"])
+    for batch in balanced_batches(batches, "bytes", _BATCH_BYTES):
+        data, bounds = flat_bytes(batch["bytes"])
         rows = batch["stretches"].value_parent_indices().to_numpy()
         start, end, owner = (field.to_numpy() for field in batch["stretches"].flatten().flatten())
-        columns = {"start": start, "owner": owner, "bytes": _slices(data, bounds[rows] + start, bounds[rows] + end)}
+        columns = {"start": batch["start"].to_numpy()[rows] + start, "owner": owner}
+        columns["bytes"] = _slices(data, bounds[rows] + start, bounds[rows] + end)
         yield pa.record_batch({name: batch[name].take(rows) for name in KEY} | columns)
 
 
-def _deal(stretches: DataFrame, shard_bytes: int, folder: str) -> DataFrame:
-    """Sort the stretches into lots of one owner and about `shard_bytes` at most. `is_split` owners have several."""
-    sizes = stretches.groupBy("owner").agg(F.ceil(F.sum(F.length("bytes")) / shard_bytes).alias("n_lots"))
-    sized = stretches.join(stored(sizes.where(F.col("n_lots") > 1), f"{folder}/crowded"), "owner", "left")
-    lot = F.xxhash64("owner", F.pmod(F.xxhash64(*KEY, "start"), "n_lots"))
-    lots = sized.select(*stretches.columns, lot.alias("lot"), F.col("n_lots").isNotNull().alias("is_split"))
+def _deal(stretches: DataFrame, this_round: _Round, folder: str) -> DataFrame:
+    """Sort the stretches into lots of one owner, none much over a shard or a task's share of the bytes.
+
+    `is_split` owners have several. After the first round an owner has no more distinct windows than a
+    block has bytes. Its lots then take four times as many, so that most of them are decided there.
+    """
     # Sorting suffixes takes long for its bytes, so small partitions must not be merged.
     n_tasks = int(stretches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lot_bytes = min(this_round.shard_bytes, max(this_round.block, estimated_bytes(stretches) // n_tasks))
+    n_lots = F.sum(F.length("bytes")) / lot_bytes
+    if this_round.number:
+        n_lots = F.least(n_lots, F.sum(F.length("bytes") - this_round.window + 1) / (4 * this_round.block))
+    crowded = stretches.groupBy("owner").agg(F.ceil(n_lots).alias("n_lots")).where(F.col("n_lots") > 1)
+    sized = stretches.join(stored(crowded, f"{folder}/crowded"), "owner", "left")
+    lot = F.xxhash64("owner", F.pmod(F.xxhash64("serial"), "n_lots")).alias("lot")
+    lots = sized.select(*KEY, "start", "bytes", lot, F.col("n_lots").isNotNull().alias("is_split"))
     return lots.repartition(n_tasks, "lot").sortWithinPartitions("lot")
 
 
@@ -174,19 +220,22 @@ def _judge_shard(shard: pa.Table, window: int) -> Iterator[pa.RecordBatch]:
     """The spans of the shard's repeated windows, then those of a split owner's other windows with their bytes."""
     shard = shard.sort_by([(name, "ascending") for name in KEY])
     data, bounds = flat_bytes(shard["bytes"])
-    doc, variant, start, owner, is_split = (shard[name].to_numpy() for name in (*KEY, "start", "owner", "is_split"))
+    doc, variant, start, is_split = (shard[name].to_numpy() for name in (*KEY, "start", "is_split"))
     stretch, at = np.repeat(np.arange(len(shard)), np.diff(bounds)), np.arange(len(data))
     shift = start - bounds[:-1]
     is_window = at + window <= bounds[1:][stretch]
     # Stretches can overlap, so age is the place in the corpus and not in the shard.
     age = np.where(is_window, at + ((np.cumsum(changes(doc, variant)) << 32) + shift)[stretch], np.iinfo(np.int64).max)
     is_repeat = _starts_earlier_too(data, age, window)
-    for marked, is_open in ((is_window & is_repeat, False), (is_window & ~is_repeat & is_split[stretch], True)):
+    # Of a window that repeated rows or overlapping stretches bring more than once, one goes on.
+    leaders, goes_on = np.flatnonzero(is_window & ~is_repeat & is_split[stretch]), np.zeros(len(data), bool)
+    goes_on[leaders[np.unique(age[leaders], return_index=True)[1]]] = True
+    for marked, is_open in ((is_window & is_repeat, False), (goes_on, True)):
         firsts, stops = true_runs(marked, within=stretch)
         rows, ends = stretch[firsts], stops + window - 1
         undecided = _slices(data, firsts, ends) if is_open else pa.nulls(len(rows), pa.binary())
-        columns = [doc[rows], variant[rows], firsts + shift[rows], ends + shift[rows], owner[rows], undecided]
-        yield pa.record_batch(columns, [*KEY, "start", "end", "owner", "bytes"])
+        columns = [doc[rows], variant[rows], firsts + shift[rows], ends + shift[rows], undecided]
+        yield pa.record_batch(columns, [*KEY, "start", "end", "bytes"])
 
 
 def _starts_earlier_too(data: np.ndarray, age: np.ndarray, window: int) -> np.ndarray:

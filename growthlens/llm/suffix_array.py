@@ -54,7 +54,7 @@ def _sort_suffixes(text: np.ndarray) -> np.ndarray:
     buckets = _Buckets(text, sizes)
     is_lms = buckets.is_small & ~np.roll(buckets.is_small, 1)
     lms = np.flatnonzero(is_lms).astype(np.int32)
-    roughly = buckets.induce(lms[_stable_order(text[lms])])
+    roughly = buckets.induce(lms[_counting_order(text[lms], len(sizes))])
     names = _name_substrings(text, lms, (np.cumsum(is_lms, dtype=np.int32) - 1)[roughly[is_lms[roughly]]])
     return buckets.induce(lms[_sort_suffixes(names)])
 
@@ -98,7 +98,7 @@ def _induction_pass(seeds: np.ndarray, seed_buckets: np.ndarray, room: np.ndarra
     heads, total = bounds[:-1], int(bounds[-1])
     queue = np.full(total + 1, _UNFILLED, np.int64)
     queue[seed_places] = seeds
-    counting, sort_keys = np.arange(total + 1), induces.astype(np.int64) << 32
+    counting = np.arange(total + 1)
     cursor, reach = 0, 1024
     while cursor < total:
         ahead = queue[cursor : cursor + reach]
@@ -108,12 +108,11 @@ def _induction_pass(seeds: np.ndarray, seed_buckets: np.ndarray, room: np.ndarra
             cursor = _induce_singly(queue, heads, induces, range(cursor, min(total, cursor + 8 * _SHORT_STRETCH)))
             continue
         cursor, reach = cursor + len(ready), 4 * len(ready)
-        keys = sort_keys.take(ready) | counting[: len(ready)]
-        keys.sort()
-        keys = keys[keys.searchsorted(0) :]
-        targets, turn = keys >> 32, counting[: len(keys)]
+        targets = induces.take(ready)
+        order = _counting_order(targets + 1, len(room) + 1)[np.count_nonzero(targets == _NOTHING) :]
+        targets, turn = targets.take(order), counting[: len(order)]
         places = heads.take(targets) + turn - np.maximum.accumulate(turn * changes(targets))
-        queue[places] = ready.take(keys & 0xFFFFFFFF) - 1
+        queue[places] = ready.take(order) - 1
         np.add.at(heads, targets, 1)
     queue[seed_places] = _UNFILLED
     return queue[queue != _UNFILLED]
@@ -143,8 +142,12 @@ def _name_substrings(text: np.ndarray, lms: np.ndarray, order: np.ndarray) -> np
     return names
 
 
-def _stable_order(symbols: np.ndarray) -> np.ndarray:
-    return np.sort(symbols.astype(np.int64) << 32 | np.arange(len(symbols))) & 0xFFFFFFFF
+def _counting_order(symbols: np.ndarray, n_symbols: int) -> np.ndarray:
+    """The stable order of `symbols`, in linear time: NumPy sorts 16-bit keys by counting, and larger ones take two."""
+    order = symbols.astype(np.uint16).argsort(kind="stable")
+    if n_symbols > 1 << 16:
+        order = order.take((symbols.take(order) >> 16).astype(np.uint16).argsort(kind="stable"))
+    return order
 
 
 def _common_prefixes(text: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:

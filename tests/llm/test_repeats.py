@@ -10,8 +10,9 @@ import re
 import numpy as np
 import pytest
 from hypothesis import given, settings, strategies
+from pyspark.sql import functions as F
 
-from growthlens.llm import queries
+from growthlens.llm import queries, repeats
 from growthlens.llm.anchors import anchor_runs
 from growthlens.llm.arrays import bounds_of
 from growthlens.llm.repeats import cut_repeats, remove_repeats
@@ -60,6 +61,12 @@ def test_suffixes_of_texts_that_recurse_deeply():
         assert_sorts_suffixes(data)
 
 
+def test_suffixes_over_an_alphabet_of_more_than_sixteen_bits():
+    text = np.random.default_rng(0).integers(0, 70_000, 200_000)
+    padded = np.append(text, [-1] * 3)
+    assert (suffix_array(text) == np.lexsort([padded[at : at + len(text)] for at in (3, 2, 1, 0)])).all()
+
+
 @pytest.mark.parametrize(("window", "gram"), [(12, 3), (20, 9), (20, 20)])
 def test_equal_windows_have_an_anchor_that_recurs(window, gram):
     rng = random.Random(window)
@@ -87,6 +94,19 @@ def test_repeats_match_brute_force(spark, shard_bytes):
     assert outcomes(cut) == brute_force(rows, 100)
 
 
+def test_very_many_copies_are_decided_by_further_rounds_over_ever_fewer_pieces(spark, monkeypatch):
+    passage, compare, n_pieces = prose(random.Random(6), 40, "abcdefgh")[:130], repeats._compare_pieces, []
+
+    def counting(pieces, *settings):
+        n_pieces.append(pieces.count())
+        return compare(pieces, *settings)
+
+    monkeypatch.setattr(repeats, "_compare_pieces", counting)
+    docs = spark.range(6_000).select(F.col("id").alias("doc_id"), F.lit(passage).alias("text"))
+    assert remove_repeats(docs, shard_bytes=4_096).collect() == [(0, passage)]
+    assert len(n_pieces) >= 3 and all(later < earlier / 2 for earlier, later in zip(n_pieces, n_pieces[1:]))
+
+
 def test_megabytes_of_one_letter(spark):
     cut = cut_repeats(documents(spark, [(1, "a" * 1_500_000), (2, "ab" * 300_000), (3, "b" + "a" * 100)]))
     assert outcomes(cut) == {1: ([(1, 1_500_000)], b"a"), 2: ([(2, 600_000)], b"ab"), 3: ([(1, 101)], b"b")}
