@@ -19,6 +19,7 @@ import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from growthlens.functions.numeric import total
 from growthlens.llm.arrays import balanced_batches, bounds_of, ranges, run_bounds
 from growthlens.llm.frames import map_batches, resident, spare_name, stored, with_arrow_column
 from growthlens.llm.segments import BATCH_BYTES, SegmentMemo, segment_batches
@@ -28,9 +29,8 @@ UNDETERMINED = "und"
 
 # The `order` of a whole word among the features; an n-gram's is its length.
 _WORD = 0
-_FEATURE_BUCKETS = 256
-# A longer run of letters is always judged by its n-grams, which bounds the bytes of a model too.
-_LONGEST_KNOWN_WORD = 48
+# What an entry of a model takes beside its text.
+_ENTRY_BYTES = 16
 _WORD_PATTERN = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 # Counts are gathered in a task up to this many entries before they are passed on.
 _PENDING_COUNTS = 1_500_000
@@ -47,58 +47,76 @@ class LanguageModel:
 
 
 def train_language_model(
-    docs: DataFrame, *, max_order: int = 4, features_per_order: int = 32_000, max_entries: int = 20_000_000
+    docs: DataFrame, *, max_order: int = 4, max_rows: int = 10_000, max_model_bytes: int = 64 << 20
 ) -> LanguageModel:
-    """Count words and character n-grams over every `text` that has a `lang`. Repeated rows count each time.
+    """Count every word and character n-gram of a sample of at most `max_rows` whole texts that have a `lang`.
 
-    Each language keeps at most `features_per_order` of its most frequent words, and as many n-grams
-    of each length up to `max_order`, so the model does not grow with the corpus. A ValueError says
-    so if there are labels enough to exceed `max_entries` all the same.
+    Each language has an equal share of the sample, of one text at least, chosen by a hash of the text.
+    Repeated texts count once, and an empty table gives a model without languages. No feature of the
+    sample is left out. Every executor gets the model, so should it exceed `max_model_bytes`, it is
+    learnt from half as many rows instead.
     """
-    labelled = docs.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), "text")
-    partial = map_batches(labelled, _count_words, "lang string, feature string, count long")
+    labelled = docs.select(F.col("lang").cast("string"), "text").dropna()
     with temporary_folder(docs.sparkSession, "language-model") as folder:
-        words = stored(partial.groupBy("lang", "feature").agg(F.sum("count").alias("count")), f"{folder}/words")
-        known = words.where(F.length("feature") <= _LONGEST_KNOWN_WORD).withColumn("order", F.lit(_WORD))
-        counts = known.unionByName(_count_ngrams(words, max_order))
-        kept = stored(_most_frequent(counts, features_per_order), f"{folder}/features")
-        if kept.count() > max_entries:
-            raise ValueError(f"The model would have over {max_entries} entries; lower features_per_order.")
-        return _as_model(kept.toArrow(), max_order)
+        n_texts = F.approx_count_distinct(F.xxhash64("text")).alias("n_texts")
+        languages = stored(labelled.groupBy("lang").agg(n_texts), f"{folder}/languages")
+        share = max(1, max_rows // max(1, languages.count()))
+        while share:
+            counts = _count_features(_sample(labelled, languages, share), max_order, f"{folder}/{share}")
+            if counts.agg(total(F.octet_length("feature") + _ENTRY_BYTES)).first()[0] <= max_model_bytes:
+                return _as_model(counts.toArrow(), max_order)
+            share //= 2
+    raise ValueError(f"Even one text of each language makes a model of over {max_model_bytes} bytes.")
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add `lang_pred` and its `score` from 0 to 1, judged from the whole `text` and nothing else.
 
     A text that is null or has no letter gets `und` and 0, as does every text if the model knows no
-    language. Ties go to the language that sorts first. Every row is judged by itself, so null ids
-    and repeated rows pass through. Columns of the two names are replaced, and all others are kept.
+    language. Ties go to the language that sorts first, and a text of which the model knows no letter
+    scores 0. Every row is judged by itself, so null ids, repeated rows and empty tables pass through.
+    Columns of the two names are replaced, and all others are kept.
     """
-    verdict = spare_name("verdict")
+    verdict, shared = spare_name("verdict"), docs.sparkSession.sparkContext.broadcast(model)
 
     def identify(texts: pa.Array) -> pa.Array:
-        return resident(_Scorer, model).identify(texts)
+        return resident(_Scorer, shared.value).identify(texts)
 
     judged = with_arrow_column(docs, verdict, identify, "text", "struct<lang_pred: string, score: double>")
     return judged.withColumns({name: F.col(verdict)[name] for name in ("lang_pred", "score")}).drop(verdict)
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, *, min_score: float = 0.5) -> DataFrame:
-    """The rows of `docs`, unchanged, to which `identify_language` gives a language with at least `min_score`.
+    """The rows of `docs`, unchanged, to which `identify_language` gives a language with over `min_score`.
 
     A model that knows no language is no ground for rejection; only texts without a letter go then.
     """
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    accepted = spare_name("accepted")
+    accepted, shared = spare_name("accepted"), docs.sparkSession.sparkContext.broadcast(model)
 
     def accept(texts: pa.Array) -> pa.Array:
-        scores = resident(_Scorer, model).identify(texts).field("score").to_numpy()
-        return pa.array((scores > 0) & (scores >= min_score))
+        return pc.greater(resident(_Scorer, shared.value).identify(texts).field("score"), min_score)
 
     return with_arrow_column(docs, accepted, accept, "text", "boolean").where(F.col(accepted)).drop(accepted)
 
 
+def _sample(labelled: DataFrame, languages: DataFrame, share: int) -> DataFrame:
+    """Each language's `share` distinct texts with the least hashes. Only a few more than those are shuffled."""
+    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 52)) / (1 << 52)
+    likely = labelled.join(languages, "lang").where(draw < (1.25 * share + 64) / F.col("n_texts")).distinct()
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(draw, "text"))
+    sample = likely.withColumn("place", place).where(F.col("place") <= share)
+    return sample.repartition(labelled.sparkSession.sparkContext.defaultParallelism, "place").select("lang", "text")
+
+
+def _count_features(texts: DataFrame, max_order: int, folder: str) -> DataFrame:
+    partial = map_batches(texts, _count_words, "lang string, feature string, count long")
+    words = stored(partial.groupBy("lang", "feature").agg(F.sum("count").alias("count")), f"{folder}/words")
+    counts = words.withColumn("order", F.lit(_WORD)).unionByName(_count_ngrams(words, max_order))
+    return stored(counts, f"{folder}/features")
+
+
 def _words(segments: list[str]) -> list[list[str]]:
     return [_WORD_PATTERN.findall(segment.lower()) for segment in segments]
 
@@ -140,14 +158,6 @@ def _count_ngrams(words: DataFrame, max_order: int) -> DataFrame:
     return grams.groupBy("lang", "order", "feature").agg(F.sum("count").alias("count"))
 
 
-def _most_frequent(counts: DataFrame, features_per_order: int) -> DataFrame:
-    """Features compete within hash buckets of equal quota, so that no task sorts a whole language."""
-    buckets = min(_FEATURE_BUCKETS, features_per_order)
-    rivals = Window.partitionBy("lang", "order", F.pmod(F.xxhash64("feature"), F.lit(buckets)))
-    place = F.row_number().over(rivals.orderBy(F.desc("count"), "feature"))
-    return counts.withColumn("place", place).where(F.col("place") <= features_per_order // buckets).drop("place")
-
-
 def _as_model(counts: pa.Table, max_order: int) -> LanguageModel:
     counts = counts.sort_by([("order", "ascending"), ("feature", "ascending")])
     languages = sorted(counts["lang"].unique().to_pylist())
@@ -185,7 +195,7 @@ class _Scorer:
             # The words of a text are not independent, so confidence grows only with the root of their number.
             evidence = sums[judged, :-1] / np.sqrt(sums[judged, -1:])
             best[judged] = evidence.argmax(axis=1)
-            score[judged] = 1 / np.exp(evidence - evidence.max(axis=1, keepdims=True)).sum(axis=1)
+            score[judged] = evidence.any(axis=1) / np.exp(evidence - evidence.max(axis=1, keepdims=True)).sum(axis=1)
         return pa.StructArray.from_arrays([self._names.take(best), pa.array(score)], ["lang_pred", "score"])
 
     def _score_segments(self, segments: list[str]) -> pa.Array:

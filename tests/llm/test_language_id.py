@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import math
 import os
+import random
 import zlib
+from collections import Counter, defaultdict
+from statistics import fmean
 
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 from growthlens.llm import queries
 from growthlens.llm.language_id import identify_language, keep_identified, train_language_model
-from tests.llm.corpora import documents, sample_table, with_clashes
+from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_table, with_clashes
 
 LABELLED = "doc_id long, text string, lang string"
 
@@ -38,7 +43,8 @@ def test_known_words_come_before_their_ngrams(spark, model):
 
 def test_ties_and_texts_without_letters(spark, model):
     found = predictions(spark, model, ["both", "東京", None, "", "12 ... \u0301 🙂"])
-    assert [row[2:] for row in found] == [("aa", 0.5), ("aa", 0.5), *[("und", 0.0)] * 3]
+    assert [row[2:] for row in found] == [("aa", 0.5), ("aa", 0.0), *[("und", 0.0)] * 3]
+    assert keep_identified(documents(spark, enumerate(["both", "東京", "mamo"])), model).collect() == [(2, "mamo")]
 
 
 def test_the_whole_of_a_long_text_counts(spark, model):
@@ -60,12 +66,63 @@ def test_a_model_without_examples_rejects_only_texts_without_letters(spark):
     assert keep_identified(docs, model).collect() == [(1, "é")]
 
 
-def test_the_model_is_bounded(spark):
-    docs = sample_table(spark, "documents")
-    model = train_language_model(docs, max_order=2, features_per_order=64)
-    assert len(model.features) <= len(model.languages) * 3 * 64
-    with pytest.raises(ValueError, match="entries"):
-        train_language_model(docs, max_entries=100)
+def plain_predictions(labelled: list, texts: list) -> tuple[int, list]:
+    """The number of a model's entries, and its language and score for each text, one word at a time."""
+
+    def words_of(text: str | None) -> list[str]:
+        return regex.findall(r"\p{L}[\p{L}\p{M}]*", (text or "").lower())
+
+    def features_of(word: str, order: int) -> list[str]:
+        grams = [f" {word} "[at : at + order] for at in range(len(word) + 3 - order)] if order else [word]
+        return [gram for gram in grams if gram != " "]
+
+    counts = defaultdict(Counter)
+    for text, lang in set(labelled):
+        for order in range(5):
+            counts[lang, order].update(feature for word in words_of(text) for feature in features_of(word, order))
+    totals = {table: some.total() for table, some in counts.items()}
+    logs = {table: {item: math.log(n / totals[table]) for item, n in some.items()} for table, some in counts.items()}
+    floor, languages = min(min(some.values()) for some in logs.values()) - 1, sorted({lang for lang, _ in logs})
+
+    def evidence(word: str, lang: str) -> float:
+        for order in (0, 4, 3, 2, 1):
+            tables = [logs[other, order] for other in languages]
+            if known := [item for item in features_of(word, order) if any(item in table for table in tables)]:
+                return fmean(logs[lang, order].get(item, floor) - floor for item in known)
+        return 0
+
+    def predict(words: list[str]) -> tuple:
+        sums = [sum(evidence(word, lang) for word in words) / math.sqrt(len(words)) for lang in languages]
+        return languages[sums.index(max(sums))], any(sums) / sum(math.exp(value - max(sums)) for value in sums)
+
+    return sum(map(len, logs.values())), [predict(words) if words else ("und", 0) for words in map(words_of, texts)]
+
+
+def test_every_feature_is_kept_and_predictions_equal_the_plain_version(spark):
+    rng, alphabets = random.Random(0), {"aa": "abcdefghij", "bb": "fghijklmné", "cc": "ajnopqrstu"}
+    labelled = [(prose(rng, 900, letters), lang) for lang, letters in alphabets.items() for _ in range(3)]
+    labelled += [labelled[0], ("f" * 70, "cc"), (prose(rng, 70_000, "vwxyzабвгд"), "dd")]
+    texts = [*ODD_TEXTS, "f" * 70, *(prose(rng, rng.randint(2, 5), "abfgjnoé東") for _ in range(200))]
+    model = train_language_model(spark.createDataFrame(labelled, "text string, lang string"))
+    n_entries, expected = plain_predictions(labelled, texts)
+    assert len(model.features) == n_entries
+    assert [row[2:] for row in predictions(spark, model, texts)] == [
+        (lang, pytest.approx(score, abs=1e-4)) for lang, score in expected
+    ]
+
+
+def test_the_sample_is_bounded_shared_equally_and_halved_for_a_model_that_is_too_large(spark):
+    word = F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij").alias("text")
+    docs = spark.range(1_000, 9_000).select(word, F.when(F.col("id") < 1_003, "rare").otherwise("common").alias("lang"))
+
+    def words_by_language(**bounds: int) -> list[int]:
+        features = train_language_model(docs, max_order=1, **bounds).features.to_pylist()
+        return [sum(entry["order"] == 0 and entry["language"] == number for entry in features) for number in (0, 1)]
+
+    assert words_by_language(max_rows=400) == [200, 3]
+    assert words_by_language(max_rows=400, max_model_bytes=3_000) == [100, 3]
+    with pytest.raises(ValueError, match="Even one text"):
+        words_by_language(max_rows=1, max_model_bytes=10)
 
 
 def test_held_out_accuracy(spark):
