@@ -1,75 +1,81 @@
-"""Approximate nearest neighbours by cosine, over learned partitions.
+"""Approximate nearest neighbours by cosine, over a tree of learned partitions.
 
-A router, fitted on a bounded sample, gives every row its most probable partition. A query visits
-several of its own most probable ones, and their rows are ranked by exact cosine. How many it must
-visit depends on the data, so that is measured against brute force and not assumed.
+A router, fitted on a bounded sample, gives every row its most probable partition. A partition that
+is still large gets a router of its own, and so on, so leaves keep a bounded size however many rows
+there are. A query descends along its most probable paths to several leaves, whose rows are ranked by
+exact cosine. How many it must visit depends on the data, so that is measured against brute force.
 
-Vectors are rows with a `vec_id` and an `embedding`. Those with a null id take no part, nor do
-embeddings that are null, zero, hold a null or non-finite component, or have another length than
-most. Repeated rows count once, and an id with several embeddings counts by its best score. Other
-columns are ignored. Empty tables give no neighbours.
+Vectors are rows with a whole-number `vec_id` and an `embedding`. Each length of embedding has its own
+tree, and a query finds the rows of its own length. Rows with a null id take no part, nor do embeddings
+that are null, zero or hold a null or non-finite component. Repeated rows count once, and an id with
+several embeddings counts by its best score. Other columns are ignored. Empty tables give no neighbours.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from growthlens.llm.arrays import bounds_of, ranges, run_bounds
-from growthlens.llm.frames import stored, with_arrow_column
+from growthlens.llm.cosines import as_matrix, as_units, top_cosines
+from growthlens.llm.frames import stored, whole_id
 from growthlens.llm.router import Router, fit_router
-from growthlens.runtime import scratch_folder
+from growthlens.runtime import released_scratch, scratch_folder, share_library
 
 _SAMPLE_ROWS_PER_PARTITION = 16
-# The most scores, or components, that a task holds in one array.
-_CELLS_AT_ONCE = 1 << 21
-# Matrix products only shortlist. This is far beyond their rounding error.
-_TOLERANCE = 1e-9
-_FOUND = "query_id long, vec_id long, score double, partition int"
+# A partition that keeps more than this share of its parent's distinct vectors cannot be divided, and is a leaf.
+_STUCK_SHARE = 0.8
+_VISITS = "query long, node string, cost double, size long, turn int"
+_FOUND = "query_id long, vec_id long, score double, leaf string"
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """The stored `rows` (`vec_id`, `embedding`, `partition`), their `router` and the `sizes` of the partitions."""
+    """Stored tables: the `rows` with their leaf as `node`, the `size` of the `leaves`, and the routers of each level.
+
+    A node is named by its path, such as `64/3/17`, which starts with the length of its embeddings.
+    """
 
     rows: DataFrame
-    router: Router
-    sizes: np.ndarray
+    leaves: DataFrame
+    levels: list[DataFrame]
     block_rows: int
 
-    @property
-    def dimensions(self) -> int:
-        """The length of the embeddings."""
-        return len(self.router.hidden_weights)
-
 
-def build_index(vectors: DataFrame, *, sample_rows: int = 16_384, block_rows: int = 16_384) -> VectorIndex:
-    """Fit a router on at most `sample_rows` rows, chosen by hash, and store every row with its partition.
+def build_index(
+    vectors: DataFrame, *, sample_rows: int = 16_384, leaf_rows: int = 512, fan_out: int = 256, block_rows: int = 16_384
+) -> VectorIndex:
+    """Store every row in a leaf of about `leaf_rows` distinct vectors at most.
 
-    A task compares about `block_rows` rows with as many queries, however many crowd into a partition.
+    Each router is fitted in a task, on at most `sample_rows` vectors of its node chosen by hash, and has
+    at most `fan_out` partitions. A task takes about `block_rows` rows of a node at a time.
     """
-    usable = _usable(vectors)
-    lengths = usable.groupBy(F.size("embedding").alias("length")).count()
-    dimensions, n_rows = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
-    usable = usable.where(F.size("embedding") == dimensions)
-    sample = _sample(usable, sample_rows)["embedding"] if n_rows else pa.array([[1.0]])
-    n_partitions = max(1, min(math.isqrt(n_rows) // 2, len(sample) // _SAMPLE_ROWS_PER_PARTITION))
-    router = fit_router(_units(_matrix(sample, dimensions)), n_partitions)
-
-    def assign(embeddings: pa.Array) -> pa.Array:
-        return pa.array(router.logits(_units(_matrix(embeddings, dimensions))).argmax(axis=1), pa.int32())
-
-    assigned = with_arrow_column(usable.distinct(), "partition", assign, "embedding", "int")
-    rows = stored(assigned, scratch_folder(vectors.sparkSession, "vector-index"))
-    return VectorIndex(rows, router, _count_by_partition(rows, router), block_rows)
+    spark = vectors.sparkSession
+    share_library(spark)
+    rows = _stored(_usable(vectors).distinct().withColumn("node", _root()))
+    dividing = _stored(_census(rows))
+    leaves, levels = dividing.limit(0), []
+    while not dividing.isEmpty():
+        folder = scratch_folder(spark, "vector-index")
+        with released_scratch(spark):
+            routers = _stored(_fit_routers(rows, dividing, sample_rows, leaf_rows, fan_out))
+            descended = _meet(rows, routers, block_rows, _assign, rows.schema)
+            rows = stored(_outside(rows, routers).unionByName(descended), f"{folder}/rows")
+            parents = dividing.select(F.col("node").alias("parent"), F.col("n_distinct").alias("n_in_parent"))
+            nodes = _census(rows).withColumn("parent", F.regexp_extract("node", "^(.*)/", 1)).join(parents, "parent")
+            nodes = stored(nodes, f"{folder}/nodes")
+            children = F.collect_list(F.struct("node", "size")).alias("children")
+            families = nodes.groupBy("parent").agg(children).withColumnRenamed("parent", "node")
+            levels.append(stored(routers.join(families, "node"), f"{folder}/routers"))
+        is_leaf = ~F.col("n_distinct").between(2 * leaf_rows, _STUCK_SHARE * F.col("n_in_parent"))
+        leaves = leaves.union(nodes.where(is_leaf).select(*leaves.columns))
+        dividing = nodes.where(~is_leaf).select(*leaves.columns)
+    return VectorIndex(rows, leaves.drop("n_distinct"), levels, block_rows)
 
 
 def nearest_neighbours(
@@ -77,138 +83,169 @@ def nearest_neighbours(
 ) -> DataFrame:
     """The `k` nearest rows found for each query but its own: `query_id`, `rank`, `vec_id` and exact `score`.
 
-    Ties go to the smaller id. A query visits `probes` partitions, by default the fewest that reach
+    Ties go to the smaller id. A query visits `probes` leaves, by default the fewest that reach
     `recall` by `measure_recall`, and more if those hold too few rows.
     """
     if probes is None:
         probes = int(np.searchsorted(measure_recall(index, queries, k=k), recall)) + 1
-    return _search(index, _queries(index, queries), k, probes).select("query_id", "rank", "vec_id", "score")
+    visits = plan_visits(index, queries, k=k, probes=probes).drop("size")
+    return _rerank(visits, _contenders(index, k), k, index.block_rows).select("query_id", "rank", "vec_id", "score")
+
+
+def plan_visits(index: VectorIndex, queries: DataFrame, *, k: int, probes: int) -> DataFrame:
+    """Each query's `vec_id` and `embedding`, once for every leaf `node` that it visits, with the `size` of that."""
+    numbered = _numbered(_usable(queries).distinct())
+    return _descend(index, numbered, k, probes).join(numbered, "query").select("vec_id", "embedding", "node", "size")
 
 
 def measure_recall(index: VectorIndex, queries: DataFrame, *, k: int, sample_queries: int = 256) -> np.ndarray:
-    """The share of the true `k` nearest that 1, 2, ... probes find.
+    """The share of the true `k` nearest that 1, 2, ... probes find at least, up to the number that finds them all.
 
     The truth comes from comparing at most `sample_queries` of the queries with every row, in blocks.
     """
-    sample = _sample(_queries(index, queries), sample_queries)
-    n_partitions = index.router.n_partitions
-    truth = _search(index, queries.sparkSession.createDataFrame(sample), k, n_partitions).collect() if sample else []
-    if not truth:
-        return np.ones(n_partitions)
-    turns = np.argsort(index.router.ranking(_units(_matrix(sample["embedding"], index.dimensions))), axis=1)
-    turns_by_query = dict(zip(sample["vec_id"].to_pylist(), turns))
-    needed = [turns_by_query[row.query_id][row.partition] for row in truth]
-    return np.cumsum(np.bincount(needed, minlength=n_partitions)) / len(needed)
+    usable, draw = _usable(queries), _draw("vec_id")
+    n_ids = usable.agg(F.approx_count_distinct("vec_id")).first()[0]
+    # The filter spares each task from sending a whole sample of its own.
+    likely = usable.where(draw < (2 * sample_queries + 64) / max(1, n_ids)).distinct()
+    with released_scratch(queries.sparkSession):
+        sample = _numbered(likely.orderBy(draw, "embedding").limit(sample_queries))
+        everywhere = (side.withColumn("node", _root()) for side in (sample, _contenders(index, k)))
+        truth = _rerank(*everywhere, k, index.block_rows)
+        turns = _descend(index, sample, k, 2**31 - 1).join(sample, "query")
+        turns = turns.select(F.col("vec_id").alias("query_id"), F.col("node").alias("leaf"), "turn")
+        needed = truth.join(turns, ["query_id", "leaf"]).groupBy("query_id", "vec_id").min("turn").toArrow()[2]
+    return np.cumsum(np.bincount(needed.to_numpy())[1:]) / len(needed) if len(needed) else np.ones(1)
+
+
+def _stored(rows: DataFrame) -> DataFrame:
+    return stored(rows, scratch_folder(rows.sparkSession, "vector-search"))
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
     is_finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
     is_usable = F.col("vec_id").isNotNull() & is_finite & F.exists("embedding", lambda value: value != 0)
-    return vectors.where(is_usable).select(F.col("vec_id").cast("long"), "embedding")
-
-
-def _queries(index: VectorIndex, queries: DataFrame) -> DataFrame:
-    return _usable(queries).where(F.size("embedding") == index.dimensions).distinct()
-
-
-def _sample(vectors: DataFrame, limit: int) -> pa.Table:
-    """The `limit` rows with the smallest hashes. The filter spares each task from sending as many of its own."""
-    draw = F.pmod(F.xxhash64("vec_id"), F.lit(1 << 40)) / (1 << 40)
-    n_ids = vectors.agg(F.approx_count_distinct("vec_id")).first()[0]
-    likely = vectors.where(draw < (2 * limit + 64) / max(1, n_ids)).distinct()
-    return likely.orderBy(draw, "embedding").limit(limit).toArrow()
-
-
-def _search(index: VectorIndex, queries: DataFrame, k: int, probes: int) -> DataFrame:
-    """Bring each block of rows together with each wave of the queries that visit it, and merge their best."""
-    route = partial(_route, router=index.router, sizes=index.sizes, k=k, probes=probes)
-    visits = with_arrow_column(queries, "partition", route, "embedding", "array<int>")
-    visits = visits.withColumn("partition", F.explode("partition"))
-    n_blocks, n_waves = (
-        F.ceil(F.lit(counts)[F.col("partition")] / index.block_rows)
-        for counts in (index.sizes, _count_by_partition(visits, index.router))
-    )
-    pairs = _tiles(visits, ("wave", n_waves), ("block", n_blocks)).cogroup(
-        _tiles(index.rows, ("block", n_blocks), ("wave", n_waves))
-    )
-    found = pairs.applyInArrow(_reranker(k, index.dimensions), _FOUND)
-    best = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"), F.min("partition").alias("partition"))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return best.withColumn("rank", rank).where(F.col("rank") <= k)
+    return vectors.where(is_usable).select(whole_id(vectors, "vec_id"), "embedding")
 
 
-def _count_by_partition(rows: DataFrame, router: Router) -> np.ndarray:
-    counts = np.zeros(router.n_partitions, np.int64)
-    for partition, count in rows.groupBy("partition").count().collect():
-        counts[partition] = count
-    return counts
+def _numbered(queries: DataFrame) -> DataFrame:
+    return _stored(queries.withColumn("query", F.monotonically_increasing_id()))
 
 
-def _tiles(side: DataFrame, one_of: tuple[str, Column], each_of: tuple[str, Column]) -> GroupedData:
-    """Within its partition, put each row in one of its own side's slices, and repeat it for each of the other's."""
-    (own, n_own), (other, n_other) = one_of, each_of
-    repeated = side.withColumn(other, F.explode(F.when(n_other > 0, F.sequence(F.lit(0), n_other - 1))))
-    return repeated.withColumn(own, F.pmod(F.xxhash64("vec_id"), n_own)).groupBy("partition", "block", "wave")
+def _root() -> Column:
+    return F.size("embedding").cast("string")
 
 
-def _route(embeddings: pa.Array, router: Router, sizes: np.ndarray, k: int, probes: int) -> pa.Array:
-    """The partitions that each query visits."""
-    ranking = router.ranking(_units(_matrix(embeddings, len(router.hidden_weights))))
-    rows_before = np.cumsum(sizes[ranking], axis=1) - sizes[ranking]
-    is_visited = (np.arange(len(sizes)) < probes) | (rows_before <= k)
-    return pa.ListArray.from_arrays(bounds_of(is_visited.sum(axis=1)), ranking[is_visited].astype(np.int32))
+def _draw(column: str) -> Column:
+    """A number from 0 up to 1 that depends on the value of `column` alone."""
+    return F.pmod(F.xxhash64(column), F.lit(1 << 52)) / (1 << 52)
 
 
-def _reranker(k: int, dimensions: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    def rerank(queries: pa.Table, rows: pa.Table) -> pa.Table:
-        query_ids, ids = queries["vec_id"].to_numpy(), rows["vec_id"].to_numpy()
-        sought, held = (_matrix(side["embedding"], dimensions) for side in (queries, rows))
-        found = top_cosines(query_ids, sought, ids, held, k)
-        query, row, score = map(np.concatenate, zip((ids[:0], ids[:0], np.empty(0)), *found))
-        columns = [query_ids[query], ids[row], score, rows["partition"].take(row)]
-        return pa.table(columns, ["query_id", "vec_id", "score", "partition"])
+def _census(rows: DataFrame) -> DataFrame:
+    n_distinct = F.approx_count_distinct(F.xxhash64("embedding")).alias("n_distinct")
+    return rows.groupBy("node").agg(F.count("*").alias("size"), n_distinct)
 
-    return rerank
 
+def _outside(rows: DataFrame, nodes: DataFrame) -> DataFrame:
+    return rows.join(nodes.select("node"), "node", "left_anti")
 
-def top_cosines(
-    query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """The positions of queries and of their `k` nearest vectors with another id, and the exact cosines."""
-    if not len(ids):
-        return
-    # Of identical vectors, only those with the k + 1 smallest ids can be among anyone's k nearest.
-    copies = np.unique(vectors.view(f"V{vectors.strides[0]}").ravel(), return_inverse=True)[1]
-    rows = _first_in_groups(np.lexsort((ids, copies)), copies, k + 1)
-    units, last = _units(vectors[rows]), max(0, len(rows) - k)
-    at_once = max(1, _CELLS_AT_ONCE // len(rows))
-    for first in range(0, len(queries), at_once):
-        rough = _units(queries[first : first + at_once]) @ units.T
-        rough[query_ids[first : first + at_once, None] == ids[rows]] = -np.inf
-        bar = np.maximum(np.partition(rough, last, axis=1)[:, last, None], -1) - _TOLERANCE
-        query, column = np.nonzero(rough >= bar)
-        query, row = first + query, rows[column]
-        parts = np.array_split(np.arange(len(row)), len(row) * vectors.shape[1] // _CELLS_AT_ONCE + 1)
-        score = np.concatenate([_cosines(queries[query[part]], vectors[row[part]]) for part in parts])
-        best = _first_in_groups(np.lexsort((ids[row], -score, query)), query, k)
-        yield query[best], row[best], score[best]
 
+def _fit_routers(rows: DataFrame, nodes: DataFrame, sample_rows: int, leaf_rows: int, fan_out: int) -> DataFrame:
+    """A `router` for each of `nodes`. Only a little more than its sample reaches the task that fits it."""
 
-def _first_in_groups(order: np.ndarray, groups: np.ndarray, limit: int) -> np.ndarray:
-    """The first `limit` of each group in an `order` that keeps groups together."""
-    sizes = np.diff(run_bounds(groups[order]))
-    return order[ranges(np.zeros_like(sizes), sizes) < limit]
+    def fit(drawn: pa.Table) -> pa.Table:
+        sample, n_distinct = drawn.sort_by("draw")[:sample_rows], drawn["n_distinct"][0].as_py()
+        wanted = max(math.ceil(n_distinct / leaf_rows), math.isqrt(n_distinct) // 2)
+        n_partitions = max(1, min(wanted, fan_out, len(sample) // _SAMPLE_ROWS_PER_PARTITION))
+        router = fit_router(as_units(as_matrix(sample["embedding"])), n_partitions)
+        return pa.table({"node": drawn["node"][:1], "router": [router.to_bytes()]})
 
+    drawn = rows.drop("vec_id").join(nodes.drop("size"), "node").withColumn("draw", _draw("embedding"))
+    likely = drawn.where(F.col("draw") < (1.25 * sample_rows + 64) / F.col("n_distinct")).distinct()
+    return likely.groupBy("node").applyInArrow(fit, "node string, router binary")
 
-def _matrix(embeddings: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
-    """The embeddings as doubles, scaled by powers of two: exactly the same cosines, and no square overflows."""
-    values = np.asarray(pc.list_flatten(embeddings), np.float64).reshape(-1, dimensions)
-    return np.ldexp(values, -np.frexp(np.abs(values).max(axis=1, keepdims=True))[1])
 
+def _meet(
+    left: DataFrame, right: DataFrame, block_rows: int, apply: Callable[[pa.Table, pa.Table], pa.Table], schema
+) -> DataFrame:
+    """Within each `node`, `apply` to every wave of `left` with every block of `right`. Both have bounded sizes."""
+    sides = left.select("node", F.lit(True).alias("is_left")).union(right.select("node", F.lit(False)))
+    counts = {"n_wave": F.count_if("is_left"), "n_block": F.count_if(~F.col("is_left"))}
+    slices = sides.groupBy("node").agg(*(F.ceil(count / block_rows).alias(name) for name, count in counts.items()))
+    slices = _stored(slices.where(F.least(*counts) > 0))
 
-def _units(vectors: np.ndarray) -> np.ndarray:
-    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    def tiles(side: DataFrame, own: str, other: str) -> GroupedData:
+        """Each row lies in one of its own side's slices, and is repeated for each of the other's."""
+        lot = F.xxhash64(*({"vec_id"} & set(side.columns) or {"node"}))
+        # Each side gets its own copy of the columns, or Spark would take the two for the same ones.
+        sliced = side.join(slices.toDF(*slices.columns), "node").withColumn(own, F.pmod(lot, f"n_{own}"))
+        repeated = sliced.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"n_{other}") - 1)))
+        return repeated.drop(*counts).groupBy("node", "wave", "block")
 
+    def apply_to_both(wave: pa.Table, block: pa.Table) -> pa.Table:
+        return apply(wave, block) if len(wave) and len(block) else pa.table({})
 
-def _cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return (left * right).sum(axis=1) / (np.linalg.norm(left, axis=1) * np.linalg.norm(right, axis=1))
+    return tiles(left, "wave", "block").cogroup(tiles(right, "block", "wave")).applyInArrow(apply_to_both, schema)
+
+
+def _log_chances(rows: pa.Table, routers: pa.Table) -> np.ndarray:
+    return Router.from_bytes(routers["router"][0].as_py()).log_chances(as_units(as_matrix(rows["embedding"])))
+
+
+def _assign(rows: pa.Table, routers: pa.Table) -> pa.Table:
+    chances = _log_chances(rows, routers)
+    children = pa.array([f"{routers['node'][0]}/{number}" for number in range(chances.shape[1])])
+    return rows.select(["vec_id", "embedding"]).append_column("node", children.take(chances.argmax(axis=1)))
+
+
+def _descend(index: VectorIndex, queries: DataFrame, k: int, probes: int) -> DataFrame:
+    """The `_VISITS` of a beam search that keeps each query's `probes` most probable nodes at every level.
+
+    A node's `cost` is minus the log probability of its path, and its `turn` the narrowest beam that keeps that path.
+    """
+
+    def expand(visits: pa.Table, routers: pa.Table) -> pa.Table:
+        names, sizes = routers["children"][0].values.sort(by="node").flatten()
+        numbers = [int(name.rpartition("/")[2]) for name in names.to_pylist()]
+        costs = visits["cost"].to_numpy()[:, None] - _log_chances(visits, routers)[:, numbers]
+        best = np.argsort(costs, axis=1, kind="stable")[:, : max(probes, k + 1)]
+        visit, child = np.repeat(np.arange(len(visits)), best.shape[1]), best.ravel()
+        found = {"node": names.take(child), "cost": costs[visit, child], "size": sizes.take(child)}
+        return pa.table({"query": visits["query"].take(visit), **found, "turn": visits["turn"].take(visit)})
+
+    start = {"node": _root(), "cost": F.lit(0.0), "size": F.lit(0).cast("long"), "turn": F.lit(1)}
+    beam = queries.withColumns(start).drop("vec_id", "embedding")
+    in_order = Window.partitionBy("query").orderBy("cost", "node")
+    for routers in index.levels:
+        children = _meet(beam.join(queries, "query"), routers, index.block_rows, expand, _VISITS)
+        ranked = children.unionByName(_outside(beam, routers)).withColumns(
+            {"rank": F.row_number().over(in_order), "rows_before": F.sum("size").over(in_order) - F.col("size")}
+        )
+        kept = ranked.where((F.col("rank") <= probes) | (F.col("rows_before") <= k))
+        beam = _stored(kept.withColumn("turn", F.greatest("turn", "rank")).drop("rank", "rows_before"))
+    return beam
+
+
+def _contenders(index: VectorIndex, k: int) -> DataFrame:
+    """The rows with their `leaf`. Of a vector that crowds one, only the k + 1 first ids can be anyone's nearest."""
+    rows, crowded = index.rows.withColumn("leaf", F.col("node")), index.leaves.where(F.col("size") > index.block_rows)
+    if crowded.isEmpty():
+        return rows
+    place = F.row_number().over(Window.partitionBy("node", "embedding").orderBy("vec_id"))
+    thinned = rows.join(crowded, "node", "left_semi").withColumn("place", place).where(F.col("place") <= k + 1)
+    return _outside(rows, crowded).unionByName(thinned.drop("place"))
+
+
+def _rerank(visits: DataFrame, rows: DataFrame, k: int, block_rows: int) -> DataFrame:
+    """The `k` best of the rows in the nodes that each query visits, with their `rank` and `leaf`."""
+
+    def best_in_block(wave: pa.Table, block: pa.Table) -> pa.Table:
+        query_ids, ids = wave["vec_id"].to_numpy(), block["vec_id"].to_numpy()
+        found = top_cosines(query_ids, as_matrix(wave["embedding"]), ids, as_matrix(block["embedding"]), k)
+        query, row, score = map(np.concatenate, zip(*found))
+        columns = [query_ids[query], ids[row], score, block["leaf"].take(row)]
+        return pa.table(columns, ["query_id", "vec_id", "score", "leaf"])
+
+    found = _meet(visits, rows, block_rows, best_in_block, _FOUND)
+    best = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"), F.max_by("leaf", "score").alias("leaf"))
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return best.withColumn("rank", rank).where(F.col("rank") <= k)

@@ -6,6 +6,7 @@ A small network then learns to tell, for any vector, in which parts its neighbou
 
 from __future__ import annotations
 
+import io
 import math
 from dataclasses import dataclass
 
@@ -31,29 +32,43 @@ class Router:
     output_weights: np.ndarray
     output_bias: np.ndarray
 
-    @property
-    def n_partitions(self) -> int:
-        """The number of classes."""
-        return len(self.output_bias)
+    @classmethod
+    def from_bytes(cls, content: bytes) -> Router:
+        """The router that `to_bytes` stored."""
+        return cls(**np.load(io.BytesIO(content)))
+
+    def to_bytes(self) -> bytes:
+        """All weights, for a binary column."""
+        content = io.BytesIO()
+        np.savez(content, **vars(self))
+        return content.getvalue()
 
     def hidden(self, units: np.ndarray) -> np.ndarray:
         """The activations of the hidden layer."""
         return np.maximum(units @ self.hidden_weights + self.hidden_bias, 0)
 
-    def logits(self, units: np.ndarray) -> np.ndarray:
-        """The log probability of each partition for each vector, up to a constant."""
-        return self.hidden(units) @ self.output_weights + self.output_bias
-
-    def ranking(self, units: np.ndarray) -> np.ndarray:
-        """The partitions of each vector, most probable first."""
-        return np.argsort(-self.logits(units), axis=1, kind="stable")
+    def log_chances(self, units: np.ndarray) -> np.ndarray:
+        """The log probability of each partition for each vector."""
+        logits = self.hidden(units) @ self.output_weights + self.output_bias
+        logits -= logits.max(axis=1, keepdims=True)
+        return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
 
 
 def fit_router(units: np.ndarray, n_partitions: int, seed: int = 0) -> Router:
-    """Learn `n_partitions` from a sample of unit vectors. The same sample and seed give the same router."""
-    random, units = np.random.default_rng(seed), units.astype(np.float32)
-    graph = neighbour_graph(units)
-    return _train(units, balanced_parts(units, graph, n_partitions, random)[graph], n_partitions, random)
+    """Learn `n_partitions` from a sample of unit vectors. The same sample and seed give the same router.
+
+    Deep in a tree the vectors lie close together. They are centred and spread for learning, and that
+    step is then folded into the first layer.
+    """
+    if n_partitions == 1:
+        return Router(np.zeros((units.shape[1], 0)), np.zeros(0), np.zeros((0, 1)), np.zeros(1))
+    random, centre = np.random.default_rng(seed), units.mean(axis=0)
+    spread = math.sqrt(units.var(axis=0).sum()) or 1
+    points = ((units - centre) / spread).astype(np.float32)
+    graph = neighbour_graph(points)
+    learnt = _train(points, balanced_parts(points, graph, n_partitions, random)[graph], n_partitions, random)
+    weights = learnt.hidden_weights.astype(float) / spread
+    return Router(weights, learnt.hidden_bias - centre @ weights, learnt.output_weights, learnt.output_bias)
 
 
 def neighbour_graph(units: np.ndarray) -> np.ndarray:
@@ -61,8 +76,9 @@ def neighbour_graph(units: np.ndarray) -> np.ndarray:
     k = min(_GRAPH_NEIGHBOURS, len(units) - 1)
     graph = np.empty((len(units), k + 1), np.int64)
     graph[:, 0] = np.arange(len(units))
+    half_squares = (units * units).sum(axis=1) / 2
     for rows in np.array_split(graph[:, 0], math.ceil(len(units) / 128)):
-        distance = -units[rows] @ units.T
+        distance = half_squares - units[rows] @ units.T
         distance[np.arange(len(rows)), rows] = np.inf
         graph[rows, 1:] = np.argpartition(distance, k, axis=1)[:, :k]
     return graph

@@ -5,11 +5,12 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from growthlens.llm import queries
-from growthlens.llm.neighbours import build_index, measure_recall, nearest_neighbours
+from growthlens.llm.neighbours import build_index, measure_recall, nearest_neighbours, plan_visits
 from growthlens.llm.router import balanced_parts, neighbour_graph
 from tests.llm.corpora import sample_table, with_clashes
 
@@ -46,11 +47,34 @@ def test_clustered_vectors_need_few_probes(spark):
     table = spark.createDataFrame(list(enumerate(vectors.tolist())), VECTORS)
     index, sought = build_index(table, sample_rows=1_000, block_rows=50), table.where(F.col("vec_id") % 7 == 0)
     curve = measure_recall(index, sought, k=5)
-    assert index.sizes.sum() == 3_000 and len(curve) > 20 and curve[2] > 0.95 and curve[-1] == 1
+    sizes = [leaf.size for leaf in index.leaves.collect()]
+    assert sum(sizes) == 3_000 and len(sizes) > 20 and curve[:3][-1] > 0.95 and curve[-1] == 1
     found = nearest_neighbours(index, sought, k=5, probes=3).collect()
     assert len(found) == 5 * sought.count() and recall_of(found, vectors, 5) > 0.95
 
 
+def test_ten_times_the_rows_deepen_the_tree_and_leave_the_candidates_level(spark):
+    def search(n_rows: int) -> tuple[int, float]:
+        random, rows = np.random.default_rng(1), np.arange(n_rows)
+        vectors = random.standard_normal((n_rows // 10, 4))[rows // 10] + 0.005 * random.standard_normal((n_rows, 4))
+        table = spark.createDataFrame(pa.table({"vec_id": rows, "embedding": vectors.tolist()}))
+        index, sought = build_index(table, leaf_rows=100, fan_out=16), table.where(F.col("vec_id") % 101 == 0)
+        probes = int(np.searchsorted(measure_recall(index, sought, k=5), 0.93)) + 1
+        assert recall_of(nearest_neighbours(index, sought, k=5, probes=probes).collect(), vectors, 5) >= 0.9
+        visits = plan_visits(index, sought, k=5, probes=probes)
+        return len(index.levels), visits.agg(F.sum("size") / F.count_distinct("vec_id")).first()[0]
+
+    (shallow, few), (deep, many) = search(1_500), search(15_000)
+    assert shallow < deep and many < 1.5 * few
+
+
+def test_each_length_of_embedding_finds_its_own_kind(spark):
+    rows = [(0, [1.0, 0.0, 0.0]), (1, [1.0, 0.0]), (2, [0.0, 1.0]), (3, [1.0, 1.0]), (4, [2.0, 0.0, 0.0]), (5, [1.0])]
+    table = spark.createDataFrame(rows, VECTORS)
+    found = nearest_neighbours(build_index(table), table, k=1, probes=1).collect()
+    assert {row.query_id: row.vec_id for row in found} == {0: 4, 1: 3, 2: 3, 3: 1, 4: 0}
+
+
 def test_a_third_of_the_rows_are_one_vector(spark):
     vectors = clustered(900)
     vectors[::3] = vectors[0]
