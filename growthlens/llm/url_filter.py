@@ -1,24 +1,43 @@
-"""Allowing and blocking pages by rules on their URLs."""
+"""Allowing and blocking pages by rules on their URLs.
+
+An automaton costs every URL a step for every 64 bytes of its rules, so one for a million rules would
+be too slow. But a rule can fit only hosts that end in its literal domain. For each batch of URLs,
+just the rules of the domains that occur are packed into small automata, each of which runs over the
+URLs of its own domains. Rules without a literal domain run over all.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from string import ascii_lowercase, ascii_uppercase
 
+import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
-from growthlens.llm.arrays import flat_bytes
-from growthlens.llm.frames import spare_name, with_arrow_column
-from growthlens.llm.wildcards import WildcardAutomaton
+from growthlens.llm.arrays import balanced_slices, bounds_of, flat_bytes
+from growthlens.llm.frames import spare_name, stored, with_arrow_column
+from growthlens.llm.wildcards import NO_MATCH, WildcardAutomaton
+from growthlens.runtime import scratch_folder
 
 ALLOW, BLOCK = "allow", "block"
 
-# Every task gets the automaton, which takes 64 times the bytes of the rules.
-MAX_RULE_BYTES = 1 << 20
+# The patterns of one broadcast. With their names and index, rules take about three times as much.
+MAX_BROADCAST_BYTES = 32 << 20
 
+# Domains share an automaton until it has this many rules, and none has patterns of many more bytes than this.
+_RULES_PER_AUTOMATON = 64
+_AUTOMATON_BYTES = 1 << 16
+_OUTCOME = "struct<rule: string, verdict: string>"
+# Up to the end of the last label that has a wildcard; or all, if a wildcard could reach beyond the host.
+_NOT_LITERAL = re.compile(r".*(?:\*\*|/).*|.*[*?\\][^.]*\.?", re.DOTALL)
 _HOST_AND_PATH = r"://([^/?#]*+)([^?#]*+)"
 _LOWER = str.maketrans(ascii_uppercase, ascii_lowercase)
 
@@ -48,29 +67,88 @@ class Rule:
         """The glob over canonical URLs, which are a dot, the host, a slash to end it, and the path."""
         return f"*.{self.host.translate(_LOWER)}/{self.path}**"
 
+    @property
+    def domain(self) -> str:
+        """The last labels that every host which this rule fits must have. It is empty if there are none."""
+        wild = _NOT_LITERAL.match(self.host)
+        return self.host[wild.end() if wild else 0 :].translate(_LOWER)
+
 
-def judge_urls(pages: DataFrame, rules: Sequence[Rule], *, default: str = ALLOW) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, rules: Sequence[Rule], *, default: str = ALLOW, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
     """Add the `host` and `path` of each `url`, the longest `rule` that fits it, and the `verdict`.
 
     The host follows the first `://`, with A-Z in lower case, and the path ends before any query or
-    fragment. All rules are matched in one pass over each URL, and nothing is shuffled. Between
-    equally long rules a block wins, and then the earlier one. Without a rule, the verdict is `default`.
+    fragment. Between equally long rules a block wins, and then the earlier one. Without a rule, the
+    verdict is `default`. Nothing is shuffled. Rules beyond `max_broadcast_bytes`, about a million,
+    are applied in further passes to the pages that are still undecided, with the same result.
 
     A url that is null or has no `://` has an empty host and path. Every row is judged by itself, so
-    null ids and repeated rows pass through. Columns of the four names are replaced; others are kept.
+    null ids, repeated rows and empty tables pass through. Columns of the four names are replaced, and
+    all others are kept.
     """
-    ranked = sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict != BLOCK))
-    if sum(len(rule.pattern.encode()) for rule in ranked) > MAX_RULE_BYTES:
-        raise ValueError(f"The rules take more than {MAX_RULE_BYTES} bytes.")
-    automaton = WildcardAutomaton([rule.pattern for rule in ranked] + ["**"])
-    outcomes = [{"rule": rule.name, "verdict": rule.verdict} for rule in ranked] + [{"rule": None, "verdict": default}]
-    outcomes = pa.array(outcomes, pa.struct({"rule": pa.string(), "verdict": pa.string()}))
-
-    def judge(urls: pa.Array) -> pa.Array:
-        return outcomes.take(automaton.first_match(*flat_bytes(urls)))
-
+    spark, outcome, found = pages.sparkSession, spare_name("outcome"), spare_name("found")
     host, path = (F.regexp_extract(F.coalesce("url", F.lit("")), _HOST_AND_PATH, group) for group in (1, 2))
-    parsed = pages.withColumns({"host": F.translate(host, ascii_uppercase, ascii_lowercase), "path": path})
-    outcome, canonical = spare_name("outcome"), F.concat(F.lit("."), "host", F.lit("/"), "path")
-    judged = with_arrow_column(parsed, outcome, judge, canonical, "struct<rule: string, verdict: string>")
-    return judged.withColumns({name: F.col(outcome)[name] for name in ("rule", "verdict")}).drop(outcome)
+    host = F.translate(host, ascii_uppercase, ascii_lowercase)
+    judged = pages.withColumns({"host": host, "path": path, outcome: F.lit(None).cast(_OUTCOME)})
+    undecided = F.when(F.col(outcome).isNull(), F.concat(F.lit("."), "host", F.lit("/"), "path")).cast("binary")
+    ranked = sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict != BLOCK))
+    for some in balanced_slices(bounds_of([len(rule.pattern.encode()) for rule in ranked]), max_broadcast_bytes):
+        if some.start:
+            judged = stored(judged, scratch_folder(spark, "url-verdicts"))
+        judge = partial(_judge, spark.sparkContext.broadcast(RuleIndex(ranked[some])))
+        judged = with_arrow_column(judged, found, judge, undecided, _OUTCOME)
+        judged = judged.withColumn(outcome, F.coalesce(outcome, found)).drop(found)
+    verdict = F.coalesce(F.col(outcome).verdict, F.lit(default))
+    return judged.withColumns({"rule": F.col(outcome).rule, "verdict": verdict}).drop(outcome)
+
+
+def _judge(index: Broadcast[RuleIndex], urls: pa.Array) -> pa.Array:
+    return index.value.judge(urls)
+
+
+class RuleIndex:
+    """Rules in their order of precedence, found by a hash of their domain. A collision only adds a rule to try."""
+
+    def __init__(self, ranked: Sequence[Rule]):
+        self._patterns = pa.array([rule.pattern for rule in ranked], pa.string())
+        columns = [[rule.name for rule in ranked], [rule.verdict for rule in ranked]]
+        self._outcomes = pa.StructArray.from_arrays(columns, ["rule", "verdict"])
+        domains = [rule.domain.encode() for rule in ranked]
+        self._most_labels = max(domain.count(b".") + 1 for domain in domains)
+        hashes = np.fromiter(map(xxh3_64_intdigest, domains), np.uint64, len(domains))
+        self._by_domain = hashes.argsort().astype(np.int32)
+        self._hashes = hashes[self._by_domain]
+
+    def judge(self, urls: pa.Array) -> pa.StructArray:
+        """The name and verdict of the first rule that fits each canonical URL, or null."""
+        none = len(self._patterns)
+        best = np.full(len(urls), none)
+        for rules, rows in self._contests(urls):
+            patterns, texts = self._patterns.take(rules), flat_bytes(urls.take(rows))
+            for some in balanced_slices(flat_bytes(patterns)[1], _AUTOMATON_BYTES):
+                matches = WildcardAutomaton(patterns[some].to_pylist()).first_match(*texts)
+                best[rows] = np.minimum(best[rows], np.where(matches == NO_MATCH, none, rules[some][matches]))
+        return self._outcomes.take(pa.array(best, mask=best == none))
+
+    def _contests(self, urls: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Sets of rules, each with the rows whose host lies in the domain of any of them."""
+        rows_in = defaultdict(list)
+        for row, url in enumerate(urls.to_pylist()):
+            if url is not None:
+                labels = url.partition(b"/")[0].rsplit(b".", self._most_labels)
+                for first in range(1, len(labels) + 1):
+                    rows_in[b".".join(labels[first:])].append(row)
+        hashes = np.fromiter(map(xxh3_64_intdigest, rows_in), np.uint64, len(rows_in))
+        firsts, stops = (self._hashes.searchsorted(hashes, side).tolist() for side in ("left", "right"))
+        rules, rows = [], []
+        for first, stop, its_rows in zip(firsts, stops, rows_in.values()):
+            if rules and len(rules) + stop - first > _RULES_PER_AUTOMATON:
+                yield np.unique(rules), np.unique(rows)
+                rules, rows = [], []
+            if first < stop:
+                rules += self._by_domain[first:stop].tolist()
+                rows += its_rows
+        if rules:
+            yield np.unique(rules), np.unique(rows)

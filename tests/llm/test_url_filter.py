@@ -10,10 +10,10 @@ import pytest
 
 from growthlens.llm import queries
 from growthlens.llm.arrays import flat_bytes
-from growthlens.llm.url_filter import ALLOW, BLOCK, MAX_RULE_BYTES, Rule, judge_urls
+from growthlens.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 from growthlens.llm.wildcards import NO_MATCH, WildcardAutomaton
 from tests.comparison import assert_matches_sql
-from tests.llm.corpora import with_clashes
+from tests.llm.corpora import sample_table, with_clashes
 
 PAGES = "page_id long, url string"
 AS_REGEX = {"**": ".*", "*": "[^/]*", "?": "[^/]", "\\*": r"\*", "a": "a", "b": "b", "é": "é", "/": "/"}
@@ -55,13 +55,51 @@ def test_wildcards_ties_and_the_default(spark):
     assert [row[-2:] for row in judged] == [("ADS?.test", BLOCK), ("test/*/open", ALLOW), (None, BLOCK), (None, BLOCK)]
 
 
-def test_no_rules_no_pages_and_too_many_rules(spark):
+def test_no_rules_and_no_pages(spark):
     pages = spark.createDataFrame([(1, "http://a.test/")], PAGES)
     assert judge_urls(pages, []).first()[-2:] == (None, ALLOW)
     assert judge_urls(pages.limit(0), queries.URL_RULES).collect() == []
-    with pytest.raises(ValueError, match="bytes"):
-        judge_urls(pages, [Rule(BLOCK, "x" * MAX_RULE_BYTES)])
+
+
+def plain_outcome(url: str | None, rules) -> tuple:
+    """The host, path, rule and verdict of a URL, from one regular expression per rule."""
+
+    def as_regex(glob: str) -> str:
+        return re.sub(r"\*\*|\\?.", lambda token: AS_REGEX.get(token[0], re.escape(token[0][-1])), glob)
+
+    host, slash, path = re.split("[?#]", (url or "").partition("://")[2])[0].partition("/")
+    host, path = host.encode().lower().decode(), slash + path
+    fitting = [rule for rule in rules if re.fullmatch(as_regex(rule.pattern), f".{host}/{path}", re.DOTALL)]
+    rule = max(fitting, key=lambda rule: (len(rule.name), rule.verdict == BLOCK), default=None)
+    return host, path, rule and rule.name, rule.verdict if rule else ALLOW
+
+
+@pytest.mark.parametrize("max_broadcast_bytes", [1_000_000, 1_500], ids=["one pass", "several passes"])
+def test_rules_of_many_domains_give_what_trying_each_gives(spark, max_broadcast_bytes):
+    rng = random.Random(0)
+
+    def host(labels: list[str]) -> str:
+        return ".".join(rng.choices(["a", "b", "ab", "é", "c", "d", *labels], k=rng.randint(1, 4)))
+
+    wild = ["*", "?", "a*", "", "\\a", "B", "**b", "a/"]
+    rules = [Rule(rng.choice([ALLOW, BLOCK]), host(wild), rng.choice(["/a", "/*/b", "/b."])) for _ in range(300)]
+    urls = [f"x://{host(['', 'A'])}{rng.choice(['', '/a', '/a/b', '/b.a//a', '/b.b//a'])}" for _ in range(400)]
+    pages = spark.createDataFrame(list(enumerate(urls)), PAGES)
+    judged = judge_urls(pages, rules, max_broadcast_bytes=max_broadcast_bytes).orderBy("page_id").collect()
+    assert [row[2:] for row in judged] == [plain_outcome(url, rules) for url in urls]
+    assert len({row.rule for row in judged}) > 20
+
+
+def test_a_million_host_rules(spark):
+    rules = [Rule(BLOCK, f"site{2 * number}.test") for number in range(1_000_000)]
+    pages = spark.range(0, 2_000_000, 99).selectExpr("id", "concat('http://www.site', id, '.test/a') AS url")
+    wrong = judge_urls(pages, rules).where("NOT rule <=> if(id % 2 = 0, concat('site', id, '.test'), NULL)")
+    assert wrong.count() == 0
 
 
 def test_the_report_on_the_sample(spark, large_source):
-    assert_matches_sql(queries.url_verdicts(spark, large_source), queries.URL_VERDICTS_SQL, large_source)
+    verdicts = queries.url_verdicts(spark, large_source)
+    assert_matches_sql(verdicts, queries.URL_VERDICTS_SQL, large_source)
+    pages = sample_table(spark, "pages", "sf0.1").select("page_id", "url").collect()
+    expected = [(page_id, *plain_outcome(url, queries.URL_RULES)) for page_id, url in pages]
+    assert sorted(verdicts.collect()) == sorted(expected)
