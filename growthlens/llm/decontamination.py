@@ -12,6 +12,7 @@ null id are each judged like any other. An empty benchmark hits nothing.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
 from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
@@ -31,25 +32,47 @@ MAX_BROADCAST_WINDOWS = 10_000_000
 _FILTER_SHIFTS = (40, 46, 52, 58)
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, **settings: int) -> DataFrame:
+def find_contamination(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    *,
+    describe: Callable[[Column], Mapping[str, Column]] = lambda items: {"items": items},
+    **settings: int,
+) -> DataFrame:
     """Add `n_words`, the sorted positions (from 0) of the `hit_words`, and the sorted ids of the `items` that occur.
 
-    Columns of these names are replaced, and all others are kept. `settings` are those of `benchmark_hits`.
+    A phrase that thousands of items share makes that a long list for many documents. `describe` can
+    turn the list into other columns instead, such as its size. It is applied once for all documents
+    with the same hits, so the list is never copied to them.
+
+    Columns of the added names are replaced, and all others are kept. `settings` are those of `occurrences`.
     """
+    found, windows = occurrences(docs, benchmark, **settings)
+    lists = F.array_sort(F.collect_set("item_list")).alias("item_lists")
+    folder = scratch_folder(docs.sparkSession, "benchmark-hits")
+    hits = stored(found.groupBy(*KEY).agg(_hit_words().alias("hit_words"), lists), f"{folder}/documents")
+    members = hits.select("item_lists").distinct().withColumn("item_list", F.explode("item_lists"))
+    members = members.join(windows.select("item_list", "items").distinct(), "item_list")
+    described = [value.alias(name) for name, value in describe(_union(F.col("items"))).items()]
+    descriptions = stored(members.groupBy("item_lists").agg(*described), f"{folder}/descriptions")
+
     counted = docs.withColumn("n_words", F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long"))
-    found = with_findings(counted, benchmark_hits(docs, benchmark, **settings))
-    return found.withColumns({name: F.coalesce(name, F.array()) for name in ("hit_words", "items")})
+    judged = with_findings(counted, hits.join(descriptions, "item_lists").drop("item_lists"))
+    if_clean = {"hit_words": F.array(), **describe(F.array().cast(windows.schema["items"].dataType))}
+    return judged.withColumns({name: F.coalesce(name, value) for name, value in if_clean.items()})
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings: int) -> DataFrame:
-    """The rows of `docs`, unchanged, in which no window of the benchmark occurs."""
-    return without_documents(docs, benchmark_hits(docs, benchmark, **settings).select(*KEY))
+    """The rows of `docs`, unchanged, in which no window of the benchmark occurs. No item is ever looked up."""
+    found, _ = occurrences(docs, benchmark, **settings)
+    return without_documents(docs, stored(found.select(*KEY).distinct(), scratch_folder(docs.sparkSession, "leaks")))
 
 
 def remove_contaminated_spans(docs: DataFrame, benchmark: DataFrame, **settings: int) -> DataFrame:
     """`docs` with each hit word, and the separators after it, cut out of `text`. All else is unchanged."""
     hit = spare_name("hit_words")
-    found = with_findings(docs, benchmark_hits(docs, benchmark, **settings).select(*KEY, F.col("hit_words").alias(hit)))
+    hits = occurrences(docs, benchmark, **settings)[0].groupBy(*KEY).agg(_hit_words().alias(hit))
+    found = with_findings(docs, stored(hits, scratch_folder(docs.sparkSession, "benchmark-hits")))
 
     def without_hits(parts: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), hit)
@@ -61,10 +84,13 @@ def remove_contaminated_spans(docs: DataFrame, benchmark: DataFrame, **settings:
     return found.withColumn("text", F.when(F.col(hit).isNull(), F.col("text")).otherwise(cleaned)).drop(hit)
 
 
-def benchmark_hits(
+def occurrences(
     docs: DataFrame, benchmark: DataFrame, *, window_words: int = 10, max_broadcast_windows: int = MAX_BROADCAST_WINDOWS
-) -> DataFrame:
-    """The `hit_words` and `items` of each document `KEY` that has any. `benchmark` has `item_id` and `text`."""
+) -> tuple[DataFrame, DataFrame]:
+    """Every verified occurrence of a window, and the stored windows. `benchmark` has `item_id` and `text`.
+
+    An occurrence has its document's `KEY`, the word `at` which it starts, its `length` and its `item_list`.
+    """
     spark = docs.sparkSession
     windows = stored(_benchmark_windows(benchmark, window_words), scratch_folder(spark, "benchmark-windows"))
     by_length = dict(windows.groupBy("length").count().collect())
@@ -73,11 +99,8 @@ def benchmark_hits(
         candidates = scanned.join(F.broadcast(windows.select("hash")), "hash", "left_semi")
     else:
         candidates = bloom_filtered(scanned, windows, n_words=max(1, max_broadcast_windows))
-    occurrences = candidates.groupBy(*KEY, "window").agg(F.collect_set("at").alias("starts"))
-    verified = occurrences.join(windows, "window")
-    covered = F.flatten(F.transform("starts", lambda at: F.sequence(at, at + F.col("length") - 1)))
-    hits = verified.groupBy(*KEY).agg(_union(covered).alias("hit_words"), _union(F.col("items")).alias("items"))
-    return stored(hits, scratch_folder(spark, "benchmark-hits"))
+    verified = candidates.join(windows.select("window", "length", "item_list"), "window")
+    return verified.select(*KEY, "at", "length", "item_list"), windows
 
 
 def bloom_filtered(rows: DataFrame, wanted: DataFrame, *, n_words: int) -> DataFrame:
@@ -94,12 +117,13 @@ def bloom_filtered(rows: DataFrame, wanted: DataFrame, *, n_words: int) -> DataF
 
 
 def _benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
-    """Each distinct `window` with its `length`, its `hash` and the `items` that have it."""
+    """Each distinct `window` with its `length`, `hash` and `items`. Their digest `item_list` stands in for those."""
     items = benchmark.select("item_id", _words().alias("words")).where(F.size("words") > 0)
     items = items.withColumn("length", F.least(F.size("words"), F.lit(window_words)))
     places = items.withColumn("at", F.explode(F.sequence(F.lit(0), F.size("words") - F.col("length"))))
     windows = places.withColumns(_window_and_hash(window_words))
-    return windows.groupBy("window", "length", "hash").agg(F.collect_set("item_id").alias("items"))
+    windows = windows.groupBy("window", "length", "hash").agg(F.sort_array(F.collect_set("item_id")).alias("items"))
+    return windows.withColumn("item_list", F.sha2(F.to_json("items"), 256))
 
 
 def _document_windows(docs: DataFrame, lengths: list[int]) -> DataFrame:
@@ -114,7 +138,8 @@ def _document_windows(docs: DataFrame, lengths: list[int]) -> DataFrame:
 def _window_and_hash(longest: int) -> dict[str, Column]:
     """Both skip the nulls that stand for the places beyond a window's `length`."""
     words = [F.when(F.col("length") > step, F.col("words")[F.col("at") + step]) for step in range(longest)]
-    window = F.array_join(F.slice("words", F.col("at") + 1, F.col("length")), " ")
+    # A window that cannot be null gives the optimizer no null check to move ahead of the hash lookup.
+    window = F.concat_ws(" ", F.slice("words", F.col("at") + 1, F.col("length")))
     return {"window": window, "hash": F.xxhash64(*words)}
 
 
@@ -122,5 +147,12 @@ def _words() -> Column:
     return F.regexp_extract_all(F.translate("text", ascii_uppercase, ascii_lowercase), F.lit(_WORD), 0)
 
 
+def _hit_words() -> Column:
+    """Aggregate: the sorted positions of the words in a document's occurrences."""
+    spans = F.collect_set(F.struct("at", "length"))
+    covered = F.flatten(F.transform(spans, lambda span: F.sequence(span.at, span.at + span.length - 1)))
+    return F.sort_array(F.array_distinct(covered))
+
+
 def _union(arrays: Column) -> Column:
-    return F.array_sort(F.array_distinct(F.flatten(F.collect_set(arrays))))
+    return F.sort_array(F.array_distinct(F.flatten(F.collect_list(arrays))))

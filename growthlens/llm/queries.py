@@ -103,13 +103,14 @@ def similar_embeddings(spark: SparkSession, source: str) -> DataFrame:
 def benchmark_overlap(spark: SparkSession, source: str) -> DataFrame:
     """How many words of each document lie in ten-word windows of the benchmark, and of which items."""
     docs, benchmark = read_table(spark, source, "documents"), read_table(spark, source, "benchmark")
-    return find_contamination(docs, benchmark, window_words=10).select(
-        "doc_id",
-        "n_words",
-        F.size("hit_words").cast("long").alias("n_hit"),
-        F.size("items").cast("long").alias("n_items"),
-        F.sha2(F.array_join(F.array_sort(F.col("items").cast("array<string>")), ","), 256).alias("items_sha256"),
-        (F.size("hit_words") > 0).alias("contaminated"),
+
+    def describe(items: Column) -> dict[str, Column]:
+        listed = F.array_join(F.sort_array(items.cast("array<string>")), ",")
+        return {"n_items": F.size(items).cast("long"), "items_sha256": F.sha2(listed, 256)}
+
+    n_hit = F.size("hit_words").cast("long")
+    return find_contamination(docs, benchmark, describe=describe, window_words=10).select(
+        "doc_id", "n_words", n_hit.alias("n_hit"), "n_items", "items_sha256", (n_hit > 0).alias("contaminated")
     )
 
 

@@ -7,6 +7,7 @@ import random
 import re
 from collections import defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -80,6 +81,17 @@ def test_spans_or_documents_are_removed(spark):
     assert cleaned == [(1, "- Keep this. Keep that.", "mine"), *docs.collect()[1:]]
 
 
+def test_a_phrase_of_thousands_of_items_is_not_copied_to_each_document(spark, scratch_home):
+    phrase = "'answer the following question with one of the given letters '"
+    docs = spark.range(20_000).selectExpr("id AS doc_id", f"concat({phrase}, 'page', id) AS text")
+    benchmark = spark.range(5_000).selectExpr("id AS item_id", f"concat({phrase}, 'item', id) AS text")
+    found = find_contamination(docs, benchmark, describe=lambda items: {"n_items": F.size(items)})
+    assert found.groupBy("n_items", F.size("hit_words")).count().collect() == [(5_000, 10, 20_000)]
+    assert drop_contaminated(docs, benchmark).isEmpty()
+    tables = [pq.read_table(file) for file in scratch_home.rglob("*.parquet")]
+    assert sum(table.nbytes for table in tables) < 10_000_000
+
+
 def test_empty_tables(spark):
     docs, benchmark = documents(spark, [(1, prose(random.Random(1), 30))]), spark.createDataFrame([(1, "x")], ITEMS)
     assert [row[2:] for row in find_contamination(docs, benchmark.limit(0)).collect()] == [(30, [], [])]
