@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from itertools import batched, pairwise
 from pathlib import Path
@@ -14,9 +15,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
 from growthlens.llm.arrays import binary_column, bounds_of, flat_bytes
 from growthlens.llm.frames import resident
+from growthlens.llm.seams import CHUNK_CHARS, encode_in_chunks
 from growthlens.llm.segments import BATCH_BYTES, WORD_ENDS, SegmentMemo, segment_batches
 
 # Token ids travel in binary columns as little-endian unsigned 32-bit integers.
@@ -97,7 +100,7 @@ class _Encoder(ABC):
         """The texts as they are cut into segments."""
         return texts
 
-    def encode_segments(self, segments: list[str]) -> list[list[int]]:
+    def encode_segments(self, segments: list[str]) -> list[Sequence[int]]:
         """The ids that segments have within their texts."""
         return self.encode_texts(segments)
 
@@ -134,6 +137,11 @@ class _Tokenizers(_Encoder):
             for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
         ]
 
+    def encode_segments(self, segments: list[str]) -> list[Sequence[int]]:
+        if max(map(len, segments), default=0) <= CHUNK_CHARS or not isinstance(self._tokenizer.model, BPE):
+            return self.encode_texts(segments)
+        return [encode_in_chunks(self._tokenizer, segment) for segment in segments]
+
 
 class _SentencePiece(_Encoder):
     """The library puts a space before whatever it is given, which a segment must either have or lose again."""

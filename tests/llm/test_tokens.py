@@ -5,9 +5,13 @@ from __future__ import annotations
 import io
 import math
 import random
+import subprocess
+import sys
 import zlib
 from collections import Counter, defaultdict
+from fractions import Fraction
 from itertools import accumulate
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +23,7 @@ from tokenizers import Tokenizer, normalizers
 
 from growthlens.llm import queries
 from growthlens.llm.packing import Capacity, OpenSequences, assemble_sequences, cut_pieces, pack_pieces
+from growthlens.llm.seams import encode_in_chunks
 from growthlens.llm.seekable import CorruptFile, SeekableReader, SeekableWriter
 from growthlens.llm.segments import SegmentMemo, segment_batches
 from growthlens.llm.token_counts import count_tokens
@@ -67,6 +72,39 @@ def test_a_long_text_without_spaces(letters):
     assert ids.tolist() == [*library_encoder(PIECES)(text), 7]
 
 
+@pytest.mark.parametrize("path", [BYTES, WORDS], ids=["bytes", "words"])
+def test_chunks_joined_at_seams_give_the_ids_of_the_whole(path):
+    rng, tokenizer, longest = random.Random(0), Tokenizer.from_file(path), []
+
+    class Watched:
+        def encode(self, text: str, **settings):
+            longest[-1] = max(longest[-1], len(text))
+            return tokenizer.encode(text, **settings)
+
+    mixtures = ["東京の空は青い。、", "thequickbrown", "0123456789", "!'s.-=", "İΣße\u0301", FRAGMENTS]
+    texts = ["".join(rng.choices(letters, k=20_000)) for letters in mixtures]
+    texts += ["x" + unit * (20_000 // len(unit)) for unit in ("a", "=", "ab", "の", "🙂", " ", "\n", "0", "<|endoftext|>")]
+    texts += ["".join(rng.choice(FRAGMENTS) * rng.randint(1, 900) for _ in range(60)), "e" + "\u0301" * 9_000 + "\u0327"]
+    for text in texts:
+        longest.append(0)
+        assert encode_in_chunks(Watched(), text, 3_000).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert max(longest[:-1]) <= 12_000
+
+
+@pytest.mark.parametrize("path", [BYTES, WORDS], ids=["bytes", "words"])
+def test_ten_megabytes_without_a_space_take_under_500_mb(path):
+    sentence = "東京の空は青く、大阪の海は広い。"
+    program = f"""
+import re, pyarrow
+from growthlens.llm.vocabulary import Vocabulary
+ids, _ = Vocabulary.load({path!r}).encode(pyarrow.array([{sentence!r} * 210_000]), end_id=0)
+print(len(ids), re.search(r"VmHWM:\\s*(\\d+)", open("/proc/self/status").read())[1])
+"""
+    printed = subprocess.check_output([sys.executable, "-c", program], cwd=Path(__file__).parents[2])
+    n_ids, peak_kilobytes = map(int, printed.split())
+    assert n_ids == 210_000 * len(library_encoder(path)(sentence)) + 1 and peak_kilobytes < 500_000
+
+
 def test_a_tokenizer_that_cutting_would_change_gets_whole_texts():
     tokenizer = Tokenizer.from_file(BYTES)
     tokenizer.normalizer = normalizers.Prepend("> ")
@@ -162,6 +200,27 @@ def test_the_weights_choose_among_sequences(weights, chosen):
     assert [sequences.place(length)[0] for length in (15, 9, 8, 2)] == [0, 1, 1, chosen]
 
 
+@pytest.mark.parametrize("capacity", [Capacity(64), Capacity(64, 4, 1_024, (1, 0.5, 2))])
+def test_pieces_are_placed_as_by_trying_every_sequence(spark, capacity):
+    rng = random.Random(4)
+    pieces = [(doc_id, 0, min(64, 1 + int(rng.expovariate(1 / 14)))) for doc_id in range(400)]
+
+    def unused(lengths: list[int]) -> list[Fraction]:
+        used = sum(lengths), len(lengths), sum(min(length**2, capacity.limits[2]) for length in lengths)
+        return [1 - Fraction(amount, limit) for amount, limit in zip(used, capacity.limits)]
+
+    sequences, expected = [], {}
+    for doc_id, _, length in sorted(pieces, key=lambda piece: -piece[2]):
+        rooms = {number: unused([*lengths, length]) for number, lengths in enumerate(sequences)}
+        norms = {n: np.dot(capacity.weights, np.square(room)) for n, room in rooms.items() if min(room) >= 0}
+        best = min(norms, key=norms.get, default=len(sequences))
+        sequences += [[]] * (best == len(sequences))
+        expected[doc_id] = best, sum(sequences[best])
+        sequences[best].append(length)
+    packed = pack_pieces(spark.createDataFrame(pieces, "doc_id long, piece int, length long"), capacity)
+    assert {row.doc_id: (row.sequence_id, row.offset) for row in packed.collect()} == expected
+
+
 @pytest.mark.parametrize("capacity", [Capacity(64), Capacity(64, documents=3), Capacity(64, attention=900)])
 def test_packing_keeps_every_capacity_and_every_token(spark, capacity):
     rng, encode = random.Random(3), library_encoder(BYTES)
