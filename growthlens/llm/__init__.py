@@ -1,5 +1,5 @@
 """Preparing text corpora for language-model training: filtering, deduplication, search, tokens and archives.
 
-Nothing else in the library depends on this package. Documents are rows with a `doc_id` (long) and a
-`text` (string); any other columns are the caller's own.
+Nothing else in the library depends on this package. Documents are rows with a `doc_id` and a `text`;
+any other columns are the caller's own. Ids must be whole numbers, and others raise a TypeError at once.
 """

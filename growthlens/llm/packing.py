@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from growthlens.llm.arrays import balanced_batches, binary_column, bounds_of, ranges, run_bounds
-from growthlens.llm.frames import map_batches, spare_name, stored
+from growthlens.llm.frames import map_batches, spare_name, stored, whole_id
 from growthlens.llm.segments import BATCH_BYTES
 from growthlens.llm.vocabulary import Vocabulary
 from growthlens.runtime import scratch_folder
@@ -84,7 +84,7 @@ def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, *, end_id: int, max_toke
                 }
             )
 
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    texts = docs.select(whole_id(docs), "text")
     return map_batches(texts, cut, "doc_id long, piece int, start long, length long, ids binary")
 
 

@@ -17,8 +17,8 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, *, batch_bytes: int =
     batches of `batch_bytes` whatever the lengths of the texts, and returns only the lengths.
     Nothing is shuffled.
 
-    Every row is counted by itself, so null ids and repeated rows pass through. Null and empty texts
-    have no tokens. A column named `n_tokens` is replaced, and all others are kept.
+    Every row is counted by itself, so null ids, repeated rows and empty tables pass through. Null and
+    empty texts have no tokens. A column named `n_tokens` is replaced, and all others are kept.
     """
 
     def count(texts: pa.Array) -> pa.Array:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from growthlens.llm.arrays import balanced_batches, balanced_slices, binary_column, bounds_of, run_bounds
 from growthlens.llm.files import MANIFEST, new_file, new_folder
-from growthlens.llm.frames import map_batches
+from growthlens.llm.frames import map_batches, whole_id
 from growthlens.llm.seekable import SeekableReader, SeekableWriter
 from growthlens.llm.segments import BATCH_BYTES
 from growthlens.llm.vocabulary import TOKEN_ID, Vocabulary
@@ -57,7 +57,7 @@ def write_token_files(
     order = F.col("doc_id").asc_nulls_last(), "variant"
     # Copies of one row are in order however they are cut, so the partition that they come from may part them.
     tie_breakers = {"variant": F.xxhash64("text"), "origin": F.spark_partition_id()}
-    ranged = docs.select(F.col("doc_id").cast("long"), "text").withColumns(tie_breakers)
+    ranged = docs.select(whole_id(docs), "text").withColumns(tie_breakers)
     ordered = ranged.repartitionByRange(*order, "origin").sortWithinPartitions(*order).drop(*tie_breakers)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from growthlens.llm.arrays import balanced_batches
 from growthlens.llm.files import MANIFEST, new_file, new_folder
-from growthlens.llm.frames import map_batches, stored
+from growthlens.llm.frames import map_batches, stored, whole_id
 from growthlens.llm.gzip_members import members_starting_in
 from growthlens.llm.warc_records import is_record, parse_records, response_record, revisit_record
 from growthlens.runtime import temporary_folder
@@ -25,6 +25,8 @@ from growthlens.sources.task_files import open_file
 
 _SUFFIX = ".warc.gz"
 _BATCH_BYTES = 4 << 20
+# The least and the most bytes of a range that is sized automatically.
+_SPLIT_BYTES = (64 << 10, 32 << 20)
 _FILES = "file string, length long"
 _RECORDS = """
     record_id string, record_type string, url string, date string, page_id long, refers_to long,
@@ -56,7 +58,7 @@ def write_warc(
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce("html", F.lit("")).cast("binary")
     content = F.when(F.length(payload) >= min_revisit_bytes, F.unhex(F.sha2(payload, 256)))
-    rows = pages.select(F.col("page_id").cast("long"), "url", payload.alias("payload"), content.alias("content"))
+    rows = pages.select(whole_id(pages, "page_id"), "url", payload.alias("payload"), content.alias("content"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         members = (zlib.compress(record, level, wbits=31) for record in _records(batches, date))
@@ -76,17 +78,20 @@ def write_warc(
         map_batches(referring, write, _FILES).write.parquet(f"{target}/{MANIFEST}")
 
 
-def read_warc(spark: SparkSession, source: str, *, split_bytes: int = 32 << 20, payloads: bool = True) -> DataFrame:
+def read_warc(spark: SparkSession, source: str, *, split_bytes: int | None = None, payloads: bool = True) -> DataFrame:
     """The records of the archives in the manifest of `source`, or without one of all its `.warc.gz` files.
 
     Files are cut into ranges of `split_bytes`, and a task reads the records that start in its range.
+    By default ranges are sized so that every core gets several, and no task the whole of the largest file.
     The columns are those of `warc_records.Record`, then the `path` and `offset` of the gzip member.
     A record that is damaged or cut off fails the job.
     """
     schema = StructType([field for field in StructType.fromDDL(_RECORDS) if payloads or field.name != "payload"])
     arrow_schema = to_arrow_schema(schema)
+    archives = _archives(spark, source).where(F.col("length") > 0)
+    split_bytes = split_bytes or _split_bytes(archives)
     starts = F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes)))
-    splits = _archives(spark, source).where(F.col("length") > 0).select("path", starts.alias("start"))
+    splits = archives.select("path", starts.alias("start"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for split in (split for batch in batches for split in batch.to_pylist()):
@@ -96,6 +101,13 @@ def read_warc(spark: SparkSession, source: str, *, split_bytes: int = 32 << 20,
     return map_batches(splits.repartition(max(1, splits.count())), read, schema)
 
 
+def _split_bytes(archives: DataFrame) -> int:
+    per_core = F.sum("length") / archives.sparkSession.sparkContext.defaultParallelism
+    (wanted,) = archives.agg(F.ceil(F.least(per_core / 4, F.max("length") / 2))).first()
+    least, most = _SPLIT_BYTES
+    return min(most, max(least, wanted or 0))
+
+
 def _archives(spark: SparkSession, source: str) -> DataFrame:
     """The `path` and `length` of each file."""
     folder = Folder(spark, source)
