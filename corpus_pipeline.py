@@ -4,6 +4,9 @@
 
 Each stage takes all that its predecessor kept. Its output is stored, so a lost executor costs no
 more than a part of one stage. All but the last return the columns of the documents.
+
+Every stage works on whole texts, however long, and turns an empty table into an empty table. Extra
+columns may have any names; the first four stages keep them unchanged, and the last ignores them.
 """
 
 from __future__ import annotations
@@ -25,17 +28,29 @@ from growthlens.runtime import released_scratch, scratch_folder, start_session,
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """Drop the documents that have no letter, or no language more likely than all others together."""
+    """Drop the documents that have no letter, or no language more likely than all others together.
+
+    So null and empty texts go, as do ties and scripts that no labelled text has. A null `lang` or
+    `doc_id` is no ground to go, and repeated rows share their fate. Without any label, all with a letter stay.
+    """
     return keep_identified(docs, corpus_language_model(docs), min_score=0.5)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """Of each group of near duplicates, keep the document with the smallest id."""
+    """Of each group of near duplicates, keep the document with the smallest id.
+
+    Null ids come last, a hash of the text decides between equal ids, and a repeated row stays once.
+    Null and empty texts form one group.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """Cut out every 100-byte string that occurs earlier, and drop the documents of which nothing is left."""
+    """Cut out every 100-byte string that occurs earlier, and drop the documents of which nothing is left.
+
+    Null and empty texts stay as they are. Null ids come last, and repeated rows are one document, cut
+    alike. `n_chars` follows the cut.
+    """
     kept = remove_repeats(docs, min_bytes=100)
     if "n_chars" not in docs.columns:
         return kept
@@ -43,12 +58,19 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, source: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """Drop the documents that hold ten consecutive words of a benchmark item, or the whole of a shorter one."""
+    """Drop the documents that hold ten consecutive words of a benchmark item, or the whole of a shorter one.
+
+    Null and empty texts stay. Each row goes by its own text, whether it is repeated or has no id.
+    """
     return drop_contaminated(docs, read_table(spark, source, "benchmark"), window_words=10)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a sequence of 2,048."""
+    """One row per piece of a document, with its token ids and its place in a sequence of 2,048.
+
+    A null or empty text is just the end id. Repeated rows and those with a null id are each packed,
+    and pieces of equal length in the order of their ids.
+    """
     return pack_pieces(training_pieces(docs), SEQUENCE).withColumn("ids_crc32", F.crc32("ids"))
 
 
