@@ -55,7 +55,8 @@ def fit_classifier(
         .select("features", F.col(label).cast("double").alias("label"), F.lit(weight).alias("weight"))
     )
     with cached(encoded.union(_prior_examples(encoded))) as training:
-        penalty = SHRINKAGE_EXAMPLES / training.agg(F.sum("weight")).first()[0]
+        # An example tells at most a quarter as much about a coefficient as a unit of penalty does.
+        penalty = SHRINKAGE_EXAMPLES / 4 / training.agg(F.sum("weight")).first()[0]
         regression = LogisticRegression(weightCol="weight", regParam=penalty, standardization=False, tol=1e-5)
         return PipelineModel([*stages, regression.fit(training)])
 
