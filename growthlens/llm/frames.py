@@ -5,9 +5,9 @@ Python workers outlive their tasks, so an Arrow stage hands the memory that it h
 
 from __future__ import annotations
 
+import gc
 import uuid
 from collections.abc import Callable, Hashable, Iterator
-from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -21,6 +21,9 @@ KEY = ("doc", "variant")
 
 _LAST_ID = 2**63 - 1
 
+# The one tool that this Python worker holds, by what it was built with and from.
+_resident: dict = {}
+
 
 def map_batches(
     rows: DataFrame, transform: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema
@@ -50,10 +53,16 @@ def with_arrow_column(
     return rows.withColumn(name, F.arrow_udf(apply, result_type).asNondeterministic()(argument))
 
 
-@lru_cache(maxsize=1)
 def resident[Source: Hashable, Tool](build: Callable[[Source], Tool], source: Source) -> Tool:
-    """`build(source)`, which a Python worker keeps from task to task until it is asked for another."""
-    return build(source)
+    """`build(source)`, which a Python worker keeps from task to task until it is asked for another.
+
+    The old tool goes first, so that the new one can take over its memory.
+    """
+    if (build, source) not in _resident:
+        _resident.clear()
+        gc.collect()
+        _resident[build, source] = build(source)
+    return _resident[build, source]
 
 
 def stored(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:

@@ -224,7 +224,8 @@ def _fold_tiles(batches: Iterator[pa.RecordBatch], fan_out: int) -> Iterator[pa.
     def outcome(tile: dict, at: int, path: list[Step]) -> tuple:
         leaf = tile["nodes"][at * DIGEST_CHARS : (at + 1) * DIGEST_CHARS].decode()
         present = tile["changes"].get(at, leaf)
-        return tile["doc_ids"][at], tile["source"], leaf, tile["subroot"], present and fold(path, present.encode()), path
+        folded_root = present and fold(path, present.encode())
+        return tile["doc_ids"][at], tile["source"], leaf, tile["subroot"], folded_root, path
 
     for some in batched(_walk(batches, fan_out), _ROWS_PER_BATCH):
         doc_ids, *texts, paths = zip(*(outcome(*node) for node in some))

@@ -246,6 +246,7 @@ def _rerank(visits: DataFrame, rows: DataFrame, k: int, block_rows: int) -> Data
         return pa.table(columns, ["query_id", "vec_id", "score", "leaf"])
 
     found = _meet(visits, rows, block_rows, best_in_block, _FOUND)
-    best = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"), F.max_by("leaf", "score").alias("leaf"))
+    pairs = found.groupBy("query_id", "vec_id")
+    best = pairs.agg(F.max("score").alias("score"), F.max_by("leaf", "score").alias("leaf"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return best.withColumn("rank", rank).where(F.col("rank") <= k)

@@ -42,7 +42,7 @@ def test_folding_resumes_a_kept_state_and_never_reads_the_left_siblings():
 @pytest.mark.parametrize(
     ("fan_out", "sizes"),
     [
-        (16, {None: 1, "": 2, "Z": 16, "a": 17, "￿": 256, "🙂": 257, "hot": 4_097}),
+        (16, {None: 1, "": 2, "Z": 16, "a": 17, "\uffff": 256, "🙂": 257, "hot": 4_097}),
         (2, {f"source {size}": size for size in (*range(1, 18), 65)}),
         (3, {"only": 9}),
         (16, {"only": 1}),

@@ -83,8 +83,11 @@ def test_chunks_joined_at_seams_give_the_ids_of_the_whole(path):
 
     mixtures = ["東京の空は青い。、", "thequickbrown", "0123456789", "!'s.-=", "İΣße\u0301", FRAGMENTS]
     texts = ["".join(rng.choices(letters, k=20_000)) for letters in mixtures]
-    texts += ["x" + unit * (20_000 // len(unit)) for unit in ("a", "=", "ab", "の", "🙂", " ", "\n", "0", "<|endoftext|>")]
-    texts += ["".join(rng.choice(FRAGMENTS) * rng.randint(1, 900) for _ in range(60)), "e" + "\u0301" * 9_000 + "\u0327"]
+    units = ["a", "=", "ab", "の", "🙂", " ", "\n", "0", "<|endoftext|>"]
+    texts += ["x" + unit * (20_000 // len(unit)) for unit in units]
+    texts.append("".join(rng.choice(FRAGMENTS) * rng.randint(1, 900) for _ in range(60)))
+    # This one has no seam: normalisation moves its last mark to the front.
+    texts.append("e" + "\u0301" * 9_000 + "\u0327")
     for text in texts:
         longest.append(0)
         assert encode_in_chunks(Watched(), text, 3_000).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
