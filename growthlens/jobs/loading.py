@@ -166,8 +166,8 @@ def _reliable_records(records: DataFrame, name: str, folder: str, scratch: str)
     # Both sides are stored, since Spark splits a hot id of a join only if neither comes straight from an aggregate.
     distinct = materialize(distinct_records(records, [table.dated_by, *table.never_null]), f"{scratch}/distinct")
     judged = with_conflicts(distinct, materialize(contested_ids(distinct, columns[0]), f"{scratch}/contested"))
-    set_aside = judged.where(F.col("reason").isNotNull()).select(json_object(*columns).alias("record"), "copies", "reason")
-    set_aside.write.parquet(_quarantine(folder, "set_aside_records", name))
+    set_aside = judged.where(F.col("reason").isNotNull()).withColumn("record", json_object(*columns))
+    set_aside.select("record", "copies", "reason").write.parquet(_quarantine(folder, "set_aside_records", name))
     return judged.where(F.col("reason").isNull()).select(*columns)
 
 

@@ -16,7 +16,7 @@ from growthlens.domain import ACTIVE_SESSION, AT_RISK_DAYS, CHURNED_DAYS
 from growthlens.functions.dates import days_between, period_start
 from growthlens.functions.numeric import ratio, total
 from growthlens.functions.text import null_if_empty
-from growthlens.operators.skew import lookup, per_account
+from growthlens.operators.skew import IS_CROWDED, lookup, per_account
 
 
 def active_sessions(sessions: DataFrame) -> DataFrame:
@@ -27,8 +27,13 @@ def active_sessions(sessions: DataFrame) -> DataFrame:
 
 
 def distinct_active_sessions(sessions: DataFrame, *columns: str) -> DataFrame:
-    """`session_id` and `columns` of each active session, with copies dropped."""
-    return active_sessions(sessions).select("session_id", *columns).distinct()
+    """`session_id` and `columns` of each active session, with copies dropped. A mark of crowded accounts stays."""
+    return active_sessions(sessions).select("session_id", *columns, *({IS_CROWDED} & set(sessions.columns))).distinct()
+
+
+def per_user(sessions: DataFrame, *aggregates: Column, by: Sequence[str] = ()) -> DataFrame:
+    """The `aggregates` of each user's `sessions`. Loaded sessions are rolled up in the buckets where they lie."""
+    return per_account(sessions, lambda some: some.groupBy("user_id", *by).agg(*aggregates))
 
 
 def started_by(sessions: DataFrame, last_date: date) -> DataFrame:
@@ -39,7 +44,7 @@ def started_by(sessions: DataFrame, last_date: date) -> DataFrame:
 def activity_calendar(sessions: DataFrame, *, by: Sequence[str] = (), grain: str = "day") -> DataFrame:
     """Per user, the sorted array `active_on` of the days or weeks that have an active session."""
     periods = F.sort_array(F.collect_set(period_start(F.col("activity_date"), grain))).alias("active_on")
-    return per_account(active_sessions(sessions), lambda some: some.groupBy("user_id", *by).agg(periods))
+    return per_user(active_sessions(sessions), periods, by=by)
 
 
 def active_periods(sessions: DataFrame, *, by: Sequence[str] = (), grain: str = "day") -> DataFrame:

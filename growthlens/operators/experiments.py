@@ -23,6 +23,7 @@ from growthlens.operators.activity import (
     distinct_active_sessions,
     mean_messages,
     mean_minutes,
+    per_user,
     session_totals,
 )
 from growthlens.operators.reshape import spread_rows
@@ -175,7 +176,7 @@ def ab_subgroup_effects(
 
 
 def _with_usage_and_billing(users: DataFrame, session_rows: DataFrame, subscriptions: DataFrame) -> DataFrame:
-    usage = session_rows.groupBy("user_id").agg(*session_totals())
+    usage = per_user(session_rows, *session_totals())
     billing = subscriptions.groupBy("user_id").agg(F.count("*").alias("subscriptions"))
     return users.join(usage, "user_id", "left").join(billing, "user_id", "left")
 

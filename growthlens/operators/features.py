@@ -11,7 +11,7 @@ from growthlens.domain import FEATURE_USED, FEATURES
 from growthlens.functions.numeric import is_true, percent, percent_of_rows, ratio
 from growthlens.functions.properties import event_property
 from growthlens.functions.text import null_if_empty
-from growthlens.operators.activity import USAGE_MEASURES, active_sessions, usage_per_user
+from growthlens.operators.activity import USAGE_MEASURES, active_sessions, per_user, usage_per_user
 from growthlens.operators.medians import exact_medians
 from growthlens.operators.reshape import spread_rows
 
@@ -67,13 +67,10 @@ def feature_retention(
     features: Sequence[str] = ("code_generation", "memory"),
 ) -> DataFrame:
     """Stored retention of active users with and without any feature, and of the users of each of `features`."""
-    adoption = (
-        active_sessions(sessions)
-        .groupBy("user_id")
-        .agg(
-            F.bool_or(F.col("feature_name").isNotNull()).alias("is_adopter"),
-            *[F.bool_or(F.col("feature_name") == name).alias(f"used_{name}") for name in features],
-        )
+    adoption = per_user(
+        active_sessions(sessions),
+        F.bool_or(F.col("feature_name").isNotNull()).alias("is_adopter"),
+        *[F.bool_or(F.col("feature_name") == name).alias(f"used_{name}") for name in features],
     )
 
     def retention(day: str, group: str, member: Column) -> Column:
@@ -101,11 +98,8 @@ def feature_opportunities(
     group's mean reach is `table_stakes`; below that, it is a `hidden_gem` if its users retain
     better than those of the mean feature, and otherwise `niche`.
     """
-    usage = (
-        active_sessions(sessions)
-        .groupBy("user_id")
-        .agg(*[F.bool_or(F.col("feature_name") == name).alias(f"used_{name}") for name in features])
-    )
+    uses = [F.bool_or(F.col("feature_name") == name).alias(f"used_{name}") for name in features]
+    usage = per_user(active_sessions(sessions), *uses)
     used, retained, group = F.col("used"), F.col("d30_retained"), Window.partitionBy(*by)
     per_feature = spread_rows({"feature_name": name, "used": is_true(f"used_{name}")} for name in features)
     verdict = (

@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 from growthlens.domain import POWER_USER, REPORT_DATE
 from growthlens.functions.dates import period_start
 from growthlens.functions.numeric import or_zero, percent, percent_of_rows, ratio, total
-from growthlens.operators.activity import active_sessions, activity_calendar, churn_label, distinct_active_sessions
+from growthlens.operators.activity import (
+    active_sessions,
+    activity_calendar,
+    churn_label,
+    distinct_active_sessions,
+    per_user,
+)
 from growthlens.operators.reshape import join_groups, running_total, spread_rows
 from growthlens.operators.revenue import running_on
 
@@ -129,15 +135,12 @@ def user_summary(
     users: DataFrame, sessions: DataFrame, events: DataFrame, subscriptions: DataFrame, *, as_of: date = REPORT_DATE
 ) -> DataFrame:
     """One row per user with usage, churn status and running revenue: the base table for ad hoc questions."""
-    usage = (
-        distinct_active_sessions(sessions, "user_id", "activity_date", "feature_name", "message_count")
-        .groupBy("user_id")
-        .agg(
-            F.count("*").alias("session_count"),
-            F.collect_set("activity_date").alias("active_on"),
-            F.sum("message_count").alias("total_messages"),
-            F.count_distinct("feature_name").alias("feature_count"),
-        )
+    usage = per_user(
+        distinct_active_sessions(sessions, "user_id", "activity_date", "feature_name", "message_count"),
+        F.count("*").alias("session_count"),
+        F.collect_set("activity_date").alias("active_on"),
+        F.sum("message_count").alias("total_messages"),
+        F.count_distinct("feature_name").alias("feature_count"),
     )
     logged = events.groupBy("user_id").agg(
         F.count_distinct("event_id").alias("event_count"), F.max("event_timestamp").alias("last_event_at")

@@ -52,7 +52,7 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
 
 
 def distinct_records(records: DataFrame, required: Sequence[str]) -> DataFrame:
-    """Each distinct record with its number of `copies`, and a `reason` to set it aside if it lacks a `required` value."""
+    """Each distinct record with its `copies`, and a `reason` to set it aside if it lacks a `required` value."""
     reason = F.coalesce(*[F.when(F.col(name).isNull(), f"missing_{name}") for name in required])
     return records.groupBy(*records.columns).agg(F.count("*").alias("copies")).withColumn("reason", reason)
 

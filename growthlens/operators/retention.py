@@ -24,6 +24,7 @@ from growthlens.operators.activity import (
     active_sessions,
     activity_calendar,
     churn_label,
+    per_user,
     sessions_near_signup,
     started_by,
 )
@@ -262,12 +263,8 @@ def days_to_churn(
     churned: int = CHURNED_DAYS,
 ) -> DataFrame:
     """How many days after signup churned users were last seen: the window in which to win them back."""
-    gone = (
-        active_sessions(sessions)
-        .groupBy("user_id")
-        .agg(F.max("activity_date").alias("last_active_date"))
-        .where(days_between("last_active_date", F.lit(as_of)) >= churned)
-    )
+    last_seen = per_user(active_sessions(sessions), F.max("activity_date").alias("last_active_date"))
+    gone = last_seen.where(days_between("last_active_date", F.lit(as_of)) >= churned)
     stays = users.join(gone, "user_id").withColumn("days", days_between("signup_date", "last_active_date"))
     return describe_days(stays, by, "days").withColumnsRenamed(
         {"value_count": "churned_users", "mean": "avg_days_to_churn", "median": "median_days_to_churn"}

@@ -33,8 +33,9 @@ def tracking_findings(events: DataFrame, tracking_plan: DataFrame) -> DataFrame:
         .when(F.rlike("properties", "clean_pattern"), F.array())
         .otherwise(let(F.transform_values(typed_properties(), _kind_of), _findings_of))
     )
-    distinct = events.drop(PARSED_PROPERTIES).distinct()
-    with_rules = lookup(distinct, rules, ["event_name"], spread_by="event_id", hot_keys_from=events)
+    # Parsed properties are all text, so types are judged on the bag as it was logged.
+    events = events.drop(PARSED_PROPERTIES)
+    with_rules = lookup(events.distinct(), rules, ["event_name"], spread_by="event_id", hot_keys_from=events)
     # Spark compiles a pattern anew whenever it differs from the last row's.
     return with_rules.sortWithinPartitions("event_name").select(*events.columns, findings.alias("findings"))
 

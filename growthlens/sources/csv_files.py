@@ -174,5 +174,5 @@ def _typed(column: str, kind: DataType, name: str) -> Column:
     text = F.col(column)
     if kind == StringType():
         return text.alias(name)
-    failure = F.raise_error(F.concat(F.lit(f"The column {name} holds a value that is no {kind.simpleString()}: "), text))
-    return F.when(text.isNotNull(), F.coalesce(text.try_cast(kind), failure)).alias(name)
+    complaint = F.concat(F.lit(f"The column {name} holds a value that is no {kind.simpleString()}: "), text)
+    return F.when(text.isNotNull(), F.coalesce(text.try_cast(kind), F.raise_error(complaint))).alias(name)

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from growthlens.functions.numeric import total
 from growthlens.runtime import share_library
 
-# Opening a file costs about as much as reading this many bytes, so no task is made for less.
-OPENING_BYTES = 1 << 19
+# Starting on a file costs about as much as working through this many bytes, so no task is made for less.
+OPENING_BYTES = 2 << 20
 
 
 class FileSet:

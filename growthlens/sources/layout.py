@@ -92,8 +92,9 @@ class Layout:
         # This is the hash by which Spark picks a bucket, so each file is written by as few tasks as its size allows.
         dealt = rows.withColumn("bucket", F.pmod(F.hash("user_id"), F.lit(self.buckets)))
         writer = dealt.hint("rebalance", *partitions, "bucket").drop("bucket").write.bucketBy(self.buckets, "user_id")
-        with _passing_table(rows.sparkSession) as table:
-            writer.saveAsTable(table, "parquet", partitionBy=partitions or None, path=_absolute(rows.sparkSession, path))
+        spark = rows.sparkSession
+        with _passing_table(spark) as table:
+            writer.saveAsTable(table, "parquet", partitionBy=partitions or None, path=_absolute(spark, path))
 
     def _read_buckets(self, spark: SparkSession, path: str, schema: StructType, partitions: list[str]) -> DataFrame:
         with _passing_table(spark) as table, session_default(spark, *DIRECT_LISTING):

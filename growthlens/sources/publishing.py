@@ -133,15 +133,10 @@ def materialize(rows: DataFrame, path: str, partition_by: str | None = None) ->
     return read_parquet(rows.sparkSession, rows.schema, path).select(*rows.columns)
 
 
-def publish_tables(
-    spark: SparkSession, target: str, tables: Mapping[str, DataFrame], partition_by: Mapping[str, str] | None = None
-) -> dict[str, DataFrame]:
+def publish_tables(spark: SparkSession, target: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Replace the output of `target` with `tables`, all at once, and return them as stored."""
-    partition_by = partition_by or {}
     with publishing(spark, target) as folder:
-        stored = run_side_by_side(
-            spark, lambda name: materialize(tables[name], table_path(folder, name), partition_by.get(name)), tables
-        )
+        stored = run_side_by_side(spark, lambda name: materialize(tables[name], table_path(folder, name)), tables)
     return dict(zip(tables, stored, strict=True))
 
 

@@ -19,18 +19,18 @@ from growthlens.sources import csv_ranges
 from growthlens.sources.csv_files import read_csv
 from tests.comparison import assert_same_rows
 
-QUOTED = st.text('a,"\n\r﻿', max_size=6).map(lambda text: '"' + text.replace('"', '""') + '"')
-UNQUOTED = st.text('aé"﻿', max_size=3).map(lambda text: text.lstrip('"'))
+QUOTED = st.text('a,"\n\r\ufeff', max_size=6).map(lambda text: '"' + text.replace('"', '""') + '"')
+UNQUOTED = st.text('aé"\ufeff', max_size=3).map(lambda text: text.lstrip('"'))
 RECORDS = st.tuples(QUOTED | UNQUOTED, st.just(","), QUOTED | UNQUOTED, st.sampled_from(["\n", "\r\n", "\n\n"]))
 
 
 def plain_records(text: str) -> list[tuple]:
-    records = filter(None, csv.reader(io.StringIO(text.removeprefix("﻿"), newline="")))
+    records = filter(None, csv.reader(io.StringIO(text.removeprefix("\ufeff"), newline="")))
     return [tuple(field or None for field in record) for record in records][1:]
 
 
 @settings(max_examples=250, deadline=None, database=None, derandomize=True)
-@given(st.lists(RECORDS.map("".join), max_size=8), st.integers(1, 30), st.sampled_from(["", "﻿"]), st.booleans())
+@given(st.lists(RECORDS.map("".join), max_size=8), st.integers(1, 30), st.sampled_from(["", "\ufeff"]), st.booleans())
 def test_each_record_is_read_once_wherever_the_ranges_are_cut(tmp_path_factory, records, step, mark, is_ended):
     text = f'{mark}"a\n",b\n' + "".join(records)
     file = tmp_path_factory.getbasetemp() / "cut anywhere.csv"

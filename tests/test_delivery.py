@@ -9,7 +9,7 @@ from growthlens.jobs.delivery import delivery_summary, process_delivery
 from growthlens.jobs.loading import ingest_tables
 from growthlens.sources.publishing import published, read_published
 from growthlens.sources.receivers import folder_receiver
-from tests.awkward_tables import GOOD_LINES, HEADERS, write_delivery
+from tests.awkward_tables import GOOD_LINES, write_delivery
 
 FIRST_MESSAGE = "onboarding_step_completed,2026-01-04 10:00:00,,{'step_name': 'first_message'}"
 MORE_LINES = {

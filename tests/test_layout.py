@@ -9,7 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from growthlens.functions.properties import PARSED_PROPERTIES, event_property, parsed_properties, property_value
+from growthlens.jobs.quality import validate_tracking_plan
 from growthlens.jobs.refresh import load_snapshot
+from growthlens.operators.profiling import property_catalog
 from growthlens.plans.catalog import QUERIES, plain_sql
 from growthlens.sources.event_store import EventStore
 from growthlens.sources.publishing import published
@@ -78,6 +80,13 @@ def test_a_crowded_account_is_scanned_by_many_tasks_and_the_others_stay_in_bucke
     assert plan_of(QUERIES["segment_profile"](spark, crowded)).count("Bucketed: true") == 2
 
 
+def test_loaded_events_are_validated_and_catalogued_like_any_others(spark, awkward_source, even, tmp_path):
+    events, plan = Warehouse(spark, even).events, load_table(spark, "tracking_plan", awkward_source)
+    findings = validate_tracking_plan(events, plan, str(tmp_path))
+    assert_matches_sql(findings, plain_sql("validate_tracking_plan"), awkward_source)
+    assert_matches_sql(property_catalog(events, plan), plain_sql("property_catalog"), awkward_source)
+
+
 def test_one_loaded_account_is_looked_up(spark, crowded):
     assert values(load_table(spark, "app_users", crowded, ids=["Ü 1", "nobody"]), "user_id") == ["Ü 1"]
 
