@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 
 from growthlens.llm.arrays import balanced_slices, binary_column, flat_bytes, run_bounds
 
-BATCH_BYTES = 6 << 20
+BATCH_BYTES = 3 << 20
 WORD_ENDS = b" \n"
 
 # White space beyond ASCII, and the mark that stands for a space in SentencePiece vocabularies.
