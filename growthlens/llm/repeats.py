@@ -43,12 +43,12 @@ from growthlens.llm.arrays import (
 )
 from growthlens.llm.frames import KEY, document_key, map_batches, spare_name, stored, with_arrow_column, with_findings
 from growthlens.llm.suffix_array import permuted_common_prefixes, suffix_array
+from growthlens.llm.window_sieve import recurring_runs
 from growthlens.operators.reshape import union_all
 from growthlens.runtime import estimated_bytes, scratch_folder, temporary_folder
 
 _BATCH_BYTES = 4 << 20
-# A round works on pieces: whole texts at first, and then what the round before left undecided.
-_PIECE = (*KEY, "piece")
+_SUSPECTS = "array<struct<start: long, end: long, owner: long>>"
 _STRETCHES = "doc long, variant long, start long, owner long, bytes binary"
 _FINDINGS = "doc long, variant long, start long, end long, bytes binary"
 _CUT = "struct<kept: binary, spans: array<struct<start: long, end: long>>>"
@@ -56,7 +56,7 @@ _CUT = "struct<kept: binary, spans: array<struct<start: long, end: long>>>"
 
 @dataclass(frozen=True)
 class _Round:
-    """The `number` of a round from 0, the bytes of its windows and of their anchors' grams, and those of a shard."""
+    """The `number` of a round from 0, and the bytes of a window, of the first round's anchor grams and of a shard."""
 
     number: int
     window: int
@@ -81,13 +81,12 @@ def find_repeats(
     if not 1 <= anchor_bytes <= min_bytes:
         raise ValueError("anchor_bytes must lie between 1 and min_bytes.")
     spark = docs.sparkSession
-    whole = {"piece": F.lit(0).cast("long"), "start": F.lit(0).cast("long"), "bytes": F.col("text").cast("binary")}
-    long_enough = docs.where(F.octet_length("text") >= min_bytes)
-    pieces = long_enough.select(*document_key(docs), *(value.alias(name) for name, value in whole.items()))
+    whole_text = [F.lit(0).cast("long").alias("start"), F.col("text").cast("binary").alias("bytes")]
+    pieces = docs.where(F.octet_length("text") >= min_bytes).select(*document_key(docs), *whole_text)
     spans, is_decided = [], F.col("bytes").isNull()
     with temporary_folder(spark, "repeats") as folder:
         for number in count():
-            this_round = _Round(number, min_bytes, min_bytes if number else anchor_bytes, shard_bytes)
+            this_round = _Round(number, min_bytes, anchor_bytes, shard_bytes)
             findings = _compare_pieces(pieces, this_round, f"{folder}/{number}")
             spans.append(findings.where(is_decided).select(*KEY, "start", "end"))
             pieces = findings.where(~is_decided).drop("end")
@@ -128,9 +127,10 @@ def remove_repeats(docs: DataFrame, **settings: int) -> DataFrame:
 
 
 def _compare_pieces(pieces: DataFrame, this_round: _Round, folder: str) -> DataFrame:
-    """The stored findings of one round: repeated spans, and undecided pieces with their `bytes`."""
+    """The stored findings of one round: repeated spans, and the undecided pieces of the next with their `bytes`."""
     suspects = stored(_suspect_stretches(pieces, this_round, folder), f"{folder}/suspects")
-    stretches = map_batches(pieces.join(suspects, list(_PIECE)), _fetch_stretches, _STRETCHES)
+    with_bytes = pieces.join(suspects, suspects.drop("stretches").columns)
+    stretches = map_batches(with_bytes, _fetch_stretches, _STRETCHES)
     stretches = stored(stretches.withColumn("serial", F.monotonically_increasing_id()), f"{folder}/stretches")
     compare = partial(_compare_in_shards, window=this_round.window, shard_bytes=this_round.shard_bytes)
     findings = map_batches(_deal(stretches, this_round, folder), compare, _FINDINGS)
@@ -139,26 +139,33 @@ def _compare_pieces(pieces: DataFrame, this_round: _Round, folder: str) -> DataF
 
 def _suspect_stretches(pieces: DataFrame, this_round: _Round, folder: str) -> DataFrame:
     """For each piece, the `stretches` (start, end, owner) that hold its windows with an anchor that recurs."""
+    if this_round.number:
+        by_piece = recurring_runs(pieces, window=this_round.window, block=this_round.block, seed=this_round.number)
+    else:
+        by_piece = _recurring_anchor_runs(pieces, this_round, folder)
+    schema = f"{by_piece.drop('runs').schema.toNullable().toDDL()}, stretches {_SUSPECTS}"
+    return map_batches(by_piece, partial(_join_runs, this_round=this_round), schema)
+
+
+def _recurring_anchor_runs(texts: DataFrame, this_round: _Round, folder: str) -> DataFrame:
+    """For each document, the `runs` of windows whose anchor recurs, with the owner of that."""
 
     def runs_of(batches: Iterator[pa.RecordBatch], columns: list[str]) -> Iterator[pa.RecordBatch]:
         for batch in balanced_batches(batches, "bytes", _BATCH_BYTES):
-            runs = anchor_runs(*flat_bytes(batch["bytes"]), this_round.window, this_round.gram, this_round.number)
-            keys = {name: batch[name].take(runs.row) for name in _PIECE}
-            yield pa.record_batch(keys | runs._asdict()).select(columns)
+            runs = anchor_runs(*flat_bytes(batch["bytes"]), this_round.window, this_round.gram)
+            yield pa.record_batch({name: batch[name].take(runs.row) for name in KEY} | runs._asdict()).select(columns)
 
     def runs(measure: str) -> DataFrame:
         """Finding the runs again is cheaper than storing them."""
-        columns = ["anchor", *_PIECE, "start", measure]
-        return map_batches(pieces, partial(runs_of, columns=columns), ", ".join(f"{name} long" for name in columns))
+        columns = ["anchor", *KEY, "start", measure]
+        return map_batches(texts, partial(runs_of, columns=columns), ", ".join(f"{name} long" for name in columns))
 
-    owner = F.min(F.xxhash64(*_PIECE, F.floor(F.col("start") / this_round.block))).alias("owner")
+    owner = F.min(F.xxhash64(*KEY, F.floor(F.col("start") / this_round.block))).alias("owner")
     anchors = runs("n_grams").groupBy("anchor").agg(owner, F.sum("n_grams").alias("n_grams"))
     # Spark splits a hot key of a join only if neither side comes straight from an aggregate.
     owners = stored(anchors.where(F.col("n_grams") > 1).drop("n_grams"), f"{folder}/owners")
     suspects = runs("n_windows").join(owners, "anchor")
-    by_piece = suspects.groupBy(*_PIECE).agg(F.collect_set(F.struct("start", "n_windows", "owner")).alias("runs"))
-    schema = "doc long, variant long, piece long, stretches array<struct<start: long, end: long, owner: long>>"
-    return map_batches(by_piece, partial(_join_runs, this_round=this_round), schema)
+    return suspects.groupBy(*KEY).agg(F.collect_set(F.struct("start", "n_windows", "owner")).alias("runs"))
 
 
 def _join_runs(batches: Iterator[pa.RecordBatch], this_round: _Round) -> Iterator[pa.RecordBatch]:
@@ -178,7 +185,7 @@ def _join_runs(batches: Iterator[pa.RecordBatch], this_round: _Round) -> Iterato
         fields = [start[firsts], np.maximum.reduceat(end, firsts), owner[firsts]]
         stretches = pa.StructArray.from_arrays(fields, ["start", "end", "owner"])
         lists = pa.ListArray.from_arrays(run_bounds(rows[firsts]), stretches)
-        yield batch.select(_PIECE).append_column("stretches", lists)
+        yield batch.drop_columns("runs").append_column("stretches", lists)
 
 
 def _fetch_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

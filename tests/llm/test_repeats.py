@@ -6,17 +6,19 @@ import hashlib
 import os
 import random
 import re
+from collections import defaultdict
 
 import numpy as np
 import pytest
 from hypothesis import given, settings, strategies
 from pyspark.sql import functions as F
 
-from growthlens.llm import queries, repeats
+from growthlens.llm import queries, repeats, window_sieve
 from growthlens.llm.anchors import anchor_runs
 from growthlens.llm.arrays import bounds_of
 from growthlens.llm.repeats import cut_repeats, remove_repeats
 from growthlens.llm.suffix_array import permuted_common_prefixes, suffix_array
+from growthlens.runtime import session_override
 from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_table, with_clashes
 
 
@@ -107,6 +109,23 @@ def test_very_many_copies_are_decided_by_further_rounds_over_ever_fewer_pieces(s
     assert len(n_pieces) >= 3 and all(later < earlier / 2 for earlier, later in zip(n_pieces, n_pieces[1:]))
 
 
+def test_the_sieve_passes_each_recurring_window_once_across_buckets_and_batches(spark, monkeypatch):
+    rng, places = random.Random(7), defaultdict(list)
+    pieces = [b"a" * 40, *(bytes(rng.choices(b"ab", k=rng.randint(12, 40))) for _ in range(150))]
+    for piece, data in enumerate(pieces):
+        for at in range(len(data) - 11):
+            places[data[at : at + 12]].append((piece, at))
+    monkeypatch.setattr(window_sieve, "_WINDOWS_PER_BUCKET", 200)
+    table = spark.createDataFrame(list(enumerate(pieces)), "piece long, bytes binary")
+    with session_override(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "7"):
+        found = window_sieve.recurring_runs(table, window=12, block=16, seed=1).collect()
+    runs = [(row.piece, run) for row in found for run in row.runs]
+    owners = [((piece, run.start + step), run.owner) for piece, run in runs for step in range(run.n_windows)]
+    recurring = [some for some in places.values() if len(some) > 1]
+    assert sorted(place for place, _ in owners) == sorted(place for some in recurring for place in some)
+    assert {len(set(map(dict(owners).get, some))) for some in recurring} == {1}
+
+
 def test_megabytes_of_one_letter(spark):
     cut = cut_repeats(documents(spark, [(1, "a" * 1_500_000), (2, "ab" * 300_000), (3, "b" + "a" * 100)]))
     assert outcomes(cut) == {1: ([(1, 1_500_000)], b"a"), 2: ([(2, 600_000)], b"ab"), 3: ([(1, 101)], b"b")}
