@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import shutil
 import threading
+import uuid
 from codecs import BOM_UTF8
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -16,11 +17,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from growthlens.functions.numeric import whole_quotient
+from growthlens.operators.reshape import running_total
 from growthlens.operators.skew import lookup
 from growthlens.runtime import session_override, temporary_folder
-from growthlens.sources.file_sets import FileSet
+from growthlens.sources.file_sets import FileSet, has_codec, is_bulky
 from growthlens.sources.folders import Folder
-from growthlens.sources.task_files import create_file, open_file, open_stream
+from growthlens.sources.task_files import create_file, is_mounted, open_file, open_stream, release_draft, write_at
 
 # Lines are sorted in parts of this many, so that no task has to sort all of a long file.
 LINES_PER_PART = 250_000
@@ -28,6 +31,12 @@ LINES_PER_PART = 250_000
 # A header is looked for this many bytes at a time.
 _PROBE_BYTES = 4_096
 
+# The lines of a large compressed file are passed on to other tasks in runs of this many.
+_LINES_PER_RUN = 1_024
+
+_COPY_BYTES = 8 << 20
+
+_PART_FILE = r"/(table=[^/]+/file=[^/]+)/part=(\d+)/[^/]+\z"
 _UNPACKED_FILE = r"/file=_([^/]*)\.txt\z"
 
 # The low bits of `monotonically_increasing_id` count the rows of a task.
@@ -41,9 +50,14 @@ def unpack_delivery(lines: DataFrame, folder: str, *, lines_per_part: int = LINE
     """Write rows of `table_name`, `file_name`, `line_no` and `line_text` to a folder, as the files they are.
 
     Each becomes the one file `table=_<table>/file=_<name>.txt`, in the order of `line_no` and then
-    of `line_id`. Its parts are sorted side by side, and `assemble_files` then joins their bytes.
+    of `line_id`. Its parts are sorted side by side, and their bytes are then joined: side by side too
+    where a file can have many writers, and otherwise by a task per file. A folder takes one delivery.
     """
     spark = lines.sparkSession
+    target = Folder(spark, folder)
+    if target.last_name("table=_*/file=_*.txt"):
+        raise FileExistsError(f"{folder} already holds a delivery.")
+    assemble = assemble_in_place if is_mounted(target.uri()) else assemble_files
     location = {
         "table": _path_segment(F.col("table_name")),
         "file": _path_segment(F.col("file_name")),
@@ -54,7 +68,7 @@ def unpack_delivery(lines: DataFrame, folder: str, *, lines_per_part: int = LINE
         ordered = dealt.sortWithinPartitions(*location, "line_no", "line_id")
         writer = ordered.select(*location, "line_text").write.partitionBy(*location).option("maxRecordsPerFile", 0)
         writer.text(f"{scratch}/parts", lineSep="\n")
-        assemble_files(FileSet(spark, [f"{scratch}/parts"]), folder).count()
+        assemble(FileSet(spark, [f"{scratch}/parts"]), folder).count()
 
 
 def assemble_files(parts: FileSet, folder: str) -> DataFrame:
@@ -71,15 +85,52 @@ def assemble_files(parts: FileSet, folder: str) -> DataFrame:
                 with create_file(f"{root}/{file['name']}.txt") as whole:
                     for path in file["parts"]:
                         with open_file(path) as part:
-                            shutil.copyfileobj(part, whole, 8 << 20)
+                            shutil.copyfileobj(part, whole, _COPY_BYTES)
             yield batch.select(["name", "size"])
 
-    name, number = (F.regexp_extract("path", r"/(table=[^/]+/file=[^/]+)/part=(\d+)/[^/]+\z", n) for n in (1, 2))
-    in_order = F.sort_array(F.collect_list(F.struct(number.cast("long"), "path")))["path"]
-    files = parts.rows.groupBy(name.alias("name")).agg(in_order.alias("parts"), F.sum("size").alias("size"))
+    in_order = F.sort_array(F.collect_list("place"))["path"]
+    files = _placed(parts).groupBy("name").agg(in_order.alias("parts"), F.sum("size").alias("size"))
     return parts.deal(files, F.col("size"), ["name"]).mapInArrow(concatenate, "name string, size long")
 
 
+def assemble_in_place(parts: FileSet, folder: str) -> DataFrame:
+    """Like `assemble_files`, on a mounted file system, and with the number of `writers` of each file.
+
+    A running sum of sizes tells where each part belongs. Parts rather than files are dealt to tasks,
+    so even one file keeps all of them busy. They fill a hidden draft, which gets its name once every
+    part is in. A retried task writes the same bytes to the same place.
+    """
+    root, job = Folder(parts.spark, folder).make(), uuid.uuid4().hex[:8]
+
+    def draft(name: str) -> str:
+        return f"{root}/{name.replace('/file=', f'/.{job}')}"
+
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                with open_file(row["path"]) as part, write_at(draft(row["name"]), row["offset"]) as whole:
+                    shutil.copyfileobj(part, whole, _COPY_BYTES)
+            yield batch.select(["name", "size"])
+
+    def release(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name in batch["name"].to_pylist():
+                release_draft(draft(name), f"{root}/{name}.txt")
+            yield batch
+
+    offset = (running_total("size", ["name"], "place") - F.col("size")).alias("offset")
+    dealt = parts.deal(_placed(parts).select("name", "path", "size", offset), F.col("size"), ["path"])
+    copied = dealt.mapInArrow(copy, "name string, size long").withColumn("task", F.spark_partition_id())
+    files = copied.groupBy("name").agg(F.sum("size").alias("size"), F.size(F.collect_set("task")).alias("writers"))
+    return files.mapInArrow(release, "name string, size long, writers int")
+
+
+def _placed(parts: FileSet) -> DataFrame:
+    """The parts with the `name` of their file and their `place` in it."""
+    name, number = (F.regexp_extract("path", _PART_FILE, group) for group in (1, 2))
+    return parts.rows.withColumns({"name": name, "place": F.struct(number.cast("long"), "path")})
+
+
 def _path_segment(name: Column) -> Column:
     """`name` in characters that every file system takes and Spark leaves unescaped; never empty."""
     return F.concat(F.lit("_"), F.translate(F.replace(F.url_encode(name), F.lit("*"), F.lit("%2A")), "%", "~"))
@@ -120,16 +171,26 @@ class DeliveryReader:
         return firsts.select("path", name, _line_text(is_crlf).alias("header"), is_crlf.alias("is_crlf"))
 
     def records(self, paths: Sequence[str], headers: DataFrame) -> DataFrame:
-        """`file_name` and `line_text` of every later line. A file's lines end as its row of `headers` says."""
-        lines = self._lines(paths).where(~F.col("is_header"))
-        named = lookup(lines, headers.select("path", "file_name", "is_crlf"), ["path"], spread_by="value")
+        """`file_name` and `line_text` of every later line. A file's lines end as its row of `headers` says.
+
+        The task that inflates a large compressed file deals out its lines, so that all tasks parse them.
+        """
+        scan = scan_lines(self._spark, paths)
+        if headers.where(has_codec(F.col("path"))).isEmpty():
+            lines = _later_lines(scan)
+        else:
+            is_dealt = is_bulky(self._spark, F.col("_metadata.file_path"), F.col("_metadata.file_size"))
+            dealt = _later_lines(scan.where(is_dealt)).repartition("path", "run")
+            lines = _later_lines(scan.where(~is_dealt)).union(dealt)
+        named = lookup(lines.drop("run"), headers.select("path", "file_name", "is_crlf"), ["path"], spread_by="value")
         return named.select("file_name", _line_text(F.col("is_crlf")).alias("line_text"))
 
-    def _lines(self, paths: Sequence[str]) -> DataFrame:
-        row_in_task = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK)
-        is_header = row_in_task + F.col("_metadata.file_block_start") == 0
-        columns = {"path": F.col("_metadata.file_path"), "is_header": is_header}
-        return scan_lines(self._spark, paths).withColumns(columns)
+
+def _later_lines(scan: DataFrame) -> DataFrame:
+    """The `path` and `value` of every line but the headers, and the `run` of neighbouring lines that it is in."""
+    place = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK) + F.col("_metadata.file_block_start")
+    lines = scan.select(F.col("_metadata.file_path").alias("path"), "value", place.alias("place")).where("place > 0")
+    return lines.select("path", "value", whole_quotient(F.col("place"), _LINES_PER_RUN).alias("run"))
 
 
 @contextmanager

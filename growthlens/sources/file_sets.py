@@ -15,10 +15,29 @@ from pyspark.sql import functions as F
 
 from growthlens.functions.numeric import total
 from growthlens.runtime import share_library
+from growthlens.sources.task_files import CODECS
 
 # Starting on a file costs about as much as working through this many bytes, so no task is made for less.
 OPENING_BYTES = 2 << 20
 
+# About how many bytes of text a compressed byte stands for.
+_EXPANSION = 5
+
+
+def max_task_bytes(spark: SparkSession) -> int:
+    """The most that one task should read of a file."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
+def has_codec(path: Column) -> Column:
+    """True for a compressed file, which can only be read from its start."""
+    return F.substring_index(path, ".", -1).isin(*CODECS)
+
+
+def is_bulky(spark: SparkSession, path: Column, size: Column) -> Column:
+    """True for a compressed file with more text than one task should work on. Its reader only passes that text on."""
+    return has_codec(path) & (size > max_task_bytes(spark) // _EXPANSION)
+
 
 class FileSet:
     """The files under `paths` that are neither hidden nor empty: `rows` of `path` (a URI), `size` and `modified`."""
@@ -28,12 +47,14 @@ class FileSet:
         self.spark = spark
         listing = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True).where(F.col("length") > 0)
         self.rows = listing.select("_metadata.file_path", "length", "modificationTime").toDF("path", "size", "modified")
+        self.is_bulky = is_bulky(spark, F.col("path"), F.col("size"))
 
     @cached_property
     def summary(self) -> Row:
-        """`n_files`, their total `size`, the `largest` size, the `first` path, and a `version` of all their stamps."""
+        """`n_files`, `n_bulky`, the total and `largest` `size`, the `first` path, and a `version` of all stamps."""
         return self.rows.agg(
             F.count("*").alias("n_files"),
+            F.count_if(self.is_bulky).alias("n_bulky"),
             total("size").alias("size"),
             F.max("size").alias("largest"),
             F.min("path").alias("first"),
@@ -43,8 +64,7 @@ class FileSet:
     @property
     def task_bytes(self) -> int:
         """A task's share of the work. As for Spark's own scans, it is what keeps all cores busy, up to a limit."""
-        limit = self.spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-        overall = self.summary.size + OPENING_BYTES * self.summary.n_files
+        limit, overall = max_task_bytes(self.spark), self.summary.size + OPENING_BYTES * self.summary.n_files
         return min(limit, max(OPENING_BYTES, math.ceil(overall / self.spark.sparkContext.defaultParallelism)))
 
     def deal(self, work: DataFrame, size: Column, identity: Sequence[str]) -> DataFrame:

@@ -5,11 +5,13 @@ Files are named by URIs, which `Folder.make` and `Folder.uri` give.
 
 from __future__ import annotations
 
+import os
 import posixpath
 import string
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -53,5 +55,27 @@ def create_file(uri: str) -> Iterator[pa.NativeFile]:
     files.move(draft, path)
 
 
+def is_mounted(uri: str) -> bool:
+    """Whether `uri` lies on a mounted file system, such as NFS or Lustre, where a file can have many writers."""
+    return uri.startswith("file:")
+
+
+@contextmanager
+def write_at(uri: str, offset: int) -> Iterator[BinaryIO]:
+    """A stream into a file that `is_mounted`, from `offset` on. The rest of the file is left to other writers."""
+    files, path = _locate(uri)
+    files.create_dir(posixpath.dirname(path))
+    with open(os.open(path, os.O_WRONLY | os.O_CREAT, 0o666), "wb") as stream:
+        stream.seek(offset)
+        yield stream
+
+
+def release_draft(draft: str, uri: str) -> None:
+    """Let a finished `draft` appear at `uri`, unless an earlier attempt of this task has done so."""
+    files, path = _locate(uri)
+    if not file_exists(uri):
+        files.move(_locate(draft)[1], path)
+
+
 def _locate(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(quote(uri, safe=string.punctuation).replace("s3a://", "s3://", 1))

@@ -18,9 +18,15 @@ from growthlens.operators.reshape import small_table
 from growthlens.runtime import session_override
 from growthlens.sources import schemas
 from growthlens.sources.csv_files import read_csv, verify_round_trip, write_csv, write_csv_with_checksum
-from growthlens.sources.deliveries import assemble_files, first_line, reading_deliveries, unpack_delivery
+from growthlens.sources.deliveries import (
+    assemble_files,
+    assemble_in_place,
+    first_line,
+    reading_deliveries,
+    unpack_delivery,
+)
 from growthlens.sources.file_sets import FileSet
-from growthlens.sources.publishing import published, read_published
+from growthlens.sources.publishing import published, read_published, spreading_writes
 from growthlens.sources.table import Table
 from growthlens.sources.warehouse import Warehouse, load_table
 from tests.awkward_tables import GOOD_LINES, HEADERS, write_delivery
@@ -146,6 +152,43 @@ def test_files_are_assembled_by_many_tasks_and_a_large_one_has_its_own(spark, tm
     assert (tmp_path / "whole/table=_t/file=_large.txt").read_text() == "".join(digit * 2_000_000 for digit in "012")
 
 
+def test_one_large_file_is_filled_by_many_tasks_and_a_repeat_changes_nothing(spark, tmp_path):
+    parts = {"large": [f"{number}," * (90_000 + number) for number in range(24)], "small": ["é"]}
+    for name, texts in parts.items():
+        for number, text in enumerate(texts):
+            folder = tmp_path / f"parts/table=_t/file=_{name}/part={number}"
+            folder.mkdir(parents=True)
+            (folder / "lines.txt").write_text(text)
+    with session_override(spark, "spark.sql.files.maxPartitionBytes", "6000000"):
+        files = assemble_in_place(FileSet(spark, [str(tmp_path / "parts")]), str(tmp_path / "all whole"))
+    for _ in range(2):
+        writers = dict(files.select(F.substring_index("name", "_", -1), "writers").collect())
+        assert writers["large"] >= 8 and writers["small"] == 1
+        assert FileSet(spark, [str(tmp_path / "all whole")]).summary.n_files == 2
+        for name, texts in parts.items():
+            assert (tmp_path / f"all whole/table=_t/file=_{name}.txt").read_text() == "".join(texts)
+    with pytest.raises(FileExistsError, match="already holds a delivery"):
+        unpack_delivery(spark.range(0), str(tmp_path / "all whole"))
+
+
+def test_the_lines_of_a_large_compressed_file_are_read_once_and_parsed_by_many_tasks(spark, tmp_path):
+    lines = [f"{number},{number**7}" for number in range(30_000)]
+    size = (tmp_path / "large.csv.gz").write_bytes(gzip.compress("\r\n".join(["a,b", *lines]).encode()))
+    (tmp_path / "small.csv.gz").write_bytes(gzip.compress(b"a,b\nsmall\n"))
+    (tmp_path / "plain.csv").write_text("a,b\nplain\n")
+    paths, found = [str(tmp_path)], []
+    with (
+        session_override(spark, "spark.sql.files.maxPartitionBytes", "1000000"),
+        spreading_writes(spark),
+        reading_deliveries(spark) as reader,
+    ):
+        records = reader.records(paths, reader.headers(paths)).withColumn("task", F.spark_partition_id())
+        assert bytes_read_by(spark, lambda: found.extend(records.collect())) < 1.2 * size
+    others = [("small.csv.gz", "small"), ("plain.csv", "plain")]
+    assert_same_rows([row[:2] for row in found], [*product(["large.csv.gz"], lines), *others])
+    assert len({row.task for row in found if row.file_name == "large.csv.gz"}) >= 4
+
+
 @pytest.mark.parametrize("header", ["a,b", "", "a,b\r", "wide," * 3_000], ids=["short", "blank", "CR LF", "long"])
 def test_a_header_is_found_in_the_first_kilobytes(header):
     stream = io.BytesIO(f"\ufeff{header}\n".encode() + b"line\n" * 1_000_000)
