@@ -15,9 +15,8 @@ from growthlens.functions.numeric import or_zero
 from growthlens.functions.text import column_named, null_if_empty
 from growthlens.operators.checksums import checksum, with_checksum
 from growthlens.operators.reshape import running_total, small_table
-from growthlens.sources.csv_ranges import measure_quotes, read_header, read_range
-from growthlens.sources.file_sets import FileSet
-from growthlens.sources.task_files import CODECS
+from growthlens.sources.csv_ranges import edge_states, measure_quotes, parse_block, read_blocks, read_header, read_range
+from growthlens.sources.file_sets import FileSet, has_codec, max_task_bytes
 
 # Left to its defaults, Spark would escape quotes with a backslash and trim values as it writes.
 _DIALECT = {
@@ -99,7 +98,8 @@ def read_csv(
 
     Every uncompressed file is split over tasks, even if its fields hold line breaks. Each byte range
     first reports the parity of its quotes, and a running sum of those tells whether it starts within
-    a field. It then reads the records that start in it.
+    a field. It then reads the records that start in it. A large compressed file is inflated by one
+    task, which passes blocks of whole records on to the others.
 
     Files that may be damaged are the business of `growthlens.sources.deliveries`.
     """
@@ -117,10 +117,18 @@ def read_csv_files(files: FileSet, schema: StructType | None = None, *, infer_ty
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for byte_range in batch.to_pylist():
-                yield from read_range(header, **byte_range)
+                states = {} if "ends_quoted" in byte_range else edge_states(**byte_range)
+                yield from read_range(header, **byte_range, **states)
 
-    records = _dealt(files, _ranges_with_states(files))
-    texts = records.mapInArrow(read, ", ".join(f"c{number} string" for number in range(len(header))))
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, number, records in zip(*batch.columns):
+                yield from parse_block(header, path.as_py(), records.as_py(), has_header=not number.as_py())
+
+    columns = StructType([StructField(f"c{number}", StringType()) for number in range(len(header))])
+    texts = _dealt(files, _ranges(files)).mapInArrow(read, columns)
+    if files.summary.n_bulky:
+        texts = texts.union(_inflated_blocks(files).mapInArrow(parse, columns))
     types = [field.dataType for field in schema or texts.schema] if schema or not infer_types else _infer_types(texts)
     return texts.select(*map(_typed, texts.columns, types, _column_names(header)))
 
@@ -129,14 +137,31 @@ def _dealt(files: FileSet, ranges: DataFrame) -> DataFrame:
     return files.deal(ranges, F.col("stop") - F.col("start"), ["path", "start"])
 
 
-def _ranges_with_states(files: FileSet) -> DataFrame:
-    """The `path`, `start` and `stop` of each byte range, and whether it `starts_quoted` and `ends_quoted`."""
+def _inflated_blocks(files: FileSet) -> DataFrame:
+    """The `path`, `number` and `records` of each block of the bulky files, spread over all tasks."""
+
+    def inflate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file in batch.to_pylist():
+                for number, records in enumerate(read_blocks(file["path"], 0, file["size"])):
+                    yield pa.record_batch({"path": [file["path"]], "number": [number], "records": [records]})
+
+    bulky = files.deal(files.rows.where(files.is_bulky).select("path", "size"), F.col("size"), ["path"])
+    blocks = bulky.mapInArrow(inflate, "path string, number long, records binary")
+    return blocks.repartition(int(files.spark.conf.get("spark.sql.shuffle.partitions")), "path", "number")
+
+
+def _ranges(files: FileSet) -> DataFrame:
+    """The `path`, `start` and `stop` of each byte range, and whether it `starts_quoted` and `ends_quoted`.
+
+    If no file is more than one task may read, the last two are left for each range to find by looking back.
+    """
     size = F.col("size")
-    step = F.when(F.substring_index("path", ".", -1).isin(*CODECS), size).otherwise(files.task_bytes)
-    ranges = files.rows.withColumn("start", F.explode(F.sequence(F.lit(0), size - 1, step)))
+    step = F.when(has_codec(F.col("path")), size).otherwise(files.task_bytes)
+    ranges = files.rows.where(~files.is_bulky).withColumn("start", F.explode(F.sequence(F.lit(0), size - 1, step)))
     ranges = ranges.withColumn("stop", F.least(F.col("start") + step, size)).select(*_RANGE)
-    if files.summary.largest <= files.task_bytes:
-        return ranges.withColumns({"starts_quoted": F.lit(False), "ends_quoted": F.lit(False)})
+    if files.summary.largest <= max_task_bytes(files.spark):
+        return ranges
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

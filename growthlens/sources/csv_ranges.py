@@ -19,6 +19,9 @@ import pyarrow.csv as arrow_csv
 
 from growthlens.sources.task_files import is_compressed, open_file, open_stream
 
+# A longer record is taken for damage. An unclosed quote would otherwise pull the rest of its file into memory.
+MAX_RECORD_BYTES = 1 << 28
+
 _PROBE_BYTES = 1 << 14
 _BLOCK_BYTES = 1 << 22
 _PRECEDES_FIELD = np.isin(np.arange(256), list(b",\r\n"))
@@ -29,7 +32,7 @@ def measure_quotes(path: str, start: int, stop: int) -> dict:
 
     The range is read from its end, so only a few kilobytes are needed where quoted fields are common.
     """
-    with open_file(path) as file:
+    with _blaming(path), open_file(path) as file:
         if stop == file.size():
             return {"is_settled": True, "flips": 0}
         flips, step, end = 0, _PROBE_BYTES, _line_start(file, stop)
@@ -43,9 +46,15 @@ def measure_quotes(path: str, start: int, stop: int) -> dict:
     return {"is_settled": False, "flips": flips}
 
 
+def edge_states(path: str, start: int, stop: int) -> dict:
+    """Whether a range `starts_quoted` and `ends_quoted`, found by itself. That may take reading all that precedes it."""
+    edges = {"starts_quoted": start, "ends_quoted": stop}
+    return {name: at > 0 and measure_quotes(path, 0, at)["flips"] % 2 == 1 for name, at in edges.items()}
+
+
 def read_header(path: str) -> list[str]:
     """The fields of a file's first record."""
-    with open_stream(path) as stream:
+    with _blaming(path), open_stream(path) as stream:
         start = next(_record_blocks(stream, _PROBE_BYTES), b"").decode("utf-8-sig")
     return next(filter(None, csv.reader(io.StringIO(start, newline=""))), [])
 
@@ -57,21 +66,43 @@ def read_range(
 
     The two flags say whether the first line that starts at or after either edge continues a quoted field.
     """
+    for number, block in enumerate(read_blocks(path, start, stop, starts_quoted, ends_quoted)):
+        yield from parse_block(header, path, block, has_header=not (start or number))
+
+
+def read_blocks(
+    path: str, start: int, stop: int, starts_quoted: bool = False, ends_quoted: bool = False
+) -> Iterator[bytes]:
+    """The bytes of the records of `read_range`, in blocks of a few megabytes that can be parsed apart."""
+    with _blaming(path), _record_stream(path, start, stop, starts_quoted, ends_quoted) as stream:
+        yield from _record_blocks(stream, _BLOCK_BYTES)
+
+
+def parse_block(header: Sequence[str], path: str, records: bytes, has_header: bool) -> list[pa.RecordBatch]:
+    """The rows of one of the `read_blocks`. The first of a file must open with `header`, which is no row."""
+    with _blaming(path):
+        if not has_header:
+            return _parse(records, len(header)).to_batches()
+        rows = _parse(records.removeprefix(BOM_UTF8), len(header))
+        found = [name or "" for row in rows[:1].to_pylist() for name in row.values()]
+        if list(map(str.lower, found)) != list(map(str.lower, header)):
+            raise ValueError(f"its header is {found}, expected {list(header)}")
+        return rows[1:].to_batches()
+
+
+@contextmanager
+def _blaming(path: str) -> Iterator[None]:
     try:
-        with _record_stream(path, start, stop, starts_quoted, ends_quoted) as stream:
-            for number, block in enumerate(_record_blocks(stream, _BLOCK_BYTES)):
-                if start or number:
-                    yield from _parse(block, len(header)).to_batches()
-                    continue
-                rows = _parse(block.removeprefix(BOM_UTF8), len(header))
-                found = [name or "" for row in rows[:1].to_pylist() for name in row.values()]
-                if list(map(str.lower, found)) != list(map(str.lower, header)):
-                    raise ValueError(f"its header is {found}, expected {list(header)}")
-                yield from rows[1:].to_batches()
+        yield
     except ValueError as problem:
         raise ValueError(f"{path} is not well-formed CSV: {problem}") from problem
 
 
+def _check_record_bytes(so_far: int) -> None:
+    if so_far > MAX_RECORD_BYTES:
+        raise ValueError(f"a record runs on for over {MAX_RECORD_BYTES:,} bytes, as after a quote that is never closed")
+
+
 @contextmanager
 def _record_stream(path: str, start: int, stop: int, starts_quoted: bool, ends_quoted: bool) -> Iterator[pa.NativeFile]:
     if is_compressed(path):
@@ -90,12 +121,14 @@ def _line_start(file: pa.NativeFile, at: int) -> int:
     for first in range(at - 1, file.size(), _PROBE_BYTES):
         if (feed := file.read_at(_PROBE_BYTES, first).find(b"\n")) >= 0:
             return first + feed + 1
+        _check_record_bytes(first - at)
     return file.size()
 
 
 def _record_start(file: pa.NativeFile, at: int, is_quoted: bool) -> int:
-    at = _line_start(file, at)
+    first = at = _line_start(file, at)
     while is_quoted and at < file.size():
+        _check_record_bytes(at - first)
         stop = _line_start(file, at + _PROBE_BYTES)
         if len(ends := _record_ends(file.read_at(stop - at, at), is_quoted)):
             return at + int(ends[0])
@@ -129,6 +162,7 @@ def _record_blocks(stream: pa.NativeFile, block_bytes: int) -> Iterator[bytes]:
         if len(ends := _record_ends(pending)):
             yield pending[: ends[-1]]
             pending = pending[ends[-1] :]
+        _check_record_bytes(len(pending) + 1)
     if pending:
         if not len(_record_ends(pending + b"\n")):
             raise ValueError("a quoted field is never closed")

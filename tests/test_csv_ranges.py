@@ -39,6 +39,7 @@ def test_each_record_is_read_once_wherever_the_ranges_are_cut(tmp_path_factory,
     for start, stop in pairwise([*range(0, size, step), size]):
         quotes = csv_ranges.measure_quotes(file.as_uri(), start, stop)
         was_quoted, is_quoted = is_quoted, (quotes["flips"] + (is_quoted and not quotes["is_settled"])) % 2 == 1
+        assert tuple(csv_ranges.edge_states(file.as_uri(), start, stop).values()) == (was_quoted, is_quoted)
         for batch in csv_ranges.read_range(["a\n", "b"], file.as_uri(), start, stop, was_quoted, is_quoted):
             found += zip(*batch.to_pydict().values())
     assert found == plain_records(text)
@@ -59,6 +60,37 @@ def test_a_large_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, tmp_p
     assert len({row.task for row in found}) >= 8
 
 
+@pytest.mark.parametrize(("name", "task_bytes"), [("notes.csv.gz", "100000"), ("notes.csv", "128MB")])
+def test_a_compressed_or_middling_file_is_parsed_by_several_tasks(spark, tmp_path, name, task_bytes):
+    note = 'a "line",\r\n' * 400
+    text = "\ufeffid,note\n" + "".join(f'''{number},"{note.replace('"', '""')}"\n''' for number in range(5_000))
+    with pa.output_stream(str(tmp_path / name)) as stream:
+        stream.write(text.encode())
+    (tmp_path / "small.csv.gz").write_bytes(gzip.compress(b"id,note\n-1,other"))
+    with session_override(spark, "spark.sql.files.maxPartitionBytes", task_bytes):
+        found = read_csv(spark, str(tmp_path)).select("id", F.col("note") == note, F.spark_partition_id()).collect()
+    assert_same_rows([row[:2] for row in found], [(str(number), number >= 0) for number in range(-1, 5_000)])
+    assert len({task for _, is_large, task in found if is_large}) >= 3
+
+
+@pytest.mark.parametrize("damage", [b'1,"open\n' + b"2,3\n" * 500_000, b"x" * 2_000_000], ids=["quote", "no line end"])
+def test_a_record_that_runs_on_is_refused_before_the_rest_of_its_file_is_read(monkeypatch, damage):
+    ends = []
+
+    class Counting(pa.BufferReader):
+        def read_at(self, size, at):
+            ends.append(at + size)
+            return super().read_at(size, at)
+
+    monkeypatch.setattr(csv_ranges, "MAX_RECORD_BYTES", 100_000)
+    monkeypatch.setattr(csv_ranges, "open_file", lambda path: Counting(b"a,b\n" + damage))
+    monkeypatch.setattr(csv_ranges, "open_stream", csv_ranges.open_file)
+    for name in ("long.csv", "long.csv.gz"):
+        with pytest.raises(ValueError, match=f"{name} is not well-formed CSV: a record runs on"):
+            list(csv_ranges.read_range(["a", "b"], name, 0, 1_000, False, True))
+    assert max(ends) < 200_000
+
+
 def test_a_range_with_ordinary_quotes_is_measured_from_its_last_kilobytes(monkeypatch):
     sizes = []
 
