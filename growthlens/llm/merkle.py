@@ -70,6 +70,18 @@ def leaf_digest(fields: Sequence[str] = DOCUMENT_FIELDS) -> Column:
     return F.sha2(F.concat_ws("", *(part for field in zip(prefixes, texts) for part in field)), 256)
 
 
+def proof_root(leaf: Column, proof: Column) -> Column:
+    """The root to which a `proof` from `verify_documents` leads a `leaf`, or null without either.
+
+    Whoever holds a few rows and their proofs can compare this with the published root, and needs no manifest.
+    """
+
+    def parent(node: Column, step: Column) -> Column:
+        return F.sha2(F.overlay(step["siblings"], node, step["slot"] * DIGEST_CHARS + 1, 0), 256)
+
+    return F.aggregate(proof, leaf, parent)
+
+
 def write_manifest(
     docs: DataFrame, target: str, *, fields: Sequence[str] = DOCUMENT_FIELDS, fan_out: int = 16
 ) -> Manifest:
@@ -78,8 +90,7 @@ def write_manifest(
         raise ValueError("fan_out must be at least 2.")
     spark = docs.sparkSession
     with temporary_folder(spark, "merkle") as scratch:
-        leaves = docs.select(F.col("source").cast("string"), whole_id(docs), leaf_digest(fields).alias("digest"))
-        leaves = stored(leaves, f"{scratch}/leaves")
+        leaves = stored(_leaves(docs, fields), f"{scratch}/leaves")
         leaves = number_rows(leaves, within=["source"], order_by=["doc_id", "digest"], scratch=f"{scratch}/numbered")
         tiers = _write_tiers(leaves, f"{target}/sources", fan_out)
         tops = union_all(tiles.where("is_top").withColumn("tier", F.lit(tier)) for tier, tiles in enumerate(tiers))
@@ -106,8 +117,9 @@ def verify_documents(docs: DataFrame, manifest: Manifest) -> DataFrame:
     row leads to, and `verified` whether that is the root.
 
     The present row is an unchanged one if there is any, or else an altered one with the same id.
-    Without either, `folded_root` is null. An added row is listed with only its id, unverified. Copies
-    of a row vouch for one another, so their number is not checked; a new manifest's root shows that.
+    Without either, `folded_root` is null. Copies are counted: if some are missing, the last leaves of
+    that row are. An added row, or a row with too many copies, is listed once more with only its id and
+    its `added_copies`, unverified. So all is verified only if `docs` holds exactly the manifest's rows.
     """
     spark = docs.sparkSession
     subroots = spark.read.schema(_SUBROOTS).parquet(f"{manifest.folder}/subroots")
@@ -117,7 +129,7 @@ def verify_documents(docs: DataFrame, manifest: Manifest) -> DataFrame:
     tops = subroots.join(_node_paths(lowest, manifest.fan_out).select("position", "path"), "position")
 
     tiers = _read_tiers(spark, f"{manifest.folder}/sources", manifest.source_tiers)
-    changes, added = _differences(tiers[0], docs.select(whole_id(docs), leaf_digest(manifest.fields).alias("leaf")))
+    changes, added = _differences(tiers[0], _leaves(docs, manifest.fields), manifest.fan_out**_TILE_LEVELS)
     tiles = join_groups(_lowest_tiles(tiers, tops, manifest.fan_out), changes, ["source", "tile"], "left")
     folded = map_batches(_spread(tiles), partial(_fold_tiles, fan_out=manifest.fan_out), _FOLDED)
     root = F.lit(manifest.root).cast("string")
@@ -125,6 +137,10 @@ def verify_documents(docs: DataFrame, manifest: Manifest) -> DataFrame:
     return union_all([folded, added]).withColumns({"root": root, "verified": verified})
 
 
+def _leaves(docs: DataFrame, fields: Sequence[str]) -> DataFrame:
+    return docs.select(F.col("source").cast("string"), whole_id(docs), leaf_digest(fields).alias("digest"))
+
+
 def _write_tiers(nodes: DataFrame, folder: str, fan_out: int) -> list[DataFrame]:
     """The stored tiles over each source's `nodes`, tier by tier, until every source has a tile that `is_top`."""
     width, tiers = fan_out**_TILE_LEVELS, []
@@ -179,23 +195,32 @@ def _node_paths(tiles: DataFrame, fan_out: int) -> DataFrame:
     return map_batches(_spread(tiles), descend, f"source string, position long, subroot string, path {_PATH}")
 
 
-def _differences(tiles: DataFrame, present: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Per tile, the `changes`: a `replacement` or null `at` each leaf that is not present. Then the added rows."""
-    listed = tiles.select("source", "tile", "nodes", F.posexplode("doc_ids").alias("at", "doc_id"))
-    leaf = F.substring("nodes", F.col("at") * DIGEST_CHARS + 1, DIGEST_CHARS).cast("string")
-    listed = listed.withColumn("leaf", leaf).drop("nodes")
-    sides = listed.select("doc_id", "leaf", F.lit(True).alias("is_listed")).union(present.select("*", F.lit(False)))
-    compared = sides.groupBy("doc_id", "leaf").agg(
-        F.bool_and("is_listed").alias("is_gone"), (~F.bool_or("is_listed")).alias("is_new")
-    )
-    unmatched = compared.where(F.col("is_gone") | F.col("is_new"))
-    unmatched = stored(unmatched, scratch_folder(tiles.sparkSession, "manifest-differences"))
-    new = unmatched.where("is_new").select("doc_id", F.col("leaf").alias("replacement"))
-    first_new = new.groupBy("doc_id").agg(F.min("replacement").alias("replacement"))
-    replaced = join_groups(unmatched.where("is_gone"), first_new, ["doc_id"], "left").select("leaf", "replacement")
-    change = F.collect_list(F.struct("at", "replacement")).alias("changes")
-    changes = listed.join(replaced, "leaf").groupBy("source", "tile").agg(change)
-    return changes, new.join(replaced, "replacement", "left_anti").select("doc_id")
+def _differences(tiles: DataFrame, present: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
+    """Per tile, the `changes`: a `replacement` or null for each run of leaves that are gone. Then the added rows."""
+    unmatched = stored(_unmatched(tiles, present, width), scratch_folder(tiles.sparkSession, "manifest-differences"))
+    new = unmatched.where("surplus > 0").select("doc_id", "digest", "surplus")
+    first_new = new.groupBy("doc_id").agg(F.min("digest").alias("replacement"))
+    gone = join_groups(unmatched.where("surplus < 0"), first_new, ["doc_id"], "left")
+
+    # The copies of a row are neighbours, so those that are gone are known by their positions alone.
+    first, last, origin = F.col("last") + F.col("surplus") + 1, F.col("last"), F.col("tile") * width
+    touched = gone.withColumn("tile", F.explode(F.sequence(whole_quotient(first, width), whole_quotient(last, width))))
+    start, stop = F.greatest(first - origin, F.lit(0)), F.least(last - origin + 1, F.lit(width))
+    change = F.struct(start.alias("start"), stop.alias("stop"), "replacement")
+    changes = touched.groupBy("source", "tile").agg(F.collect_list(change).alias("changes"))
+
+    balance = new.union(gone.select("doc_id", "replacement", "surplus")).groupBy("doc_id", "digest")
+    return changes, balance.agg(F.sum("surplus").alias("added_copies")).where("added_copies > 0").drop("digest")
+
+
+def _unmatched(tiles: DataFrame, present: DataFrame, width: int) -> DataFrame:
+    """Each row whose copies differ in number: their `surplus` over its leaves, and the position of the `last` leaf."""
+    listed, at = tiles.select("source", "tile", "nodes", F.posexplode("doc_ids").alias("at", "doc_id")), F.col("at")
+    digest = F.substring("nodes", at * DIGEST_CHARS + 1, DIGEST_CHARS).cast("string").alias("digest")
+    listed = listed.select("source", "doc_id", digest, (F.col("tile") * width + at).alias("position"))
+    surplus = (F.count("*") - 2 * F.count("position")).alias("surplus")
+    rows = union_all([listed, present]).groupBy("source", "doc_id", "digest")
+    return rows.agg(surplus, F.max("position").alias("last")).where("surplus != 0")
 
 
 def _spread(tiles: DataFrame) -> DataFrame:
@@ -215,7 +240,8 @@ def _walk(batches: Iterator[pa.RecordBatch], fan_out: int) -> Iterator[tuple[dic
             tile = row.as_py()
             subtree = _subtree(tile, fan_out)
             above = [(Parent(step["children"]), step["slot"]) for step in tile["path"]]
-            tile["changes"] = {change["at"]: change["replacement"] for change in tile.get("changes") or ()}
+            runs = tile.get("changes") or ()
+            tile["changes"] = {at: run["replacement"] for run in runs for at in range(run["start"], run["stop"])}
             for at in range(subtree.n_nodes):
                 yield tile, at, subtree.path(at) + above
 

@@ -3,8 +3,9 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from growthlens.llm.merkle import read_manifest, verify_documents, write_manifest
+from growthlens.llm.merkle import leaf_digest, proof_root, read_manifest, verify_documents, write_manifest
 from growthlens.llm.midstates import Parent
 from growthlens.operators.reshape import small_table
 from tests.llm.corpora import ODD_TEXTS, with_clashes
@@ -77,6 +78,33 @@ def test_moved_removed_and_added_rows_are_all_unverified(spark, tmp_path):
     ]
 
 
+def test_missing_altered_and_surplus_copies_are_counted(spark, tmp_path):
+    thinned, doubled, edited = ((number, None, "en", 1, "x") for number in (1, 2, None))
+    listed, altered = [*[thinned] * 11, doubled, *[edited] * 3], (None, None, "en", 1, "y")
+    manifest = write_manifest(table(spark, listed), str(tmp_path / "manifest"), fan_out=2)
+    audit = verify_documents(table(spark, [*[thinned] * 2, *[doubled] * 5, edited, *[altered] * 3]), manifest)
+    outcomes = audit.select("doc_id", "verified", F.col("folded_root").isNotNull(), "added_copies")
+    assert Counter(map(tuple, outcomes.collect())) == {
+        (1, True, True, None): 2,
+        (1, False, False, None): 9,
+        (2, True, True, None): 1,
+        (2, False, False, 4): 1,
+        (None, True, True, None): 1,
+        (None, False, True, None): 2,
+        (None, False, False, 1): 1,
+    }
+
+
+def test_a_row_and_its_proof_lead_to_the_root_even_where_leaves_are_equal(spark, tmp_path):
+    rows = [(number, f"source {number % 2}", "en", 1, f"text {number % 3}") for number in range(14)]
+    manifest = write_manifest(table(spark, rows), str(tmp_path / "manifest"), fields=["text"], fan_out=3)
+    docs = table(spark, [(*row[:4], "other") if row[0] == 6 else row for row in rows])
+    proven = verify_documents(docs, manifest).join(docs.select("doc_id", "text"), "doc_id")
+    found = proven.withColumn("led_to", proof_root(leaf_digest(["text"]), F.col("proof"))).collect()
+    assert len(found) == 14 and all(row.led_to == row.folded_root for row in found)
+    assert [row.doc_id for row in found if row.led_to != manifest.root or not row.verified] == [6]
+
+
 def test_an_empty_table_has_no_root_and_a_manifest_is_never_replaced(spark, tmp_path):
     manifest = write_manifest(table(spark, []), str(tmp_path / "manifest"))
     assert manifest.root is None and verify_documents(table(spark, []), manifest).isEmpty()
