@@ -16,7 +16,7 @@ from zlib import crc32
 import numpy as np
 import pyarrow as pa
 
-from growthlens.llm.arrays import balanced_slices, flat_bytes
+from growthlens.llm.arrays import balanced_slices, binary_column, bounds_of, flat_bytes
 
 # Once A-Z are in lower case, no text holds this byte, and it is part of no word.
 _SENTINEL = b"X"
@@ -55,6 +55,20 @@ class HashedNgrams:
             sums += np.bincount(rows, values[buckets], len(texts)).astype(np.int64)
         return n_features, sums
 
+    @property
+    def bucket_type(self) -> np.dtype:
+        """The narrowest little-endian integer that holds a bucket."""
+        return np.min_scalar_type(self.n_buckets - 1).newbyteorder("<")
+
+    def pack(self, texts: pa.Array) -> pa.Array:
+        """The buckets of each text's features as one binary value, for `PackedNgrams` to read."""
+        packed = [pa.array([], pa.binary())]
+        for some in balanced_slices(flat_bytes(texts)[1], _PART_BYTES):
+            rows, buckets = map(np.concatenate, zip(*self.occurrences(texts[some])))
+            by_row = buckets[np.argsort(rows, kind="stable")].astype(self.bucket_type)
+            packed.append(binary_column(by_row, bounds_of(np.bincount(rows, minlength=some.stop - some.start))))
+        return pa.concat_arrays(packed)
+
     def of_words(self, n_words: int) -> int:
         """The features of a text with this many words."""
         return sum(max(0, n_words - extra) for extra in range(self.max_words))
@@ -80,6 +94,17 @@ class HashedNgrams:
             first_row, carried = rows[resume], tokens[resume:]
 
 
+class PackedNgrams(HashedNgrams):
+    """The same features, read back from what `pack` has made of the texts."""
+
+    def occurrences(self, texts: pa.Array, part_bytes: int = _PART_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        data, bounds = flat_bytes(texts)
+        n_features = np.diff(bounds) // self.bucket_type.itemsize
+        for some in balanced_slices(bounds, part_bytes):
+            rows = np.repeat(np.arange(some.start, some.stop), n_features[some])
+            yield rows, data[bounds[some.start] : bounds[some.stop]].view(self.bucket_type)
+
+
 def _tokens(texts: pa.Array, part_bytes: int) -> Iterator[list[bytes]]:
     """The words of the texts, with a sentinel after each text, in parts of about `part_bytes`."""
     data, bounds = flat_bytes(texts)

@@ -15,7 +15,7 @@ from growthlens.llm.language_id import LanguageModel, identify_language, train_l
 from growthlens.llm.neighbours import build_index, nearest_neighbours
 from growthlens.llm.packing import Capacity, cut_pieces, pack_pieces
 from growthlens.llm.repeats import cut_repeats
-from growthlens.llm.resampling import draw_documents, fit_importance
+from growthlens.llm.resampling import draw_like
 from growthlens.llm.sharding import write_shards
 from growthlens.llm.simhash import near_duplicate_groups
 from growthlens.llm.token_counts import count_tokens
@@ -173,8 +173,7 @@ def shuffled_shards(spark: SparkSession, source: str) -> DataFrame:
 def benchmark_like_documents(spark: SparkSession, source: str) -> DataFrame:
     """How much the words of each document resemble the benchmark's, and its rank in a draw of a tenth by that."""
     docs, target = read_table(spark, source, "documents"), read_table(spark, source, "benchmark")
-    model = fit_importance(docs, target, HashedNgrams(max_words=1, n_buckets=10_000))
-    drawn = draw_documents(docs, model, percent=10, min_words=20, seed=2024)
+    drawn = draw_like(docs, target, HashedNgrams(max_words=1, n_buckets=10_000), percent=10, min_words=20, seed=2024)
     return drawn.select("doc_id", "n_features", "weight", "score", "rank")
 
 

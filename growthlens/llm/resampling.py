@@ -21,9 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from growthlens.llm.frames import KEY, document_key, map_batches, only_documents, spare_name, stored, with_arrow_column
-from growthlens.llm.hashed_ngrams import HashedNgrams
+from growthlens.llm.hashed_ngrams import HashedNgrams, PackedNgrams
 from growthlens.operators.batching import number_rows
-from growthlens.runtime import scratch_folder
+from growthlens.runtime import scratch_folder, temporary_folder
 
 _UNITS_PER_NAT = 1000
 
@@ -42,22 +42,27 @@ def fit_importance(docs: DataFrame, target: DataFrame, features: HashedNgrams =
     Each task passes on one count per bucket, and only their totals are collected. Null and empty
     texts have no features, repeated rows count each time, and an empty side is uniform.
     """
+    return ImportanceModel(features, _gains(_counts(docs, features), _counts(target, features), features.n_buckets))
+
+
+def _counts(texts: DataFrame, features: HashedNgrams) -> DataFrame:
+    """Each task's `count` of features per `bucket`."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = sum((features.counts(batch["text"]) for batch in batches), np.zeros(features.n_buckets, np.int64))
         yield pa.record_batch({"bucket": np.flatnonzero(counts), "count": counts[counts > 0]})
 
-    in_docs, in_target = (
-        map_batches(texts.select("text"), count, "bucket long, count long").withColumn("side", F.lit(side))
-        for side, texts in enumerate([docs, target])
-    )
-    totals = in_docs.union(in_target).groupBy("side", "bucket").sum("count").toArrow()
+    return map_batches(texts.select("text"), count, "bucket long, count long")
+
+
+def _gains(in_docs: DataFrame, in_target: DataFrame, n_buckets: int) -> np.ndarray:
+    both = in_docs.withColumn("side", F.lit(0)).union(in_target.withColumn("side", F.lit(1)))
+    totals = both.groupBy("side", "bucket").sum("count").toArrow()
     side, bucket, total = (column.to_numpy() for column in totals.columns)
-    smoothed = np.ones((2, features.n_buckets))
+    smoothed = np.ones((2, n_buckets))
     smoothed[side, bucket] += total
     raw, wanted = smoothed
-    gains = np.floor(_UNITS_PER_NAT * np.log(wanted * raw.sum() / (raw * wanted.sum())))
-    return ImportanceModel(features, gains.astype(np.int64))
+    return np.floor(_UNITS_PER_NAT * np.log(wanted * raw.sum() / (raw * wanted.sum()))).astype(np.int64)
 
 
 def weigh_documents(docs: DataFrame, model: ImportanceModel) -> DataFrame:
@@ -90,13 +95,49 @@ def draw_documents(
     A histogram of the scores gives the lowest that is drawn. Only the rows from there up are sorted,
     by ranges, so no task sees all of them.
     """
+    share = _share(percent)
+    return _draw(docs.select("doc_id", *document_key(docs), "text"), model, share, min_words, seed)
+
+
+def draw_like(
+    docs: DataFrame,
+    target: DataFrame,
+    features: HashedNgrams = HashedNgrams(),
+    *,
+    percent: float,
+    min_words: int = 20,
+    seed: int = 0,
+) -> DataFrame:
+    """The result of `draw_documents` with the model that `fit_importance` fits to these same `docs` and `target`.
+
+    Finding the words is most of the work of either step, so here it is done once. Each text's buckets
+    are kept in shared storage, at two bytes a feature by default, and both steps read those instead.
+    """
+    share, packed = _share(percent), PackedNgrams(features.max_words, features.n_buckets)
+    keyed = docs.select("doc_id", *document_key(docs), "text")
+    with temporary_folder(docs.sparkSession, "features") as scratch:
+        hashed = stored(with_arrow_column(keyed, "text", features.pack, "text", "binary"), f"{scratch}/rows")
+        gains = _gains(_counts(hashed, packed), _counts(target, features), features.n_buckets)
+        return _draw(hashed, ImportanceModel(packed, gains), share, min_words, seed)
+
+
+def resample(docs: DataFrame, target: DataFrame, features: HashedNgrams = HashedNgrams(), **draw: float) -> DataFrame:
+    """The rows of `docs`, unchanged, that `draw_like` draws to resemble `target`. A repeated row stays once."""
+    drawn = draw_like(docs, target, features, **draw)
+    return only_documents(docs, drawn.select(*KEY, F.col("rank").isNotNull().alias("is_wanted")))
+
+
+def _share(percent: float) -> Fraction:
     if not 0 <= percent <= 100:
         raise ValueError("percent must lie between 0 and 100.")
-    folder = scratch_folder(docs.sparkSession, "importance")
-    weighed = weigh_documents(docs.select("doc_id", *document_key(docs), "text"), model).drop("text")
+    return Fraction(str(percent)) / 100
+
+
+def _draw(keyed: DataFrame, model: ImportanceModel, share: Fraction, min_words: int, seed: int) -> DataFrame:
+    folder, weighed = scratch_folder(keyed.sparkSession, "importance"), weigh_documents(keyed, model).drop("text")
     scored = stored(weighed.withColumn("score", F.col("weight") + _gumbel_noise(seed)), f"{folder}/scores")
     is_eligible = F.col("n_features") >= model.features.of_words(min_words)
-    n_drawn, lowest = _cut_off(scored.where(is_eligible), Fraction(str(percent)) / 100)
+    n_drawn, lowest = _cut_off(scored.where(is_eligible), share)
     is_contender = is_eligible & (F.col("score") >= lowest)
     contenders = scored.where(is_contender).withColumn("shortfall", -F.col("score"))
     ranked = number_rows(contenders, order_by=["shortfall", *KEY], scratch=folder)
@@ -104,12 +145,6 @@ def draw_documents(
     return ranked.select(*scored.columns, rank).unionByName(scored.where(~is_contender), allowMissingColumns=True)
 
 
-def resample(docs: DataFrame, target: DataFrame, features: HashedNgrams = HashedNgrams(), **draw: float) -> DataFrame:
-    """The rows of `docs`, unchanged, that `draw_documents` draws to resemble `target`. A repeated row stays once."""
-    drawn = draw_documents(docs, fit_importance(docs, target, features), **draw)
-    return only_documents(docs, drawn.select(*KEY, F.col("rank").isNotNull().alias("is_wanted")))
-
-
 def _gumbel_noise(seed: int) -> Column:
     """Standard Gumbel noise in thousandths, from the first 32 bits of the SHA-256 of `<seed>:<doc_id>`."""
     digest = F.sha2(F.concat_ws("", F.lit(f"{seed}:"), F.col("doc_id").cast("string")), 256)

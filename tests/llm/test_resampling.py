@@ -13,9 +13,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from growthlens.llm.hashed_ngrams import HashedNgrams
+from growthlens.llm.hashed_ngrams import HashedNgrams, PackedNgrams
 from growthlens.llm.queries import benchmark_like_documents
-from growthlens.llm.resampling import draw_documents, fit_importance, resample, weigh_documents
+from growthlens.llm.resampling import draw_documents, draw_like, fit_importance, resample, weigh_documents
 from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_table, with_clashes
 
 COLUMNS = ("doc_id", "n_features", "weight", "score", "rank")
@@ -59,6 +59,20 @@ def test_no_feature_is_lost_doubled_or_taken_across_documents(texts, max_words,
     assert found == Counter((row, bucket) for row, text in enumerate(texts) for bucket in buckets_of(text, features))
 
 
+@settings(max_examples=200, deadline=None)
+@given(
+    st.lists(st.none() | st.text("aX1é \x00.", max_size=20), max_size=8),
+    st.integers(1, 3),
+    st.sampled_from([1, 256, 257, 65_536, 65_537]),
+)
+def test_packed_features_read_back_as_those_of_their_texts(texts, max_words, n_buckets):
+    features = HashedNgrams(max_words, n_buckets)
+    packed = features.pack(pa.array(["skipped", *texts], pa.string()))[1:]
+    parts = PackedNgrams(max_words, n_buckets).occurrences(packed, 16)
+    found = Counter(pair for rows, buckets in parts for pair in zip(rows.tolist(), buckets.tolist()))
+    assert found == Counter((row, bucket) for row, text in enumerate(texts) for bucket in buckets_of(text, features))
+
+
 @pytest.mark.parametrize(("max_words", "percent"), [(1, 100), (3, 60), (2, 0)])
 def test_odd_rows_and_ties_are_drawn_as_by_the_plain_version(spark, max_words, percent):
     rng, features = random.Random(0), HashedNgrams(max_words, 97)
@@ -66,9 +80,24 @@ def test_odd_rows_and_ties_are_drawn_as_by_the_plain_version(spark, max_words, p
     rows += [(None, "one two three four"), *[(500, "a row with many copies")] * 80]
     targets = [None, "", prose(rng, 300, "abc"), "Two spaces"]
     docs = with_clashes(documents(spark, rows), "score", "rank", "weight", "position", "doc", "side", "shortfall")
-    model = fit_importance(docs, documents(spark, enumerate(targets)), features)
-    drawn = draw_documents(docs, model, percent=percent, min_words=3, seed=5).select(*COLUMNS)
-    assert Counter(map(tuple, drawn.collect())) == plain_draw(rows, targets, features, percent, 3, 5)
+    target, draw = documents(spark, enumerate(targets)), {"percent": percent, "min_words": 3, "seed": 5}
+    expected = plain_draw(rows, targets, features, **draw)
+    in_two_steps = draw_documents(docs, fit_importance(docs, target, features), **draw)
+    for drawn in (in_two_steps, draw_like(docs, target, features, **draw)):
+        assert Counter(map(tuple, drawn.select(*COLUMNS).collect())) == expected
+
+
+def test_fitting_and_drawing_together_read_each_text_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    docs = documents(spark, [(number, f"word {number}") for number in range(50)])
+    drawn = draw_like(docs.mapInArrow(counting, docs.schema), docs, percent=10, min_words=1)
+    assert sum(row.rank is not None for row in drawn.collect()) == 5 and reads.value == 50
 
 
 def test_the_sample_leans_towards_the_target_and_keeps_its_rows_whole(spark):
@@ -85,6 +114,7 @@ def test_the_sample_leans_towards_the_target_and_keeps_its_rows_whole(spark):
 def test_empty_sides_and_clashing_columns(spark):
     nothing, one = documents(spark, []), documents(spark, [(1, "word")])
     assert draw_documents(nothing, fit_importance(nothing, one), percent=10).isEmpty()
+    assert draw_like(nothing, one, percent=10).isEmpty()
     weighed = weigh_documents(with_clashes(one, "weight", "weighed"), fit_importance(nothing, nothing))
     assert weighed.first().asDict() == {"doc_id": 1, "text": "word", "weight": 0, "weighed": "mine", "n_features": 1}
 
