@@ -13,7 +13,7 @@ from growthlens.functions.properties import all_properties
 from growthlens.functions.text import column_named
 from growthlens.operators.activity import active_sessions
 from growthlens.operators.reshape import spread_rows, union_all
-from growthlens.sources.deliveries import delivered_name, scan_lines
+from growthlens.sources.deliveries import delivered_folder, delivered_name, scan_lines
 
 # The stored lifecycle flags, with the word by which the sanity report's sections name them.
 FLAG_SECTIONS = {"activated": "activation", "d7_retained": "d7", "d30_retained": "d30"}
@@ -140,12 +140,17 @@ def property_catalog(events: DataFrame, plan: DataFrame) -> DataFrame:
 
 
 def file_inventory(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Lines after the header and size of each headed text file under `paths`, measured on the files."""
+    """Lines after the header and size of each headed text file under `paths`, measured on the files.
+
+    Files that share a name are told apart by their `folder`.
+    """
+    path = F.col("path")
     return (
         scan_lines(spark, paths)
         .groupBy(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("size"))
         .count()
-        .groupBy(delivered_name(F.col("path")).alias("file_name"))
+        .groupBy(delivered_name(path).alias("file_name"), delivered_folder(path).alias("folder"))
         .agg((F.sum("count") - 1).alias("data_rows"), F.sum("size").alias("size_bytes"))
         .withColumn("size_kb", F.bround(F.col("size_bytes") / 1024).cast("long"))
+        .select("file_name", "data_rows", "size_bytes", "size_kb", "folder")
     )

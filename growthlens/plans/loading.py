@@ -153,7 +153,8 @@ LEFT JOIN tallies USING (table_name, column_no) GROUP BY 1, 2, 3
 def file_inventory(spark: SparkSession, source: str) -> DataFrame:
     """The rows and size of every delivered file."""
     with _as_files(Warehouse(spark, source).table("upload_lines").withColumn("table_name", F.lit("any"))) as delivery:
-        return materialize(profiling.file_inventory(spark, [delivery]), scratch_folder(spark, "inventory"))
+        inventory = profiling.file_inventory(spark, [delivery]).drop("folder")
+        return materialize(inventory, scratch_folder(spark, "inventory"))
 
 
 FILE_INVENTORY_SQL = """

@@ -23,7 +23,15 @@ from growthlens.operators.skew import lookup
 from growthlens.runtime import session_override, temporary_folder
 from growthlens.sources.file_sets import FileSet, has_codec, is_bulky
 from growthlens.sources.folders import Folder
-from growthlens.sources.task_files import create_file, is_mounted, open_file, open_stream, release_draft, write_at
+from growthlens.sources.task_files import (
+    create_file,
+    file_exists,
+    is_mounted,
+    open_file,
+    open_stream,
+    rename_file,
+    write_at,
+)
 
 # Lines are sorted in parts of this many, so that no task has to sort all of a long file.
 LINES_PER_PART = 250_000
@@ -46,18 +54,21 @@ _ROW_IN_TASK = 2**33 - 1
 _reading = threading.RLock()
 
 
-def unpack_delivery(lines: DataFrame, folder: str, *, lines_per_part: int = LINES_PER_PART) -> None:
+def unpack_delivery(
+    lines: DataFrame, folder: str, *, lines_per_part: int = LINES_PER_PART, in_place: bool = True
+) -> None:
     """Write rows of `table_name`, `file_name`, `line_no` and `line_text` to a folder, as the files they are.
 
     Each becomes the one file `table=_<table>/file=_<name>.txt`, in the order of `line_no` and then
-    of `line_id`. Its parts are sorted side by side, and their bytes are then joined: side by side too
-    where a file can have many writers, and otherwise by a task per file. A folder takes one delivery.
+    of `line_id`. Its parts are sorted side by side. On a mounted file system they are also joined side
+    by side, and elsewhere by a task per file. Turn `in_place` off for a mount of an object store,
+    whose files take only one writer. A folder takes one delivery.
     """
     spark = lines.sparkSession
     target = Folder(spark, folder)
     if target.last_name("table=_*/file=_*.txt"):
         raise FileExistsError(f"{folder} already holds a delivery.")
-    assemble = assemble_in_place if is_mounted(target.uri()) else assemble_files
+    assemble = assemble_in_place if in_place and is_mounted(target.uri()) else assemble_files
     location = {
         "table": _path_segment(F.col("table_name")),
         "file": _path_segment(F.col("file_name")),
@@ -97,32 +108,49 @@ def assemble_in_place(parts: FileSet, folder: str) -> DataFrame:
     """Like `assemble_files`, on a mounted file system, and with the number of `writers` of each file.
 
     A running sum of sizes tells where each part belongs. Parts rather than files are dealt to tasks,
-    so even one file keeps all of them busy. They fill a hidden draft, which gets its name once every
-    part is in. A retried task writes the same bytes to the same place.
+    so even one file keeps all of them busy. They fill a hidden draft, which gets its name once the end
+    of every part is found in it. A retried task writes the same bytes to the same place.
     """
     root, job = Folder(parts.spark, folder).make(), uuid.uuid4().hex[:8]
 
     def draft(name: str) -> str:
         return f"{root}/{name.replace('/file=', f'/.{job}')}"
 
-    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                with open_file(row["path"]) as part, write_at(draft(row["name"]), row["offset"]) as whole:
-                    shutil.copyfileobj(part, whole, _COPY_BYTES)
-            yield batch.select(["name", "size"])
+    def copy(name: str, path: str, size: int, end: int) -> bytes:
+        with open_file(path) as part, write_at(draft(name), end - size) as whole:
+            shutil.copyfileobj(part, whole, _COPY_BYTES)
+            return part.read_at(1, size - 1)
 
-    def release(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def copy_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for name in batch["name"].to_pylist():
-                release_draft(draft(name), f"{root}/{name}.txt")
-            yield batch
+            last_bytes = pa.array([copy(**part) for part in batch.to_pylist()], pa.binary())
+            yield batch.drop_columns("path").append_column("last_byte", last_bytes)
 
-    offset = (running_total("size", ["name"], "place") - F.col("size")).alias("offset")
-    dealt = parts.deal(_placed(parts).select("name", "path", "size", offset), F.col("size"), ["path"])
-    copied = dealt.mapInArrow(copy, "name string, size long").withColumn("task", F.spark_partition_id())
-    files = copied.groupBy("name").agg(F.sum("size").alias("size"), F.size(F.collect_set("task")).alias("writers"))
-    return files.mapInArrow(release, "name string, size long, writers int")
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file in batch.to_pylist():
+                finish_draft(draft(file["name"]), f"{root}/{file['name']}.txt", file["parts"])
+            yield batch.drop_columns("parts")
+
+    placed = _placed(parts).select("name", "path", "size", running_total("size", ["name"], "place").alias("end"))
+    dealt = parts.deal(placed, F.col("size"), ["path"])
+    copied = dealt.mapInArrow(copy_all, "name string, size long, end long, last_byte binary")
+    files = copied.withColumn("task", F.spark_partition_id()).groupBy("name").agg(
+        F.sum("size").alias("size"),
+        F.size(F.collect_set("task")).alias("writers"),
+        F.collect_list(F.struct("end", "last_byte")).alias("parts"),
+    )
+    return files.mapInArrow(finish, "name string, size long, writers int")
+
+
+def finish_draft(draft: str, uri: str, parts: Sequence[dict]) -> None:
+    """Rename a draft in which each of its `parts` has its `last_byte` before its `end`. A repeat does nothing."""
+    if file_exists(uri):
+        return
+    with open_file(draft) as whole:
+        if any(part["end"] > whole.size() or whole.read_at(1, part["end"] - 1) != part["last_byte"] for part in parts):
+            raise OSError(f"The file system lost a part of {uri}, so it takes one writer a file. Turn in_place off.")
+    rename_file(draft, uri)
 
 
 def _placed(parts: FileSet) -> DataFrame:
@@ -143,6 +171,11 @@ def delivered_name(file_path: Column) -> Column:
     return F.url_decode(F.when(file_path.rlike(_UNPACKED_FILE), unpacked).otherwise(plain))
 
 
+def delivered_folder(file_path: Column) -> Column:
+    """The URI of the folder in which the file at `file_path` was delivered; null if it came as a table of lines."""
+    return F.when(~file_path.rlike(_UNPACKED_FILE), F.regexp_replace(file_path, r"/[^/]*+\z", ""))
+
+
 def table_files(spark: SparkSession, delivery: str, table: str) -> list[str]:
     """The files and folders of `delivery` that belong to `table`."""
     pattern = f"{{{table},{table}.csv*,{table}_*.csv*,table=_{table}}}"

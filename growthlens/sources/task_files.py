@@ -65,16 +65,16 @@ def write_at(uri: str, offset: int) -> Iterator[BinaryIO]:
     """A stream into a file that `is_mounted`, from `offset` on. The rest of the file is left to other writers."""
     files, path = _locate(uri)
     files.create_dir(posixpath.dirname(path))
-    with open(os.open(path, os.O_WRONLY | os.O_CREAT, 0o666), "wb") as stream:
+    # An NFS client may round a cached write up to whole pages, over its neighbour's bytes, but not a synchronous one.
+    with open(os.open(path, os.O_WRONLY | os.O_CREAT | os.O_DSYNC, 0o666), "wb") as stream:
         stream.seek(offset)
         yield stream
 
 
-def release_draft(draft: str, uri: str) -> None:
-    """Let a finished `draft` appear at `uri`, unless an earlier attempt of this task has done so."""
+def rename_file(uri: str, new_uri: str) -> None:
+    """Give a file another name on its file system."""
     files, path = _locate(uri)
-    if not file_exists(uri):
-        files.move(_locate(draft)[1], path)
+    files.move(path, _locate(new_uri)[1])
 
 
 def _locate(uri: str) -> tuple[fs.FileSystem, str]:

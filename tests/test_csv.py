@@ -21,6 +21,7 @@ from growthlens.sources.csv_files import read_csv, verify_round_trip, write_csv,
 from growthlens.sources.deliveries import (
     assemble_files,
     assemble_in_place,
+    finish_draft,
     first_line,
     reading_deliveries,
     unpack_delivery,
@@ -133,7 +134,7 @@ def test_a_file_unpacked_in_parts_is_still_one_file(spark, tmp_path):
     unpack_delivery(lines.withColumn("line_id", F.lit(0)), folder, lines_per_part=2)
     (file,) = Path(folder).glob("*/*")
     assert file.read_bytes().decode() == "\n".join(texts) + "\n"
-    assert file_inventory(spark, [folder]).collect() == [("dir/ü.csv", 4, 2_559, 2)]
+    assert file_inventory(spark, [folder]).collect() == [("dir/ü.csv", 4, 2_559, 2, None)]
     assert sorted(row.line_text for row in read_records(spark, folder)) == sorted(texts[1:])
 
 
@@ -171,6 +172,24 @@ def test_one_large_file_is_filled_by_many_tasks_and_a_repeat_changes_nothing(spa
         unpack_delivery(spark.range(0), str(tmp_path / "all whole"))
 
 
+@pytest.mark.parametrize("left", [b"\0\0b\n", b"a\n"], ids=["hole", "short"])
+def test_a_draft_that_lost_a_part_never_gets_its_name(tmp_path, left):
+    # The drafts are made up, as a file system would leave them that keeps only its last writer's bytes.
+    (tmp_path / ".draft").write_bytes(left)
+    parts = [{"end": end, "last_byte": b"\n"} for end in (2, 4)]
+    with pytest.raises(OSError, match="lost a part"):
+        finish_draft((tmp_path / ".draft").as_uri(), (tmp_path / "whole.txt").as_uri(), parts)
+    assert not (tmp_path / "whole.txt").exists()
+
+
+def test_the_inventory_tells_apart_files_of_one_name_in_different_folders(spark, tmp_path):
+    for table, text in {"users": "a\n1\n", "events": "a\n1\n2\n3\n"}.items():
+        (tmp_path / table).mkdir()
+        (tmp_path / table / "part-0.csv").write_text(text)
+    listed = file_inventory(spark, [str(tmp_path)]).withColumn("folder", F.substring_index("folder", "/", -1))
+    assert sorted(listed.collect()) == [("part-0.csv", 1, 4, 0, "users"), ("part-0.csv", 3, 8, 0, "events")]
+
+
 def test_the_lines_of_a_large_compressed_file_are_read_once_and_parsed_by_many_tasks(spark, tmp_path):
     lines = [f"{number},{number**7}" for number in range(30_000)]
     size = (tmp_path / "large.csv.gz").write_bytes(gzip.compress("\r\n".join(["a,b", *lines]).encode()))
