@@ -47,7 +47,7 @@ def measure_quotes(path: str, start: int, stop: int) -> dict:
 
 
 def edge_states(path: str, start: int, stop: int) -> dict:
-    """Whether a range `starts_quoted` and `ends_quoted`, found by itself. That may take reading all that precedes it."""
+    """Whether a range `starts_quoted` and `ends_quoted`, found by itself. It may have to read all before it."""
     edges = {"starts_quoted": start, "ends_quoted": stop}
     return {name: at > 0 and measure_quotes(path, 0, at)["flips"] % 2 == 1 for name, at in edges.items()}
 
