@@ -17,7 +17,7 @@ from growthlens.functions.dates import epoch_date
 from growthlens.functions.numeric import or_zero, whole_quotient
 from growthlens.operators.batching import BATCH_SIZE, REQUESTS_PER_SECOND, SENT, Sender, batch_events, gather_batches
 from growthlens.operators.checksums import checksum, with_checksum
-from growthlens.operators.export import event_envelopes, flatten_events
+from growthlens.operators.export import EXPORT_KEY_COLUMNS, event_envelopes, flatten_events
 from growthlens.operators.reshape import running_total
 from growthlens.runtime import share_library, temporary_folder
 from growthlens.sources.csv_files import read_csv_files, read_written_csv, write_csv
@@ -260,14 +260,19 @@ def export_events(
     receiver: Receiver,
     requests_per_second: float = REQUESTS_PER_SECOND,
     resend_failed: bool = False,
+    ragged: bool = False,
 ) -> DataFrame:
     """Upload the wide CSV export in `source` through `receiver`, and return the ledger.
 
     Every column of the header beyond the four key columns is a property. Calling this again with
     the same `state` sends only what an interrupted run left over, and with `resend_failed` the batches
     that failed. If the events in `source` or the token have changed since, all is sent as a new upload.
+
+    A `ragged` export may have other properties in each file, as when clients added some over time,
+    and its records may leave out their last fields. Every file needs the key columns.
     """
     files, upload = FileSet(spark, [published(spark, source)]), Upload(spark, state)
-    upload.prepare(read_csv_files(files), token=token, files_version=files.summary.version)
+    wide_events = read_csv_files(files, by_name=ragged, required=EXPORT_KEY_COLUMNS, pad_short_rows=ragged)
+    upload.prepare(wide_events, token=token, files_version=files.summary.version)
     upload.send(receiver, requests_per_second=requests_per_second, resend_failed=resend_failed)
     return upload.ledger()

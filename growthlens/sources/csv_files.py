@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
@@ -15,8 +14,9 @@ from growthlens.functions.numeric import or_zero
 from growthlens.functions.text import column_named, null_if_empty
 from growthlens.operators.checksums import checksum, with_checksum
 from growthlens.operators.reshape import running_total, small_table
-from growthlens.sources.csv_ranges import edge_states, measure_quotes, parse_block, read_blocks, read_header, read_range
-from growthlens.sources.file_sets import FileSet, has_codec, max_task_bytes
+from growthlens.sources.csv_blocks import BlockParser, column_names, record_texts
+from growthlens.sources.csv_ranges import BlockReader, edge_states, measure_quotes, read_blocks, read_header, read_range
+from growthlens.sources.file_sets import FileSet, cut_into_ranges, has_codec, max_task_bytes
 
 # Left to its defaults, Spark would escape quotes with a backslash and trim values as it writes.
 _DIALECT = {
@@ -31,6 +31,9 @@ _DIALECT = {
 # Most readers cannot split a file whose fields may span lines, so written files are kept to this many rows.
 ROWS_PER_FILE = 1_000_000
 
+# Files that are matched by name may have this many different columns between them.
+MAX_COLUMNS = 10_000
+
 # The types that inference tries, in order, and how a value of each must be spelled.
 _INFERRED_TYPES = {
     "boolean": "(?i)true|false",
@@ -89,12 +92,24 @@ def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> Data
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | None = None, *, infer_types: bool = False
+    spark: SparkSession,
+    path: str,
+    schema: StructType | None = None,
+    *,
+    infer_types: bool = False,
+    by_name: bool = False,
+    required: Sequence[str] = (),
+    pad_short_rows: bool = False,
 ) -> DataFrame:
     """Read well-formed headed CSV files; a damaged record or a wrong header fails the job rather than vanishing.
 
     Without a `schema` the columns are those of the header, all text unless `infer_types` is set,
     which takes a pass over all values. Lines may end in LF or CR LF, and blank ones are skipped.
+    With `pad_short_rows`, a record may leave out its last fields, which are then null.
+
+    With `by_name` the files may differ in their columns and in the order of those. A column that a
+    file lacks is null there, but each must have one of them at least, and all that are `required`.
+    Only the columns of a `schema` are converted and passed on; without one, those of all headers are.
 
     Every uncompressed file is split over tasks, even if its fields hold line breaks. Each byte range
     first reports the parity of its quotes, and a running sum of those tells whether it starts within
@@ -103,47 +118,88 @@ def read_csv(
 
     Files that may be damaged are the business of `growthlens.sources.deliveries`.
     """
-    return read_csv_files(FileSet(spark, [path]), schema, infer_types=infer_types)
-
-
-def read_csv_files(files: FileSet, schema: StructType | None = None, *, infer_types: bool = False) -> DataFrame:
+    leeway = {"by_name": by_name, "required": required, "pad_short_rows": pad_short_rows}
+    return read_csv_files(FileSet(spark, [path]), schema, infer_types=infer_types, **leeway)
+
+
+def read_csv_files(
+    files: FileSet,
+    schema: StructType | None = None,
+    *,
+    infer_types: bool = False,
+    by_name: bool = False,
+    required: Sequence[str] = (),
+    pad_short_rows: bool = False,
+) -> DataFrame:
     """`read_csv` for files that are already listed."""
     if not files.summary.n_files and schema:
         return small_table(files.spark, [], schema)
-    header = schema.names if schema else files.summary.n_files and read_header(files.summary.first)
+    if schema:
+        header = schema.names
+    else:
+        header = _all_columns(files) if by_name else files.summary.n_files and read_header(files.summary.first)
     if not header:
         raise ValueError("There is no header to take the columns from.")
+    parser = BlockParser(header, by_name, required, pad_short_rows)
+    texts = _map_blocks(files, parser, StructType([StructField(name, StringType()) for name in parser.columns]))
+    types = [field.dataType for field in schema or texts.schema] if schema or not infer_types else _infer_types(texts)
+    return texts.select(*map(_typed, texts.columns, types, column_names(header)))
+
+
+def read_record_texts(files: FileSet) -> DataFrame:
+    """The `path` and unparsed `value` of every record but the headers, split over tasks as by `read_csv`.
+
+    Nothing is checked or skipped. A quote that is never closed makes one record of all that follows it.
+    """
+    if not files.summary.n_files:
+        return small_table(files.spark, [], "path string, value string")
+    records = _map_blocks(files, record_texts, "path string, value binary", strict=False)
+    return records.withColumn("value", F.col("value").cast("string"))
+
+
+def _all_columns(files: FileSet) -> list[str]:
+    """The columns of all headers, as they are first spelled and in that order. Only the start of each file is read."""
+
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names = [column_names(read_header(path)) for path in batch["path"].to_pylist()]
+            yield batch.append_column("names", pa.array(names, pa.list_(pa.string())))
+
+    paths = files.rows.select("path").coalesce(files.spark.sparkContext.defaultParallelism)
+    headers = paths.mapInArrow(probe, "path string, names array<string>")
+    mentions = headers.select("path", F.posexplode("names").alias("at", "name"))
+    firsts = mentions.groupBy(F.lower("name")).agg(F.min(F.struct("path", "at", "name")).alias("first"))
+    names = [row.first.name for row in firsts.orderBy("first").take(MAX_COLUMNS + 1)]
+    if len(names) > MAX_COLUMNS:
+        raise ValueError(f"The files name over {MAX_COLUMNS:,} columns, as if they had no headers.")
+    return names
+
+
+def _map_blocks(files: FileSet, convert: BlockReader, columns: StructType | str, strict: bool = True) -> DataFrame:
+    """What `convert` makes of every block of whole records of the `files`."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for byte_range in batch.to_pylist():
                 states = {} if "ends_quoted" in byte_range else edge_states(**byte_range)
-                yield from read_range(header, **byte_range, **states)
+                yield from read_range(convert, **byte_range, **states, strict=strict)
 
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, number, records in zip(*batch.columns):
-                yield from parse_block(header, path.as_py(), records.as_py(), has_header=not number.as_py())
+                yield from convert(path.as_py(), records.as_py(), not number.as_py())
 
-    columns = StructType([StructField(f"c{number}", StringType()) for number in range(len(header))])
-    texts = _dealt(files, _ranges(files)).mapInArrow(read, columns)
-    if files.summary.n_bulky:
-        texts = texts.union(_inflated_blocks(files).mapInArrow(parse, columns))
-    types = [field.dataType for field in schema or texts.schema] if schema or not infer_types else _infer_types(texts)
-    return texts.select(*map(_typed, texts.columns, types, _column_names(header)))
-
-
-def _dealt(files: FileSet, ranges: DataFrame) -> DataFrame:
-    return files.deal(ranges, F.col("stop") - F.col("start"), ["path", "start"])
+    rows = files.deal_ranges(_ranges(files)).mapInArrow(read, columns)
+    return rows.union(_inflated_blocks(files, strict).mapInArrow(receive, columns)) if files.summary.n_bulky else rows
 
 
-def _inflated_blocks(files: FileSet) -> DataFrame:
+def _inflated_blocks(files: FileSet, strict: bool) -> DataFrame:
     """The `path`, `number` and `records` of each block of the bulky files, spread over all tasks."""
 
     def inflate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for file in batch.to_pylist():
-                for number, records in enumerate(read_blocks(file["path"], 0, file["size"])):
+                for number, records in enumerate(read_blocks(file["path"], 0, file["size"], strict=strict)):
                     yield pa.record_batch({"path": [file["path"]], "number": [number], "records": [records]})
 
     bulky = files.deal(files.rows.where(files.is_bulky).select("path", "size"), F.col("size"), ["path"])
@@ -156,10 +212,8 @@ def _ranges(files: FileSet) -> DataFrame:
 
     If no file is more than one task may read, the last two are left for each range to find by looking back.
     """
-    size = F.col("size")
-    step = F.when(has_codec(F.col("path")), size).otherwise(files.task_bytes)
-    ranges = files.rows.where(~files.is_bulky).withColumn("start", F.explode(F.sequence(F.lit(0), size - 1, step)))
-    ranges = ranges.withColumn("stop", F.least(F.col("start") + step, size)).select(*_RANGE)
+    step = F.when(has_codec(F.col("path")), F.col("size")).otherwise(files.task_bytes)
+    ranges = cut_into_ranges(files.rows.where(~files.is_bulky), step).select(*_RANGE)
     if files.summary.largest <= max_task_bytes(files.spark):
         return ranges
 
@@ -168,7 +222,7 @@ def _ranges(files: FileSet) -> DataFrame:
             yield pa.RecordBatch.from_pylist([row | measure_quotes(**row) for row in batch.to_pylist()])
 
     columns = "path string, start long, stop long, is_settled boolean, flips long"
-    measured = _dealt(files, ranges).mapInArrow(measure, columns)
+    measured = files.deal_ranges(ranges).mapInArrow(measure, columns)
     in_file, flips_so_far = Window.partitionBy("path").orderBy("start"), F.col("flips_so_far")
     void_flips = or_zero(F.max(F.when(F.col("is_settled"), flips_so_far - F.col("flips"))).over(in_file))
     return (
@@ -178,12 +232,6 @@ def _ranges(files: FileSet) -> DataFrame:
     )
 
 
-def _column_names(header: Sequence[str]) -> list[str]:
-    """Blank and repeated names are told apart by their position."""
-    copies = Counter(map(str.lower, header))
-    return [name if name and copies[name.lower()] == 1 else f"{name or '_c'}{at}" for at, name in enumerate(header)]
-
-
 def _infer_types(texts: DataFrame) -> list[DataType]:
     """For each column, the first of the `_INFERRED_TYPES` that all its values have; text if it has none."""
 

@@ -10,18 +10,20 @@ from __future__ import annotations
 import csv
 import io
 from codecs import BOM_UTF8
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.csv as arrow_csv
 
 from growthlens.sources.task_files import is_compressed, open_file, open_stream
 
 # A longer record is taken for damage. An unclosed quote would otherwise pull the rest of its file into memory.
 MAX_RECORD_BYTES = 1 << 28
 
+# Takes a file's path, a block of its records and whether that block opens with the header.
+BlockReader = Callable[[str, bytes, bool], Iterable[pa.RecordBatch]]
+
 _PROBE_BYTES = 1 << 14
 _BLOCK_BYTES = 1 << 22
 _PRECEDES_FIELD = np.isin(np.arange(256), list(b",\r\n"))
@@ -32,7 +34,7 @@ def measure_quotes(path: str, start: int, stop: int) -> dict:
 
     The range is read from its end, so only a few kilobytes are needed where quoted fields are common.
     """
-    with _blaming(path), open_file(path) as file:
+    with blaming(path), open_file(path) as file:
         if stop == file.size():
             return {"is_settled": True, "flips": 0}
         flips, step, end = 0, _PROBE_BYTES, _line_start(file, stop)
@@ -54,44 +56,36 @@ def edge_states(path: str, start: int, stop: int) -> dict:
 
 def read_header(path: str) -> list[str]:
     """The fields of a file's first record."""
-    with _blaming(path), open_stream(path) as stream:
+    with blaming(path), open_stream(path) as stream:
         start = next(_record_blocks(stream, _PROBE_BYTES), b"").decode("utf-8-sig")
     return next(filter(None, csv.reader(io.StringIO(start, newline=""))), [])
 
 
 def read_range(
-    header: Sequence[str], path: str, start: int, stop: int, starts_quoted: bool, ends_quoted: bool
+    convert: BlockReader, path: str, start: int, stop: int, starts_quoted: bool, ends_quoted: bool, strict: bool = True
 ) -> Iterator[pa.RecordBatch]:
-    """The records that start within `start:stop`, as text columns `c0`, `c1` and so on. Empty fields are null.
+    """What `convert` makes of the records that start within `start:stop`.
 
     The two flags say whether the first line that starts at or after either edge continues a quoted field.
     """
-    for number, block in enumerate(read_blocks(path, start, stop, starts_quoted, ends_quoted)):
-        yield from parse_block(header, path, block, has_header=not (start or number))
+    for number, block in enumerate(read_blocks(path, start, stop, starts_quoted, ends_quoted, strict)):
+        yield from convert(path, block, not (start or number))
 
 
 def read_blocks(
-    path: str, start: int, stop: int, starts_quoted: bool = False, ends_quoted: bool = False
+    path: str, start: int, stop: int, starts_quoted: bool = False, ends_quoted: bool = False, strict: bool = True
 ) -> Iterator[bytes]:
-    """The bytes of the records of `read_range`, in blocks of a few megabytes that can be parsed apart."""
-    with _blaming(path), _record_stream(path, start, stop, starts_quoted, ends_quoted) as stream:
-        yield from _record_blocks(stream, _BLOCK_BYTES)
-
+    """The bytes of the records of `read_range`, in blocks of a few megabytes that can be parsed apart.
 
-def parse_block(header: Sequence[str], path: str, records: bytes, has_header: bool) -> list[pa.RecordBatch]:
-    """The rows of one of the `read_blocks`. The first of a file must open with `header`, which is no row."""
-    with _blaming(path):
-        if not has_header:
-            return _parse(records, len(header)).to_batches()
-        rows = _parse(records.removeprefix(BOM_UTF8), len(header))
-        found = [name or "" for row in rows[:1].to_pylist() for name in row.values()]
-        if list(map(str.lower, found)) != list(map(str.lower, header)):
-            raise ValueError(f"its header is {found}, expected {list(header)}")
-        return rows[1:].to_batches()
+    A quote that is still open at the end of the file is an error if `strict`, and else part of the last record.
+    """
+    with blaming(path), _record_stream(path, start, stop, starts_quoted, ends_quoted) as stream:
+        yield from _record_blocks(stream, _BLOCK_BYTES, strict)
 
 
 @contextmanager
-def _blaming(path: str) -> Iterator[None]:
+def blaming(path: str) -> Iterator[None]:
+    """Name the file at `path` in any `ValueError` of the block."""
     try:
         yield
     except ValueError as problem:
@@ -130,7 +124,7 @@ def _record_start(file: pa.NativeFile, at: int, is_quoted: bool) -> int:
     while is_quoted and at < file.size():
         _check_record_bytes(at - first)
         stop = _line_start(file, at + _PROBE_BYTES)
-        if len(ends := _record_ends(file.read_at(stop - at, at), is_quoted)):
+        if len(ends := record_ends(file.read_at(stop - at, at), is_quoted)):
             return at + int(ends[0])
         at = stop
     return at
@@ -145,7 +139,7 @@ def _odd_quote_runs(lines: bytes) -> tuple[np.ndarray, np.ndarray]:
     return places, _PRECEDES_FIELD[data[places - 1]] | (places == 0)
 
 
-def _record_ends(lines: bytes, is_quoted: bool = False) -> np.ndarray:
+def record_ends(lines: bytes, is_quoted: bool = False) -> np.ndarray:
     """The position after each line feed that is outside quotes."""
     places, is_flip = _odd_quote_runs(lines)
     flips = np.cumsum(is_flip) + is_quoted
@@ -154,29 +148,16 @@ def _record_ends(lines: bytes, is_quoted: bool = False) -> np.ndarray:
     return feeds[states[np.searchsorted(places, feeds)] == 0] + 1
 
 
-def _record_blocks(stream: pa.NativeFile, block_bytes: int) -> Iterator[bytes]:
+def _record_blocks(stream: pa.NativeFile, block_bytes: int, strict: bool = True) -> Iterator[bytes]:
     """The bytes of `stream` in blocks of whole records."""
     pending = b""
     while block := stream.read(max(block_bytes, len(pending))):
         pending += block
-        if len(ends := _record_ends(pending)):
+        if len(ends := record_ends(pending)):
             yield pending[: ends[-1]]
             pending = pending[ends[-1] :]
         _check_record_bytes(len(pending) + 1)
     if pending:
-        if not len(_record_ends(pending + b"\n")):
+        if strict and not len(record_ends(pending + b"\n")):
             raise ValueError("a quoted field is never closed")
         yield pending
-
-
-def _parse(records: bytes, width: int) -> pa.Table:
-    names = [f"c{number}" for number in range(width)]
-    # The blank line keeps Arrow from taking a first character of U+FEFF for a byte order mark.
-    return arrow_csv.read_csv(
-        pa.BufferReader(b"\n" + records),
-        arrow_csv.ReadOptions(column_names=names, use_threads=False, block_size=len(records) + 2),
-        arrow_csv.ParseOptions(newlines_in_values=True),
-        arrow_csv.ConvertOptions(
-            column_types=dict.fromkeys(names, pa.string()), null_values=[""], strings_can_be_null=True
-        ),
-    )

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from growthlens.functions.numeric import total
+from growthlens.operators.reshape import small_table
 from growthlens.runtime import share_library
 from growthlens.sources.task_files import CODECS
 
@@ -39,16 +40,43 @@ def is_bulky(spark: SparkSession, path: Column, size: Column) -> Column:
     return has_codec(path) & (size > max_task_bytes(spark) // _EXPANSION)
 
 
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The `path` of every file that Spark has listed for a `scan`, even of the empty ones, which it never opens.
+
+    It is the listing from which Spark plans the scan, so no job runs. Paths are spelled as in `_metadata.file_path`.
+    """
+    return small_table(scan.sparkSession, [(uri.replace(":///", ":/", 1),) for uri in scan.inputFiles()], "path string")
+
+
+def cut_into_ranges(files: DataFrame, step: Column) -> DataFrame:
+    """A row with a `start` and a `stop` for every `step` bytes of each file, which has a `size` above zero."""
+    size = F.col("size")
+    ranges = files.withColumn("start", F.explode(F.sequence(F.lit(0), size - 1, step)))
+    return ranges.withColumn("stop", F.least(F.col("start") + step, size))
+
+
 class FileSet:
     """The files under `paths` that are neither hidden nor empty: `rows` of `path` (a URI), `size` and `modified`."""
 
     def __init__(self, spark: SparkSession, paths: Sequence[str]):
         share_library(spark)
         self.spark = spark
-        listing = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True).where(F.col("length") > 0)
+        self._scan = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
+        listing = self._scan.where(F.col("length") > 0)
         self.rows = listing.select("_metadata.file_path", "length", "modificationTime").toDF("path", "size", "modified")
         self.is_bulky = is_bulky(spark, F.col("path"), F.col("size"))
 
+    @property
+    def listed(self) -> DataFrame:
+        """The `path` of these files and of the empty ones beside them."""
+        return listed_files(self._scan)
+
+    @property
+    def sizes(self) -> DataFrame:
+        """The `path` and `size` of all `listed` files. None is opened."""
+        sizes = self.rows.select("path", "size").union(self.listed.withColumn("size", F.lit(0)))
+        return sizes.groupBy("path").agg(F.max("size").alias("size"))
+
     @cached_property
     def summary(self) -> Row:
         """`n_files`, `n_bulky`, the total and `largest` `size`, the `first` path, and a `version` of all stamps."""
@@ -80,3 +108,7 @@ class FileSet:
         overall = F.sum(cost).over(in_line.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
         dealt = work.withColumn("task", (before * n_tasks / overall).cast("int"))
         return dealt.repartitionById(n_tasks, "task").drop("task")
+
+    def deal_ranges(self, ranges: DataFrame) -> DataFrame:
+        """Spread rows with the `path`, `start` and `stop` of byte ranges of these files over tasks."""
+        return self.deal(ranges, F.col("stop") - F.col("start"), ["path", "start"])

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from growthlens.runtime import session_override
-from growthlens.sources import csv_ranges
+from growthlens.sources import csv_files, csv_ranges
+from growthlens.sources.csv_blocks import BlockParser, record_texts
 from growthlens.sources.csv_files import read_csv
 from tests.comparison import assert_same_rows
 
@@ -35,12 +36,12 @@ def test_each_record_is_read_once_wherever_the_ranges_are_cut(tmp_path_factory,
     text = f'{mark}"a\n",b\n' + "".join(records)
     file = tmp_path_factory.getbasetemp() / "cut anywhere.csv"
     size = file.write_bytes((text if is_ended else text.rstrip("\r\n")).encode())
-    found, is_quoted = [], False
+    parser, found, is_quoted = BlockParser(["a\n", "b"]), [], False
     for start, stop in pairwise([*range(0, size, step), size]):
         quotes = csv_ranges.measure_quotes(file.as_uri(), start, stop)
         was_quoted, is_quoted = is_quoted, (quotes["flips"] + (is_quoted and not quotes["is_settled"])) % 2 == 1
         assert tuple(csv_ranges.edge_states(file.as_uri(), start, stop).values()) == (was_quoted, is_quoted)
-        for batch in csv_ranges.read_range(["a\n", "b"], file.as_uri(), start, stop, was_quoted, is_quoted):
+        for batch in csv_ranges.read_range(parser, file.as_uri(), start, stop, was_quoted, is_quoted):
             found += zip(*batch.to_pydict().values())
     assert found == plain_records(text)
 
@@ -87,7 +88,7 @@ def test_a_record_that_runs_on_is_refused_before_the_rest_of_its_file_is_read(mo
     monkeypatch.setattr(csv_ranges, "open_stream", csv_ranges.open_file)
     for name in ("long.csv", "long.csv.gz"):
         with pytest.raises(ValueError, match=f"{name} is not well-formed CSV: a record runs on"):
-            list(csv_ranges.read_range(["a", "b"], name, 0, 1_000, False, True))
+            list(csv_ranges.read_range(BlockParser(["a", "b"]), name, 0, 1_000, False, True))
     assert max(ends) < 200_000
 
 
@@ -123,3 +124,48 @@ def test_declared_and_inferred_types_hold_for_every_value(spark, tmp_path):
     (tmp_path / "b.csv").write_text("n\n1\none\n")
     with pytest.raises(Exception, match="n holds a value that is no bigint: one"):
         read_csv(spark, str(tmp_path / "b.csv"), StructType.fromDDL("n long")).collect()
+
+
+@settings(max_examples=250, deadline=None, database=None, derandomize=True)
+@given(st.lists(RECORDS.map("".join), max_size=8), st.booleans())
+def test_short_rows_are_padded_and_record_texts_lose_no_byte(records, is_ended):
+    text = "a,b,c,d\n1,2,3,4\n" + "".join(records)
+    text = text if is_ended else text.rstrip("\r\n")
+    rows = pa.Table.from_batches(BlockParser(list("abcd"), pad_short_rows=True)("any", text.encode(), True))
+    assert list(zip(*rows.to_pydict().values())) == [(*record, None, None)[:4] for record in plain_records(text)]
+
+    texts = [f"{value.decode()}\n" for value in record_texts("any", text.encode(), True)[0]["value"].to_pylist()]
+    assert "a,b,c,d\n" + "".join(texts) == text + "\n" * (not is_ended)
+    assert [found for one in texts if (found := plain_records(f"a\n{one}"))] == [[row] for row in plain_records(text)]
+
+
+def test_padding_does_not_excuse_a_long_row():
+    with pytest.raises(ValueError, match="Expected 2 columns, got 3"):
+        BlockParser(["a", "b"], pad_short_rows=True)("any", b"a,b\n1\n1,2,3\n", True)
+
+
+def test_files_with_different_columns_are_matched_by_name_in_every_range(spark, tmp_path):
+    (tmp_path / "1.csv").write_text("id,plan\n-1,pro\n")
+    (tmp_path / "2.csv").write_text("\ufeffnote,ID\n" + "".join(f'"a\n{number}",{number}\n' for number in range(3_000)))
+    later = "plan,note,id\n" + "".join(f"free,{number**5},{number}\n" for number in range(3_000, 4_000))
+    (tmp_path / "3.csv.gz").write_bytes(gzip.compress(later.encode()))
+    expected = [("-1", "pro", None), *[(str(number), None, f"a\n{number}") for number in range(3_000)]]
+    expected += [(str(number), "free", str(number**5)) for number in range(3_000, 4_000)]
+    with session_override(spark, "spark.sql.files.maxPartitionBytes", "10000"):
+        everything = read_csv(spark, str(tmp_path), by_name=True)
+        assert everything.columns == ["id", "plan", "note"]
+        assert_same_rows(everything.collect(), expected)
+        some = read_csv(spark, str(tmp_path), StructType.fromDDL("age long, id long"), by_name=True)
+        assert_same_rows(some.collect(), [(None, int(row[0])) for row in expected])
+
+
+def test_matching_by_name_still_refuses_foreign_files(spark, tmp_path, monkeypatch):
+    (tmp_path / "ours.csv").write_text("id,plan\n1,pro\n")
+    (tmp_path / "theirs.csv").write_text("plan,price\npro,20\n")
+    with pytest.raises(Exception, match=r"theirs.csv lacks the required columns \['id'\]"):
+        read_csv(spark, str(tmp_path), by_name=True, required=["id"]).collect()
+    with pytest.raises(Exception, match="theirs.csv lacks all of the columns"):
+        read_csv(spark, str(tmp_path), StructType.fromDDL("id long"), by_name=True).collect()
+    monkeypatch.setattr(csv_files, "MAX_COLUMNS", 2)
+    with pytest.raises(ValueError, match="over 2 columns"):
+        read_csv(spark, str(tmp_path), by_name=True)
