@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from growthlens.domain import REPORT_DATE
-from growthlens.jobs import analyses, dashboards, delivery, export, loading, merges, refresh
+from growthlens.jobs import analyses, dashboards, delivery, export, inventories, loading, merges, refresh
 from growthlens.operators.batching import REQUESTS_PER_SECOND
 from growthlens.plans.catalog import QUERIES
 from growthlens.runtime import released_scratch, start_session
@@ -46,12 +46,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = start_session()
     with released_scratch(spark):
         result = options.run(spark, options)
-        if result is None:
-            return
-        if options.csv:
-            write_csv(result, options.csv)
-        else:
-            result.show(options.rows, truncate=60)
+        if result is not None:
+            _present(result, options)
+
+
+def _present(result: DataFrame, options: argparse.Namespace) -> None:
+    if options.csv:
+        write_csv(result, options.csv)
+    else:
+        result.show(options.rows, truncate=60)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -74,8 +77,26 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Load a folder of CSV files into typed tables."""
-    checks = {"allow_missing": options.allow_missing, "enforce_keys": options.enforce_keys}
-    return loading.ingest_tables(spark, options.source, options.target, **checks)
+    settings = _load_settings(options) | {"enforce_keys": options.enforce_keys}
+    return loading.ingest_tables(spark, options.source, options.target, **settings)
+
+
+def _load_settings(options: argparse.Namespace) -> dict:
+    return {name: getattr(options, name) for name in ("allow_missing", "multiline", "max_rejected_share")}
+
+
+def _seal(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Add an inventory of sizes and checksums to a folder of files that is about to be sent."""
+    return inventories.seal_delivery(spark, options.source)
+
+
+def _check(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Compare a folder of files with its inventory, and fail if any differs. Those are listed first."""
+    files = inventories.check_delivery(spark, options.source)
+    is_intact = files["status"] == inventories.INTACT
+    _present(files.orderBy(is_intact, "file_name"), options)
+    if not files.where(~is_intact).isEmpty():
+        raise SystemExit(f"{options.source} differs from its inventory.")
 
 
 def _lookup(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -107,12 +128,13 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Upload a wide CSV export in batches, or resume the upload of the same file whose state is in the target."""
-    return export.export_events(spark, options.source, options.target, **_upload_settings(spark, options))
+    settings = _upload_settings(spark, options) | {"ragged": options.ragged}
+    return export.export_events(spark, options.source, options.target, **settings)
 
 
 def _process(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Load a folder of CSV files, save the standard analyses of its tables, and upload its events."""
-    settings = _upload_settings(spark, options) | {"as_of": options.as_of, "allow_missing": options.allow_missing}
+    settings = _upload_settings(spark, options) | _load_settings(options) | {"as_of": options.as_of}
     return delivery.process_delivery(spark, options.source, options.target, **settings)
 
 
@@ -193,6 +215,13 @@ def _parser() -> argparse.ArgumentParser:
     process.add_argument("--as-of", type=date.fromisoformat, default=REPORT_DATE, help="the report date")
     for loader in (load, process):
         loader.add_argument("--allow-missing", action="store_true", help="load a table that has no files as empty")
+        loader.add_argument("--multiline", action="store_true", help="let quoted fields hold line breaks")
+        loader.add_argument(
+            "--max-rejected-share", type=float, default=1.0, help="refuse a delivery with more bad records in a table"
+        )
+
+    command("seal", _seal, needs_target=False)
+    command("check", _check, needs_target=False)
 
     cycle = command("refresh", _refresh)
     cycle.add_argument("--feeds", required=True, help="the folder with the change feeds")
@@ -207,7 +236,9 @@ def _parser() -> argparse.ArgumentParser:
     analyse.add_argument("--as-of", type=date.fromisoformat, default=REPORT_DATE, help="the report date")
     analyse.add_argument("--run-id", default=date.today().isoformat(), help="repeat it to resume; by default today")
 
-    for upload in (command("export", _export), process):
+    exporter = command("export", _export)
+    exporter.add_argument("--ragged", action="store_true", help="match each file's columns by name, and pad short rows")
+    for upload in (exporter, process):
         upload.add_argument("--requests-per-second", type=float, default=REQUESTS_PER_SECOND, help="over all tasks")
         upload.add_argument("--resend-failed", action="store_true", help="try the batches that failed once more")
         destination = upload.add_mutually_exclusive_group(required=True)

@@ -35,13 +35,13 @@ def process_delivery(
     as_of: date = REPORT_DATE,
     requests_per_second: float = REQUESTS_PER_SECOND,
     resend_failed: bool = False,
-    **screening: bool,
+    **screening: bool | float,
 ) -> DataFrame:
     """Load, analyse, export and upload the CSV files in `delivery`, and return the ledger of the upload.
 
     The tables go to `<target>/warehouse`, the eighteen analyses to `<target>/reports` and the state
     of the upload to `<target>/upload`. Records on which the analyses could not rely are set aside
-    first. `screening` takes `allow_missing` and `check_headers` for `ingest_tables`.
+    first. `screening` goes to `ingest_tables`: `allow_missing`, `check_headers`, `multiline`, `max_rejected_share`.
 
     Each step recognises its own finished work by content. So a run that stopped resumes where it
     was, the same delivery changes and sends nothing, and a changed one goes through every step.

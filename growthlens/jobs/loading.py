@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from growthlens.functions.numeric import total
 from growthlens.functions.properties import json_object
+from growthlens.jobs.inventories import INTACT, UNLISTED, check_delivery, is_sealed
 from growthlens.operators.checksums import checksum
 from growthlens.operators.profiling import column_profile, row_measures
 from growthlens.operators.records import (
@@ -26,7 +27,7 @@ from growthlens.operators.reshape import small_table, union_all
 from growthlens.runtime import cached, run_side_by_side, scratch_folder, temporary_folder
 from growthlens.sources import schemas
 from growthlens.sources.csv_files import read_written_csv, verify_round_trip, write_csv_with_checksum
-from growthlens.sources.deliveries import reading_deliveries, table_files
+from growthlens.sources.deliveries import reading_deliveries, table_files, table_of
 from growthlens.sources.folders import Folder
 from growthlens.sources.layout import write_core_tables
 from growthlens.sources.publishing import materialize, published, publishing, read_parquet, read_published, table_path
@@ -36,6 +37,8 @@ from growthlens.sources.warehouse import Warehouse
 # The file, beside the loaded tables, by which a delivery is recognised when it comes again.
 _FINGERPRINT = "_delivery.txt"
 
+_REFUSAL_COLUMNS = ("delivery", "table_name", "file_name", "reason", "header", "expected_header", "detail")
+
 
 @dataclass(frozen=True)
 class DeliveredTable:
@@ -76,6 +79,8 @@ def ingest_tables(
     check_headers: bool = True,
     enforce_keys: bool = False,
     skip_if_loaded: bool = False,
+    multiline: bool = False,
+    max_rejected_share: float = 1.0,
 ) -> DataFrame:
     """Load the CSV delivery in `source` as the four core tables of `target`, and account for every record.
 
@@ -86,14 +91,19 @@ def ingest_tables(
 
     A table without files would be emptied, which is refused without `allow_missing`. So is a header
     that is not exactly its table's columns, unless `check_headers` is off; the table `refusals` of
-    `target` then says which and why, and nothing else changes.
+    `target` then says which and why, and nothing else changes. The same goes for a delivery that differs
+    from its own `inventory.csv`, and for a table of whose records over `max_rejected_share` are bad.
+
+    A record is one line, unless `multiline` lets quoted fields hold line breaks.
 
     With `enforce_keys`, equal records are stored once. Those that lack a value which reports need,
     and differing ones that share an id, go to the table `set_aside_records` with their reason.
     With `skip_if_loaded`, a delivery with the same records as the last one loaded in this way writes nothing.
 
-    Beyond the start of each file for its header, the delivery is read once.
+    Beyond the start of each file for its header, the delivery is read once, and once more for checksums.
     """
+    if not 0 <= max_rejected_share <= 1:
+        raise ValueError("max_rejected_share must lie between 0 and 1.")
     files = {name: table_files(spark, source, name) for name in DELIVERED_TABLES}
     missing = [name for name, paths in files.items() if not paths]
     if missing and not allow_missing:
@@ -103,11 +113,16 @@ def ingest_tables(
         found = union_all(reader.headers(paths).withColumn("table_name", F.lit(name)) for name, paths in files.items())
         headers = materialize(found.hint("rebalance"), scratch_folder(spark, "headers"))
         if check_headers:
-            _refuse_wrong_headers(headers, files.keys() - missing, source, target)
-        parsed = {
-            name: held.enter_context(cached(parse_records(reader.records(files[name], headers), table.schema)))
-            for name, table in DELIVERED_TABLES.items()
-        }
+            _refuse(_wrong_headers(headers, files.keys() - missing), headers, source, target)
+        if is_sealed(spark, source):
+            _refuse(_changes_in_transit(spark, source), headers, source, target)
+        parsed = {}
+        for name, table in DELIVERED_TABLES.items():
+            paths, width = files[name], len(table.schema)
+            records = reader.spanning_records(paths, headers, width) if multiline else reader.records(paths, headers)
+            parsed[name] = held.enter_context(cached(parse_records(records, table.schema)))
+        if max_rejected_share < 1:
+            _refuse(_spoilt_tables(parsed, max_rejected_share), headers, source, target)
         fingerprint = f"{enforce_keys} {run_side_by_side(spark, checksum, parsed.values())}" if skip_if_loaded else ""
         current = Folder(spark, published(spark, target))
         if not (fingerprint and current.exists(_FINGERPRINT) and current.read_text(_FINGERPRINT) == fingerprint):
@@ -127,22 +142,49 @@ def ingest_tables(
     )
 
 
-def _refuse_wrong_headers(headers: DataFrame, tables: Collection[str], source: str, target: str) -> None:
-    """Record and raise if a header is wrong, or if all the files of one of the delivered `tables` are empty."""
-    spark = headers.sparkSession
+def _refuse(findings: DataFrame, headers: DataFrame, source: str, target: str) -> None:
+    """If there are any `findings`, add them to the refusals of `target` and raise."""
+    if example := findings.first():
+        absent = {name: F.lit(None).cast("string") for name in _REFUSAL_COLUMNS if name not in findings.columns}
+        refusals = findings.withColumns(absent | {"delivery": F.lit(source)}).select(*_REFUSAL_COLUMNS)
+        Table(findings.sparkSession, f"{target}/refusals").append(refusals)
+        raise RefusedDelivery(f"{example.file_name or example.table_name} {example.detail}.", headers)
+
+
+def _wrong_headers(headers: DataFrame, tables: Collection[str]) -> DataFrame:
+    """The files with a wrong header, and those of the delivered `tables` whose files are all empty."""
     declared = [(name, ",".join(DELIVERED_TABLES[name].schema.names)) for name in tables]
     reason = F.when(F.col("header").isNull(), "no_header").otherwise("wrong_header")
-    wrong = (
-        small_table(spark, declared, "table_name string, expected_header string")
+    detail = F.format_string("has the header '%s', expected '%s'", F.coalesce("header", F.lit("")), "expected_header")
+    return (
+        small_table(headers.sparkSession, declared, "table_name string, expected_header string")
         .join(headers, "table_name", "left")
         .where(~F.col("header").eqNullSafe(F.col("expected_header")))
-        .withColumns({"delivery": F.lit(source), "reason": reason})
-        .select("delivery", "table_name", "file_name", "reason", "header", "expected_header")
+        .withColumns({"reason": reason, "detail": detail})
+    )
+
+
+def _changes_in_transit(spark: SparkSession, source: str) -> DataFrame:
+    """The files that are not as the inventory lists them. It need not list those that belong to no table."""
+    reason, table = F.col("status"), table_of(F.col("file_name"), DELIVERED_TABLES)
+    changed = check_delivery(spark, source).where((reason != INTACT) & ((reason != UNLISTED) | table.isNotNull()))
+    figures = json_object("size_bytes", "expected_bytes", "crc32", "expected_crc32")
+    detail = F.format_string("differs from the inventory: %s %s", reason, figures)
+    return changed.withColumns({"table_name": table, "reason": reason, "detail": detail})
+
+
+def _spoilt_tables(parsed: Mapping[str, DataFrame], max_share: float) -> DataFrame:
+    """The tables of whose `parsed` records over `max_share` are rejected, with the most frequent cause."""
+    outcomes = union_all(rows.select(F.lit(name).alias("table_name"), "reason") for name, rows in parsed.items())
+    n_rejected = F.when(F.col("reason").isNotNull(), F.col("count"))
+    tables = outcomes.groupBy("table_name", "reason").count().groupBy("table_name").agg(
+        total(n_rejected).alias("rejected"),
+        F.sum("count").alias("records"),
+        F.max(F.struct(n_rejected, "reason"))["reason"].alias("cause"),
     )
-    if example := wrong.first():
-        Table(spark, f"{target}/refusals").append(wrong)
-        culprit, found, expected = example.file_name or example.table_name, example.header, example.expected_header
-        raise RefusedDelivery(f"{culprit} has the header {found!r}, expected {expected!r}.", headers)
+    detail = F.format_string("has %d bad records among %d, most often for %s", "rejected", "records", "cause")
+    finding = {"file_name": F.lit(None).cast("string"), "reason": F.lit("too_many_rejected"), "detail": detail}
+    return tables.where(F.col("rejected") / F.col("records") > max_share).withColumns(finding)
 
 
 def _store_delivery(parsed: Mapping[str, DataFrame], headers: DataFrame, folder: str, enforce_keys: bool) -> None:
@@ -193,7 +235,7 @@ def _stored_outcomes(spark: SparkSession, name: str, folder: str) -> DataFrame:
 
 
 def screen_delivery(spark: SparkSession, source: str, target: str, *, allow_missing: bool = False) -> DataFrame:
-    """Offer a delivery to `ingest_tables`, and report per table instead of failing if a header is wrong.
+    """Offer a delivery to `ingest_tables`, and report per table instead of failing if it is refused.
 
     A row says whether the delivery was `published` or `refused`, how many of the table's files in it
     end their lines in CR LF, and how many rows, nulls and characters the stored table holds afterwards.

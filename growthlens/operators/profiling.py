@@ -14,6 +14,7 @@ from growthlens.functions.text import column_named
 from growthlens.operators.activity import active_sessions
 from growthlens.operators.reshape import spread_rows, union_all
 from growthlens.sources.deliveries import delivered_folder, delivered_name, scan_lines
+from growthlens.sources.file_sets import listed_files
 
 # The stored lifecycle flags, with the word by which the sanity report's sections name them.
 FLAG_SECTIONS = {"activated": "activation", "d7_retained": "d7", "d30_retained": "d30"}
@@ -142,15 +143,24 @@ def property_catalog(events: DataFrame, plan: DataFrame) -> DataFrame:
 def file_inventory(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Lines after the header and size of each headed text file under `paths`, measured on the files.
 
-    Files that share a name are told apart by their `folder`.
+    Files that share a name are told apart by their `folder`. An empty file has no rows and no bytes.
     """
-    path = F.col("path")
+    path, lines = F.col("path"), scan_lines(spark, paths)
+    counted = lines.groupBy("_metadata.file_path", "_metadata.file_size").count().toDF("path", "size", "count")
     return (
-        scan_lines(spark, paths)
-        .groupBy(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("size"))
-        .count()
+        union_all([counted, listed_files(lines)])
         .groupBy(delivered_name(path).alias("file_name"), delivered_folder(path).alias("folder"))
-        .agg((F.sum("count") - 1).alias("data_rows"), F.sum("size").alias("size_bytes"))
+        .agg(or_zero(F.sum("count") - 1).alias("data_rows"), total("size").alias("size_bytes"))
         .withColumn("size_kb", F.bround(F.col("size_bytes") / 1024).cast("long"))
         .select("file_name", "data_rows", "size_bytes", "size_kb", "folder")
     )
+
+
+def mark_copied_files(files: DataFrame) -> DataFrame:
+    """Add `copy_of`: the first `file_name` with the same `size_bytes` and `crc32`, unless that is the file's own.
+
+    A file that was sent again under another name would have its records loaded twice.
+    """
+    content = ["size_bytes", "crc32"]
+    firsts = files.groupBy(*content).agg(F.min("file_name").alias("first_name"))
+    return files.join(firsts, content).select(*files.columns, F.nullif("first_name", "file_name").alias("copy_of"))

@@ -19,7 +19,9 @@ from growthlens.plans.retention import N_DAY_RETENTION_SQL
 from growthlens.plans.sql_fragments import DELIVERED_RECORDS, fits
 from growthlens.runtime import scratch_folder, temporary_folder
 from growthlens.sources import schemas
-from growthlens.sources.deliveries import unpack_delivery
+from growthlens.sources.deliveries import delivered_name, unpack_delivery
+from growthlens.sources.file_checksums import file_checksums
+from growthlens.sources.file_sets import FileSet
 from growthlens.sources.publishing import materialize
 from growthlens.sources.receivers import folder_receiver
 from growthlens.sources.warehouse import CORE_TABLES, Warehouse
@@ -164,6 +166,14 @@ FROM upload_lines GROUP BY file_name
 """
 
 
+def delivery_checksums(spark: SparkSession, source: str) -> DataFrame:
+    """The size and CRC-32 of every delivered file, to compare with the sender's, and the file that it is a copy of."""
+    with _as_files(Warehouse(spark, source).table("upload_lines").withColumn("table_name", F.lit("any"))) as delivery:
+        measured = file_checksums(FileSet(spark, [delivery])).select(delivered_name(F.col("path")), "size", "crc32")
+        files = materialize(measured.toDF("file_name", "size_bytes", "crc32"), scratch_folder(spark, "checksums"))
+    return profiling.mark_copied_files(files)
+
+
 def publish_csv_extract(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Publish the four core tables as headed CSV files, and profile every column as it reads back."""
     data = Warehouse(spark, source)

@@ -10,17 +10,19 @@ import shutil
 import threading
 import uuid
 from codecs import BOM_UTF8
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from growthlens.functions.csv_text import is_well_quoted, split_fields
 from growthlens.functions.numeric import whole_quotient
-from growthlens.operators.reshape import running_total
+from growthlens.operators.reshape import running_total, spread_rows
 from growthlens.operators.skew import lookup
 from growthlens.runtime import session_override, temporary_folder
+from growthlens.sources.csv_files import read_record_texts
 from growthlens.sources.file_sets import FileSet, has_codec, is_bulky
 from growthlens.sources.folders import Folder
 from growthlens.sources.task_files import (
@@ -75,7 +77,8 @@ def unpack_delivery(
         "part": F.floor(F.greatest("line_no", F.lit(0)) / lines_per_part),
     }
     with temporary_folder(spark, "parts") as scratch:
-        dealt = lines.withColumns(location).repartition(*location)
+        # A constant name would be folded out of the sort, which the writer would then replace by its own.
+        dealt = lines.select(spread_rows([location]), "line_no", "line_id", "line_text").repartition(*location)
         ordered = dealt.sortWithinPartitions(*location, "line_no", "line_id")
         writer = ordered.select(*location, "line_text").write.partitionBy(*location).option("maxRecordsPerFile", 0)
         writer.text(f"{scratch}/parts", lineSep="\n")
@@ -182,6 +185,13 @@ def table_files(spark: SparkSession, delivery: str, table: str) -> list[str]:
     return [f"{delivery}/{name}" for name in Folder(spark, delivery).names(pattern)]
 
 
+def table_of(name: Column, tables: Iterable[str]) -> Column:
+    """Which of the `tables` has the file with this `name` within a delivery among its `table_files`; null if none."""
+    names = "|".join(tables)
+    pattern = rf"\A(?:table=_(?=(?:{names})/))?({names})(?:\z|/|\.csv|_[^/]*\.csv)"
+    return F.nullif(F.regexp_extract(name, pattern, 1), F.lit(""))
+
+
 def scan_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """What lies between the line feeds under `paths` as `value`, blank lines included."""
     return spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True)
@@ -215,8 +225,25 @@ class DeliveryReader:
             is_dealt = is_bulky(self._spark, F.col("_metadata.file_path"), F.col("_metadata.file_size"))
             dealt = _later_lines(scan.where(is_dealt)).repartition("path", "run")
             lines = _later_lines(scan.where(~is_dealt)).union(dealt)
-        named = lookup(lines.drop("run"), headers.select("path", "file_name", "is_crlf"), ["path"], spread_by="value")
-        return named.select("file_name", _line_text(F.col("is_crlf")).alias("line_text"))
+        return _named(lines.drop("run"), headers).select("file_name", _line_text(F.col("is_crlf")).alias("line_text"))
+
+    def spanning_records(self, paths: Sequence[str], headers: DataFrame, width: int) -> DataFrame:
+        """Like `records`, for files whose quoted fields may hold line breaks. They are still split over tasks.
+
+        Lines stay together only as a well-quoted record of `width` fields. Any others that quotes
+        would join are taken one by one, so a line that was cut off within a field does not take its
+        neighbours with it.
+        """
+        named = _named(read_record_texts(FileSet(self._spark, paths)), headers)
+        text = _line_text(F.col("is_crlf"))
+        fields = split_fields(text)
+        is_one = ~F.col("value").contains("\n") | ((F.size(fields) == width) & is_well_quoted(text, fields))
+        pieces = F.explode(F.when(is_one, F.array("value")).otherwise(F.split("value", "\n")))
+        return named.select("file_name", "is_crlf", pieces.alias("value")).select("file_name", text.alias("line_text"))
+
+
+def _named(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    return lookup(lines, headers.select("path", "file_name", "is_crlf"), ["path"], spread_by="value")
 
 
 def _later_lines(scan: DataFrame) -> DataFrame:

@@ -97,3 +97,27 @@ def test_a_stream_catches_up_with_its_inbox(spark, run, awkward_source, tmp_path
     (tmp_path / "inbox" / "first.parquet").write_bytes(Path(awkward_source, "app_sessions.parquet").read_bytes())
     run("stream", "daily-activity", "--source", tmp_path / "inbox", "--target", tmp_path / "live")
     assert not Table(spark, f"{tmp_path}/live/daily_activity").read().isEmpty()
+
+
+def test_a_sealed_folder_passes_the_check_until_a_file_changes(run, tmp_path):
+    source = write_delivery(tmp_path)
+    assert "users.csv" in run("seal", "--source", source)
+    assert run("check", "--source", source).count("intact") == 4
+    Path(source, "users.csv").write_text("")
+    with pytest.raises(SystemExit, match="differs from its inventory"):
+        run("check", "--source", source)
+
+
+def test_a_ragged_export_sends_the_properties_that_each_file_has(run, tmp_path, monkeypatch):
+    (tmp_path / "wide").mkdir()
+    (tmp_path / "wide/1.csv").write_text("insert_id,user_id,event_type,time,plan\n1,u,e,,pro\n2,u,e\n")
+    (tmp_path / "wide/2.csv").write_text("country,time,event_type,user_id,insert_id\nNA,,e,u,3\n")
+    # The token is made up for the test.
+    monkeypatch.setenv(cli.TOKEN_VARIABLE, "made-up")
+    run("export", "--ragged", "--source", tmp_path / "wide", "--target", tmp_path / "log", "--folder", tmp_path / "to")
+    sent = [event["properties"] for file in tmp_path.glob("to/*.json") for event in json.loads(file.read_text())]
+    assert sorted((one["$insert_id"], one.get("plan"), one.get("country")) for one in sent) == [
+        ("1", "pro", None),
+        ("2", None, None),
+        ("3", None, "NA"),
+    ]

@@ -138,6 +138,12 @@ def test_a_file_unpacked_in_parts_is_still_one_file(spark, tmp_path):
     assert sorted(row.line_text for row in read_records(spark, folder)) == sorted(texts[1:])
 
 
+def test_lines_keep_their_order_under_a_constant_table_name(spark, tmp_path):
+    lines = spark.range(0, 9, 1, 1).selectExpr("id AS line_id", "9 - id AS line_no", "string(9 - id) AS line_text")
+    unpack_delivery(lines.selectExpr("*", "'t' AS table_name", "string(line_no % 2) AS file_name"), str(tmp_path))
+    assert [file.read_text() for file in sorted(tmp_path.glob("*/*.txt"))] == ["2\n4\n6\n8\n", "1\n3\n5\n7\n9\n"]
+
+
 def test_files_are_assembled_by_many_tasks_and_a_large_one_has_its_own(spark, tmp_path):
     sizes = {f"f{number}": [200_000] for number in range(63)} | {"large": [2_000_000] * 3}
     for name, part_sizes in sizes.items():
@@ -303,3 +309,31 @@ def test_screening_reports_line_ends_and_what_is_stored_after_a_refusal(spark, d
     assert screen() == {name: ("published", name != "subscriptions", *sizes) for name, sizes in stored.items()}
     Path(delivery, "users.csv").write_text("not,the,header\n")
     assert screen() == {name: ("refused", name in ("sessions", "events"), *sizes) for name, sizes in stored.items()}
+
+
+@pytest.mark.parametrize(("name", "end"), [("a.csv", "\n"), ("a.csv", "\r\n"), ("a.csv.gz", "\n")])
+def test_records_span_lines_in_many_tasks_and_a_cut_line_takes_no_neighbour(spark, tmp_path, name, end):
+    kinds = ['{},"two\nlines"', '{},"cut off', "{},plain", '{},"quoted, é"', "", '{},"1,""a""\r\n2,b"']
+    records = [*(kinds[number % 6].format(number**3) for number in range(3_000)), '-1,"never closed', "-2,last"]
+    content = end.join(["\ufeffid,note", *records]).encode()
+    (tmp_path / name).write_bytes(gzip.compress(content) if name.endswith(".gz") else content)
+    with session_override(spark, "spark.sql.files.maxPartitionBytes", "6000"), reading_deliveries(spark) as reader:
+        found = reader.spanning_records([str(tmp_path)], reader.headers([str(tmp_path)]), 2)
+        found = found.withColumn("task", F.spark_partition_id()).collect()
+    assert_same_rows([row[:2] for row in found], list(product([name], records)))
+    assert name.endswith(".gz") or len({row.task for row in found}) >= 8
+
+
+def test_a_spoilt_table_is_refused_and_line_breaks_load_on_request(spark, delivery, tmp_path):
+    target, note = str(tmp_path / "warehouse"), "{'note':\n'two, lines'}"
+    record = GOOD_LINES["events"].replace("{}", f'"{note}"')
+    Path(delivery, "events/b.csv").write_text("\n".join([HEADERS["events"], *[record] * 3]))
+    with pytest.raises(RefusedDelivery, match="events has 11 bad records among 13, most often for broken_quoting"):
+        ingest_tables(spark, delivery, target, allow_missing=True, max_rejected_share=0.5)
+    assert published(spark, target) == target
+    refusals = Table(spark, f"{target}/refusals").read()
+    assert values(refusals, "table_name", "reason") == [("events", "too_many_rejected")]
+
+    ingest_tables(spark, delivery, target, allow_missing=True, max_rejected_share=0.5, multiline=True)
+    assert sorted(values(load_table(spark, "app_events", target), "properties")) == [note] * 3 + ["{}"] * 2
+    assert read_published(spark, target, "rejected_lines").count() == 5
