@@ -32,7 +32,7 @@ from growthlens.llm.arrays import bounds_of
 from growthlens.llm.frames import map_batches, stored, whole_id, with_arrow_column
 from growthlens.llm.midstates import DIGEST_CHARS, Parent, Step, Subtree, fold
 from growthlens.operators.batching import number_rows
-from growthlens.operators.reshape import join_groups, union_all
+from growthlens.operators.reshape import join_groups, small_table, union_all
 from growthlens.runtime import scratch_folder, temporary_folder
 from growthlens.sources.folders import Folder
 
@@ -120,18 +120,22 @@ def verify_documents(docs: DataFrame, manifest: Manifest) -> DataFrame:
     Without either, `folded_root` is null. Copies are counted: if some are missing, the last leaves of
     that row are. An added row, or a row with too many copies, is listed once more with only its id and
     its `added_copies`, unverified. So all is verified only if `docs` holds exactly the manifest's rows.
+
+    The stored tiles need not be trusted. An altered one leads to another root, and one that is
+    missing, doubled or unknown to its parent fails the job, so rows cannot be hidden with their leaves.
     """
     spark = docs.sparkSession
     subroots = spark.read.schema(_SUBROOTS).parquet(f"{manifest.folder}/subroots")
     upper = _read_tiers(spark, f"{manifest.folder}/root", manifest.root_tiers)
-    summit = {"tier": F.lit(len(upper) - 1), "subroot": F.col("digest"), "path": F.array().cast(_PATH)}
-    lowest = _lowest_tiles(upper, upper[-1].withColumns(summit), manifest.fan_out)
-    tops = subroots.join(_node_paths(lowest, manifest.fan_out).select("position", "path"), "position")
+    summit = [(None, len(upper) - 1, manifest.root, [])] if manifest.root else []
+    summit = small_table(spark, summit, f"source string, tier int, subroot string, path {_PATH}")
+    paths = _node_paths(_lowest_tiles(upper, summit, manifest.fan_out), manifest.fan_out)
+    tops = subroots.join(paths.select("position", "path"), "position", "full").fillna(0, "tier")
 
     tiers = _read_tiers(spark, f"{manifest.folder}/sources", manifest.source_tiers)
     changes, added = _differences(tiers[0], _leaves(docs, manifest.fields), manifest.fan_out**_TILE_LEVELS)
-    tiles = join_groups(_lowest_tiles(tiers, tops, manifest.fan_out), changes, ["source", "tile"], "left")
-    folded = map_batches(_spread(tiles), partial(_fold_tiles, fan_out=manifest.fan_out), _FOLDED)
+    tiles = _lowest_tiles(tiers, tops, manifest.fan_out, changes)
+    folded = map_batches(tiles, partial(_fold_tiles, fan_out=manifest.fan_out), _FOLDED)
     root = F.lit(manifest.root).cast("string")
     verified = F.coalesce(F.col("folded_root") == root, F.lit(False))
     return union_all([folded, added]).withColumns({"root": root, "verified": verified})
@@ -167,14 +171,14 @@ def _read_tiers(spark: SparkSession, folder: str, n_tiers: int) -> list[DataFram
     return [spark.read.schema(_TILES).parquet(f"{folder}/tier-{tier}") for tier in range(n_tiers)]
 
 
-def _lowest_tiles(tiers: Sequence[DataFrame], tops: DataFrame, fan_out: int) -> DataFrame:
-    """The tiles of the first tier with their `subroot` and `path`, handed down from each source's row in `tops`."""
+def _lowest_tiles(tiers: Sequence[DataFrame], tops: DataFrame, fan_out: int, *notes: DataFrame) -> DataFrame:
+    """The tiles of the first tier with any `notes` on them, and the `subroot` and `path` handed down from `tops`."""
     tiles = None
     for tier in reversed(range(len(tiers))):
         above = tops.where(F.col("tier") == tier).select("source", F.lit(0).alias("tile"), "subroot", "path")
         if tiles is not None:
             above = above.union(_node_paths(tiles, fan_out))
-        tiles = join_groups(tiers[tier], above, ["source", "tile"])
+        tiles = _gather(tiers[tier], above, *(() if tier else notes))
     return tiles
 
 
@@ -192,7 +196,7 @@ def _node_paths(tiles: DataFrame, fan_out: int) -> DataFrame:
                 }
             )
 
-    return map_batches(_spread(tiles), descend, f"source string, position long, subroot string, path {_PATH}")
+    return map_batches(tiles, descend, f"source string, position long, subroot string, path {_PATH}")
 
 
 def _differences(tiles: DataFrame, present: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
@@ -223,9 +227,16 @@ def _unmatched(tiles: DataFrame, present: DataFrame, width: int) -> DataFrame:
     return rows.agg(surplus, F.max("position").alias("last")).where("surplus != 0")
 
 
-def _spread(tiles: DataFrame) -> DataFrame:
-    """A tile yields hundreds of times its own bytes, so small partitions of them must not be merged."""
-    return tiles.repartition(int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions")), "source", "tile")
+def _gather(*parts: DataFrame) -> DataFrame:
+    """A row per tile with what the `parts` say of it. It `is_linked` if it is stored once and has one place above.
+
+    A tile yields hundreds of times its own bytes, so small partitions of them must not be merged.
+    """
+    rows, key = union_all(parts).drop("digest", "is_top"), ["source", "tile"]
+    known = [F.first(name, ignorenulls=True).alias(name) for name in rows.drop(*key).columns]
+    is_linked = (F.count("doc_ids") == 1) & (F.count("nodes") == 1) & (F.count("path") == 1)
+    spread = rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+    return spread.groupBy(*key).agg(*known, is_linked.alias("is_linked"))
 
 
 def _subtree(tile: dict, fan_out: int) -> Subtree:
@@ -238,6 +249,8 @@ def _walk(batches: Iterator[pa.RecordBatch], fan_out: int) -> Iterator[tuple[dic
     for batch in batches:
         for row in batch.to_struct_array():
             tile = row.as_py()
+            if not (tile["is_linked"] and 0 < len(tile["doc_ids"]) * DIGEST_CHARS == len(tile["nodes"])):
+                raise ValueError("The manifest is damaged: a tile is missing, doubled, cut or unknown to its parent.")
             subtree = _subtree(tile, fan_out)
             above = [(Parent(step["children"]), step["slot"]) for step in tile["path"]]
             runs = tile.get("changes") or ()

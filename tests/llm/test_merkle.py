@@ -1,7 +1,11 @@
 """Merkle manifests against a plain tree. The altered texts are made up for the tests."""
 
+import shutil
 from collections import Counter
+from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -116,3 +120,47 @@ def test_ids_that_are_no_whole_numbers_are_refused_at_once(spark, tmp_path):
     docs = with_clashes(table(spark, rows_of({"s": 1})), "doc_id")
     with pytest.raises(TypeError, match="doc_id must be a whole number"):
         write_manifest(docs, str(tmp_path / "manifest"))
+
+
+SEALED = [(number, "a" if number < 7 else "b", "en", 1, "x") for number in range(9)]
+PLANTED = (99, "a", "en", 1, "planted")
+
+
+def last_of_a(tiles: list[dict]) -> dict:
+    return next(tile for tile in tiles if (tile["source"], tile["tile"]) == ("a", 1))
+
+
+def without_b(stored: list[dict]) -> list[dict]:
+    return [row for row in stored if row["source"] != "b"]
+
+
+def with_planted(tiles: list[dict]) -> list[dict]:
+    return [*tiles, last_of_a(tiles) | {"tile": 2, "doc_ids": [PLANTED[0]], "nodes": leaf_of(PLANTED).encode()}]
+
+
+# Changed rows, and changes to the tables of their manifest that make its leaves agree with them.
+FORGERIES = {
+    "lost tile": (SEALED[:4] + SEALED[7:], {"sources/tier-0": lambda rows: [t for t in rows if t != last_of_a(rows)]}),
+    "lost source": (SEALED[:7], {"sources/tier-0": without_b, "subroots": without_b}),
+    "doubled tile": (SEALED + SEALED[4:7], {"sources/tier-0": lambda rows: [*rows, last_of_a(rows)]}),
+    "planted tile": ([*SEALED, PLANTED], {"sources/tier-0": with_planted}),
+}
+
+
+@pytest.fixture(scope="module")
+def sealed(spark, tmp_path_factory) -> Path:
+    folder = tmp_path_factory.mktemp("sealed")
+    write_manifest(table(spark, SEALED), str(folder), fan_out=2)
+    return folder
+
+
+@pytest.mark.parametrize("forgery", FORGERIES)
+def test_rows_cannot_be_hidden_by_changing_their_leaves_too(spark, sealed, tmp_path, forgery):
+    rows, edits = FORGERIES[forgery]
+    forged = tmp_path / "forged"
+    shutil.copytree(sealed, forged, ignore=lambda folder, names: names if folder.endswith(tuple(edits)) else [])
+    for name, edit in edits.items():
+        genuine = pq.read_table(sealed / name)
+        pq.write_table(pa.Table.from_pylist(edit(genuine.to_pylist()), genuine.schema), forged / name / "part.parquet")
+    with pytest.raises(Exception, match="manifest is damaged"):
+        verify_documents(table(spark, rows), read_manifest(spark, str(forged))).collect()
