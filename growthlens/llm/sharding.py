@@ -13,6 +13,7 @@ copies and hot sources are spread like any other rows.
 
 from __future__ import annotations
 
+import json
 import math
 from contextlib import ExitStack
 from functools import partial
@@ -20,29 +21,45 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from growthlens.functions.numeric import whole_quotient
 from growthlens.llm.arrays import bounds_of, run_bounds
 from growthlens.llm.frames import spare_name, stored, with_arrow_column
 from growthlens.llm.hypergeometric import CommunicationMatrix
-from growthlens.runtime import session_default, temporary_folder
+from growthlens.runtime import estimated_bytes, session_default, temporary_folder
+from growthlens.sources.folders import Folder
 
 # `monotonically_increasing_id` is the partition, followed by this many bits of the row's number there.
 _SERIAL_BITS = 33
 
+# Where Spark does not know the size of a table, it estimates more than this.
+_UNKNOWN_BYTES = 1 << 55
+
+# Written last, so shards without it are unfinished.
+_SUMMARY = "_shards.json"
+
 _UNSTABLE = "The partitions changed between two reads of the rows, so they are no plain scan."
 
 
 def write_shards(
-    rows: DataFrame, target: str, *, n_shards: int, seed: int = 0, block_rows: int = 250_000, is_scan: bool = False
+    rows: DataFrame,
+    target: str,
+    *,
+    n_shards: int,
+    seed: int = 0,
+    block_rows: int = 250_000,
+    block_bytes: int = 256 << 20,
+    is_scan: bool = False,
 ) -> DataFrame:
     """Write `rows` in uniformly random order to the new folders `<target>/shard=<n>`, and return them from there.
 
     Each row gains its `shard` and its `slot` there, which counts from 0 without gaps. The shards'
     row counts differ by one at most, the larger ones first, and the files of a shard, read in the
-    order of their names, hold its slots in order. No task receives more than `block_rows` rows. The
+    order of their names, hold its slots in order. No task receives more than `block_rows` rows, or
+    more rows than take `block_bytes` in storage on average, so long texts get smaller blocks. The
     same `seed`, input partitions and shuffle settings give the same result.
 
     A retried task must find its rows where they were counted, so they are first copied to shared
@@ -53,8 +70,8 @@ def write_shards(
     Columns named `shard` or `slot` are replaced, and all others are kept. An empty table gives no
     rows, and fewer rows than shards leave the last shards empty.
     """
-    if min(n_shards, block_rows) < 1:
-        raise ValueError("n_shards and block_rows must be at least 1.")
+    if min(n_shards, block_rows, block_bytes) < 1:
+        raise ValueError("n_shards, block_rows and block_bytes must be at least 1.")
     spark, origin, block = rows.sparkSession, spare_name("origin"), spare_name("block")
     numbered = rows.drop("shard", "slot").withColumn(origin, F.monotonically_increasing_id())
     with ExitStack() as held:
@@ -64,18 +81,47 @@ def write_shards(
         if not is_scan:
             numbered = stored(numbered, f"{held.enter_context(temporary_folder(spark, 'unshuffled'))}/rows")
         bounds = _partition_bounds(numbered, origin)
-        blocks = _Blocks(int(bounds[-1]), n_shards, block_rows, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        n_rows, n_bytes = int(bounds[-1]), estimated_bytes(numbered)
+        if 0 < n_bytes < _UNKNOWN_BYTES:
+            block_rows = min(block_rows, max(1, block_bytes * n_rows // n_bytes))
+        blocks = _Blocks(n_rows, n_shards, block_rows, int(spark.conf.get("spark.sql.shuffle.partitions")))
         address = partial(_destinations, matrix=CommunicationMatrix(bounds, blocks.sizes(), seed), latest={})
         exchanged = with_arrow_column(numbered, block, address, origin, "int").repartitionById(len(blocks), block)
         permuted = Window.partitionBy("shard", block).orderBy(F.xxhash64(F.lit(seed), origin), origin)
         placed = exchanged.withColumn("shard", blocks.shard(F.col(block)))
         placed = placed.withColumn("slot", blocks.first_slot(F.col(block)) + F.row_number().over(permuted) - 1)
         shards = stored(placed.drop(origin, block), target, partition_by="shard")
-    if shards.count() != bounds[-1]:
+    if shards.count() != n_rows:
         raise ValueError(_UNSTABLE)
+    summary = {"n_rows": n_rows, "n_shards": n_shards, "seed": seed, "schema": shards.schema.jsonValue()}
+    Folder(spark, target).create_text(_SUMMARY, json.dumps(summary))
     return shards
 
 
+def read_shards(
+    spark: SparkSession, folder: str, *, reader: int = 0, n_readers: int = 1, consumed: int = 0
+) -> DataFrame:
+    """The rows in `folder` that one of `n_readers` has yet to see, once all together have `consumed` so many.
+
+    The shuffled order takes slot 0 of every shard, then slot 1, and so on. As sizes are exact, that
+    one number says where a run stopped, and it may resume with any number of readers. Each has every
+    `n_readers`-th shard and opens no other; Parquet's statistics let it skip the consumed blocks.
+
+    Shards whose writing did not finish, or that have lost or gained rows since, are refused.
+    """
+    if not 0 <= reader < n_readers or consumed < 0:
+        raise ValueError("reader must be from 0 to n_readers - 1, and consumed at least 0.")
+    if not Folder(spark, folder).exists(_SUMMARY):
+        raise FileNotFoundError(f"{folder} holds no finished shards.")
+    summary = json.loads(Folder(spark, folder).read_text(_SUMMARY))
+    n_rows, n_shards, shard, slot = summary["n_rows"], summary["n_shards"], F.col("shard"), F.col("slot")
+    own = spark.read.schema(StructType.fromJson(summary["schema"])).parquet(folder).where(shard % n_readers == reader)
+    written = sum(len(range(number, n_rows, n_shards)) for number in range(reader, n_shards, n_readers))
+    if (found := own.count()) != written:
+        raise ValueError(f"The shards of reader {reader} in {folder} hold {found:,} rows instead of {written:,}.")
+    return own.where((slot >= consumed // n_shards) & (slot * n_shards + shard >= consumed))
+
+
 class _Blocks:
     """Equal shards, each cut into the same number of equal blocks. Earlier ones take the odd rows."""
 

@@ -2,6 +2,7 @@
 
 import math
 import os
+import shutil
 import zlib
 from collections import Counter
 
@@ -14,9 +15,10 @@ from growthlens.llm import sharding
 from growthlens.llm.arrays import bounds_of
 from growthlens.llm.hypergeometric import CommunicationMatrix, draw_without_replacement
 from growthlens.llm.queries import shuffled_shards
-from growthlens.llm.sharding import write_shards
+from growthlens.llm.sharding import read_shards, write_shards
 from growthlens.runtime import session_override
 from tests.llm.corpora import ODD_TEXTS, documents, sample_table, with_clashes
+from tests.measures import plan_of
 
 
 def chi_square(seen: Counter, chances: dict) -> float:
@@ -86,6 +88,8 @@ def test_partitions_that_change_after_the_count_fail_the_job(spark, tmp_path, mo
     monkeypatch.setattr(sharding, "_partition_bounds", lambda *_: bounds_of(counted))
     with pytest.raises(Exception, match="no plain scan"):
         write_shards(spark.range(0, 10, 1, 2), str(tmp_path / "out"), n_shards=2, is_scan=True)
+    with pytest.raises(FileNotFoundError, match="no finished shards"):
+        read_shards(spark, str(tmp_path / "out"))
 
 
 def test_odd_rows_are_all_placed_and_copies_are_spread(spark, tmp_path):
@@ -100,7 +104,7 @@ def test_odd_rows_are_all_placed_and_copies_are_spread(spark, tmp_path):
 @pytest.mark.parametrize("n_rows", [0, 3])
 def test_fewer_rows_than_shards(spark, tmp_path, n_rows):
     rows = write_shards(documents(spark, enumerate("abc"[:n_rows])), str(tmp_path / "out"), n_shards=8).collect()
-    assert len(rows) == n_rows
+    assert len(rows) == n_rows and sorted(read_shards(spark, str(tmp_path / "out")).collect()) == sorted(rows)
     assert_exact_shards(rows, 8)
 
 
@@ -110,3 +114,26 @@ def test_the_report_describes_every_stored_text(spark):
     texts = {row.doc_id: (row.text or "").encode() for row in sample_table(spark, "documents").collect()}
     expected = {doc_id: (len(text) + 1, zlib.crc32(text), "rows", None) for doc_id, text in texts.items()}
     assert {row.doc_id: (row.size, row.text_crc32, row.law, row.grown_shard) for row in rows} == expected
+
+
+def test_long_texts_get_smaller_blocks(spark, tmp_path):
+    random = np.random.default_rng(0)
+    docs = documents(spark, [(number, random.bytes(20_000).hex()) for number in range(100)])
+    assert_exact_shards(write_shards(docs, str(tmp_path / "out"), n_shards=1, block_bytes=110_000).collect(), 1)
+    assert 3 <= max(pq.read_metadata(file).num_rows for file in tmp_path.glob("out/*/*.parquet")) <= 5
+
+
+def test_a_run_resumes_with_other_readers_and_notices_a_lost_block(spark, tmp_path):
+    folder = str(tmp_path / "out")
+    written = write_shards(spark.range(0, 1_003, 1, 3), folder, n_shards=6, is_scan=True).collect()
+    rests = [read_shards(spark, folder, reader=reader, n_readers=3, consumed=700) for reader in range(3)]
+    assert "GreaterThanOrEqual(slot,116)" in plan_of(rests[0]) and "PartitionFilters: [" in plan_of(rests[0])
+    rests = [rest.collect() for rest in rests]
+    assert sorted(sum(rests, [])) == sorted(sorted(written, key=lambda row: (row.slot, row.shard))[700:])
+    assert list(map(len, rests)) == [101] * 3
+
+    lost = min(tmp_path.glob("out/shard=4/*.parquet")).name
+    copy = shutil.copytree(folder, str(tmp_path / "copy"), ignore=shutil.ignore_patterns(lost))
+    assert read_shards(spark, copy, reader=1, n_readers=2).count() == 501
+    with pytest.raises(ValueError, match="rows instead of 502"):
+        read_shards(spark, copy, reader=0, n_readers=2)
