@@ -10,22 +10,25 @@ Log ratios are whole thousandths, so that no result depends on the order in whic
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthlens.llm.frames import KEY, document_key, map_batches, only_documents, spare_name, stored, with_arrow_column
 from growthlens.llm.hashed_ngrams import HashedNgrams, PackedNgrams
 from growthlens.operators.batching import number_rows
 from growthlens.runtime import scratch_folder, temporary_folder
+from growthlens.sources.folders import Folder
 
 _UNITS_PER_NAT = 1000
+_MODEL_FILE = "importance.json"
 
 
 @dataclass(frozen=True, eq=False)
@@ -35,6 +38,17 @@ class ImportanceModel:
     features: HashedNgrams
     gains: np.ndarray
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model in a folder that has none yet, so that later documents can be weighed on the same scale."""
+        content = {"features": asdict(self.features), "gains": self.gains.tolist()}
+        Folder(spark, folder).create_text(_MODEL_FILE, json.dumps(content))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> ImportanceModel:
+        """The model that was saved in `folder`."""
+        content = json.loads(Folder(spark, folder).read_text(_MODEL_FILE))
+        return cls(HashedNgrams(**content["features"]), np.array(content["gains"], np.int64))
+
 
 def fit_importance(docs: DataFrame, target: DataFrame, features: HashedNgrams = HashedNgrams()) -> ImportanceModel:
     """Count the features of every whole `text` on both sides, and add one to each bucket.
@@ -55,13 +69,18 @@ def _counts(texts: DataFrame, features: HashedNgrams) -> DataFrame:
     return map_batches(texts.select("text"), count, "bucket long, count long")
 
 
-def _gains(in_docs: DataFrame, in_target: DataFrame, n_buckets: int) -> np.ndarray:
+def _smoothed(in_docs: DataFrame, in_target: DataFrame, n_buckets: int) -> np.ndarray:
+    """For each of the two sides, one more than the total of its `_counts` per bucket."""
     both = in_docs.withColumn("side", F.lit(0)).union(in_target.withColumn("side", F.lit(1)))
     totals = both.groupBy("side", "bucket").sum("count").toArrow()
     side, bucket, total = (column.to_numpy() for column in totals.columns)
     smoothed = np.ones((2, n_buckets))
     smoothed[side, bucket] += total
-    raw, wanted = smoothed
+    return smoothed
+
+
+def _gains(in_docs: DataFrame, in_target: DataFrame, n_buckets: int) -> np.ndarray:
+    raw, wanted = _smoothed(in_docs, in_target, n_buckets)
     return np.floor(_UNITS_PER_NAT * np.log(wanted * raw.sum() / (raw * wanted.sum()))).astype(np.int64)
 
 
@@ -127,6 +146,17 @@ def resample(docs: DataFrame, target: DataFrame, features: HashedNgrams = Hashed
     return only_documents(docs, drawn.select(*KEY, F.col("rank").isNotNull().alias("is_wanted")))
 
 
+def divergence(docs: DataFrame, target: DataFrame, features: HashedNgrams = HashedNgrams()) -> float:
+    """How badly the features of all `docs` predict those of `target`, as a Kullback-Leibler divergence in nats.
+
+    A useful draw has a lower one than the corpus that it came from, which shows before anything is
+    trained on it. Texts are counted as by `fit_importance`, so two empty sides give 0.
+    """
+    smoothed = _smoothed(_counts(docs, features), _counts(target, features), features.n_buckets)
+    raw, wanted = smoothed / smoothed.sum(axis=1, keepdims=True)
+    return float(wanted @ np.log(wanted / raw))
+
+
 def _share(percent: float) -> Fraction:
     if not 0 <= percent <= 100:
         raise ValueError("percent must lie between 0 and 100.")

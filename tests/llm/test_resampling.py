@@ -15,7 +15,15 @@ from hypothesis import strategies as st
 
 from growthlens.llm.hashed_ngrams import HashedNgrams, PackedNgrams
 from growthlens.llm.queries import benchmark_like_documents
-from growthlens.llm.resampling import draw_documents, draw_like, fit_importance, resample, weigh_documents
+from growthlens.llm.resampling import (
+    ImportanceModel,
+    divergence,
+    draw_documents,
+    draw_like,
+    fit_importance,
+    resample,
+    weigh_documents,
+)
 from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_table, with_clashes
 
 COLUMNS = ("doc_id", "n_features", "weight", "score", "rank")
@@ -125,3 +133,31 @@ def test_the_report_equals_the_plain_version_on_the_sample(spark):
     report = benchmark_like_documents(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
     assert report.dtypes == [(name, "bigint") for name in COLUMNS]
     assert Counter(map(tuple, report.collect())) == plain_draw(docs, targets, HashedNgrams(1, 10_000), 10, 20, 2024)
+
+
+def test_a_saved_model_weighs_later_documents_alike_and_is_never_replaced(spark, tmp_path):
+    docs, later = documents(spark, enumerate(ODD_TEXTS)), documents(spark, enumerate(["word two", "three", None]))
+    model = fit_importance(docs, documents(spark, [(0, "word two word")]), HashedNgrams(3, 500))
+    model.save(spark, str(tmp_path))
+    loaded = ImportanceModel.load(spark, str(tmp_path))
+    assert loaded.features == model.features and loaded.gains.tolist() == model.gains.tolist()
+    assert weigh_documents(later, loaded).collect() == weigh_documents(later, model).collect()
+    with pytest.raises(FileExistsError):
+        model.save(spark, str(tmp_path))
+
+
+def test_the_divergence_equals_the_plain_sum_and_falls_for_texts_like_the_target(spark):
+    rng, features = random.Random(0), HashedNgrams(2, 300)
+    wanted, alike, unlike = ([prose(rng, 200, letters) for _ in range(10)] for letters in ("ab", "ab", "xy"))
+
+    def shares(texts: list) -> list[float]:
+        counts = Counter(bucket for text in texts for bucket in buckets_of(text, features))
+        return [(counts[bucket] + 1) / (counts.total() + 300) for bucket in range(300)]
+
+    def measured(texts: list, target: list) -> float:
+        return divergence(documents(spark, enumerate(texts)), documents(spark, enumerate(target)), features)
+
+    corpus = [*alike, *unlike * 3, *ODD_TEXTS]
+    plain = sum(share * math.log(share / other) for share, other in zip(shares(wanted), shares(corpus)))
+    assert measured(corpus, wanted) == pytest.approx(plain) and measured(alike, wanted) < plain / 2
+    assert measured([], []) == 0
