@@ -18,6 +18,16 @@ _PARSER_OPTIONS = {"allowSingleQuotes": "true", "allowNonNumericNumbers": "false
 # A key that no bag can know.
 _END_MARK = f"end_{uuid.uuid4().hex}"
 
+# A plain bag holds only whole numbers and texts without escapes or any of JSON's punctuation.
+_PLAIN_CHARACTERS = r"""[^'"\\:,{}\x00-\x1f]*+"""
+_PLAIN_TEXT = f"'{_PLAIN_CHARACTERS}'|\"{_PLAIN_CHARACTERS}\""
+_PLAIN_MEMBER = f"(?:{_PLAIN_TEXT}): ?+(?:{_PLAIN_TEXT}|0|-?[1-9][0-9]{{0,17}}+)"
+_PLAIN_BAG = rf"\A\{{{_PLAIN_MEMBER}(?:, ?+{_PLAIN_MEMBER})*+\}}\z"
+_MAX_PLAIN_BYTES = 2_000
+
+# In this order, these replacements turn a plain bag into strict JSON whose values are all text.
+_RESPELLING = {": ": ":", ", ": ",", "'": "", '"': "", ":": '":"', ",": '","', "{": '{"', "}": '"}'}
+
 
 def property_values(keys: Sequence[str], bag: Column | str = "properties") -> Column:
     """A struct with the text of each of `keys`, parsed in one go; null when the bag is malformed."""
@@ -42,7 +52,8 @@ def typed_properties(bag: Column | str = "properties") -> Column:
 def parsed_properties(bag: Column | str = "properties") -> Column:
     """A variant object of the `property_texts`, to be stored; null when the bag is malformed.
 
-    Of a repeated key the last value counts, as it does for `property_value`.
+    Of a repeated key the last value counts, as it does for `property_value`. A plain bag without
+    repeated keys is read straight into a variant; only the others take the slower way through a map.
     """
 
     def without_repeats(texts: Column) -> Column:
@@ -51,7 +62,7 @@ def parsed_properties(bag: Column | str = "properties") -> Column:
         latest = F.transform(distinct, lambda key: F.element_at(values, F.array_position(keys, key).cast("int")))
         return F.when(F.size(distinct) < F.size(texts), F.map_from_arrays(distinct, latest)).otherwise(texts)
 
-    return F.to_variant_object(let(property_texts(bag), without_repeats))
+    return F.coalesce(_parse_plain(bag), F.to_variant_object(let(property_texts(bag), without_repeats)))
 
 
 def event_property(events: DataFrame, key: str) -> Column:
@@ -92,6 +103,15 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def _parse_plain(bag: Column | str) -> Column:
+    """The `parsed_properties` of a plain bag; null for any other, and where Spark refuses a repeated key."""
+    strict = bag
+    for old, new in _RESPELLING.items():
+        strict = F.replace(strict, F.lit(old), F.lit(new))
+    is_plain = (F.octet_length(bag) <= _MAX_PLAIN_BYTES) & F.rlike(bag, F.lit(_PLAIN_BAG))
+    return F.when(is_plain, F.try_parse_json(strict))
+
+
 def _parse(bag: Column | str, shape: DataType) -> Column:
     # `from_json` ignores whatever follows the first closing brace. Parsing the bag as the first of
     # two array elements, of which the second must be the mark, makes such leftovers an error.
