@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import math
 import time
+from collections import deque
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -108,11 +110,41 @@ def _json_array(envelopes: Column) -> Column:
     return F.concat(F.lit("["), F.array_join(envelopes, ","), F.lit("]")).alias("payload")
 
 
+class _Pace:
+    """When one task may make its next request, if it makes one every `interval` seconds at most.
+
+    The interval runs from the start of a request, so the work between two is no loss. A request
+    arrives at some time before its answer. So the next one also waits until the last second holds
+    fewer answers than the task's share, and no delay can bunch the arrivals.
+    """
+
+    def __init__(self, interval: float):
+        self._interval = interval
+        self._share = max(1, round(1 / interval)) if interval else 1
+        # An earlier attempt of this task may have used up its share just now.
+        self._next_start = time.monotonic() + self._share * interval
+        self._answers: deque[float] = deque(maxlen=self._share)
+
+    def seconds_left(self) -> float:
+        """How long the next request has yet to wait."""
+        return self._next_start - time.monotonic()
+
+    def request(self, receiver: Receiver, batch_no: int, payload: str) -> str | None:
+        """Call `receiver`, and count the request however it ends."""
+        self._next_start = time.monotonic() + self._interval
+        try:
+            return receiver(batch_no, payload)
+        finally:
+            self._answers.append(time.monotonic())
+            if len(self._answers) == self._share:
+                self._next_start = max(self._next_start, self._answers[0] + self._share * self._interval)
+
+
 @dataclass(frozen=True)
 class Sender:
     """Hands batches to a `receiver` from several tasks that together keep to `requests_per_second`.
 
-    Each task has a fixed share of the limit and waits out its interval before every request, retries
+    Each task has a fixed share of the limit and waits for its turn before every request, retries
     and its first one too. So the limit needs no contact, and a restarted task cannot crowd the last.
     A throttled batch goes again after ever longer waits; beyond `patience_seconds` the job fails.
 
@@ -138,8 +170,11 @@ class Sender:
 
     @property
     def tasks(self) -> int:
-        """How many tasks may send at once."""
-        return int(max(1, min(self.max_tasks, self.requests_per_second)))
+        """How many tasks may send at once. Up to half are left out if the others' whole shares add up to more."""
+        most = int(max(1, min(self.max_tasks, self.requests_per_second)))
+        if math.isinf(self.requests_per_second):
+            return most
+        return max(range(most, (most - 1) // 2, -1), key=lambda tasks: self.requests_per_second // tasks * tasks)
 
     @property
     def interval(self) -> float:
@@ -147,21 +182,26 @@ class Sender:
         share = self.requests_per_second / self.tasks
         return 0 if math.isinf(share) else 1 / (math.floor(share) or share)
 
+    @cached_property
+    def _pace(self) -> _Pace:
+        """Every task has its own copy of the sender, and so of this."""
+        return _Pace(self.interval)
+
     def send(self, batch_no: int, event_count: int, payload: str) -> dict:
         """The row of `OUTCOMES` of one batch, which succeeds or fails whole. Only throttling is retried."""
         outcome = {"batch_no": batch_no, "event_count": event_count}
         hold = self.pause.wait if self.pause else time.sleep
-        wait, waited, deadline = self.interval, 0, time.monotonic() + self.patience_seconds
+        wait, waited, deadline = 0, 0, time.monotonic() + self.patience_seconds
         while True:
-            time.sleep(max(0, wait - waited))
+            time.sleep(max(0, wait - waited, self._pace.seconds_left()))
             hold(0)
             try:
-                rejection = self.receiver(batch_no, payload)
+                rejection = self._pace.request(self.receiver, batch_no, payload)
             except Throttled as throttled:
                 if time.monotonic() + throttled.retry_after > deadline:
                     raise
                 hold(waited := throttled.retry_after)
-                wait = max(self.interval, min(1.5 * wait + 0.01, 60))
+                wait = min(1.5 * max(wait, 1 / self.requests_per_second) + 0.01, 60)
             except Exception as error:
                 return outcome | {"status": ERROR, "message": str(error)}
             else:
@@ -177,7 +217,9 @@ class Sender:
                 yield pa.RecordBatch.from_pylist([deliver(**row) for row in rows], _OUTCOME)
 
         share_library(batches.sparkSession)
-        dealt = batches.repartitionById(self.tasks, (F.col("batch_no") % self.tasks).cast("int"))
+        # Each deal of one batch per task starts at another task, so no pattern of slow batches falls on a few.
+        first = F.hash(whole_quotient(F.col("batch_no"), self.tasks)).cast("long")
+        dealt = batches.repartitionById(self.tasks, F.pmod(first + F.col("batch_no"), F.lit(self.tasks)).cast("int"))
         return dealt.sortWithinPartitions("batch_no").mapInArrow(deliver_all, OUTCOMES)
 
 
