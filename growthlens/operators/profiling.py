@@ -13,6 +13,7 @@ from growthlens.functions.properties import all_properties
 from growthlens.functions.text import column_named
 from growthlens.operators.activity import active_sessions
 from growthlens.operators.reshape import spread_rows, union_all
+from growthlens.operators.skew import deal_by_key
 from growthlens.sources.deliveries import delivered_folder, delivered_name, scan_lines
 from growthlens.sources.file_sets import listed_files
 
@@ -126,9 +127,13 @@ def property_catalog(events: DataFrame, plan: DataFrame) -> DataFrame:
 
     It shows what a tracking plan has yet to list, and when a client began or stopped sending a key.
     Copies count once, a null value does not count, and a malformed bag has no keys.
+
+    The events are counted and dealt by id before their bags are opened, so a task holds the keys of
+    a bounded number of them, and the keys themselves are never shuffled.
     """
+    dealt = deal_by_key(events, ["event_id"], events.count())
     entries = F.explode(all_properties(events)).alias("property_key", "value")
-    carried = events.select("event_id", "event_name", F.to_date("event_timestamp").alias("day"), entries)
+    carried = dealt.select("event_id", "event_name", F.to_date("event_timestamp").alias("day"), entries)
     present = carried.where(F.col("value").isNotNull()).withColumn("is_empty", F.col("value") == "").drop("value")
     catalog = present.distinct().groupBy("event_name", "property_key").agg(
         F.count("*").alias("event_count"),

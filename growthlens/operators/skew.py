@@ -20,6 +20,9 @@ SALTS_PER_PARTITION = 4
 # Marks, in loaded sessions, those of the accounts that have too many to lie in a bucket.
 IS_CROWDED = "is_crowded"
 
+# About how many rows one task is given to search for copies.
+ROWS_PER_TASK = 250_000
+
 
 def lookup(
     facts: DataFrame,
@@ -67,6 +70,19 @@ def per_account(sessions: DataFrame, rollup: Callable[[DataFrame], DataFrame]) -
     return rollup(sessions.where(~F.col(IS_CROWDED))).union(rollup(sessions.where(IS_CROWDED)))
 
 
+def deal_by_key(rows: DataFrame, key: Sequence[str], n_rows: int) -> DataFrame:
+    """Bring equal values of a nearly unique `key` together, in tasks whose number grows with `n_rows`.
+
+    Left to itself, Spark first looks for copies within each input split. It then holds the whole
+    split in memory, unpacked, to save the shuffle next to nothing.
+    """
+    spark, tasks = rows.sparkSession, math.ceil(n_rows / ROWS_PER_TASK)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if tasks <= min(partitions, spark.sparkContext.defaultParallelism):
+        return rows.repartition(*key)
+    return rows.repartition(tasks, *key)
+
+
 def frequent_keys(rows: DataFrame, key: Sequence[str]) -> tuple[dict[int, int], int]:
     """The estimated rows of each of the 1,000 most frequent keys, by its `xxhash64`, and the number of all rows."""
     most = round(1 / HOT_SHARE)
