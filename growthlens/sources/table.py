@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from growthlens.operators.skew import deal_by_key
 from growthlens.runtime import estimated_bytes
 from growthlens.sources.publishing import WRITE_COLUMN, CommitLog, read_parquet, write_parquet, write_version
 
@@ -227,11 +228,16 @@ def append_unseen(
     Copies of a row fall in the same partition, so only the keys of the touched partitions are read,
     however far apart the copies arrive; one shuffle by key serves both checks. `also_in` gives rows
     of those partitions that are stored elsewhere. Repeating the latest `label` does nothing.
+
+    Nothing is sorted before that shuffle, and the number of tasks after it grows with the new and the known keys.
     """
     if table.label == label:
         return
-    touched, unseen = table.partitions_of(rows), rows.dropDuplicates(list(key))
-    for known in (table.read(touched) if table.exists else None, also_in(touched)):
-        if known is not None:
-            unseen = unseen.join(known.select(*key), list(key), "left_anti")
+    touched = dict(rows.groupBy(table.partition_name()).count().collect())
+    stores = (table.read(touched) if table.exists else None, also_in(touched))
+    known = [stored.select(*key) for stored in stores if stored is not None]
+    n_keys = sum(touched.values()) + sum(keys.count() for keys in known)
+    unseen = deal_by_key(rows, key, n_keys).dropDuplicates(list(key))
+    for keys in known:
+        unseen = unseen.join(keys, list(key), "left_anti")
     table.append(unseen.select(*rows.columns), label=label)
