@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from growthlens.functions.numeric import total
 from growthlens.operators.reshape import small_table
-from growthlens.runtime import temporary_folder
+from growthlens.runtime import session_default, temporary_folder
 from growthlens.sources.event_store import EventStore
 from growthlens.sources.folders import Folder
 from growthlens.sources.publishing import read_parquet
@@ -16,6 +16,9 @@ from growthlens.sources.warehouse import maintained_path
 
 _HISTORY = "product string, event_date date, new_events long, total_events long, total_users long, delivery string"
 
+# With a file open for each of up to this many months, a task parts its rows without sorting them first.
+_OPEN_MONTHS = ("spark.sql.maxConcurrentOutputFileWriters", "60")
+
 
 class EventLoader:
     """Keeps a warehouse's date-partitioned events and their daily totals current as deliveries come in.
@@ -52,7 +55,8 @@ class EventLoader:
             return
         with temporary_folder(self._spark, "arrivals") as scratch:
             changed = events.withColumn("month", month).where(F.col("month").isin(pending))
-            changed.write.partitionBy("month").parquet(f"{scratch}/events")
+            with session_default(self._spark, *_OPEN_MONTHS):
+                changed.write.partitionBy("month").parquet(f"{scratch}/events")
             for name in pending:
                 self._load(receipts[name], read_parquet(self._spark, events.schema, f"{scratch}/events/month={name}"))
 
