@@ -58,7 +58,10 @@ def fit_classifier(
         # An example tells at most a quarter as much about a coefficient as a unit of penalty does.
         penalty = SHRINKAGE_EXAMPLES / 4 / training.agg(F.sum("weight")).first()[0]
         regression = LogisticRegression(weightCol="weight", regParam=penalty, standardization=False, tol=1e-5)
-        return PipelineModel([*stages, regression.fit(training)])
+        fitted = regression.fit(training)
+    # The training summary holds the session, which cannot be sent to tasks once it has made an observation.
+    fitted._java_obj.setSummary(examples.sparkSession._jvm.scala.Option.empty())
+    return PipelineModel([*stages, fitted])
 
 
 def with_score(model: PipelineModel, rows: DataFrame) -> DataFrame:
